@@ -1,0 +1,43 @@
+"""Passing rows between Arrow tables and the numpy code inside a task."""
+
+from collections.abc import Iterator, Mapping
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+Record = dict[str, Any]
+
+
+def arrow_schema(ddl: str) -> pa.Schema:
+    """The Arrow form of a Spark schema. Needs the session, so call it outside of tasks."""
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
+def records(table: pa.Table | pa.RecordBatch) -> Iterator[Record]:
+    """The rows as dictionaries, in which arrays of numbers are numpy arrays."""
+    for row in range(table.num_rows):
+        yield {name: _value(table[name][row]) for name in table.column_names}
+
+
+def to_table(columns: Mapping[str, Any], schema: pa.Schema) -> pa.Table:
+    """A table from columns of equal length. A matrix gives one array per row, and a single value is repeated."""
+    rows = max((len(values) for values in columns.values() if not np.isscalar(values)), default=1)
+    return pa.table([_column(columns[field.name], field.type, rows) for field in schema], schema=schema)
+
+
+def _value(cell: pa.Scalar) -> Any:
+    if cell.is_valid and pa.types.is_list(cell.type) and pa.types.is_primitive(cell.type.value_type):
+        return cell.values.to_numpy(zero_copy_only=False)
+    return cell.as_py()
+
+
+def _column(values: Any, kind: pa.DataType, rows: int) -> pa.Array:
+    if np.isscalar(values):
+        return pa.repeat(pa.scalar(values, kind), rows)
+    if isinstance(values, np.ndarray) and values.ndim == 2:
+        offsets = np.arange(rows + 1) * values.shape[1]
+        return pa.ListArray.from_arrays(offsets, pa.array(values.ravel(), kind.value_type), type=kind)
+    return pa.array(values, kind)

@@ -1,0 +1,25 @@
+"""Formulas for wall-clock times. None of them depends on the session's time zone."""
+
+EARLIEST = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+
+CLOCK_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
+
+
+def parse_clock_time(text: str) -> str:
+    """A complete, real date and time without zone; null for anything else, such as a date alone."""
+    return rf"IF(trim({text}) RLIKE r'\A{CLOCK_TIME}\z', try_cast(trim({text}) AS TIMESTAMP_NTZ), NULL)"
+
+
+def seconds_between(start: str, end: str) -> str:
+    """Seconds from `start` to `end`, with fractions."""
+    return f"double(CAST({end} - {start} AS DECIMAL(18, 6)))"
+
+
+def second_number(time: str) -> str:
+    """The running number of the clock second that holds `time`."""
+    return f"bigint({time} - {EARLIEST})"
+
+
+def second_start(number: str) -> str:
+    """The time at which the second with this running number begins."""
+    return f"({EARLIEST} + {number} * INTERVAL 1 SECOND)"

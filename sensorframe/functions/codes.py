@@ -1,0 +1,46 @@
+"""What the studies' codes stand for."""
+
+from collections.abc import Mapping, Sequence
+
+# Scenario codes of the main study: a resting drive, eleven collection drives and an adaptive validation drive.
+BASELINE_SCENARIO = 0
+VALIDATION_SCENARIO = 12
+IS_COLLECTION = "scenario_no BETWEEN 1 AND 11"
+IS_VALIDATION = f"scenario_no = {VALIDATION_SCENARIO}"
+IS_DRIVE = f"scenario_no BETWEEN 1 AND {VALIDATION_SCENARIO}"
+STUDY_PHASE = f"IF({IS_VALIDATION}, 'Validation', 'Collection')"
+
+# Names with the codes they cover: driving modes, routes, and the training splits of both studies.
+MODES = {"Eco": (1,), "Comfort": (2,), "Sport": (3,)}
+ROUTES = {"1": (3, 4, 5), "2": (6, 7, 8), "3": (9, 10, 11)}
+MAIN_STUDY_SPLITS = {"train": (3, 5, 6, 7, 10, 11), "eval": (4, 8, 9), "test": (1, 2)}
+FIRST_STUDY_SPLITS = {"train": (1, 2, 3, 4), "eval": (5,), "test": (6,)}
+FIRST_STUDY_SCENARIOS = (1, 2, 3, 4, 5, 6)
+SPLITS = ("train", "eval", "test")
+
+ID_WIDTH = 4
+
+
+def quote(text: str) -> str:
+    """A Python string as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def name_of(code: str, names: Mapping[str, Sequence[int]], otherwise: str | None = None) -> str:
+    """The name whose codes include `code`."""
+    cases = " ".join(f"WHEN {code} IN ({', '.join(map(str, codes))}) THEN {quote(n)}" for n, codes in names.items())
+    return f"CASE {cases} ELSE {'NULL' if otherwise is None else quote(otherwise)} END"
+
+
+def analysis_mode_name(code: str = "mode_no") -> str:
+    """The mode's name as the analyses use it: an unknown code counts as Sport."""
+    return name_of(code, MODES, otherwise="Sport")
+
+
+def pad_id(text: str, width: int = ID_WIDTH) -> str:
+    """Fill a participant id with zeros, behind any sign. Unlike `lpad`, this never shortens an id."""
+    return f"""CASE
+        WHEN length({text}) >= {width} THEN {text}
+        WHEN left({text}, 1) IN ('+', '-') THEN left({text}, 1) || lpad(substr({text}, 2), {width - 1}, '0')
+        ELSE lpad({text}, {width}, '0')
+    END"""

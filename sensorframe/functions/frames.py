@@ -1,0 +1,28 @@
+"""Shorthand for applying named SQL formulas to a DataFrame."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def derive(rows: DataFrame, /, **formulas: str) -> DataFrame:
+    """Add or replace one column per keyword."""
+    return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
+
+
+def aggregate(rows: DataFrame, keys: Sequence[str], /, **formulas: str) -> DataFrame:
+    """Group by `keys` and compute one aggregate column per keyword."""
+    return rows.groupBy(*keys).agg(*(F.expr(f"{formula} AS `{name}`") for name, formula in formulas.items()))
+
+
+def require_columns(rows: DataFrame, *names: str) -> None:
+    """Fail before any job starts if the input lacks a column."""
+    for name in names:
+        if name not in rows.columns:
+            raise ValueError(f"Column '{name}' not found; the input has: {', '.join(rows.columns)}.")
+
+
+def prefix_columns(rows: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Put `prefix` before every column name that does not start with it yet, except those in `keep`."""
+    return rows.toDF(*(name if name in keep or name.startswith(prefix) else prefix + name for name in rows.columns))

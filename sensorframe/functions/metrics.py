@@ -1,0 +1,16 @@
+"""Model metrics from sums that add up over any division of the rows."""
+
+# A prediction or target above this counts as stressed.
+DECISION_THRESHOLD = 0.5
+PENALTIES = (0.00001, 0.0001, 0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
+
+# Aggregates over rows with the columns samples, hits, misses, false_alarms, squared_error and log_loss.
+ACCURACY = "sum(samples - misses - false_alarms) / sum(samples)"
+F1 = "coalesce(try_divide(2 * sum(hits), sum(2 * hits + misses + false_alarms)), 0)"
+MEAN_SQUARED_ERROR = "sum(squared_error) / sum(samples)"
+CROSS_ENTROPY = "sum(log_loss) / sum(samples)"
+
+
+def is_stressed(value: str) -> str:
+    """The class, 0 or 1, that a prediction or target stands for."""
+    return f"int({value} > {DECISION_THRESHOLD}D)"

@@ -1,0 +1,79 @@
+"""Formulas for measured values: what counts as known, the time grid, and numbers held as text."""
+
+RATE_HZ = 100
+SLIDER_RANGE = 1024
+
+DECIMAL_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
+# Polynomial for the upper tail of the normal distribution, error below 7.5e-8 (Abramowitz and Stegun, 26.2.17).
+NORMAL_TAIL_SCALE = 0.2316419
+NORMAL_TAIL_TERMS = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
+
+
+def is_finite(*values: str) -> str:
+    """True if no value is NaN or infinite; not true if one is null."""
+    return "(" + " AND ".join(f"abs({value}) < double('inf')" for value in values) + ")"
+
+
+def finite(value: str) -> str:
+    """The value, or null in place of NaN and infinities."""
+    return f"IF({is_finite(value)}, {value}, NULL)"
+
+
+def positive(value: str) -> str:
+    """The value if it is finite and above zero. A skin sensor without contact reads zero or less."""
+    return f"IF({value} > 0 AND {value} < double('inf'), {value}, NULL)"
+
+
+def scaled_slider(value: str = "slider_value") -> str:
+    """The stress slider on a scale from 0 to 1."""
+    return f"({value} / {SLIDER_RANGE})"
+
+
+def to_tick(seconds: str, rate_hz: int = RATE_HZ) -> str:
+    """The nearest point of the sampling grid, halves going to even; null if the time has no place on it."""
+    return f"IF(abs({seconds} * {rate_hz}) < 4e18, bigint(rint({seconds} * {rate_hz})), NULL)"
+
+
+def first_known(value: str, order: str) -> str:
+    """Aggregate: the first value that is not null."""
+    return f"min_by({value}, IF(({value}) IS NULL, NULL, {order}))"
+
+
+def last_known(value: str, order: str) -> str:
+    """Aggregate: the last value that is not null."""
+    return f"max_by({value}, IF(({value}) IS NULL, NULL, {order}))"
+
+
+def is_decimal(text: str) -> str:
+    """Whether text is a plain decimal number. A cast alone would also accept `1f`, `0x1p3` and `Infinity`."""
+    return rf"({text} RLIKE r'\A{DECIMAL_NUMBER}\z')"
+
+
+def parse_decimal(text: str) -> str:
+    """The double written in the text, or null."""
+    return f"IF({is_decimal(text)}, double({text}), NULL)"
+
+
+def parse_whole(text: str) -> str:
+    """The 64-bit integer written in the text, also as `3.0` or `3e2`; null for anything else."""
+    exact = f"try_cast({text} AS DECIMAL(38, 19))"
+    return rf"""CASE
+        WHEN {text} RLIKE r'\A[+-]?[0-9]{{1,18}}(?:\.0*)?\z' THEN bigint(substring_index({text}, '.', 1))
+        WHEN NOT {is_decimal(text)} THEN NULL
+        WHEN double({text}) = rint(double({text})) AND {exact} % 1 = 0 THEN try_cast({exact} AS BIGINT)
+    END"""
+
+
+def normal_density(z: str) -> str:
+    """The standard normal density."""
+    return f"(exp(-0.5D * ({z}) * ({z})) / sqrt(2 * pi()))"
+
+
+def normal_cdf(z: str) -> str:
+    """The standard normal distribution function; Spark has no error function."""
+    t = f"(1 / (1 + {NORMAL_TAIL_SCALE}D * abs({z})))"
+    polynomial = "0"
+    for term in reversed(NORMAL_TAIL_TERMS):
+        polynomial = f"{t} * ({term}D + {polynomial})"
+    return f"(0.5D + sign({z}) * (0.5D - {normal_density(z)} * {polynomial}))"

@@ -1,0 +1,19 @@
+"""Formulas that turn values into text for reports and folder names."""
+
+from collections.abc import Sequence
+
+
+def fixed_point(value: str, decimals: int) -> str:
+    """A double with exactly that many decimals; 'nan' for null."""
+    return f"IF({value} IS NULL, 'nan', format_string('%.{decimals}f', {value}))"
+
+
+def latex_row(columns: Sequence[tuple[str, str]], decimals: int) -> str:
+    """One row of a LaTeX table from pairs of column name and type, as `DataFrame.dtypes` lists them."""
+    cells = (fixed_point(name, decimals) if kind == "double" else f"string({name})" for name, kind in columns)
+    return rf"concat_ws(' & ', {', '.join(cells)}) || r' \\'"
+
+
+def folder_name(path: str) -> str:
+    """A single folder name that any file system accepts, recognisable and unique for the given path."""
+    return f"regexp_replace(right({path}, 120), '[^A-Za-z0-9._-]', '_') || '-' || md5({path})"

@@ -1,0 +1 @@
+"""Batch jobs of several steps that write their results to an output folder."""

@@ -1,0 +1,122 @@
+"""The training jobs: model selection, retraining of the winner, and testing of stored models.
+
+Results go to `trials` and models to `models`, each in a folder per subject, task and phase. A rerun draws the
+same trials and replaces those folders, so nothing is doubled.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sensorframe.functions.frames import aggregate, derive
+from sensorframe.operators.trials import ACCURACIES, EXPERIMENT, LOSSES, SETTINGS
+from sensorframe.sources.sinks import replacing, report, write_table
+from sensorframe.storage import checkpoint
+from sensorframe.training import inference, models, search
+from sensorframe.training.encoding import Encoding, pack_pieces
+from sensorframe.training.sequences import baseline_dataset
+
+SELECTION, RETRAINING = PHASES = ("model_selection", "retraining")
+SELECTION_TRIALS = 700
+RETRAINING_REPEATS = 100
+METRICS = (*LOSSES, *ACCURACIES)
+
+
+def run_experiment(
+    features: DataFrame,
+    output_dir: str,
+    subject_ids: Sequence[int] | None = None,
+    method: str = "ridge",
+    task: str = "regression",
+    phases: Sequence[str] = PHASES,
+    trials: int = SELECTION_TRIALS,
+    repeats: int = RETRAINING_REPEATS,
+) -> DataFrame:
+    """Run the chosen phases for the chosen subjects, or for all, and return the trials of the last one.
+
+    Retraining reads the winners that a selection left in `output_dir`, in this run or an earlier one.
+    """
+    if not phases or not set(phases) <= set(PHASES):
+        raise ValueError(f"The phases must be among {PHASES}, not {phases!r}.")
+    if subject_ids is not None:
+        features = features.where(F.col("subject_id").isin(list(subject_ids)))
+    pieces = pack_pieces(baseline_dataset(features))
+    if SELECTION in phases:
+        results, _ = select_models(pieces, output_dir, method, task, trials)
+    if RETRAINING in phases:
+        winners = features.sparkSession.read.schema(_best_config_schema()).parquet(f"{output_dir}/best_configs")
+        results = retrain(winners.where(F.col("task") == task), pieces, output_dir, method, repeats)
+    return results
+
+
+def select_models(
+    pieces: DataFrame, output_dir: str, method: str = "ridge", task: str = "regression", trials: int = SELECTION_TRIALS
+) -> tuple[DataFrame, Encoding]:
+    """Search per subject. Returns all trials, with `best` marking the lowest eval loss, and the winning models."""
+    if task not in search.TASKS:
+        raise ValueError(f"The task must be one of {search.TASKS}, not {task!r}.")
+    drawn = search.draw_trials(search.trainable_subjects(pieces), trials)
+    trained = search.train(derive(drawn, task=f"'{task}'", phase=f"'{SELECTION}'"), pieces, method)
+    best = "row_number() OVER (PARTITION BY subject_id ORDER BY eval_loss, trial_no) = 1"
+    results = checkpoint(derive(_results(trained), best=best))
+    _save(trained, results, output_dir)
+    winners = results.where("best")
+    configurations = winners.selectExpr(
+        "subject_id", "task", "bigint(trial_no) AS trial_id", *search.SEARCH_SPACE, "ip_sigma"
+    )
+    write_table(configurations, f"{output_dir}/best_configs", by=["subject_id", "task"])
+    return results, trained.with_readouts(trained.models.join(winners, list(models.MODEL), "left_semi"))
+
+
+def retrain(
+    configurations: DataFrame,
+    pieces: DataFrame,
+    output_dir: str,
+    method: str = "ridge",
+    repeats: int = RETRAINING_REPEATS,
+) -> DataFrame:
+    """Train each complete configuration again and again with new random weights, and store how much that matters."""
+    complete = configurations.dropna(subset=SETTINGS).where(f"task IN {search.TASKS} AND hidden_size > 0")
+    repeated = derive(
+        complete.drop(*METRICS).join(search.trainable_subjects(pieces), "subject_id"),
+        phase=f"'{RETRAINING}'",
+        trial_no=f"explode(sequence(1, {repeats}))",
+    )
+    trained = search.train(repeated.withColumnRenamed("trial_id", "source_trial_id"), pieces, method)
+    results = checkpoint(_results(trained))
+    _save(trained, results, output_dir)
+    spread = {f"{m}_{name}": f"{call}({m})" for m in METRICS for name, call in (("mean", "avg"), ("std", "stddev_samp"))}
+    summary = aggregate(results, ["subject_id", "task"], repeats="count(*)", **spread)
+    write_table(summary, f"{output_dir}/retraining_summary", by=["subject_id", "task"])
+    return results
+
+
+def evaluate_models(stored: DataFrame, features: DataFrame, output_dir: str) -> DataFrame:
+    """Accuracy and F1 of every stored model on its subject's test drives, also written as JSON per subject and task."""
+    pieces = pack_pieces(baseline_dataset(features).where("split = 'test'"))
+    scores = inference.scores(Encoding.prepare(models.flatten(stored), pieces))
+    results = checkpoint(scores.select("model_id", "subject_id", "task", "samples", "accuracy", "f1"))
+
+    reason = f"IF({models.HAS_UNITS}, 'no_test_data', 'broken') AS reason"
+    untested = stored.selectExpr("model_id", "subject_id", reason).join(results, "model_id", "left_anti")
+    report(untested, f"{output_dir}/untested_models", "models are broken or have no test data")
+    lists = aggregate(results, ["subject_id", "task"], tested="sort_array(collect_list(struct(model_id, accuracy, f1)))")
+    documents = lists.selectExpr("subject_id", "task", "tested.model_id", "tested.accuracy AS acc", "tested.f1")
+    replacing(documents, by=["subject_id", "task"]).json(f"{output_dir}/test_results")
+    return results
+
+
+def _results(trained: Encoding) -> DataFrame:
+    return trained.models.drop(*models.UNIT_FIELDS, *models.LINK_FIELDS)
+
+
+def _save(trained: Encoding, results: DataFrame, output_dir: str) -> None:
+    saved = models.to_stored(trained.models).select(*EXPERIMENT, "model_id", "trial_no", "l2", "leakage", "units", "links")
+    write_table(saved, f"{output_dir}/models", by=EXPERIMENT)
+    write_table(results, f"{output_dir}/trials", by=EXPERIMENT)
+
+
+def _best_config_schema() -> str:
+    drawn = ", ".join(f"{name} {kind}" for name, (kind, _) in search.SEARCH_SPACE.items())
+    return f"subject_id BIGINT, task STRING, trial_id BIGINT, {drawn}, ip_sigma DOUBLE"

@@ -1,0 +1,52 @@
+"""CSV exports for people who work with the data outside Spark: a folder per subject, and in it one per target."""
+
+from pyspark.sql import DataFrame
+
+from sensorframe.functions.codes import BASELINE_SCENARIO, VALIDATION_SCENARIO
+from sensorframe.functions.frames import aggregate, derive
+from sensorframe.functions.numbers import first_known
+from sensorframe.operators import labelling
+from sensorframe.operators.skew import lookup
+from sensorframe.sources.sinks import read_csv, report, write_csv
+from sensorframe.sources.study import Study
+
+SUBJECT_FOLDER = "'SUBJ_' || subject_id"
+# The names under which the families are exported.
+FAMILY_GROUPS = {"baseline": "SCEN_00_MODE_FreeDriving", "6": "SCEN_06_AI", "X": "SCEN_X"}
+OTHER_FAMILIES = "ALL_SCENARIOS"
+FAMILY_X_SCENARIOS = (1, 2)
+
+
+def export_by_family(samples: DataFrame, study: Study, output_dir: str) -> DataFrame:
+    """Write labelled raw samples with a target per subject and group of families, and return them as read back."""
+    labelled, _ = labelling.label_samples(samples, study)
+    groups = " ".join(f"WHEN family = '{family}' THEN '{group}'" for family, group in FAMILY_GROUPS.items())
+    name = f"{SUBJECT_FOLDER} || '_' || CASE {groups} WHEN family IS NOT NULL THEN '{OTHER_FAMILIES}' END"
+    return _export(labelled.selectExpr(*samples.columns, "stress_event", f"{name} AS name"), f"{output_dir}/labelled_csv")
+
+
+def export_by_scenario(features: DataFrame, output_dir: str) -> DataFrame:
+    """Write samples with a target per subject, scenario and mode, and return them as read back."""
+    sessions = aggregate(
+        features,
+        ["session_id"],
+        scenario=first_known("scenario_no", "sample_id"),
+        mode=first_known("mode_no", "sample_id"),
+    )
+    name = f"""CASE
+        WHEN mode IS NULL THEN NULL
+        WHEN scenario = {BASELINE_SCENARIO} THEN {SUBJECT_FOLDER} || '_{FAMILY_GROUPS["baseline"]}'
+        WHEN scenario = {VALIDATION_SCENARIO} THEN {SUBJECT_FOLDER} || '_{FAMILY_GROUPS["6"]}'
+        WHEN scenario IN {FAMILY_X_SCENARIOS} THEN '{FAMILY_GROUPS["X"]}_MODE_' || mode
+        ELSE 'SCEN_' || scenario || '_MODE_' || mode
+    END"""
+    named = lookup(features, sessions, ["session_id"]).selectExpr(*features.columns, f"{name} AS name")
+    return _export(named, f"{output_dir}/scenario_csv")
+
+
+def _export(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows that have a target `name`, in recording order, and set the others aside."""
+    report(rows.where("name IS NULL").drop("name"), f"{path}_set_aside", "samples belong to no export target")
+    placed = derive(rows.where("name IS NOT NULL"), subject=SUBJECT_FOLDER)
+    write_csv(placed, path, by=["subject", "name"], order=["session_id", "sample_id"])
+    return derive(read_csv(rows.sparkSession, path, placed.schema), target="subject || '/' || name")

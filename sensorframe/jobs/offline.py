@@ -1,0 +1,116 @@
+"""The offline jobs: from uploaded session files to stored samples, cleaned rows and features."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sensorframe import storage
+from sensorframe.functions.frames import aggregate
+from sensorframe.operators import cleaning, features, labelling
+from sensorframe.operators.skew import Lookup
+from sensorframe.sources import landing, session_files
+from sensorframe.sources.sinks import publish, report
+from sensorframe.sources.study import Study
+
+# A file is one session and its lines are the samples.
+AS_SESSION = {"file_id": "session_id", "line_no": "sample_id"}
+AS_FILE = {session: file for file, session in AS_SESSION.items()}
+FILE_CODES = (*cleaning.CODES, "logged_subject")
+
+
+def ingest(spark: SparkSession, study: Study, input_dir: str, output_dir: str) -> DataFrame:
+    """Load the session files below `input_dir`; see `ingest_uploads`."""
+    return ingest_uploads(storage.stage(landing.read_landing_folder(spark, input_dir)), study.scenarios, output_dir)
+
+
+def ingest_uploads(uploads: DataFrame, scenarios: DataFrame, output_dir: str) -> DataFrame:
+    """Store the typed lines of all readable session files as `samples`, and the other files in `quarantine`."""
+    checked = session_files.check_latest(uploads, scenarios)
+    session_files.quarantine(checked, uploads, f"{output_dir}/quarantine")
+    return publish(session_files.read_samples(checked, uploads), f"{output_dir}/samples")
+
+
+def preprocess(
+    spark: SparkSession, study: Study, input_dir: str, output_dir: str, subject_ids: Sequence[int] | None = None
+) -> DataFrame:
+    """Process the session files below `input_dir`; see `preprocess_uploads`."""
+    uploads = landing.read_landing_folder(spark, input_dir)
+    return preprocess_uploads(storage.stage(_of_subjects(uploads, study, subject_ids)), study, output_dir)
+
+
+def preprocess_uploads(uploads: DataFrame, study: Study, output_dir: str) -> DataFrame:
+    """Write each subject's `labelled` raw rows and `processed` features, and return the processed table.
+
+    Only the folders of subjects with uploads are replaced. Missing files, rejected files and files without
+    features are reported next to the tables, and never stop the job.
+    """
+    missing = landing.expected_files(uploads, study.scenarios).where("missing").select("subject", "expected_path")
+    report(missing, f"{output_dir}/missing_files", "session files are missing")
+    checked = session_files.check_latest(uploads, study.scenarios)
+    session_files.quarantine(checked, uploads, f"{output_dir}/quarantine")
+
+    samples = _as_sessions(checked, uploads)
+    labelled, _ = labelling.label_samples(samples, study)
+    _replace_subjects(labelled, _without_rows(checked, samples), f"{output_dir}/labelled", order=list(AS_SESSION))
+
+    processed = features.session_features(samples, study, FILE_CODES)
+    stored = _replace_subjects(processed, _without_rows(checked, cleaning.timed(samples)), f"{output_dir}/processed")
+    report(features.fallback_sessions(stored, "file_id"), f"{output_dir}/without_features", "files lack some features")
+    return stored
+
+
+def refresh_cleaned(uploads: DataFrame, study: Study, output_dir: str) -> DataFrame:
+    """Clean again the files of the subjects with uploads that no earlier run has handled.
+
+    Returns every subject with an `action`: 'kept', 'added' or 'replaced'. Uploads are noted as handled only
+    after their rows are stored, so a run that was stopped is simply started again.
+    """
+    spark, ledger = uploads.sparkSession, f"{output_dir}/handled_uploads"
+    storage.make_folder(spark, ledger)
+    handled = spark.read.schema("file_id BIGINT, handled_at TIMESTAMP").parquet(ledger)
+    known = landing.session_uploads(uploads.drop("content"), study.scenarios)
+    known = storage.checkpoint(known.join(handled, "file_id", "left"))
+    action = "CASE count(handled_at) WHEN count(*) THEN 'kept' WHEN 0 THEN 'added' ELSE 'replaced' END"
+    actions = aggregate(known, ["subject_id"], action=action)
+    changed = Lookup(actions.where("action != 'kept'"), ["subject_id"])
+    if changed.size:
+        files = landing.latest_uploads(changed.attach(known, "left_semi"), "subject_id", "family")
+        checked = storage.checkpoint(session_files.check_files(files, uploads))
+        samples = _as_sessions(checked, uploads)
+        emptied = _without_rows(checked, cleaning.timed(samples))
+        _replace_subjects(cleaning.clean(samples, study, FILE_CODES), emptied, f"{output_dir}/cleaned")
+        newly_handled = known.where("handled_at IS NULL").selectExpr("file_id", "current_timestamp() AS handled_at")
+        newly_handled.write.mode("append").parquet(ledger)
+    return actions
+
+
+def stored_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Per subject, the `stored_rows` and `stored_files` that `refresh_cleaned` has left in the output."""
+    storage.make_folder(spark, f"{output_dir}/cleaned")
+    cleaned = spark.read.schema("file_id BIGINT, subject_id BIGINT").parquet(f"{output_dir}/cleaned")
+    return aggregate(cleaned, ["subject_id"], stored_rows="count(file_id)", stored_files="count(DISTINCT file_id)")
+
+
+def _of_subjects(uploads: DataFrame, study: Study, subject_ids: Sequence[int] | None) -> DataFrame:
+    if subject_ids is None:
+        return uploads
+    files = landing.session_uploads(uploads.select("file_id", "path"), study.scenarios)
+    return uploads.join(files.where(F.col("subject_id").isin(list(subject_ids))), "file_id", "left_semi")
+
+
+def _as_sessions(checked: DataFrame, uploads: DataFrame) -> DataFrame:
+    return storage.stage(session_files.read_samples(checked, uploads).drop("family").withColumnsRenamed(AS_SESSION))
+
+
+def _without_rows(checked: DataFrame, samples: DataFrame) -> DataFrame:
+    return checked.select("subject_id").distinct().join(samples.select("subject_id").distinct(), "subject_id", "anti")
+
+
+def _replace_subjects(rows: DataFrame, emptied: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrame:
+    """Overwrite the subjects' folders. One whose files were all rejected keeps a single row without `file_id`.
+
+    Spark replaces only folders that it has rows for, so without that marker the subject's old rows would stay.
+    """
+    marked = rows.withColumnsRenamed(AS_FILE).unionByName(emptied, allowMissingColumns=True)
+    return publish(marked, path, by=["subject_id"], order=order).where("file_id IS NOT NULL")

@@ -1,0 +1,192 @@
+"""Descriptive statistics of the processed drives: the tables behind the study's figures."""
+
+from pyspark.sql import DataFrame
+
+from sensorframe.functions.codes import (
+    IS_COLLECTION,
+    IS_DRIVE,
+    IS_VALIDATION,
+    MODES,
+    ROUTES,
+    STUDY_PHASE,
+    analysis_mode_name,
+    name_of,
+)
+from sensorframe.functions.frames import aggregate, derive
+from sensorframe.functions.numbers import is_finite, scaled_slider
+from sensorframe.operators import distributions, labelling
+from sensorframe.operators.slider import with_direction
+from sensorframe.operators.windows import drop_first
+from sensorframe.sources.study import Study
+from sensorframe.storage import checkpoint
+
+MEASURED = ("time_s", "slider_value", "ecg_raw", "ecg_clean", "ecg_rate", "eda_clean", "eda_tonic", "eda_phasic")
+# Rows at the start of the validation drive, before the car has adapted its mode.
+VALIDATION_WARM_UP_ROWS = 500
+# At or below this level the slider counts as untouched.
+RESTING_SLIDER = 0.1
+
+
+def complete_drives(features: DataFrame) -> DataFrame:
+    """The rows of collection and validation drives that lack no value, with `slider`, `mode_name` and `phase`."""
+    complete = features.where(f"{IS_DRIVE} AND mode_no IS NOT NULL AND {is_finite(*MEASURED)}")
+    return derive(complete, slider=scaled_slider(), mode_name=analysis_mode_name(), phase=STUDY_PHASE)
+
+
+def analysis_frame(features: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """The complete rows with slider direction and nearness to events. Directions also see incomplete rows."""
+    rows = labelling.count_near_events(complete_drives(with_direction(features)), scenarios)
+    identity = ("sample_id", "subject_id", "session_id", "scenario_no", "mode_name", "phase")
+    return rows.selectExpr(*identity, "time_s", "slider", "direction", "int(near_events > 0) AS near_event")
+
+
+def direction_counts(features: DataFrame) -> DataFrame:
+    """Per subject, scenario and slider direction, the rows and how many of them hold each measurement."""
+    counted = {"time": "time_s", "slider": "slider_value", "ecg_rate": "ecg_rate", "eda_clean": "eda_clean"}
+    return aggregate(
+        with_direction(features.select("sample_id", "subject_id", "session_id", "scenario_no", *counted.values())),
+        ["subject_id", "scenario_no", "direction"],
+        samples="count(*)",
+        **{f"{name}_count": f"count_if({is_finite(column)})" for name, column in counted.items()},
+    )
+
+
+def direction_share(features: DataFrame) -> DataFrame:
+    """Per subject and phase, how the rows with a moving slider divide into up and down."""
+    moving = complete_drives(with_direction(features)).where("direction != 0")
+    counts = aggregate(moving, ["subject_id", "phase"], up="count_if(direction > 0)", down="count_if(direction < 0)")
+    return (
+        counts.selectExpr("*", "stack(2, 'Up', up, 'Down', down) AS (movement, samples)")
+        .where("samples > 0")
+        .selectExpr("subject_id", "phase", "movement", "samples", "100 * samples / (up + down) AS share_pct")
+    )
+
+
+def event_masked_traces(features: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Slider and ECG each as two columns: one filled near events, the other away from them."""
+    rows = labelling.count_near_events(complete_drives(features), scenarios)
+    masked = (
+        f"IF({where}, {column}, NULL) AS {name}_{side}"
+        for name, column in (("slider", "slider"), ("ecg", "ecg_raw"))
+        for side, where in (("in", "near_events > 0"), ("out", "near_events = 0"))
+    )
+    return rows.selectExpr("sample_id", "subject_id", "scenario_no", "time_s", "near_events", *masked)
+
+
+def event_lifts(features: DataFrame, study: Study) -> DataFrame:
+    """Per scripted event, how far subjects' means lie above their normal driving on that route."""
+    measures = {"rate": "ecg_rate", "phasic": "eda_phasic", "slider": "slider"}
+    routed = labelling.with_family(complete_drives(features), study.scenarios).where("family IS NOT NULL")
+    means = aggregate(
+        labelling.match_events(routed, study.schedule).withColumnRenamed("stress_event", "event"),
+        ["subject_id", "family", "event"],
+        **{name: f"avg({column})" for name, column in measures.items()},
+    )
+    normal = "max(IF(event = 'normal', {}, NULL)) OVER (PARTITION BY subject_id, family)"
+    lifts = derive(means, **{name: f"{name} - {normal.format(name)}" for name in measures})
+    return aggregate(
+        lifts.where("event != 'normal' AND rate IS NOT NULL"),
+        ["family", "event"],
+        subjects="count(*)",
+        rate_lift="avg(rate)",
+        rate_lift_std="stddev_samp(rate)",
+        phasic_lift="avg(phasic)",
+        slider_lift="avg(slider)",
+    )
+
+
+def subject_statistics(features: DataFrame) -> DataFrame:
+    """One wide row per subject: slider mean and spread by scenario and mode, each compared with validation."""
+    compared = {
+        **{f"scenario_{code}": f"scenario_no = {code}" for codes in ROUTES.values() for code in codes},
+        **{mode.lower(): f"{IS_COLLECTION} AND mode_name = '{mode}'" for mode in MODES},
+        "all": IS_COLLECTION,
+    }
+    groups = {**compared, "validation": IS_VALIDATION}
+    moments = aggregate(
+        complete_drives(features),
+        ["subject_id"],
+        **{f"{name}_mean": f"avg(slider) FILTER (WHERE {member})" for name, member in groups.items()},
+        **{f"{name}_std": f"stddev_samp(slider) FILTER (WHERE {member})" for name, member in groups.items()},
+    )
+    columns = []
+    for name in compared:
+        higher = f"IF(validation_mean = 0, {name}_mean > 0, try_divide({name}_mean, validation_mean) > 1)"
+        columns += [f"{name}_mean", f"{name}_std", f"IF({higher}, 1, 0) AS {name}_higher"]
+    return moments.selectExpr("subject_id", *columns, "validation_mean", "validation_std")
+
+
+def mode_comparison(features: DataFrame) -> DataFrame:
+    """Per driving mode, how the subjects' mean slider differs from that of their validation drive."""
+    groups = {**{mode: f"{IS_COLLECTION} AND mode_name = '{mode}'" for mode in MODES}, "All": IS_COLLECTION}
+    gap = f"avg(slider) FILTER (WHERE {{}}) - avg(slider) FILTER (WHERE {IS_VALIDATION})"
+    subjects = aggregate(complete_drives(features), ["subject_id"], **{n: gap.format(g) for n, g in groups.items()})
+    gaps = checkpoint(subjects.unpivot([], list(groups), "mode_name", "value").where("value IS NOT NULL"))
+    summary = aggregate(
+        gaps, ["mode_name"], higher_subjects="count_if(value > 0)", mean_gap="avg(value)", std_gap="stddev_samp(value)"
+    )
+    return summary.join(distributions.box_statistics(gaps, ["mode_name"]), "mode_name").selectExpr(
+        "mode_name", "samples AS subjects", "higher_subjects", "mean_gap", "median AS median_gap", "std_gap"
+    )
+
+
+def slider_boxes(features: DataFrame) -> DataFrame:
+    """Box-plot figures of the slider per subject and scenario."""
+    keys = ["subject_id", "scenario_no"]
+    return distributions.box_statistics(complete_drives(features).selectExpr(*keys, "slider AS value"), keys)
+
+
+def slider_violins(features: DataFrame, points: int = 100) -> DataFrame:
+    """The slider's density per subject and scenario, from two bandwidths below its values to two above."""
+    keys = ["subject_id", "scenario_no"]
+    values = complete_drives(features).selectExpr(*keys, "slider AS value")
+    kernels = distributions.kernels(values, keys, bandwidth="0.5D * stddev_samp(value)")
+    x = f"lowest - 2 * bandwidth + (highest - lowest + 4 * bandwidth) * grid_no / {points - 1}"
+    width = f"try_divide(density, max(density) OVER (PARTITION BY {', '.join(keys)})) AS width"
+    return distributions.density(kernels, keys, range(points), x).selectExpr(*keys, "grid_no", "x", "density", width)
+
+
+def slider_density(features: DataFrame) -> DataFrame:
+    """The slider's density per subject for each route and mode, and for the settled validation drive."""
+    keys = ["subject_id", "panel", "mode_name"]
+    rows = complete_drives(features)
+    routes = rows.selectExpr("subject_id", f"{name_of('scenario_no', ROUTES)} AS panel", "mode_name", "slider AS value")
+    validation = rows.where(IS_VALIDATION).select("subject_id", "sample_id", "slider")
+    settled = drop_first(validation, ["subject_id"], ["sample_id"], VALIDATION_WARM_UP_ROWS)
+    adaptive = settled.selectExpr("subject_id", "'Validation' AS panel", "'Adaptive' AS mode_name", "slider AS value")
+    kernels = distributions.kernels(routes.where("panel IS NOT NULL").unionByName(adaptive), keys)
+    return distributions.density(kernels, keys, range(66), "-0.15D + 0.02D * grid_no").drop("x")
+
+
+def slider_mass(features: DataFrame) -> DataFrame:
+    """Per subject and phase, the smoothed share of each tenth of the scale; bin 0 is the whole scale."""
+    keys = ["subject_id", "phase"]
+    upper = "IF(bin_no = 0, 1, (bin_no + 1) / 10)"
+    return distributions.mass(_raised_slider_kernels(features, keys), keys, range(10), "bin_no / 10", upper)
+
+
+def phase_density_difference(features: DataFrame) -> DataFrame:
+    """Per subject, the validation density minus the collection density at every tenth of the scale."""
+    keys = ["subject_id", "phase"]
+    densities = distributions.density(_raised_slider_kernels(features, keys), keys, range(1, 10), "grid_no / 10")
+    both = aggregate(
+        densities,
+        ["subject_id", "grid_no"],
+        collection_density="max(IF(phase = 'Collection', density, NULL))",
+        validation_density="max(IF(phase = 'Validation', density, NULL))",
+    )
+    return derive(both, difference="validation_density - collection_density").where("difference IS NOT NULL")
+
+
+def heart_rate_density(features: DataFrame) -> DataFrame:
+    """The whole cohort's heart-rate density per driving mode, in quarter beats from 40 to 180 a minute."""
+    keys = ["mode_name"]
+    mode = f"IF({IS_VALIDATION}, 'Adaptive', mode_name) AS mode_name"
+    kernels = distributions.kernels(complete_drives(features).selectExpr(mode, "ecg_rate AS value"), keys)
+    merged = distributions.merge_close_kernels(kernels, keys)
+    return distributions.density(merged, keys, range(561), "40 + 0.25D * grid_no").drop("x")
+
+
+def _raised_slider_kernels(features: DataFrame, keys: list[str]) -> DataFrame:
+    raised = complete_drives(features).where(f"slider > {RESTING_SLIDER}D")
+    return distributions.kernels(raised.selectExpr(*keys, "slider AS value"), keys)

@@ -1,0 +1,126 @@
+"""Checks that tell how complete and how trustworthy the raw recordings are."""
+
+from pyspark.sql import DataFrame
+
+from sensorframe.functions.codes import MODES, name_of
+from sensorframe.functions.frames import aggregate, derive, require_columns
+from sensorframe.functions.numbers import RATE_HZ, finite, first_known, is_finite, positive, to_tick
+from sensorframe.operators import labelling
+from sensorframe.operators.cleaning import CODES, known_values
+from sensorframe.operators.series import Series, per_series, sum_before
+from sensorframe.sources.study import Study
+
+AUDITED_COLUMNS = ("time_s", "ecg", "gsr", "slider_value", "error_count", "scenario_no", "mode_no")
+
+
+def session_catalog(samples: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """One row per recording: whose it is, what was driven, and how far it extends."""
+    sessions = aggregate(
+        derive(samples, tick=to_tick("time_s")),
+        ["session_id"],
+        **{code: first_known(code, "sample_id") for code in CODES},
+        modes_seen="count(DISTINCT mode_no)",
+        samples="count(*)",
+        first_tick="min(tick)",
+        last_tick="max(tick)",
+    )
+    named = derive(labelling.with_family(sessions, scenarios), mode_name=name_of("mode_no", MODES))
+    known = "family IS NOT NULL AND mode_name IS NOT NULL AS known"
+    return named.selectExpr(
+        "session_id", *CODES, "family", "mode_name", known, "modes_seen", "samples", "first_tick", "last_tick"
+    )
+
+
+def sampling_rates(
+    samples: DataFrame, time_column: str = "time_s", nominal_hz: int = RATE_HZ, tolerance_hz: int = 10
+) -> DataFrame:
+    """Each recording's real rate, from the mean time step between consecutive lines."""
+    require_columns(samples, time_column)
+
+    def time_steps(series: Series) -> DataFrame:
+        series = series.with_margin(1)
+        return series.derive(step=f"seconds - {series.shifted('seconds', -1)}").select("session_id", "step")
+
+    times = samples.selectExpr("session_id", "sample_id", f"{finite(time_column)} AS seconds")
+    steps = per_series(times, ["session_id"], ["sample_id"], time_steps)
+    rates = aggregate(
+        steps,
+        ["session_id"],
+        steps="count(step)",
+        mean_step_s="avg(step)",
+        rate_hz="IF(abs(avg(step)) >= 1e-9, 1 / avg(step), NULL)",
+    )
+    accepted = f"rate_hz BETWEEN {nominal_hz - tolerance_hz} AND {nominal_hz + tolerance_hz}"
+    return derive(rates, off_rate=f"({accepted}) IS NOT TRUE")
+
+
+def gaps(samples: DataFrame) -> DataFrame:
+    """Every stretch of ticks for which a recording has no line, numbered in time order."""
+
+    def find(series: Series) -> DataFrame:
+        series = series.with_margin(1)
+        return (
+            series.derive(missing_ticks=f"tick - {series.shifted('tick', -1)} - 1")
+            .derive(earlier_gaps=sum_before("int(missing_ticks > 0)"))
+            .select(
+                "session_id",
+                "coalesce(earlier_gaps, 0) + 1 AS gap_no",
+                "tick - missing_ticks AS first_missing_tick",
+                "tick - 1 AS last_missing_tick",
+                "missing_ticks",
+            )
+            .where("missing_ticks > 0")
+        )
+
+    ticks = samples.selectExpr("session_id", "sample_id", f"{to_tick('time_s')} AS tick").where("tick IS NOT NULL")
+    return per_series(ticks, ["session_id"], ["tick", "sample_id"], find)
+
+
+def missing_values(samples: DataFrame) -> DataFrame:
+    """Per subject and column, how many values are unusable and in how many sessions all of them are."""
+    usable = derive(known_values(samples), gsr=positive("gsr"))
+    sessions = aggregate(
+        usable, ["subject_id", "session_id"], lines="count(*)", **{name: f"count({name})" for name in AUDITED_COLUMNS}
+    )
+    return aggregate(
+        sessions.unpivot(["subject_id", "lines"], list(AUDITED_COLUMNS), "column_name", "present"),
+        ["subject_id", "column_name"],
+        samples="sum(lines)",
+        missing="sum(lines - present)",
+        missing_share="sum(lines - present) / sum(lines)",
+        empty_sessions="count_if(present = 0)",
+    )
+
+
+def schedule_coverage(samples: DataFrame, study: Study) -> DataFrame:
+    """Per recording and scripted entry: the samples inside it, those it labels, and the ticks they cover."""
+    families = labelling.session_families(samples, study.scenarios)
+    timed = families.attach(samples.select("sample_id", "session_id", "time_s").where(is_finite("time_s")))
+    inside = (
+        labelling.match_events(timed, study.schedule)
+        .join(study.schedule, "family")
+        .where("lo_s <= time_s AND time_s < hi_s")
+    )
+    entry = ["session_id", "entry_no"]
+    counts = aggregate(
+        derive(inside, tick=to_tick("time_s")),
+        entry,
+        samples="count(*)",
+        won_samples="count_if(winning_entry = entry_no)",
+        ticks="count(DISTINCT tick)",
+    )
+    expected = families.facts.join(study.schedule, "family").select(*entry, "event")
+    return expected.join(counts, entry, "left").fillna(0, ["samples", "won_samples", "ticks"])
+
+
+def cleaning_balance(samples: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Per session, how many lines were recorded and how many rows the cleaning dropped and added."""
+    before = samples.selectExpr("session_id", "1 AS recorded", "0 AS kept", "0 AS added")
+    after = cleaned.selectExpr("session_id", "0", "int(sample_id IS NOT NULL)", "int(sample_id IS NULL)")
+    return aggregate(
+        before.union(after),
+        ["session_id"],
+        recorded_rows="sum(recorded)",
+        dropped_rows="sum(recorded - kept)",
+        added_rows="sum(added)",
+    ).where("recorded_rows > 0")

@@ -1,0 +1,119 @@
+"""Turn raw recordings into evenly sampled sessions: remove copies, close gaps and fill in missing values."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from sensorframe.functions.frames import aggregate, derive
+from sensorframe.functions.numbers import RATE_HZ, finite, first_known, positive, to_tick
+from sensorframe.operators import labelling
+from sensorframe.operators.series import Series, Total, per_series
+from sensorframe.operators.windows import interpolation, nearest_fill
+from sensorframe.sources.study import Study
+
+SIGNALS = ("ecg", "gsr", "slider_value")
+CODES = ("subject_id", "scenario_no", "mode_no")
+
+# A session of few rows is still a long one if its gaps are wide.
+ROWS_ON_GRID = "count(*) + coalesce(max(tick) - min(tick), 0)"
+
+
+def known_values(samples: DataFrame) -> DataFrame:
+    """Replace NaN and infinite times and signals by null."""
+    return derive(samples, **{name: finite(name) for name in ("time_s", *SIGNALS)})
+
+
+def timed(samples: DataFrame) -> DataFrame:
+    """The samples that have a place on the grid. Cleaning drops all others."""
+    return samples.where(f"{to_tick('time_s')} IS NOT NULL")
+
+
+def drop_copies(samples: DataFrame) -> DataFrame:
+    """Keep the first of the lines that a recording holds more than once; `copies` tells how many there were."""
+    content = ["session_id", "subject_id", "time_s", *SIGNALS, "scenario_no", "mode_no"]
+    distinct = aggregate(known_values(samples), content, sample_id="min(sample_id)", copies="count(*)")
+    return distinct.selectExpr("sample_id", *content, "copies")
+
+
+def mask_faults(samples: DataFrame) -> DataFrame:
+    """Blank both body signals unless the logger vouches for the row, and conductance read without contact."""
+    checked = derive(known_values(samples), faulty="NOT error_count <=> 0")
+    ecg, gsr = "IF(faulty, NULL, ecg)", f"IF(faulty, NULL, {positive('gsr')})"
+    return derive(checked, ecg=ecg, gsr=gsr, masked_values=f"int(NOT ecg <=> {ecg}) + int(NOT gsr <=> {gsr})")
+
+
+def snap_to_grid(samples: DataFrame, values: Sequence[str] = SIGNALS, rate_hz: int = RATE_HZ) -> DataFrame:
+    """Order each session by tick and insert an empty row for every tick that it skipped."""
+    ticks = samples.selectExpr(
+        "session_id", "sample_id", f"{to_tick('time_s', rate_hz)} AS tick", *(f"{finite(v)} AS {v}" for v in values)
+    ).where("tick IS NOT NULL")
+
+    def complete(series: Series) -> DataFrame:
+        series = series.with_margin(1)
+        recorded = series.derive(_last_tick=series.shifted("tick", -1)).table()
+        return _close_gaps(series, recorded, values).select(
+            "session_id",
+            "pos",
+            "tick",
+            f"tick / {rate_hz} AS grid_time_s",
+            "sample_id IS NULL AS inserted",
+            "sample_id",
+            *values,
+        )
+
+    return per_series(ticks, ["session_id"], ["tick", "sample_id"], complete, ROWS_ON_GRID)
+
+
+def impute(samples: DataFrame) -> DataFrame:
+    """Fill missing signals and codes from their neighbours in file order, without adding or moving rows."""
+    codes = ("scenario_no", "mode_no")
+    columns = ("sample_id", "session_id", *SIGNALS, *codes)
+    rows = known_values(samples).selectExpr(*columns)
+    return per_series(rows, ["session_id"], ["sample_id"], lambda series: _fill(series, codes).select(*columns))
+
+
+def clean(samples: DataFrame, study: Study, codes: Sequence[str] = CODES) -> DataFrame:
+    """Labelled sessions without copies, gaps or missing values; see `per_clean_session`."""
+    columns = ("session_id", "pos", "tick", "sample_id", *codes, "stress_event", *SIGNALS)
+    return per_clean_session(samples, lambda series: series.select(*columns), study, codes)
+
+
+def per_clean_session(
+    samples: DataFrame,
+    calculate: Callable[[Series], DataFrame],
+    study: Study | None = None,
+    codes: Sequence[str] = CODES,
+) -> DataFrame:
+    """Clean every session and hand it to `calculate` while it is still sorted, which saves a shuffle.
+
+    With a `study`, recorded rows get their `family` and `stress_event`, judged on the exact time. Inserted
+    rows have neither these nor a `sample_id`.
+    """
+    content = ["time_s", *SIGNALS, *codes]
+    rows = known_values(samples).selectExpr("session_id", "sample_id", f"{to_tick('time_s')} AS tick", *content)
+    line = f"struct({', '.join(content)})"
+
+    def prepare(series: Series) -> DataFrame:
+        if study:
+            series = series.derive(session_scenario=Total(first_known("scenario_no", "sample_id")))
+        series = series.with_margin(1)
+        series = series.derive(_last_tick=series.shifted("tick", -1), _copy=f"{line} <=> {series.shifted(line, -1)}")
+        recorded, values = series.table().where("tick IS NOT NULL AND NOT _copy"), [*SIGNALS, *codes]
+        if study:
+            routed = labelling.with_family(recorded, study.scenarios, "session_scenario")
+            recorded, values = labelling.label_events(routed, study.schedule), [*values, "family", "stress_event"]
+        return calculate(_fill(_close_gaps(series, recorded, values), codes))
+
+    # Sorting by content within a tick puts every copy right behind its original.
+    return per_series(rows, ["session_id"], ["tick", *content, "sample_id"], prepare, ROWS_ON_GRID)
+
+
+def _close_gaps(series: Series, recorded: DataFrame, values: Sequence[str]) -> Series:
+    """Let each recorded row bring the ticks that are missing before it, then number the session again."""
+    grid = series.explode_range(recorded, "_slot", "least(_last_tick + 1, tick)", "tick")
+    own_values = (f"IF(_slot = tick, {name}, NULL) AS {name}" for name in ("sample_id", *values))
+    return series.number(grid.selectExpr(*series.keys, "_slot AS tick", *own_values), series.keys, ["tick", "sample_id"])
+
+
+def _fill(series: Series, codes: Sequence[str]) -> Series:
+    return series.derive(gsr=positive("gsr")).run(*map(interpolation, SIGNALS), *map(nearest_fill, codes))

@@ -1,0 +1,116 @@
+"""Quantiles and Gaussian kernel densities per group.
+
+Everything starts from a histogram of the distinct values. Sensors deliver few of those, so the shuffle is
+small and each kernel is evaluated once per value, not once per row.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from sensorframe.functions.frames import aggregate, derive
+from sensorframe.functions.numbers import is_finite, normal_cdf, normal_density
+from sensorframe.operators.series import Series, Total, per_series, sum_before
+from sensorframe.operators.skew import lookup, spread
+from sensorframe.storage import checkpoint
+
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+SCOTT_BANDWIDTH = "stddev_samp(value) * pow(count(*), -0.2D)"
+# Merging values that lie within this share of a bandwidth moves a density by under 0.01% of its peak.
+BINS_PER_BANDWIDTH = 64
+
+
+def box_statistics(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, the exact quartiles of `value`, Tukey's whiskers and the number of values beyond them."""
+
+    def calculate(series: Series) -> DataFrame:
+        ranked = series.derive(_below=sum_before("weight"), _samples=Total("sum(weight)"))
+        ranks = {name: f"({share}D * (_samples - 1))" for name, share in QUARTILES.items()}
+        neighbours = {
+            f"_{name}_{side}": Total(f"max(IF(coalesce(_below, 0) <= {side}({rank}), value, NULL))")
+            for name, rank in ranks.items()
+            for side in ("floor", "ceil")
+        }
+        quartiles = {
+            name: f"_{name}_floor + (_{name}_ceil - _{name}_floor) * ({rank} % 1)" for name, rank in ranks.items()
+        }
+        inside = "value BETWEEN q1 - 1.5D * (q3 - q1) AND q3 + 1.5D * (q3 - q1)"
+        return aggregate(
+            ranked.run([neighbours, quartiles, {"_inside": inside}]).table(),
+            keys,
+            samples="sum(weight)",
+            lowest="min(value)",
+            **{name: f"min({name})" for name in QUARTILES},
+            highest="max(value)",
+            whisker_low="min(IF(_inside, value, NULL))",
+            whisker_high="max(IF(_inside, value, NULL))",
+            outliers="sum(IF(_inside, 0, weight))",
+        )
+
+    return per_series(checkpoint(_histogram(rows, keys)), keys, ["value"], calculate)
+
+
+def approximate_quartiles(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], rank_error: float = 0.001
+) -> DataFrame:
+    """Per group and `signal` column, exact extremes and quartiles from a sketch of bounded size."""
+    shares = f"array({', '.join(map(str, QUARTILES.values()))})"
+    summary = aggregate(
+        rows.unpivot(list(keys), list(columns), "signal", "value").where(is_finite("value")),
+        [*keys, "signal"],
+        samples="count(*)",
+        lowest="min(value)",
+        sketched=f"approx_percentile(value, {shares}, {round(1 / rank_error)})",
+        highest="max(value)",
+    )
+    quartiles = (f"sketched[{place}] AS {name}" for place, name in enumerate(QUARTILES))
+    return summary.selectExpr(*keys, "signal", "samples", "lowest", *quartiles, "highest")
+
+
+def kernels(rows: DataFrame, keys: Sequence[str], bandwidth: str = SCOTT_BANDWIDTH) -> DataFrame:
+    """One kernel per group and distinct `value`, for the groups that have more than one.
+
+    Each has a `weight` and its group's `samples`, `lowest`, `highest` and `bandwidth`, the given aggregate.
+    """
+    groups = aggregate(rows, keys, samples="count(*)", lowest="min(value)", highest="max(value)", bandwidth=bandwidth)
+    return lookup(_histogram(rows, keys), groups.where("lowest < highest AND bandwidth > 0"), keys)
+
+
+def merge_close_kernels(exact: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace kernels that nearly coincide by one at their centre, for signals with many distinct values."""
+    return aggregate(
+        derive(exact, _bin=f"rint((value - lowest) / bandwidth * {BINS_PER_BANDWIDTH})"),
+        [*keys, "samples", "lowest", "highest", "bandwidth", "_bin"],
+        value="sum(value * weight) / sum(weight)",
+        weight="sum(weight)",
+    ).drop("_bin")
+
+
+def density(group_kernels: DataFrame, keys: Sequence[str], grid: range, x: str) -> DataFrame:
+    """Each group's `density` at every `grid_no` of the grid, which lies at the formula `x`."""
+    points = derive(_on_grid(group_kernels, keys, "grid_no", grid), x=x)
+    return aggregate(
+        points,
+        [*keys, "grid_no"],
+        **{name: f"min({name})" for name in ("samples", "bandwidth", "x")},
+        density=f"sum(weight * {normal_density('(x - value) / bandwidth')}) / min(samples * bandwidth)",
+    )
+
+
+def mass(group_kernels: DataFrame, keys: Sequence[str], bins: range, lower: str, upper: str) -> DataFrame:
+    """The integral of each group's density between two formulas of `bin_no`."""
+    edges = derive(
+        _on_grid(group_kernels, keys, "bin_no", bins),
+        _lower=f"({lower} - value) / bandwidth",
+        _upper=f"({upper} - value) / bandwidth",
+    )
+    share = f"sum(weight * ({normal_cdf('_upper')} - {normal_cdf('_lower')})) / min(samples)"
+    return aggregate(edges, [*keys, "bin_no"], samples="min(samples)", mass=share)
+
+
+def _histogram(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return aggregate(rows, [*keys, "value"], weight="count(*)")
+
+
+def _on_grid(group_kernels: DataFrame, keys: Sequence[str], name: str, grid: range) -> DataFrame:
+    return derive(spread(group_kernels, *keys, "value"), **{name: f"explode(sequence({grid[0]}, {grid[-1]}))"})

@@ -1,0 +1,279 @@
+"""Heart-signal features at 100 Hz: cleaning, R peaks, heart rate, waves, beat quality and cardiac phases.
+
+The row of an R peak carries the signal around it as the array `_shape`. Waves are then found with array
+functions on those few rows, and handed to the rows between two beats by carries.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from sensorframe.functions.frames import derive
+from sensorframe.functions.numbers import RATE_HZ, is_finite
+from sensorframe.operators.series import Series, Step, Total, following, per_series, previous
+from sensorframe.operators.windows import interpolation, is_local_maximum, moving_mean
+
+DRIFT_REACH = 50
+REFRACTORY_ROWS = 30
+MIN_RAW_PROMINENCE_MV = 0.4
+MIN_CLEAN_HEIGHT_MV = 0.5
+# Beats are compared over these rows around the R peak.
+BEAT_START, BEAT_END = -20, 40
+# A wave begins and ends where it has fallen to this share of its height above the lowest point of that flank.
+FOOT_SHARE = 0.15
+
+
+@dataclass(frozen=True)
+class Wave:
+    """Where a wave's extreme is looked for, in rows from the R peak, and how long its flanks may be."""
+
+    first: int
+    last: int
+    extreme: str
+    flank: int = 0
+
+
+WAVES = {
+    "p": Wave(-25, -11, "array_max", flank=10),
+    "q": Wave(-10, -1, "array_min"),
+    "r": Wave(0, 0, "array_max", flank=10),
+    "s": Wave(1, 10, "array_min"),
+    "t": Wave(11, 40, "array_max", flank=20),
+}
+BOUNDED_WAVES = tuple(name for name, wave in WAVES.items() if wave.flank)
+LANDMARKS = (*WAVES, *(f"{name}_{end}" for name in BOUNDED_WAVES for end in ("onset", "offset")))
+SHAPE_BEFORE = WAVES["p"].flank - WAVES["p"].first
+SHAPE_AFTER = WAVES["t"].last + WAVES["t"].flank
+# How far cleaning and then cutting out a beat look, together.
+REACH = DRIFT_REACH + 1 + SHAPE_AFTER
+
+
+def cleaned(series: Series, raw: str) -> str:
+    """The signal without offset, drift and mains hum. Both filters are symmetric, so beats stay in place.
+
+    At 100 Hz, 50 Hz hum changes sign with every row. The weights -1, 4, 10, 4, -1 cancel it and keep R peaks sharp.
+    """
+    near, far = (" + ".join(f"coalesce({series.shifted(raw, k)}, {raw})" for k in (-n, n)) for n in (1, 2))
+    return f"(10 * {raw} + 4 * ({near}) - ({far})) / 16 - {moving_mean(series, raw, DRIFT_REACH)}"
+
+
+def r_peak_marks(series: Series, raw: str) -> str:
+    """1 where the raw signal is highest within the refractory time and stands out from its surroundings."""
+    prominent = f"{raw} - {moving_mean(series, raw, REFRACTORY_ROWS)} > {MIN_RAW_PROMINENCE_MV}"
+    return f"int({is_local_maximum(series, raw, REFRACTORY_ROWS)} AND {prominent})"
+
+
+def rate_steps() -> list[Step]:
+    """From `ecg_r_peaks` to `ecg_rate`: beats a minute at each peak, linear in between."""
+    return [
+        {"_last_peak": previous("IF(ecg_r_peaks = 1, pos, NULL)")},
+        {"ecg_rate": f"IF(ecg_r_peaks = 1, {60 * RATE_HZ} / (pos - _last_peak), NULL)"},
+        *interpolation("ecg_rate"),
+    ]
+
+
+def around_peak(series: Series, is_peak: str, value: str) -> str:
+    """On the rows of R peaks, the values from the P wave's start to the T wave's end; null elsewhere."""
+    return f"IF({is_peak}, {series.over(f'collect_list({value})', -SHAPE_BEFORE, SHAPE_AFTER)}, NULL)"
+
+
+def landmark_steps() -> list[Step]:
+    """From `_shape` to the positions of a beat's peaks, onsets and offsets, as columns `_p`, `_p_onset` and so on."""
+    peaks = {f"_{name}": _wave_peak(wave) for name, wave in WAVES.items()}
+    onsets = {f"_{name}_onset": _foot(name, -1) for name in BOUNDED_WAVES}
+    offsets = {f"_{name}_offset": _foot(name, 1) for name in BOUNDED_WAVES}
+    return [peaks, {**onsets, **offsets}]
+
+
+def likeness_steps() -> list[Step]:
+    """From `_shape` to `likeness`, a whole beat's correlation with the session's mean beat, and its extremes."""
+    whole = f"pos + {BEAT_START} >= 0 AND pos + {BEAT_END} < length"
+    places = range(BEAT_END - BEAT_START + 1)
+    # Correlation ignores scale, so the sum of the beats stands in for their mean.
+    template = f"array({', '.join(f'_sum_{place}' for place in places)})"
+    return [
+        {"_beat": f"IF({whole}, {_stretch(f'pos + {BEAT_START}', f'pos + {BEAT_END}')}, NULL)"},
+        {f"_sum_{place}": Total(f"sum(_beat[{place}])") for place in places},
+        {"_template": f"IF(_beat IS NULL, NULL, {template})"},
+        {"likeness": _correlation("_beat", "_template")},
+        {"_worst": Total("min(likeness)"), "_best": Total("max(likeness)")},
+    ]
+
+
+def quality(likeness: str) -> str:
+    """Likeness on a scale from the session's worst beat, 0, to its best, 1."""
+    return f"""CASE
+        WHEN {likeness} IS NULL THEN NULL
+        WHEN _best - _worst < 1e-9 THEN 1D
+        ELSE ({likeness} - _worst) / (_best - _worst)
+    END"""
+
+
+def neighbour_steps() -> list[Step]:
+    """Give every row the landmarks of `_this` beat, whose R peak is the latest so far, and of the `_next`."""
+    beat = f"IF(_r IS NULL, NULL, struct({', '.join(f'_{name} AS {name}' for name in LANDMARKS)}))"
+    return [{"_this": previous(beat), "_next": following(beat)}, {"_this": f"coalesce({beat}, _this)"}]
+
+
+def phase_columns() -> dict[str, str]:
+    """Systole (1) or diastole (0) of both chambers, and how far it has run; null unless between two R peaks.
+
+    The atria contract from the P peak to the R peak, the ventricles from there to the end of the T wave.
+    """
+    t_end = "least(coalesce(_this.t_offset, _this.t + 1), _next.r)"
+    columns = {
+        "atrial_phase": "int(pos >= _next.p)",
+        "atrial_completion": _completion("_next.p"),
+        "ventricular_phase": f"int(pos < {t_end})",
+        "ventricular_completion": _completion(t_end),
+    }
+    return {name: f"IF(_this IS NULL OR _next IS NULL, NULL, {formula})" for name, formula in columns.items()}
+
+
+def mark_columns() -> dict[str, str]:
+    """Per landmark, whether the row is one. P and T waves that collide with a neighbouring beat are not marked."""
+    p_clear = "(_next.p_onset IS NOT NULL AND (_this IS NULL OR _next.p > _this.s AND _next.p_onset > _this.r))"
+    t_in_time = f"_this.t < IF({p_clear}, _next.p, _next.q) AND _this.t_offset < _next.r"
+    t_clear = f"(_this.t_offset IS NOT NULL AND (_next IS NULL OR {t_in_time}))"
+    return {
+        "p_peaks": f"pos = _next.p AND {p_clear}",
+        "p_onsets": f"pos = _next.p_onset AND {p_clear}",
+        "p_offsets": f"pos = _next.p_offset AND {p_clear}",
+        "q_peaks": "pos = _next.q",
+        "r_onsets": "pos = _next.r_onset",
+        "r_offsets": "pos = _this.r_offset",
+        "s_peaks": "pos = _this.s",
+        "t_peaks": f"pos = _this.t AND {t_clear}",
+        "t_onsets": f"pos = _this.t_onset AND {t_clear}",
+        "t_offsets": f"pos = _this.t_offset AND {t_clear}",
+    }
+
+
+def wave_peaks(features: DataFrame) -> DataFrame:
+    """One row per beat with the samples of its P, Q, S and T peaks; null if the recording cuts the search short."""
+    peaks = (
+        f"IF(pos + {wave.first} >= 0 AND pos + {wave.last} < length, {_sample_at(name)}, NULL) AS {name}_sample_id"
+        for name, wave in WAVES.items()
+        if name != "r"
+    )
+    columns = ["sample_id AS r_sample_id", "session_id", "pos AS r_pos", *peaks]
+
+    def per_beat(series: Series) -> DataFrame:
+        beats = series.number(_beat_rows(series).selectExpr(*columns), series.keys, ["r_sample_id"]).with_margin(1)
+        return beats.derive(rr_s=f"(r_pos - {beats.shifted('r_pos', -1)}) / {RATE_HZ}").select(
+            "r_sample_id", "session_id", "pos + 1 AS beat_no", *(f"{name}_sample_id" for name in "pqst"), "rr_s"
+        )
+
+    return _per_clean_signal(features, per_beat)
+
+
+def wave_bounds(features: DataFrame) -> DataFrame:
+    """One row per beat with the samples at which its P, R and T waves begin, peak and end, and their durations."""
+    columns = ["sample_id AS r_sample_id", "session_id"]
+    for name in BOUNDED_WAVES:
+        landmarks = [mark for mark in (f"{name}_onset", name, f"{name}_offset") if mark != "r"]
+        columns += [f"{_sample_at(mark)} AS {mark}_sample_id" for mark in landmarks]
+        columns.append(f"(_{name}_offset - _{name}_onset) / {RATE_HZ} AS {name}_duration_s")
+    return _per_clean_signal(features, lambda series: _beat_rows(series).selectExpr(*columns))
+
+
+def beat_quality(features: DataFrame) -> DataFrame:
+    """One row per whole beat with its likeness to the session's mean beat; motion noise scores low."""
+    cut_out, *compare = likeness_steps()
+
+    def per_beat(series: Series) -> DataFrame:
+        whole = series.derive(**cut_out).select("session_id", "sample_id", "_beat").where("_beat IS NOT NULL")
+        return (
+            series.number(whole, series.keys, ["sample_id"])
+            .run(compare)
+            .select("sample_id AS r_sample_id", "session_id", "likeness", f"{quality('likeness')} AS quality")
+        )
+
+    return _per_clean_signal(features, per_beat)
+
+
+def cardiac_phases(features: DataFrame) -> DataFrame:
+    """The atrial and ventricular phase of every sample from a session's first R peak up to its last."""
+    phases = phase_columns()
+
+    def per_sample(series: Series) -> DataFrame:
+        return (
+            series.run([*landmark_steps(), *neighbour_steps(), phases])
+            .select("sample_id", "session_id", *phases)
+            .where("atrial_phase IS NOT NULL")
+        )
+
+    return _per_clean_signal(features, per_sample)
+
+
+def _per_clean_signal(features: DataFrame, calculate: Callable[[Series], DataFrame]) -> DataFrame:
+    """Find the beats of a signal that is clean already, and hand over the series with `_shape` and `_samples`."""
+
+    def find_beats(series: Series) -> DataFrame:
+        series = series.with_margin(SHAPE_BEFORE, SHAPE_AFTER)
+        is_peak = f"ecg_clean > {MIN_CLEAN_HEIGHT_MV} AND {is_local_maximum(series, 'ecg_clean', REFRACTORY_ROWS)}"
+        return calculate(
+            series.derive(
+                _shape=around_peak(series, is_peak, "ecg_clean"), _samples=around_peak(series, is_peak, "sample_id")
+            )
+        )
+
+    signal = features.select("session_id", "sample_id", "ecg_clean").where(is_finite("ecg_clean"))
+    return per_series(signal, ["session_id"], ["sample_id"], find_beats)
+
+
+def _beat_rows(series: Series) -> DataFrame:
+    beats = series.table().where("_shape IS NOT NULL")
+    for step in landmark_steps():
+        beats = derive(beats, **step)
+    return beats
+
+
+def _index(position: str) -> str:
+    """Where a position of the series lies in the arrays around this row, counted from 0."""
+    return f"int({position} - greatest(pos - {SHAPE_BEFORE}, 0))"
+
+
+def _sample_at(landmark: str) -> str:
+    return f"get(_samples, {_index(f'_{landmark}')})"
+
+
+def _stretch(first: str, last: str) -> str:
+    """The signal between two positions, as far as the session goes on."""
+    return f"slice(_shape, {_index(first)} + 1, int(greatest({last} - ({first}) + 1, 0)))"
+
+
+def _wave_peak(wave: Wave) -> str:
+    first = f"greatest(pos + {wave.first}, 0)"
+    values = _stretch(first, f"pos + {wave.last}")
+    return f"IF(_shape IS NULL, NULL, {first} + array_position({values}, {wave.extreme}({values})) - 1)"
+
+
+def _foot(name: str, direction: int) -> str:
+    """The first row, going away from a wave's peak, at which the wave has died down. T never starts before S ends."""
+    peak, wave = f"_{name}", WAVES[name]
+    if direction > 0:
+        flank = _stretch(f"{peak} + 1", f"{peak} + {wave.flank}")
+    else:
+        earliest = f"pos + {WAVES['s'].last}" if name == "t" else "0"
+        flank = f"reverse({_stretch(f'greatest({peak} - {wave.flank}, {earliest})', f'{peak} - 1')})"
+    level = f"array_min(flank) + {FOOT_SHARE}D * greatest(_shape[{_index(peak)}] - array_min(flank), 0)"
+    rows_away = f"transform(array({flank}), flank -> array_position(transform(flank, v -> v <= {level}), true))[0]"
+    return f"IF({peak} IS NULL, NULL, {peak} + {direction} * nullif({rows_away}, 0))"
+
+
+def _completion(turn: str) -> str:
+    """Progress through the current one of two phases that meet at `turn` between two R peaks."""
+    return f"IF(pos < {turn}, (pos - _this.r) / ({turn} - _this.r), (pos - {turn}) / (_next.r - {turn}))"
+
+
+def _correlation(xs: str, ys: str) -> str:
+    """Pearson correlation of two arrays; null if one is constant. Measuring from the first values keeps it exact."""
+    n = f"size({xs})"
+    return f"""IF({xs} IS NULL, NULL, aggregate(
+        zip_with({xs}, {ys}, (x, y) -> struct(x - {xs}[0] AS x, y - {ys}[0] AS y)),
+        struct(0D AS x, 0D AS y, 0D AS xx, 0D AS yy, 0D AS xy),
+        (s, v) -> struct(
+            s.x + v.x AS x, s.y + v.y AS y, s.xx + v.x * v.x AS xx, s.yy + v.y * v.y AS yy, s.xy + v.x * v.y AS xy),
+        s -> try_divide({n} * s.xy - s.x * s.y, sqrt(({n} * s.xx - s.x * s.x) * ({n} * s.yy - s.y * s.y)))))"""

@@ -1,0 +1,129 @@
+"""Skin-conductance features at 100 Hz: smoothing, slow level, fast response and single responses."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from sensorframe.functions.numbers import RATE_HZ, is_finite
+from sensorframe.operators.series import Series, Step, following, max_before, per_series, previous
+from sensorframe.operators.windows import is_local_maximum, moving_mean
+
+# Centred means over 0.15 s and 8 s pass what is slower than about 3 Hz and 0.05 Hz.
+NOISE_REACH = 7
+TONIC_REACH = 400
+CREST_REACH = 50
+MIN_AMPLITUDE_US = 0.05
+# How far decomposing and then finding crests look, together.
+REACH = TONIC_REACH + 1 + CREST_REACH
+
+# Second-order Butterworth low-pass at 3 Hz: weights of the last three inputs and of the last two outputs.
+LOW_PASS_INPUT = (0.00782, 0.01564, 0.00782)
+LOW_PASS_FEEDBACK = (1.73473, -0.76601)
+# After this many rows an input's weight has decayed below 1e-29, far beneath the precision of a double.
+LOW_PASS_MEMORY = 512
+
+
+def decomposition(series: Series, raw: str) -> Step:
+    """`eda_clean` without noise, its slow `eda_tonic` level and the `eda_phasic` rest. Nothing is delayed."""
+    clean, tonic = moving_mean(series, raw, NOISE_REACH), moving_mean(series, raw, TONIC_REACH)
+    return {"eda_clean": clean, "eda_tonic": tonic, "eda_phasic": f"{clean} - {tonic}"}
+
+
+def is_crest(series: Series) -> str:
+    """Whether the fast response is at its highest within half a second; the ends of a session do not count."""
+    return f"pos > 0 AND pos < length - 1 AND {is_local_maximum(series, 'eda_phasic', CREST_REACH)}"
+
+
+def response_steps() -> list[Step]:
+    """From `_crest` to each crest's `_response`, and the rows' links to the responses and recoveries near them."""
+    # Ranking by the latest crest first makes a running maximum start afresh behind every crest.
+    depth = "struct(coalesce(_last_crest, -1) AS crest, -eda_phasic AS depth, pos, sample_id)"
+    amplitude = "(eda_phasic + _onset.depth)"
+    response = f"""IF(_crest, struct(
+        pos,
+        _onset.pos AS onset,
+        {amplitude} AS amplitude,
+        round({amplitude}, 6) >= {MIN_AMPLITUDE_US}D AS counts,
+        eda_phasic - {amplitude} / 2 AS half_way), NULL)"""
+    is_down = "NOT _crest AND eda_phasic <= _last_response.half_way + 1e-9"
+    return [
+        {"_last_crest": previous("IF(_crest, pos, NULL)")},
+        {"_onset": max_before(f"IF(_crest, NULL, {depth})")},
+        {"_response": response, "_last_response": previous(response), "_next_response": following(response)},
+        {
+            "_down": is_down,
+            "_last_recovered": previous(f"IF({is_down}, _last_crest, NULL)"),
+            "_next_down": following(f"IF({is_down}, struct(_last_crest AS crest, pos, sample_id), NULL)"),
+        },
+        {"_recovery": "IF(_next_down.crest = pos, _next_down, NULL)"},
+    ]
+
+
+# Which rows begin, top and end a response, and what is measured on the top row.
+RESPONSE_MARKS = {
+    "onsets": "_next_response.counts AND _next_response.onset = pos",
+    "peaks": "_response.counts",
+    "recovery": "_down AND _last_response.counts AND NOT _last_recovered <=> _last_crest",
+}
+RESPONSE_MEASURES = {
+    "height": "eda_clean",
+    "amplitude": "_response.amplitude",
+    "risetime": f"(pos - _response.onset) / {RATE_HZ}",
+    "recoverytime": f"(_recovery.pos - pos) / {RATE_HZ}",
+}
+
+
+def responses(features: DataFrame) -> DataFrame:
+    """One row per skin conductance response: its rise from the last trough, and its fall by half if that comes."""
+
+    def find(series: Series) -> DataFrame:
+        series = series.with_margin(CREST_REACH, CREST_REACH)
+        return (
+            series.derive(_crest=is_crest(series))
+            .settle()
+            .run(response_steps())
+            .table()
+            .where(RESPONSE_MARKS["peaks"])
+            .selectExpr(
+                "sample_id AS peak_sample_id",
+                "session_id",
+                "_onset.sample_id AS onset_sample_id",
+                f"{RESPONSE_MEASURES['height']} AS height",
+                f"{RESPONSE_MEASURES['amplitude']} AS amplitude",
+                f"{RESPONSE_MEASURES['risetime']} AS rise_time_s",
+                "_recovery.sample_id AS recovery_sample_id",
+                f"{RESPONSE_MEASURES['recoverytime']} AS recovery_time_s",
+            )
+        )
+
+    signal = features.select("session_id", "sample_id", "eda_clean", "eda_phasic")
+    return per_series(signal.where(is_finite("eda_clean", "eda_phasic")), ["session_id"], ["sample_id"], find)
+
+
+def low_pass_both_ways(series: Series) -> DataFrame:
+    """Run the recursive low-pass over a clean session's `gsr` forwards, then backwards to undo its delay.
+
+    Windows cannot feed their output back, so this is done with numpy, one session or chunk at a time.
+    """
+    response = _impulse_response()
+
+    def one_pass(values: np.ndarray) -> np.ndarray:
+        return values[0] + np.convolve(values - values[0], response)[: len(values)]
+
+    def smooth(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        forward = one_pass(rows["gsr"].to_numpy())
+        return forward, one_pass(forward[::-1])[::-1]
+
+    return (
+        series.keep("tick", "gsr")
+        .with_margin(LOW_PASS_MEMORY, LOW_PASS_MEMORY)
+        .derive_with_numpy(["gsr_forward", "gsr_smooth"], smooth)
+        .select("session_id", "pos", "tick", "gsr_forward", "gsr_smooth")
+    )
+
+
+def _impulse_response() -> np.ndarray:
+    response = [0.0, 0.0]
+    for weight in np.pad(LOW_PASS_INPUT, (0, LOW_PASS_MEMORY - len(LOW_PASS_INPUT))):
+        response.append(weight + LOW_PASS_FEEDBACK[0] * response[-1] + LOW_PASS_FEEDBACK[1] * response[-2])
+    return np.array(response[2:])

@@ -1,0 +1,168 @@
+"""From raw recordings to heart and skin features, in the same shuffle as the cleaning."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from sensorframe.functions.frames import aggregate
+from sensorframe.functions.numbers import finite, scaled_slider
+from sensorframe.operators import ecg, eda
+from sensorframe.operators.cleaning import CODES, per_clean_session
+from sensorframe.operators.series import Series, per_series
+from sensorframe.operators.windows import first_difference, nearest_fill
+from sensorframe.sources.study import Study
+
+# Three seconds hold too few beats, and too little of the slow level, to give features.
+MIN_SESSION_ROWS = 300
+
+ROW = ("session_id", "pos", "tick")
+DIFFERENCED = ("ecg_raw", "eda_raw", "ecg_clean", "eda_clean")
+
+
+def clean_heart_signal(samples: DataFrame) -> DataFrame:
+    """The ECG of every cleaned row before and after filtering."""
+
+    def calculate(series: Series) -> DataFrame:
+        series = _usable_signals(series, ecg.REACH)
+        return series.derive(ecg_clean=ecg.cleaned(series, "ecg_raw")).select(*ROW, "ecg_raw", "ecg_clean")
+
+    return per_clean_session(samples, calculate)
+
+
+def heart_rate(samples: DataFrame) -> DataFrame:
+    """R peak marks and the heart rate of every cleaned row."""
+
+    def calculate(series: Series) -> DataFrame:
+        series = _usable_signals(series, ecg.REACH)
+        marked = series.derive(ecg_r_peaks=ecg.r_peak_marks(series, "ecg_raw")).keep("tick", "ecg_r_peaks")
+        return marked.settle().run(ecg.rate_steps()).select(*ROW, "ecg_r_peaks", "ecg_rate")
+
+    return per_clean_session(samples, calculate)
+
+
+def decompose_skin_signal(samples: DataFrame) -> DataFrame:
+    """The conductance of every cleaned row: raw, smoothed, and split into slow level and fast response."""
+
+    def calculate(series: Series) -> DataFrame:
+        series = _usable_signals(series, eda.REACH)
+        parts = eda.decomposition(series, "eda_raw")
+        return series.derive(**parts).select(*ROW, "eda_raw", *parts)
+
+    return per_clean_session(samples, calculate)
+
+
+def low_pass_skin_signal(samples: DataFrame) -> DataFrame:
+    """The conductance of every cleaned row after one and after both passes of the recursive filter."""
+    return per_clean_session(samples, eda.low_pass_both_ways)
+
+
+def session_features(samples: DataFrame, study: Study, codes: Sequence[str] = CODES) -> DataFrame:
+    """Every cleaned row with its label, all heart and skin features, and the signals' first differences.
+
+    The features of a signal that is absent, or of a session that is too short, are null; the rows stay.
+    """
+    context = ("tick", *CODES, "slider_value", "stress_event")
+    features = (f"{formula} AS {name}" for name, formula in {**_heart_columns(), **_skin_columns()}.items())
+    columns = ("session_id", "pos", *context, *features, *(f"{name}_diff" for name in DIFFERENCED))
+
+    def calculate(series: Series) -> DataFrame:
+        series = _usable_signals(series.keep(*context, "sample_id", "ecg", "gsr"), max(ecg.REACH, eda.REACH))
+        filtered = series.derive(
+            ecg_clean=ecg.cleaned(series, "ecg_raw"),
+            ecg_r_peaks=ecg.r_peak_marks(series, "ecg_raw"),
+            **eda.decomposition(series, "eda_raw"),
+        ).derive(
+            _shape=ecg.around_peak(series, "ecg_r_peaks = 1", "ecg_clean"),
+            _crest=eda.is_crest(series),
+            **{f"{name}_diff": first_difference(series, name) for name in DIFFERENCED},
+        )
+        return (
+            filtered.settle()
+            .run(
+                ecg.rate_steps(),
+                [*ecg.landmark_steps(), *ecg.neighbour_steps()],
+                [*ecg.likeness_steps(), *nearest_fill("likeness")],
+                eda.response_steps(),
+            )
+            .select(*columns)
+        )
+
+    return per_clean_session(samples, calculate, study, codes)
+
+
+def fallback_sessions(processed: DataFrame, session: str = "session_id") -> DataFrame:
+    """The sessions of a processed table for which a signal gave no features."""
+    return processed.where("pos = 0 AND (ecg_raw IS NULL OR eda_raw IS NULL)").selectExpr(
+        session, "subject_id", "ecg_raw IS NULL AS without_ecg", "eda_raw IS NULL AS without_eda"
+    )
+
+
+def first_differences(features: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column's change from one sample to the next within a session."""
+
+    def calculate(series: Series) -> DataFrame:
+        series = series.with_margin(1)
+        changes = {f"{name}_diff": first_difference(series, name) for name in columns}
+        return series.derive(**changes).select("sample_id", "session_id", *changes)
+
+    rows = features.selectExpr("sample_id", "session_id", *(f"{finite(name)} AS {name}" for name in columns))
+    return per_series(rows, ["session_id"], ["sample_id"], calculate)
+
+
+def event_responses(samples: DataFrame, study: Study) -> DataFrame:
+    """Mean conductance, its mean movement and the mean slider during each scripted event, over all subjects."""
+
+    def calculate(series: Series) -> DataFrame:
+        series = series.with_margin(1)
+        change = f"IF(gsr IS NULL, NULL, abs({first_difference(series, 'gsr')}))"
+        rows = series.derive(change=change, slider=scaled_slider()).table()
+        return aggregate(
+            rows.where("stress_event IS NOT NULL"),
+            ["session_id", "subject_id", "family", "stress_event"],
+            samples="count(*)",
+            **{f"{name}_{call}": f"{call}({name})" for name in ("gsr", "change", "slider") for call in ("sum", "count")},
+        )
+
+    return aggregate(
+        per_clean_session(samples, calculate, study),
+        ["family", "stress_event"],
+        samples="sum(samples)",
+        sessions="count(DISTINCT session_id)",
+        subjects="count(DISTINCT subject_id)",
+        mean_gsr="try_divide(sum(gsr_sum), sum(gsr_count))",
+        mean_abs_change="try_divide(sum(change_sum), sum(change_count))",
+        mean_slider="try_divide(sum(slider_sum), sum(slider_count))",
+    )
+
+
+def _usable_signals(series: Series, reach: int) -> Series:
+    long_enough = f"length >= {MIN_SESSION_ROWS}"
+    usable = series.derive(ecg_raw=f"IF({long_enough}, ecg, NULL)", eda_raw=f"IF({long_enough}, gsr, NULL)")
+    return usable.with_margin(reach, reach)
+
+
+def _heart_columns() -> dict[str, str]:
+    phases = ecg.phase_columns()
+    columns = {
+        "ecg_raw": "ecg_raw",
+        "ecg_clean": "ecg_clean",
+        "ecg_rate": "ecg_rate",
+        "ecg_quality": f"coalesce({ecg.quality('likeness')}, 0D)",
+        "ecg_r_peaks": "ecg_r_peaks",
+        **{f"ecg_{name}": f"IF({is_marked}, 1, 0)" for name, is_marked in ecg.mark_columns().items()},
+        "ecg_phase_atrial": phases["atrial_phase"],
+        "ecg_phase_ventricular": phases["ventricular_phase"],
+        "ecg_phase_completion_atrial": phases["atrial_completion"],
+        "ecg_phase_completion_ventricular": phases["ventricular_completion"],
+    }
+    return {name: f"IF(ecg_raw IS NULL, NULL, {formula})" for name, formula in columns.items()}
+
+
+def _skin_columns() -> dict[str, str]:
+    at_peak = eda.RESPONSE_MARKS["peaks"]
+    columns = {
+        **{name: name for name in ("eda_raw", "eda_clean", "eda_tonic", "eda_phasic")},
+        **{f"eda_scr_{name}": f"IF({is_marked}, 1, 0)" for name, is_marked in eda.RESPONSE_MARKS.items()},
+        **{f"eda_scr_{name}": f"IF({at_peak}, coalesce({m}, 0D), 0D)" for name, m in eda.RESPONSE_MEASURES.items()},
+    }
+    return {name: f"IF(eda_raw IS NULL, NULL, {formula})" for name, formula in columns.items()}

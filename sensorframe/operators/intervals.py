@@ -1,0 +1,46 @@
+"""Matching times with closed intervals, without comparing every time with every interval of its key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sensorframe.functions.clock import second_number
+from sensorframe.functions.frames import aggregate, derive
+from sensorframe.operators.series import Series, per_series, sum_before
+from sensorframe.operators.skew import Lookup
+
+# Time is cut into bins of 2 ** 6 seconds, and into ones 2 ** 4 times as wide for each further class of interval.
+SMALLEST_BIN_BITS = 6
+BITS_PER_CLASS = 4
+
+
+def join_within(points: DataFrame, intervals: DataFrame, keys: Sequence[str], at: str, start: str, end: str) -> DataFrame:
+    """Pair each point with the intervals of its key for which `start <= at <= end`.
+
+    Each interval is filed under the one or two bins it touches, of a width that suits its length. A point looks
+    into one bin of every width in use, so neither a busy key nor an interval of years multiplies the work.
+    """
+    first, last = second_number(start), second_number(end)
+    length_class = f"greatest(int(ceil((log2({last} - {first} + 1) - {SMALLEST_BIN_BITS}) / {BITS_PER_CLASS})), 0)"
+    sized = derive(intervals.where(f"{start} <= {end}"), _bits=f"{SMALLEST_BIN_BITS} + {BITS_PER_CLASS} * {length_class}")
+    bins = derive(sized, _bin=f"explode(sequence(shiftright({first}, _bits), shiftright({last}, _bits)))")
+    filed = Lookup(bins, [*keys, "_bits", "_bin"])
+    widths = filed.facts.agg(F.collect_set("_bits")).scalar()
+    probes = derive(points.withColumn("_widths", widths), _bits="explode(_widths)").drop("_widths")
+    candidates = filed.attach(derive(probes, _bin=f"shiftright({second_number(at)}, _bits)"))
+    return candidates.where(f"{start} <= {at} AND {at} <= {end}").drop("_bits", "_bin")
+
+
+def count_overlaps(intervals: DataFrame, keys: Sequence[str], identity: str, start: str, end: str) -> DataFrame:
+    """Per interval, as `overlaps`, how many others of its key share an instant with it.
+
+    No pairs are formed: it is the number begun before its end, less the number ended before its start.
+    """
+
+    def sweep(series: Series) -> DataFrame:
+        passed = series.derive(_begun=sum_before("int(NOT is_end)"), _ended=sum_before("int(is_end)"))
+        return passed.select(identity, "IF(is_end, _begun - 1, -coalesce(_ended, 0)) AS share")
+
+    edges = intervals.selectExpr(*keys, identity, f"stack(2, {start}, false, {end}, true) AS (edge, is_end)")
+    return aggregate(per_series(edges, keys, ["edge", "is_end", identity], sweep), [identity], overlaps="sum(share)")

@@ -1,0 +1,67 @@
+"""Tie samples to the scripted events of their scenario."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sensorframe.functions.frames import aggregate, derive
+from sensorframe.functions.numbers import first_known, is_finite
+from sensorframe.operators.skew import Lookup
+from sensorframe.sources.study import Study
+
+
+def with_family(rows: DataFrame, scenarios: DataFrame, scenario: str = "scenario_no") -> DataFrame:
+    """Add the `family` of the scenario in the given column; null if it is not listed."""
+    return rows.join(scenarios.selectExpr(f"scenario_no AS {scenario}", "family"), scenario, "left")
+
+
+def session_families(samples: DataFrame, scenarios: DataFrame) -> Lookup:
+    """Per session, the first scenario code that it logged, as `session_scenario`, and that scenario's `family`."""
+    sessions = aggregate(samples, ["session_id"], session_scenario=first_known("scenario_no", "sample_id"))
+    return Lookup(with_family(sessions, scenarios, "session_scenario"), ["session_id"])
+
+
+def event_stretches(schedule: DataFrame) -> DataFrame:
+    """The schedule cut into stretches that do not overlap, each with the first-listed entry that covers it.
+
+    Settling overlaps here lets samples be labelled by a plain join that never multiplies them.
+    """
+    families = aggregate(schedule, ["family"], entries="sort_array(collect_list(struct(entry_no, event, lo_s, hi_s)))")
+    edges = derive(families, edges="sort_array(array_union(entries.lo_s, entries.hi_s))")
+    return (
+        edges.selectExpr("*", "posexplode(edges) AS (edge_no, from_s)")
+        .selectExpr(
+            "family AS route",
+            "from_s",
+            "get(edges, edge_no + 1) AS until_s",
+            "get(filter(entries, entry -> entry.lo_s <= from_s AND from_s < entry.hi_s), 0) AS winner",
+        )
+        .selectExpr("route", "from_s", "until_s", "winner.entry_no AS winning_entry", "winner.event AS stress_event")
+    )
+
+
+def match_events(rows: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Add the `winning_entry` at each row's `family` and `time_s`, and its `stress_event`, else 'normal'."""
+    stretches = event_stretches(schedule)
+    inside = f"family = route AND from_s <= time_s AND time_s < until_s AND {is_finite('time_s')}"
+    matched = rows.join(stretches, F.expr(inside), "left").drop("route", "from_s", "until_s")
+    return derive(matched, stress_event="coalesce(stress_event, 'normal')")
+
+
+def label_events(rows: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Add `stress_event`. Baselines and rows without a family have no script, so theirs is null."""
+    matched = match_events(rows, schedule).drop("winning_entry")
+    return derive(matched, stress_event="IF(family != 'baseline', stress_event, NULL)")
+
+
+def label_samples(samples: DataFrame, study: Study) -> tuple[DataFrame, DataFrame]:
+    """The samples with their session's `family` and their `stress_event`, and the sessions without a family."""
+    families = session_families(samples, study.scenarios)
+    labelled = label_events(families.attach(samples).drop("session_scenario"), study.schedule)
+    return labelled, families.facts.where("family IS NULL").drop("family")
+
+
+def count_near_events(rows: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Add `near_events`: how many of the scenario's point events lie closer to the row than its slack."""
+    points = rows.join(scenarios.select("scenario_no", "slack_s", "event_times"), "scenario_no", "left")
+    near = "filter(event_times, at -> time_s - slack_s < at AND at < time_s + slack_s)"
+    return derive(points, near_events=f"coalesce(array_size({near}), 0)").drop("slack_s", "event_times")

@@ -1,0 +1,66 @@
+"""The first study's questionnaires: one stress answer from 1 to 5 per scenario."""
+
+from pyspark.sql import DataFrame
+
+from sensorframe.functions.codes import FIRST_STUDY_SCENARIOS
+from sensorframe.functions.frames import aggregate
+from sensorframe.operators.series import Series, per_series
+from sensorframe.storage import checkpoint
+
+ANSWERS = {code: f"s{code}m1q8" for code in FIRST_STUDY_SCENARIOS}
+TOP_ANSWER = 5
+
+
+def first_forms(questionnaires: DataFrame) -> DataFrame:
+    """Each participant's first form, with the number of `forms` they handed in."""
+    answers = {column: f"min_by({column}, response_id)" for column in ANSWERS.values()}
+    return aggregate(questionnaires.where("prob_id IS NOT NULL"), ["prob_id"], **answers, forms="count(*)")
+
+
+def stress_scores(questionnaires: DataFrame) -> DataFrame:
+    """Per participant and scenario, the answer, its `score` up to 1, and that rounded to a `label`."""
+    cells = ", ".join(f"{code}L, {column}" for code, column in ANSWERS.items())
+    score = f"answer / {TOP_ANSWER}"
+    return (
+        first_forms(questionnaires)
+        .selectExpr("prob_id", "forms", f"stack({len(ANSWERS)}, {cells}) AS (scenario_no, answer)")
+        .selectExpr("prob_id", "scenario_no", "answer", f"{score} AS score", f"int(rint({score})) AS label", "forms")
+    )
+
+
+def stratified_split(questionnaires: DataFrame, one_in: int = 5, seed: int = 1) -> DataFrame:
+    """Hold out one in `one_in` participants for testing, and as many of the others for evaluation.
+
+    People are lined up by `stratum`, their rounded mean score, and at random within it. Drawing at even
+    distances along that line gives exact totals, and every stratum its share to within one person.
+    """
+    total = " + ".join(f"coalesce({column}, 0L)" for column in ANSWERS.values())
+    given = " + ".join(f"int({column} IS NOT NULL)" for column in ANSWERS.values())
+    people = first_forms(questionnaires).where(f"{given} > 0")
+    line = people.selectExpr(
+        "0 AS cohort",
+        "prob_id",
+        f"int(rint(({total}) / ({TOP_ANSWER} * ({given})))) AS stratum",
+        f"xxhash64({seed}, prob_id) AS lot",
+    )
+
+    def drawn_before(place: str, size: str) -> str:
+        draws = f"(({size} + {one_in - 1}) DIV {one_in})"
+        return f"((CAST({place} AS DECIMAL(18)) * {draws} + {size} - 1) DIV greatest({size}, 1))"
+
+    def draw(series: Series) -> DataFrame:
+        return (
+            series.derive(_place=f"pos - {drawn_before('pos', 'length')}")
+            .derive(_others=f"length - {drawn_before('length', 'length')}")
+            .select(
+                "prob_id",
+                "stratum",
+                f"""CASE
+                    WHEN {drawn_before("pos + 1", "length")} > {drawn_before("pos", "length")} THEN 'test'
+                    WHEN {drawn_before("_place + 1", "_others")} > {drawn_before("_place", "_others")} THEN 'eval'
+                    ELSE 'train'
+                END AS split""",
+            )
+        )
+
+    return per_series(checkpoint(line), ["cohort"], ["stratum", "lot", "prob_id"], draw)

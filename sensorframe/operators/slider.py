@@ -1,0 +1,58 @@
+"""How the stress slider moves: its direction over a tenth of a second, and the label from its five-second trend."""
+
+from pyspark.sql import DataFrame
+
+from sensorframe.functions.codes import IS_DRIVE
+from sensorframe.functions.frames import derive
+from sensorframe.functions.numbers import finite, is_finite, scaled_slider
+from sensorframe.operators.series import Series, per_series, previous
+
+# One drive: a session's rows of one subject and scenario.
+DRIVE = ("subject_id", "session_id", "scenario_no")
+
+DIRECTION_ROWS, DIRECTION_THRESHOLD = 10, 0.005
+TREND_ROWS, TREND_THRESHOLD = 500, 0.05
+
+
+def with_direction(features: DataFrame) -> DataFrame:
+    """The drives' rows with the scaled `slider` and its `direction`: 1 rising, -1 falling, 0 resting or unknown."""
+
+    def calculate(series: Series) -> DataFrame:
+        series = series.with_margin(DIRECTION_ROWS)
+        moved = series.derive(change=f"slider - {series.shifted('slider', -DIRECTION_ROWS)}")
+        direction = f"IF(abs(change) > {DIRECTION_THRESHOLD}D, int(sign(change)), 0) AS direction"
+        return moved.select(*features.columns, "slider", direction)
+
+    drives = derive(features.where(IS_DRIVE), slider=scaled_slider(finite("slider_value")))
+    return per_series(drives, DRIVE, ["sample_id"], calculate)
+
+
+def with_stress_label(series: Series) -> Series:
+    """Add the `trend` of `slider`, and `stressed`, which a clear trend switches on or off and is held otherwise."""
+    series = series.with_margin(TREND_ROWS)
+
+    def back(rows: int) -> str:
+        return series.shifted("slider", -rows)
+
+    # A sum of consecutive differences is the last value minus the one before the first. The drive's first two
+    # differences are taken to equal the third, which extends the line through its second and third value.
+    start = f"""CASE pos
+        WHEN {TREND_ROWS - 1} THEN 3 * {back(TREND_ROWS - 2)} - 2 * {back(TREND_ROWS - 3)}
+        WHEN {TREND_ROWS} THEN 2 * {back(TREND_ROWS - 1)} - {back(TREND_ROWS - 2)}
+        ELSE {back(TREND_ROWS)}
+    END"""
+    switch = f"IF(abs(trend) > {TREND_THRESHOLD}D, int(trend > 0), NULL)"
+    return series.run(
+        [{"trend": f"slider - {start}"}, {"_held": previous(switch)}, {"stressed": f"coalesce({switch}, _held, 0)"}]
+    )
+
+
+def stress_labels(features: DataFrame) -> DataFrame:
+    """The trend and the held label of every sample that has a scenario and a slider value."""
+    usable = features.where(f"scenario_no IS NOT NULL AND {is_finite('slider_value')}")
+    return per_series(
+        usable.selectExpr("sample_id", *DRIVE, f"{scaled_slider()} AS slider"),
+        DRIVE,
+        ["sample_id"],
+        lambda series: with_stress_label(series).select("sample_id", "session_id", "trend", "stressed"),
+    )

@@ -1,0 +1,80 @@
+"""Reshaping the first study's merged traces, of which each participant has one per scenario."""
+
+from pyspark.sql import DataFrame
+
+from sensorframe.functions.codes import FIRST_STUDY_SCENARIOS, quote
+from sensorframe.functions.frames import aggregate
+from sensorframe.functions.numbers import finite, first_known, is_finite
+from sensorframe.operators.series import Series, per_series, sum_before
+from sensorframe.operators.skew import Lookup, explode_range
+
+TRACE = ("prob_id", "scenario_no")
+LENGTH_POLICIES = ("min", "max")
+
+# The scenario that is shown with its events, the rows in which the car accelerates, and the events' display names.
+SHOWN_SCENARIO = 6
+ACCELERATION_ROWS = (29, 58)
+EVENT_NAMES = {
+    "s6_car_false_alarm_stop": "phantom break",
+    "s6_car_amber_signal": "traffic light break",
+    "s6_car_deer_on_road": "road crossing",
+}
+
+
+def equalize_lengths(traces: DataFrame, policy: str, value: str = "gsr_data") -> DataFrame:
+    """Give all traces of a participant `common_length` rows: cut to the shortest (min) or pad to the longest (max).
+
+    Padding rows are marked `padded`, have the value 0 and repeat the trace's last offset.
+    """
+    if policy not in LENGTH_POLICIES:
+        raise ValueError(f"The length policy must be one of {LENGTH_POLICIES}, not {policy!r}.")
+    rows = traces.selectExpr("trace_id", *TRACE, *(f"{finite(name)} AS {name}" for name in ("offset_s", value)))
+    ends = aggregate(rows, TRACE, own_length="count(*)", offset_s="max_by(offset_s, trace_id)")
+    targets = Lookup(aggregate(ends, ["prob_id"], common_length=f"{policy}(own_length)"), ["prob_id"])
+    numbered = per_series(rows, TRACE, ["trace_id"], lambda series: series.select(*rows.columns, "pos", "false AS padded"))
+    own = targets.attach(numbered)
+    if policy == "min":
+        return own.where("pos < common_length")
+    too_short = targets.attach(ends).where("own_length < common_length")
+    padding = explode_range(too_short, TRACE, "pos", "own_length", "common_length - 1").selectExpr(
+        "bigint(NULL) AS trace_id", *TRACE, "offset_s", f"0D AS {value}", "pos", "true AS padded", "common_length"
+    )
+    return own.unionByName(padding)
+
+
+def side_by_side(traces: DataFrame) -> DataFrame:
+    """One row per participant and offset with a column `gsr_<n>` per scenario; a repeated offset keeps its first."""
+    usable = traces.where(f"scenario_no IN {FIRST_STUDY_SCENARIOS} AND {is_finite('offset_s', 'gsr_data')}")
+    columns = {
+        f"gsr_{code}": first_known(f"IF(scenario_no = {code}, gsr_data, NULL)", "trace_id")
+        for code in FIRST_STUDY_SCENARIOS
+    }
+    return aggregate(usable, ["prob_id", "offset_s"], **columns)
+
+
+def one_below_another(wide: DataFrame) -> DataFrame:
+    """The long form of `side_by_side`, without the empty cells."""
+    cells = ", ".join(f"{code}L, gsr_{code}" for code in FIRST_STUDY_SCENARIOS)
+    stacked = f"stack({len(FIRST_STUDY_SCENARIOS)}, {cells}) AS (scenario_no, gsr_data)"
+    return wide.selectExpr("prob_id", "offset_s", stacked).where("gsr_data IS NOT NULL")
+
+
+def event_episodes(traces: DataFrame) -> DataFrame:
+    """The shown scenario with display labels, and the runs of equal labels numbered. Its first row is left out."""
+    names = " ".join(f"WHEN event = {quote(code)} THEN {quote(name)}" for code, name in EVENT_NAMES.items())
+    first, last = ACCELERATION_ROWS
+    label = f"CASE WHEN pos - 1 BETWEEN {first} AND {last} THEN 'acceleration' {names} ELSE event END"
+
+    def calculate(series: Series) -> DataFrame:
+        series = series.with_margin(1)
+        return (
+            series.derive(label=label)
+            .derive(_begins=f"int(pos > 1 AND NOT label <=> {series.shifted('label', -1)})")
+            .derive(_begun=sum_before("_begins"))
+            .select("trace_id", "prob_id", "pos - 1 AS pos", "label", "1 + _begun + _begins AS episode_no", "gsr_data")
+            .where("pos >= 0")
+        )
+
+    shown = traces.where(f"scenario_no = {SHOWN_SCENARIO}")
+    rows = shown.selectExpr("trace_id", "prob_id", "event", f"{finite('gsr_data')} AS gsr_data")
+    return per_series(rows, ["prob_id"], ["trace_id"], calculate)

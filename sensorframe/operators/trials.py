@@ -1,0 +1,115 @@
+"""Reading the log of tuning runs, in which reports may be repeated, late or without metrics."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from sensorframe.functions.codes import SPLITS
+from sensorframe.functions.frames import aggregate, derive
+from sensorframe.functions.numbers import finite
+from sensorframe.functions.text import fixed_point
+from sensorframe.operators.series import Series, min_before, per_series, previous
+from sensorframe.storage import checkpoint
+
+EXPERIMENT = ("subject_id", "task", "phase")
+SETTINGS = ("hidden_size", "rho", "leakage", "input_scaling", "initializer")
+ACCURACIES = tuple(f"{split}_accuracy" for split in SPLITS)
+LOSSES = tuple(f"{split}_loss" for split in SPLITS)
+SCORES = tuple(f"{split}_score" for split in SPLITS)
+
+
+def known_metrics(reports: DataFrame) -> DataFrame:
+    """Replace the NaN and infinite metrics of failed trials by null."""
+    return derive(reports, **{name: finite(name) for name in (*ACCURACIES, *LOSSES, *SCORES) if name in reports.columns})
+
+
+def final_reports(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per experiment and trial with the given columns of its last report."""
+    last = f"max_by(struct({', '.join(columns)}), struct(iteration, report_id))"
+    trial = [*EXPERIMENT, "trial_id"]
+    return aggregate(known_metrics(reports), trial, report=last).selectExpr(*trial, "report.*")
+
+
+def leaderboard(reports: DataFrame, places: int = 10) -> DataFrame:
+    """The best trials of every experiment by evaluation score. Each task keeps only its own best before shuffling."""
+    window = f"PARTITION BY {', '.join(EXPERIMENT)} ORDER BY eval_score DESC NULLS LAST, trial_id"
+    ranked = derive(final_reports(reports, [*SCORES, *ACCURACIES]), place=f"row_number() OVER ({window})")
+    return ranked.where(f"place <= {places}").selectExpr(*EXPERIMENT, "place", "trial_id", *SCORES, *ACCURACIES)
+
+
+def retraining_summary(reports: DataFrame) -> DataFrame:
+    """Per metric, mean and spread over the leading retraining trials, and both as a LaTeX `cell`."""
+    leaders = leaderboard(reports.where("phase = 'retraining'"))
+    in_percent = derive(leaders, **{name: f"100 * {name}" for name in ACCURACIES})
+    summary = aggregate(
+        in_percent.unpivot(["subject_id", "task"], [*ACCURACIES, *SCORES], "metric", "value"),
+        ["subject_id", "task", "metric"],
+        trials="count(value)",
+        mean="avg(value)",
+        std="stddev_samp(value)",
+    )
+    mean, std = (f"IF(metric IN {ACCURACIES}, {fixed_point(n, 2)}, {fixed_point(n, 4)})" for n in ("mean", "std"))
+    return derive(summary, cell=rf"concat(r'\res{{', {mean}, '}}{{', {std}, '}}')")
+
+
+def summary_lines(summary: DataFrame) -> DataFrame:
+    """One table `line` per subject and task from the cells of `retraining_summary`."""
+    cells = ", ".join(f"max(IF(metric = '{name}', cell, NULL))" for name in (*ACCURACIES, *SCORES))
+    return aggregate(summary, ["subject_id", "task"], line=f"concat_ws(' & ', {cells})")
+
+
+def best_configurations(reports: DataFrame) -> DataFrame:
+    """Per subject and task, the model-selection trial that ended with the lowest evaluation loss."""
+    finals = final_reports(reports.where("phase = 'model_selection'"), ["eval_loss", "config"])
+    winners = aggregate(
+        finals,
+        ["subject_id", "task"],
+        best="min(struct(eval_loss, trial_id, config)) FILTER (WHERE eval_loss IS NOT NULL)",
+        trials="count(*)",
+    )
+    return winners.where("best IS NOT NULL").selectExpr(
+        "subject_id", "task", "best.trial_id", "best.eval_loss", *(f"best.config.{name}" for name in SETTINGS), "trials"
+    )
+
+
+def best_checkpoints(reports: DataFrame) -> DataFrame:
+    """Per trial, the report with the lowest evaluation loss, and how many others can be `discarded`."""
+    ranking = ("eval_loss", "iteration", "report_id", "test_loss")
+    trials = aggregate(
+        known_metrics(reports).select("trial_id", *ranking).distinct(),
+        ["trial_id"],
+        best=f"min(struct({', '.join(ranking)})) FILTER (WHERE eval_loss IS NOT NULL)",
+        discarded="count(*) - 1",
+    )
+    return trials.where("best IS NOT NULL").selectExpr(
+        "trial_id", "best.report_id", "best.iteration", "best.eval_loss", "best.test_loss", "discarded"
+    )
+
+
+def early_stops(reports: DataFrame, patience: int = 10) -> DataFrame:
+    """Per trial, the report at which `patience` in a row have failed to lower the loss, and what stopping saves."""
+
+    def calculate(series: Series) -> DataFrame:
+        watched = (
+            series.derive(_best=min_before("eval_loss"))
+            .derive(_improves="(eval_loss < coalesce(_best, double('inf'))) IS TRUE")
+            .derive(_improved_at=previous("IF(_improves, pos, NULL)"))
+        )
+        out_of_patience = f"NOT _improves AND pos - coalesce(_improved_at, -1) = {patience}"
+        return aggregate(
+            watched.table(),
+            ["trial_id"],
+            stop=f"min(struct(pos, report_id, iteration, _best)) FILTER (WHERE {out_of_patience})",
+            lowest="min(eval_loss)",
+            reports="count(*)",
+        )
+
+    distinct = checkpoint(known_metrics(reports).select("trial_id", "iteration", "report_id", "eval_loss").distinct())
+    return per_series(distinct, ["trial_id"], ["iteration", "report_id"], calculate).selectExpr(
+        "trial_id",
+        "stop.report_id AS stop_report_id",
+        "stop.iteration AS stop_iteration",
+        "IF(stop IS NULL, lowest, stop._best) AS best_eval_loss",
+        "reports",
+        "coalesce(reports - stop.pos - 1, 0) AS saved_reports",
+    )

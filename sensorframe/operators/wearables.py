@@ -1,0 +1,138 @@
+"""The first study's raw data: wearable readings, and the hand-kept log of who drove which scenario when."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType
+
+from sensorframe.functions.clock import EARLIEST, parse_clock_time, second_number, second_start, seconds_between
+from sensorframe.functions.codes import pad_id
+from sensorframe.functions.frames import aggregate, derive
+from sensorframe.functions.numbers import finite
+from sensorframe.operators import intervals
+from sensorframe.operators.series import Series, Total, per_series
+from sensorframe.operators.skew import lookup
+from sensorframe.operators.windows import first_difference
+from sensorframe.storage import checkpoint, stage
+
+SIGNALS = ("ecg_data", "gsr_data")
+USABLE_READING = "prob_id IS NOT NULL AND ts IS NOT NULL"
+USABLE_RUN = "(prob_id IS NOT NULL AND scenario_no IS NOT NULL AND start_time <= end_time) IS TRUE"
+# The scenario of readings taken before a participant's first run.
+BEFORE_DRIVING = "0"
+
+
+def pad_ids(rows: DataFrame, column: str = "prob_id") -> DataFrame:
+    """Bring participant ids to four characters. They must be text: a number has lost its zeros already."""
+    _require_text(rows, column)
+    return derive(rows, **{column: pad_id(column)})
+
+
+def participants(readings: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per padded id, in how many ways it is spelled and how many readings and runs it has."""
+    _require_text(readings, "prob_id")
+    _require_text(runs, "prob_id")
+    mentions = readings.selectExpr("prob_id AS spelling", "true AS is_reading").union(runs.selectExpr("prob_id", "false"))
+    return aggregate(
+        derive(mentions.where("spelling IS NOT NULL"), prob_id=pad_id("spelling")),
+        ["prob_id"],
+        spellings="count(DISTINCT spelling)",
+        readings="count_if(is_reading)",
+        runs="count_if(NOT is_reading)",
+    )
+
+
+def parse_times(readings: DataFrame) -> DataFrame:
+    """Add each reading's time `ts`, null unless valid, and a `status` of 'ok', 'missing' or 'invalid'."""
+    status = "CASE WHEN ts IS NOT NULL THEN 'ok' WHEN trim(ts_corr) != '' THEN 'invalid' ELSE 'missing' END"
+    return derive(derive(readings, ts=parse_clock_time("ts_corr")), status=status)
+
+
+def unusable_readings(readings: DataFrame) -> DataFrame:
+    """The readings that belong to nobody or have no valid time."""
+    return parse_times(readings).where(f"NOT ({USABLE_READING})")
+
+
+def unusable_runs(runs: DataFrame) -> DataFrame:
+    """The runs that are incomplete or end before they start."""
+    return runs.where(f"NOT ({USABLE_RUN})")
+
+
+def run_durations(runs: DataFrame) -> DataFrame:
+    """Each run's duration by the clock, and the number of the participant's other runs that it overlaps."""
+    timed = derive(pad_ids(runs), duration_s=seconds_between("start_time", "end_time"))
+    proper = timed.where("prob_id IS NOT NULL AND duration_s >= 0")
+    overlaps = intervals.count_overlaps(proper, ["prob_id"], "run_id", "start_time", "end_time")
+    return timed.join(overlaps, "run_id", "left").selectExpr(
+        "run_id", "prob_id", "scenario_no", "duration_s", "coalesce(`overlaps`, 0) AS overlapping_runs"
+    )
+
+
+def assign_scenarios(readings: DataFrame, runs: DataFrame) -> DataFrame:
+    """One row per reading and run that contains it. Readings before the first run get scenario '0' and run 0."""
+    types = [table.schema["prob_id"].dataType.simpleString() for table in (readings, runs)]
+    if types[0] != types[1]:
+        raise TypeError(f"prob_id is {types[0]} in the readings but {types[1]} in the runs.")
+    points = parse_times(pad_ids(readings)).where(USABLE_READING)
+    driven = pad_ids(runs).where(USABLE_RUN)
+    waiting = aggregate(driven, ["prob_id"], end_time="min(start_time) - INTERVAL 1 MICROSECOND")
+    spans = driven.selectExpr("prob_id", "run_id", "string(scenario_no) AS scenario", "start_time", "end_time").union(
+        waiting.selectExpr("prob_id", "0L", f"'{BEFORE_DRIVING}'", EARLIEST, "end_time")
+    )
+    signals = points.selectExpr("reading_id", "prob_id", "ts", *(f"{finite(name)} AS {name}" for name in SIGNALS))
+    matched = intervals.join_within(signals, spans, ["prob_id"], "ts", "start_time", "end_time")
+    return matched.selectExpr("reading_id", "run_id", "prob_id", "scenario", "ts", *SIGNALS)
+
+
+def resample(assigned: DataFrame, seconds: int = 1) -> DataFrame:
+    """Mean signals per participant and bin of `seconds`. Bins without readings stay, empty."""
+    bins = aggregate(
+        derive(assigned, bin_no=f"{second_number('ts')} DIV {seconds}"),
+        ["prob_id", "bin_no"],
+        scenario="min_by(scenario, struct(ts, reading_id, run_id))",
+        **_bin_measures(),
+    )
+
+    def add_empty_bins(series: Series) -> DataFrame:
+        series = series.with_margin(1)
+        filled = series.derive(_last_bin=series.shifted("bin_no", -1)).table()
+        return series.explode_range(filled, "_bin", "coalesce(_last_bin + 1, bin_no)", "bin_no").selectExpr(
+            "prob_id",
+            f"{second_start(f'_bin * {seconds}')} AS bin_start",
+            "IF(_bin = bin_no, readings, 0) AS readings",
+            *(f"IF(_bin = bin_no, {name}, NULL) AS {name}" for name in ("scenario", *SIGNALS)),
+        )
+
+    return per_series(checkpoint(bins), ["prob_id"], ["bin_no"], add_empty_bins, size="max(bin_no) - min(bin_no) + 1")
+
+
+def restart_clock(assigned: DataFrame) -> DataFrame:
+    """Each reading's `offset_s` from the first one of its participant and scenario."""
+    trace = ["prob_id", "scenario"]
+    rows = stage(assigned.select("reading_id", "run_id", *trace, "ts"))
+    started = lookup(rows, aggregate(rows, trace, first_ts="min(ts)"), trace)
+    return started.selectExpr("reading_id", "run_id", *trace, f"{seconds_between('first_ts', 'ts')} AS offset_s")
+
+
+def merge_traces(assigned: DataFrame) -> DataFrame:
+    """One trace per participant and scenario: a row for each second with readings, from offset 0, with changes."""
+    trace = ["prob_id", "scenario"]
+    driving = assigned.where(f"scenario != '{BEFORE_DRIVING}'").drop("run_id").distinct()
+    seconds = aggregate(derive(driving, second_no=second_number("ts")), [*trace, "second_no"], **_bin_measures())
+
+    def calculate(series: Series) -> DataFrame:
+        series = series.with_margin(1)
+        changes = {f"{name}_diff": first_difference(series, name) for name in SIGNALS}
+        return series.derive(_start=Total("min(second_no)"), **changes).select(
+            *trace, "second_no - _start AS offset_s", "readings", *SIGNALS, *changes
+        )
+
+    return per_series(checkpoint(seconds), trace, ["second_no"], calculate)
+
+
+def _bin_measures() -> dict[str, str]:
+    return {"readings": "count(*)", **{name: f"avg({name})" for name in SIGNALS}}
+
+
+def _require_text(rows: DataFrame, column: str) -> None:
+    data_type = rows.schema[column].dataType
+    if not isinstance(data_type, StringType):
+        raise TypeError(f"Column '{column}' must be text, not {data_type.simpleString()}.")

@@ -1,0 +1,64 @@
+"""Building blocks for calculations along a series."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from sensorframe.operators.series import Series, Step, Total, following, per_series, previous
+
+
+def first_difference(series: Series, value: str) -> str:
+    """The change since the row before, 0 on the first row. Looks one row back."""
+    return f"IF(pos = 0, 0D, {value} - {series.shifted(value, -1)})"
+
+
+def moving_mean(series: Series, value: str, reach: int) -> str:
+    """The mean of a gap-free value within `reach` rows either side. Looks `reach + 1` rows away.
+
+    It is the difference of two running sums, so a wide window costs no more than a narrow one.
+    """
+    through_last = series.over(f"sum({value})", None, reach)
+    before_first = series.over(f"sum({value})", None, -reach - 1)
+    rows = f"least(pos + {reach}, length - 1) - greatest(pos - {reach}, 0) + 1"
+    return f"(({through_last} - coalesce({before_first}, 0)) / ({rows}))"
+
+
+def is_local_maximum(series: Series, value: str, reach: int) -> str:
+    """Whether the row is the highest within `reach` rows either side, the earliest one on ties."""
+    before = series.over(f"max({value})", -reach, -1)
+    after = series.over(f"max({value})", 1, reach)
+    return f"({value} > coalesce({before}, double('-inf')) AND {value} >= coalesce({after}, double('-inf')))"
+
+
+def interpolation(column: str) -> list[Step]:
+    """Fill a column's nulls linearly by position; the ends take the nearest known value."""
+    known = f"IF({column} IS NULL, NULL, struct(pos, {column} AS value))"
+    left, right = f"_{column}_left", f"_{column}_right"
+    between = f"{left}.value + ({right}.value - {left}.value) / ({right}.pos - {left}.pos) * (pos - {left}.pos)"
+    return [
+        {left: previous(known), right: following(known)},
+        {column: f"coalesce({column}, {between}, {left}.value, {right}.value)"},
+    ]
+
+
+def nearest_fill(column: str) -> list[Step]:
+    """Fill a column's nulls forwards, then those at the start backwards."""
+    left, right = f"_{column}_left", f"_{column}_right"
+    return [{left: previous(column), right: following(column)}, {column: f"coalesce({column}, {left}, {right})"}]
+
+
+def standardisation(name: str, value: str, deviation: str) -> list[Step]:
+    """Z-scores within the series, by the aggregate function `deviation`; null if the value is constant."""
+    return [
+        {f"_{name}_{call}": Total(f"{call}({value})") for call in ("min", "max", "avg", deviation)},
+        {name: f"IF(_{name}_min < _{name}_max, try_divide({value} - _{name}_avg, _{name}_{deviation}), NULL)"},
+    ]
+
+
+def drop_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+    """Leave out each group's first `count` rows; `step` numbers the others from 0."""
+
+    def skip(series: Series) -> DataFrame:
+        return series.select(*rows.columns, f"pos - {count} AS step").where("step >= 0")
+
+    return per_series(rows, keys, order, skip)

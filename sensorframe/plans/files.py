@@ -1,0 +1,81 @@
+"""Getting data in and out: uploaded files, incremental reprocessing and CSV exports."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sensorframe.functions.frames import aggregate, derive
+from sensorframe.functions.numbers import finite
+from sensorframe.functions.text import folder_name
+from sensorframe.jobs import exports, offline
+from sensorframe.sources import landing, session_files, source_files
+from sensorframe.sources.sinks import write_csv, write_table
+from sensorframe.sources.study import Study
+from sensorframe.sources.tables import read_table
+from sensorframe.storage import checkpoint, output_folder, stage
+
+TARGET_SIZE = {"sessions": "count(DISTINCT session_id)", "samples": "count(*)"}
+
+
+def ingest_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The typed samples of all readable session files in the table of uploads."""
+    uploads, scenarios = read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "scenarios")
+    return offline.ingest_uploads(uploads, scenarios, output_folder(spark, output_dir))
+
+
+def quarantine_session_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Whether each session file can be loaded. Those that cannot are copied to a quarantine folder."""
+    uploads = read_table(spark, data_dir, "landing_files")
+    checked = session_files.check_latest(uploads, read_table(spark, data_dir, "scenarios"))
+    session_files.quarantine(checked, uploads, f"{output_folder(spark, output_dir)}/quarantine")
+    return checked.select("file_id", "path", "status", "layout", "data_lines")
+
+
+def expected_session_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that every visit should have produced, and how often each was uploaded."""
+    return landing.expected_files(read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "scenarios"))
+
+
+def reprocess_changed_subjects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = datetime(2025, 4, 14)
+) -> DataFrame:
+    """Build the cleaned table as of `cutoff`, bring it up to date, and show what that did to each subject."""
+    folder, study = output_folder(spark, output_dir), Study.from_tables(spark, data_dir)
+    uploads = read_table(spark, data_dir, "landing_files")
+    offline.refresh_cleaned(uploads.where(f"uploaded_at < TIMESTAMP_NTZ '{cutoff}'"), study, folder)
+    before = checkpoint(offline.stored_counts(spark, folder).selectExpr("subject_id", "stored_rows AS rows_before"))
+    actions = offline.refresh_cleaned(uploads, study, folder)
+    after = offline.stored_counts(spark, folder).toDF("subject_id", "rows_after", "files_after")
+    return actions.join(before, "subject_id", "left").join(after, "subject_id", "left").fillna(0)
+
+
+def export_labelled_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the labelled raw samples as CSV and count what each target holds."""
+    samples, study = read_table(spark, data_dir, "sensor_samples"), Study.from_tables(spark, data_dir)
+    return aggregate(
+        exports.export_by_family(samples, study, output_folder(spark, output_dir)),
+        ["target", "subject_id"],
+        **TARGET_SIZE,
+        event_samples="count_if(stress_event != 'normal')",
+        unlabelled_samples="count_if(stress_event IS NULL)",
+    )
+
+
+def export_scenario_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the processed samples as CSV and summarise what each target holds."""
+    return aggregate(
+        exports.export_by_scenario(read_table(spark, data_dir, "feature_samples"), output_folder(spark, output_dir)),
+        ["target", "subject_id"],
+        **TARGET_SIZE,
+        mean_slider=f"avg({finite('slider_value')})",
+        mean_tonic=f"avg({finite('eda_tonic')})",
+    )
+
+
+def merge_source_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each drive's simulator files as one table; also written as semicolon CSV, with a report of missing values."""
+    folder = output_folder(spark, output_dir)
+    merged = stage(source_files.merge_sources(read_table(spark, data_dir, "landing_files")))
+    write_csv(derive(merged, drive=folder_name("folder")), f"{folder}/merged_csv", ["drive"], ["time_s"], sep=";")
+    write_table(source_files.missing_value_report(merged), f"{folder}/missing_values")
+    return merged

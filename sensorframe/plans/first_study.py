@@ -1,0 +1,124 @@
+"""The first study, from wearable readings and questionnaires to merged traces and training data."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sensorframe.operators import questionnaires, traces, wearables
+from sensorframe.sources.sinks import publish, report, write_table
+from sensorframe.sources.tables import read_table
+from sensorframe.storage import checkpoint, output_folder
+from sensorframe.training import classifier, trace_datasets
+
+
+def first_study_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Raw readings and the run log merged into stored one-second traces; what cannot be used is set aside."""
+    folder = output_folder(spark, output_dir)
+    readings, runs = read_table(spark, data_dir, "wearable_signals"), read_table(spark, data_dir, "scenario_runs")
+    merged = wearables.merge_traces(wearables.assign_scenarios(readings, runs))
+    report(wearables.unusable_readings(readings), f"{folder}/unusable_readings", "readings lack a time or participant")
+    report(wearables.unusable_runs(runs), f"{folder}/unusable_runs", "runs are incomplete or end before they start")
+    return publish(merged, f"{folder}/merged_traces")
+
+
+def assign_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scenario during which each wearable reading was taken."""
+    readings, runs = read_table(spark, data_dir, "wearable_signals"), read_table(spark, data_dir, "scenario_runs")
+    return wearables.assign_scenarios(readings, runs)
+
+
+def pad_participant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who took part, under one spelling of their id, and whether they have readings, runs or both."""
+    readings, runs = read_table(spark, data_dir, "wearable_signals"), read_table(spark, data_dir, "scenario_runs")
+    return wearables.participants(readings, runs)
+
+
+def parse_signal_timestamps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every reading's clock time, or why it has none. Invalid times are reported with their text."""
+    parsed = wearables.parse_times(read_table(spark, data_dir, "wearable_signals"))
+    invalid = parsed.where("status = 'invalid'").select("reading_id", "ts_corr")
+    report(invalid, f"{output_folder(spark, output_dir)}/invalid_times", "readings have an invalid time")
+    return parsed.select("reading_id", "ts", "status")
+
+
+def scenario_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each logged run really took, and whether it collides with others."""
+    return wearables.run_durations(read_table(spark, data_dir, "scenario_runs"))
+
+
+def resample_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each participant's readings second by second, including the seconds without any."""
+    return wearables.resample(assign_scenarios(spark, data_dir))
+
+
+def reset_scenario_timer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading's time since its participant's scenario began."""
+    return wearables.restart_clock(assign_scenarios(spark, data_dir))
+
+
+def equalize_shortest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every participant's traces, cut to equal length."""
+    return traces.equalize_lengths(read_table(spark, data_dir, "merged_traces"), "min").selectExpr(
+        "trace_id", *traces.TRACE, "pos", "common_length AS kept_rows", "offset_s", "gsr_data"
+    )
+
+
+def pad_to_longest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every participant's traces, filled with zeros to equal length."""
+    padded = traces.equalize_lengths(read_table(spark, data_dir, "merged_traces"), "max")
+    return padded.selectExpr(*traces.TRACE, "pos", "padded", "offset_s", "gsr_data")
+
+
+def align_scenarios_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each participant's scenarios as columns on one time axis; the same values are also stored in long form."""
+    folder = output_folder(spark, output_dir)
+    wide = publish(traces.side_by_side(read_table(spark, data_dir, "merged_traces")), f"{folder}/aligned_wide")
+    write_table(traces.one_below_another(wide), f"{folder}/aligned_long")
+    return wide
+
+
+def recode_trace_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each participant's last scenario, divided into numbered episodes with readable names."""
+    return traces.event_episodes(read_table(spark, data_dir, "merged_traces"))
+
+
+def questionnaire_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stress that each participant reported for each scenario."""
+    return questionnaires.stress_scores(read_table(spark, data_dir, "questionnaires"))
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Participants divided into train, eval and test sets with equal shares of stressed people."""
+    return questionnaires.stratified_split(read_table(spark, data_dir, "questionnaires"))
+
+
+def trace_step_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Training data for detecting events step by step, stored by split."""
+    dataset = trace_datasets.step_dataset(*_traces_and_forms(spark, data_dir))
+    return publish(dataset, f"{output_folder(spark, output_dir)}/trace_steps", by=["split"])
+
+
+def trace_summary_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Training data for predicting a whole drive's reported stress, stored by split."""
+    dataset = trace_datasets.summary_dataset(*_traces_and_forms(spark, data_dir))
+    return publish(dataset, f"{output_folder(spark, output_dir)}/trace_summaries", by=["split"])
+
+
+def collate_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traces as equally long arrays, so that each participant's form one batch for a sequence model."""
+    return trace_datasets.padded_batches(*_traces_and_forms(spark, data_dir))
+
+
+def questionnaire_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Whether a linear model expects each drive to be reported as stressful. The model and its metrics are stored."""
+    folder = output_folder(spark, output_dir)
+    features = trace_datasets.SUMMARY_FEATURES
+    drives = trace_datasets.summary_dataset(*_traces_and_forms(spark, data_dir))
+    complete = checkpoint(drives.dropna(subset=[*features, "target"]))
+    model = classifier.fit(complete, features)
+    predictions = model.predict(complete).selectExpr(*traces.TRACE, "split", "target", "score", "predicted")
+    write_table(model.to_table(spark), f"{folder}/questionnaire_model")
+    write_table(classifier.split_metrics(predictions), f"{folder}/questionnaire_metrics")
+    return predictions
+
+
+def _traces_and_forms(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "merged_traces"), read_table(spark, data_dir, "questionnaires")

@@ -1,0 +1,92 @@
+"""The streaming jobs, each run to the end of a replay of its recorded table."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sensorframe.sources.tables import read_table
+from sensorframe.storage import output_folder
+from sensorframe.streaming import baselines, replay
+from sensorframe.streaming.boards import SignalBoard, TrialBoard
+from sensorframe.streaming.buffers import LiveBuffers
+from sensorframe.streaming.predictions import LivePredictions
+from sensorframe.streaming.records import RecordIntake
+from sensorframe.streaming.trend import SliderTrend
+from sensorframe.streaming.uploads import SampleUpsert
+from sensorframe.training import sequences
+
+
+def baseline_tails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows with which the buffers of live drives start."""
+    return baselines.baseline_tails(read_table(spark, data_dir, "sensor_samples")).drop("time_s")
+
+
+def online_preprocess(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Cleaned skin conductance and heart rate of the live drives, as they were emitted once a second."""
+    job = LiveBuffers(output_folder(spark, output_dir), read_table(spark, data_dir, "sensor_samples"))
+    replay.replay(_live_records(spark, data_dir), job.feature_writers, f"{job.features.path}_replay")
+    return job.features.read(spark)
+
+
+def stream_hop_buffers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What each live drive's buffer held at every hop."""
+    job = LiveBuffers(output_folder(spark, output_dir), read_table(spark, data_dir, "sensor_samples"))
+    replay.replay(_live_records(spark, data_dir), job.summary_writers, f"{job.summaries.path}_replay")
+    return job.summaries.read(spark)
+
+
+def stream_parse_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every live message once, as a typed sample or with the reason why it is none."""
+    job = RecordIntake(output_folder(spark, output_dir))
+    arrivals = replay.by_time(read_table(spark, data_dir, "live_records"), "received_at")
+    replay.replay(arrivals, job.writers, f"{job.samples.path}_replay")
+    return job.read(spark)
+
+
+def stream_clock_shift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every live sample's tick on its baseline's clock, and whether it came late."""
+    job = baselines.ClockShift(output_folder(spark, output_dir), read_table(spark, data_dir, "sensor_samples"))
+    replay.replay(_live_records(spark, data_dir), job.writers, f"{job.output.path}_replay")
+    return job.output.read(spark)
+
+
+def stream_slider_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The direction and the stress label of every live slider value."""
+    job = SliderTrend(output_folder(spark, output_dir))
+    replay.replay(_live_records(spark, data_dir), job.writers, f"{job.output.path}_replay")
+    return job.output.read(spark)
+
+
+def stream_replay_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A per-second overview of the recorded sessions, whose lines arrive in bursts of a thousand, out of order."""
+    job = SignalBoard(output_folder(spark, output_dir))
+    samples = read_table(spark, data_dir, "sensor_samples").drop("subject_id", "error_count", "scenario_no", "mode_no")
+    replay.replay(replay.shuffled(samples, "sample_id DIV 1000"), job.writers, f"{job.output.path}_replay")
+    return job.output.read(spark)
+
+
+def stream_trial_progress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The board of tuning experiments after all their reports have come in, in no particular order."""
+    job = TrialBoard(output_folder(spark, output_dir))
+    reports = replay.shuffled(read_table(spark, data_dir, "trial_reports"), "report_id")
+    replay.replay(reports, job.writers, f"{job.output.path}_replay")
+    return job.output.read(spark)
+
+
+def stream_file_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What the sample table holds for each session path after all uploads have come in, in no particular order."""
+    job = SampleUpsert(output_folder(spark, output_dir), read_table(spark, data_dir, "scenarios"))
+    uploads = replay.shuffled(read_table(spark, data_dir, "landing_files"), "file_id")
+    replay.replay(uploads, job.writers, f"{job.ledger.path}_replay")
+    return job.overview(spark)
+
+
+def stream_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The stress that the newest models predict along the processed drives, once per hundred samples."""
+    features, saved = read_table(spark, data_dir, "feature_samples"), read_table(spark, data_dir, "model_checkpoints")
+    job = LivePredictions(output_folder(spark, output_dir), saved, sequences.baseline_scales(features).facts)
+    messages = features.select("sample_id", "subject_id", "session_id", "scenario_no", "slider_value", "eda_tonic", "eda_phasic")
+    replay.replay(replay.in_order(messages, ["session_id"], ["sample_id"]), job.writers, f"{job.output.path}_replay")
+    return job.output.read(spark)
+
+
+def _live_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return replay.in_order(read_table(spark, data_dir, "live_records"), ["session_id"], ["record_id"])

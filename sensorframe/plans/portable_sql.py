@@ -1,0 +1,10 @@
+"""Plain DuckDB statements of what the queries compute, for checking them on a sample of the data."""
+
+import re
+from importlib.resources import files
+
+
+def portable_sql(name: str) -> str:
+    """The statement in `sql/<name>.sql`; `${other}` in it stands for another statement, as a subquery."""
+    text = (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\$\{(\w+)\}", lambda other: f"(\n{portable_sql(other[1])})", text)

@@ -1,0 +1,163 @@
+"""Training data, saved reservoir models, and the search for new ones."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sensorframe.jobs import experiments
+from sensorframe.operators import trials
+from sensorframe.sources.sinks import publish, report, write_table
+from sensorframe.sources.tables import read_table
+from sensorframe.storage import output_folder
+from sensorframe.training import inference, models, readout, search, sequences
+from sensorframe.training.encoding import Encoding, pack_pieces
+
+# A first look at the search space. A full experiment uses the defaults of `experiments.run_experiment`.
+PILOT_TRIALS = 4
+PILOT_REPEATS = 2
+
+
+def baseline_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each subject's signals look like at rest."""
+    return sequences.resting_statistics(read_table(spark, data_dir, "feature_samples"))
+
+
+def sequence_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The models' training data, stored by subject and split. Subjects without a usable baseline are reported."""
+    folder, features = output_folder(spark, output_dir), read_table(spark, data_dir, "feature_samples")
+    scales = sequences.baseline_scales(features)
+    left_out = sequences.subjects_without_baseline(features, scales)
+    report(left_out, f"{folder}/without_baseline", "subjects have no usable baseline")
+    dataset = sequences.baseline_dataset(features, scales).drop("steps")
+    return publish(dataset, f"{folder}/sequences", by=["subject_id", "split"])
+
+
+def sequence_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training features for which each drive serves as its own baseline."""
+    return sequences.self_scaled_dataset(read_table(spark, data_dir, "feature_samples"))
+
+
+def search_space_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The configurations that a full model selection tries for each subject."""
+    subjects = read_table(spark, data_dir, "feature_samples").select("subject_id").distinct()
+    return search.draw_trials(subjects, experiments.SELECTION_TRIALS)
+
+
+def reservoir_rescale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every saved reservoir at an effective spectral radius of 0.9, and show how much it had to change."""
+    rescaled = models.to_stored(models.rescale(models.flatten(_saved_models(spark, data_dir))))
+    norm = "IF(factor IS NULL, NULL, sqrt(aggregate(links.weight, 0D, (total, w) -> total + w * w)))"
+    return publish(rescaled, f"{output_folder(spark, output_dir)}/rescaled_models").selectExpr(
+        "model_id", "size(units) AS unit_count", "radius", "factor", f"{norm} AS rescaled_norm"
+    )
+
+
+def reservoir_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state of each subject's newest reservoir after every one of their samples."""
+    encoding = _encode(spark, data_dir, models.newest(_saved_models(spark, data_dir)))
+    return inference.states(encoding).select("sample_id", "model_id", "session_id", "step", "state")
+
+
+def pooled_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each drive as three numbers per unit of every saved reservoir."""
+    return inference.pooled_states(_encode(spark, data_dir, _saved_models(spark, data_dir)))
+
+
+def ridge_normal_equations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training sums that determine a ridge readout of each subject's newest reservoir."""
+    encoding = _encode(spark, data_dir, models.newest(_saved_models(spark, data_dir)), "split = 'train'")
+    return readout.normal_equations(encoding).drop("subject_id")
+
+
+def ridge_readout_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How each saved reservoir does under every penalty. The models are stored with their best new readout."""
+    saved = _saved_models(spark, data_dir)
+    tried, refitted = readout.fit_and_choose(_encode(spark, data_dir, saved, "split != 'test'"))
+    write_table(
+        models.to_stored(refitted).select(*saved.columns, "l2"), f"{output_folder(spark, output_dir)}/refitted_models"
+    )
+    return tried.selectExpr("model_id", "l2", "train_loss AS train_mse", "criterion AS eval_loss", "chosen")
+
+
+def weighted_stress_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the saved classifiers' misses and false alarms shift when stressed samples weigh one to four times."""
+    classifiers = _saved_models(spark, data_dir).where("task = 'classification'")
+    return readout.weigh_classes(_encode(spark, data_dir, classifiers, "split != 'test'"), [1, 2, 3, 4])
+
+
+def readout_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The newest model's prediction for every sample, stored by subject."""
+    predicted = inference.predictions(_encode(spark, data_dir, models.newest(_saved_models(spark, data_dir))))
+    return publish(predicted, f"{output_folder(spark, output_dir)}/predictions", by=["subject_id"]).drop("subject_id")
+
+
+def split_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well every saved model does on the train, eval and test drives."""
+    scores = inference.scores(_encode(spark, data_dir, _saved_models(spark, data_dir)))
+    return scores.select("model_id", "split", "samples", "accuracy", "mse", "bce", "f1")
+
+
+def evaluate_stored_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The final test of every saved model."""
+    features = read_table(spark, data_dir, "feature_samples")
+    return experiments.evaluate_models(_saved_models(spark, data_dir), features, output_folder(spark, output_dir))
+
+
+def model_selection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trial_count: int = PILOT_TRIALS
+) -> DataFrame:
+    """A random search for reservoirs that follow each subject's slider."""
+    results = _search(spark, data_dir, output_dir, "ridge", trial_count)
+    return results.selectExpr("subject_id", "trial_no", *trials.SETTINGS, "l2", *experiments.METRICS, "best")
+
+
+def intrinsic_plasticity_selection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trial_count: int = PILOT_TRIALS
+) -> DataFrame:
+    """The same search, with every reservoir adapted to its subject's signals before the readout is fitted."""
+    results = _search(spark, data_dir, output_dir, "ip", trial_count)
+    settings = (*trials.SETTINGS, "ip_epochs", "ip_sigma")
+    return results.selectExpr("subject_id", "trial_no", *settings, "l2", *experiments.METRICS, "best")
+
+
+def stress_classifier_selection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trial_count: int = PILOT_TRIALS
+) -> DataFrame:
+    """A random search for stress classifiers, and what each subject's winner says about every sample."""
+    folder = output_folder(spark, output_dir)
+    _, winners = experiments.select_models(_pieces(spark, data_dir), folder, "ridge", "classification", trial_count)
+    return inference.predictions(winners).selectExpr(
+        "sample_id",
+        "subject_id",
+        "split",
+        "int(target) AS stressed",
+        f"{search.TRIAL_OF_MODEL} AS trial_no",
+        "prediction AS score",
+        "predicted_class AS predicted",
+    )
+
+
+def retrain_best_config(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, repeats: int = PILOT_REPEATS
+) -> DataFrame:
+    """The winners of the logged model selection, trained again to see how much their random weights matter."""
+    winners = trials.best_configurations(read_table(spark, data_dir, "trial_reports")).drop("trials")
+    results = experiments.retrain(winners, _pieces(spark, data_dir), output_folder(spark, output_dir), repeats=repeats)
+    return results.selectExpr(
+        "subject_id", "task", "trial_no AS repeat_no", "source_trial_id", *trials.SETTINGS, "l2", *experiments.METRICS
+    )
+
+
+def _saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "model_checkpoints")
+
+
+def _pieces(spark: SparkSession, data_dir: str, splits: str = "true") -> DataFrame:
+    return pack_pieces(sequences.baseline_dataset(read_table(spark, data_dir, "feature_samples")).where(splits))
+
+
+def _encode(spark: SparkSession, data_dir: str, saved: DataFrame, splits: str = "true") -> Encoding:
+    return Encoding.prepare(models.flatten(saved), _pieces(spark, data_dir, splits))
+
+
+def _search(spark: SparkSession, data_dir: str, output_dir: str | None, method: str, trial_count: int) -> DataFrame:
+    features, folder = read_table(spark, data_dir, "feature_samples"), output_folder(spark, output_dir)
+    return experiments.run_experiment(features, folder, method=method, phases=[experiments.SELECTION], trials=trial_count)

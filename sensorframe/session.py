@@ -1,0 +1,32 @@
+"""A Spark session with the settings that suit sensor sessions. Any other session works too."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+RECOMMENDED = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # A chunk and its margins fit in the window buffer, so windows never go through the spill sorter.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
+    # The feature job alone generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session; `settings` override the recommended ones."""
+    return SparkSession.builder.appName("sensorframe").config(map={**RECOMMENDED, **(settings or {})}).getOrCreate()
+
+
+def local_session(cores: int, memory: str = "12g", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine with one shuffle partition per core."""
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+    }
+    return build_session({**local, **(settings or {})})

@@ -1,0 +1,21 @@
+"""Size limits, read from the Spark session so that a cluster can tune them per job."""
+
+from pyspark.sql import SparkSession
+
+CHUNK_ROWS = "spark.sensorframe.chunkRows"
+BROADCAST_ROWS = "spark.sensorframe.broadcastRows"
+
+
+def chunk_rows(spark: SparkSession) -> int:
+    """Most rows of one key that are handled together; larger groups are split."""
+    return int(spark.conf.get(CHUNK_ROWS, "65536"))
+
+
+def broadcast_rows(spark: SparkSession) -> int:
+    """Most rows of a narrow lookup table that is sent to every executor."""
+    return int(spark.conf.get(BROADCAST_ROWS, "500000"))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session wants behind a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,0 +1,105 @@
+"""The landing zone: which uploads exist, which of them are session files, and which are missing.
+
+An upload is a row with `file_id`, a relative `path`, `uploaded_at` and its text `content`.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sensorframe import storage
+from sensorframe.functions.frames import aggregate, derive
+
+SUBJECT_PLACEHOLDER = "XX"
+MANIFEST = "manifest.parquet"
+MANIFEST_SCHEMA = "file_id BIGINT, path STRING, uploaded_at TIMESTAMP_NTZ, stored_as STRING"
+
+
+def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files anywhere below `folder` as uploads.
+
+    A file's id is made from its path and time. If the upload service keeps a manifest in the folder, that names
+    the uploads instead: their ids, paths and times, and the relative path that each is `stored_as`.
+    """
+    if not storage.exists(spark, folder):
+        raise FileNotFoundError(f"The input folder {folder} does not exist.")
+    files = (
+        spark.read.format("binaryFile")
+        .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
+        .options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+        .load(folder)
+        .selectExpr(
+            f"substr(path, {len(storage.qualified(spark, folder)) + 2}) AS stored_as",
+            "modificationTime",
+            "make_valid_utf8(string(content)) AS content",
+        )
+    )
+    if storage.exists(spark, f"{folder}/{MANIFEST}"):
+        manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/{MANIFEST}")
+        uploads = manifest.join(files.hint("merge"), "stored_as", "left")
+    else:
+        uploads = derive(
+            files,
+            file_id="xxhash64(stored_as, modificationTime)",
+            path="stored_as",
+            uploaded_at="CAST(modificationTime AS TIMESTAMP_NTZ)",
+        )
+    return uploads.select("file_id", "path", "uploaded_at", "content")
+
+
+def latest_uploads(uploads: DataFrame, *columns: str) -> DataFrame:
+    """Per path, the number of `uploads` and the time, id and further `columns` of the newest one."""
+    newest = f"max(struct({', '.join(['uploaded_at', 'file_id', *columns])}))"
+    return aggregate(uploads, ["path"], newest=newest, uploads="count(*)").selectExpr("path", "newest.*", "uploads")
+
+
+def match_templates(files: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """One row per file and scenario whose template its path ends in, with the `root` before it and the `subject`.
+
+    A path and its template are equal once digits and placeholder are taken out, which makes this an equi-join.
+    """
+    bare = f"replace(path_template, '{SUBJECT_PLACEHOLDER}')"
+    templates = scenarios.where(f"contains(path_template, '{SUBJECT_PLACEHOLDER}')").selectExpr(
+        "scenario_no", "family", "path_template", f"translate({bare}, '0123456789', '') AS _letters"
+    )
+    tails = derive(files, _tail="substring_index(path, '/', -2)")
+    placeholders = f"regexp_count(path_template, '{SUBJECT_PLACEHOLDER}')"
+    digits = f"int((length(_tail) - length({bare})) DIV {placeholders})"
+    candidates = derive(
+        derive(tails, _letters="translate(_tail, '0123456789', '')").join(templates, "_letters"),
+        subject=f"substr(_tail, instr(path_template, '{SUBJECT_PLACEHOLDER}'), {digits})",
+        root="left(path, length(path) - length(_tail))",
+    )
+    fits = rf"subject RLIKE r'\A[0-9]{{1,18}}\z' AND replace(path_template, '{SUBJECT_PLACEHOLDER}', subject) = _tail"
+    return candidates.where(fits).drop("_letters", "_tail", "path_template")
+
+
+def session_uploads(files: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """The files that lie at a session path, with the path's `subject_id` and the `family` of its first scenario."""
+    return aggregate(
+        match_templates(files, scenarios),
+        files.columns,
+        subject_id="min_by(bigint(subject), scenario_no)",
+        family="min_by(family, scenario_no)",
+    )
+
+
+def expected_files(uploads: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """For every visit, the file that each scenario should have left, and whether it was uploaded."""
+    files = latest_uploads(uploads)
+    visits = match_templates(files, scenarios).select("root", "subject").distinct()
+    programme = scenarios.selectExpr("collect_list(struct(scenario_no, family, path_template))").scalar()
+    expected = (
+        visits.withColumn("programme", programme)
+        .selectExpr("root", "subject", "inline(programme)")
+        .selectExpr("* EXCEPT (path_template)", f"root || replace(path_template, '{SUBJECT_PLACEHOLDER}', subject) AS path")
+    )
+    return expected.join(files, "path", "left").selectExpr(
+        "root",
+        "subject",
+        "scenario_no",
+        "family",
+        "path AS expected_path",
+        "coalesce(uploads, 0) AS uploads",
+        "file_id IS NULL AS missing",
+        "file_id AS latest_file_id",
+    )

@@ -1,0 +1,61 @@
+"""Writers whose output a rerun replaces instead of doubling."""
+
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
+
+from sensorframe.storage import observe
+
+log = logging.getLogger(__name__)
+
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def replacing(rows: DataFrame, by: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer with one folder per value of `by` that replaces only the folders it has rows for.
+
+    Rebalancing gives a small folder one file and shares a huge one among many tasks.
+    """
+    if by:
+        rows = rows.hint("rebalance", *by)
+    if order:
+        rows = rows.sortWithinPartitions(*by, *order)
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by)
+
+
+def write_table(rows: DataFrame, path: str, by: Sequence[str] = (), order: Sequence[str] = ()) -> None:
+    """Write Parquet; see `replacing`."""
+    replacing(rows, by, order).parquet(path)
+
+
+def publish(rows: DataFrame, path: str, by: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
+    """Write Parquet and return the table as it is stored now."""
+    write_table(rows, path, by, order)
+    return read_parquet(rows.sparkSession, path, rows.schema)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stored table with exactly the declared columns, in their order."""
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+
+
+def write_csv(rows: DataFrame, path: str, by: Sequence[str] = (), order: Sequence[str] = (), sep: str = ",") -> None:
+    """Write CSV with a header; a null is an empty cell and an empty text is quoted."""
+    replacing(rows, by, order).options(sep=sep, **CSV_OPTIONS).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
+    """Read what `write_csv` wrote. Naming a null marker that never occurs keeps quoted empty text from being null."""
+    return spark.read.schema(schema).options(sep=sep, nullValue="\0", **CSV_OPTIONS).csv(path)
+
+
+def report(rows: DataFrame, path: str, finding: str) -> int:
+    """Set rows aside for someone to look at, warn if there are any, and return their number."""
+    observed, observation = observe(rows, size="count(*)")
+    write_table(observed, path)
+    found = observation.get["size"]
+    if found:
+        log.warning("%d %s; see %s", found, finding, path)
+    return found

@@ -1,0 +1,63 @@
+"""The simulator's three semicolon-separated files per drive, each sampled at its own rate."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from sensorframe.functions.frames import aggregate, derive
+from sensorframe.functions.numbers import parse_decimal, parse_whole
+from sensorframe.sources import delimited, landing
+
+SEPARATOR = ";"
+HEADER_LINE = 2
+# Per kind of file, the headers besides Time and the columns they become.
+KINDS = {
+    "conditions": {"RepetitionID": "repetition_id", "ScenarioID": "scenario_no", "subID": "sub_id"},
+    "signals": {"ECG": "ecg", "GSR": "gsr"},
+    "errors": {"ErrorCount": "error_count"},
+}
+VALUES = tuple(name for columns in KINDS.values() for name in columns.values())
+TOP_STRESS = 100
+
+
+def merge_sources(uploads: DataFrame, seed: int = 0) -> DataFrame:
+    """Each drive's three files joined on time, keeping every line, with a placeholder `stress` label.
+
+    The label is a hash of the lines' places, so it looks random but is the same on every run.
+    """
+    joined = reduce(
+        lambda left, right: left.join(right, ["folder", "time_s"], "full"), (_read(uploads, kind) for kind in KINDS)
+    )
+    lines = ", ".join(f"coalesce({kind}_line, 0)" for kind in KINDS)
+    return joined.selectExpr(
+        "folder",
+        "time_s",
+        *VALUES,
+        f"{' OR '.join(f'{name} IS NULL' for name in VALUES)} AS has_null",
+        f"int(pmod(xxhash64({seed}, folder, {lines}), {TOP_STRESS + 1})) AS stress",
+    )
+
+
+def missing_value_report(merged: DataFrame) -> DataFrame:
+    """Per folder, whether any value is missing and how many of each column are."""
+    counts = {f"missing_{name}": f"count_if({name} IS NULL)" for name in VALUES}
+    return aggregate(merged, ["folder"], merged_rows="count(*)", has_null="any(has_null)", **counts)
+
+
+def _read(uploads: DataFrame, kind: str) -> DataFrame:
+    ending = f"/sources/{kind}.csv"
+    of_kind = uploads.where(f"endswith(path, '{ending}')")
+    files = landing.latest_uploads(of_kind).selectExpr("file_id", f"left(path, length(path) - {len(ending)}) AS folder")
+    names = delimited.header_names(HEADER_LINE, SEPARATOR)
+    located = derive(delimited.with_lines(files, of_kind), layout=str(HEADER_LINE), names=names)
+    parse = parse_decimal if kind == "signals" else parse_whole
+    return (
+        delimited.data_cells(located, ["folder"], {"Time": "time_s", **KINDS[kind]}, SEPARATOR)
+        .selectExpr(
+            "folder",
+            f"line_no AS {kind}_line",
+            f"{parse_decimal('time_s')} AS time_s",
+            *(f"{parse(name)} AS {name}" for name in KINDS[kind].values()),
+        )
+        .where("time_s IS NOT NULL")
+    )

@@ -1,0 +1,60 @@
+"""The main study's configuration: its scenarios and their scripted events."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sensorframe.sources.tables import SCHEMAS, read_table
+
+
+@dataclass(frozen=True)
+class Study:
+    """Two small tables that do not grow with the recordings: `scenarios` and the event `schedule`."""
+
+    scenarios: DataFrame
+    schedule: DataFrame
+
+    @classmethod
+    def from_tables(cls, spark: SparkSession, data_dir: str) -> Study:
+        """Read the configuration from Parquet; Spark decides from the file sizes whether to broadcast it."""
+        return cls(read_table(spark, data_dir, "scenarios"), read_table(spark, data_dir, "event_schedule"))
+
+    @classmethod
+    def from_json(cls, spark: SparkSession, path: str) -> Study:
+        """Read the document that `from_document` describes from a file."""
+        return cls.from_document(spark, json.loads(Path(path).read_text(encoding="utf-8")))
+
+    @classmethod
+    def from_document(cls, spark: SparkSession, document: Mapping) -> Study:
+        """Build the tables from `{"scenarios": [{...}], "events": {family: {event: [[from, until]]}}}`.
+
+        Where events overlap, the one listed first wins.
+        """
+        scenarios = [
+            (
+                scenario["scenario_no"],
+                str(scenario["family"]),
+                scenario["path_template"],
+                None if scenario.get("slack_s") is None else float(scenario["slack_s"]),
+                [float(time) for time in scenario.get("event_times", [])],
+            )
+            for scenario in document["scenarios"]
+        ]
+        intervals = [
+            (family, event, float(start), float(end))
+            for family, events in document["events"].items()
+            for event, spans in events.items()
+            for start, end in spans
+        ]
+        schedule = [(entry_no, *interval) for entry_no, interval in enumerate(intervals, start=1)]
+        # Spark cannot size tables made from Python lists; these are as small as the hand-written document.
+        return cls(
+            F.broadcast(spark.createDataFrame(scenarios, SCHEMAS["scenarios"])),
+            F.broadcast(spark.createDataFrame(schedule, SCHEMAS["event_schedule"])),
+        )

@@ -1,0 +1,43 @@
+"""The studies' Parquet tables and their declared schemas."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+SCHEMAS = {
+    "sensor_samples": """
+        sample_id BIGINT, session_id BIGINT, subject_id BIGINT, time_s DOUBLE, ecg DOUBLE, gsr DOUBLE,
+        slider_value DOUBLE, error_count INT, scenario_no BIGINT, mode_no BIGINT""",
+    "landing_files": "file_id BIGINT, path STRING, uploaded_at TIMESTAMP_NTZ, content STRING",
+    "live_records": "record_id BIGINT, received_at TIMESTAMP_NTZ, session_id BIGINT, payload STRING",
+    "scenarios": "scenario_no BIGINT, family STRING, path_template STRING, slack_s DOUBLE, event_times ARRAY<DOUBLE>",
+    "event_schedule": "entry_no BIGINT, family STRING, event STRING, lo_s DOUBLE, hi_s DOUBLE",
+    "feature_samples": """
+        sample_id BIGINT, session_id BIGINT, subject_id BIGINT, scenario_no BIGINT, mode_no BIGINT,
+        time_s DOUBLE, slider_value DOUBLE, ecg_raw DOUBLE, ecg_clean DOUBLE, ecg_rate DOUBLE,
+        eda_clean DOUBLE, eda_tonic DOUBLE, eda_phasic DOUBLE""",
+    "model_checkpoints": """
+        model_id BIGINT, subject_id BIGINT, task STRING, leakage DOUBLE,
+        units ARRAY<STRUCT<w_tonic: DOUBLE, w_phasic: DOUBLE, bias: DOUBLE, readout: DOUBLE>>,
+        links ARRAY<STRUCT<src: INT, dst: INT, weight: DOUBLE>>""",
+    "trial_reports": """
+        report_id BIGINT, trial_id BIGINT, subject_id BIGINT, task STRING, phase STRING, iteration INT,
+        reported_at TIMESTAMP_NTZ,
+        config STRUCT<hidden_size: INT, rho: DOUBLE, leakage: DOUBLE, input_scaling: DOUBLE, initializer: STRING>,
+        train_accuracy DOUBLE, eval_accuracy DOUBLE, test_accuracy DOUBLE,
+        train_loss DOUBLE, eval_loss DOUBLE, test_loss DOUBLE,
+        train_score DOUBLE, eval_score DOUBLE, test_score DOUBLE""",
+    "wearable_signals": "reading_id BIGINT, prob_id STRING, ts_corr STRING, ecg_data DOUBLE, gsr_data DOUBLE",
+    "scenario_runs": """
+        run_id BIGINT, prob_id STRING, scenario_no BIGINT, start_time TIMESTAMP_NTZ, end_time TIMESTAMP_NTZ,
+        duration STRING""",
+    "merged_traces": """
+        trace_id BIGINT, prob_id BIGINT, scenario_no BIGINT, offset_s DOUBLE, ecg_data DOUBLE, gsr_data DOUBLE,
+        ecg_data_diff DOUBLE, gsr_data_diff DOUBLE, event STRING""",
+    "questionnaires": """
+        response_id BIGINT, prob_id BIGINT,
+        s1m1q8 INT, s2m1q8 INT, s3m1q8 INT, s4m1q8 INT, s5m1q8 INT, s6m1q8 INT, remark STRING""",
+}
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table at `<data_dir>/<name>.parquet`, which may be a file or a folder."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

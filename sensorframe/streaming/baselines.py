@@ -1,0 +1,76 @@
+"""A live drive continues its baseline recording: it starts with that one's last rows, and on its clock."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from sensorframe.functions.codes import BASELINE_SCENARIO
+from sensorframe.functions.frames import aggregate, derive
+from sensorframe.functions.numbers import first_known, last_known, to_tick
+from sensorframe.operators.cleaning import SIGNALS, known_values, timed
+from sensorframe.operators.series import Series, per_series
+from sensorframe.operators.skew import lookup
+from sensorframe.storage import stage
+from sensorframe.streaming import records
+from sensorframe.streaming.stores import AppendTable
+
+BUFFER_ROWS = 3000
+
+
+def baseline_ends(samples: DataFrame) -> DataFrame:
+    """The sessions that are baselines, each with the `last_tick` that it logged."""
+    sessions = aggregate(
+        samples,
+        ["session_id"],
+        scenario_no=first_known("scenario_no", "sample_id"),
+        last_tick=last_known(to_tick("time_s"), "sample_id"),
+    )
+    return sessions.where(f"scenario_no = {BASELINE_SCENARIO}").drop("scenario_no")
+
+
+def baseline_tails(samples: DataFrame, rows: int = BUFFER_ROWS) -> DataFrame:
+    """The last `rows` lines with a time of every baseline, as they were logged."""
+
+    def keep_tail(series: Series) -> DataFrame:
+        place = f"pos - greatest(length - {rows}, 0) AS pos"
+        tick = f"{to_tick('time_s')} AS tick"
+        return series.select("sample_id", "session_id", place, tick, *SIGNALS, "last_tick", "time_s").where("pos >= 0")
+
+    lines = timed(known_values(samples)).select("sample_id", "session_id", "time_s", *SIGNALS)
+    return per_series(lookup(lines, baseline_ends(samples), ["session_id"]), ["session_id"], ["sample_id"], keep_tail)
+
+
+def on_baseline_clock(samples: DataFrame, ends: DataFrame) -> DataFrame:
+    """Give live samples their `tick`, moved on by a `shift` to where their baseline ended, if they have one."""
+    shift = "coalesce(last_tick, 0)"
+    joined = timed(samples).join(ends, "session_id", "left")
+    return derive(joined, seeded="last_tick IS NOT NULL", shift=shift, tick=f"{to_tick('time_s')} + {shift}")
+
+
+@dataclass(frozen=True)
+class ClockShift:
+    """Stores every usable record's tick, and whether a record with a higher tick came before it."""
+
+    folder: str
+    baselines: DataFrame
+
+    @property
+    def output(self) -> AppendTable:
+        """One row per record."""
+        schema = "record_id BIGINT, session_id BIGINT, seeded BOOLEAN, shift BIGINT, tick BIGINT, late BOOLEAN"
+        return AppendTable(f"{self.folder}/live_ticks", schema)
+
+    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
+        """The job, ready to start on a stream of records."""
+        shifted = on_baseline_clock(records.usable(stream), stage(baseline_ends(self.baselines)))
+        ticks = shifted.select("record_id", "session_id", "seeded", "shift", "tick")
+        return [self.output.sink(records.follow_sessions(ticks, _flag_late, self.output.schema, "highest_tick BIGINT"))]
+
+
+def _flag_late(new: pd.DataFrame, memory: tuple | None) -> tuple[pd.DataFrame, tuple]:
+    ticks = new["tick"].to_numpy()
+    highest = np.maximum.accumulate(ticks).clip(min=memory[0] if memory else ticks[0])
+    return new.assign(late=ticks < highest), (int(highest[-1]),)

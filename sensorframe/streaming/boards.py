@@ -1,0 +1,77 @@
+"""Live overviews that are kept by streaming aggregation and upserted as they change."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from sensorframe.functions.frames import aggregate, derive
+from sensorframe.functions.numbers import finite, last_known, positive
+from sensorframe.operators.cleaning import known_values
+from sensorframe.operators.trials import EXPERIMENT
+from sensorframe.streaming.stores import BatchTable
+
+
+@dataclass(frozen=True)
+class SignalBoard:
+    """The raw signals of every session, second by second. No second is ever closed, so late rows always count."""
+
+    folder: str
+
+    @property
+    def output(self) -> BatchTable:
+        """One row per session and second."""
+        schema = """session_id BIGINT, second_no BIGINT, samples BIGINT, min_ecg DOUBLE, max_ecg DOUBLE,
+            mean_gsr DOUBLE, last_slider DOUBLE"""
+        return BatchTable(f"{self.folder}/signal_board", schema, ["session_id", "second_no"])
+
+    def writers(self, samples: DataFrame) -> list[DataStreamWriter]:
+        """The job, ready to start on a stream of raw samples."""
+        seconds = aggregate(
+            derive(known_values(samples).where("time_s IS NOT NULL"), second_no="floor(time_s)"),
+            self.output.keys,
+            samples="count(*)",
+            min_ecg="min(ecg)",
+            max_ecg="max(ecg)",
+            mean_gsr=f"avg({positive('gsr')})",
+            last_slider=last_known("slider_value", "sample_id"),
+        )
+        return [self.output.sink(seconds)]
+
+
+@dataclass(frozen=True)
+class TrialBoard:
+    """The progress and the best report so far of every tuning experiment."""
+
+    folder: str
+
+    @property
+    def output(self) -> BatchTable:
+        """One row per experiment."""
+        schema = """subject_id BIGINT, task STRING, phase STRING, reports BIGINT, trials BIGINT, failed_reports BIGINT,
+            best_eval_loss DOUBLE, best_trial_id BIGINT, best_iteration INT, last_reported_at TIMESTAMP_NTZ"""
+        return BatchTable(f"{self.folder}/trial_board", schema, EXPERIMENT)
+
+    def writers(self, reports: DataFrame) -> list[DataStreamWriter]:
+        """The job, ready to start on a stream of trial reports."""
+        # Streams cannot count distinct values. Each row therefore announces both its report and its trial,
+        # and only the first announcement of either is let through.
+        announcements = reports.selectExpr(
+            *EXPERIMENT,
+            "reported_at",
+            f"struct({finite('eval_loss')} AS loss, report_id, trial_id, iteration) AS result",
+            "stack(2, true, report_id, false, trial_id) AS (is_report, id)",
+        ).dropDuplicates([*EXPERIMENT, "is_report", "id"])
+        best = "min(IF(result.loss IS NULL, NULL, result))"
+        board = aggregate(
+            announcements,
+            EXPERIMENT,
+            reports="count_if(is_report)",
+            trials="count_if(NOT is_report)",
+            failed_reports="count_if(is_report AND result.loss IS NULL)",
+            best_eval_loss=f"{best}.loss",
+            best_trial_id=f"{best}.trial_id",
+            best_iteration=f"{best}.iteration",
+            last_reported_at="max(reported_at)",
+        )
+        return [self.output.sink(board)]

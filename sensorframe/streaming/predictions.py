@@ -1,0 +1,92 @@
+"""Stress predictions for processed samples as they arrive."""
+
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from sensorframe.functions.frames import derive
+from sensorframe.operators.slider import DRIVE
+from sensorframe.storage import stage
+from sensorframe.streaming.buffers import HOP_ROWS
+from sensorframe.streaming.stores import AppendTable
+from sensorframe.training import models, reservoir
+from sensorframe.training.sequences import INPUTS, WARM_UP_ROWS, usable_rows
+
+BUNDLE_SCHEMA = """subject_id BIGINT, session_id BIGINT, scenario_no BIGINT,
+    sample_id ARRAY<BIGINT>, eda_tonic ARRAY<DOUBLE>, eda_phasic ARRAY<DOUBLE>"""
+MEMORY_SCHEMA = "last_sample_id BIGINT, rows_seen BIGINT, state ARRAY<DOUBLE>, open_hop ARRAY<DOUBLE>"
+
+
+@dataclass(frozen=True)
+class LivePredictions:
+    """Runs each subject's newest model along their live drives and reports once per hundred steps.
+
+    `scales` are the facts of `sequences.baseline_scales`. A drive's state is its reservoir state and the
+    predictions of its unfinished hop.
+    """
+
+    folder: str
+    saved_models: DataFrame
+    scales: DataFrame
+
+    @property
+    def output(self) -> AppendTable:
+        """One row per drive and hop."""
+        schema = """subject_id BIGINT, session_id BIGINT, scenario_no BIGINT, hop_no BIGINT, model_id BIGINT,
+            last_sample_id BIGINT, last_prediction DOUBLE, mean_prediction DOUBLE"""
+        return AppendTable(f"{self.folder}/live_predictions", schema)
+
+    def writers(self, features: DataFrame) -> list[DataStreamWriter]:
+        """The job, ready to start on a stream of processed samples."""
+        # A model is far larger than a sample, so it is joined to bundles of a drive's samples, not to each one.
+        subjects = stage(models.flatten(models.newest(self.saved_models)).join(self.scales, "subject_id"))
+        bundles = usable_rows(features).drop("slider").mapInArrow(_bundle, BUNDLE_SCHEMA).join(subjects, "subject_id")
+        inputs = {z: f"transform({name}, v -> (v - {name}_mean) / {name}_std)" for z, name in INPUTS.items()}
+        drives = derive(bundles, **inputs).drop(*INPUTS.values()).groupBy(*DRIVE)
+        schema = self.output.schema
+        hops = drives.applyInPandasWithState(_predict, schema, MEMORY_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        return [self.output.sink(hops)]
+
+
+def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    values = ["sample_id", *INPUTS.values()]
+    for batch in batches:
+        grouped = pa.table(batch).group_by(list(DRIVE), use_threads=False).aggregate([(v, "list") for v in values])
+        yield from grouped.select([*DRIVE, *(f"{v}_list" for v in values)]).rename_columns([*DRIVE, *values]).to_batches()
+
+
+def _predict(key: tuple, parts: Iterable[pd.DataFrame], memory: GroupState) -> Iterator[pd.DataFrame]:
+    bundles = pd.concat(parts)
+    model = bundles.iloc[0].to_dict()
+    last_id, seen, state, open_hop = memory.get if memory.exists else (-(2**63), 0, np.zeros(len(model["bias"])), [])
+
+    ids, places = np.unique(np.concatenate(bundles["sample_id"].tolist()), return_index=True)
+    ids, places = ids[ids > last_id], places[ids > last_id]
+    warm_up, steps_before = max(WARM_UP_ROWS - seen, 0), max(seen - WARM_UP_ROWS, 0)
+    inputs = np.column_stack([np.concatenate(bundles[name].tolist())[places[warm_up:]] for name in INPUTS])
+    predicted = [open_hop]
+    for _, states in reservoir.run(model, inputs, np.array([len(inputs)]), np.array([state])):
+        predicted.append(states[:, 0] @ model["readout"])
+        state = states[-1, 0]
+
+    predictions = np.concatenate(predicted)
+    closed, still_open = np.split(predictions, [len(predictions) // HOP_ROWS * HOP_ROWS])
+    memory.update((int(ids.max(initial=last_id)), seen + len(ids), np.asarray(state).tolist(), still_open.tolist()))
+    if len(closed):
+        hops = closed.reshape(-1, HOP_ROWS)
+        yield pd.DataFrame(
+            {
+                **dict(zip(DRIVE, key, strict=True)),
+                "hop_no": steps_before // HOP_ROWS + 1 + np.arange(len(hops)),
+                "model_id": model["model_id"],
+                "last_sample_id": ids[warm_up + HOP_ROWS - len(open_hop) - 1 :: HOP_ROWS],
+                "last_prediction": hops[:, -1],
+                "mean_prediction": hops.mean(axis=1),
+            }
+        )

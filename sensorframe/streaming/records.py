@@ -1,0 +1,111 @@
+"""Live messages: JSON payloads, delivered at least once, whose `record_id` rises within a session."""
+
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from sensorframe.functions.frames import derive
+from sensorframe.functions.numbers import finite, parse_decimal
+from sensorframe.streaming.stores import BatchTable, for_each_batch
+
+# Per column, its key in live messages and its key in replayed files.
+PAYLOAD_KEYS = {
+    "time_s": ("timestamp", "Time"),
+    "ecg": ("sensor_hr", "ECG"),
+    "gsr": ("sensor_gsr", "GSR"),
+    "slider_value": ("sensor_value", "Slider_value"),
+}
+# A live drive has no logger codes; its samples get these instead.
+LIVE_CODES = ("0 AS error_count", "0L AS scenario_no", "0L AS mode_no", "0L AS subject_id")
+SAMPLE_SCHEMA = """record_id BIGINT, session_id BIGINT, status STRING, time_s DOUBLE, ecg DOUBLE, gsr DOUBLE,
+    slider_value DOUBLE, error_count INT, scenario_no BIGINT, mode_no BIGINT, subject_id BIGINT"""
+STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+# From a session's new records and what it remembers, if anything, to output rows and what to remember next.
+Advance = Callable[[pd.DataFrame, tuple | None], tuple[pd.DataFrame, tuple]]
+
+
+def parse(records: DataFrame) -> DataFrame:
+    """Add the payload's values under their offline names, and a `status` of 'ok', 'no_time' or 'malformed'."""
+    # Spark's parser stops after the first value. Putting the payload first in a list of two exposes anything
+    # behind it. All fields are read as text, so that one bad value does not cost the others.
+    fields = ", ".join(f"`{key}`: STRING" for keys in PAYLOAD_KEYS.values() for key in keys)
+    listed = derive(records, _json=f"from_json('[' || payload || ',{{}}]', 'ARRAY<STRUCT<{fields}>>', {STRICT_JSON})")
+    message = derive(listed, _message="explode(array(IF(array_size(_json) = 2, get(_json, 0), NULL)))")
+    values = {
+        name: f"coalesce({', '.join(finite(parse_decimal(f'_message.`{key}`')) for key in keys)})"
+        for name, keys in PAYLOAD_KEYS.items()
+    }
+    status = "CASE WHEN _message IS NULL THEN 'malformed' WHEN time_s IS NULL THEN 'no_time' ELSE 'ok' END"
+    return derive(derive(message, **values), status=status).drop("_json", "_message")
+
+
+def usable(records: DataFrame) -> DataFrame:
+    """The samples of the records that have a time."""
+    return parse(records).where("status = 'ok'").select("record_id", "session_id", *PAYLOAD_KEYS)
+
+
+def follow_sessions(samples: DataFrame, advance: Advance, output_schema: str, memory_schema: str) -> DataFrame:
+    """Hand each session's new records to `advance` in arrival order, and keep its memory between batches.
+
+    Ids rise within a session, so its highest one is all that is needed to recognise a redelivery, however late.
+    """
+
+    def on_batch(key: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        records, memory = pd.concat(parts).sort_values("record_id").drop_duplicates("record_id"), None
+        if state.exists:
+            records, memory = records[records["record_id"] > state.get[0]], state.get[1:]
+        if len(records):
+            output, memory = advance(records, memory)
+            state.update((int(records["record_id"].iloc[-1]), *memory))
+            if len(output):
+                yield output.assign(session_id=key[0])
+
+    return samples.groupBy("session_id").applyInPandasWithState(
+        on_batch, output_schema, f"last_record_id BIGINT, {memory_schema}", "append", GroupStateTimeout.NoTimeout
+    )
+
+
+@dataclass(frozen=True)
+class RecordIntake:
+    """Stores each record once: usable ones in `samples`, the others with their payload in `quarantine`.
+
+    Ids are remembered for `horizon`. A redelivery bears the time of its first arrival, so a later one is
+    dropped as too old; only a record's first delivery has to reach this job within the horizon.
+    """
+
+    folder: str
+    horizon: str = "1 day"
+
+    @property
+    def samples(self) -> BatchTable:
+        """The usable samples."""
+        return BatchTable(f"{self.folder}/live_samples", SAMPLE_SCHEMA)
+
+    @property
+    def quarantine(self) -> BatchTable:
+        """The other records."""
+        return BatchTable(f"{self.folder}/live_quarantine", f"{SAMPLE_SCHEMA}, payload STRING")
+
+    def writers(self, records: DataFrame) -> list[DataStreamWriter]:
+        """The job, ready to start on a stream of records."""
+        timed = derive(records, received_at="timestamp(received_at)").withWatermark("received_at", self.horizon)
+        parsed = parse(timed.dropDuplicates(["record_id", "received_at"]))
+        rows = parsed.selectExpr("record_id", "session_id", "status", *PAYLOAD_KEYS, *LIVE_CODES, "payload")
+        return [for_each_batch(rows, self._store, f"{self.folder}/intake_progress")]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Every record stored so far, usable or not."""
+        return self.samples.read(spark).unionByName(self.quarantine.read(spark).drop("payload"))
+
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        rows.persist()
+        try:
+            self.samples.write(rows.where("status = 'ok'").drop("payload"), batch_id)
+            self.quarantine.write(rows.where("status != 'ok'"), batch_id)
+        finally:
+            rows.unpersist()

@@ -1,0 +1,61 @@
+"""Tables that streaming jobs write exactly once, on plain Parquet."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from sensorframe import storage
+from sensorframe.functions.frames import aggregate
+
+
+@dataclass(frozen=True)
+class AppendTable:
+    """Rows that never change once written; Spark's file sink keeps the log of complete batches."""
+
+    path: str
+    schema: str
+
+    def sink(self, stream: DataFrame) -> DataStreamWriter:
+        """A writer that appends the stream."""
+        return stream.writeStream.format("parquet").options(path=self.path, checkpointLocation=f"{self.path}_progress")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All rows written so far."""
+        return spark.read.schema(self.schema).parquet(self.path)
+
+
+@dataclass(frozen=True)
+class BatchTable:
+    """A folder per micro-batch; a batch that is repeated after a failure overwrites its own folder.
+
+    With `keys` it is an upsert table in which a key's latest batch wins. A batch then writes only the rows that
+    changed, whatever the size of the table.
+    """
+
+    path: str
+    schema: str
+    keys: Sequence[str] = ()
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one batch."""
+        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+
+    def sink(self, stream: DataFrame) -> DataStreamWriter:
+        """A writer that stores the rows which each batch has added or changed."""
+        return for_each_batch(stream, self.write, f"{self.path}_progress").outputMode("update")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current rows."""
+        storage.make_folder(spark, self.path)
+        versions = spark.read.schema(f"{self.schema}, batch BIGINT").parquet(self.path)
+        if not self.keys:
+            return versions.drop("batch")
+        values = [name for name in versions.columns if name not in (*self.keys, "batch")]
+        return aggregate(versions, self.keys, **{name: f"max_by({name}, batch)" for name in values})
+
+
+def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], progress_dir: str) -> DataStreamWriter:
+    """A writer that hands each batch to `handle`, and notes in `progress_dir` which are done."""
+    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", progress_dir)

@@ -1,0 +1,48 @@
+"""The slider's direction and the held stress label, followed live."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from sensorframe.functions.numbers import scaled_slider
+from sensorframe.operators.slider import DIRECTION_ROWS, DIRECTION_THRESHOLD, TREND_ROWS, TREND_THRESHOLD
+from sensorframe.streaming import records
+from sensorframe.streaming.stores import AppendTable
+
+
+@dataclass(frozen=True)
+class SliderTrend:
+    """Labels every record that has a slider value. A session's state is its last 500 values and its label."""
+
+    folder: str
+
+    @property
+    def output(self) -> AppendTable:
+        """One row per record."""
+        schema = "record_id BIGINT, session_id BIGINT, slider DOUBLE, direction INT, stressed INT"
+        return AppendTable(f"{self.folder}/slider_trend", schema)
+
+    def writers(self, stream: DataFrame) -> list[DataStreamWriter]:
+        """The job, ready to start on a stream of records."""
+        sliders = records.usable(stream).selectExpr("record_id", "session_id", f"{scaled_slider()} AS slider")
+        memory = "recent ARRAY<DOUBLE>, stressed INT"
+        return [self.output.sink(records.follow_sessions(sliders.dropna(), _label, self.output.schema, memory))]
+
+
+def _label(new: pd.DataFrame, memory: tuple | None) -> tuple[pd.DataFrame, tuple]:
+    recent, held = memory or ([], 0)
+    slider = pd.Series(np.r_[recent, new["slider"].to_numpy()])
+    change, trend = slider.diff(DIRECTION_ROWS), slider.diff(TREND_ROWS)
+    # A full memory is one value longer than the trend, so anything shorter still begins with the session's start.
+    if len(recent) <= TREND_ROWS <= len(slider):
+        opening = slider.diff().iloc[: TREND_ROWS + 1]
+        opening.iloc[:2] = opening.iloc[2]
+        trend.iloc[: TREND_ROWS + 1] = opening.rolling(TREND_ROWS).sum()
+    direction = np.sign(change).where(change.abs() > DIRECTION_THRESHOLD, 0).iloc[len(recent) :]
+    switches = (trend > 0).astype(float).where(trend.abs() > TREND_THRESHOLD).iloc[len(recent) :]
+    stressed = switches.ffill().fillna(held).to_numpy("int32")
+    labelled = new.assign(direction=direction.to_numpy("int32"), stressed=stressed)
+    return labelled, (slider.iloc[-TREND_ROWS - 1 :].tolist(), int(stressed[-1]))

@@ -1,0 +1,65 @@
+"""A sample table that follows the landing zone as files arrive and are uploaded again."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+
+from sensorframe.functions.frames import aggregate
+from sensorframe.sources import landing, session_files
+from sensorframe.storage import checkpoint
+from sensorframe.streaming.stores import BatchTable, for_each_batch
+
+
+@dataclass(frozen=True)
+class SampleUpsert:
+    """Loads each upload once and notes it in a ledger; a path's samples are those of its newest upload.
+
+    Replacing a file thus costs that file's rows and rewrites nothing else, and the order of arrival is
+    irrelevant. Read the table through `current_samples`, which leaves out the replaced versions.
+    """
+
+    folder: str
+    scenarios: DataFrame
+
+    @property
+    def ledger(self) -> BatchTable:
+        """Every upload of a session path, with its status."""
+        schema = "file_id BIGINT, path STRING, uploaded_at TIMESTAMP_NTZ, status STRING"
+        return BatchTable(f"{self.folder}/upload_ledger", schema)
+
+    @property
+    def versions(self) -> BatchTable:
+        """The samples of every accepted upload."""
+        return BatchTable(f"{self.folder}/sample_versions", session_files.SAMPLE_SCHEMA)
+
+    @property
+    def quarantine(self) -> BatchTable:
+        """The rejected uploads, whole."""
+        return BatchTable(f"{self.folder}/upload_quarantine", "file_id BIGINT, path STRING, status STRING, content STRING")
+
+    def writers(self, uploads: DataFrame) -> list[DataStreamWriter]:
+        """The job, ready to start on a stream of uploads."""
+        return [for_each_batch(uploads, self._load, f"{self.folder}/upload_progress")]
+
+    def current_samples(self, spark: SparkSession) -> DataFrame:
+        """The samples of each path's newest upload; none if that was rejected."""
+        return self.versions.read(spark).join(landing.latest_uploads(self.ledger.read(spark)), "file_id", "left_semi")
+
+    def overview(self, spark: SparkSession) -> DataFrame:
+        """Per path, its newest upload, the number of uploads and the extent of its stored samples."""
+        extents = aggregate(
+            self.versions.read(spark), ["file_id"], lines="count(*)", first_time_s="min(time_s)", last_time_s="max(time_s)"
+        )
+        paths = landing.latest_uploads(self.ledger.read(spark), "status").join(extents, "file_id", "left")
+        return paths.selectExpr(
+            "path", "file_id", "status", "uploads", "coalesce(lines, 0) AS samples", "first_time_s", "last_time_s"
+        )
+
+    def _load(self, uploads: DataFrame, batch_id: int) -> None:
+        files = landing.session_uploads(uploads.drop("content"), self.scenarios)
+        checked = checkpoint(session_files.check_files(files, uploads))
+        self.versions.write(session_files.read_samples(checked, uploads), batch_id)
+        self.quarantine.write(session_files.rejected(checked, uploads), batch_id)
+        # The ledger comes last: an upload takes effect only once its samples are stored.
+        self.ledger.write(checked, batch_id)

@@ -1,0 +1 @@
+"""Training data, reservoir models, readouts and the search for good configurations."""

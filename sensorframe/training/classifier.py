@@ -1,0 +1,76 @@
+"""One ridge classifier for all participants of the first study, on a few summary features per drive."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+
+from sensorframe.functions import metrics
+from sensorframe.functions.frames import aggregate, derive
+
+DEFAULT_PENALTY = 1.0
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """Weights for the unscaled features, and the penalty with which they were fitted."""
+
+    intercept: float
+    weights: dict[str, float]
+    l2: float
+
+    @property
+    def score(self) -> str:
+        """The model's output as a formula."""
+        return " + ".join([f"{self.intercept!r}D", *(f"{w!r}D * {name}" for name, w in self.weights.items())])
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add `score` and the `predicted` class."""
+        return derive(derive(rows, score=self.score), predicted=metrics.is_stressed("score"))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The model as one row whose fields are the arguments of this class."""
+        weights = ", ".join(f"'{name}', {weight!r}D" for name, weight in self.weights.items())
+        return spark.sql(f"SELECT {self.intercept!r}D AS intercept, map({weights}) AS weights, {self.l2!r}D AS l2")
+
+
+def fit(rows: DataFrame, features: Sequence[str]) -> LinearModel:
+    """Fit `target` on the train split for every penalty and keep the fit with the least error on the eval split.
+
+    One pass gathers the means and covariances; solving for the penalties is then a matter of a few numbers.
+    """
+    columns = [*features, "target"]
+    means = f"array({', '.join(f'avg({name})' for name in columns)})"
+    covariances = f"array({', '.join(f'covar_pop({a}, {b})' for a in columns for b in columns)})"
+    train = aggregate(rows.where("split = 'train'"), [], rows="count(*)", means=means, covariances=covariances).first()
+    if train.rows == 0:
+        return LinearModel(0.0, dict.fromkeys(features, 0.0), DEFAULT_PENALTY)
+
+    # Single precision hides the order in which tasks added up their sums, so reruns give the same model.
+    mean, covariance = (np.float32(values).astype(float) for values in (train.means, train.covariances))
+    covariance = covariance.reshape(len(columns), len(columns))
+    variance = np.diag(covariance)[:-1]
+    candidates = {}
+    for l2 in metrics.PENALTIES:
+        # Penalising each weight by its feature's variance is ridge regression on standardised features.
+        penalty = np.diag(np.where(variance > 0, variance, 1.0)) * l2 / train.rows
+        weights = np.linalg.lstsq(covariance[:-1, :-1] + penalty, covariance[:-1, -1])[0]
+        intercept = float(mean[-1] - weights @ mean[:-1])
+        candidates[l2] = LinearModel(intercept, dict(zip(features, weights.tolist(), strict=True)), l2)
+
+    errors = (f"float(avg(pow({model.score} - target, 2)))" for model in candidates.values())
+    losses = rows.where("split = 'eval'").selectExpr(f"array({', '.join(errors)})").first()[0]
+    return candidates[DEFAULT_PENALTY if None in losses else metrics.PENALTIES[int(np.argmin(losses))]]
+
+
+def split_metrics(predictions: DataFrame) -> DataFrame:
+    """Accuracy and F1 of each split."""
+    outcomes = derive(
+        predictions,
+        samples="1",
+        hits="int(predicted = 1 AND target > 0)",
+        misses="int(predicted = 0 AND target > 0)",
+        false_alarms="int(predicted = 1 AND target <= 0)",
+    )
+    return aggregate(outcomes, ["split"], drives="count(*)", accuracy=metrics.ACCURACY, f1=metrics.F1)

@@ -1,0 +1,216 @@
+"""Running every model over every sequence of its subject, in tasks of bounded size.
+
+A subject's sequences are dealt into packs and their models into bands. One tile, a pack with a band, is one
+group of work, so a subject with a third of all rows or models just has more tiles. States never leave the
+tile unless they are asked for: it returns predictions, sums or scores instead.
+
+A sequence longer than a chunk is cut into pieces that run in parallel. Each piece needs the state in which
+the one before it ends; `Encoding.prepare` finds these states first.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+
+from sensorframe import settings
+from sensorframe.functions.arrow import Record, arrow_schema, records, to_table
+from sensorframe.functions.frames import aggregate, derive
+from sensorframe.operators.skew import Lookup, spread
+from sensorframe.operators.slider import DRIVE
+from sensorframe.storage import observe, stage
+from sensorframe.training import reservoir
+from sensorframe.training.models import MODEL
+
+PIECE = ("session_id", "scenario_no", "piece_no")
+TILE = ("subject_id", "pack", "band")
+ROW_VALUES = ("sample_id", "z_tonic", "z_phasic", "slider", "stressed")
+PIECE_ROWS = 4096
+MODELS_PER_BAND = 32
+# A subject with few models still gets this many bands, to keep a small cluster busy.
+LEAST_BANDS = 4
+STATE_TOLERANCE = 1e-12
+
+
+@dataclass(frozen=True)
+class Run:
+    """One model about to run over the pieces of one pack, inside a task."""
+
+    model: Record
+    pieces: pa.Table
+
+    @property
+    def units(self) -> int:
+        """The size of the model's state."""
+        return len(self.model["bias"])
+
+    @property
+    def lengths(self) -> np.ndarray:
+        """The number of rows in each piece."""
+        return self.per_piece("steps")
+
+    @property
+    def targets(self) -> np.ndarray:
+        """What the model should predict at each row."""
+        return self.per_row("stressed" if self.model["task"] == "classification" else "slider").astype(float)
+
+    def per_piece(self, column: str) -> np.ndarray:
+        """A column that describes the pieces."""
+        return self.pieces[column].to_numpy()
+
+    def per_row(self, column: str) -> np.ndarray:
+        """A column's value for every row, piece after piece."""
+        if column in ROW_VALUES:
+            return self.pieces[column].combine_chunks().flatten().to_numpy()
+        return np.repeat(self.per_piece(column), self.lengths)
+
+    def start_states(self) -> np.ndarray:
+        """The state before each piece: zeros at the beginning of a sequence."""
+        known = {tuple(entry[name] for name in PIECE): entry["state"] for entry in self.model.get("entries") or ()}
+        keys = zip(*(self.per_piece(name).tolist() for name in PIECE), strict=True)
+        return np.array([known.get(key, np.zeros(self.units)) for key in keys])
+
+    def slabs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows and their states by step and piece; see `reservoir.run`."""
+        inputs = np.column_stack([self.per_row("z_tonic"), self.per_row("z_phasic")])
+        return reservoir.run(self.model, inputs, self.lengths, self.start_states())
+
+    def states(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Row numbers and a matrix with the state of each, a slab at a time."""
+        return ((rows.ravel(), states.reshape(-1, self.units)) for rows, states in self.slabs())
+
+    def outputs(self) -> np.ndarray:
+        """Per row, the output of each readout; a model may hold several, one after another."""
+        readouts = self.model["readout"].reshape(-1, self.units).T
+        outputs = np.empty((self.lengths.sum(), readouts.shape[1]))
+        for rows, states in self.states():
+            outputs[rows] = states @ readouts
+        return outputs
+
+    def pooled(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per piece, the sum of its states and its last state."""
+        ends = np.cumsum(self.lengths)
+        sums, lasts = np.zeros((2, len(ends), self.units))
+        for rows, states in self.slabs():
+            pieces = np.searchsorted(ends, rows[0], side="right")
+            sums[pieces] += states.sum(axis=0)
+            lasts[pieces] = states[-1]
+        return sums, lasts
+
+
+Work = Callable[[Run], Mapping[str, Any]]
+
+
+def pack_pieces(dataset: DataFrame) -> DataFrame:
+    """A sequence dataset stored with one row per piece, its values as arrays, ready for repeated passes."""
+    chunk_rows = settings.chunk_rows(dataset.sparkSession)
+    cut = derive(dataset, piece_no=f"IF(steps > {chunk_rows}, step DIV {min(PIECE_ROWS, chunk_rows)}, 0)")
+    pieces = aggregate(
+        cut,
+        [*DRIVE, "split", "piece_no"],
+        first_step="min(step)",
+        steps="count(*)",
+        continues="max(step) + 1 < max(steps)",
+        entries=f"sort_array(collect_list(struct({', '.join(ROW_VALUES)})))",
+    )
+    return stage(pieces.selectExpr("* EXCEPT (entries)", *(f"entries.{name} AS {name}" for name in ROW_VALUES)))
+
+
+@dataclass(frozen=True)
+class Encoding:
+    """Flat models and packed sequences, with the plan for bringing them together."""
+
+    models: DataFrame
+    pieces: DataFrame
+    layout: Lookup
+    most_packs: int
+    most_cuts: int
+    entries: DataFrame | None = None
+
+    @classmethod
+    def prepare(cls, models: DataFrame, pieces: DataFrame) -> Encoding:
+        """Decide each subject's packs and bands, and find the states at the cuts of long sequences."""
+        pack_rows = settings.chunk_rows(pieces.sparkSession)
+        packs = aggregate(pieces, ["subject_id"], packs=f"ceil(sum(steps) / {pack_rows})", cuts="max(piece_no)")
+        bands = f"greatest(ceil(count(*) / {MODELS_PER_BAND}), least(count(*), {LEAST_BANDS}))"
+        sizes, extent = observe(
+            packs.join(aggregate(models, ["subject_id"], bands=bands), "subject_id"),
+            most_packs="coalesce(max(packs), 0)",
+            most_cuts="coalesce(max(cuts), 0)",
+        )
+        layout = Lookup(sizes, ["subject_id"])
+        return cls(models, pieces, layout, **extent.get).with_reservoirs(models)
+
+    def with_readouts(self, models: DataFrame) -> Encoding:
+        """Continue with some of the same reservoirs under new readouts."""
+        return replace(self, models=models)
+
+    def with_reservoirs(self, models: DataFrame) -> Encoding:
+        """Continue with some of the same models under new weights, which moves the states at the cuts.
+
+        Each pass starts every piece where its predecessor ended in the pass before, so after n passes the first
+        n cuts are exact. A reservoir forgets its start within one piece, and then the second pass already
+        confirms all of them; one that does not forget takes more passes and is exact all the same.
+        """
+        encoding = replace(self, models=models, entries=None)
+        for _ in range(self.most_cuts):
+            earlier = encoding.entries
+            ddl = "session_id BIGINT, scenario_no BIGINT, piece_no BIGINT, state ARRAY<DOUBLE>"
+            encoding = replace(encoding, entries=stage(encoding.run(_states_at_cuts, ddl, "continues")))
+            if earlier is not None and _agree(earlier, encoding.entries):
+                break
+        return encoding
+
+    def run(self, work: Work, ddl: str, pieces: str = "true") -> DataFrame:
+        """The columns that `work` returns for each model and pack, behind the model's key.
+
+        `pieces` is a condition that chooses the sequences, for example by their split.
+        """
+        ddl = f"subject_id BIGINT, model_id BIGINT, {ddl}"
+        schema = arrow_schema(ddl)
+
+        def run_tile(pack: pa.Table, band: pa.Table) -> pa.Table:
+            pack = pack.sort_by([(name, "ascending") for name in PIECE])
+            results = [
+                to_table({**{name: model[name] for name in MODEL}, **work(Run(model, pack))}, schema)
+                for model in records(band)
+                if pack.num_rows
+            ]
+            return pa.concat_tables(results) if results else schema.empty_table()
+
+        packs = derive(self._in_packs(self.pieces.where(pieces)), band="explode(sequence(0, bands - 1))")
+        bands = derive(self.layout.attach(self.models), band="pmod(xxhash64(model_id), bands)")
+        bands = derive(bands, pack="explode(sequence(0, packs - 1))")
+        if self.entries is not None:
+            states = f"collect_list(struct({', '.join(PIECE)}, state))"
+            entries = aggregate(self._in_packs(self.entries), [*MODEL, "pack"], entries=states)
+            bands = bands.join(entries.hint("merge"), [*MODEL, "pack"], "left")
+        return _by_tile(packs).cogroup(_by_tile(bands)).applyInArrow(run_tile, ddl)
+
+    def _in_packs(self, rows: DataFrame) -> DataFrame:
+        return derive(self.layout.attach(rows), pack="pmod(hash(session_id, scenario_no) + piece_no, packs)")
+
+
+def in_splits(splits: Sequence[str]) -> str:
+    """The condition that chooses the pieces of these splits."""
+    return f"split IN ({', '.join(map(repr, splits))})"
+
+
+def _by_tile(rows: DataFrame) -> GroupedData:
+    return spread(rows.drop("packs", "cuts", "bands"), *TILE).groupBy(*TILE)
+
+
+def _states_at_cuts(run: Run) -> Mapping[str, Any]:
+    keys = {name: run.per_piece(name) for name in PIECE}
+    return {**keys, "piece_no": keys["piece_no"] + 1, "state": run.pooled()[1]}
+
+
+def _agree(earlier: DataFrame, later: DataFrame) -> bool:
+    both = earlier.withColumnRenamed("state", "before").join(later, [*MODEL, *PIECE])
+    moved = f"zip_with(before, state, (a, b) -> a != b AND abs(a - b) > {STATE_TOLERANCE})"
+    return both.where(f"array_contains({moved}, true)").isEmpty()

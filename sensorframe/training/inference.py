@@ -1,0 +1,94 @@
+"""What models make of sequences: states, pooled features, predictions and scores."""
+
+from collections.abc import Mapping, Sequence
+from typing import Any
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from sensorframe.functions import metrics
+from sensorframe.functions.codes import SPLITS
+from sensorframe.functions.frames import aggregate
+from sensorframe.training.encoding import PIECE, Encoding, Run, in_splits
+from sensorframe.training.models import MODEL
+
+
+def states(encoding: Encoding) -> DataFrame:
+    """Every sample's reservoir state."""
+
+    def work(run: Run) -> Mapping[str, Any]:
+        matrix = np.empty((run.lengths.sum(), run.units))
+        for rows, slab in run.states():
+            matrix[rows] = slab
+        steps = run.per_row("first_step") + np.concatenate([np.arange(length) for length in run.lengths])
+        return {**{name: run.per_row(name) for name in ("sample_id", "session_id")}, "step": steps, "state": matrix}
+
+    return encoding.run(work, "sample_id BIGINT, session_id BIGINT, step BIGINT, state ARRAY<DOUBLE>")
+
+
+def pooled_states(encoding: Encoding) -> DataFrame:
+    """Per model, sequence and unit, the mean, the sum and the last of the unit's states."""
+
+    def work(run: Run) -> Mapping[str, Any]:
+        sums, lasts = run.pooled()
+        return {**{name: run.per_piece(name) for name in (*PIECE, "steps")}, "sums": sums, "lasts": lasts}
+
+    ddl = "session_id BIGINT, scenario_no BIGINT, piece_no BIGINT, steps BIGINT, sums ARRAY<DOUBLE>, lasts ARRAY<DOUBLE>"
+    units = encoding.run(work, ddl).selectExpr(
+        "model_id", *PIECE, "steps", "posexplode(arrays_zip(sums, lasts)) AS (unit, pooled)"
+    )
+    return aggregate(
+        units,
+        ["model_id", "session_id", "scenario_no", "unit"],
+        steps="sum(steps)",
+        state_mean="sum(pooled.sums) / sum(steps)",
+        state_sum="sum(pooled.sums)",
+        state_last="max_by(pooled.lasts, piece_no)",
+    )
+
+
+def predictions(encoding: Encoding) -> DataFrame:
+    """Every sample's prediction and class under the model's readout, next to its target."""
+
+    def work(run: Run) -> Mapping[str, Any]:
+        rows = {name: run.per_row(name) for name in ("sample_id", "split")}
+        return {**rows, "prediction": run.outputs()[:, 0], "target": run.targets}
+
+    predicted = encoding.run(work, "sample_id BIGINT, split STRING, prediction DOUBLE, target DOUBLE")
+    predicted_class = f"{metrics.is_stressed('prediction')} AS predicted_class"
+    return predicted.selectExpr("subject_id", "sample_id", "model_id", "split", "prediction", predicted_class, "target")
+
+
+def scores(encoding: Encoding, splits: Sequence[str] = SPLITS) -> DataFrame:
+    """Accuracy, squared error, cross-entropy and F1 per model, split and `candidate`, the number of its readout."""
+
+    def work(run: Run) -> Mapping[str, Any]:
+        output, target = run.outputs(), run.targets[:, None]
+        alarm, stressed = output > metrics.DECISION_THRESHOLD, target > metrics.DECISION_THRESHOLD
+        terms = {
+            "samples": np.ones(output.shape, dtype=bool),
+            "hits": alarm & stressed,
+            "misses": ~alarm & stressed,
+            "false_alarms": alarm & ~stressed,
+            "squared_error": (output - target) ** 2,
+            "log_loss": np.logaddexp(0, output) - output * target,
+        }
+        starts, candidates = np.cumsum(run.lengths) - run.lengths, output.shape[1]
+        return {
+            "task": run.model["task"],
+            "split": np.repeat(run.per_piece("split"), candidates),
+            "candidate": np.tile(np.arange(candidates), len(starts)),
+            **{name: np.add.reduceat(term, starts).ravel() for name, term in terms.items()},
+        }
+
+    ddl = """task STRING, split STRING, candidate INT, samples BIGINT, hits BIGINT, misses BIGINT,
+        false_alarms BIGINT, squared_error DOUBLE, log_loss DOUBLE"""
+    return aggregate(
+        encoding.run(work, ddl, in_splits(splits)),
+        [*MODEL, "task", "split", "candidate"],
+        **{name: f"sum({name})" for name in ("samples", "hits", "misses", "false_alarms")},
+        accuracy=metrics.ACCURACY,
+        mse=metrics.MEAN_SQUARED_ERROR,
+        bce=metrics.CROSS_ENTROPY,
+        f1=metrics.F1,
+    )

@@ -1,0 +1,111 @@
+"""Reservoir models as table rows.
+
+Stored models have the arrays of structs `units` and `links`. For computing they are `flatten`ed into one plain
+array per field, with everything unusable taken out.
+"""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from sensorframe.functions.arrow import Record, arrow_schema, records
+from sensorframe.functions.frames import aggregate, derive
+from sensorframe.functions.numbers import finite, is_finite
+from sensorframe.operators.skew import spread
+from sensorframe.training.reservoir import link_matrix, spectral_radius
+
+MODEL = ("subject_id", "model_id")
+UNIT_FIELDS = ("w_tonic", "w_phasic", "bias", "readout")
+LINK_FIELDS = ("src", "dst", "weight")
+UNIT_ARRAYS = ", ".join(f"{name} ARRAY<DOUBLE>" for name in UNIT_FIELDS)
+LINK_ARRAYS = "src ARRAY<INT>, dst ARRAY<INT>, weight ARRAY<DOUBLE>"
+HAS_UNITS = "(array_size(units) > 0) IS TRUE"
+LINKS_PER_UNIT = 10
+
+
+def flatten(stored: DataFrame) -> DataFrame:
+    """The models that have units. Unknown weights count as 0, and links that lead nowhere are dropped."""
+    ends = " AND ".join(f"link.{end} BETWEEN 0 AND size(units) - 1" for end in ("src", "dst"))
+    links = f"filter(coalesce(links, array()), link -> {ends} AND {is_finite('link.weight')})"
+    return derive(stored.where(HAS_UNITS), links=links).selectExpr(
+        "* EXCEPT (units, links)",
+        *(f"transform(units.{name}, w -> coalesce({finite('w')}, 0)) AS {name}" for name in UNIT_FIELDS),
+        *(f"links.{name} AS {name}" for name in LINK_FIELDS),
+    )
+
+
+def to_stored(flat: DataFrame) -> DataFrame:
+    """Flat models in the form in which they are saved."""
+    return flat.selectExpr(
+        f"* EXCEPT ({', '.join([*UNIT_FIELDS, *LINK_FIELDS])})",
+        f"arrays_zip({', '.join(UNIT_FIELDS)}) AS units",
+        f"arrays_zip({', '.join(LINK_FIELDS)}) AS links",
+    )
+
+
+def newest(stored: DataFrame) -> DataFrame:
+    """Each subject's latest model that has units."""
+    latest = aggregate(stored.where(HAS_UNITS), ["subject_id"], model_id="max(model_id)")
+    return stored.join(latest, list(MODEL), "left_semi")
+
+
+def with_random_weights(trials: DataFrame) -> DataFrame:
+    """Flat models for rows with settings and a `seed`; their recurrent weights have the spectral radius `rho`.
+
+    The initializer 'ring' links each unit to the next. Any other gives each unit ten sources at random.
+    """
+
+    def draw(trial: Record) -> Record:
+        random, units = np.random.default_rng(trial["seed"] % 2**64), trial["hidden_size"]
+        w_tonic, w_phasic, bias = trial["input_scaling"] * random.uniform(-1, 1, (3, units))
+        if trial["initializer"] == "ring":
+            dst = np.arange(units)
+            src, weight = np.roll(dst, 1), np.ones(units)
+        else:
+            fan_in = min(LINKS_PER_UNIT, units)
+            dst = np.repeat(np.arange(units), fan_in)
+            src = np.concatenate([random.choice(units, fan_in, replace=False) for _ in range(units)])
+            weight = random.uniform(-1, 1, len(dst))
+            weight /= spectral_radius(link_matrix(units, src, dst, weight))
+        arrays = (w_tonic, w_phasic, bias, np.zeros(units), src, dst, trial["rho"] * weight)
+        return dict(zip([*UNIT_FIELDS, *LINK_FIELDS], arrays, strict=True))
+
+    return _per_model(trials, draw, f"{UNIT_ARRAYS}, {LINK_ARRAYS}")
+
+
+def rescale(flat: DataFrame, target_radius: float = 0.9) -> DataFrame:
+    """Change the links so that one leaky step has the target spectral radius; `radius` is what it was before.
+
+    Models whose radius is 0 cannot be scaled; they keep their links and get no `factor`.
+    """
+
+    def scale(model: Record) -> Record:
+        leakage, units = model["leakage"], len(model["bias"])
+        links = link_matrix(units, model["src"], model["dst"], model["weight"])
+        retained = (1 - leakage) * np.eye(units)
+        step = retained + leakage * links
+        radius = spectral_radius(step)
+        factor = target_radius / radius if radius else None
+        if factor:
+            links = (factor * step - retained) / leakage
+        src, dst = np.nonzero(links)
+        return {"radius": radius, "factor": factor, "src": src, "dst": dst, "weight": links[src, dst]}
+
+    return _per_model(flat.where("leakage > 0 AND leakage <= 1"), scale, f"radius DOUBLE, factor DOUBLE, {LINK_ARRAYS}")
+
+
+def _per_model(models: DataFrame, calculate: Callable[[Record], Record], ddl: str) -> DataFrame:
+    """Add or replace the columns that `calculate` makes of each model."""
+    added = arrow_schema(ddl)
+    kept = StructType([field for field in models.schema if field.name not in added.names])
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, model in enumerate(records(batch)):
+                new = pa.RecordBatch.from_pylist([calculate(model)], schema=added)
+                yield pa.record_batch([*batch.select(kept.names).slice(row, 1), *new], names=kept.names + added.names)
+
+    return spread(models, *MODEL).mapInArrow(extend, StructType([*kept, *StructType.fromDDL(ddl)]))

@@ -1,0 +1,82 @@
+"""Intrinsic plasticity: tune each unit's gain and bias until its output is close to a normal distribution.
+
+The rule of Schrauwen et al. (2008) nudges both after every sample, which only one machine can do. Here each
+epoch sums the rule's terms over all training rows in parallel and then steps towards the point at which its
+nudges cancel out, so the result does not depend on how the rows are divided.
+"""
+
+from collections.abc import Mapping
+from functools import reduce
+from typing import Any
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from sensorframe.functions.frames import aggregate, derive
+from sensorframe.storage import checkpoint, stage
+from sensorframe.training.encoding import Encoding, Run
+from sensorframe.training.models import MODEL
+
+# One epoch at most halves or doubles a gain. Gains stop short of the radius at which a reservoir no longer forgets.
+LARGEST_STEP = 2
+LARGEST_RADIUS = 0.99
+SATURATION = 1 - 1e-9
+TERMS = ("net", "net_squared", "push", "push_net")
+
+
+def tune(encoding: Encoding) -> Encoding:
+    """Adapt every model for its `ip_epochs`, towards outputs with mean 0 and deviation `ip_sigma`."""
+    untuned, finished = encoding.models, []
+    epochs = aggregate(untuned, [], epochs="coalesce(max(ip_epochs), 0)").first().epochs
+    for epoch in range(1, epochs + 1):
+        tuned = _apply(untuned, checkpoint(_next_tuning(encoding)))
+        finished.append(tuned.where(f"greatest(ip_epochs, 1) = {epoch}"))
+        if epoch < epochs:
+            encoding = encoding.with_reservoirs(tuned.where(f"ip_epochs > {epoch}"))
+    return encoding.with_reservoirs(stage(reduce(DataFrame.union, finished).drop("gain"))) if finished else encoding
+
+
+def _sum_terms(run: Run) -> Mapping[str, Any]:
+    """Per unit, sums of its net input and of the `push` with which the rule would lower its bias."""
+    model, sums = run.model, np.zeros((len(TERMS), run.units))
+    ends, latest = np.cumsum(run.lengths), run.start_states()
+    for rows, states in run.slabs():
+        pieces = np.searchsorted(ends, rows[0], side="right")
+        before = np.concatenate([latest[pieces][None], states[:-1]])
+        output = (before + (states - before) / model["leakage"]).clip(-SATURATION, SATURATION).reshape(-1, run.units)
+        net, push = np.arctanh(output), output * (2 + (1 - output * output) / model["ip_sigma"] ** 2)
+        sums += [net.sum(axis=0), np.einsum("ru,ru->u", net, net), push.sum(axis=0), np.einsum("ru,ru->u", push, net)]
+        latest[pieces] = states[-1]
+    unit = {"unit": np.arange(run.units), "gain": model.get("gain", 1.0), "bias": model["bias"], "rho": model["rho"]}
+    return {**unit, "samples": int(ends[-1]), **dict(zip(TERMS, sums, strict=True))}
+
+
+def _next_tuning(encoding: Encoding) -> DataFrame:
+    """Each model's `gain` and `new_bias` arrays. At rest, push has mean 0 and covariance 1 with the net input."""
+    ddl = f"unit INT, gain DOUBLE, bias DOUBLE, rho DOUBLE, samples BIGINT, {', '.join(f'{t} DOUBLE' for t in TERMS)}"
+    means = aggregate(
+        encoding.run(_sum_terms, ddl, "split = 'train'"),
+        [*MODEL, "unit", "gain", "bias", "rho"],
+        **{term: f"sum({term}) / sum(samples)" for term in TERMS},
+    )
+    covariance = "greatest(push_net - push * net, 1e-9)"
+    step = f"least(greatest(1 / sqrt({covariance}), 1 / {LARGEST_STEP}), {LARGEST_STEP})"
+    shift = f"-push * (net_squared - net * net) / {covariance}"
+    stepped = derive(
+        means,
+        step=f"least({step}, try_divide({LARGEST_RADIUS}D, rho * gain))",
+        centre=f"net + greatest(least({shift}, abs(net)), -abs(net))",
+    )
+    units = "sort_array(collect_list(struct(unit, gain * step AS gain, centre + step * (bias - net) AS bias)))"
+    return aggregate(stepped, MODEL, units=units).selectExpr(*MODEL, "units.gain AS gain", "units.bias AS new_bias")
+
+
+def _apply(untuned: DataFrame, tuning: DataFrame) -> DataFrame:
+    """Fold the gains into the weights that lead to each unit, so that a tuned model is stored like any other."""
+    return derive(
+        untuned.join(tuning, list(MODEL)),
+        w_tonic="zip_with(w_tonic, gain, (w, g) -> w * g)",
+        w_phasic="zip_with(w_phasic, gain, (w, g) -> w * g)",
+        weight="zip_with(weight, dst, (w, unit) -> w * gain[unit])",
+        bias="new_bias",
+    ).drop("new_bias")

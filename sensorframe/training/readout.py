@@ -1,0 +1,139 @@
+"""Ridge readouts from normal equations that are summed across the cluster.
+
+One pass over the training rows serves every penalty and class weight, and one more scores all of them.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from sensorframe.functions.arrow import arrow_schema, records, to_table
+from sensorframe.functions.frames import aggregate, derive
+from sensorframe.functions.metrics import PENALTIES
+from sensorframe.operators.skew import spread
+from sensorframe.storage import checkpoint, stage
+from sensorframe.training import inference
+from sensorframe.training.encoding import Encoding, Run
+from sensorframe.training.models import MODEL
+
+# Partial sums of one model that a task adds up; more are reduced level by level.
+FAN_IN = 32
+PARTIAL_SUMS = "part BIGINT, units INT, samples BIGINT, sums ARRAY<DOUBLE>"
+
+
+def normal_equations(encoding: Encoding) -> DataFrame:
+    """Per model and pair of units, the training sum of state times state, and on the diagonal state times target."""
+
+    def unpack(samples: int, products: np.ndarray) -> Mapping[str, Any]:
+        i, j = np.triu_indices(products.shape[1] - 1)
+        moment = np.ma.masked_where(i != j, products[0, i, -1])
+        return {"unit_i": i, "unit_j": j, "samples": samples, "gram": products[0, i, j], "moment": moment}
+
+    return _from_products(encoding, unpack, "unit_i INT, unit_j INT, samples BIGINT, gram DOUBLE, moment DOUBLE")
+
+
+def fit(encoding: Encoding, penalties: Sequence[float], stress_weights: Sequence[float] = (1,)) -> Encoding:
+    """The models that have training rows, each with one readout per class weight and, within that, per penalty."""
+    weighted = any(weight != 1 for weight in stress_weights)
+
+    def solve(samples: int, products: np.ndarray) -> Mapping[str, Any]:
+        readouts = []
+        for weight in stress_weights:
+            total = np.nan_to_num(products[0] + (weight - 1) * products[-1], posinf=0, neginf=0)
+            strengths, directions = np.linalg.eigh(total[:-1, :-1], UPLO="U")
+            pull = total[:-1, -1] @ directions
+            readouts += [directions @ (pull / (strengths.clip(0) + l2)) for l2 in penalties]
+        return {"readout": np.concatenate(readouts)[None]}
+
+    readouts = _from_products(encoding, solve, "readout ARRAY<DOUBLE>", weighted)
+    return encoding.with_readouts(stage(encoding.models.drop("readout").join(readouts.hint("merge"), list(MODEL))))
+
+
+def fit_and_choose(encoding: Encoding, splits: Sequence[str] = ("train", "eval")) -> tuple[DataFrame, DataFrame]:
+    """Try every penalty. Returns the metrics per model and `l2`, and the flat models with their `chosen` readout.
+
+    The choice goes to the lowest `criterion` on the eval split: cross-entropy for classification, otherwise
+    squared error. Models without train or eval rows are left out.
+    """
+    fitted = fit(encoding, PENALTIES)
+    per_split = {
+        f"{split}_{name}": f"max(IF(split = '{split}', {column}, NULL))"
+        for name, column in (("loss", "mse"), ("accuracy", "accuracy"))
+        for split in splits
+    }
+    criterion = "max(IF(split = 'eval', IF(task = 'classification', bce, mse), NULL))"
+    tried = aggregate(inference.scores(fitted, splits), [*MODEL, "candidate"], criterion=criterion, **per_split)
+    ranked = checkpoint(
+        derive(
+            tried.where("criterion IS NOT NULL"),
+            l2=f"array({', '.join(f'{l2}D' for l2 in PENALTIES)})[candidate]",
+            chosen=f"row_number() OVER (PARTITION BY {', '.join(MODEL)} ORDER BY criterion, candidate) = 1",
+        )
+    )
+    winners = fitted.models.join(ranked.where("chosen"), list(MODEL))
+    return ranked, derive(winners, readout="slice(readout, candidate * size(bias) + 1, size(bias))")
+
+
+def weigh_classes(encoding: Encoding, stress_weights: Sequence[int], l2: float = 1.0) -> DataFrame:
+    """Per model and weight of the stressed rows, the eval split's error, hits, misses and false alarms."""
+    return inference.scores(fit(encoding, [l2], stress_weights), ["eval"]).selectExpr(
+        "model_id",
+        f"array({', '.join(map(str, stress_weights))})[candidate] AS stress_weight",
+        "mse AS eval_mse",
+        "hits",
+        "misses",
+        "false_alarms",
+    )
+
+
+def _from_products(
+    encoding: Encoding, finish: Callable[[int, np.ndarray], Mapping[str, Any]], ddl: str, weighted: bool = False
+) -> DataFrame:
+    """Call `finish` once per model with its number of training rows and their summed products.
+
+    The products are upper triangles of [states, target] times itself: one over all rows and, if `weighted`, a
+    second over the stressed rows.
+    """
+
+    def multiply(run: Run) -> Mapping[str, Any]:
+        targets, stressed = run.targets, run.per_row("stressed") == 1
+        products = np.zeros((1 + weighted, run.units + 1, run.units + 1))
+        for rows, states in run.states():
+            design = np.column_stack([states, targets[rows]])
+            products[0] += design.T @ design
+            if weighted:
+                design = design[stressed[rows]]
+                products[1] += design.T @ design
+        sums = products[:, *np.triu_indices(run.units + 1)].reshape(1, -1)
+        return {"part": run.model["pack"], "units": run.units, "samples": len(targets), "sums": sums}
+
+    def complete(total: Mapping[str, Any]) -> Mapping[str, Any]:
+        size = total["units"] + 1
+        products = np.zeros((1 + weighted, size, size))
+        products[:, *np.triu_indices(size)] = total["sums"].reshape(1 + weighted, -1)
+        return finish(total["samples"], products)
+
+    parts, most_parts = encoding.run(multiply, PARTIAL_SUMS, "split = 'train'"), encoding.most_packs
+    while most_parts > FAN_IN:
+        parts = _add_up(derive(parts, part=f"part DIV {FAN_IN}"), [*MODEL, "part"], dict, PARTIAL_SUMS)
+        most_parts = -(-most_parts // FAN_IN)
+    return _add_up(parts, MODEL, complete, ddl)
+
+
+def _add_up(
+    parts: DataFrame, keys: Sequence[str], finish: Callable[[Mapping[str, Any]], Mapping[str, Any]], ddl: str
+) -> DataFrame:
+    ddl = f"subject_id BIGINT, model_id BIGINT, {ddl}"
+    schema = arrow_schema(ddl)
+
+    def add(group: pa.Table) -> pa.Table:
+        # A fixed order makes the rounding, and so the readout, the same on every run.
+        addends = sorted(records(group), key=lambda part: (part["samples"], part["sums"][0]))
+        sums, samples = (sum(part[name] for part in addends) for name in ("sums", "samples"))
+        result = finish({**addends[0], "samples": samples, "sums": sums[None]})
+        return to_table({**{name: addends[0][name] for name in MODEL}, **result}, schema)
+
+    return spread(parts, *keys).groupBy(*keys).applyInArrow(add, ddl)

@@ -1,0 +1,62 @@
+"""The leaky echo-state recurrence. Each state depends on the one before, which no SQL window can express."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+
+from sensorframe.functions.arrow import Record
+
+# States are handed on in slabs of about this many rows, so that a long sequence never has all of its in memory.
+SLAB_ROWS = 2048
+
+
+def link_matrix(units: int, src: np.ndarray, dst: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """The recurrent weights with a row per source and a column per destination; repeated links add up."""
+    matrix = np.zeros((units, units))
+    np.add.at(matrix, (src, dst), weight)
+    return matrix
+
+
+def spectral_radius(matrix: np.ndarray) -> float:
+    """The largest absolute eigenvalue."""
+    return float(np.abs(np.linalg.eigvals(matrix)).max())
+
+
+def run(
+    model: Record, inputs: np.ndarray, lengths: np.ndarray, start: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Drive a model with several sequences at once, each from its own `start` state.
+
+    `inputs` holds the sequences one below another. Every slab is a pair: rows of `inputs` arranged as steps by
+    sequences, and the states after those rows as steps by sequences by units.
+    """
+    input_weights = np.stack([model["w_tonic"], model["w_phasic"]])
+    feedback, leakage = _feedback(model), model["leakage"]
+    longest_first = np.argsort(-lengths, kind="stable")
+    firsts, lengths, state = (np.cumsum(lengths) - lengths)[longest_first], lengths[longest_first], start[longest_first]
+    step = 0
+    while running := np.count_nonzero(lengths > step):
+        stop = min(lengths[running - 1], step + max(SLAB_ROWS // running, 2))
+        rows = np.arange(step, stop)[:, None] + firsts[:running]
+        states, state = inputs[rows] @ input_weights + model["bias"], state[:running]
+        for current in states:
+            current += feedback(state)
+            np.tanh(current, out=current)
+            current -= state
+            current *= leakage
+            current += state
+            state = current
+        yield rows, states
+        step = stop
+
+
+def _feedback(model: Record) -> Callable[[np.ndarray], np.ndarray]:
+    """What the units receive from a batch of states. Large, thinly linked reservoirs skip the zeros."""
+    units = len(model["bias"])
+    matrix = link_matrix(units, model["src"], model["dst"], model["weight"])
+    fan_in = int(np.count_nonzero(matrix, axis=0).max())
+    if units < 80 + 16 * fan_in:
+        return lambda state: state @ matrix
+    sources = np.argsort(matrix == 0, axis=0, kind="stable")[:fan_in]
+    weights = np.take_along_axis(matrix, sources, axis=0)
+    return lambda state: np.einsum("ku,kus->us", weights, np.ascontiguousarray(state.T).take(sources, axis=0)).T

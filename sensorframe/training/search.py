@@ -1,0 +1,64 @@
+"""Random search: drawing configurations, and training one model for each."""
+
+from pyspark.sql import DataFrame
+
+from sensorframe.functions.codes import SPLITS
+from sensorframe.functions.frames import aggregate, derive
+from sensorframe.storage import stage
+from sensorframe.training import models, plasticity, readout
+from sensorframe.training.encoding import Encoding
+
+TASKS = ("regression", "classification")
+METHODS = ("ridge", "ip")
+# Within one subject and phase, a model's id stands for its trial and task.
+MODEL_OF_TRIAL = f"{len(TASKS)}L * trial_no + array_position(array{TASKS}, task) - 1"
+TRIAL_OF_MODEL = f"int(model_id DIV {len(TASKS)})"
+
+# The values that a trial chooses from, with their column types, and the range of the plasticity's target deviation.
+SEARCH_SPACE = {
+    "hidden_size": ("INT", (100, 200, 300, 400, 500, 700)),
+    "rho": ("DOUBLE", (0.1, 0.3, 0.5, 0.7, 0.9)),
+    "input_scaling": ("DOUBLE", (0.1, 0.3, 0.5, 0.7, 0.9)),
+    "leakage": ("DOUBLE", (0.1, 0.3, 0.5, 0.7, 0.8, 0.9)),
+    "initializer": ("STRING", ("uniform", "ring")),
+    "ip_epochs": ("INT", (3, 5, 10, 12)),
+}
+IP_SIGMA_RANGE = (0.1, 0.99)
+
+
+def draw_trials(subjects: DataFrame, trials: int, seed: int = 0) -> DataFrame:
+    """`trials` configurations for each row with a `subject_id`.
+
+    Every draw is a hash of seed, subject, trial and setting, so it depends on no other subject and no partitioning.
+    """
+
+    def draw(name: str, outcomes: int) -> str:
+        return f"int(pmod(xxhash64({seed}L, subject_id, trial_no, '{name}'), {outcomes}))"
+
+    choices = {
+        name: f"CAST(array{values}[{draw(name, len(values))}] AS {kind})" for name, (kind, values) in SEARCH_SPACE.items()
+    }
+    lowest, highest = IP_SIGMA_RANGE
+    sigma = f"{lowest}D + {highest - lowest}D * {draw('ip_sigma', 2**30)} / {2**30}"
+    return derive(derive(subjects, trial_no=f"explode(sequence(1, {trials}))"), **choices, ip_sigma=sigma)
+
+
+def trainable_subjects(pieces: DataFrame) -> DataFrame:
+    """The subjects that have both train and eval sequences."""
+    splits = aggregate(pieces, ["subject_id"], trainable="any(split = 'train') AND any(split = 'eval')")
+    return splits.where("trainable").select("subject_id")
+
+
+def train(trials: DataFrame, pieces: DataFrame, method: str = "ridge", seed: int = 0) -> Encoding:
+    """One trained model per row of `trials`, which has a subject, task, phase, `trial_no` and the settings.
+
+    The models keep those columns and gain their `l2` and their loss and accuracy on each split.
+    """
+    if method not in METHODS:
+        raise ValueError(f"The method must be one of {METHODS}, not {method!r}.")
+    identified = derive(trials, model_id=MODEL_OF_TRIAL, seed=f"xxhash64({seed}L, subject_id, task, phase, trial_no)")
+    encoding = Encoding.prepare(stage(models.with_random_weights(identified)), pieces)
+    if method == "ip":
+        encoding = plasticity.tune(encoding)
+    _, trained = readout.fit_and_choose(encoding, SPLITS)
+    return encoding.with_readouts(trained.drop("seed", "candidate", "criterion", "chosen"))

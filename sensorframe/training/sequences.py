@@ -1,0 +1,81 @@
+"""Training sequences of the main study: one per drive, with skin features as input and the slider as target."""
+
+from pyspark.sql import DataFrame
+
+from sensorframe.functions.codes import BASELINE_SCENARIO, IS_COLLECTION, MAIN_STUDY_SPLITS, name_of
+from sensorframe.functions.frames import aggregate
+from sensorframe.functions.numbers import finite, is_finite, scaled_slider
+from sensorframe.operators.series import Series, per_series
+from sensorframe.operators.skew import Lookup
+from sensorframe.operators.slider import DRIVE, with_stress_label
+from sensorframe.operators.windows import drop_first, standardisation
+
+# The first half second of a recording is left out, while its filters settle.
+WARM_UP_ROWS = 50
+INPUTS = {"z_tonic": "eda_tonic", "z_phasic": "eda_phasic"}
+RESTING_SIGNALS = ("eda_tonic", "eda_phasic", "eda_clean", "ecg_clean", "ecg_rate")
+
+
+def usable_rows(features: DataFrame, scenarios: str = IS_COLLECTION) -> DataFrame:
+    """The rows of the chosen scenarios that have both inputs and the slider."""
+    usable = features.where(f"{scenarios} AND {is_finite('slider_value', *INPUTS.values())}")
+    return usable.selectExpr("sample_id", *DRIVE, *INPUTS.values(), f"{scaled_slider()} AS slider")
+
+
+def resting_statistics(features: DataFrame) -> DataFrame:
+    """Per subject and signal, mean and population deviation over their baseline recordings."""
+    baselines = features.where(f"scenario_no = {BASELINE_SCENARIO}")
+    rows = baselines.selectExpr("sample_id", *DRIVE, *(f"{finite(name)} AS {name}" for name in RESTING_SIGNALS))
+    settled = drop_first(rows, DRIVE, ["sample_id"], WARM_UP_ROWS)
+    values = settled.unpivot("subject_id", list(RESTING_SIGNALS), "signal", "value")
+    return aggregate(values, ["subject_id", "signal"], samples="count(value)", mean="avg(value)", std="stddev_pop(value)")
+
+
+def baseline_scales(features: DataFrame) -> Lookup:
+    """Mean and deviation of both inputs at rest, for the subjects in whose baseline both vary."""
+    baselines = usable_rows(features, f"scenario_no = {BASELINE_SCENARIO}")
+    scales = aggregate(
+        drop_first(baselines, DRIVE, ["sample_id"], WARM_UP_ROWS),
+        ["subject_id"],
+        **{f"{name}_mean": f"avg({name})" for name in INPUTS.values()},
+        **{f"{name}_std": f"stddev_pop({name})" for name in INPUTS.values()},
+        varies=" AND ".join(f"min({name}) < max({name})" for name in INPUTS.values()),
+    )
+    return Lookup(scales.where("varies").drop("varies"), ["subject_id"])
+
+
+def standardised_inputs() -> list[str]:
+    """The model inputs of rows to which `baseline_scales` are attached."""
+    return [f"({name} - {name}_mean) / {name}_std AS {z_name}" for z_name, name in INPUTS.items()]
+
+
+def subjects_without_baseline(features: DataFrame, scales: Lookup) -> DataFrame:
+    """The subjects whose drives cannot be standardised against a baseline."""
+    return scales.attach(features.select("subject_id").distinct(), "left_anti")
+
+
+def baseline_dataset(features: DataFrame, scales: Lookup | None = None) -> DataFrame:
+    """The collection drives, standardised against the subject's baseline, with both targets and their `split`.
+
+    `step` counts a sequence's rows from 0, and `steps` is their number.
+    """
+
+    def label(series: Series) -> DataFrame:
+        steps = (f"pos - {WARM_UP_ROWS} AS step", f"length - {WARM_UP_ROWS} AS steps")
+        return with_stress_label(series).select(*drives.columns, "stressed", *steps).where("step >= 0")
+
+    drives = usable_rows(features)
+    scaled = (scales or baseline_scales(features)).attach(per_series(drives, DRIVE, ["sample_id"], label))
+    split = f"{name_of('scenario_no', MAIN_STUDY_SPLITS)} AS split"
+    return scaled.selectExpr("sample_id", *DRIVE, "step", "steps", split, *standardised_inputs(), "slider", "stressed")
+
+
+def self_scaled_dataset(features: DataFrame) -> DataFrame:
+    """The collection drives, each standardised by its own mean and deviation, so that no baseline is needed."""
+
+    def standardise(series: Series) -> DataFrame:
+        settled = f"IF(pos >= {WARM_UP_ROWS}, {{}}, NULL)"
+        scaled = series.run(*(standardisation(z, settled.format(name), "stddev_pop") for z, name in INPUTS.items()))
+        return scaled.select("sample_id", *DRIVE, f"pos - {WARM_UP_ROWS} AS step", *INPUTS, "slider").where("step >= 0")
+
+    return per_series(usable_rows(features), DRIVE, ["sample_id"], standardise)

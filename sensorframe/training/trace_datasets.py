@@ -1,0 +1,79 @@
+"""Training data of the first study: per step, per whole trace, and packed into batches."""
+
+from pyspark.sql import DataFrame
+
+from sensorframe.functions.codes import FIRST_STUDY_SCENARIOS, FIRST_STUDY_SPLITS, name_of
+from sensorframe.functions.frames import aggregate, derive
+from sensorframe.functions.numbers import finite
+from sensorframe.operators.questionnaires import stress_scores
+from sensorframe.operators.series import Series, per_series
+from sensorframe.operators.skew import lookup
+from sensorframe.operators.traces import TRACE
+from sensorframe.operators.windows import drop_first, standardisation
+
+WARM_UP_ROWS = 10
+# The car pulls away during these steps of every scenario, which counts as an event although none is logged.
+PULL_AWAY_STEPS = (20, 49)
+INPUTS = {"ecg": "ecg_data", "gsr_diff": "gsr_data_diff"}
+SUMMARY_FEATURES = ("ecg_mean", "gsr_diff_mean", "ecg_std", "gsr_diff_std")
+SPLIT = f"{name_of('scenario_no', FIRST_STUDY_SPLITS)} AS split"
+
+
+def step_dataset(traces: DataFrame, questionnaires: DataFrame) -> DataFrame:
+    """One row per step, standardised within its trace, with a target that tells whether an event is under way."""
+    first, last = PULL_AWAY_STEPS
+
+    def calculate(series: Series) -> DataFrame:
+        settled = f"IF(pos >= {WARM_UP_ROWS}, {{}}, NULL)"
+        return (
+            series.run(*(standardisation(f"z_{n}", settled.format(c), "stddev_samp") for n, c in INPUTS.items()))
+            .derive(step=f"pos - {WARM_UP_ROWS}")
+            .derive(target=f"IF(step BETWEEN {first} AND {last}, 1, in_event)")
+            .select("trace_id", *TRACE, "step", SPLIT, *(f"z_{name}" for name in INPUTS), "target")
+            .where("step >= 0")
+        )
+
+    return per_series(_respondents_rows(traces, questionnaires), TRACE, ["trace_id"], calculate)
+
+
+def summary_dataset(traces: DataFrame, questionnaires: DataFrame) -> DataFrame:
+    """One row per trace with its inputs' means and deviations, and the participant's verdict on it as target."""
+    summaries = aggregate(
+        drop_first(_scenario_rows(traces), TRACE, ["trace_id"], WARM_UP_ROWS),
+        TRACE,
+        steps="count(*)",
+        **{f"{name}_mean": f"avg({column})" for name, column in INPUTS.items()},
+        **{f"{name}_std": f"stddev_pop({column})" for name, column in INPUTS.items()},
+    )
+    answered = summaries.join(stress_scores(questionnaires), list(TRACE))
+    return answered.selectExpr(*TRACE, "steps", SPLIT, *SUMMARY_FEATURES, "label AS target")
+
+
+def padded_batches(traces: DataFrame, questionnaires: DataFrame) -> DataFrame:
+    """One row per trace with its steps as arrays, filled with zeros to the participant's longest trace.
+
+    A row holds a whole trace; `step_dataset` is the form for traces too long for that.
+    """
+    packed = aggregate(
+        drop_first(_respondents_rows(traces, questionnaires), TRACE, ["trace_id"], WARM_UP_ROWS),
+        TRACE,
+        steps="count(*)",
+        entries=f"sort_array(collect_list(struct(step, array({', '.join(INPUTS.values())}) AS inputs, in_event)))",
+    )
+    return derive(packed, batch_length="max(steps) OVER (PARTITION BY prob_id)").selectExpr(
+        *TRACE,
+        "steps",
+        "batch_length",
+        "concat(entries.inputs, array_repeat(array(0D, 0D), int(batch_length - steps))) AS features",
+        "concat(entries.in_event, array_repeat(0, int(batch_length - steps))) AS targets",
+    )
+
+
+def _scenario_rows(traces: DataFrame) -> DataFrame:
+    inputs = (f"{finite(column)} AS {column}" for column in INPUTS.values())
+    rows = traces.where(f"scenario_no IN {FIRST_STUDY_SCENARIOS}")
+    return rows.selectExpr("trace_id", *TRACE, *inputs, "IF(event = 'normal', 0, 1) AS in_event")
+
+
+def _respondents_rows(traces: DataFrame, questionnaires: DataFrame) -> DataFrame:
+    return lookup(_scenario_rows(traces), questionnaires.select("prob_id").distinct(), ["prob_id"], "left_semi")
