@@ -1,0 +1,17 @@
+"""Formulas on short arrays, such as the samples of one heartbeat."""
+
+
+def let(name: str, value: str, formula: str) -> str:
+    """Compute `value` once and use it as `name` within `formula`."""
+    return f"transform(array({value}), {name} -> {formula})[0]"
+
+
+def correlation(xs: str, ys: str) -> str:
+    """Pearson correlation of two arrays; null if one is constant. Measuring from the first values keeps it exact."""
+    n = f"size({xs})"
+    return f"""aggregate(
+        zip_with({xs}, {ys}, (x, y) -> struct(x - {xs}[0] AS x, y - {ys}[0] AS y)),
+        struct(0D AS x, 0D AS y, 0D AS xx, 0D AS yy, 0D AS xy),
+        (s, v) -> struct(
+            s.x + v.x AS x, s.y + v.y AS y, s.xx + v.x * v.x AS xx, s.yy + v.y * v.y AS yy, s.xy + v.x * v.y AS xy),
+        s -> try_divide({n} * s.xy - s.x * s.y, sqrt(({n} * s.xx - s.x * s.x) * ({n} * s.yy - s.y * s.y))))"""

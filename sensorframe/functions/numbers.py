@@ -61,6 +61,7 @@ def parse_whole(text: str) -> str:
     return rf"""CASE
         WHEN {text} RLIKE r'\A[+-]?[0-9]{{1,18}}(?:\.0*)?\z' THEN bigint(substring_index({text}, '.', 1))
         WHEN NOT {is_decimal(text)} THEN NULL
+        WHEN {text} RLIKE r'\A[-+0.]+[eE]' THEN 0L
         WHEN double({text}) = rint(double({text})) AND {exact} % 1 = 0 THEN try_cast({exact} AS BIGINT)
     END"""
 

@@ -52,10 +52,10 @@ def preprocess_uploads(uploads: DataFrame, study: Study, output_dir: str) -> Dat
 
     samples = _as_sessions(checked, uploads)
     labelled, _ = labelling.label_samples(samples, study)
-    _replace_subjects(labelled, _without_rows(checked, samples), f"{output_dir}/labelled", order=list(AS_SESSION))
+    replace_subjects(labelled, _without_rows(checked, samples), f"{output_dir}/labelled", order=list(AS_SESSION))
 
     processed = features.session_features(samples, study, FILE_CODES)
-    stored = _replace_subjects(processed, _without_rows(checked, cleaning.timed(samples)), f"{output_dir}/processed")
+    stored = replace_subjects(processed, _without_rows(checked, cleaning.timed(samples)), f"{output_dir}/processed")
     report(features.fallback_sessions(stored, "file_id"), f"{output_dir}/without_features", "files lack some features")
     return stored
 
@@ -79,7 +79,7 @@ def refresh_cleaned(uploads: DataFrame, study: Study, output_dir: str) -> DataFr
         checked = storage.checkpoint(session_files.check_files(files, uploads))
         samples = _as_sessions(checked, uploads)
         emptied = _without_rows(checked, cleaning.timed(samples))
-        _replace_subjects(cleaning.clean(samples, study, FILE_CODES), emptied, f"{output_dir}/cleaned")
+        replace_subjects(cleaning.clean(samples, study, FILE_CODES), emptied, f"{output_dir}/cleaned")
         newly_handled = known.where("handled_at IS NULL").selectExpr("file_id", "current_timestamp() AS handled_at")
         newly_handled.write.mode("append").parquet(ledger)
     return actions
@@ -107,7 +107,7 @@ def _without_rows(checked: DataFrame, samples: DataFrame) -> DataFrame:
     return checked.select("subject_id").distinct().join(samples.select("subject_id").distinct(), "subject_id", "anti")
 
 
-def _replace_subjects(rows: DataFrame, emptied: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrame:
+def replace_subjects(rows: DataFrame, emptied: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrame:
     """Overwrite the subjects' folders. One whose files were all rejected keeps a single row without `file_id`.
 
     Spark replaces only folders that it has rows for, so without that marker the subject's old rows would stay.

@@ -15,7 +15,7 @@ SIGNALS = ("ecg", "gsr", "slider_value")
 CODES = ("subject_id", "scenario_no", "mode_no")
 
 # A session of few rows is still a long one if its gaps are wide.
-ROWS_ON_GRID = "count(*) + coalesce(max(tick) - min(tick), 0)"
+ROWS_ON_GRID = "greatest(count(*), max(tick) - min(tick) + 1)"
 
 
 def known_values(samples: DataFrame) -> DataFrame:
@@ -91,13 +91,14 @@ def per_clean_session(
     """
     content = ["time_s", *SIGNALS, *codes]
     rows = known_values(samples).selectExpr("session_id", "sample_id", f"{to_tick('time_s')} AS tick", *content)
-    line = f"struct({', '.join(content)})"
 
     def prepare(series: Series) -> DataFrame:
-        if study:
-            series = series.derive(session_scenario=Total(first_known("scenario_no", "sample_id")))
         series = series.with_margin(1)
-        series = series.derive(_last_tick=series.shifted("tick", -1), _copy=f"{line} <=> {series.shifted(line, -1)}")
+        series = series.derive(
+            _last_tick=series.shifted("tick", -1),
+            _copy=" AND ".join(f"{name} <=> {series.shifted(name, -1)}" for name in content),
+            **({"session_scenario": Total(first_known("scenario_no", "sample_id"))} if study else {}),
+        )
         recorded, values = series.table().where("tick IS NOT NULL AND NOT _copy"), [*SIGNALS, *codes]
         if study:
             routed = labelling.with_family(recorded, study.scenarios, "session_scenario")

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from sensorframe.functions.arrays import correlation, let
 from sensorframe.functions.frames import derive
 from sensorframe.functions.numbers import RATE_HZ, is_finite
 from sensorframe.operators.series import Series, Step, Total, following, per_series, previous
@@ -42,7 +43,19 @@ WAVES = {
     "t": Wave(11, 40, "array_max", flank=20),
 }
 BOUNDED_WAVES = tuple(name for name, wave in WAVES.items() if wave.flank)
-LANDMARKS = (*WAVES, *(f"{name}_{end}" for name in BOUNDED_WAVES for end in ("onset", "offset")))
+# The marks of one cycle: the rest of the beat that starts it, and the beginning of the next.
+MARKS = {
+    "p_peaks": "_next.p",
+    "p_onsets": "_next.p_onset",
+    "p_offsets": "_next.p_offset",
+    "q_peaks": "_next.q",
+    "r_onsets": "_next.r_onset",
+    "r_offsets": "_waves.r_offset",
+    "s_peaks": "_waves.s",
+    "t_peaks": "_waves.t",
+    "t_onsets": "_waves.t_onset",
+    "t_offsets": "_waves.t_offset",
+}
 SHAPE_BEFORE = WAVES["p"].flank - WAVES["p"].first
 SHAPE_AFTER = WAVES["t"].last + WAVES["t"].flank
 # How far cleaning and then cutting out a beat look, together.
@@ -79,24 +92,30 @@ def around_peak(series: Series, is_peak: str, value: str) -> str:
 
 
 def landmark_steps() -> list[Step]:
-    """From `_shape` to the positions of a beat's peaks, onsets and offsets, as columns `_p`, `_p_onset` and so on."""
-    peaks = {f"_{name}": _wave_peak(wave) for name, wave in WAVES.items()}
-    onsets = {f"_{name}_onset": _foot(name, -1) for name in BOUNDED_WAVES}
-    offsets = {f"_{name}_offset": _foot(name, 1) for name in BOUNDED_WAVES}
-    return [peaks, {**onsets, **offsets}]
+    """From `_shape` to `_waves`: the positions of a beat's peaks, onsets and offsets, such as `p` and `p_onset`."""
+    peaks = ", ".join(f"{_wave_peak(wave)} AS {name}" for name, wave in WAVES.items())
+    landmarks = [f"_peaks.{name} AS {name}" for name in WAVES]
+    landmarks += [f"{_foot(name, -1)} AS {name}_onset, {_foot(name, 1)} AS {name}_offset" for name in BOUNDED_WAVES]
+    return [
+        {"_peaks": f"IF(_shape IS NULL, NULL, struct({peaks}))"},
+        {"_waves": f"IF(_shape IS NULL, NULL, struct({', '.join(landmarks)}))"},
+    ]
 
 
-def likeness_steps() -> list[Step]:
-    """From `_shape` to `likeness`, a whole beat's correlation with the session's mean beat, and its extremes."""
-    whole = f"pos + {BEAT_START} >= 0 AND pos + {BEAT_END} < length"
-    places = range(BEAT_END - BEAT_START + 1)
+def likeness_steps(stride: int = 1) -> list[Step]:
+    """From `_shape` to `likeness`, a whole beat's correlation with the session's mean beat, and its extremes.
+
+    With a `stride`, only the values that many rows apart are compared.
+    """
+    offsets = range(BEAT_START, BEAT_END + 1, stride)
+    whole = f"_shape IS NOT NULL AND pos + {BEAT_START} >= 0 AND pos + {BEAT_END} < length"
     # Correlation ignores scale, so the sum of the beats stands in for their mean.
-    template = f"array({', '.join(f'_sum_{place}' for place in places)})"
+    sums = {f"_sum_{place}": Total(f"sum(get(_beat, {place}))") for place in range(len(offsets))}
+    template = f"array({', '.join(sums)})"
     return [
-        {"_beat": f"IF({whole}, {_stretch(f'pos + {BEAT_START}', f'pos + {BEAT_END}')}, NULL)"},
-        {f"_sum_{place}": Total(f"sum(_beat[{place}])") for place in places},
-        {"_template": f"IF(_beat IS NULL, NULL, {template})"},
-        {"likeness": _correlation("_beat", "_template")},
+        {"_beat": f"IF({whole}, transform(array{tuple(offsets)}, k -> get(_shape, {_index('pos + k')})), NULL)"},
+        sums,
+        {"likeness": f"IF(_beat IS NULL, NULL, {let('typical', template, correlation('_beat', 'typical'))})"},
         {"_worst": Total("min(likeness)"), "_best": Total("max(likeness)")},
     ]
 
@@ -110,10 +129,28 @@ def quality(likeness: str) -> str:
     END"""
 
 
-def neighbour_steps() -> list[Step]:
-    """Give every row the landmarks of `_this` beat, whose R peak is the latest so far, and of the `_next`."""
-    beat = f"IF(_r IS NULL, NULL, struct({', '.join(f'_{name} AS {name}' for name in LANDMARKS)}))"
-    return [{"_this": previous(beat), "_next": following(beat)}, {"_this": f"coalesce({beat}, _this)"}]
+def cycle_steps() -> list[Step]:
+    """From `_waves` to every row's `_cycle`: the landmarks from the latest R peak up to the next.
+
+    They are worked out once, on a cycle's first row. P and T waves that collide with a neighbouring beat
+    still time the phases, but are left out of the marks.
+    """
+    p_clear = "(_next.p_onset IS NOT NULL AND (_waves IS NULL OR _next.p > _waves.s AND _next.p_onset > _waves.r))"
+    t_in_time = f"_waves.t < IF({p_clear}, _next.p, _next.q) AND _waves.t_offset < _next.r"
+    t_clear = f"(_waves.t_offset IS NOT NULL AND (_next IS NULL OR {t_in_time}))"
+    marks = {"p": f"IF({p_clear}, {{}}, NULL)", "t": f"IF({t_clear}, {{}}, NULL)"}
+    cycle = f"""IF(pos = 0 OR _waves IS NOT NULL, struct(
+        _waves.r AS start,
+        _next.r AS stop,
+        _next.p AS atrial_turn,
+        least(coalesce(_waves.t_offset, _waves.t + 1), _next.r) AS ventricular_turn,
+        {", ".join(f"{marks.get(name[0], '{}').format(place)} AS {name}" for name, place in MARKS.items())}), NULL)"""
+    return [
+        {"_next": following("_waves")},
+        {"_cycle": cycle},
+        {"_running_cycle": previous("_cycle")},
+        {"_cycle": "coalesce(_cycle, _running_cycle)"},
+    ]
 
 
 def phase_columns() -> dict[str, str]:
@@ -121,33 +158,13 @@ def phase_columns() -> dict[str, str]:
 
     The atria contract from the P peak to the R peak, the ventricles from there to the end of the T wave.
     """
-    t_end = "least(coalesce(_this.t_offset, _this.t + 1), _next.r)"
     columns = {
-        "atrial_phase": "int(pos >= _next.p)",
-        "atrial_completion": _completion("_next.p"),
-        "ventricular_phase": f"int(pos < {t_end})",
-        "ventricular_completion": _completion(t_end),
-    }
-    return {name: f"IF(_this IS NULL OR _next IS NULL, NULL, {formula})" for name, formula in columns.items()}
-
-
-def mark_columns() -> dict[str, str]:
-    """Per landmark, whether the row is one. P and T waves that collide with a neighbouring beat are not marked."""
-    p_clear = "(_next.p_onset IS NOT NULL AND (_this IS NULL OR _next.p > _this.s AND _next.p_onset > _this.r))"
-    t_in_time = f"_this.t < IF({p_clear}, _next.p, _next.q) AND _this.t_offset < _next.r"
-    t_clear = f"(_this.t_offset IS NOT NULL AND (_next IS NULL OR {t_in_time}))"
-    return {
-        "p_peaks": f"pos = _next.p AND {p_clear}",
-        "p_onsets": f"pos = _next.p_onset AND {p_clear}",
-        "p_offsets": f"pos = _next.p_offset AND {p_clear}",
-        "q_peaks": "pos = _next.q",
-        "r_onsets": "pos = _next.r_onset",
-        "r_offsets": "pos = _this.r_offset",
-        "s_peaks": "pos = _this.s",
-        "t_peaks": f"pos = _this.t AND {t_clear}",
-        "t_onsets": f"pos = _this.t_onset AND {t_clear}",
-        "t_offsets": f"pos = _this.t_offset AND {t_clear}",
+        "atrial_phase": "int(pos >= _cycle.atrial_turn)",
+        "atrial_completion": _completion("_cycle.atrial_turn"),
+        "ventricular_phase": "int(pos < _cycle.ventricular_turn)",
+        "ventricular_completion": _completion("_cycle.ventricular_turn"),
     }
+    return {name: f"IF(_cycle.start < _cycle.stop, {formula}, NULL)" for name, formula in columns.items()}
 
 
 def wave_peaks(features: DataFrame) -> DataFrame:
@@ -174,7 +191,7 @@ def wave_bounds(features: DataFrame) -> DataFrame:
     for name in BOUNDED_WAVES:
         landmarks = [mark for mark in (f"{name}_onset", name, f"{name}_offset") if mark != "r"]
         columns += [f"{_sample_at(mark)} AS {mark}_sample_id" for mark in landmarks]
-        columns.append(f"(_{name}_offset - _{name}_onset) / {RATE_HZ} AS {name}_duration_s")
+        columns.append(f"(_waves.{name}_offset - _waves.{name}_onset) / {RATE_HZ} AS {name}_duration_s")
     return _per_clean_signal(features, lambda series: _beat_rows(series).selectExpr(*columns))
 
 
@@ -199,7 +216,7 @@ def cardiac_phases(features: DataFrame) -> DataFrame:
 
     def per_sample(series: Series) -> DataFrame:
         return (
-            series.run([*landmark_steps(), *neighbour_steps(), phases])
+            series.run([*landmark_steps(), *cycle_steps(), phases])
             .select("sample_id", "session_id", *phases)
             .where("atrial_phase IS NOT NULL")
         )
@@ -236,7 +253,7 @@ def _index(position: str) -> str:
 
 
 def _sample_at(landmark: str) -> str:
-    return f"get(_samples, {_index(f'_{landmark}')})"
+    return f"get(_samples, {_index(f'_waves.{landmark}')})"
 
 
 def _stretch(first: str, last: str) -> str:
@@ -246,34 +263,24 @@ def _stretch(first: str, last: str) -> str:
 
 def _wave_peak(wave: Wave) -> str:
     first = f"greatest(pos + {wave.first}, 0)"
-    values = _stretch(first, f"pos + {wave.last}")
-    return f"IF(_shape IS NULL, NULL, {first} + array_position({values}, {wave.extreme}({values})) - 1)"
+    place = let("part", _stretch(first, f"pos + {wave.last}"), f"array_position(part, {wave.extreme}(part))")
+    return f"{first} + {place} - 1"
 
 
 def _foot(name: str, direction: int) -> str:
     """The first row, going away from a wave's peak, at which the wave has died down. T never starts before S ends."""
-    peak, wave = f"_{name}", WAVES[name]
+    peak, wave = f"_peaks.{name}", WAVES[name]
     if direction > 0:
         flank = _stretch(f"{peak} + 1", f"{peak} + {wave.flank}")
     else:
         earliest = f"pos + {WAVES['s'].last}" if name == "t" else "0"
         flank = f"reverse({_stretch(f'greatest({peak} - {wave.flank}, {earliest})', f'{peak} - 1')})"
-    level = f"array_min(flank) + {FOOT_SHARE}D * greatest(_shape[{_index(peak)}] - array_min(flank), 0)"
-    rows_away = f"transform(array({flank}), flank -> array_position(transform(flank, v -> v <= {level}), true))[0]"
-    return f"IF({peak} IS NULL, NULL, {peak} + {direction} * nullif({rows_away}, 0))"
+    level = f"array_min(flank) + {FOOT_SHARE}D * greatest(get(_shape, {_index(peak)}) - array_min(flank), 0)"
+    rows_away = let("flank", flank, let("level", level, "array_position(transform(flank, v -> v <= level), true)"))
+    return f"{peak} + {direction} * {let('away', rows_away, 'IF(away > 0, away, NULL)')}"
 
 
 def _completion(turn: str) -> str:
-    """Progress through the current one of two phases that meet at `turn` between two R peaks."""
-    return f"IF(pos < {turn}, (pos - _this.r) / ({turn} - _this.r), (pos - {turn}) / (_next.r - {turn}))"
-
-
-def _correlation(xs: str, ys: str) -> str:
-    """Pearson correlation of two arrays; null if one is constant. Measuring from the first values keeps it exact."""
-    n = f"size({xs})"
-    return f"""IF({xs} IS NULL, NULL, aggregate(
-        zip_with({xs}, {ys}, (x, y) -> struct(x - {xs}[0] AS x, y - {ys}[0] AS y)),
-        struct(0D AS x, 0D AS y, 0D AS xx, 0D AS yy, 0D AS xy),
-        (s, v) -> struct(
-            s.x + v.x AS x, s.y + v.y AS y, s.xx + v.x * v.x AS xx, s.yy + v.y * v.y AS yy, s.xy + v.x * v.y AS xy),
-        s -> try_divide({n} * s.xy - s.x * s.y, sqrt(({n} * s.xx - s.x * s.x) * ({n} * s.yy - s.y * s.y)))))"""
+    """Progress through the current one of two phases that meet at `turn` within the cycle."""
+    begin, end = f"IF(pos < {turn}, _cycle.start, {turn})", f"IF(pos < {turn}, {turn}, _cycle.stop)"
+    return f"(pos - {begin}) / ({end} - {begin})"

@@ -45,15 +45,15 @@ def response_steps() -> list[Step]:
         {amplitude} AS amplitude,
         round({amplitude}, 6) >= {MIN_AMPLITUDE_US}D AS counts,
         eda_phasic - {amplitude} / 2 AS half_way), NULL)"""
-    is_down = "NOT _crest AND eda_phasic <= _last_response.half_way + 1e-9"
     return [
         {"_last_crest": previous("IF(_crest, pos, NULL)")},
         {"_onset": max_before(f"IF(_crest, NULL, {depth})")},
-        {"_response": response, "_last_response": previous(response), "_next_response": following(response)},
+        {"_response": response},
+        {"_last_response": previous("_response"), "_next_onset": following("IF(_response.counts, _onset.pos, NULL)")},
+        {"_down": "NOT _crest AND _last_response.counts AND eda_phasic <= _last_response.half_way + 1e-9"},
         {
-            "_down": is_down,
-            "_last_recovered": previous(f"IF({is_down}, _last_crest, NULL)"),
-            "_next_down": following(f"IF({is_down}, struct(_last_crest AS crest, pos, sample_id), NULL)"),
+            "_last_recovered": previous("IF(_down, _last_crest, NULL)"),
+            "_next_down": following("IF(_down, struct(_last_crest AS crest, pos, sample_id), NULL)"),
         },
         {"_recovery": "IF(_next_down.crest = pos, _next_down, NULL)"},
     ]
@@ -61,9 +61,9 @@ def response_steps() -> list[Step]:
 
 # Which rows begin, top and end a response, and what is measured on the top row.
 RESPONSE_MARKS = {
-    "onsets": "_next_response.counts AND _next_response.onset = pos",
+    "onsets": "_next_onset = pos",
     "peaks": "_response.counts",
-    "recovery": "_down AND _last_response.counts AND NOT _last_recovered <=> _last_crest",
+    "recovery": "_down AND NOT _last_recovered <=> _last_crest",
 }
 RESPONSE_MEASURES = {
     "height": "eda_clean",

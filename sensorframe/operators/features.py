@@ -14,7 +14,10 @@ from sensorframe.sources.study import Study
 
 # Three seconds hold too few beats, and too little of the slow level, to give features.
 MIN_SESSION_ROWS = 300
+# The per-sample table scores beats at 25 Hz, which follows the full score closely at a quarter of its cost.
+QUALITY_STRIDE = 4
 
+TRACKED = ("ecg_r_peaks", "eda_clean", "eda_phasic")
 ROW = ("session_id", "pos", "tick")
 DIFFERENCED = ("ecg_raw", "eda_raw", "ecg_clean", "eda_clean")
 
@@ -61,12 +64,16 @@ def session_features(samples: DataFrame, study: Study, codes: Sequence[str] = CO
 
     The features of a signal that is absent, or of a session that is too short, are null; the rows stay.
     """
-    context = ("tick", *CODES, "slider_value", "stress_event")
+    context = (*CODES, "slider_value", "stress_event")
+    signals = ("ecg_raw", "ecg_clean", "eda_raw", "eda_tonic")
     features = (f"{formula} AS {name}" for name, formula in {**_heart_columns(), **_skin_columns()}.items())
-    columns = ("session_id", "pos", *context, *features, *(f"{name}_diff" for name in DIFFERENCED))
+    columns = (*ROW, "_context.*", *features, "_changes.*")
 
     def calculate(series: Series) -> DataFrame:
-        series = _usable_signals(series.keep(*context, "sample_id", "ecg", "gsr"), max(ecg.REACH, eda.REACH))
+        # Finished columns travel through the later passes in structs, each of which is copied as one block.
+        series = series.derive(_context=f"struct({', '.join(context)})")
+        series = _usable_signals(series, max(ecg.REACH, eda.REACH))
+        changes = ", ".join(f"{_change(series, name)} AS {name}_diff" for name in DIFFERENCED)
         filtered = series.derive(
             ecg_clean=ecg.cleaned(series, "ecg_raw"),
             ecg_r_peaks=ecg.r_peak_marks(series, "ecg_raw"),
@@ -74,14 +81,16 @@ def session_features(samples: DataFrame, study: Study, codes: Sequence[str] = CO
         ).derive(
             _shape=ecg.around_peak(series, "ecg_r_peaks = 1", "ecg_clean"),
             _crest=eda.is_crest(series),
-            **{f"{name}_diff": first_difference(series, name) for name in DIFFERENCED},
+            _signals=f"struct({', '.join(signals)})",
+            _changes=f"struct({changes})",
         )
         return (
-            filtered.settle()
+            filtered.keep("tick", "sample_id", "_context", "_signals", "_changes", "_shape", "_crest", *TRACKED)
+            .settle()
             .run(
                 ecg.rate_steps(),
-                [*ecg.landmark_steps(), *ecg.neighbour_steps()],
-                [*ecg.likeness_steps(), *nearest_fill("likeness")],
+                [*ecg.landmark_steps(), *ecg.cycle_steps()],
+                [*ecg.likeness_steps(QUALITY_STRIDE), *nearest_fill("likeness")],
                 eda.response_steps(),
             )
             .select(*columns)
@@ -114,8 +123,7 @@ def event_responses(samples: DataFrame, study: Study) -> DataFrame:
 
     def calculate(series: Series) -> DataFrame:
         series = series.with_margin(1)
-        change = f"IF(gsr IS NULL, NULL, abs({first_difference(series, 'gsr')}))"
-        rows = series.derive(change=change, slider=scaled_slider()).table()
+        rows = series.derive(change=f"abs({_change(series, 'gsr')})", slider=scaled_slider()).table()
         return aggregate(
             rows.where("stress_event IS NOT NULL"),
             ["session_id", "subject_id", "family", "stress_event"],
@@ -135,6 +143,11 @@ def event_responses(samples: DataFrame, study: Study) -> DataFrame:
     )
 
 
+def _change(series: Series, signal: str) -> str:
+    """The first difference of an imputed signal. One that is absent has none, not even on its first row."""
+    return f"IF({signal} IS NULL, NULL, {first_difference(series, signal)})"
+
+
 def _usable_signals(series: Series, reach: int) -> Series:
     long_enough = f"length >= {MIN_SESSION_ROWS}"
     usable = series.derive(ecg_raw=f"IF({long_enough}, ecg, NULL)", eda_raw=f"IF({long_enough}, gsr, NULL)")
@@ -143,26 +156,28 @@ def _usable_signals(series: Series, reach: int) -> Series:
 
 def _heart_columns() -> dict[str, str]:
     phases = ecg.phase_columns()
-    columns = {
-        "ecg_raw": "ecg_raw",
-        "ecg_clean": "ecg_clean",
+    unmarked = "IF(ecg_r_peaks IS NULL, NULL, 0)"
+    return {
+        "ecg_raw": "_signals.ecg_raw",
+        "ecg_clean": "_signals.ecg_clean",
         "ecg_rate": "ecg_rate",
-        "ecg_quality": f"coalesce({ecg.quality('likeness')}, 0D)",
+        "ecg_quality": f"coalesce({ecg.quality('likeness')}, {unmarked})",
         "ecg_r_peaks": "ecg_r_peaks",
-        **{f"ecg_{name}": f"IF({is_marked}, 1, 0)" for name, is_marked in ecg.mark_columns().items()},
+        **{f"ecg_{name}": f"IF(pos = _cycle.{name}, 1, {unmarked})" for name in ecg.MARKS},
         "ecg_phase_atrial": phases["atrial_phase"],
         "ecg_phase_ventricular": phases["ventricular_phase"],
         "ecg_phase_completion_atrial": phases["atrial_completion"],
         "ecg_phase_completion_ventricular": phases["ventricular_completion"],
     }
-    return {name: f"IF(ecg_raw IS NULL, NULL, {formula})" for name, formula in columns.items()}
 
 
 def _skin_columns() -> dict[str, str]:
-    at_peak = eda.RESPONSE_MARKS["peaks"]
-    columns = {
-        **{name: name for name in ("eda_raw", "eda_clean", "eda_tonic", "eda_phasic")},
-        **{f"eda_scr_{name}": f"IF({is_marked}, 1, 0)" for name, is_marked in eda.RESPONSE_MARKS.items()},
-        **{f"eda_scr_{name}": f"IF({at_peak}, coalesce({m}, 0D), 0D)" for name, m in eda.RESPONSE_MEASURES.items()},
+    at_peak, unmarked = eda.RESPONSE_MARKS["peaks"], "IF(eda_clean IS NULL, NULL, 0)"
+    return {
+        "eda_raw": "_signals.eda_raw",
+        "eda_clean": "eda_clean",
+        "eda_tonic": "_signals.eda_tonic",
+        "eda_phasic": "eda_phasic",
+        **{f"eda_scr_{name}": f"IF({is_marked}, 1, {unmarked})" for name, is_marked in eda.RESPONSE_MARKS.items()},
+        **{f"eda_scr_{n}": f"IF({at_peak}, coalesce({m}, 0D), {unmarked})" for n, m in eda.RESPONSE_MEASURES.items()},
     }
-    return {name: f"IF(eda_raw IS NULL, NULL, {formula})" for name, formula in columns.items()}

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -120,10 +119,12 @@ class Series:
         return replace(self, rows=derive(self.rows, **formulas))
 
     def run(self, *calculations: Sequence[Step]) -> Series:
-        """Run independent calculations side by side, so that their steps share passes."""
-        series = self
-        for steps in zip_longest(*calculations, fillvalue={}):
-            series = series.derive(**{name: column for step in steps for name, column in step.items()})
+        """Run independent calculations side by side. Steps that need a window wait for each other and share it."""
+        series, waiting = self, [list(steps) for steps in calculations]
+        while waiting := [steps for steps in waiting if steps]:
+            row_by_row = [steps for steps in waiting if not any(map(_needs_window, steps[0].values()))]
+            columns = {name: column for steps in row_by_row or waiting for name, column in steps.pop(0).items()}
+            series = series.derive(**columns)
         return series
 
     def keep(self, *columns: str) -> Series:
@@ -279,5 +280,9 @@ def per_series(
     return result if long is None else result.unionByName(calculate(ChunkedSeries.number(long, keys, order)))
 
 
+def _needs_window(column: str | Carry | Total) -> bool:
+    return not isinstance(column, str) or " OVER (" in column
+
+
 def _frame_bound(places: int) -> str:
     return f"{abs(places)} {'FOLLOWING' if places > 0 else 'PRECEDING'}"

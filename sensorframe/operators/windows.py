@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from sensorframe.functions.numbers import first_known
 from sensorframe.operators.series import Series, Step, Total, following, per_series, previous
 
 
@@ -43,8 +44,11 @@ def interpolation(column: str) -> list[Step]:
 
 def nearest_fill(column: str) -> list[Step]:
     """Fill a column's nulls forwards, then those at the start backwards."""
-    left, right = f"_{column}_left", f"_{column}_right"
-    return [{left: previous(column), right: following(column)}, {column: f"coalesce({column}, {left}, {right})"}]
+    left, first = f"_{column}_left", f"_{column}_first"
+    return [
+        {left: previous(column), first: Total(first_known(column, "pos"))},
+        {column: f"coalesce({column}, {left}, {first})"},
+    ]
 
 
 def standardisation(name: str, value: str, deviation: str) -> list[Step]:

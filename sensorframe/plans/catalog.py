@@ -1,0 +1,20 @@
+"""Finding the ready-made queries by name."""
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from sensorframe.plans import analysis, files, first_study, live, recordings, signals, training, trials
+
+AREAS = (files, recordings, signals, analysis, live, training, trials, first_study)
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the query modules."""
+    return {
+        name: member
+        for area in AREAS
+        for name, member in vars(area).items()
+        if inspect.isfunction(member) and member.__module__ == area.__name__ and not name.startswith("_")
+    }

@@ -29,10 +29,11 @@ class SliderTrend:
         """The job, ready to start on a stream of records."""
         sliders = records.usable(stream).selectExpr("record_id", "session_id", f"{scaled_slider()} AS slider")
         memory = "recent ARRAY<DOUBLE>, stressed INT"
-        return [self.output.sink(records.follow_sessions(sliders.dropna(), _label, self.output.schema, memory))]
+        return [self.output.sink(records.follow_sessions(sliders.dropna(), label_records, self.output.schema, memory))]
 
 
-def _label(new: pd.DataFrame, memory: tuple | None) -> tuple[pd.DataFrame, tuple]:
+def label_records(new: pd.DataFrame, memory: tuple | None) -> tuple[pd.DataFrame, tuple]:
+    """Label a session's next records, given its recent slider values and its label so far."""
     recent, held = memory or ([], 0)
     slider = pd.Series(np.r_[recent, new["slider"].to_numpy()])
     change, trend = slider.diff(DIRECTION_ROWS), slider.diff(TREND_ROWS)

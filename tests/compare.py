@@ -1,5 +1,7 @@
 """Comparing query results with what DuckDB or plain Python expects."""
 
+from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -7,9 +9,34 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from sensorframe.plans.portable_sql import portable_sql
 from sensorframe.sources.tables import SCHEMAS
 
+BOTH = ["awkward", "sample"]
 
+
+@dataclass(frozen=True)
+class Outcome:
+    """A query's result and the tables that it came from."""
+
+    name: str
+    table: pa.Table
+    data_dir: str
+
+    def frame(self, *order: str) -> pd.DataFrame:
+        """The result in the given order."""
+        return self.table.to_pandas().sort_values(list(order), ignore_index=True)
+
+    def stated(self, statement: str) -> pa.Table:
+        """The result of one of the library's SQL statements on the same tables."""
+        return run_sql(portable_sql(statement), self.data_dir)
+
+    def stated_frame(self, statement: str, *order: str) -> pd.DataFrame:
+        """The same, in the given order."""
+        return self.stated(statement).to_pandas().sort_values(list(order), ignore_index=True)
+
+
+@cache
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement on the tables in a folder."""
     with duckdb.connect(config={"threads": 2}) as connection:
