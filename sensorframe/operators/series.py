@@ -24,15 +24,21 @@ from sensorframe import settings
 from sensorframe.functions.frames import aggregate, derive
 from sensorframe.functions.numbers import first_known, last_known
 from sensorframe.operators import skew
-from sensorframe.storage import stage
+from sensorframe.storage import observe, stage
 
 ALL_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+# Chunks are cut well below the size limit, so that even a series just above it spreads evenly over the tasks.
+CUTS_PER_LIMIT = 4
 
 
 @dataclass(frozen=True)
 class Carry:
-    """A value drawn from all earlier or all later rows of the series, the row itself excluded."""
+    """A value drawn from all earlier or all later rows of the series, the row itself excluded.
+
+    `call` and `frame` compute it within a window. `chunk_summary` is what one chunk passes on to the others, and
+    `merge` combines the result from the row's own chunk with the one from the other chunks.
+    """
 
     value: str
     call: str
@@ -58,27 +64,27 @@ Step = dict[str, str | Carry | Total]
 
 def previous(value: str) -> Carry:
     """The nearest earlier value that is not null."""
-    return Carry(value, "last({}, true)", ALL_EARLIER, last_known(value, "pos"), "coalesce({0}, {1})")
+    return Carry(value, "last({}, true)", ALL_EARLIER, last_known("{0}", "pos"), "coalesce({0}, {1})")
 
 
 def following(value: str) -> Carry:
     """The nearest later value that is not null. Unlike a frame that is open at the end, this takes linear time."""
-    return Carry(value, "lead({}) IGNORE NULLS", "", first_known(value, "pos"), "coalesce({0}, {1})")
+    return Carry(value, "lead({}) IGNORE NULLS", "", first_known("{0}", "pos"), "coalesce({0}, {1})")
 
 
 def sum_before(value: str) -> Carry:
     """The sum of the earlier values; null if there are none."""
-    return Carry(value, "sum({})", ALL_EARLIER, f"sum({value})", "coalesce({0} + {1}, {0}, {1})")
+    return Carry(value, "sum({})", ALL_EARLIER, "sum({})", "coalesce({0} + {1}, {0}, {1})")
 
 
 def min_before(value: str) -> Carry:
     """The lowest earlier value."""
-    return Carry(value, "min({})", ALL_EARLIER, f"min({value})", "least({0}, {1})")
+    return Carry(value, "min({})", ALL_EARLIER, "min({})", "least({0}, {1})")
 
 
 def max_before(value: str) -> Carry:
     """The highest earlier value."""
-    return Carry(value, "max({})", ALL_EARLIER, f"max({value})", "greatest({0}, {1})")
+    return Carry(value, "max({})", ALL_EARLIER, "max({})", "greatest({0}, {1})")
 
 
 @dataclass(frozen=True)
@@ -177,7 +183,9 @@ class ChunkedSeries(Series):
     """Long groups cut into chunks. No window sees more than one chunk and its margins."""
 
     chunk_rows: int
+    longest: int
     margin: tuple[int, int] = (0, 0)
+    shuffled: bool = False
 
     @classmethod
     def number(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> ChunkedSeries:
@@ -190,20 +198,21 @@ class ChunkedSeries(Series):
             .derive(_earlier=sum_before("_rows"), _total=Total("sum(_rows)"))
             .select(*keys, "_part", "_total", "coalesce(_earlier, 0) - _first_seat AS _shift")
         )
-        chunk_rows = settings.chunk_rows(rows.sparkSession)
+        offsets, extent = observe(offsets, longest="max(_total)")
+        chunk_rows = max(settings.chunk_rows(rows.sparkSession) // CUTS_PER_LIMIT, 2)
         numbered = derive(
             skew.lookup(seated, offsets, [*keys, "_part"]),
             pos="_seat + _shift",
             length="_total",
             _chunk=f"(_seat + _shift) DIV {chunk_rows}",
         ).drop("_part", "_seat", "_shift", "_total")
-        return cls(numbered, tuple(keys), ("pos",), chunk_rows)
+        return cls(numbered, tuple(keys), ("pos",), chunk_rows, extent.get["longest"] or 0)
 
     def with_margin(self, before: int, after: int = 0) -> ChunkedSeries:
         first = f"greatest(pos - {after}, 0) DIV {self.chunk_rows}"
         last = f"least(pos + {before}, length - 1) DIV {self.chunk_rows}"
         copies = derive(self.table(), _chunk=f"explode(sequence({first}, {last}))")
-        return replace(self, rows=skew.spread(copies, *self._window_keys), margin=(before, after))
+        return replace(self, rows=copies, margin=(before, after), shuffled=False)
 
     def over(self, call: str, start: int | None, end: int) -> str:
         self._check_margin(start or 0, end)
@@ -216,16 +225,18 @@ class ChunkedSeries(Series):
     def derive(self, /, **columns: str | Carry | Total) -> ChunkedSeries:
         carries = {f"_far_{name}": column for name, column in columns.items() if isinstance(column, Carry)}
         totals = {f"_far_{name}": column.call for name, column in columns.items() if isinstance(column, Total)}
-        rows = self.rows
+        rows, shuffled = self.rows, self.shuffled
+        if not shuffled and sum(map(_needs_window, columns.values())) > len(totals):
+            rows, shuffled = skew.spread(rows, *self._window_keys), True
         if totals:
             rows = skew.lookup(rows, aggregate(self.table(), self.keys, **totals), self.keys)
         if carries:
             rows = skew.lookup(rows, self._carried_into_chunks(carries), self._window_keys)
         formulas = {name: self._formula(name, column) for name, column in columns.items()}
-        return replace(self, rows=derive(rows, **formulas).drop(*carries, *totals))
+        return replace(self, rows=derive(rows, **formulas).drop(*carries, *totals), shuffled=shuffled)
 
     def settle(self) -> ChunkedSeries:
-        return replace(self, rows=stage(self.table()), margin=(0, 0))
+        return replace(self, rows=stage(self.table()), margin=(0, 0), shuffled=False)
 
     def table(self) -> DataFrame:
         return self.rows.where(self._is_own_row) if any(self.margin) else self.rows
@@ -242,13 +253,14 @@ class ChunkedSeries(Series):
         return f"pos DIV {self.chunk_rows} = _chunk"
 
     def _carried_into_chunks(self, carries: dict[str, Carry]) -> DataFrame:
-        summaries = aggregate(
-            self.table(), self._window_keys, **{name: carry.chunk_summary for name, carry in carries.items()}
-        )
+        calls = {name: carry.chunk_summary.format(carry.value) for name, carry in carries.items()}
+        summaries = aggregate(self.table(), self._window_keys, **calls)
+        # The summaries are a series themselves, and are chunked in turn if even they are too many.
+        layout = ChunkedSeries if self.longest > CUTS_PER_LIMIT * self.chunk_rows**2 else Series
         return (
-            Series.number(summaries, self.keys, ["_chunk"])
+            layout.number(summaries.withColumnRenamed("_chunk", "_place"), self.keys, ["_place"])
             .derive(**{name: replace(carry, value=name) for name, carry in carries.items()})
-            .select(*self._window_keys, *carries)
+            .select(*self.keys, "_place AS _chunk", *carries)
         )
 
     def _formula(self, name: str, column: str | Carry | Total) -> str:
@@ -276,7 +288,7 @@ def per_series(
     how many rows a group will reach. Measuring it costs one job, so stage `rows` first if they are costly.
     """
     short, long = skew.split_by_size(rows, keys, size)
-    result = calculate(Series.number(short, keys, order))
+    result = calculate(Series.number(skew.spread(short, *keys), keys, order))
     return result if long is None else result.unionByName(calculate(ChunkedSeries.number(long, keys, order)))
 
 

@@ -33,12 +33,12 @@ def is_local_maximum(series: Series, value: str, reach: int) -> str:
 
 def interpolation(column: str) -> list[Step]:
     """Fill a column's nulls linearly by position; the ends take the nearest known value."""
-    known = f"IF({column} IS NULL, NULL, struct(pos, {column} AS value))"
-    left, right = f"_{column}_left", f"_{column}_right"
-    between = f"{left}.value + ({right}.value - {left}.value) / ({right}.pos - {left}.pos) * (pos - {left}.pos)"
+    known_at = f"IF({column} IS NULL, NULL, pos)"
+    left, left_at, right, right_at = (f"_{column}_{part}" for part in ("left", "left_at", "right", "right_at"))
+    between = f"{left} + ({right} - {left}) / ({right_at} - {left_at}) * (pos - {left_at})"
     return [
-        {left: previous(known), right: following(known)},
-        {column: f"coalesce({column}, {between}, {left}.value, {right}.value)"},
+        {left: previous(column), left_at: previous(known_at), right: following(column), right_at: following(known_at)},
+        {column: f"coalesce({column}, {between}, {left}, {right})"},
     ]
 
 

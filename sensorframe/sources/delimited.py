@@ -4,14 +4,15 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from sensorframe import settings
 from sensorframe.functions.codes import quote
 from sensorframe.functions.frames import derive
 from sensorframe.operators.skew import spread
 
 
 def with_lines(files: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The chosen files with the non-empty `lines` of their upload, spread over the tasks for parsing."""
-    texts = spread(uploads.select("file_id", "content"), "file_id").join(files.hint("shuffle_hash"), "file_id")
+    """The chosen files with the non-empty `lines` of their upload."""
+    texts = uploads.select("file_id", "content").join(files.hint("shuffle_hash"), "file_id")
     return derive(texts, lines=r"array_remove(split(replace(content, '\r\n', '\n'), '\n'), '')").drop("content")
 
 
@@ -23,13 +24,17 @@ def header_names(line_no: int, separator: str) -> str:
 def data_cells(files: DataFrame, keep: Sequence[str], columns: Mapping[str, str], separator: str) -> DataFrame:
     """One row per data line, numbered by `line_no`, with the text under each header as the column it maps to.
 
-    `files` has `lines`, the number of the header line as `layout`, and that line's `names`. The line after the
-    header holds units. A file without data gives one row whose `line_no` is null.
+    `files` has a `file_id`, `lines`, the number of the header line as `layout`, and that line's `names`. The line
+    after the header holds units. A file without data gives one row whose `line_no` is null.
     """
     places = (f"nullif(int(array_position(names, {quote(name)})), 0) - 1 AS _at_{c}" for name, c in columns.items())
+    # Parsing cells is the costly part, so a long file's lines are dealt out to several tasks first.
+    size = settings.chunk_rows(files.sparkSession)
+    starts = f"IF(size(lines) >= layout + 2, sequence(layout + 2, size(lines), {size}), NULL)"
+    parts = f"posexplode_outer(transform({starts}, start -> slice(lines, start, {size}))) AS (_n, _part)"
     return (
-        files.selectExpr(*keep, *places, "slice(lines, layout + 2, size(lines)) AS _data")
-        .selectExpr("* EXCEPT (_data)", "posexplode_outer(_data) AS (_index, _line)")
-        .selectExpr("*", f"split(_line, '{separator}') AS _cells")
-        .selectExpr(*keep, "_index + 1L AS line_no", *(f"trim(get(_cells, _at_{c})) AS {c}" for c in columns.values()))
+        spread(files.selectExpr(*keep, *places, parts), "file_id", "_n")
+        .selectExpr("* EXCEPT (_part)", "posexplode_outer(_part) AS (_index, _line)")
+        .selectExpr("*", f"_n * {size}L + _index + 1 AS line_no", f"split(_line, '{separator}') AS _cells")
+        .selectExpr(*keep, "line_no", *(f"trim(get(_cells, _at_{c})) AS {c}" for c in columns.values()))
     )

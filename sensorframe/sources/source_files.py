@@ -52,7 +52,7 @@ def _read(uploads: DataFrame, kind: str) -> DataFrame:
     located = derive(delimited.with_lines(files, of_kind), layout=str(HEADER_LINE), names=names)
     parse = parse_decimal if kind == "signals" else parse_whole
     return (
-        delimited.data_cells(located, ["folder"], {"Time": "time_s", **KINDS[kind]}, SEPARATOR)
+        delimited.data_cells(located, ["file_id", "folder"], {"Time": "time_s", **KINDS[kind]}, SEPARATOR)
         .selectExpr(
             "folder",
             f"line_no AS {kind}_line",

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sensorframe.functions.frames import derive
-from sensorframe.functions.numbers import finite, parse_decimal
+from sensorframe.functions.numbers import finite, is_decimal
 from sensorframe.streaming.stores import BatchTable, for_each_batch
 
 # Per column, its key in live messages and its key in replayed files.
@@ -35,13 +35,17 @@ def parse(records: DataFrame) -> DataFrame:
     # behind it. All fields are read as text, so that one bad value does not cost the others.
     fields = ", ".join(f"`{key}`: STRING" for keys in PAYLOAD_KEYS.values() for key in keys)
     listed = derive(records, _json=f"from_json('[' || payload || ',{{}}]', 'ARRAY<STRUCT<{fields}>>', {STRICT_JSON})")
-    message = derive(listed, _message="explode(array(IF(array_size(_json) = 2, get(_json, 0), NULL)))")
-    values = {
-        name: f"coalesce({', '.join(finite(parse_decimal(f'_message.`{key}`')) for key in keys)})"
-        for name, keys in PAYLOAD_KEYS.items()
-    }
-    status = "CASE WHEN _message IS NULL THEN 'malformed' WHEN time_s IS NULL THEN 'no_time' ELSE 'ok' END"
-    return derive(derive(message, **values), status=status).drop("_json", "_message")
+    message = derive(listed, _message="IF(array_size(_json) = 2, get(_json, 0), NULL)")
+    values = (f"coalesce({', '.join(map(_number, keys))}) AS {name}" for name, keys in PAYLOAD_KEYS.items())
+    # Filters do not pass through a generator, so one on the status does not parse the payload a second time.
+    parsed = f"inline(array(struct(_message IS NULL AS _malformed, {', '.join(values)})))"
+    status = "CASE WHEN _malformed THEN 'malformed' WHEN time_s IS NULL THEN 'no_time' ELSE 'ok' END"
+    return derive(message.selectExpr(*records.columns, parsed), status=status).drop("_malformed")
+
+
+def _number(key: str) -> str:
+    text = f"_message.`{key}`"
+    return f"IF({is_decimal(text)}, {finite(f'double({text})')}, NULL)"
 
 
 def usable(records: DataFrame) -> DataFrame:

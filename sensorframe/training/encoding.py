@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, GroupedData
 from sensorframe import settings
 from sensorframe.functions.arrow import Record, arrow_schema, records, to_table
 from sensorframe.functions.frames import aggregate, derive
-from sensorframe.operators.skew import Lookup, spread
+from sensorframe.operators.skew import Lookup
 from sensorframe.operators.slider import DRIVE
 from sensorframe.storage import observe, stage
 from sensorframe.training import reservoir
@@ -34,6 +34,7 @@ PIECE_ROWS = 4096
 MODELS_PER_BAND = 32
 # A subject with few models still gets this many bands, to keep a small cluster busy.
 LEAST_BANDS = 4
+UNIT_STEPS_PER_TASK = 2e7
 STATE_TOLERANCE = 1e-12
 
 
@@ -130,20 +131,23 @@ class Encoding:
     layout: Lookup
     most_packs: int
     most_cuts: int
+    unit_steps: float
     entries: DataFrame | None = None
 
     @classmethod
     def prepare(cls, models: DataFrame, pieces: DataFrame) -> Encoding:
         """Decide each subject's packs and bands, and find the states at the cuts of long sequences."""
         pack_rows = settings.chunk_rows(pieces.sparkSession)
-        packs = aggregate(pieces, ["subject_id"], packs=f"ceil(sum(steps) / {pack_rows})", cuts="max(piece_no)")
-        bands = f"greatest(ceil(count(*) / {MODELS_PER_BAND}), least(count(*), {LEAST_BANDS}))"
+        sequences = aggregate(pieces, ["subject_id"], steps="sum(steps)", cuts="max(piece_no)")
+        reservoirs = aggregate(models, ["subject_id"], models="count(*)", units="sum(size(bias))")
         sizes, extent = observe(
-            packs.join(aggregate(models, ["subject_id"], bands=bands), "subject_id"),
+            derive(sequences.join(reservoirs, "subject_id"), packs=f"ceil(steps / {pack_rows})"),
             most_packs="coalesce(max(packs), 0)",
             most_cuts="coalesce(max(cuts), 0)",
+            unit_steps="coalesce(sum(double(steps) * units), 0)",
         )
-        layout = Lookup(sizes, ["subject_id"])
+        bands = f"greatest(ceil(models / {MODELS_PER_BAND}), least(models, {LEAST_BANDS})) AS bands"
+        layout = Lookup(sizes.selectExpr("subject_id", "packs", bands), ["subject_id"])
         return cls(models, pieces, layout, **extent.get).with_reservoirs(models)
 
     def with_readouts(self, models: DataFrame) -> Encoding:
@@ -190,7 +194,13 @@ class Encoding:
             states = f"collect_list(struct({', '.join(PIECE)}, state))"
             entries = aggregate(self._in_packs(self.entries), [*MODEL, "pack"], entries=states)
             bands = bands.join(entries.hint("merge"), [*MODEL, "pack"], "left")
-        return _by_tile(packs).cogroup(_by_tile(bands)).applyInArrow(run_tile, ddl)
+        return self._by_tile(packs).cogroup(self._by_tile(bands)).applyInArrow(run_tile, ddl)
+
+    def _by_tile(self, rows: DataFrame) -> GroupedData:
+        """Tiles are few bytes and much arithmetic, so the number of tasks follows the arithmetic."""
+        usual = settings.shuffle_partitions(rows.sparkSession)
+        tasks = int(np.clip(self.unit_steps / UNIT_STEPS_PER_TASK, usual, 16 * usual))
+        return rows.drop("packs", "bands").repartition(tasks, *TILE).groupBy(*TILE)
 
     def _in_packs(self, rows: DataFrame) -> DataFrame:
         return derive(self.layout.attach(rows), pack="pmod(hash(session_id, scenario_no) + piece_no, packs)")
@@ -201,10 +211,6 @@ def in_splits(splits: Sequence[str]) -> str:
     return f"split IN ({', '.join(map(repr, splits))})"
 
 
-def _by_tile(rows: DataFrame) -> GroupedData:
-    return spread(rows.drop("packs", "cuts", "bands"), *TILE).groupBy(*TILE)
-
-
 def _states_at_cuts(run: Run) -> Mapping[str, Any]:
     keys = {name: run.per_piece(name) for name in PIECE}
     return {**keys, "piece_no": keys["piece_no"] + 1, "state": run.pooled()[1]}

@@ -10,6 +10,7 @@ from sensorframe.functions.frames import prefix_columns
 from sensorframe.functions.numbers import parse_whole, to_tick
 from sensorframe.operators import audits, cleaning, skew, traces, wearables
 from sensorframe.operators.series import (
+    CUTS_PER_LIMIT,
     ChunkedSeries,
     Total,
     following,
@@ -74,7 +75,7 @@ def test_series_give_the_same_rows_at_any_chunk_size(session_with, chunk_rows):
 
 
 def test_no_window_of_a_long_series_exceeds_a_chunk_and_its_margins(session_with):
-    rows = session_with({settings.CHUNK_ROWS: 100}).range(1000).selectExpr("1 AS key", "id * id * id AS id")
+    rows = session_with({settings.CHUNK_ROWS: 100 * CUTS_PER_LIMIT}).range(1000).selectExpr("1 AS key", "id * id * id AS id")
     series = ChunkedSeries.number(rows, ["key"], ["id"]).with_margin(5, 3)
     seen = series.derive(seen=series.over("count(*)", None, 3)).select("max(seen)", "count(*)").first()
     assert tuple(seen) == (108, 1000)
