@@ -1,6 +1,6 @@
 """Shorthand for applying named SQL formulas to a DataFrame."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,12 @@ def require_columns(rows: DataFrame, *names: str) -> None:
             raise ValueError(f"Column '{name}' not found; the input has: {', '.join(rows.columns)}.")
 
 
+def require_choice(option: str, value: object, choices: Collection[str]) -> None:
+    """Fail before any job starts if an option has an unknown value."""
+    if value not in choices:
+        raise ValueError(f"The {option} must be one of {', '.join(choices)}, not {value!r}.")
+
+
 def prefix_columns(rows: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFrame:
     """Put `prefix` before every column name that does not start with it yet, except those in `keep`."""
     return rows.toDF(*(name if name in keep or name.startswith(prefix) else prefix + name for name in rows.columns))

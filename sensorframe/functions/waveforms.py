@@ -1,0 +1,38 @@
+"""Sliding calculations on the values of one session or chunk, inside a task.
+
+Spark aggregates a sliding frame anew for every row. Over the hundreds of rows that these filters span, that
+costs several times more than handing the chunk to numpy.
+"""
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+
+
+def moving_mean(values: np.ndarray, reach: int) -> np.ndarray:
+    """The mean within `reach` rows either side, as far as there are rows."""
+    sums, rows = np.concatenate([[0], np.cumsum(values - values[0])]), np.arange(len(values))
+    first, stop = (rows - reach).clip(min=0), (rows + reach + 1).clip(max=len(values))
+    return values[0] + (sums[stop] - sums[first]) / (stop - first)
+
+
+def local_maxima(values: np.ndarray, reach: int) -> np.ndarray:
+    """Whether each row is the highest within `reach` rows either side, the earliest one on ties."""
+    around = sliding_window_view(np.pad(values, reach, constant_values=-np.inf), 2 * reach + 1)
+    highest = (values > around[:, reach - 1]) & (values >= around[:, reach + 1])
+    highest[highest] = around[highest].argmax(axis=1) == reach
+    return highest
+
+
+def changes(values: np.ndarray) -> np.ndarray:
+    """Each value minus the one before; the first is compared with itself."""
+    return np.diff(values, prepend=values[0])
+
+
+def cut_out(values: np.ndarray, marked: np.ndarray, before: int, after: int) -> pa.ListArray:
+    """On each marked row, the values from `before` rows earlier to `after` rows later; null on the others."""
+    places = np.flatnonzero(marked)[:, None] + np.arange(-before, after + 1)
+    inside = (places >= 0) & (places < len(values))
+    sizes = np.zeros(len(values) + 1, dtype=np.int32)
+    sizes[1:][marked] = inside.sum(axis=1)
+    return pa.ListArray.from_arrays(sizes.cumsum(dtype=np.int32), values[places[inside]], mask=pa.array(~marked))

@@ -9,17 +9,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorframe.functions.frames import aggregate, derive
+from sensorframe.functions.frames import aggregate, derive, require_choice
 from sensorframe.operators.trials import ACCURACIES, EXPERIMENT, LOSSES, SETTINGS
 from sensorframe.sources.sinks import replacing, report, write_table
+from sensorframe.sources.tables import SCHEMAS
 from sensorframe.storage import checkpoint
-from sensorframe.training import inference, models, search
+from sensorframe.training import inference, models, search, sequences
 from sensorframe.training.encoding import Encoding, pack_pieces
-from sensorframe.training.sequences import baseline_dataset
 
-SELECTION, RETRAINING = PHASES = ("model_selection", "retraining")
-SELECTION_TRIALS = 700
-RETRAINING_REPEATS = 100
+SELECTION, RETRAINING, TEST = PHASES = ("model_selection", "retraining", "test")
+SCALINGS = {"baseline": sequences.baseline_dataset, "sequence": sequences.self_scaled_dataset}
+# Trials and repeats per subject in a full experiment, and in a first look at the search space.
+SELECTION_TRIALS, RETRAINING_REPEATS = 700, 100
+PILOT_TRIALS, PILOT_REPEATS = 4, 2
 METRICS = (*LOSSES, *ACCURACIES)
 
 
@@ -32,21 +34,33 @@ def run_experiment(
     phases: Sequence[str] = PHASES,
     trials: int = SELECTION_TRIALS,
     repeats: int = RETRAINING_REPEATS,
+    scaling: str = "baseline",
 ) -> DataFrame:
-    """Run the chosen phases for the chosen subjects, or for all, and return the trials of the last one.
+    """Run the chosen phases for the chosen subjects, or for all, and return the results of the last one.
 
-    Retraining reads the winners that a selection left in `output_dir`, in this run or an earlier one.
+    Each phase reads what the one before left in `output_dir`, in this run or an earlier one.
     """
-    if not phases or not set(phases) <= set(PHASES):
-        raise ValueError(f"The phases must be among {PHASES}, not {phases!r}.")
-    if subject_ids is not None:
-        features = features.where(F.col("subject_id").isin(list(subject_ids)))
-    pieces = pack_pieces(baseline_dataset(features))
+    require_choice("method", method, search.METHODS)
+    require_choice("task", task, search.TASKS)
+    require_choice("scaling", scaling, SCALINGS)
+    for phase in phases or [None]:
+        require_choice("phase", phase, PHASES)
+
+    def chosen(rows: DataFrame) -> DataFrame:
+        return rows if subject_ids is None else rows.where(F.col("subject_id").isin(list(subject_ids)))
+
+    def stored(table: str, schema: str) -> DataFrame:
+        rows = features.sparkSession.read.schema(schema).parquet(f"{output_dir}/{table}")
+        return chosen(rows).where(f"task = '{task}'")
+
+    pieces = pack_pieces(SCALINGS[scaling](chosen(features)).fillna(0, list(sequences.INPUTS)))
     if SELECTION in phases:
         results, _ = select_models(pieces, output_dir, method, task, trials)
     if RETRAINING in phases:
-        winners = features.sparkSession.read.schema(_best_config_schema()).parquet(f"{output_dir}/best_configs")
-        results = retrain(winners.where(F.col("task") == task), pieces, output_dir, method, repeats)
+        results = retrain(stored("best_configs", _best_config_schema()), pieces, output_dir, method, repeats)
+    if TEST in phases:
+        retrained = stored("models", f"{SCHEMAS['model_checkpoints']}, phase STRING").where(f"phase = '{RETRAINING}'")
+        results = evaluate_models(retrained, pieces, output_dir)
     return results
 
 
@@ -54,8 +68,7 @@ def select_models(
     pieces: DataFrame, output_dir: str, method: str = "ridge", task: str = "regression", trials: int = SELECTION_TRIALS
 ) -> tuple[DataFrame, Encoding]:
     """Search per subject. Returns all trials, with `best` marking the lowest eval loss, and the winning models."""
-    if task not in search.TASKS:
-        raise ValueError(f"The task must be one of {search.TASKS}, not {task!r}.")
+    require_choice("task", task, search.TASKS)
     drawn = search.draw_trials(search.trainable_subjects(pieces), trials)
     trained = search.train(derive(drawn, task=f"'{task}'", phase=f"'{SELECTION}'"), pieces, method)
     best = "row_number() OVER (PARTITION BY subject_id ORDER BY eval_loss, trial_no) = 1"
@@ -92,14 +105,13 @@ def retrain(
     return results
 
 
-def evaluate_models(stored: DataFrame, features: DataFrame, output_dir: str) -> DataFrame:
+def evaluate_models(stored: DataFrame, pieces: DataFrame, output_dir: str) -> DataFrame:
     """Accuracy and F1 of every stored model on its subject's test drives, also written as JSON per subject and task."""
-    pieces = pack_pieces(baseline_dataset(features).where("split = 'test'"))
-    scores = inference.scores(Encoding.prepare(models.flatten(stored), pieces))
+    scores = inference.scores(Encoding.prepare(models.flatten(stored), pieces), ["test"])
     results = checkpoint(scores.select("model_id", "subject_id", "task", "samples", "accuracy", "f1"))
 
     reason = f"IF({models.HAS_UNITS}, 'no_test_data', 'broken') AS reason"
-    untested = stored.selectExpr("model_id", "subject_id", reason).join(results, "model_id", "left_anti")
+    untested = stored.selectExpr("model_id", "subject_id", reason).join(results, list(models.MODEL), "left_anti")
     report(untested, f"{output_dir}/untested_models", "models are broken or have no test data")
     lists = aggregate(results, ["subject_id", "task"], tested="sort_array(collect_list(struct(model_id, accuracy, f1)))")
     documents = lists.selectExpr("subject_id", "task", "tested.model_id", "tested.accuracy AS acc", "tested.f1")

@@ -17,12 +17,16 @@ OTHER_FAMILIES = "ALL_SCENARIOS"
 FAMILY_X_SCENARIOS = (1, 2)
 
 
-def export_by_family(samples: DataFrame, study: Study, output_dir: str) -> DataFrame:
-    """Write labelled raw samples with a target per subject and group of families, and return them as read back."""
+def export_labelled(samples: DataFrame, study: Study, output_dir: str) -> DataFrame:
+    """Write raw samples with their events, a target per subject and group of families, and read them back."""
     labelled, _ = labelling.label_samples(samples, study)
-    groups = " ".join(f"WHEN family = '{family}' THEN '{group}'" for family, group in FAMILY_GROUPS.items())
-    name = f"{SUBJECT_FOLDER} || '_' || CASE {groups} WHEN family IS NOT NULL THEN '{OTHER_FAMILIES}' END"
-    return _export(labelled.selectExpr(*samples.columns, "stress_event", f"{name} AS name"), f"{output_dir}/labelled_csv")
+    return _export(labelled.selectExpr(*samples.columns, "stress_event", _group_name()), f"{output_dir}/labelled_csv")
+
+
+def export_by_family(features: DataFrame, scenarios: DataFrame, output_dir: str) -> DataFrame:
+    """Write samples with a target per subject and group of families, and return them as read back."""
+    routed = labelling.session_families(features, scenarios).attach(features)
+    return _export(routed.selectExpr(*features.columns, _group_name()), f"{output_dir}/family_csv")
 
 
 def export_by_scenario(features: DataFrame, output_dir: str) -> DataFrame:
@@ -44,6 +48,11 @@ def export_by_scenario(features: DataFrame, output_dir: str) -> DataFrame:
     return _export(named, f"{output_dir}/scenario_csv")
 
 
+def _group_name() -> str:
+    groups = " ".join(f"WHEN family = '{family}' THEN '{group}'" for family, group in FAMILY_GROUPS.items())
+    return f"{SUBJECT_FOLDER} || '_' || CASE {groups} WHEN family IS NOT NULL THEN '{OTHER_FAMILIES}' END AS name"
+
+
 def _export(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows that have a target `name`, in recording order, and set the others aside."""
     report(rows.where("name IS NULL").drop("name"), f"{path}_set_aside", "samples belong to no export target")

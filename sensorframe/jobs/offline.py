@@ -21,21 +21,21 @@ FILE_CODES = (*cleaning.CODES, "logged_subject")
 
 def ingest(spark: SparkSession, study: Study, input_dir: str, output_dir: str) -> DataFrame:
     """Load the session files below `input_dir`; see `ingest_uploads`."""
-    return ingest_uploads(storage.stage(landing.read_landing_folder(spark, input_dir)), study.scenarios, output_dir)
+    return ingest_uploads(storage.stage(landing.read_landing_folder(spark, input_dir)), study, output_dir)
 
 
-def ingest_uploads(uploads: DataFrame, scenarios: DataFrame, output_dir: str) -> DataFrame:
+def ingest_uploads(uploads: DataFrame, study: Study, output_dir: str) -> DataFrame:
     """Store the typed lines of all readable session files as `samples`, and the other files in `quarantine`."""
-    checked = session_files.check_latest(uploads, scenarios)
+    checked = session_files.check_latest(uploads, study.scenarios, study.headers)
     session_files.quarantine(checked, uploads, f"{output_dir}/quarantine")
-    return publish(session_files.read_samples(checked, uploads), f"{output_dir}/samples")
+    return publish(session_files.read_samples(checked, uploads, study.headers), f"{output_dir}/samples")
 
 
 def preprocess(
     spark: SparkSession, study: Study, input_dir: str, output_dir: str, subject_ids: Sequence[int] | None = None
 ) -> DataFrame:
     """Process the session files below `input_dir`; see `preprocess_uploads`."""
-    uploads = landing.read_landing_folder(spark, input_dir)
+    uploads = landing.read_landing_folder(spark, input_dir, mentioning=subject_ids)
     return preprocess_uploads(storage.stage(_of_subjects(uploads, study, subject_ids)), study, output_dir)
 
 
@@ -47,10 +47,10 @@ def preprocess_uploads(uploads: DataFrame, study: Study, output_dir: str) -> Dat
     """
     missing = landing.expected_files(uploads, study.scenarios).where("missing").select("subject", "expected_path")
     report(missing, f"{output_dir}/missing_files", "session files are missing")
-    checked = session_files.check_latest(uploads, study.scenarios)
+    checked = session_files.check_latest(uploads, study.scenarios, study.headers)
     session_files.quarantine(checked, uploads, f"{output_dir}/quarantine")
 
-    samples = _as_sessions(checked, uploads)
+    samples = _as_sessions(checked, uploads, study)
     labelled, _ = labelling.label_samples(samples, study)
     replace_subjects(labelled, _without_rows(checked, samples), f"{output_dir}/labelled", order=list(AS_SESSION))
 
@@ -76,8 +76,8 @@ def refresh_cleaned(uploads: DataFrame, study: Study, output_dir: str) -> DataFr
     changed = Lookup(actions.where("action != 'kept'"), ["subject_id"])
     if changed.size:
         files = landing.latest_uploads(changed.attach(known, "left_semi"), "subject_id", "family")
-        checked = storage.checkpoint(session_files.check_files(files, uploads))
-        samples = _as_sessions(checked, uploads)
+        checked = storage.checkpoint(session_files.check_files(files, uploads, study.headers))
+        samples = _as_sessions(checked, uploads, study)
         emptied = _without_rows(checked, cleaning.timed(samples))
         replace_subjects(cleaning.clean(samples, study, FILE_CODES), emptied, f"{output_dir}/cleaned")
         newly_handled = known.where("handled_at IS NULL").selectExpr("file_id", "current_timestamp() AS handled_at")
@@ -92,6 +92,15 @@ def stored_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     return aggregate(cleaned, ["subject_id"], stored_rows="count(file_id)", stored_files="count(DISTINCT file_id)")
 
 
+def replace_subjects(rows: DataFrame, emptied: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrame:
+    """Overwrite the subjects' folders. One whose files were all rejected keeps a single row without `file_id`.
+
+    Spark replaces only folders that it has rows for, so without that marker the subject's old rows would stay.
+    """
+    marked = rows.withColumnsRenamed(AS_FILE).unionByName(emptied, allowMissingColumns=True)
+    return publish(marked, path, by=["subject_id"], order=order).where("file_id IS NOT NULL")
+
+
 def _of_subjects(uploads: DataFrame, study: Study, subject_ids: Sequence[int] | None) -> DataFrame:
     if subject_ids is None:
         return uploads
@@ -99,18 +108,10 @@ def _of_subjects(uploads: DataFrame, study: Study, subject_ids: Sequence[int] |
     return uploads.join(files.where(F.col("subject_id").isin(list(subject_ids))), "file_id", "left_semi")
 
 
-def _as_sessions(checked: DataFrame, uploads: DataFrame) -> DataFrame:
-    return storage.stage(session_files.read_samples(checked, uploads).drop("family").withColumnsRenamed(AS_SESSION))
+def _as_sessions(checked: DataFrame, uploads: DataFrame, study: Study) -> DataFrame:
+    samples = session_files.read_samples(checked, uploads, study.headers)
+    return storage.stage(samples.drop("family").withColumnsRenamed(AS_SESSION))
 
 
 def _without_rows(checked: DataFrame, samples: DataFrame) -> DataFrame:
     return checked.select("subject_id").distinct().join(samples.select("subject_id").distinct(), "subject_id", "anti")
-
-
-def replace_subjects(rows: DataFrame, emptied: DataFrame, path: str, order: Sequence[str] = ()) -> DataFrame:
-    """Overwrite the subjects' folders. One whose files were all rejected keeps a single row without `file_id`.
-
-    Spark replaces only folders that it has rows for, so without that marker the subject's old rows would stay.
-    """
-    marked = rows.withColumnsRenamed(AS_FILE).unionByName(emptied, allowMissingColumns=True)
-    return publish(marked, path, by=["subject_id"], order=order).where("file_id IS NOT NULL")

@@ -7,14 +7,19 @@ functions on those few rows, and handed to the rows between two beats by carries
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sensorframe.functions.arrays import correlation, let
 from sensorframe.functions.frames import derive
 from sensorframe.functions.numbers import RATE_HZ, is_finite
+from sensorframe.functions.waveforms import cut_out, local_maxima, moving_mean
 from sensorframe.operators.series import Series, Step, Total, following, per_series, previous
-from sensorframe.operators.windows import interpolation, is_local_maximum, moving_mean
+from sensorframe.operators.windows import interpolation
 
+# At 100 Hz, 50 Hz hum changes sign with every row. These weights cancel it and keep R peaks sharp.
+HUM_FILTER = np.array([-1, 4, 10, 4, -1]) / 16
 DRIFT_REACH = 50
 REFRACTORY_ROWS = 30
 MIN_RAW_PROMINENCE_MV = 0.4
@@ -59,38 +64,34 @@ MARKS = {
 SHAPE_BEFORE = WAVES["p"].flank - WAVES["p"].first
 SHAPE_AFTER = WAVES["t"].last + WAVES["t"].flank
 # How far cleaning and then cutting out a beat look, together.
-REACH = DRIFT_REACH + 1 + SHAPE_AFTER
+REACH = DRIFT_REACH + SHAPE_AFTER
 
 
-def cleaned(series: Series, raw: str) -> str:
-    """The signal without offset, drift and mains hum. Both filters are symmetric, so beats stay in place.
+def cleaned(raw: np.ndarray) -> np.ndarray:
+    """The signal without offset, drift and mains hum. Both filters are symmetric, so beats stay in place."""
+    padded = np.pad(raw, len(HUM_FILTER) // 2, mode="edge")
+    return np.convolve(padded, HUM_FILTER, "valid") - moving_mean(raw, DRIFT_REACH)
 
-    At 100 Hz, 50 Hz hum changes sign with every row. The weights -1, 4, 10, 4, -1 cancel it and keep R peaks sharp.
-    """
-    near, far = (" + ".join(f"coalesce({series.shifted(raw, k)}, {raw})" for k in (-n, n)) for n in (1, 2))
-    return f"(10 * {raw} + 4 * ({near}) - ({far})) / 16 - {moving_mean(series, raw, DRIFT_REACH)}"
+
+def r_peaks(raw: np.ndarray) -> np.ndarray:
+    """Where the raw signal is highest within the refractory time and stands out from its surroundings."""
+    return local_maxima(raw, REFRACTORY_ROWS) & (raw - moving_mean(raw, REFRACTORY_ROWS) > MIN_RAW_PROMINENCE_MV)
 
 
-def r_peak_marks(series: Series, raw: str) -> str:
-    """1 where the raw signal is highest within the refractory time and stands out from its surroundings."""
-    prominent = f"{raw} - {moving_mean(series, raw, REFRACTORY_ROWS)} > {MIN_RAW_PROMINENCE_MV}"
-    return f"int({is_local_maximum(series, raw, REFRACTORY_ROWS)} AND {prominent})"
+def around_peaks(values: np.ndarray, peaks: np.ndarray) -> pa.ListArray:
+    """On the rows of R peaks, the values from the P wave's start to the T wave's end; null elsewhere."""
+    return cut_out(values, peaks, SHAPE_BEFORE, SHAPE_AFTER)
 
 
 def rate_steps() -> list[Step]:
-    """From `ecg_r_peaks` to `ecg_rate`: beats a minute at each peak, linear in between."""
+    """From `_r_peak` to `ecg_rate`: beats a minute at each peak, linear in between."""
     return [
-        {"_last_peak": previous("IF(ecg_r_peaks = 1, pos, NULL)")},
-        {"ecg_rate": f"IF(ecg_r_peaks = 1, {60 * RATE_HZ} / (pos - _last_peak), NULL)"},
+        {"_last_peak": previous("IF(_r_peak, pos, NULL)")},
+        {"ecg_rate": f"IF(_r_peak, {60 * RATE_HZ} / (pos - _last_peak), NULL)"},
         *interpolation("ecg_rate"),
     ]
 
 
-def around_peak(series: Series, is_peak: str, value: str) -> str:
-    """On the rows of R peaks, the values from the P wave's start to the T wave's end; null elsewhere."""
-    return f"IF({is_peak}, {series.over(f'collect_list({value})', -SHAPE_BEFORE, SHAPE_AFTER)}, NULL)"
-
-
 def landmark_steps() -> list[Step]:
     """From `_shape` to `_waves`: the positions of a beat's peaks, onsets and offsets, such as `p` and `p_onset`."""
     peaks = ", ".join(f"{_wave_peak(wave)} AS {name}" for name, wave in WAVES.items())
@@ -227,14 +228,14 @@ def cardiac_phases(features: DataFrame) -> DataFrame:
 def _per_clean_signal(features: DataFrame, calculate: Callable[[Series], DataFrame]) -> DataFrame:
     """Find the beats of a signal that is clean already, and hand over the series with `_shape` and `_samples`."""
 
+    def cut_beats(ecg: np.ndarray, sample_ids: np.ndarray) -> dict[str, pa.ListArray]:
+        peaks = local_maxima(ecg, REFRACTORY_ROWS) & (ecg > MIN_CLEAN_HEIGHT_MV)
+        return {"_shape": around_peaks(ecg, peaks), "_samples": around_peaks(sample_ids, peaks)}
+
     def find_beats(series: Series) -> DataFrame:
+        ddl = "_shape ARRAY<DOUBLE>, _samples ARRAY<BIGINT>"
         series = series.with_margin(SHAPE_BEFORE, SHAPE_AFTER)
-        is_peak = f"ecg_clean > {MIN_CLEAN_HEIGHT_MV} AND {is_local_maximum(series, 'ecg_clean', REFRACTORY_ROWS)}"
-        return calculate(
-            series.derive(
-                _shape=around_peak(series, is_peak, "ecg_clean"), _samples=around_peak(series, is_peak, "sample_id")
-            )
-        )
+        return calculate(series.derive_with_numpy(ddl, cut_beats, "ecg_clean", "sample_id").settle())
 
     signal = features.select("session_id", "sample_id", "ecg_clean").where(is_finite("ecg_clean"))
     return per_series(signal, ["session_id"], ["sample_id"], find_beats)

@@ -1,20 +1,20 @@
 """Skin-conductance features at 100 Hz: smoothing, slow level, fast response and single responses."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sensorframe.functions.numbers import RATE_HZ, is_finite
+from sensorframe.functions.waveforms import local_maxima, moving_mean
 from sensorframe.operators.series import Series, Step, following, max_before, per_series, previous
-from sensorframe.operators.windows import is_local_maximum, moving_mean
 
 # Centred means over 0.15 s and 8 s pass what is slower than about 3 Hz and 0.05 Hz.
 NOISE_REACH = 7
 TONIC_REACH = 400
 CREST_REACH = 50
 MIN_AMPLITUDE_US = 0.05
+PARTS = ("eda_clean", "eda_tonic", "eda_phasic")
 # How far decomposing and then finding crests look, together.
-REACH = TONIC_REACH + 1 + CREST_REACH
+REACH = TONIC_REACH + CREST_REACH
 
 # Second-order Butterworth low-pass at 3 Hz: weights of the last three inputs and of the last two outputs.
 LOW_PASS_INPUT = (0.00782, 0.01564, 0.00782)
@@ -23,15 +23,22 @@ LOW_PASS_FEEDBACK = (1.73473, -0.76601)
 LOW_PASS_MEMORY = 512
 
 
-def decomposition(series: Series, raw: str) -> Step:
-    """`eda_clean` without noise, its slow `eda_tonic` level and the `eda_phasic` rest. Nothing is delayed."""
-    clean, tonic = moving_mean(series, raw, NOISE_REACH), moving_mean(series, raw, TONIC_REACH)
-    return {"eda_clean": clean, "eda_tonic": tonic, "eda_phasic": f"{clean} - {tonic}"}
+def cleaned(raw: np.ndarray) -> np.ndarray:
+    """The conductance without fast noise, and without delay."""
+    return moving_mean(raw, NOISE_REACH)
 
 
-def is_crest(series: Series) -> str:
-    """Whether the fast response is at its highest within half a second; the ends of a session do not count."""
-    return f"pos > 0 AND pos < length - 1 AND {is_local_maximum(series, 'eda_phasic', CREST_REACH)}"
+def decompose(raw: np.ndarray) -> dict[str, np.ndarray]:
+    """The cleaned conductance, its slow tonic level and the phasic rest."""
+    clean, tonic = cleaned(raw), moving_mean(raw, TONIC_REACH)
+    return {"eda_clean": clean, "eda_tonic": tonic, "eda_phasic": clean - tonic}
+
+
+def crests(phasic: np.ndarray) -> dict[str, np.ndarray]:
+    """`_crest`: where the fast response is at its highest within half a second. The two ends do not count."""
+    highest = local_maxima(phasic, CREST_REACH)
+    highest[[0, -1]] = False
+    return {"_crest": highest}
 
 
 def response_steps() -> list[Step]:
@@ -77,9 +84,9 @@ def responses(features: DataFrame) -> DataFrame:
     """One row per skin conductance response: its rise from the last trough, and its fall by half if that comes."""
 
     def find(series: Series) -> DataFrame:
-        series = series.with_margin(CREST_REACH, CREST_REACH)
         return (
-            series.derive(_crest=is_crest(series))
+            series.with_margin(CREST_REACH, CREST_REACH)
+            .derive_with_numpy("_crest BOOLEAN", crests, "eda_phasic")
             .settle()
             .run(response_steps())
             .table()
@@ -110,14 +117,14 @@ def low_pass_both_ways(series: Series) -> DataFrame:
     def one_pass(values: np.ndarray) -> np.ndarray:
         return values[0] + np.convolve(values - values[0], response)[: len(values)]
 
-    def smooth(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        forward = one_pass(rows["gsr"].to_numpy())
-        return forward, one_pass(forward[::-1])[::-1]
+    def smooth(gsr: np.ndarray) -> dict[str, np.ndarray]:
+        forward = one_pass(gsr)
+        return {"gsr_forward": forward, "gsr_smooth": one_pass(forward[::-1])[::-1]}
 
     return (
         series.keep("tick", "gsr")
         .with_margin(LOW_PASS_MEMORY, LOW_PASS_MEMORY)
-        .derive_with_numpy(["gsr_forward", "gsr_smooth"], smooth)
+        .derive_with_numpy("gsr_forward DOUBLE, gsr_smooth DOUBLE", smooth, "gsr")
         .select("session_id", "pos", "tick", "gsr_forward", "gsr_smooth")
     )
 

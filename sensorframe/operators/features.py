@@ -1,33 +1,42 @@
-"""From raw recordings to heart and skin features, in the same shuffle as the cleaning."""
+"""From raw recordings to heart and skin features."""
 
 from collections.abc import Sequence
+from typing import Any
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from sensorframe.functions.frames import aggregate
-from sensorframe.functions.numbers import finite, scaled_slider
+from sensorframe.functions.numbers import RATE_HZ, finite, scaled_slider
+from sensorframe.functions.waveforms import changes
 from sensorframe.operators import ecg, eda
 from sensorframe.operators.cleaning import CODES, per_clean_session
-from sensorframe.operators.series import Series, per_series
+from sensorframe.operators.series import Series, per_series, sum_before
+from sensorframe.operators.skew import lookup
 from sensorframe.operators.windows import first_difference, nearest_fill
 from sensorframe.sources.study import Study
+from sensorframe.storage import checkpoint
 
 # Three seconds hold too few beats, and too little of the slow level, to give features.
 MIN_SESSION_ROWS = 300
 # The per-sample table scores beats at 25 Hz, which follows the full score closely at a quarter of its cost.
 QUALITY_STRIDE = 4
 
-TRACKED = ("ecg_r_peaks", "eda_clean", "eda_phasic")
 ROW = ("session_id", "pos", "tick")
-DIFFERENCED = ("ecg_raw", "eda_raw", "ecg_clean", "eda_clean")
+CONTEXT = (*CODES, "slider_value", "stress_event")
+RAW_SIGNALS = {"ecg_raw": "ecg", "eda_raw": "gsr"}
+DIFFERENCES = {f"{name}_diff": name for name in ("ecg_raw", "eda_raw", "ecg_clean", "eda_clean")}
 
 
 def clean_heart_signal(samples: DataFrame) -> DataFrame:
     """The ECG of every cleaned row before and after filtering."""
 
     def calculate(series: Series) -> DataFrame:
-        series = _usable_signals(series, ecg.REACH)
-        return series.derive(ecg_clean=ecg.cleaned(series, "ecg_raw")).select(*ROW, "ecg_raw", "ecg_clean")
+        return (
+            _usable(series, ["ecg_raw"], ecg.REACH)
+            .derive_with_numpy("ecg_clean DOUBLE", lambda raw: {"ecg_clean": ecg.cleaned(raw)}, "ecg_raw")
+            .select(*ROW, "ecg_raw", "ecg_clean")
+        )
 
     return per_clean_session(samples, calculate)
 
@@ -36,9 +45,13 @@ def heart_rate(samples: DataFrame) -> DataFrame:
     """R peak marks and the heart rate of every cleaned row."""
 
     def calculate(series: Series) -> DataFrame:
-        series = _usable_signals(series, ecg.REACH)
-        marked = series.derive(ecg_r_peaks=ecg.r_peak_marks(series, "ecg_raw")).keep("tick", "ecg_r_peaks")
-        return marked.settle().run(ecg.rate_steps()).select(*ROW, "ecg_r_peaks", "ecg_rate")
+        return (
+            _usable(series, ["ecg_raw"], ecg.REACH)
+            .derive_with_numpy("_r_peak BOOLEAN", lambda raw: {"_r_peak": ecg.r_peaks(raw)}, "ecg_raw")
+            .settle()
+            .run(ecg.rate_steps())
+            .select(*ROW, f"{_mark('_r_peak', 'ecg_raw')} AS ecg_r_peaks", "ecg_rate")
+        )
 
     return per_clean_session(samples, calculate)
 
@@ -47,9 +60,11 @@ def decompose_skin_signal(samples: DataFrame) -> DataFrame:
     """The conductance of every cleaned row: raw, smoothed, and split into slow level and fast response."""
 
     def calculate(series: Series) -> DataFrame:
-        series = _usable_signals(series, eda.REACH)
-        parts = eda.decomposition(series, "eda_raw")
-        return series.derive(**parts).select(*ROW, "eda_raw", *parts)
+        return (
+            _usable(series, ["eda_raw"], eda.REACH)
+            .derive_with_numpy(_doubles(eda.PARTS), eda.decompose, "eda_raw")
+            .select(*ROW, "eda_raw", *eda.PARTS)
+        )
 
     return per_clean_session(samples, calculate)
 
@@ -64,28 +79,17 @@ def session_features(samples: DataFrame, study: Study, codes: Sequence[str] = CO
 
     The features of a signal that is absent, or of a session that is too short, are null; the rows stay.
     """
-    context = (*CODES, "slider_value", "stress_event")
-    signals = ("ecg_raw", "ecg_clean", "eda_raw", "eda_tonic")
+    filtered = f"{_doubles(['ecg_clean', *eda.PARTS, *DIFFERENCES])}, _r_peak BOOLEAN, _shape ARRAY<DOUBLE>, _crest BOOLEAN"
+    # Finished columns travel through the later passes in one struct, which is copied as a single block.
+    finished = f"struct({', '.join([*CONTEXT, *RAW_SIGNALS, 'ecg_clean', 'eda_tonic', *DIFFERENCES])}) AS _done"
     features = (f"{formula} AS {name}" for name, formula in {**_heart_columns(), **_skin_columns()}.items())
-    columns = (*ROW, "_context.*", *features, "_changes.*")
+    columns = (*ROW, *(f"_done.{name}" for name in CONTEXT), *features, *(f"_done.{name}" for name in DIFFERENCES))
 
     def calculate(series: Series) -> DataFrame:
-        # Finished columns travel through the later passes in structs, each of which is copied as one block.
-        series = series.derive(_context=f"struct({', '.join(context)})")
-        series = _usable_signals(series, max(ecg.REACH, eda.REACH))
-        changes = ", ".join(f"{_change(series, name)} AS {name}_diff" for name in DIFFERENCED)
-        filtered = series.derive(
-            ecg_clean=ecg.cleaned(series, "ecg_raw"),
-            ecg_r_peaks=ecg.r_peak_marks(series, "ecg_raw"),
-            **eda.decomposition(series, "eda_raw"),
-        ).derive(
-            _shape=ecg.around_peak(series, "ecg_r_peaks = 1", "ecg_clean"),
-            _crest=eda.is_crest(series),
-            _signals=f"struct({', '.join(signals)})",
-            _changes=f"struct({changes})",
-        )
         return (
-            filtered.keep("tick", "sample_id", "_context", "_signals", "_changes", "_shape", "_crest", *TRACKED)
+            _usable(series, list(RAW_SIGNALS), max(ecg.REACH, eda.REACH), CONTEXT)
+            .derive_with_numpy(filtered, _filter_both, *RAW_SIGNALS)
+            .keep("tick", "sample_id", "eda_clean", "eda_phasic", "_r_peak", "_shape", "_crest", finished)
             .settle()
             .run(
                 ecg.rate_steps(),
@@ -99,6 +103,17 @@ def session_features(samples: DataFrame, study: Study, codes: Sequence[str] = CO
     return per_clean_session(samples, calculate, study, codes)
 
 
+def to_feature_samples(processed: DataFrame) -> DataFrame:
+    """Add to a stored processed table the `sample_id` and `time_s` that analysis and training work with."""
+
+    def first_ids(series: Series) -> DataFrame:
+        return series.derive(_first=sum_before("_rows")).select("session_id", "coalesce(_first, 0) AS _first")
+
+    sessions = aggregate(processed, ["session_id"], _rows="count(*)", _all="0")
+    placed = lookup(processed, per_series(checkpoint(sessions), ["_all"], ["session_id"], first_ids), ["session_id"])
+    return placed.selectExpr("_first + pos AS sample_id", f"tick / {RATE_HZ} AS time_s", *processed.columns)
+
+
 def fallback_sessions(processed: DataFrame, session: str = "session_id") -> DataFrame:
     """The sessions of a processed table for which a signal gave no features."""
     return processed.where("pos = 0 AND (ecg_raw IS NULL OR eda_raw IS NULL)").selectExpr(
@@ -123,7 +138,8 @@ def event_responses(samples: DataFrame, study: Study) -> DataFrame:
 
     def calculate(series: Series) -> DataFrame:
         series = series.with_margin(1)
-        rows = series.derive(change=f"abs({_change(series, 'gsr')})", slider=scaled_slider()).table()
+        change = f"IF(gsr IS NULL, NULL, abs({first_difference(series, 'gsr')}))"
+        rows = series.derive(change=change, slider=scaled_slider()).table()
         return aggregate(
             rows.where("stress_event IS NOT NULL"),
             ["session_id", "subject_id", "family", "stress_event"],
@@ -143,27 +159,42 @@ def event_responses(samples: DataFrame, study: Study) -> DataFrame:
     )
 
 
-def _change(series: Series, signal: str) -> str:
-    """The first difference of an imputed signal. One that is absent has none, not even on its first row."""
-    return f"IF({signal} IS NULL, NULL, {first_difference(series, signal)})"
+def _usable(series: Series, signals: Sequence[str], reach: int, context: Sequence[str] = ()) -> Series:
+    """The raw signals, null in sessions that are too short, with a margin for their filters."""
+    raw = (f"IF(length >= {MIN_SESSION_ROWS}, {RAW_SIGNALS[name]}, NULL) AS {name}" for name in signals)
+    return series.keep("tick", "sample_id", *context, *raw).with_margin(reach, reach)
+
+
+def _filter_both(ecg_raw: np.ndarray, eda_raw: np.ndarray) -> dict[str, Any]:
+    signals = {"ecg_raw": ecg_raw, "eda_raw": eda_raw, "ecg_clean": ecg.cleaned(ecg_raw), **eda.decompose(eda_raw)}
+    peaks = ecg.r_peaks(ecg_raw)
+    return {
+        **signals,
+        **{name: changes(signals[signal]) for name, signal in DIFFERENCES.items()},
+        **eda.crests(signals["eda_phasic"]),
+        "_r_peak": peaks,
+        "_shape": ecg.around_peaks(signals["ecg_clean"], peaks),
+    }
+
+
+def _doubles(names: Sequence[str]) -> str:
+    return ", ".join(f"{name} DOUBLE" for name in names)
 
 
-def _usable_signals(series: Series, reach: int) -> Series:
-    long_enough = f"length >= {MIN_SESSION_ROWS}"
-    usable = series.derive(ecg_raw=f"IF({long_enough}, ecg, NULL)", eda_raw=f"IF({long_enough}, gsr, NULL)")
-    return usable.with_margin(reach, reach)
+def _mark(is_marked: str, signal: str, value: str = "1") -> str:
+    """The value on the marked rows and 0 on the others, or null throughout if the signal is unusable."""
+    return f"IF({signal} IS NULL, NULL, IF({is_marked}, coalesce({value}, 0), 0))"
 
 
 def _heart_columns() -> dict[str, str]:
-    phases = ecg.phase_columns()
-    unmarked = "IF(ecg_r_peaks IS NULL, NULL, 0)"
+    phases, raw = ecg.phase_columns(), "_done.ecg_raw"
     return {
-        "ecg_raw": "_signals.ecg_raw",
-        "ecg_clean": "_signals.ecg_clean",
+        "ecg_raw": raw,
+        "ecg_clean": "_done.ecg_clean",
         "ecg_rate": "ecg_rate",
-        "ecg_quality": f"coalesce({ecg.quality('likeness')}, {unmarked})",
-        "ecg_r_peaks": "ecg_r_peaks",
-        **{f"ecg_{name}": f"IF(pos = _cycle.{name}, 1, {unmarked})" for name in ecg.MARKS},
+        "ecg_quality": _mark("true", raw, ecg.quality("likeness")),
+        "ecg_r_peaks": _mark("_r_peak", raw),
+        **{f"ecg_{name}": _mark(f"pos = _cycle.{name}", raw) for name in ecg.MARKS},
         "ecg_phase_atrial": phases["atrial_phase"],
         "ecg_phase_ventricular": phases["ventricular_phase"],
         "ecg_phase_completion_atrial": phases["atrial_completion"],
@@ -172,12 +203,12 @@ def _heart_columns() -> dict[str, str]:
 
 
 def _skin_columns() -> dict[str, str]:
-    at_peak, unmarked = eda.RESPONSE_MARKS["peaks"], "IF(eda_clean IS NULL, NULL, 0)"
+    at_peak = eda.RESPONSE_MARKS["peaks"]
     return {
-        "eda_raw": "_signals.eda_raw",
+        "eda_raw": "_done.eda_raw",
         "eda_clean": "eda_clean",
-        "eda_tonic": "_signals.eda_tonic",
+        "eda_tonic": "_done.eda_tonic",
         "eda_phasic": "eda_phasic",
-        **{f"eda_scr_{name}": f"IF({is_marked}, 1, {unmarked})" for name, is_marked in eda.RESPONSE_MARKS.items()},
-        **{f"eda_scr_{n}": f"IF({at_peak}, coalesce({m}, 0D), {unmarked})" for n, m in eda.RESPONSE_MEASURES.items()},
+        **{f"eda_scr_{name}": _mark(is_marked, "eda_clean") for name, is_marked in eda.RESPONSE_MARKS.items()},
+        **{f"eda_scr_{name}": _mark(at_peak, "eda_clean", value) for name, value in eda.RESPONSE_MEASURES.items()},
     }

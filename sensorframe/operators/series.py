@@ -12,15 +12,16 @@ A calculation is written once, against `Series`, and gives the same rows on both
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import Any
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from sensorframe import settings
+from sensorframe.functions.arrow import arrow_schema
 from sensorframe.functions.frames import aggregate, derive
 from sensorframe.functions.numbers import first_known, last_known
 from sensorframe.operators import skew
@@ -94,11 +95,12 @@ class Series:
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    shuffled: bool
 
     @classmethod
     def number(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
         """Put each group of `rows` in order."""
-        series = cls(rows, tuple(keys), tuple(order))
+        series = cls(rows, tuple(keys), tuple(order), shuffled=True)
         return series.derive(pos=f"row_number() OVER ({series.window}) - 1L", length=Total("count(*)"))
 
     @property
@@ -107,14 +109,9 @@ class Series:
         return f"PARTITION BY {', '.join(self._window_keys)} ORDER BY {', '.join(self.order)}"
 
     def with_margin(self, before: int, after: int = 0) -> Series:
-        """Declare how far the `over` and `shifted` formulas that follow will look, added up along a chain."""
+        """Declare how far the `shifted` formulas and numpy steps that follow will look, added up along a chain."""
         return self
 
-    def over(self, call: str, start: int | None, end: int) -> str:
-        """An aggregate of the rows from `start` to `end` places away; None starts at some fixed earlier row."""
-        first = "UNBOUNDED PRECEDING" if start is None else _frame_bound(start)
-        return f"{call} OVER ({self.window} ROWS BETWEEN {first} AND {_frame_bound(end)})"
-
     def shifted(self, value: str, places: int) -> str:
         """The value that many rows later, or earlier if negative; null beyond the ends."""
         return f"{'lead' if places > 0 else 'lag'}({value}, {abs(places)}) OVER ({self.window})"
@@ -122,7 +119,7 @@ class Series:
     def derive(self, /, **columns: str | Carry | Total) -> Series:
         """Add or replace columns in one pass."""
         formulas = {name: self._formula(name, column) for name, column in columns.items()}
-        return replace(self, rows=derive(self.rows, **formulas))
+        return self._extend(formulas)
 
     def run(self, *calculations: Sequence[Step]) -> Series:
         """Run independent calculations side by side. Steps that need a window wait for each other and share it."""
@@ -138,17 +135,20 @@ class Series:
         kept = dict.fromkeys([*self._window_keys, *self.order, "pos", "length", *columns])
         return replace(self, rows=self.rows.selectExpr(*kept))
 
-    def derive_with_numpy(self, names: Sequence[str], calculate: Callable[[pa.Table], Sequence[np.ndarray]]) -> Series:
-        """Add columns of doubles that `calculate` makes of the ordered rows; NaN becomes null."""
-        schema = StructType([*self.rows.schema, *(StructField(name, DoubleType()) for name in names)])
+    def derive_with_numpy(self, ddl: str, calculate: Callable[..., Mapping[str, Any]], *inputs: str) -> Series:
+        """Add the columns of `ddl`, which `calculate` makes of the ordered `inputs`. Nulls travel as NaN."""
+        added = arrow_schema(ddl)
 
         def extend(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("pos")
-            for name, values in zip(names, calculate(rows), strict=True):
-                rows = rows.append_column(name, pa.array(values, mask=np.isnan(values)))
+            columns = calculate(*(rows[name].to_numpy() for name in inputs))
+            for field in added:
+                rows = rows.append_column(field, pa.array(columns[field.name], field.type, from_pandas=True))
             return rows
 
-        return replace(self, rows=self.rows.groupBy(*self._window_keys).applyInArrow(extend, schema))
+        schema = StructType([*self.rows.schema, *StructType.fromDDL(ddl)])
+        extended = self._by_window().groupBy(*self._window_keys).applyInArrow(extend, schema)
+        return replace(self, rows=extended, shuffled=False)
 
     def settle(self) -> Series:
         """Mark the end of costly steps that later carries should not repeat. Margins end here."""
@@ -170,6 +170,16 @@ class Series:
     def _window_keys(self) -> tuple[str, ...]:
         return self.keys
 
+    def _by_window(self) -> DataFrame:
+        return self.rows if self.shuffled else skew.spread(self.rows, *self._window_keys)
+
+    def _extend(self, formulas: Mapping[str, str], facts: Sequence[skew.Lookup] = ()) -> Series:
+        windowed = any(map(_needs_window, formulas.values()))
+        rows = self._by_window() if windowed else self.rows
+        for table in facts:
+            rows = table.attach(rows)
+        return replace(self, rows=derive(rows, **formulas), shuffled=self.shuffled or windowed)
+
     def _formula(self, name: str, column: str | Carry | Total) -> str:
         if isinstance(column, Carry):
             return column.over(self.window, column.value)
@@ -185,7 +195,6 @@ class ChunkedSeries(Series):
     chunk_rows: int
     longest: int
     margin: tuple[int, int] = (0, 0)
-    shuffled: bool = False
 
     @classmethod
     def number(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> ChunkedSeries:
@@ -206,7 +215,8 @@ class ChunkedSeries(Series):
             length="_total",
             _chunk=f"(_seat + _shift) DIV {chunk_rows}",
         ).drop("_part", "_seat", "_shift", "_total")
-        return cls(numbered, tuple(keys), ("pos",), chunk_rows, extent.get["longest"] or 0)
+        longest = extent.get["longest"] or 0
+        return cls(numbered, tuple(keys), ("pos",), shuffled=False, chunk_rows=chunk_rows, longest=longest)
 
     def with_margin(self, before: int, after: int = 0) -> ChunkedSeries:
         first = f"greatest(pos - {after}, 0) DIV {self.chunk_rows}"
@@ -214,26 +224,22 @@ class ChunkedSeries(Series):
         copies = derive(self.table(), _chunk=f"explode(sequence({first}, {last}))")
         return replace(self, rows=copies, margin=(before, after), shuffled=False)
 
-    def over(self, call: str, start: int | None, end: int) -> str:
-        self._check_margin(start or 0, end)
-        return Series.over(self, call, start, end)
-
     def shifted(self, value: str, places: int) -> str:
-        self._check_margin(places)
+        before, after = self.margin
+        if not -before <= places <= after:
+            raise ValueError(f"Looking {places} rows away needs a wider margin than {self.margin}.")
         return Series.shifted(self, value, places)
 
     def derive(self, /, **columns: str | Carry | Total) -> ChunkedSeries:
         carries = {f"_far_{name}": column for name, column in columns.items() if isinstance(column, Carry)}
         totals = {f"_far_{name}": column.call for name, column in columns.items() if isinstance(column, Total)}
-        rows, shuffled = self.rows, self.shuffled
-        if not shuffled and sum(map(_needs_window, columns.values())) > len(totals):
-            rows, shuffled = skew.spread(rows, *self._window_keys), True
+        facts = []
         if totals:
-            rows = skew.lookup(rows, aggregate(self.table(), self.keys, **totals), self.keys)
+            facts.append(skew.Lookup(aggregate(self.table(), self.keys, **totals), self.keys))
         if carries:
-            rows = skew.lookup(rows, self._carried_into_chunks(carries), self._window_keys)
-        formulas = {name: self._formula(name, column) for name, column in columns.items()}
-        return replace(self, rows=derive(rows, **formulas).drop(*carries, *totals), shuffled=shuffled)
+            facts.append(skew.Lookup(self._carried_into_chunks(carries), self._window_keys))
+        series = self._extend({name: self._formula(name, column) for name, column in columns.items()}, facts)
+        return replace(series, rows=series.rows.drop(*carries, *totals)) if facts else series
 
     def settle(self) -> ChunkedSeries:
         return replace(self, rows=stage(self.table()), margin=(0, 0), shuffled=False)
@@ -269,11 +275,6 @@ class ChunkedSeries(Series):
             return column.merge.format(near, f"_far_{name}")
         return f"_far_{name}" if isinstance(column, Total) else column
 
-    def _check_margin(self, *places: int) -> None:
-        before, after = self.margin
-        if min(places) < -before or max(places) > after:
-            raise ValueError(f"Looking {places} rows away needs a wider margin than {self.margin}.")
-
 
 def per_series(
     rows: DataFrame,
@@ -294,7 +295,3 @@ def per_series(
 
 def _needs_window(column: str | Carry | Total) -> bool:
     return not isinstance(column, str) or " OVER (" in column
-
-
-def _frame_bound(places: int) -> str:
-    return f"{abs(places)} {'FOLLOWING' if places > 0 else 'PRECEDING'}"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from sensorframe.functions.codes import FIRST_STUDY_SCENARIOS, quote
-from sensorframe.functions.frames import aggregate
+from sensorframe.functions.frames import aggregate, require_choice
 from sensorframe.functions.numbers import finite, first_known, is_finite
 from sensorframe.operators.series import Series, per_series, sum_before
 from sensorframe.operators.skew import Lookup, explode_range
@@ -26,8 +26,7 @@ def equalize_lengths(traces: DataFrame, policy: str, value: str = "gsr_data") ->
 
     Padding rows are marked `padded`, have the value 0 and repeat the trace's last offset.
     """
-    if policy not in LENGTH_POLICIES:
-        raise ValueError(f"The length policy must be one of {LENGTH_POLICIES}, not {policy!r}.")
+    require_choice("length policy", policy, LENGTH_POLICIES)
     rows = traces.selectExpr("trace_id", *TRACE, *(f"{finite(name)} AS {name}" for name in ("offset_s", value)))
     ends = aggregate(rows, TRACE, own_length="count(*)", offset_s="max_by(offset_s, trace_id)")
     targets = Lookup(aggregate(ends, ["prob_id"], common_length=f"{policy}(own_length)"), ["prob_id"])

@@ -13,24 +13,6 @@ def first_difference(series: Series, value: str) -> str:
     return f"IF(pos = 0, 0D, {value} - {series.shifted(value, -1)})"
 
 
-def moving_mean(series: Series, value: str, reach: int) -> str:
-    """The mean of a gap-free value within `reach` rows either side. Looks `reach + 1` rows away.
-
-    It is the difference of two running sums, so a wide window costs no more than a narrow one.
-    """
-    through_last = series.over(f"sum({value})", None, reach)
-    before_first = series.over(f"sum({value})", None, -reach - 1)
-    rows = f"least(pos + {reach}, length - 1) - greatest(pos - {reach}, 0) + 1"
-    return f"(({through_last} - coalesce({before_first}, 0)) / ({rows}))"
-
-
-def is_local_maximum(series: Series, value: str, reach: int) -> str:
-    """Whether the row is the highest within `reach` rows either side, the earliest one on ties."""
-    before = series.over(f"max({value})", -reach, -1)
-    after = series.over(f"max({value})", 1, reach)
-    return f"({value} > coalesce({before}, double('-inf')) AND {value} >= coalesce({after}, double('-inf')))"
-
-
 def interpolation(column: str) -> list[Step]:
     """Fill a column's nulls linearly by position; the ends take the nearest known value."""
     known_at = f"IF({column} IS NULL, NULL, pos)"

@@ -19,8 +19,8 @@ TARGET_SIZE = {"sessions": "count(DISTINCT session_id)", "samples": "count(*)"}
 
 def ingest_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The typed samples of all readable session files in the table of uploads."""
-    uploads, scenarios = read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "scenarios")
-    return offline.ingest_uploads(uploads, scenarios, output_folder(spark, output_dir))
+    uploads, study = read_table(spark, data_dir, "landing_files"), Study.from_tables(spark, data_dir)
+    return offline.ingest_uploads(uploads, study, output_folder(spark, output_dir))
 
 
 def quarantine_session_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,7 +53,7 @@ def export_labelled_sessions(spark: SparkSession, data_dir: str, output_dir: str
     """Export the labelled raw samples as CSV and count what each target holds."""
     samples, study = read_table(spark, data_dir, "sensor_samples"), Study.from_tables(spark, data_dir)
     return aggregate(
-        exports.export_by_family(samples, study, output_folder(spark, output_dir)),
+        exports.export_labelled(samples, study, output_folder(spark, output_dir)),
         ["target", "subject_id"],
         **TARGET_SIZE,
         event_samples="count_if(stress_event != 'normal')",

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorframe.operators import questionnaires, traces, wearables
+from sensorframe.jobs import experiments
+from sensorframe.operators import questionnaires, traces, trials, wearables
 from sensorframe.sources.sinks import publish, report, write_table
 from sensorframe.sources.tables import read_table
 from sensorframe.storage import checkpoint, output_folder
 from sensorframe.training import classifier, trace_datasets
+from sensorframe.training.encoding import pack_pieces
 
 
 def first_study_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,10 +94,26 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_step_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Training data for detecting events step by step, stored by split."""
-    dataset = trace_datasets.step_dataset(*_traces_and_forms(spark, data_dir))
+    dataset = trace_datasets.step_dataset(*_traces_and_forms(spark, data_dir)).drop("steps")
     return publish(dataset, f"{output_folder(spark, output_dir)}/trace_steps", by=["split"])
 
 
+def held_out_participant_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-step training data split by person, for judging a model on people it has never seen."""
+    merged, forms = _traces_and_forms(spark, data_dir)
+    return trace_datasets.split_by_participant(trace_datasets.step_dataset(merged, forms), forms)
+
+
+def trace_event_selection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trial_count: int = experiments.PILOT_TRIALS
+) -> DataFrame:
+    """A random search for one reservoir that detects scripted events in the traces of all participants."""
+    pieces = pack_pieces(trace_datasets.as_sequences(held_out_participant_steps(spark, data_dir)))
+    folder = output_folder(spark, output_dir)
+    results, _ = experiments.select_models(pieces, folder, "ridge", "classification", trial_count)
+    return results.selectExpr("trial_no", *trials.SETTINGS, "l2", *experiments.METRICS, "best")
+
+
 def trace_summary_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Training data for predicting a whole drive's reported stress, stored by split."""
     dataset = trace_datasets.summary_dataset(*_traces_and_forms(spark, data_dir))

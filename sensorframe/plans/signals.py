@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorframe.operators import ecg, eda, features
 from sensorframe.sources.sinks import publish, report
 from sensorframe.sources.study import Study
-from sensorframe.sources.tables import read_table
-from sensorframe.storage import output_folder
+from sensorframe.sources.tables import column_names, read_table
+from sensorframe.storage import output_folder, stage
 
 
 def session_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -19,6 +19,15 @@ def session_features(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored.drop("subject_id")
 
 
+def recordings_to_feature_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The raw recordings as a stored `feature_samples` table, on which every analysis and training query runs."""
+    samples, columns = read_table(spark, data_dir, "sensor_samples"), column_names("feature_samples")
+    processed = features.session_features(samples, Study.from_tables(spark, data_dir))
+    needed = stage(processed.selectExpr(*(name for name in processed.columns if name in (*features.ROW, *columns))))
+    path = f"{output_folder(spark, output_dir)}/feature_samples.parquet"
+    return publish(features.to_feature_samples(needed).selectExpr(*columns), path)
+
+
 def eda_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed skin conductance with its slow level and fast response."""
     return features.decompose_skin_signal(read_table(spark, data_dir, "sensor_samples"))

@@ -10,10 +10,6 @@ from sensorframe.storage import output_folder
 from sensorframe.training import inference, models, readout, search, sequences
 from sensorframe.training.encoding import Encoding, pack_pieces
 
-# A first look at the search space. A full experiment uses the defaults of `experiments.run_experiment`.
-PILOT_TRIALS = 4
-PILOT_REPEATS = 2
-
 
 def baseline_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each subject's signals look like at rest."""
@@ -32,7 +28,8 @@ def sequence_dataset(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def sequence_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training features for which each drive serves as its own baseline."""
-    return sequences.self_scaled_dataset(read_table(spark, data_dir, "feature_samples"))
+    dataset = sequences.self_scaled_dataset(read_table(spark, data_dir, "feature_samples"))
+    return dataset.drop("steps", "split", "stressed")
 
 
 def search_space_trials(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +47,12 @@ def reservoir_rescale(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def export_dense_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every saved model as the dense matrices that a recurrent layer of a neural-network framework loads."""
+    dense = models.to_dense(models.flatten(_saved_models(spark, data_dir)))
+    return publish(dense, f"{output_folder(spark, output_dir)}/dense_models")
+
+
 def reservoir_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of each subject's newest reservoir after every one of their samples."""
     encoding = _encode(spark, data_dir, models.newest(_saved_models(spark, data_dir)))
@@ -97,12 +100,12 @@ def split_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_stored_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The final test of every saved model."""
-    features = read_table(spark, data_dir, "feature_samples")
-    return experiments.evaluate_models(_saved_models(spark, data_dir), features, output_folder(spark, output_dir))
+    pieces = _pieces(spark, data_dir, "split = 'test'")
+    return experiments.evaluate_models(_saved_models(spark, data_dir), pieces, output_folder(spark, output_dir))
 
 
 def model_selection(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trial_count: int = PILOT_TRIALS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trial_count: int = experiments.PILOT_TRIALS
 ) -> DataFrame:
     """A random search for reservoirs that follow each subject's slider."""
     results = _search(spark, data_dir, output_dir, "ridge", trial_count)
@@ -110,7 +113,7 @@ def model_selection(
 
 
 def intrinsic_plasticity_selection(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trial_count: int = PILOT_TRIALS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trial_count: int = experiments.PILOT_TRIALS
 ) -> DataFrame:
     """The same search, with every reservoir adapted to its subject's signals before the readout is fitted."""
     results = _search(spark, data_dir, output_dir, "ip", trial_count)
@@ -119,7 +122,7 @@ def intrinsic_plasticity_selection(
 
 
 def stress_classifier_selection(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trial_count: int = PILOT_TRIALS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trial_count: int = experiments.PILOT_TRIALS
 ) -> DataFrame:
     """A random search for stress classifiers, and what each subject's winner says about every sample."""
     folder = output_folder(spark, output_dir)
@@ -136,7 +139,7 @@ def stress_classifier_selection(
 
 
 def retrain_best_config(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, repeats: int = PILOT_REPEATS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, repeats: int = experiments.PILOT_REPEATS
 ) -> DataFrame:
     """The winners of the logged model selection, trained again to see how much their random weights matter."""
     winners = trials.best_configurations(read_table(spark, data_dir, "trial_reports")).drop("trials")

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 RECOMMENDED = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -17,16 +18,27 @@ RECOMMENDED = {
 }
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session; `settings` override the recommended ones."""
-    return SparkSession.builder.appName("sensorframe").config(map={**RECOMMENDED, **(settings or {})}).getOrCreate()
+def cluster_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The session of a submitted application. Streaming state is kept on the executors' disks, not in their heaps."""
+    state = {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    return _start({**state, **(settings or {})})
 
 
 def local_session(cores: int, memory: str = "12g", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session on this machine with one shuffle partition per core."""
+    """A session on this machine, with partitions and memory pages sized for small data."""
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.buffer.pageSize": "4m",
     }
-    return build_session({**local, **(settings or {})})
+    return _start({**local, **(settings or {})})
+
+
+def _start(settings: Mapping[str, str]) -> SparkSession:
+    return SparkSession.builder.appName("sensorframe").config(map={**RECOMMENDED, **settings}).getOrCreate()

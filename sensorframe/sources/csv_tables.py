@@ -1,0 +1,35 @@
+"""Bringing plain CSV files, such as questionnaires or traces that were merged elsewhere, into a table's shape."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from sensorframe.functions.frames import derive
+from sensorframe.functions.numbers import parse_whole
+from sensorframe.operators.series import per_series
+from sensorframe.sources.tables import SCHEMAS
+from sensorframe.storage import stage
+
+
+def import_csv(spark: SparkSession, path: str, table: str, sep: str = ",", **formulas: str) -> DataFrame:
+    """Read CSV files that share one header as the named study table.
+
+    A column comes from its entry in `formulas`, which may use the headers and `file_path`, or else from the header
+    of the same name in any case. Columns without either, and cells that do not fit their type, are null. The
+    table's first column numbers the lines in file order.
+    """
+    identity, *fields = StructType.fromDDL(SCHEMAS[table])
+    lines = spark.read.csv(path, sep=sep, header=True, enforceSchema=False, escape='"')
+    sources = {**{header.lower(): f"`{header}`" for header in lines.columns}, **formulas}
+    columns = []
+    for field in fields:
+        kind, source = field.dataType.simpleString(), sources.get(field.name, "NULL")
+        typed = parse_whole(f"trim(string({source}))") if kind in ("int", "bigint") else source
+        columns.append(f"try_cast({typed} AS {kind}) AS {field.name}")
+    order = {"file_path": "_metadata.file_path", "_block": "_metadata.file_block_start"}
+    located = derive(lines, **order, _line="monotonically_increasing_id()")
+    return per_series(
+        stage(located.selectExpr("0 AS _all", *order, "_line", *columns)),
+        ["_all"],
+        [*order, "_line"],
+        lambda series: series.select(f"pos AS {identity.name}", *(field.name for field in fields)),
+    )

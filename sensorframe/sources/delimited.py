@@ -21,13 +21,13 @@ def header_names(line_no: int, separator: str) -> str:
     return f"transform(split(get(lines, {line_no - 1}), '{separator}'), cell -> trim(cell))"
 
 
-def data_cells(files: DataFrame, keep: Sequence[str], columns: Mapping[str, str], separator: str) -> DataFrame:
-    """One row per data line, numbered by `line_no`, with the text under each header as the column it maps to.
+def data_cells(files: DataFrame, keep: Sequence[str], headers: Mapping[str, str], separator: str) -> DataFrame:
+    """One row per data line, numbered by `line_no`, with each column's text from under its header.
 
     `files` has a `file_id`, `lines`, the number of the header line as `layout`, and that line's `names`. The line
     after the header holds units. A file without data gives one row whose `line_no` is null.
     """
-    places = (f"nullif(int(array_position(names, {quote(name)})), 0) - 1 AS _at_{c}" for name, c in columns.items())
+    places = (f"nullif(int(array_position(names, {quote(name)})), 0) - 1 AS _at_{c}" for c, name in headers.items())
     # Parsing cells is the costly part, so a long file's lines are dealt out to several tasks first.
     size = settings.chunk_rows(files.sparkSession)
     starts = f"IF(size(lines) >= layout + 2, sequence(layout + 2, size(lines), {size}), NULL)"
@@ -36,5 +36,5 @@ def data_cells(files: DataFrame, keep: Sequence[str], columns: Mapping[str, str]
         spread(files.selectExpr(*keep, *places, parts), "file_id", "_n")
         .selectExpr("* EXCEPT (_part)", "posexplode_outer(_part) AS (_index, _line)")
         .selectExpr("*", f"_n * {size}L + _index + 1 AS line_no", f"split(_line, '{separator}') AS _cells")
-        .selectExpr(*keep, "line_no", *(f"trim(get(_cells, _at_{c})) AS {c}" for c in columns.values()))
+        .selectExpr(*keep, "line_no", *(f"trim(get(_cells, _at_{c})) AS {c}" for c in headers))
     )

@@ -3,6 +3,8 @@
 An upload is a row with `file_id`, a relative `path`, `uploaded_at` and its text `content`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,26 +16,29 @@ MANIFEST = "manifest.parquet"
 MANIFEST_SCHEMA = "file_id BIGINT, path STRING, uploaded_at TIMESTAMP_NTZ, stored_as STRING"
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_landing_folder(spark: SparkSession, folder: str, mentioning: Sequence[int] | None = None) -> DataFrame:
     """The CSV files anywhere below `folder` as uploads.
 
     A file's id is made from its path and time. If the upload service keeps a manifest in the folder, that names
     the uploads instead: their ids, paths and times, and the relative path that each is `stored_as`.
+    With `mentioning`, only the paths that contain one of those numbers are read.
     """
     if not storage.exists(spark, folder):
         raise FileNotFoundError(f"The input folder {folder} does not exist.")
+    has_manifest, pattern = storage.exists(spark, f"{folder}/{MANIFEST}"), "|".join(map(str, mentioning or ()))
     files = (
         spark.read.format("binaryFile")
         .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
         .options(recursiveFileLookup=True, pathGlobFilter="*.csv")
         .load(folder)
+        .where(f"{has_manifest} OR _metadata.file_path RLIKE '{pattern}'")
         .selectExpr(
             f"substr(path, {len(storage.qualified(spark, folder)) + 2}) AS stored_as",
             "modificationTime",
             "make_valid_utf8(string(content)) AS content",
         )
     )
-    if storage.exists(spark, f"{folder}/{MANIFEST}"):
+    if has_manifest:
         manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/{MANIFEST}")
         uploads = manifest.join(files.hint("merge"), "stored_as", "left")
     else:
@@ -43,7 +48,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
             path="stored_as",
             uploaded_at="CAST(modificationTime AS TIMESTAMP_NTZ)",
         )
-    return uploads.select("file_id", "path", "uploaded_at", "content")
+    return uploads.where(f"path RLIKE '{pattern}'").select("file_id", "path", "uploaded_at", "content")
 
 
 def latest_uploads(uploads: DataFrame, *columns: str) -> DataFrame:

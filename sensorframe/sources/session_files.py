@@ -1,28 +1,39 @@
 """Session files: a comma-separated export per drive, with or without a line of preamble before the header."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
+from sensorframe.functions.codes import quote
 from sensorframe.functions.frames import aggregate, derive
 from sensorframe.functions.numbers import is_decimal, parse_whole
 from sensorframe.sources import delimited, landing
 from sensorframe.sources.sinks import report
 from sensorframe.storage import checkpoint
 
-# The rig's headers and the columns they become.
-MEASUREMENTS = {"Time": "time_s", "ECG": "ecg", "GSR": "gsr", "Slider_value": "slider_value"}
-CODES = {"ScenarioID": "scenario_no", "Maneuvre_ID": "mode_no", "Subject_ID": "logged_subject"}
-COLUMNS = {**MEASUREMENTS, **CODES}
+MEASUREMENTS = ("time_s", "ecg", "gsr", "slider_value")
+CODES = ("scenario_no", "mode_no", "logged_subject")
+# The header under which the rig exports each column.
+HEADERS = {
+    "time_s": "Time",
+    "ecg": "ECG",
+    "gsr": "GSR",
+    "slider_value": "Slider_value",
+    "scenario_no": "ScenarioID",
+    "mode_no": "Maneuvre_ID",
+    "logged_subject": "Subject_ID",
+}
 SEPARATOR = ","
 SAMPLE_SCHEMA = """file_id BIGINT, line_no BIGINT, subject_id BIGINT, family STRING, time_s DOUBLE, ecg DOUBLE,
     gsr DOUBLE, slider_value DOUBLE, scenario_no BIGINT, mode_no BIGINT, logged_subject BIGINT"""
 
 
-def check_files(files: DataFrame, uploads: DataFrame) -> DataFrame:
+def check_files(files: DataFrame, uploads: DataFrame, headers: Mapping[str, str] = HEADERS) -> DataFrame:
     """Add to each file its header line as `layout`, its `data_lines`, and a `status`: 'ok' or the first fault."""
-    unreadable = [f"NOT {is_decimal(name)}" for name in MEASUREMENTS.values()]
-    unreadable += [f"{name} IS NOT NULL AND {parse_whole(name)} IS NULL" for name in CODES.values()]
+    unreadable = [f"NOT {is_decimal(name)}" for name in MEASUREMENTS]
+    unreadable += [f"{name} IS NOT NULL AND {parse_whole(name)} IS NULL" for name in CODES]
     findings = aggregate(
-        _text_cells(files.select("file_id"), uploads),
+        _text_cells(files.select("file_id"), uploads, headers),
         ["file_id", "layout"],
         data_lines="IF(layout IS NULL, NULL, count(line_no))",
         _bad_cell=f"any({' OR '.join(unreadable)})",
@@ -33,21 +44,22 @@ def check_files(files: DataFrame, uploads: DataFrame) -> DataFrame:
     return files.join(derive(findings, status=status).drop("_bad_cell").hint("shuffle_hash"), "file_id")
 
 
-def check_latest(uploads: DataFrame, scenarios: DataFrame) -> DataFrame:
+def check_latest(uploads: DataFrame, scenarios: DataFrame, headers: Mapping[str, str] = HEADERS) -> DataFrame:
     """`check_files` for the newest upload of every session path, computed once."""
-    return checkpoint(check_files(landing.session_uploads(landing.latest_uploads(uploads), scenarios), uploads))
+    files = landing.session_uploads(landing.latest_uploads(uploads), scenarios)
+    return checkpoint(check_files(files, uploads, headers))
 
 
-def read_samples(checked: DataFrame, uploads: DataFrame) -> DataFrame:
+def read_samples(checked: DataFrame, uploads: DataFrame, headers: Mapping[str, str] = HEADERS) -> DataFrame:
     """The typed data lines of the files that passed the check."""
     accepted = checked.where("status = 'ok'").select("file_id", "subject_id", "family")
-    return _text_cells(accepted, uploads).selectExpr(
+    return _text_cells(accepted, uploads, headers).selectExpr(
         "file_id",
         "line_no",
         "subject_id",
         "family",
-        *(f"double({name}) AS {name}" for name in MEASUREMENTS.values()),
-        *(f"{parse_whole(name)} AS {name}" for name in CODES.values()),
+        *(f"double({name}) AS {name}" for name in MEASUREMENTS),
+        *(f"{parse_whole(name)} AS {name}" for name in CODES),
     )
 
 
@@ -62,11 +74,12 @@ def quarantine(checked: DataFrame, uploads: DataFrame, folder: str) -> int:
     return report(rejected(checked, uploads), folder, "session files were rejected")
 
 
-def _text_cells(files: DataFrame, uploads: DataFrame) -> DataFrame:
+def _text_cells(files: DataFrame, uploads: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """The files' columns and `layout` with the cells of each data line; a cell without a value is null."""
-    headers = {line_no: delimited.header_names(line_no, SEPARATOR) for line_no in (2, 1)}
-    complete = (f"WHEN array_size(array_except(array{tuple(COLUMNS)}, {h})) = 0 THEN {n}" for n, h in headers.items())
+    names = {line_no: delimited.header_names(line_no, SEPARATOR) for line_no in (2, 1)}
+    wanted = f"array({', '.join(map(quote, headers.values()))})"
+    complete = (f"WHEN array_size(array_except({wanted}, {found})) = 0 THEN {n}" for n, found in names.items())
     located = derive(delimited.with_lines(files, uploads), layout=f"CASE {' '.join(complete)} END")
-    named = derive(located, names=f"IF(layout = 2, {headers[2]}, {headers[1]})")
-    cells = delimited.data_cells(named, [*files.columns, "layout"], COLUMNS, SEPARATOR)
-    return derive(cells, **{name: f"IF({name} IN ('', 'NaN'), NULL, {name})" for name in COLUMNS.values()})
+    named = derive(located, names=f"IF(layout = 2, {names[2]}, {names[1]})")
+    cells = delimited.data_cells(named, [*files.columns, "layout"], headers, SEPARATOR)
+    return derive(cells, **{name: f"IF({name} IN ('', 'NaN'), NULL, {name})" for name in headers})

@@ -10,13 +10,13 @@ from sensorframe.sources import delimited, landing
 
 SEPARATOR = ";"
 HEADER_LINE = 2
-# Per kind of file, the headers besides Time and the columns they become.
+# Per kind of file, its columns besides the time, with their headers.
 KINDS = {
-    "conditions": {"RepetitionID": "repetition_id", "ScenarioID": "scenario_no", "subID": "sub_id"},
-    "signals": {"ECG": "ecg", "GSR": "gsr"},
-    "errors": {"ErrorCount": "error_count"},
+    "conditions": {"repetition_id": "RepetitionID", "scenario_no": "ScenarioID", "sub_id": "subID"},
+    "signals": {"ecg": "ECG", "gsr": "GSR"},
+    "errors": {"error_count": "ErrorCount"},
 }
-VALUES = tuple(name for columns in KINDS.values() for name in columns.values())
+VALUES = tuple(name for columns in KINDS.values() for name in columns)
 TOP_STRESS = 100
 
 
@@ -52,12 +52,12 @@ def _read(uploads: DataFrame, kind: str) -> DataFrame:
     located = derive(delimited.with_lines(files, of_kind), layout=str(HEADER_LINE), names=names)
     parse = parse_decimal if kind == "signals" else parse_whole
     return (
-        delimited.data_cells(located, ["file_id", "folder"], {"Time": "time_s", **KINDS[kind]}, SEPARATOR)
+        delimited.data_cells(located, ["file_id", "folder"], {"time_s": "Time", **KINDS[kind]}, SEPARATOR)
         .selectExpr(
             "folder",
             f"line_no AS {kind}_line",
             f"{parse_decimal('time_s')} AS time_s",
-            *(f"{parse(name)} AS {name}" for name in KINDS[kind].values()),
+            *(f"{parse(name)} AS {name}" for name in KINDS[kind]),
         )
         .where("time_s IS NOT NULL")
     )

@@ -4,21 +4,23 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorframe.sources.session_files import HEADERS
 from sensorframe.sources.tables import SCHEMAS, read_table
 
 
 @dataclass(frozen=True)
 class Study:
-    """Two small tables that do not grow with the recordings: `scenarios` and the event `schedule`."""
+    """Two small tables that do not grow with the recordings, and the `headers` of the session files."""
 
     scenarios: DataFrame
     schedule: DataFrame
+    headers: Mapping[str, str] = field(default_factory=HEADERS.copy)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> Study:
@@ -34,7 +36,8 @@ class Study:
     def from_document(cls, spark: SparkSession, document: Mapping) -> Study:
         """Build the tables from `{"scenarios": [{...}], "events": {family: {event: [[from, until]]}}}`.
 
-        Where events overlap, the one listed first wins.
+        Where events overlap, the one listed first wins. An optional `"headers": {column: header}` names the
+        columns of a rig that exports them under other headers.
         """
         scenarios = [
             (
@@ -57,4 +60,5 @@ class Study:
         return cls(
             F.broadcast(spark.createDataFrame(scenarios, SCHEMAS["scenarios"])),
             F.broadcast(spark.createDataFrame(schedule, SCHEMAS["event_schedule"])),
+            {**HEADERS, **document.get("headers", {})},
         )

@@ -1,6 +1,7 @@
 """The studies' Parquet tables and their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "sensor_samples": """
@@ -38,6 +39,11 @@ SCHEMAS = {
 }
 
 
+def column_names(name: str) -> list[str]:
+    """The columns of a table, in order."""
+    return StructType.fromDDL(SCHEMAS[name]).names
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table at `<data_dir>/<name>.parquet`, which may be a file or a folder."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

@@ -1,15 +1,13 @@
-"""Cleaning and the two live features for one buffer, by the same rules and constants as the batch operators.
+"""Cleaning and heart rate for one live buffer, by the same rules as the batch operators.
 
 A buffer is a few thousand rows inside a stateful task, where DataFrame windows are not available.
 """
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from sensorframe.functions.numbers import RATE_HZ
 from sensorframe.operators.cleaning import SIGNALS
-from sensorframe.operators.ecg import MIN_RAW_PROMINENCE_MV, REFRACTORY_ROWS
-from sensorframe.operators.eda import NOISE_REACH
+from sensorframe.operators.ecg import r_peaks
 
 
 def clean(buffer: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -25,24 +23,11 @@ def clean(buffer: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ticks, _fill(grid, places[has_ecg], rows["ecg"][has_ecg]), _fill(grid, places[has_gsr], rows["gsr"][has_gsr])
 
 
-def smooth_conductance(gsr: np.ndarray) -> np.ndarray:
-    """The conductance without fast noise."""
-    return _moving_mean(gsr, NOISE_REACH)
-
-
 def heart_rate(ecg: np.ndarray) -> np.ndarray:
     """Beats a minute at every row; NaN with fewer than two R peaks."""
-    prominent = np.flatnonzero(ecg - _moving_mean(ecg, REFRACTORY_ROWS) > MIN_RAW_PROMINENCE_MV)
-    surroundings = sliding_window_view(np.pad(ecg, REFRACTORY_ROWS, constant_values=-np.inf), 2 * REFRACTORY_ROWS + 1)
-    peaks = prominent[surroundings[prominent].argmax(axis=1) == REFRACTORY_ROWS]
+    peaks = np.flatnonzero(r_peaks(ecg))
     return _fill(np.arange(len(ecg)), peaks[1:], 60 * RATE_HZ / np.diff(peaks))
 
 
 def _fill(grid: np.ndarray, places: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.interp(grid, places, values) if len(places) else np.full(len(grid), np.nan)
-
-
-def _moving_mean(values: np.ndarray, reach: int) -> np.ndarray:
-    sums, rows = np.r_[0, np.cumsum(values)], np.arange(len(values))
-    first, stop = (rows - reach).clip(min=0), (rows + reach + 1).clip(max=len(values))
-    return (sums[stop] - sums[first]) / (stop - first)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sensorframe import storage
 from sensorframe.functions.numbers import RATE_HZ
+from sensorframe.operators import eda
 from sensorframe.operators.cleaning import SIGNALS
 from sensorframe.streaming import buffer_signals, records
 from sensorframe.streaming.baselines import BUFFER_ROWS, baseline_tails, on_baseline_clock
@@ -135,6 +136,6 @@ def _newest_features(hop: Hop) -> dict[str, Any]:
     return {
         "tick": new_ticks,
         "hop_no": np.full(len(rows), hop.number),
-        "eda_clean": buffer_signals.smooth_conductance(gsr)[rows],
+        "eda_clean": eda.cleaned(gsr)[rows],
         "ecg_rate": buffer_signals.heart_rate(ecg)[rows],
     }

@@ -46,6 +46,17 @@ def to_stored(flat: DataFrame) -> DataFrame:
     )
 
 
+def to_dense(flat: DataFrame) -> DataFrame:
+    """Flat models as matrices by rows: a step's net input is `u @ input_kernel + x @ recurrent_kernel + bias`."""
+
+    def fill(model: Record) -> Record:
+        return {"recurrent_kernel": list(link_matrix(len(model["bias"]), *(model[name] for name in LINK_FIELDS)))}
+
+    return _per_model(flat, fill, "recurrent_kernel ARRAY<ARRAY<DOUBLE>>").selectExpr(
+        *MODEL, "task", "leakage", "array(w_tonic, w_phasic) AS input_kernel", "recurrent_kernel", "bias", "readout"
+    )
+
+
 def newest(stored: DataFrame) -> DataFrame:
     """Each subject's latest model that has units."""
     latest = aggregate(stored.where(HAS_UNITS), ["subject_id"], model_id="max(model_id)")

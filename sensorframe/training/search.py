@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from sensorframe.functions.codes import SPLITS
-from sensorframe.functions.frames import aggregate, derive
+from sensorframe.functions.frames import aggregate, derive, require_choice
 from sensorframe.storage import stage
 from sensorframe.training import models, plasticity, readout
 from sensorframe.training.encoding import Encoding
@@ -54,8 +54,7 @@ def train(trials: DataFrame, pieces: DataFrame, method: str = "ridge", seed: int
 
     The models keep those columns and gain their `l2` and their loss and accuracy on each split.
     """
-    if method not in METHODS:
-        raise ValueError(f"The method must be one of {METHODS}, not {method!r}.")
+    require_choice("method", method, METHODS)
     identified = derive(trials, model_id=MODEL_OF_TRIAL, seed=f"xxhash64({seed}L, subject_id, task, phase, trial_no)")
     encoding = Encoding.prepare(stage(models.with_random_weights(identified)), pieces)
     if method == "ip":

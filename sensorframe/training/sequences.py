@@ -1,5 +1,7 @@
 """Training sequences of the main study: one per drive, with skin features as input and the slider as target."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from sensorframe.functions.codes import BASELINE_SCENARIO, IS_COLLECTION, MAIN_STUDY_SPLITS, name_of
@@ -13,6 +15,7 @@ from sensorframe.operators.windows import drop_first, standardisation
 # The first half second of a recording is left out, while its filters settle.
 WARM_UP_ROWS = 50
 INPUTS = {"z_tonic": "eda_tonic", "z_phasic": "eda_phasic"}
+STEP = ("sample_id", *DRIVE, "step", "steps", "split")
 RESTING_SIGNALS = ("eda_tonic", "eda_phasic", "eda_clean", "ecg_clean", "ecg_rate")
 
 
@@ -44,11 +47,6 @@ def baseline_scales(features: DataFrame) -> Lookup:
     return Lookup(scales.where("varies").drop("varies"), ["subject_id"])
 
 
-def standardised_inputs() -> list[str]:
-    """The model inputs of rows to which `baseline_scales` are attached."""
-    return [f"({name} - {name}_mean) / {name}_std AS {z_name}" for z_name, name in INPUTS.items()]
-
-
 def subjects_without_baseline(features: DataFrame, scales: Lookup) -> DataFrame:
     """The subjects whose drives cannot be standardised against a baseline."""
     return scales.attach(features.select("subject_id").distinct(), "left_anti")
@@ -59,23 +57,26 @@ def baseline_dataset(features: DataFrame, scales: Lookup | None = None) -> DataF
 
     `step` counts a sequence's rows from 0, and `steps` is their number.
     """
-
-    def label(series: Series) -> DataFrame:
-        steps = (f"pos - {WARM_UP_ROWS} AS step", f"length - {WARM_UP_ROWS} AS steps")
-        return with_stress_label(series).select(*drives.columns, "stressed", *steps).where("step >= 0")
-
     drives = usable_rows(features)
-    scaled = (scales or baseline_scales(features)).attach(per_series(drives, DRIVE, ["sample_id"], label))
-    split = f"{name_of('scenario_no', MAIN_STUDY_SPLITS)} AS split"
-    return scaled.selectExpr("sample_id", *DRIVE, "step", "steps", split, *standardised_inputs(), "slider", "stressed")
+    sequences = per_series(drives, DRIVE, ["sample_id"], lambda series: _labelled_steps(series, INPUTS.values()))
+    scaled = (scales or baseline_scales(features)).attach(sequences)
+    inputs = (f"({name} - {name}_mean) / {name}_std AS {z_name}" for z_name, name in INPUTS.items())
+    return scaled.selectExpr(*STEP, *inputs, "slider", "stressed")
 
 
 def self_scaled_dataset(features: DataFrame) -> DataFrame:
-    """The collection drives, each standardised by its own mean and deviation, so that no baseline is needed."""
+    """Like `baseline_dataset`, but each drive is standardised by itself; a constant input becomes null."""
 
     def standardise(series: Series) -> DataFrame:
         settled = f"IF(pos >= {WARM_UP_ROWS}, {{}}, NULL)"
         scaled = series.run(*(standardisation(z, settled.format(name), "stddev_pop") for z, name in INPUTS.items()))
-        return scaled.select("sample_id", *DRIVE, f"pos - {WARM_UP_ROWS} AS step", *INPUTS, "slider").where("step >= 0")
+        return _labelled_steps(scaled, INPUTS)
 
     return per_series(usable_rows(features), DRIVE, ["sample_id"], standardise)
+
+
+def _labelled_steps(series: Series, inputs: Iterable[str]) -> DataFrame:
+    labelled = with_stress_label(series).derive(
+        step=f"pos - {WARM_UP_ROWS}", steps=f"length - {WARM_UP_ROWS}", split=name_of("scenario_no", MAIN_STUDY_SPLITS)
+    )
+    return labelled.select(*STEP, *inputs, "slider", "stressed").where("step >= 0")

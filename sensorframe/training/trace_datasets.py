@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from sensorframe.functions.codes import FIRST_STUDY_SCENARIOS, FIRST_STUDY_SPLITS, name_of
 from sensorframe.functions.frames import aggregate, derive
 from sensorframe.functions.numbers import finite
-from sensorframe.operators.questionnaires import stress_scores
+from sensorframe.operators.questionnaires import stratified_split, stress_scores
 from sensorframe.operators.series import Series, per_series
 from sensorframe.operators.skew import lookup
 from sensorframe.operators.traces import TRACE
@@ -27,15 +27,35 @@ def step_dataset(traces: DataFrame, questionnaires: DataFrame) -> DataFrame:
         settled = f"IF(pos >= {WARM_UP_ROWS}, {{}}, NULL)"
         return (
             series.run(*(standardisation(f"z_{n}", settled.format(c), "stddev_samp") for n, c in INPUTS.items()))
-            .derive(step=f"pos - {WARM_UP_ROWS}")
+            .derive(step=f"pos - {WARM_UP_ROWS}", steps=f"length - {WARM_UP_ROWS}")
             .derive(target=f"IF(step BETWEEN {first} AND {last}, 1, in_event)")
-            .select("trace_id", *TRACE, "step", SPLIT, *(f"z_{name}" for name in INPUTS), "target")
+            .select("trace_id", *TRACE, "step", "steps", SPLIT, *(f"z_{name}" for name in INPUTS), "target")
             .where("step >= 0")
         )
 
     return per_series(_respondents_rows(traces, questionnaires), TRACE, ["trace_id"], calculate)
 
 
+def split_by_participant(dataset: DataFrame, questionnaires: DataFrame) -> DataFrame:
+    """Replace the split by scenario with one that holds out whole people. Those who gave no answer are left out."""
+    people = stratified_split(questionnaires).select("prob_id", "split")
+    return lookup(dataset.drop("split"), people, ["prob_id"]).selectExpr(*dataset.columns)
+
+
+def as_sequences(steps: DataFrame) -> DataFrame:
+    """A step dataset in the shape that reservoir training takes, with the whole cohort as subject 0."""
+    return steps.selectExpr(
+        "trace_id AS sample_id",
+        "0L AS subject_id",
+        "prob_id AS session_id",
+        *("scenario_no", "step", "steps", "split"),
+        "coalesce(z_ecg, 0) AS z_tonic",
+        "coalesce(z_gsr_diff, 0) AS z_phasic",
+        "double(target) AS slider",
+        "target AS stressed",
+    )
+
+
 def summary_dataset(traces: DataFrame, questionnaires: DataFrame) -> DataFrame:
     """One row per trace with its inputs' means and deviations, and the participant's verdict on it as target."""
     summaries = aggregate(

@@ -9,7 +9,7 @@ import pytest
 from sensorframe import settings
 from sensorframe.jobs import experiments
 from sensorframe.operators.trials import SETTINGS
-from sensorframe.plans import training
+from sensorframe.plans import first_study, training
 from sensorframe.plans.portable_sql import portable_sql
 from sensorframe.sources.tables import read_table
 from sensorframe.training import models, plasticity, readout, search
@@ -85,8 +85,9 @@ def test_retraining_repeats_the_logged_winners_with_new_weights(outcome, dataset
 def test_experiment_stores_loadable_models_and_ignores_the_test_drives(spark, folders, dataset, tmp_path):
     features = read_table(spark, folders["awkward"], "feature_samples")
     options = {"output_dir": str(tmp_path), "subject_ids": [1], "trials": 2, "repeats": 2}
-    first = experiments.run_experiment(features.where("scenario_no > 2 OR scenario_no = 0"), phases=["model_selection"], **options)
-    retrained = experiments.run_experiment(features, **options).toPandas()
+    without_test_drives = features.where("scenario_no NOT IN (1, 2)")
+    first = experiments.run_experiment(without_test_drives, phases=["model_selection"], **options)
+    retrained = experiments.run_experiment(features, phases=["model_selection", "retraining"], **options).toPandas()
 
     stored = spark.read.option("mergeSchema", True).parquet(f"{tmp_path}/trials")
     selection, fitted = stored.where("phase = 'model_selection'"), ["trial_no", "l2", "train_loss", "eval_loss", "best"]
@@ -153,3 +154,18 @@ def test_evaluation_writes_json_and_reports_untested_models(spark, folders, tmp_
     assert json.loads(document.read_text()) == {"model_id": [3], "acc": [results.accuracy[3]], "f1": [results.f1[3]]}
     untested = pd.read_parquet(tmp_path / "untested_models").groupby("reason").model_id.agg(set)
     assert untested.to_dict() == {"broken": {4, 5}, "no_test_data": {6, 7, 8, 9}}
+
+
+@pytest.mark.queries(of=[first_study.held_out_participant_steps], on=["sample"])
+def test_no_participant_is_in_two_splits(outcome):
+    answered = outcome.stated_frame("questionnaire_scores").dropna().prob_id
+    steps = outcome.stated_frame("trace_step_dataset").drop(columns="split")
+    assert_same_rows(outcome.table.drop_columns(["steps", "split"]), steps[steps.prob_id.isin(answered)])
+    people = outcome.frame()[["prob_id", "split"]].drop_duplicates()
+    assert people.prob_id.is_unique and set(people.split) == {"train", "eval", "test"}
+
+
+@pytest.mark.queries(of=[first_study.trace_event_selection], on=["sample"])
+def test_the_event_detector_works_on_unseen_people(outcome):
+    (winner,) = outcome.frame().query("best").itertuples()
+    assert winner.test_accuracy > outcome.stated_frame("trace_step_dataset").target.value_counts(normalize=True).max()

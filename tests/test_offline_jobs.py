@@ -9,8 +9,9 @@ import pytest
 
 from sensorframe.jobs import exports, offline
 from sensorframe.plans import files
+from sensorframe.sources.csv_tables import import_csv
 from sensorframe.sources.study import Study
-from sensorframe.sources.tables import read_table
+from sensorframe.sources.tables import SCHEMAS, read_table
 from tests.awkward_tables import HEADER, session_file, session_path
 from tests.compare import BOTH, assert_same_rows
 
@@ -95,8 +96,8 @@ def test_refresh_survives_a_stop_and_then_leaves_everything_alone(spark, folders
 
 def test_export_is_an_exact_round_trip_in_recording_order(spark, folders, tmp_path):
     samples, study = read_table(spark, folders["awkward"], "sensor_samples"), Study.from_tables(spark, folders["awkward"])
-    exports.export_by_family(samples.where("session_id = 2"), study, str(tmp_path))
-    read_back = exports.export_by_family(samples, study, str(tmp_path))
+    exports.export_labelled(samples.where("session_id = 2"), study, str(tmp_path))
+    read_back = exports.export_labelled(samples, study, str(tmp_path))
     set_aside = spark.read.parquet(f"{tmp_path}/labelled_csv_set_aside")
 
     assert_same_rows(read_back.select(samples.columns).union(set_aside.select(samples.columns)).toArrow(), samples.toArrow())
@@ -115,3 +116,15 @@ def test_source_files_are_merged_on_time(outcome):
 def test_the_placeholder_label_covers_its_range(outcome):
     stress = outcome.frame().stress
     assert set(stress) == set(range(101)) and abs(stress.mean() - 50) < 3
+
+
+def test_plain_csv_files_become_a_table_in_file_order(session_with, tmp_path):
+    header = "Person;S1M1Q8;S2M1Q8;Age\n"
+    put(tmp_path, "a.csv", header + "".join(f"{n};3.0;x;30\n" for n in range(200, 0, -1)))
+    put(tmp_path, "b.csv", header + "0007;; 5 ;31\n")
+    session = session_with({"spark.sql.files.maxPartitionBytes": 700})
+    forms = import_csv(session, str(tmp_path), "questionnaires", sep=";", prob_id="Person", remark="right(file_path, 5)")
+
+    assert forms.dtypes == session.createDataFrame([], SCHEMAS["questionnaires"]).dtypes
+    rows = forms.orderBy("response_id").select("response_id", "prob_id", "s1m1q8", "s2m1q8", "s3m1q8", "remark").collect()
+    assert rows == [*((n, 200 - n, 3, None, None, "a.csv") for n in range(200)), (200, 7, None, 5, None, "b.csv")]

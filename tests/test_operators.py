@@ -44,7 +44,7 @@ def test_series_give_the_same_rows_at_any_chunk_size(session_with, chunk_rows):
         series = series.with_margin(3, 2)
         columns = {
             "back": series.shifted("v", -3),
-            "near": series.over("max(v)", -2, 2),
+            "ahead": series.shifted("v", 2),
             "earlier": previous("v"),
             "later": following("v"),
             "added": sum_before("v"),
@@ -60,7 +60,7 @@ def test_series_give_the_same_rows_at_any_chunk_size(session_with, chunk_rows):
             pos=range(len(group)),
             length=len(group),
             back=group.v.shift(3),
-            near=group.v.rolling(5, center=True, min_periods=1).max(),
+            ahead=group.v.shift(-2),
             earlier=before.ffill(),
             later=group.v.shift(-1).bfill(),
             added=before.cumsum().ffill(),
@@ -77,8 +77,8 @@ def test_series_give_the_same_rows_at_any_chunk_size(session_with, chunk_rows):
 def test_no_window_of_a_long_series_exceeds_a_chunk_and_its_margins(session_with):
     rows = session_with({settings.CHUNK_ROWS: 100 * CUTS_PER_LIMIT}).range(1000).selectExpr("1 AS key", "id * id * id AS id")
     series = ChunkedSeries.number(rows, ["key"], ["id"]).with_margin(5, 3)
-    seen = series.derive(seen=series.over("count(*)", None, 3)).select("max(seen)", "count(*)").first()
-    assert tuple(seen) == (108, 1000)
+    seen = series.derive_with_numpy("seen INT", lambda ids: {"seen": [len(ids)] * len(ids)}, "id")
+    assert tuple(seen.select("max(seen)", "count(*)").first()) == (108, 1000)
     with pytest.raises(ValueError, match="wider margin"):
         series.shifted("id", -6)
 

@@ -133,3 +133,14 @@ def test_rescaling(outcome):
             norm = np.linalg.norm((factor * step - kept) / leakage)
             expected.append((model["model_id"], len(kept), radius, factor, norm))
     assert_same_rows(outcome.table, pd.DataFrame(expected, columns=outcome.table.column_names))
+
+
+@pytest.mark.queries(of=[training.export_dense_models])
+def test_dense_models_take_the_same_steps(outcome):
+    dense = outcome.frame().set_index("model_id")
+    assert sorted(dense.index) == [model["model_id"] for model in saved_models(outcome.data_dir)]
+    for run in all_models(outcome.data_dir):
+        model, inputs = dense.loc[run.model["model_id"]], run.rows[["z_tonic", "z_phasic"]].to_numpy()
+        net = inputs[1] @ np.stack(model.input_kernel) + run.states[0] @ np.stack(model.recurrent_kernel) + model.bias
+        state = (1 - model.leakage) * run.states[0] + model.leakage * np.tanh(net)
+        np.testing.assert_allclose(state * model.readout, run.states[1] * run.readout, atol=1e-12)
