@@ -99,7 +99,8 @@ def retrain(
     trained = search.train(repeated.withColumnRenamed("trial_id", "source_trial_id"), pieces, method)
     results = checkpoint(_results(trained))
     _save(trained, results, output_dir)
-    spread = {f"{m}_{name}": f"{call}({m})" for m in METRICS for name, call in (("mean", "avg"), ("std", "stddev_samp"))}
+    calls = {"mean": "avg", "std": "stddev_samp"}
+    spread = {f"{metric}_{name}": f"{call}({metric})" for metric in METRICS for name, call in calls.items()}
     summary = aggregate(results, ["subject_id", "task"], repeats="count(*)", **spread)
     write_table(summary, f"{output_dir}/retraining_summary", by=["subject_id", "task"])
     return results
@@ -113,7 +114,8 @@ def evaluate_models(stored: DataFrame, pieces: DataFrame, output_dir: str) -> Da
     reason = f"IF({models.HAS_UNITS}, 'no_test_data', 'broken') AS reason"
     untested = stored.selectExpr("model_id", "subject_id", reason).join(results, list(models.MODEL), "left_anti")
     report(untested, f"{output_dir}/untested_models", "models are broken or have no test data")
-    lists = aggregate(results, ["subject_id", "task"], tested="sort_array(collect_list(struct(model_id, accuracy, f1)))")
+    in_order = "sort_array(collect_list(struct(model_id, accuracy, f1)))"
+    lists = aggregate(results, ["subject_id", "task"], tested=in_order)
     documents = lists.selectExpr("subject_id", "task", "tested.model_id", "tested.accuracy AS acc", "tested.f1")
     replacing(documents, by=["subject_id", "task"]).json(f"{output_dir}/test_results")
     return results
@@ -124,7 +126,8 @@ def _results(trained: Encoding) -> DataFrame:
 
 
 def _save(trained: Encoding, results: DataFrame, output_dir: str) -> None:
-    saved = models.to_stored(trained.models).select(*EXPERIMENT, "model_id", "trial_no", "l2", "leakage", "units", "links")
+    columns = (*EXPERIMENT, "model_id", "trial_no", "l2", "leakage", "units", "links")
+    saved = models.to_stored(trained.models).selectExpr(*columns)
     write_table(saved, f"{output_dir}/models", by=EXPERIMENT)
     write_table(results, f"{output_dir}/trials", by=EXPERIMENT)
 

@@ -113,7 +113,8 @@ def _close_gaps(series: Series, recorded: DataFrame, values: Sequence[str]) -> S
     """Let each recorded row bring the ticks that are missing before it, then number the session again."""
     grid = series.explode_range(recorded, "_slot", "least(_last_tick + 1, tick)", "tick")
     own_values = (f"IF(_slot = tick, {name}, NULL) AS {name}" for name in ("sample_id", *values))
-    return series.number(grid.selectExpr(*series.keys, "_slot AS tick", *own_values), series.keys, ["tick", "sample_id"])
+    complete = grid.selectExpr(*series.keys, "_slot AS tick", *own_values)
+    return series.number(complete, series.keys, ["tick", "sample_id"])
 
 
 def _fill(series: Series, codes: Sequence[str]) -> Series:

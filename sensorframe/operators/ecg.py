@@ -157,7 +157,7 @@ def cycle_steps() -> list[Step]:
 def phase_columns() -> dict[str, str]:
     """Systole (1) or diastole (0) of both chambers, and how far it has run; null unless between two R peaks.
 
-    The atria contract from the P peak to the R peak, the ventricles from there to the end of the T wave.
+    Atrial systole lasts from the P peak to the R peak, ventricular systole from there to the end of the T wave.
     """
     columns = {
         "atrial_phase": "int(pos >= _cycle.atrial_turn)",

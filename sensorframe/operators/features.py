@@ -79,7 +79,8 @@ def session_features(samples: DataFrame, study: Study, codes: Sequence[str] = CO
 
     The features of a signal that is absent, or of a session that is too short, are null; the rows stay.
     """
-    filtered = f"{_doubles(['ecg_clean', *eda.PARTS, *DIFFERENCES])}, _r_peak BOOLEAN, _shape ARRAY<DOUBLE>, _crest BOOLEAN"
+    landmarks = "_r_peak BOOLEAN, _shape ARRAY<DOUBLE>, _crest BOOLEAN"
+    filtered = f"{_doubles(['ecg_clean', *eda.PARTS, *DIFFERENCES])}, {landmarks}"
     # Finished columns travel through the later passes in one struct, which is copied as a single block.
     finished = f"struct({', '.join([*CONTEXT, *RAW_SIGNALS, 'ecg_clean', 'eda_tonic', *DIFFERENCES])}) AS _done"
     features = (f"{formula} AS {name}" for name, formula in {**_heart_columns(), **_skin_columns()}.items())
@@ -144,7 +145,7 @@ def event_responses(samples: DataFrame, study: Study) -> DataFrame:
             rows.where("stress_event IS NOT NULL"),
             ["session_id", "subject_id", "family", "stress_event"],
             samples="count(*)",
-            **{f"{name}_{call}": f"{call}({name})" for name in ("gsr", "change", "slider") for call in ("sum", "count")},
+            **{f"{v}_{call}": f"{call}({v})" for v in ("gsr", "change", "slider") for call in ("sum", "count")},
         )
 
     return aggregate(

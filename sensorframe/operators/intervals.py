@@ -15,7 +15,9 @@ SMALLEST_BIN_BITS = 6
 BITS_PER_CLASS = 4
 
 
-def join_within(points: DataFrame, intervals: DataFrame, keys: Sequence[str], at: str, start: str, end: str) -> DataFrame:
+def join_within(
+    points: DataFrame, intervals: DataFrame, keys: Sequence[str], at: str, start: str, end: str
+) -> DataFrame:
     """Pair each point with the intervals of its key for which `start <= at <= end`.
 
     Each interval is filed under the one or two bins it touches, of a width that suits its length. A point looks
@@ -23,7 +25,8 @@ def join_within(points: DataFrame, intervals: DataFrame, keys: Sequence[str], at
     """
     first, last = second_number(start), second_number(end)
     length_class = f"greatest(int(ceil((log2({last} - {first} + 1) - {SMALLEST_BIN_BITS}) / {BITS_PER_CLASS})), 0)"
-    sized = derive(intervals.where(f"{start} <= {end}"), _bits=f"{SMALLEST_BIN_BITS} + {BITS_PER_CLASS} * {length_class}")
+    bits = f"{SMALLEST_BIN_BITS} + {BITS_PER_CLASS} * {length_class}"
+    sized = derive(intervals.where(f"{start} <= {end}"), _bits=bits)
     bins = derive(sized, _bin=f"explode(sequence(shiftright({first}, _bits), shiftright({last}, _bits)))")
     filed = Lookup(bins, [*keys, "_bits", "_bin"])
     widths = filed.facts.agg(F.collect_set("_bits")).scalar()

@@ -30,7 +30,8 @@ def equalize_lengths(traces: DataFrame, policy: str, value: str = "gsr_data") ->
     rows = traces.selectExpr("trace_id", *TRACE, *(f"{finite(name)} AS {name}" for name in ("offset_s", value)))
     ends = aggregate(rows, TRACE, own_length="count(*)", offset_s="max_by(offset_s, trace_id)")
     targets = Lookup(aggregate(ends, ["prob_id"], common_length=f"{policy}(own_length)"), ["prob_id"])
-    numbered = per_series(rows, TRACE, ["trace_id"], lambda series: series.select(*rows.columns, "pos", "false AS padded"))
+    columns = (*rows.columns, "pos", "false AS padded")
+    numbered = per_series(rows, TRACE, ["trace_id"], lambda series: series.select(*columns))
     own = targets.attach(numbered)
     if policy == "min":
         return own.where("pos < common_length")

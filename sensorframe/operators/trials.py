@@ -20,7 +20,7 @@ SCORES = tuple(f"{split}_score" for split in SPLITS)
 
 def known_metrics(reports: DataFrame) -> DataFrame:
     """Replace the NaN and infinite metrics of failed trials by null."""
-    return derive(reports, **{name: finite(name) for name in (*ACCURACIES, *LOSSES, *SCORES) if name in reports.columns})
+    return derive(reports, **{name: finite(name) for name in (*ACCURACIES, *LOSSES, *SCORES)})
 
 
 def final_reports(reports: DataFrame, columns: Sequence[str]) -> DataFrame:

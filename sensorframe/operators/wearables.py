@@ -30,7 +30,8 @@ def participants(readings: DataFrame, runs: DataFrame) -> DataFrame:
     """Per padded id, in how many ways it is spelled and how many readings and runs it has."""
     _require_text(readings, "prob_id")
     _require_text(runs, "prob_id")
-    mentions = readings.selectExpr("prob_id AS spelling", "true AS is_reading").union(runs.selectExpr("prob_id", "false"))
+    in_readings = readings.selectExpr("prob_id AS spelling", "true AS is_reading")
+    mentions = in_readings.union(runs.selectExpr("prob_id", "false"))
     return aggregate(
         derive(mentions.where("spelling IS NOT NULL"), prob_id=pad_id("spelling")),
         ["prob_id"],

@@ -33,7 +33,8 @@ def quarantine_session_files(spark: SparkSession, data_dir: str, output_dir: str
 
 def expected_session_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that every visit should have produced, and how often each was uploaded."""
-    return landing.expected_files(read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "scenarios"))
+    uploads, scenarios = read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "scenarios")
+    return landing.expected_files(uploads, scenarios)
 
 
 def reprocess_changed_subjects(

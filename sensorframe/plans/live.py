@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorframe.operators.slider import DRIVE
 from sensorframe.sources.tables import read_table
 from sensorframe.storage import output_folder
 from sensorframe.streaming import baselines, replay
@@ -83,7 +84,7 @@ def stream_predictions(spark: SparkSession, data_dir: str, output_dir: str | Non
     """The stress that the newest models predict along the processed drives, once per hundred samples."""
     features, saved = read_table(spark, data_dir, "feature_samples"), read_table(spark, data_dir, "model_checkpoints")
     job = LivePredictions(output_folder(spark, output_dir), saved, sequences.baseline_scales(features).facts)
-    messages = features.select("sample_id", "subject_id", "session_id", "scenario_no", "slider_value", "eda_tonic", "eda_phasic")
+    messages = features.select("sample_id", *DRIVE, "slider_value", *sequences.INPUTS.values())
     replay.replay(replay.in_order(messages, ["session_id"], ["sample_id"]), job.writers, f"{job.output.path}_replay")
     return job.output.read(spark)
 

@@ -8,7 +8,8 @@ modes AS (
 gaps AS (
     SELECT mode_name, mean - validation AS gap
     FROM modes
-    JOIN (SELECT subject_id, avg(slider) AS validation FROM drives WHERE scenario_no = 12 GROUP BY ALL) USING (subject_id)
+    JOIN (SELECT subject_id, avg(slider) AS validation FROM drives WHERE scenario_no = 12 GROUP BY ALL)
+        USING (subject_id)
 )
 SELECT mode_name, count(*) AS subjects, count(*) FILTER (gap > 0) AS higher_subjects, avg(gap) AS mean_gap,
     median(gap) AS median_gap, stddev_samp(gap) AS std_gap

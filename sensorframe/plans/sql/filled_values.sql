@@ -1,7 +1,8 @@
 -- The imputed codes and signals of the enclosing statement's `numbered` rows.
 SELECT session_id, pos,
     coalesce(last_value(subject_id IGNORE NULLS) OVER up, last_value(subject_id IGNORE NULLS) OVER down) AS subject_id,
-    coalesce(last_value(scenario_no IGNORE NULLS) OVER up, last_value(scenario_no IGNORE NULLS) OVER down) AS scenario_no,
+    coalesce(last_value(scenario_no IGNORE NULLS) OVER up, last_value(scenario_no IGNORE NULLS) OVER down)
+        AS scenario_no,
     coalesce(last_value(mode_no IGNORE NULLS) OVER up, last_value(mode_no IGNORE NULLS) OVER down) AS mode_no,
     coalesce(ecg, ecg_0 + (ecg_1 - ecg_0) * (pos - ecg_at_0) / (ecg_at_1 - ecg_at_0),
         ecg_0, ecg_1) AS ecg,

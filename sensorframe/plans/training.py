@@ -163,4 +163,5 @@ def _encode(spark: SparkSession, data_dir: str, saved: DataFrame, splits: str =
 
 def _search(spark: SparkSession, data_dir: str, output_dir: str | None, method: str, trial_count: int) -> DataFrame:
     features, folder = read_table(spark, data_dir, "feature_samples"), output_folder(spark, output_dir)
-    return experiments.run_experiment(features, folder, method=method, phases=[experiments.SELECTION], trials=trial_count)
+    phases = [experiments.SELECTION]
+    return experiments.run_experiment(features, folder, method=method, phases=phases, trials=trial_count)

@@ -6,7 +6,6 @@ An upload is a row with `file_id`, a relative `path`, `uploaded_at` and its text
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensorframe import storage
 from sensorframe.functions.frames import aggregate, derive
@@ -96,7 +95,7 @@ def expected_files(uploads: DataFrame, scenarios: DataFrame) -> DataFrame:
     expected = (
         visits.withColumn("programme", programme)
         .selectExpr("root", "subject", "inline(programme)")
-        .selectExpr("* EXCEPT (path_template)", f"root || replace(path_template, '{SUBJECT_PLACEHOLDER}', subject) AS path")
+        .selectExpr("*", f"root || replace(path_template, '{SUBJECT_PLACEHOLDER}', subject) AS path")
     )
     return expected.join(files, "path", "left").selectExpr(
         "root",

@@ -78,7 +78,7 @@ class LiveBuffers:
         """The job that fills `summaries`, ready to start on a stream of records."""
         return [self._per_hop(stream, _summary, self.summaries)]
 
-    def _per_hop(self, stream: DataFrame, on_hop: Callable[[Hop], dict[str, Any]], table: AppendTable) -> DataStreamWriter:
+    def _per_hop(self, stream: DataFrame, on_hop: Callable[[Hop], dict], table: AppendTable) -> DataStreamWriter:
         buffer_rows, hop_rows = self.buffer_rows, self.hop_rows
 
         def advance(new: pd.DataFrame, memory: tuple | None) -> tuple[pd.DataFrame, tuple]:

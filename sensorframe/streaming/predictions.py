@@ -58,7 +58,8 @@ def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     values = ["sample_id", *INPUTS.values()]
     for batch in batches:
         grouped = pa.table(batch).group_by(list(DRIVE), use_threads=False).aggregate([(v, "list") for v in values])
-        yield from grouped.select([*DRIVE, *(f"{v}_list" for v in values)]).rename_columns([*DRIVE, *values]).to_batches()
+        bundles = grouped.rename_columns({f"{name}_list": name for name in values})
+        yield from bundles.select([*DRIVE, *values]).to_batches()
 
 
 def _predict(key: tuple, parts: Iterable[pd.DataFrame], memory: GroupState) -> Iterator[pd.DataFrame]:

@@ -36,7 +36,8 @@ class SampleUpsert:
     @property
     def quarantine(self) -> BatchTable:
         """The rejected uploads, whole."""
-        return BatchTable(f"{self.folder}/upload_quarantine", "file_id BIGINT, path STRING, status STRING, content STRING")
+        schema = "file_id BIGINT, path STRING, status STRING, content STRING"
+        return BatchTable(f"{self.folder}/upload_quarantine", schema)
 
     def writers(self, uploads: DataFrame) -> list[DataStreamWriter]:
         """The job, ready to start on a stream of uploads."""
@@ -49,7 +50,11 @@ class SampleUpsert:
     def overview(self, spark: SparkSession) -> DataFrame:
         """Per path, its newest upload, the number of uploads and the extent of its stored samples."""
         extents = aggregate(
-            self.versions.read(spark), ["file_id"], lines="count(*)", first_time_s="min(time_s)", last_time_s="max(time_s)"
+            self.versions.read(spark),
+            ["file_id"],
+            lines="count(*)",
+            first_time_s="min(time_s)",
+            last_time_s="max(time_s)",
         )
         paths = landing.latest_uploads(self.ledger.read(spark), "status").join(extents, "file_id", "left")
         return paths.selectExpr(

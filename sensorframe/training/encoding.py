@@ -28,6 +28,7 @@ from sensorframe.training import reservoir
 from sensorframe.training.models import MODEL
 
 PIECE = ("session_id", "scenario_no", "piece_no")
+PIECE_SCHEMA = "session_id BIGINT, scenario_no BIGINT, piece_no BIGINT"
 TILE = ("subject_id", "pack", "band")
 ROW_VALUES = ("sample_id", "z_tonic", "z_phasic", "slider", "stressed")
 PIECE_ROWS = 4096
@@ -164,7 +165,7 @@ class Encoding:
         encoding = replace(self, models=models, entries=None)
         for _ in range(self.most_cuts):
             earlier = encoding.entries
-            ddl = "session_id BIGINT, scenario_no BIGINT, piece_no BIGINT, state ARRAY<DOUBLE>"
+            ddl = f"{PIECE_SCHEMA}, state ARRAY<DOUBLE>"
             encoding = replace(encoding, entries=stage(encoding.run(_states_at_cuts, ddl, "continues")))
             if earlier is not None and _agree(earlier, encoding.entries):
                 break

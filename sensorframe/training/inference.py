@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from sensorframe.functions import metrics
 from sensorframe.functions.codes import SPLITS
 from sensorframe.functions.frames import aggregate
-from sensorframe.training.encoding import PIECE, Encoding, Run, in_splits
+from sensorframe.training.encoding import PIECE, PIECE_SCHEMA, Encoding, Run, in_splits
 from sensorframe.training.models import MODEL
 
 
@@ -33,7 +33,7 @@ def pooled_states(encoding: Encoding) -> DataFrame:
         sums, lasts = run.pooled()
         return {**{name: run.per_piece(name) for name in (*PIECE, "steps")}, "sums": sums, "lasts": lasts}
 
-    ddl = "session_id BIGINT, scenario_no BIGINT, piece_no BIGINT, steps BIGINT, sums ARRAY<DOUBLE>, lasts ARRAY<DOUBLE>"
+    ddl = f"{PIECE_SCHEMA}, steps BIGINT, sums ARRAY<DOUBLE>, lasts ARRAY<DOUBLE>"
     units = encoding.run(work, ddl).selectExpr(
         "model_id", *PIECE, "steps", "posexplode(arrays_zip(sums, lasts)) AS (unit, pooled)"
     )

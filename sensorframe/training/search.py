@@ -36,7 +36,8 @@ def draw_trials(subjects: DataFrame, trials: int, seed: int = 0) -> DataFrame:
         return f"int(pmod(xxhash64({seed}L, subject_id, trial_no, '{name}'), {outcomes}))"
 
     choices = {
-        name: f"CAST(array{values}[{draw(name, len(values))}] AS {kind})" for name, (kind, values) in SEARCH_SPACE.items()
+        name: f"CAST(array{values}[{draw(name, len(values))}] AS {kind})"
+        for name, (kind, values) in SEARCH_SPACE.items()
     }
     lowest, highest = IP_SIGMA_RANGE
     sigma = f"{lowest}D + {highest - lowest}D * {draw('ip_sigma', 2**30)} / {2**30}"

@@ -31,7 +31,9 @@ def resting_statistics(features: DataFrame) -> DataFrame:
     rows = baselines.selectExpr("sample_id", *DRIVE, *(f"{finite(name)} AS {name}" for name in RESTING_SIGNALS))
     settled = drop_first(rows, DRIVE, ["sample_id"], WARM_UP_ROWS)
     values = settled.unpivot("subject_id", list(RESTING_SIGNALS), "signal", "value")
-    return aggregate(values, ["subject_id", "signal"], samples="count(value)", mean="avg(value)", std="stddev_pop(value)")
+    return aggregate(
+        values, ["subject_id", "signal"], samples="count(value)", mean="avg(value)", std="stddev_pop(value)"
+    )
 
 
 def baseline_scales(features: DataFrame) -> Lookup:

@@ -93,7 +93,8 @@ def _scenarios(random) -> list[dict]:
 
 def _event_schedule(random) -> list[dict]:
     entries = [("1", "cut_in", 2.5, 4.0), ("1", "brake", 1.0, 6.0), ("1", "merge", 6.0, 7.0), ("1", "never", 9.0, 8.0)]
-    entries += [("1", "cut_in", 500.0, 600.0), ("6", 'a "b", c', 0.5, 1.0), ("6", "", 2.0, 3.0), ("x", "other", 0.0, 9.0)]
+    entries += [("1", "cut_in", 500.0, 600.0), ("6", 'a "b", c', 0.5, 1.0), ("6", "", 2.0, 3.0)]
+    entries += [("x", "other", 0.0, 9.0)]
     columns = ("family", "event", "lo_s", "hi_s")
     return [{"entry_no": n, **dict(zip(columns, entry, strict=True))} for n, entry in enumerate(entries, start=1)]
 
@@ -259,7 +260,8 @@ def _landing_files(random) -> list[dict]:
         (session_path(6, 4), 30, f"{HEADER}\n" + body(",1,1,1,3,1,1")),
         (session_path(12, "9" * 18, root="_año 1//../"), 30, session_file(5, 12, 5)),
     ]
-    strays = [session_path(3, name) for name in ("9" * 19, "", "1a", "XX", "٣")] + [session_path(3, 1) + "\n", "log.csv"]
+    strays = [session_path(3, name) for name in ("9" * 19, "", "1a", "XX", "٣")]
+    strays += [session_path(3, 1) + "\n", "log.csv"]
     files += [(path, 0, session_file(3, 3, 1)) for path in strays]
     files += [
         ("a/é/sources/conditions.csv", 0, "x\nsubID;Time;ScenarioID\n-\n1;0.1;3.0\n2;0.10;2.5\n3;;1\n4;-0.0;x\n5;2"),
@@ -279,7 +281,8 @@ def _landing_files(random) -> list[dict]:
 
 
 def _live_records(random) -> list[dict]:
-    odd = [None, "", " ", "[]", "null", "7", '"text"', "{}", '[{"Time": 1}]', '{"Time": 1', '{"Time": 1} x', "{'Time': 1}"]
+    odd = [None, "", " ", "[]", "null", "7", '"text"', "{}"]
+    odd += ['[{"Time": 1}]', '{"Time": 1', '{"Time": 1} x', "{'Time': 1}"]
     odd += ['{"Time": 1}{"Time": 2}', '{"Time": 1},{"Time": 2}', '{"time": 1}', '{"Time": 1, "note": "cut', '{"a": [']
     odd += ['{"timestamp": "x", "Time": "0.5", "ECG": [1], "GSR": {"a": 1}, "Slider_value": true}', '{"Time": 1}]']
     odd += [' {"Time": 1e999, "sensor_hr": "NaN", "ECG": "1e-2", "GSR": " 1"}\n', '{"x": {"Time": 1}, "mode_no": 3}']
@@ -295,7 +298,8 @@ def _live_records(random) -> list[dict]:
 
     silent = [{"session_id": 8, "payload": json.dumps({"Time": str(n / 100)})} for n in range(120)]
     unseeded_and_silent = [{**row, "session_id": 51} for row in silent]
-    rows = _interleave(random, [session(1, 1300), session(50, 600), session(2, 30), silent, unseeded_and_silent], "record_id")
+    sessions = [session(1, 1300), session(50, 600), session(2, 30), silent, unseeded_and_silent]
+    rows = _interleave(random, sessions, "record_id")
     rows = [{**row, "received_at": START + timedelta(minutes=5 * n)} for n, row in enumerate(rows)]
     return rows + rows[::9] + rows[:1] * 40
 
@@ -306,7 +310,8 @@ def _wearable_signals(random) -> list[dict]:
     odd += ["0000-01-01 00:00:00", "2025-03-30 02:00:00\n", " 2025-03-30T02:00:00.5 ", "2025-03-30 02:00:00"]
     rows = []
     for person, count in (("14", 1500), ("0014", 30), ("-1", 60), ("", 60), ("12345", 60), ("é", 9), (None, 9)):
-        times = [str(START + timedelta(milliseconds=int(at))) for at in random.integers(0, 700 * count, count) // 250 * 250]
+        offsets = random.integers(0, 700 * count, count) // 250 * 250
+        times = [str(START + timedelta(milliseconds=int(offset))) for offset in offsets]
         rows += [{"prob_id": person, "ts_corr": time} for time in times + odd]
     rows += [{"prob_id": "+7", "ts_corr": time} for time in ("0001-01-01 00:00:00", "9999-12-31 23:59:59.999999")]
     rows = [{**row, "ecg_data": random.normal(70), "gsr_data": random.normal(4)} for row in rows]

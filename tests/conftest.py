@@ -62,7 +62,7 @@ def session_with(spark: SparkSession) -> Callable[[dict], SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def folders(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory, pytestconfig: pytest.Config) -> dict[str, str]:
+def folders(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory, pytestconfig: pytest.Config) -> dict:
     return {
         "sample": str(Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("--sample")),
         "awkward": awkward_tables.write_tables(tmp_path_factory.mktemp("awkward")),

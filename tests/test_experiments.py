@@ -72,7 +72,8 @@ def test_selected_classifiers_beat_the_commoner_class(outcome):
 
 @pytest.mark.queries(of=[training.retrain_best_config])
 def test_retraining_repeats_the_logged_winners_with_new_weights(outcome, dataset):
-    winners = outcome.stated_frame("best_config").dropna(subset=SETTINGS).rename(columns={"trial_id": "source_trial_id"})
+    winners = outcome.stated_frame("best_config").dropna(subset=SETTINGS)
+    winners = winners.rename(columns={"trial_id": "source_trial_id"})
     winners = winners[winners.task.isin(search.TASKS) & winners.subject_id.isin(trainable(dataset).subject_id)]
     columns = ["subject_id", "task", "repeat_no", "source_trial_id", *SETTINGS]
     assert_same_rows(outcome.table.select(columns), pd.concat(winners.assign(repeat_no=n) for n in (1, 2))[columns])
@@ -93,7 +94,8 @@ def test_experiment_stores_loadable_models_and_ignores_the_test_drives(spark, fo
     selection, fitted = stored.where("phase = 'model_selection'"), ["trial_no", "l2", "train_loss", "eval_loss", "best"]
     assert_same_rows(selection.select(fitted).toArrow(), first.select(fitted).toArrow())
     winner = selection.where("best").first()
-    assert retrained[["source_trial_id", "hidden_size"]].to_numpy().tolist() == [[winner.trial_no, winner.hidden_size]] * 2
+    assert retrained.source_trial_id.tolist() == [winner.trial_no] * 2
+    assert retrained.hidden_size.tolist() == [winner.hidden_size] * 2
 
     saved = spark.read.parquet(f"{tmp_path}/models").select("phase", "model_id", "units", "links")
     trained = saved.join(stored, ["phase", "model_id"]).toArrow().to_pylist()

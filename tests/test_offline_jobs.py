@@ -50,7 +50,8 @@ def test_preprocessing_a_folder_and_then_one_subject_again(spark, tmp_path):
 
     processed = offline.preprocess(spark, study, str(landing), str(output)).toPandas().sort_values("pos")
     sound, patchy = processed[processed.subject_id == 1], processed[processed.subject_id == 2]
-    assert sound.stress_event.iloc[[99, 100, 199, 200, 300]].tolist() == ["normal", "cut_in", "cut_in", "brake", "normal"]
+    events = sound.stress_event.iloc[[99, 100, 199, 200, 300]]
+    assert events.tolist() == ["normal", "cut_in", "cut_in", "brake", "normal"]
     assert np.flatnonzero(sound.ecg_r_peaks).tolist() == [40, 120, 200, 280, 360] and (sound.ecg_rate == 75).all()
     assert patchy.slider_value.tolist() == [100, 110, 120, 130, 140]
     assert patchy.stress_event.tolist() == ["normal", "normal", None, None, "brake"]
@@ -95,12 +96,14 @@ def test_refresh_survives_a_stop_and_then_leaves_everything_alone(spark, folders
 
 
 def test_export_is_an_exact_round_trip_in_recording_order(spark, folders, tmp_path):
-    samples, study = read_table(spark, folders["awkward"], "sensor_samples"), Study.from_tables(spark, folders["awkward"])
+    samples = read_table(spark, folders["awkward"], "sensor_samples")
+    study = Study.from_tables(spark, folders["awkward"])
     exports.export_labelled(samples.where("session_id = 2"), study, str(tmp_path))
     read_back = exports.export_labelled(samples, study, str(tmp_path))
     set_aside = spark.read.parquet(f"{tmp_path}/labelled_csv_set_aside")
 
-    assert_same_rows(read_back.select(samples.columns).union(set_aside.select(samples.columns)).toArrow(), samples.toArrow())
+    everything = read_back.select(samples.columns).union(set_aside.select(samples.columns))
+    assert_same_rows(everything.toArrow(), samples.toArrow())
     assert {None, "", 'a "b", c'} <= set(read_back.toPandas().stress_event)
     assert set(set_aside.toPandas().session_id) == {9, 10}
     for file in (tmp_path / "labelled_csv").rglob("*.csv"):
@@ -123,8 +126,8 @@ def test_plain_csv_files_become_a_table_in_file_order(session_with, tmp_path):
     put(tmp_path, "a.csv", header + "".join(f"{n};3.0;x;30\n" for n in range(200, 0, -1)))
     put(tmp_path, "b.csv", header + "0007;; 5 ;31\n")
     session = session_with({"spark.sql.files.maxPartitionBytes": 700})
-    forms = import_csv(session, str(tmp_path), "questionnaires", sep=";", prob_id="Person", remark="right(file_path, 5)")
+    forms = import_csv(session, str(tmp_path), "questionnaires", ";", prob_id="Person", remark="right(file_path, 5)")
 
     assert forms.dtypes == session.createDataFrame([], SCHEMAS["questionnaires"]).dtypes
-    rows = forms.orderBy("response_id").select("response_id", "prob_id", "s1m1q8", "s2m1q8", "s3m1q8", "remark").collect()
+    rows = forms.orderBy("response_id").drop("s4m1q8", "s5m1q8", "s6m1q8").collect()
     assert rows == [*((n, 200 - n, 3, None, None, "a.csv") for n in range(200)), (200, 7, None, 5, None, "b.csv")]

@@ -29,7 +29,8 @@ def evaluate(spark, formula: str, kind: str, values: list) -> list:
 
 
 def recordings_of(spark, times: list[list[float]], values: list[list[float]]):
-    pairs = ((s, t, float(v)) for s, session in enumerate(zip(times, values, strict=True)) for t, v in zip(*session, strict=True))
+    sessions = enumerate(zip(times, values, strict=True))
+    pairs = ((number, t, float(v)) for number, session in sessions for t, v in zip(*session, strict=True))
     rows = [(n, *pair) for n, pair in enumerate(pairs)]
     return spark.createDataFrame(rows, "sample_id BIGINT, session_id BIGINT, time_s DOUBLE, value DOUBLE")
 
@@ -75,7 +76,8 @@ def test_series_give_the_same_rows_at_any_chunk_size(session_with, chunk_rows):
 
 
 def test_no_window_of_a_long_series_exceeds_a_chunk_and_its_margins(session_with):
-    rows = session_with({settings.CHUNK_ROWS: 100 * CUTS_PER_LIMIT}).range(1000).selectExpr("1 AS key", "id * id * id AS id")
+    session = session_with({settings.CHUNK_ROWS: 100 * CUTS_PER_LIMIT})
+    rows = session.range(1000).selectExpr("1 AS key", "id * id * id AS id")
     series = ChunkedSeries.number(rows, ["key"], ["id"]).with_margin(5, 3)
     seen = series.derive_with_numpy("seen INT", lambda ids: {"seen": [len(ids)] * len(ids)}, "id")
     assert tuple(seen.select("max(seen)", "count(*)").first()) == (108, 1000)
@@ -97,7 +99,8 @@ def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(session_with, how):
 
 def test_a_long_range_is_expanded_by_many_tasks(session_with):
     row = session_with({settings.CHUNK_ROWS: 10}).sql("SELECT 1 AS key")
-    numbers = skew.explode_range(row, ["key"], "n", "-3", "500").selectExpr("n", "spark_partition_id() AS task").toPandas()
+    expanded = skew.explode_range(row, ["key"], "n", "-3", "500")
+    numbers = expanded.selectExpr("n", "spark_partition_id() AS task").toPandas()
     assert sorted(numbers.n) == list(range(-3, 501)) and numbers.task.nunique() > 1
 
 
@@ -157,6 +160,7 @@ def test_wrong_inputs_are_refused_before_any_job_runs(spark):
 
 
 def test_intermediate_results_go_to_the_configured_folder(session_with, tmp_path):
-    session = session_with({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False, "spark.checkpoint.dir": tmp_path})
+    session = session_with({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False})
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
     staged = storage.stage(session.range(3))
     assert staged.count() == 3 and all(str(tmp_path) in file for file in staged.inputFiles())

@@ -26,7 +26,8 @@ def centred_mean(values: pd.Series, reach: int) -> np.ndarray:
 def clear_beats(ecg: pd.Series) -> np.ndarray:
     values = ecg.to_numpy()
     high = np.flatnonzero(values > centred_mean(ecg, 30) + 0.4)
-    return np.array([row for row in high if max(row - 30, 0) + values[max(row - 30, 0) : row + 31].argmax() == row], int)
+    highest = [max(row - 30, 0) + values[max(row - 30, 0) : row + 31].argmax() for row in high]
+    return high[high == highest]
 
 
 def sessions_with(outcome, signal: str, columns: list[str]):
@@ -208,9 +209,11 @@ def test_filters_ignore_hum_and_offset_and_leave_constants_alone(spark):
         pd.DataFrame({"session_id": n, "sample_id": rows, "time_s": rows / 100, "ecg": ecg, "gsr": conductance(960)})
         for n, ecg in enumerate(variants)
     )
-    samples = spark.createDataFrame(pd.concat(recordings).assign(slider_value=0.0, subject_id=1, scenario_no=3, mode_no=1))
+    codes = {"slider_value": 0.0, "subject_id": 1, "scenario_no": 3, "mode_no": 1}
+    samples = spark.createDataFrame(pd.concat(recordings).assign(**codes))
 
-    cleaned = features.clean_heart_signal(samples).toPandas().pivot(index="pos", columns="session_id", values="ecg_clean")
+    filtered = features.clean_heart_signal(samples).toPandas()
+    cleaned = filtered.pivot(index="pos", columns="session_id", values="ecg_clean")
     assert (cleaned[1] - cleaned[0]).iloc[100:-100].abs().max() < 0.002
     np.testing.assert_allclose(cleaned[2], cleaned[0], atol=1e-9)
     np.testing.assert_allclose(cleaned[3], 0, atol=1e-9)

@@ -32,7 +32,8 @@ def test_cohort_density_is_close_to_the_exact_one(outcome):
     modes = drives.ecg_rate.groupby(drives.mode_name.where(drives.scenario_no != 12, "Adaptive"))
     assert set(result.mode_name) == set(modes.groups)
     for mode, rates in modes:
-        rows, bandwidth, counts = result[result.mode_name == mode], rates.std() * len(rates) ** -0.2, rates.value_counts()
+        rows, counts = result[result.mode_name == mode], rates.value_counts()
+        bandwidth = rates.std() * len(rates) ** -0.2
         distances = (40 + 0.25 * np.arange(561)[:, None] - counts.index.to_numpy()) / bandwidth
         exact = np.exp(-(distances**2) / 2) @ counts.to_numpy() / (len(rates) * bandwidth * math.sqrt(2 * math.pi))
         assert (rows.samples == len(rates)).all()

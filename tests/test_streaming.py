@@ -29,8 +29,10 @@ def plainly_cleaned(buffer: pd.DataFrame) -> pd.DataFrame:
 
 @pytest.mark.queries(of=[live.online_preprocess], on=BOTH)
 def test_live_features_equal_a_loop_over_the_hops(outcome):
-    tails = outcome.stated_frame("baseline_tails", "pos").merge(outcome.stated_frame("known_samples")[["sample_id", "time_s"]])
-    records = outcome.stated_frame("stream_clock_shift", "record_id").merge(outcome.stated_frame("stream_parse_records"))
+    times = outcome.stated_frame("known_samples")[["sample_id", "time_s"]]
+    tails = outcome.stated_frame("baseline_tails", "pos").merge(times)
+    parsed = outcome.stated_frame("stream_parse_records")
+    records = outcome.stated_frame("stream_clock_shift", "record_id").merge(parsed)
     records["time_s"] += records["shift"] / 100
     expected = []
     for session, arrived in records.groupby("session_id"):
@@ -51,7 +53,8 @@ def test_a_buffer_is_cleaned_like_a_recording(spark):
     rows.loc[[0, 1, 77, 499], ["ecg", "gsr"]] = [np.nan, 0.0]
     rows = pd.concat([rows[:200], rows[230:], rows[70:80], rows[300:305].assign(ecg=0.5)], ignore_index=True)
     rows = rows.assign(time_s=rows.tick / 100, seed=False)
-    recording = rows.drop(columns="tick").assign(sample_id=rows.index, session_id=1, subject_id=1, scenario_no=0, mode_no=0)
+    codes = {"session_id": 1, "subject_id": 1, "scenario_no": 0, "mode_no": 0}
+    recording = rows.drop(columns="tick").assign(sample_id=rows.index, **codes)
 
     batch = cleaning.per_clean_session(spark.createDataFrame(recording), lambda series: series.select("pos", *VALUES))
     cleaned = buffer_signals.clean(rows[list(BUFFER_ROW.names)].to_records(index=False).astype(BUFFER_ROW))
@@ -77,7 +80,8 @@ def test_redeliveries_count_once_however_late(spark, folders, tmp_path):
     replay.replay(deliveries, lambda stream: intake.writers(stream) + trend.writers(stream), f"{tmp_path}/replay")
 
     assert_same_rows(intake.read(spark).toArrow(), run_sql(portable_sql("stream_parse_records"), folders["awkward"]))
-    assert_same_rows(trend.output.read(spark).toArrow(), run_sql(portable_sql("stream_slider_trend"), folders["awkward"]))
+    expected_trend = run_sql(portable_sql("stream_slider_trend"), folders["awkward"])
+    assert_same_rows(trend.output.read(spark).toArrow(), expected_trend)
     assert "[]" in set(intake.quarantine.read(spark).toPandas().payload)
 
 
@@ -92,7 +96,7 @@ def test_a_batch_that_fails_after_writing_is_not_counted_twice(spark, folders, t
             raise InterruptedError("stopped on purpose")
 
     with pytest.raises(Exception, match="stopped on purpose"):
-        replay.replay(deliveries, lambda stream: [board.writers(stream)[0].foreachBatch(write_and_fail)], f"{tmp_path}/r")
+        replay.replay(deliveries, lambda rows: [board.writers(rows)[0].foreachBatch(write_and_fail)], f"{tmp_path}/r")
     replay.replay(deliveries, board.writers, f"{tmp_path}/r")
     expected = run_sql(portable_sql("stream_trial_progress"), folders["awkward"])
     assert_same_rows(board.output.read(spark).toArrow(), expected)
