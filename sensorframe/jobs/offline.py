@@ -63,8 +63,8 @@ def preprocess_uploads(uploads: DataFrame, study: Study, output_dir: str) -> Dat
 def refresh_cleaned(uploads: DataFrame, study: Study, output_dir: str) -> DataFrame:
     """Clean again the files of the subjects with uploads that no earlier run has handled.
 
-    Returns every subject with an `action`: 'kept', 'added' or 'replaced'. Uploads are noted as handled only
-    after their rows are stored, so a run that was stopped is simply started again.
+    Returns every subject with an `action`: 'kept', 'added' or 'replaced'. Uploads are entered in
+    `handled_uploads`, with their status, only after their rows are stored, so a stopped run is simply repeated.
     """
     spark, ledger = uploads.sparkSession, f"{output_dir}/handled_uploads"
     storage.make_folder(spark, ledger)
@@ -80,8 +80,9 @@ def refresh_cleaned(uploads: DataFrame, study: Study, output_dir: str) -> DataFr
         samples = _as_sessions(checked, uploads, study)
         emptied = _without_rows(checked, cleaning.timed(samples))
         replace_subjects(cleaning.clean(samples, study, FILE_CODES), emptied, f"{output_dir}/cleaned")
-        newly_handled = known.where("handled_at IS NULL").selectExpr("file_id", "current_timestamp() AS handled_at")
-        newly_handled.write.mode("append").parquet(ledger)
+        new = known.where("handled_at IS NULL").join(checked.select("file_id", "status"), "file_id", "left")
+        outcome = ("coalesce(status, 'superseded') AS status", "current_timestamp() AS handled_at")
+        new.selectExpr("file_id", "path", *outcome).write.mode("append").parquet(ledger)
     return actions
 
 

@@ -3,30 +3,52 @@
 A buffer is a few thousand rows inside a stateful task, where DataFrame windows are not available.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 from sensorframe.functions.numbers import RATE_HZ
 from sensorframe.operators.cleaning import SIGNALS
-from sensorframe.operators.ecg import r_peaks
+from sensorframe.operators.ecg import REFRACTORY_ROWS, r_peaks
+
+GAP_EDGE_ROWS = 2 * REFRACTORY_ROWS
+
+
+class CleanBuffer(NamedTuple):
+    """The columns of a cleaned buffer."""
 
+    pos: np.ndarray
+    tick: np.ndarray
+    ecg: np.ndarray
+    gsr: np.ndarray
 
-def clean(buffer: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ticks, ECG and conductance without copies, gaps or missing values. An absent signal stays NaN."""
+
+def clean(buffer: np.ndarray, wanted_from: int) -> CleanBuffer:
+    """Remove copies, close gaps and fill in missing values. An absent signal stays NaN.
+
+    The middle of a wide gap is a straight line that no filter gets anything from. Before the tick `wanted_from`
+    it is not built, so that a clock that jumps costs no memory.
+    """
     content = np.nan_to_num(np.column_stack([buffer[name] for name in ("time_s", *SIGNALS)]), nan=np.inf)
     alike = np.lexsort(content.T)
     originals = buffer[np.sort(alike[np.r_[True, (content[alike[1:]] != content[alike[:-1]]).any(axis=1)]])]
     rows = originals[np.argsort(originals["tick"], kind="stable")]
+
     spans = np.r_[np.diff(rows["tick"]).clip(min=1), 1]
-    places, grid = np.cumsum(spans) - spans, np.arange(spans.sum())
-    ticks = np.repeat(rows["tick"] - places, spans) + grid
-    has_ecg, has_gsr = ~np.isnan(rows["ecg"]), rows["gsr"] > 0
-    return ticks, _fill(grid, places[has_ecg], rows["ecg"][has_ecg]), _fill(grid, places[has_gsr], rows["gsr"][has_gsr])
+    skipped = (np.minimum(spans, wanted_from - rows["tick"]) - 2 * GAP_EDGE_ROWS).clip(min=0)
+    built, places = spans - skipped, np.cumsum(spans) - spans
+    owner = np.repeat(np.arange(len(rows)), built)
+    into_gap = np.arange(len(owner)) - (np.cumsum(built) - built)[owner]
+    into_gap += skipped[owner] * (into_gap >= GAP_EDGE_ROWS)
+    pos, has_ecg, has_gsr = places[owner] + into_gap, ~np.isnan(rows["ecg"]), rows["gsr"] > 0
+    ecg, gsr = _fill(pos, places[has_ecg], rows["ecg"][has_ecg]), _fill(pos, places[has_gsr], rows["gsr"][has_gsr])
+    return CleanBuffer(pos, rows["tick"][owner] + into_gap, ecg, gsr)
 
 
-def heart_rate(ecg: np.ndarray) -> np.ndarray:
+def heart_rate(buffer: CleanBuffer) -> np.ndarray:
     """Beats a minute at every row; NaN with fewer than two R peaks."""
-    peaks = np.flatnonzero(r_peaks(ecg))
-    return _fill(np.arange(len(ecg)), peaks[1:], 60 * RATE_HZ / np.diff(peaks))
+    peaks = buffer.pos[r_peaks(buffer.ecg)]
+    return _fill(buffer.pos, peaks[1:], 60 * RATE_HZ / np.diff(peaks))
 
 
 def _fill(grid: np.ndarray, places: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -130,12 +130,12 @@ def _summary(hop: Hop) -> dict[str, Any]:
 
 
 def _newest_features(hop: Hop) -> dict[str, Any]:
-    ticks, ecg, gsr = buffer_signals.clean(hop.buffer)
+    buffer = buffer_signals.clean(hop.buffer, hop.new_ticks.start)
     new_ticks = np.arange(hop.new_ticks.start, hop.new_ticks.stop)
-    rows = np.searchsorted(ticks, new_ticks)
+    rows = np.searchsorted(buffer.tick, new_ticks)
     return {
         "tick": new_ticks,
         "hop_no": np.full(len(rows), hop.number),
-        "eda_clean": eda.cleaned(gsr)[rows],
-        "ecg_rate": buffer_signals.heart_rate(ecg)[rows],
+        "eda_clean": eda.cleaned(buffer.gsr)[rows],
+        "ecg_rate": buffer_signals.heart_rate(buffer)[rows],
     }

@@ -66,7 +66,8 @@ def newest(stored: DataFrame) -> DataFrame:
 def with_random_weights(trials: DataFrame) -> DataFrame:
     """Flat models for rows with settings and a `seed`; their recurrent weights have the spectral radius `rho`.
 
-    The initializer 'ring' links each unit to the next. Any other gives each unit ten sources at random.
+    The initializer 'ring' links each unit to the next. Any other draws ten distances, and links each unit to the
+    units that far away with evenly drawn weights.
     """
 
     def draw(trial: Record) -> Record:
@@ -76,9 +77,9 @@ def with_random_weights(trials: DataFrame) -> DataFrame:
             dst = np.arange(units)
             src, weight = np.roll(dst, 1), np.ones(units)
         else:
-            fan_in = min(LINKS_PER_UNIT, units)
-            dst = np.repeat(np.arange(units), fan_in)
-            src = np.concatenate([random.choice(units, fan_in, replace=False) for _ in range(units)])
+            distances = random.choice(units, min(LINKS_PER_UNIT, units), replace=False)
+            dst = np.tile(np.arange(units), len(distances))
+            src = (dst + np.repeat(distances, units)) % units
             weight = random.uniform(-1, 1, len(dst))
             weight /= spectral_radius(link_matrix(units, src, dst, weight))
         arrays = (w_tonic, w_phasic, bias, np.zeros(units), src, dst, trial["rho"] * weight)

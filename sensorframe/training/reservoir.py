@@ -3,11 +3,14 @@
 from collections.abc import Callable, Iterator
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from sensorframe.functions.arrow import Record
 
 # States are handed on in slabs of about this many rows, so that a long sequence never has all of its in memory.
 SLAB_ROWS = 2048
+# Sequences run side by side as long as their states together stay this small, and so within the processor's cache.
+STATE_VALUES = 12288
 
 
 def link_matrix(units: int, src: np.ndarray, dst: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -32,31 +35,42 @@ def run(
     """
     input_weights = np.stack([model["w_tonic"], model["w_phasic"]])
     feedback, leakage = _feedback(model), model["leakage"]
-    longest_first = np.argsort(-lengths, kind="stable")
-    firsts, lengths, state = (np.cumsum(lengths) - lengths)[longest_first], lengths[longest_first], start[longest_first]
-    step = 0
-    while running := np.count_nonzero(lengths > step):
-        stop = min(lengths[running - 1], step + max(SLAB_ROWS // running, 2))
-        rows = np.arange(step, stop)[:, None] + firsts[:running]
-        states, state = inputs[rows] @ input_weights + model["bias"], state[:running]
-        for current in states:
-            current += feedback(state)
-            np.tanh(current, out=current)
-            current -= state
-            current *= leakage
-            current += state
-            state = current
-        yield rows, states
-        step = stop
+    firsts, longest_first = np.cumsum(lengths) - lengths, np.argsort(-lengths, kind="stable")
+    abreast = max(STATE_VALUES // len(model["bias"]), 1)
+    for group in np.split(longest_first, range(abreast, len(lengths), abreast)):
+        step, state = 0, start[group]
+        while running := np.count_nonzero(lengths[group] > step):
+            stop = min(lengths[group[running - 1]], step + max(SLAB_ROWS // running, 2))
+            rows = np.arange(step, stop)[:, None] + firsts[group[:running]]
+            states, state = inputs[rows] @ input_weights + model["bias"], state[:running]
+            for current in states:
+                current += feedback(state)
+                np.tanh(current, out=current)
+                current -= state
+                current *= leakage
+                current += state
+                state = current
+            yield rows, states
+            step = stop
 
 
 def _feedback(model: Record) -> Callable[[np.ndarray], np.ndarray]:
-    """What the units receive from a batch of states. Large, thinly linked reservoirs skip the zeros."""
+    """What the units receive from a batch of states.
+
+    Where all links span one of a few distances, each distance is a rotation of the state and the zeros are skipped.
+    """
     units = len(model["bias"])
     matrix = link_matrix(units, model["src"], model["dst"], model["weight"])
-    fan_in = int(np.count_nonzero(matrix, axis=0).max())
-    if units < 80 + 16 * fan_in:
+    distances = np.unique((model["src"] - model["dst"]) % units)
+    if units < 120 + 10 * len(distances):
         return lambda state: state @ matrix
-    sources = np.argsort(matrix == 0, axis=0, kind="stable")[:fan_in]
-    weights = np.take_along_axis(matrix, sources, axis=0)
-    return lambda state: np.einsum("ku,kus->us", weights, np.ascontiguousarray(state.T).take(sources, axis=0)).T
+    targets = np.arange(units)
+    weights = matrix[(targets + distances[:, None]) % units, targets]
+    twice = np.empty((max(STATE_VALUES // units, 1), 2, units))
+    rotations = sliding_window_view(twice.reshape(len(twice), -1), units, axis=1)
+
+    def rotate_and_weigh(state: np.ndarray) -> np.ndarray:
+        twice[: len(state)] = state[:, None]
+        return np.einsum("sdu,du->su", rotations[: len(state), distances], weights)
+
+    return rotate_and_weigh

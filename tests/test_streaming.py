@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from sensorframe.operators import cleaning
+from sensorframe.operators import cleaning, eda
 from sensorframe.plans import live
 from sensorframe.plans.portable_sql import portable_sql
 from sensorframe.sources.tables import read_table
@@ -57,8 +57,20 @@ def test_a_buffer_is_cleaned_like_a_recording(spark):
     recording = rows.drop(columns="tick").assign(sample_id=rows.index, **codes)
 
     batch = cleaning.per_clean_session(spark.createDataFrame(recording), lambda series: series.select("pos", *VALUES))
-    cleaned = buffer_signals.clean(rows[list(BUFFER_ROW.names)].to_records(index=False).astype(BUFFER_ROW))
-    np.testing.assert_allclose(np.column_stack(cleaned), batch.toPandas().sort_values("pos")[VALUES[:3]], atol=1e-12)
+    cleaned = buffer_signals.clean(rows[list(BUFFER_ROW.names)].to_records(index=False).astype(BUFFER_ROW), 0)
+    expected = batch.toPandas().sort_values("pos")[list(cleaned._fields)]
+    np.testing.assert_allclose(np.column_stack(cleaned), expected, atol=1e-12)
+
+
+def test_a_jump_of_the_clock_costs_no_memory_and_changes_no_feature():
+    def features(jump, wanted_from):
+        buffer = np.zeros(300, BUFFER_ROW)
+        buffer["tick"], buffer["ecg"], buffer["gsr"] = np.r_[:200, jump : jump + 100], heartbeat(300), conductance(300)
+        cleaned = buffer_signals.clean(buffer, wanted_from)
+        return np.stack([cleaned.tick, eda.cleaned(cleaned.gsr), buffer_signals.heart_rate(cleaned)])
+
+    np.testing.assert_allclose(features(9000, 8950)[:, -150:], features(9000, 0)[:, -150:])
+    assert features(10**12, 10**12).shape[1] < 500
 
 
 @pytest.mark.parametrize("cuts", [[1, 2, 3], [498, 499, 500, 501, 502], [499], [500], [501], [10, 700, 1003]])
