@@ -16,7 +16,7 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def records(table: pa.Table | pa.RecordBatch) -> Iterator[Record]:
+def to_records(table: pa.Table | pa.RecordBatch) -> Iterator[Record]:
     """The rows as dictionaries, in which arrays of numbers are numpy arrays."""
     for row in range(table.num_rows):
         yield {name: _value(table[name][row]) for name in table.column_names}

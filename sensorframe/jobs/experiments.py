@@ -79,7 +79,7 @@ def select_models(
         "subject_id", "task", "bigint(trial_no) AS trial_id", *search.SEARCH_SPACE, "ip_sigma"
     )
     write_table(configurations, f"{output_dir}/best_configs", by=["subject_id", "task"])
-    return results, trained.with_readouts(trained.models.join(winners, list(models.MODEL), "left_semi"))
+    return results, trained.with_models(trained.models.join(winners, list(models.MODEL), "left_semi"))
 
 
 def retrain(

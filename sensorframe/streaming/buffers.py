@@ -1,18 +1,27 @@
-"""The live job: a sliding buffer per session, looked at after every hundred new records."""
+"""The live job: a sliding buffer per session, looked at after every hundred new records.
 
-from collections.abc import Callable
+The stateful step only counts and copies rows. The buffers are then cleaned and measured behind a shuffle, so a
+session that brings a large part of a batch is still worked on by many tasks.
+"""
+
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 from typing import Any
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from sensorframe import storage
+from sensorframe.functions.arrow import arrow_schema, to_records, to_table
 from sensorframe.functions.numbers import RATE_HZ
 from sensorframe.operators import eda
 from sensorframe.operators.cleaning import SIGNALS
+from sensorframe.operators.skew import spread
 from sensorframe.streaming import buffer_signals, records
 from sensorframe.streaming.baselines import BUFFER_ROWS, baseline_tails, on_baseline_clock
 from sensorframe.streaming.stores import AppendTable
@@ -20,6 +29,9 @@ from sensorframe.streaming.stores import AppendTable
 HOP_ROWS = 100
 BUFFER_ROW = np.dtype([("tick", "<i8"), ("time_s", "<f8"), *((name, "<f8") for name in SIGNALS), ("seed", "?")])
 MEMORY_SCHEMA = "buffer BINARY, live_records BIGINT, next_tick BIGINT"
+HOPS_PER_STRETCH = 30
+HOP_FIELDS = ("hop_no", "last_record_id", "stop", "first_tick", "next_tick")
+STRETCH_SCHEMA = f"session_id BIGINT, series BINARY, {', '.join(f'{name} ARRAY<BIGINT>' for name in HOP_FIELDS)}"
 # Baseline rows enter the stream with ids below those of any live record, so they come first.
 FIRST_SEED_ID = -(2**63) + 1
 
@@ -79,25 +91,23 @@ class LiveBuffers:
         return [self._per_hop(stream, _summary, self.summaries)]
 
     def _per_hop(self, stream: DataFrame, on_hop: Callable[[Hop], dict], table: AppendTable) -> DataStreamWriter:
-        buffer_rows, hop_rows = self.buffer_rows, self.hop_rows
-
-        def advance(new: pd.DataFrame, memory: tuple | None) -> tuple[pd.DataFrame, tuple]:
-            stored, live_before, next_tick = memory or (b"", 0, None)
-            kept = np.frombuffer(stored, BUFFER_ROW)
-            series = np.concatenate([kept, new[list(BUFFER_ROW.names)].to_records(index=False).astype(BUFFER_ROW)])
-            is_live, ids = ~new["seed"].to_numpy(), new["record_id"].to_numpy()
-            live = live_before + np.cumsum(is_live)
-            results = []
-            for row in np.flatnonzero(is_live & (live % hop_rows == 0)):
-                buffer = series[: len(kept) + row + 1][-buffer_rows:]
-                ticks = buffer["tick"][-hop_rows:]
-                new_ticks = range(int(ticks.min()) if next_tick is None else next_tick, int(ticks.max()) + 1)
-                next_tick = max(new_ticks.start, new_ticks.stop)
-                results.append(on_hop(Hop(live[row] // hop_rows, ids[row], buffer, new_ticks)))
-            output = {name: np.concatenate([hop[name] for hop in results]) for name in (results[0] if results else ())}
-            return pd.DataFrame(output), (series[-buffer_rows:].tobytes(), int(live[-1]), next_tick)
-
-        return table.sink(records.follow_sessions(self._seeded(stream), advance, table.schema, MEMORY_SCHEMA))
+        buffer_rows, hop_rows, schema = self.buffer_rows, self.hop_rows, arrow_schema(table.schema)
+
+        def look_at_hops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for stretch in (stretch for batch in batches for stretch in to_records(batch)):
+                series = np.frombuffer(stretch["series"], BUFFER_ROW)
+                hops = (
+                    Hop(number, record_id, series[:stop][-buffer_rows:], range(*ticks))
+                    for number, record_id, stop, *ticks in zip(*map(stretch.get, HOP_FIELDS), strict=True)
+                )
+                tables = (to_table({"session_id": stretch["session_id"], **on_hop(hop)}, schema) for hop in hops)
+                yield from pa.concat_tables(tables).combine_chunks().to_batches()
+
+        advance = partial(_close_hops, buffer_rows=buffer_rows, hop_rows=hop_rows)
+        stretches = records.follow_sessions(self._seeded(stream), advance, STRETCH_SCHEMA, MEMORY_SCHEMA)
+        # Spark 4.1 cannot shuffle the output of a stateful Python step unless a column is computed in between.
+        dealt = spread(stretches.selectExpr("*", "hop_no[0] AS first_hop"), "session_id", "first_hop")
+        return table.sink(dealt.mapInArrow(look_at_hops, table.schema))
 
     def _seeded(self, stream: DataFrame) -> DataFrame:
         """The live samples behind their baseline's tail. The tails are a second source, read in the first batch."""
@@ -115,17 +125,40 @@ class LiveBuffers:
         )
 
 
+def _close_hops(new: pd.DataFrame, memory: tuple | None, buffer_rows: int, hop_rows: int) -> tuple[pd.DataFrame, tuple]:
+    """Append a session's new rows to its buffer, and cut out a stretch of rows for every few hops that close."""
+    stored, live_before, next_tick = memory or (b"", 0, None)
+    kept = np.frombuffer(stored, BUFFER_ROW)
+    series = np.concatenate([kept, new[list(BUFFER_ROW.names)].to_records(index=False).astype(BUFFER_ROW)])
+    is_live, ids = ~new["seed"].to_numpy(), new["record_id"].to_numpy()
+    live = live_before + np.cumsum(is_live)
+    hops = []
+    for row in np.flatnonzero(is_live & (live % hop_rows == 0)):
+        stop = len(kept) + row + 1
+        ticks = series["tick"][stop - hop_rows : stop]
+        first_tick = int(ticks.min()) if next_tick is None else next_tick
+        next_tick = max(first_tick, int(ticks.max()) + 1)
+        hops.append((live[row] // hop_rows, ids[row], stop, first_tick, next_tick))
+
+    stretches = []
+    for group in batched(hops, HOPS_PER_STRETCH):
+        fields = dict(zip(HOP_FIELDS, np.array(group).T, strict=True))
+        start, stop = max(fields["stop"][0] - buffer_rows, 0), fields["stop"][-1]
+        stretches.append({**fields, "stop": fields["stop"] - start, "series": series[start:stop].tobytes()})
+    return pd.DataFrame(stretches), (series[-buffer_rows:].tobytes(), int(live[-1]), next_tick)
+
+
 def _summary(hop: Hop) -> dict[str, Any]:
     ticks, gsr = hop.buffer["tick"], hop.buffer["gsr"]
     in_contact = gsr[gsr > 0]
     return {
-        "hop_no": [hop.number],
-        "last_record_id": [hop.last_record_id],
-        "buffer_rows": [len(hop.buffer)],
-        "seed_rows": [np.count_nonzero(hop.buffer["seed"])],
-        "min_tick": [ticks.min()],
-        "max_tick": [ticks.max()],
-        "mean_gsr": [in_contact.mean() if len(in_contact) else np.nan],
+        "hop_no": hop.number,
+        "last_record_id": hop.last_record_id,
+        "buffer_rows": len(hop.buffer),
+        "seed_rows": np.count_nonzero(hop.buffer["seed"]),
+        "min_tick": ticks.min(),
+        "max_tick": ticks.max(),
+        "mean_gsr": [in_contact.mean() if len(in_contact) else None],
     }
 
 
@@ -135,7 +168,7 @@ def _newest_features(hop: Hop) -> dict[str, Any]:
     rows = np.searchsorted(buffer.tick, new_ticks)
     return {
         "tick": new_ticks,
-        "hop_no": np.full(len(rows), hop.number),
-        "eda_clean": eda.cleaned(buffer.gsr)[rows],
-        "ecg_rate": buffer_signals.heart_rate(buffer)[rows],
+        "hop_no": hop.number,
+        "eda_clean": np.ma.masked_invalid(eda.cleaned(buffer.gsr)[rows]),
+        "ecg_rate": np.ma.masked_invalid(buffer_signals.heart_rate(buffer)[rows]),
     }

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Any
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
 from sensorframe import settings
-from sensorframe.functions.arrow import Record, arrow_schema, records, to_table
+from sensorframe.functions.arrow import Record, arrow_schema, to_records, to_table
 from sensorframe.functions.frames import aggregate, derive
 from sensorframe.operators.skew import Lookup
 from sensorframe.operators.slider import DRIVE
@@ -149,27 +150,31 @@ class Encoding:
         )
         bands = f"greatest(ceil(models / {MODELS_PER_BAND}), least(models, {LEAST_BANDS})) AS bands"
         layout = Lookup(sizes.selectExpr("subject_id", "packs", bands), ["subject_id"])
-        return cls(models, pieces, layout, **extent.get).with_reservoirs(models)
+        return cls(models, pieces, layout, **extent.get).settle_cuts()
 
-    def with_readouts(self, models: DataFrame) -> Encoding:
-        """Continue with some of the same reservoirs under new readouts."""
+    def with_models(self, models: DataFrame) -> Encoding:
+        """Continue with some of the same models and keep the states at the cuts, as suits new readouts."""
         return replace(self, models=models)
 
-    def with_reservoirs(self, models: DataFrame) -> Encoding:
-        """Continue with some of the same models under new weights, which moves the states at the cuts.
+    def settle_cuts(self) -> Encoding:
+        """Find the state in which every piece of a long sequence begins.
 
         Each pass starts every piece where its predecessor ended in the pass before, so after n passes the first
-        n cuts are exact. A reservoir forgets its start within one piece, and then the second pass already
-        confirms all of them; one that does not forget takes more passes and is exact all the same.
+        n cuts are exact. Most reservoirs forget their start within one piece, and the second pass confirms all
+        their cuts. Only the others go on to further passes, and are exact all the same.
         """
-        encoding = replace(self, models=models, entries=None)
-        for _ in range(self.most_cuts):
-            earlier = encoding.entries
-            ddl = f"{PIECE_SCHEMA}, state ARRAY<DOUBLE>"
-            encoding = replace(encoding, entries=stage(encoding.run(_states_at_cuts, ddl, "continues")))
-            if earlier is not None and _agree(earlier, encoding.entries):
-                break
-        return encoding
+        ddl, moving, settled = f"{PIECE_SCHEMA}, state ARRAY<DOUBLE>", replace(self, entries=None), []
+        for passes in range(1, self.most_cuts + 1):
+            entries = stage(moving.run(_states_at_cuts, ddl, "continues"))
+            moved = None if moving.entries is None else Lookup(_moved_models(moving.entries, entries), MODEL)
+            if passes == self.most_cuts or (moved and moved.size == 0):
+                return replace(self, entries=reduce(DataFrame.unionByName, [*settled, entries]))
+            if moved:
+                settled.append(moved.attach(entries, "left_anti"))
+                moving = moving.with_models(moved.attach(self.models, "left_semi"))
+                entries = moved.attach(entries, "left_semi")
+            moving = replace(moving, entries=entries)
+        return moving
 
     def run(self, work: Work, ddl: str, pieces: str = "true") -> DataFrame:
         """The columns that `work` returns for each model and pack, behind the model's key.
@@ -183,7 +188,7 @@ class Encoding:
             pack = pack.sort_by([(name, "ascending") for name in PIECE])
             results = [
                 to_table({**{name: model[name] for name in MODEL}, **work(Run(model, pack))}, schema)
-                for model in records(band)
+                for model in to_records(band)
                 if pack.num_rows
             ]
             return pa.concat_tables(results) if results else schema.empty_table()
@@ -217,7 +222,7 @@ def _states_at_cuts(run: Run) -> Mapping[str, Any]:
     return {**keys, "piece_no": keys["piece_no"] + 1, "state": run.pooled()[1]}
 
 
-def _agree(earlier: DataFrame, later: DataFrame) -> bool:
+def _moved_models(earlier: DataFrame, later: DataFrame) -> DataFrame:
     both = earlier.withColumnRenamed("state", "before").join(later, [*MODEL, *PIECE])
     moved = f"zip_with(before, state, (a, b) -> a != b AND abs(a - b) > {STATE_TOLERANCE})"
-    return both.where(f"array_contains({moved}, true)").isEmpty()
+    return both.where(f"array_contains({moved}, true)").select(*MODEL).distinct()

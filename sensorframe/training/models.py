@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from sensorframe.functions.arrow import Record, arrow_schema, records
+from sensorframe.functions.arrow import Record, arrow_schema, to_records
 from sensorframe.functions.frames import aggregate, derive
 from sensorframe.functions.numbers import finite, is_finite
 from sensorframe.operators.skew import spread
@@ -116,7 +116,7 @@ def _per_model(models: DataFrame, calculate: Callable[[Record], Record], ddl: st
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, model in enumerate(records(batch)):
+            for row, model in enumerate(to_records(batch)):
                 new = pa.RecordBatch.from_pylist([calculate(model)], schema=added)
                 yield pa.record_batch([*batch.select(kept.names).slice(row, 1), *new], names=kept.names + added.names)
 

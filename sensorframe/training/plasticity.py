@@ -2,7 +2,7 @@
 
 The rule of Schrauwen et al. (2008) nudges both after every sample, which only one machine can do. Here each
 epoch sums the rule's terms over all training rows in parallel and then steps towards the point at which its
-nudges cancel out, so the result does not depend on how the rows are divided.
+nudges cancel out. The states at the cuts of long sequences stay as they are until the tuning is done.
 """
 
 from collections.abc import Mapping
@@ -31,9 +31,10 @@ def tune(encoding: Encoding) -> Encoding:
     for epoch in range(1, epochs + 1):
         tuned = _apply(untuned, checkpoint(_next_tuning(encoding)))
         finished.append(tuned.where(f"greatest(ip_epochs, 1) = {epoch}"))
-        if epoch < epochs:
-            encoding = encoding.with_reservoirs(tuned.where(f"ip_epochs > {epoch}"))
-    return encoding.with_reservoirs(stage(reduce(DataFrame.union, finished).drop("gain"))) if finished else encoding
+        encoding = encoding.with_models(tuned.where(f"ip_epochs > {epoch}"))
+    if not finished:
+        return encoding
+    return encoding.with_models(stage(reduce(DataFrame.union, finished).drop("gain"))).settle_cuts()
 
 
 def _sum_terms(run: Run) -> Mapping[str, Any]:

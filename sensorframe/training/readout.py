@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sensorframe.functions.arrow import arrow_schema, records, to_table
+from sensorframe.functions.arrow import arrow_schema, to_records, to_table
 from sensorframe.functions.frames import aggregate, derive
 from sensorframe.functions.metrics import PENALTIES
 from sensorframe.operators.skew import spread
@@ -49,7 +49,7 @@ def fit(encoding: Encoding, penalties: Sequence[float], stress_weights: Sequence
         return {"readout": np.concatenate(readouts)[None]}
 
     readouts = _from_products(encoding, solve, "readout ARRAY<DOUBLE>", weighted)
-    return encoding.with_readouts(stage(encoding.models.drop("readout").join(readouts.hint("merge"), list(MODEL))))
+    return encoding.with_models(stage(encoding.models.drop("readout").join(readouts.hint("merge"), list(MODEL))))
 
 
 def fit_and_choose(encoding: Encoding, splits: Sequence[str] = ("train", "eval")) -> tuple[DataFrame, DataFrame]:
@@ -131,7 +131,7 @@ def _add_up(
 
     def add(group: pa.Table) -> pa.Table:
         # A fixed order makes the rounding, and so the readout, the same on every run.
-        addends = sorted(records(group), key=lambda part: (part["samples"], part["sums"][0]))
+        addends = sorted(to_records(group), key=lambda part: (part["samples"], part["sums"][0]))
         sums, samples = (sum(part[name] for part in addends) for name in ("sums", "samples"))
         result = finish({**addends[0], "samples": samples, "sums": sums[None]})
         return to_table({**{name: addends[0][name] for name in MODEL}, **result}, schema)

@@ -61,4 +61,4 @@ def train(trials: DataFrame, pieces: DataFrame, method: str = "ridge", seed: int
     if method == "ip":
         encoding = plasticity.tune(encoding)
     _, trained = readout.fit_and_choose(encoding, SPLITS)
-    return encoding.with_readouts(trained.drop("seed", "candidate", "criterion", "chosen"))
+    return encoding.with_models(trained.drop("seed", "candidate", "criterion", "chosen"))
