@@ -10,6 +10,7 @@ from sensorframe.functions.frames import aggregate
 from sensorframe.operators import cleaning, features, labelling
 from sensorframe.operators.skew import Lookup
 from sensorframe.sources import landing, session_files
+from sensorframe.sources.folder import read_landing_folder
 from sensorframe.sources.sinks import publish, report
 from sensorframe.sources.study import Study
 
@@ -21,7 +22,7 @@ FILE_CODES = (*cleaning.CODES, "logged_subject")
 
 def ingest(spark: SparkSession, study: Study, input_dir: str, output_dir: str) -> DataFrame:
     """Load the session files below `input_dir`; see `ingest_uploads`."""
-    return ingest_uploads(storage.stage(landing.read_landing_folder(spark, input_dir)), study, output_dir)
+    return ingest_uploads(read_landing_folder(spark, input_dir), study, output_dir)
 
 
 def ingest_uploads(uploads: DataFrame, study: Study, output_dir: str) -> DataFrame:
@@ -35,8 +36,8 @@ def preprocess(
     spark: SparkSession, study: Study, input_dir: str, output_dir: str, subject_ids: Sequence[int] | None = None
 ) -> DataFrame:
     """Process the session files below `input_dir`; see `preprocess_uploads`."""
-    uploads = landing.read_landing_folder(spark, input_dir, mentioning=subject_ids)
-    return preprocess_uploads(storage.stage(_of_subjects(uploads, study, subject_ids)), study, output_dir)
+    uploads = read_landing_folder(spark, input_dir, mentioning=subject_ids)
+    return preprocess_uploads(_of_subjects(uploads, study, subject_ids), study, output_dir)
 
 
 def preprocess_uploads(uploads: DataFrame, study: Study, output_dir: str) -> DataFrame:

@@ -19,8 +19,8 @@ from sensorframe.storage import checkpoint
 
 # Three seconds hold too few beats, and too little of the slow level, to give features.
 MIN_SESSION_ROWS = 300
-# The per-sample table scores beats at 25 Hz, which follows the full score closely at a quarter of its cost.
-QUALITY_STRIDE = 4
+# The per-sample table scores beats at 50 Hz, which follows the full score closely at half its cost.
+QUALITY_STRIDE = 2
 
 ROW = ("session_id", "pos", "tick")
 CONTEXT = (*CODES, "slider_value", "stress_event")
@@ -127,8 +127,8 @@ def first_differences(features: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def calculate(series: Series) -> DataFrame:
         series = series.with_margin(1)
-        changes = {f"{name}_diff": first_difference(series, name) for name in columns}
-        return series.derive(**changes).select("sample_id", "session_id", *changes)
+        differences = {f"{name}_diff": first_difference(series, name) for name in columns}
+        return series.derive(**differences).select("sample_id", "session_id", *differences)
 
     rows = features.selectExpr("sample_id", "session_id", *(f"{finite(name)} AS {name}" for name in columns))
     return per_series(rows, ["session_id"], ["sample_id"], calculate)

@@ -90,7 +90,10 @@ def max_before(value: str) -> Carry:
 
 @dataclass(frozen=True)
 class Series:
-    """Ordered groups whose rows know their place `pos`, counted from 0, and their group's `length`."""
+    """Ordered groups whose rows know their place `pos`, counted from 0, and their group's `length`.
+
+    `shuffled` tells whether the rows are partitioned for the window already.
+    """
 
     rows: DataFrame
     keys: tuple[str, ...]
@@ -210,7 +213,7 @@ class ChunkedSeries(Series):
         offsets, extent = observe(offsets, longest="max(_total)")
         chunk_rows = max(settings.chunk_rows(rows.sparkSession) // CUTS_PER_LIMIT, 2)
         numbered = derive(
-            skew.lookup(seated, offsets, [*keys, "_part"]),
+            skew.Lookup(offsets, [*keys, "_part"], balanced=True).attach(seated),
             pos="_seat + _shift",
             length="_total",
             _chunk=f"(_seat + _shift) DIV {chunk_rows}",
@@ -237,7 +240,7 @@ class ChunkedSeries(Series):
         if totals:
             facts.append(skew.Lookup(aggregate(self.table(), self.keys, **totals), self.keys))
         if carries:
-            facts.append(skew.Lookup(self._carried_into_chunks(carries), self._window_keys))
+            facts.append(skew.Lookup(self._carried_into_chunks(carries), self._window_keys, balanced=True))
         series = self._extend({name: self._formula(name, column) for name, column in columns.items()}, facts)
         return replace(series, rows=series.rows.drop(*carries, *totals)) if facts else series
 

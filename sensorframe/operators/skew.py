@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from sensorframe import settings
 from sensorframe.functions.frames import aggregate, derive
@@ -12,25 +13,36 @@ from sensorframe.storage import checkpoint, observe
 # The heaviest keys are salted. Any other key then holds less than 1 / SALTED_KEYS of the rows and joins as it is.
 SALTED_KEYS = 100_000
 MOST_SALTS = 100_000
+# What a row costs in a broadcast hash table besides its values.
+ROW_OVERHEAD_BYTES = 48
 
 
 class Lookup:
-    """A table of a few narrow facts per key, computed once and counted, ready to be joined to many rows.
+    """A table of a few facts per key, computed and measured once, ready to be joined to many rows.
 
-    It is broadcast if the count allows. Otherwise the join shuffles, with the heavy keys salted.
+    It is broadcast if its size allows. Otherwise the join shuffles, and salts the heavy keys unless the caller
+    knows that the keys are `balanced`.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str]):
-        observed, observation = observe(facts, size="count(*)")
+    def __init__(self, facts: DataFrame, keys: Sequence[str], balanced: bool = False):
+        row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in facts.schema)
+        observed, measures = observe(facts, size="count(*)", bytes=f"sum({ROW_OVERHEAD_BYTES}L + {row_bytes})")
         self.facts = checkpoint(observed)
-        self.size: int = observation.get["size"]
         self.keys = list(keys)
+        self.size: int = measures.get["size"]
+        self.fits_broadcast = (measures.get["bytes"] or 0) <= settings.broadcast_bytes(facts.sparkSession)
+        self.balanced = balanced
 
-    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the facts to `rows`; `how` is inner, left, left_semi or left_anti."""
-        if self.size <= settings.broadcast_rows(rows.sparkSession):
+    def attach(self, rows: DataFrame, how: str = "inner", census: DataFrame | None = None) -> DataFrame:
+        """Join the facts to `rows`; `how` is inner, left, left_semi or left_anti.
+
+        If `rows` are costly to compute, pass a cheaper table with about as many rows per key as `census`.
+        """
+        if self.fits_broadcast:
             return rows.join(F.broadcast(self.facts), self.keys, how)
-        return _salted_join(rows, self.facts, self.keys, how)
+        if self.balanced:
+            return rows.join(self.facts.hint("merge"), self.keys, how)
+        return _salted_join(rows, self.facts, self.keys, how, rows if census is None else census)
 
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,9 +50,17 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     return Lookup(facts, keys).attach(rows, how)
 
 
-def _salted_join(rows: DataFrame, facts: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _bytes_of(value: str, kind: DataType) -> str:
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)])
+    if isinstance(kind, StringType | BinaryType | ArrayType | MapType):
+        return f"16 + coalesce(octet_length(string({value})), 0)"
+    return "8"
+
+
+def _salted_join(rows: DataFrame, facts: DataFrame, keys: list[str], how: str, census: DataFrame) -> DataFrame:
     chunk_rows = settings.chunk_rows(rows.sparkSession)
-    salts = aggregate(rows, keys, _salts=f"least(ceil(count(*) / {chunk_rows}), {MOST_SALTS})")
+    salts = aggregate(census, keys, _salts=f"least(ceil(count(*) / {chunk_rows}), {MOST_SALTS})")
     heavy = F.broadcast(checkpoint(salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(SALTED_KEYS)))
     row_hash = f"xxhash64({', '.join(f'`{name}`' for name in rows.columns)})"
     left = derive(rows.join(heavy, keys, "left"), _salt=f"coalesce(pmod({row_hash}, _salts), 0)")

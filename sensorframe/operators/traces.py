@@ -32,7 +32,7 @@ def equalize_lengths(traces: DataFrame, policy: str, value: str = "gsr_data") ->
     targets = Lookup(aggregate(ends, ["prob_id"], common_length=f"{policy}(own_length)"), ["prob_id"])
     columns = (*rows.columns, "pos", "false AS padded")
     numbered = per_series(rows, TRACE, ["trace_id"], lambda series: series.select(*columns))
-    own = targets.attach(numbered)
+    own = targets.attach(numbered, census=rows)
     if policy == "min":
         return own.where("pos < common_length")
     too_short = targets.attach(ends).where("own_length < common_length")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorframe.jobs import experiments
 from sensorframe.operators import questionnaires, traces, trials, wearables
 from sensorframe.sources.sinks import publish, report, write_table
-from sensorframe.sources.tables import read_table
+from sensorframe.sources.tables import read_as_stored, read_table
 from sensorframe.storage import checkpoint, output_folder
 from sensorframe.training import classifier, trace_datasets
 from sensorframe.training.encoding import pack_pieces
@@ -14,7 +14,7 @@ from sensorframe.training.encoding import pack_pieces
 def first_study_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raw readings and the run log merged into stored one-second traces; what cannot be used is set aside."""
     folder = output_folder(spark, output_dir)
-    readings, runs = read_table(spark, data_dir, "wearable_signals"), read_table(spark, data_dir, "scenario_runs")
+    readings, runs = _readings_and_runs(spark, data_dir)
     merged = wearables.merge_traces(wearables.assign_scenarios(readings, runs))
     report(wearables.unusable_readings(readings), f"{folder}/unusable_readings", "readings lack a time or participant")
     report(wearables.unusable_runs(runs), f"{folder}/unusable_runs", "runs are incomplete or end before they start")
@@ -23,14 +23,12 @@ def first_study_merge(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def assign_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scenario during which each wearable reading was taken."""
-    readings, runs = read_table(spark, data_dir, "wearable_signals"), read_table(spark, data_dir, "scenario_runs")
-    return wearables.assign_scenarios(readings, runs)
+    return wearables.assign_scenarios(*_readings_and_runs(spark, data_dir))
 
 
 def pad_participant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who took part, under one spelling of their id, and whether they have readings, runs or both."""
-    readings, runs = read_table(spark, data_dir, "wearable_signals"), read_table(spark, data_dir, "scenario_runs")
-    return wearables.participants(readings, runs)
+    return wearables.participants(*_readings_and_runs(spark, data_dir))
 
 
 def parse_signal_timestamps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -138,5 +136,9 @@ def questionnaire_classifier(spark: SparkSession, data_dir: str, output_dir: str
     return predictions
 
 
+def _readings_and_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_as_stored(spark, data_dir, "wearable_signals"), read_as_stored(spark, data_dir, "scenario_runs")
+
+
 def _traces_and_forms(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "merged_traces"), read_table(spark, data_dir, "questionnaires")

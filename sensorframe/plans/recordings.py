@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorframe.operators import audits, cleaning, features, labelling
 from sensorframe.sources.sinks import publish, report, write_table
 from sensorframe.sources.study import Study
-from sensorframe.sources.tables import read_table
+from sensorframe.sources.tables import read_as_stored, read_table
 from sensorframe.storage import output_folder
 
 
@@ -64,8 +64,7 @@ def session_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def sampling_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate at which each recording was really sampled, flagged if it is far from 100 Hz."""
-    # Read as stored: a declared schema would turn a missing time column into nulls instead of an error.
-    return audits.sampling_rates(spark.read.parquet(f"{data_dir}/sensor_samples.parquet"))
+    return audits.sampling_rates(read_as_stored(spark, data_dir, "sensor_samples"))
 
 
 def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import SparkSession
 
 CHUNK_ROWS = "spark.sensorframe.chunkRows"
-BROADCAST_ROWS = "spark.sensorframe.broadcastRows"
+BROADCAST_BYTES = "spark.sensorframe.broadcastBytes"
+WHOLE_FILE_BYTES = "spark.sensorframe.wholeFileBytes"
 
 
 def chunk_rows(spark: SparkSession) -> int:
@@ -11,9 +12,14 @@ def chunk_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(CHUNK_ROWS, "65536"))
 
 
-def broadcast_rows(spark: SparkSession) -> int:
-    """Most rows of a narrow lookup table that is sent to every executor."""
-    return int(spark.conf.get(BROADCAST_ROWS, "500000"))
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The largest lookup table that is sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(128 * 2**20)))
+
+
+def whole_file_bytes(spark: SparkSession) -> int:
+    """The largest file that one task reads whole; larger ones are read in splits."""
+    return int(spark.conf.get(WHOLE_FILE_BYTES, str(16 * 2**20)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

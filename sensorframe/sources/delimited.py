@@ -9,32 +9,42 @@ from sensorframe.functions.codes import quote
 from sensorframe.functions.frames import derive
 from sensorframe.operators.skew import spread
 
+# The header is the first line of a file, or the second behind a preamble.
+HEAD_LINES = 2
+
 
 def with_lines(files: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The chosen files with the non-empty `lines` of their upload."""
-    texts = uploads.select("file_id", "content").join(files.hint("shuffle_hash"), "file_id")
-    return derive(texts, lines=r"array_remove(split(replace(content, '\r\n', '\n'), '\n'), '')").drop("content")
+    """The chosen files with the non-empty `lines` of their upload, and the two of them that are its `head`.
+
+    An upload that comes in parts gives a row for each, and `lines_before` tells where in the file that begins.
+    """
+    if "head" not in uploads.columns:
+        uploads = derive(uploads, head="NULL", lines_before="0L")
+    texts = uploads.select("file_id", "content", "head", "lines_before").join(files.hint("shuffle_hash"), "file_id")
+    split = derive(texts, lines=r"array_remove(split(replace(content, '\r\n', '\n'), '\n'), '')")
+    return derive(split, head=f"coalesce(head, slice(lines, 1, {HEAD_LINES}))").drop("content")
 
 
 def header_names(line_no: int, separator: str) -> str:
-    """The cells of one of a file's `lines`, counted from 1, without their outer spaces."""
-    return f"transform(split(get(lines, {line_no - 1}), '{separator}'), cell -> trim(cell))"
+    """The cells of a line of the file's `head`, counted from 1, without their outer spaces."""
+    return f"transform(split(get(head, {line_no - 1}), '{separator}'), cell -> trim(cell))"
 
 
 def data_cells(files: DataFrame, keep: Sequence[str], headers: Mapping[str, str], separator: str) -> DataFrame:
     """One row per data line, numbered by `line_no`, with each column's text from under its header.
 
-    `files` has a `file_id`, `lines`, the number of the header line as `layout`, and that line's `names`. The line
-    after the header holds units. A file without data gives one row whose `line_no` is null.
+    `files` are those of `with_lines`, with the number of the header line as `layout`, and that line's `names`. The
+    line after the header holds units. A file without data gives one row whose `line_no` is null.
     """
     places = (f"nullif(int(array_position(names, {quote(name)})), 0) - 1 AS _at_{c}" for c, name in headers.items())
     # Parsing cells is the costly part, so a long file's lines are dealt out to several tasks first.
-    size = settings.chunk_rows(files.sparkSession)
-    starts = f"IF(size(lines) >= layout + 2, sequence(layout + 2, size(lines), {size}), NULL)"
-    parts = f"posexplode_outer(transform({starts}, start -> slice(lines, start, {size}))) AS (_n, _part)"
+    size, first = settings.chunk_rows(files.sparkSession), "int(greatest(layout + 2 - lines_before, 1))"
+    starts = f"IF(layout > 0 AND size(lines) >= {first}, sequence({first}, size(lines), {size}), NULL)"
+    share = f"struct(lines_before + start - layout - 1 AS _first_no, slice(lines, start, {size}) AS _share)"
+    shares = files.selectExpr(*keep, *places, f"inline_outer(transform({starts}, start -> {share}))")
     return (
-        spread(files.selectExpr(*keep, *places, parts), "file_id", "_n")
-        .selectExpr("* EXCEPT (_part)", "posexplode_outer(_part) AS (_index, _line)")
-        .selectExpr("*", f"_n * {size}L + _index + 1 AS line_no", f"split(_line, '{separator}') AS _cells")
+        spread(shares, "file_id", "_first_no")
+        .selectExpr("* EXCEPT (_share)", "posexplode_outer(_share) AS (_index, _line)")
+        .selectExpr("*", "_first_no + _index AS line_no", f"split(_line, '{separator}') AS _cells")
         .selectExpr(*keep, "line_no", *(f"trim(get(_cells, _at_{c})) AS {c}" for c in headers))
     )

@@ -1,0 +1,76 @@
+"""A folder tree of CSV files as a table of uploads."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sensorframe import settings, storage
+from sensorframe.functions.frames import aggregate, derive
+from sensorframe.operators.series import Series, Total, per_series
+from sensorframe.sources.delimited import HEAD_LINES
+
+MANIFEST = "manifest.parquet"
+MANIFEST_SCHEMA = "file_id BIGINT, path STRING, uploaded_at TIMESTAMP_NTZ, stored_as STRING"
+FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
+
+def read_landing_folder(spark: SparkSession, folder: str, mentioning: Sequence[int] | None = None) -> DataFrame:
+    """Read the CSV files anywhere below `folder`, once. With `mentioning`, only paths that hold such a number.
+
+    A file's id is made from its path and time. If the upload service keeps a manifest in the folder, that names
+    the uploads instead: their ids, paths and times, and the relative path that each is `stored_as`.
+
+    A large file comes in several rows. Each holds some whole lines as `content`, the number of `lines_before`
+    them, and the file's first lines as `head`.
+    """
+    if not storage.exists(spark, folder):
+        raise FileNotFoundError(f"The input folder {folder} does not exist.")
+    has_manifest, pattern = storage.exists(spark, f"{folder}/{MANIFEST}"), "|".join(map(str, mentioning or ()))
+    is_small = f"_metadata.file_size <= {settings.whole_file_bytes(spark)}"
+
+    def read(source: str, schema: str) -> DataFrame:
+        files = spark.read.load(folder, source, schema, recursiveFileLookup=True, pathGlobFilter="*.csv", lineSep="\n")
+        return files if has_manifest else files.where(f"_metadata.file_path RLIKE '{pattern}'")
+
+    files = read("binaryFile", FILE_SCHEMA)
+    relative_path = f"substr(path, {len(storage.qualified(spark, folder)) + 2})"
+    described = derive(files, uri="_metadata.file_path", stored_as=relative_path, is_small=is_small)
+    described, sizes = storage.observe(described.drop("path", "content"), large_files="count_if(NOT is_small)")
+    listing = storage.checkpoint(described)
+
+    texts = files.where(is_small).selectExpr(
+        "_metadata.file_path AS uri",
+        "string(content) AS content",
+        "CAST(NULL AS ARRAY<STRING>) AS head",
+        "0L AS before",
+    )
+    if sizes.get["large_files"]:
+        texts = texts.unionByName(_in_parts(read("text", "value STRING").where(f"NOT ({is_small})")))
+    if has_manifest:
+        uploads = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/{MANIFEST}").join(listing, "stored_as", "left")
+    else:
+        time = "CAST(modificationTime AS TIMESTAMP_NTZ)"
+        uploads = derive(listing, file_id="xxhash64(stored_as, modificationTime)", path="stored_as", uploaded_at=time)
+    chosen = uploads.where(f"path RLIKE '{pattern}'").join(texts.hint("merge"), "uri", "left")
+    parts = ("make_valid_utf8(content) AS content", "head", "coalesce(before, 0) AS lines_before")
+    return storage.stage(chosen.selectExpr("file_id", "path", "uploaded_at", *parts))
+
+
+def _in_parts(text: DataFrame) -> DataFrame:
+    """Number the lines that many tasks have read from the splits of large files, and gather them chunk by chunk."""
+    part_lines = settings.chunk_rows(text.sparkSession)
+    without_return = r"regexp_replace(value, r'\r\z', '')"
+    head = {f"_head_{n}": Total(f"max(IF(pos = {n}, {without_return}, NULL))") for n in range(HEAD_LINES)}
+
+    def gather(series: Series) -> DataFrame:
+        placed = series.derive(**head).derive(head=f"array({', '.join(head)})", before=f"pos - pos % {part_lines}")
+        content = r"array_join(sort_array(collect_list(struct(pos, value))).value, '\n') || '\n'"
+        return aggregate(placed.table(), ["uri", "head", "before"], content=content)
+
+    lines = text.where(r"value NOT IN ('', '\r')").selectExpr(
+        "_metadata.file_path AS uri",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS line",
+        "value",
+    )
+    return per_series(storage.stage(lines), ["uri"], ["split", "line"], gather)

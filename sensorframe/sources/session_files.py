@@ -66,7 +66,7 @@ def read_samples(checked: DataFrame, uploads: DataFrame, headers: Mapping[str, s
 def rejected(checked: DataFrame, uploads: DataFrame) -> DataFrame:
     """The files that failed the check, with their status and their whole content."""
     faulty = checked.where("status != 'ok'").select("file_id", "path", "status")
-    return uploads.select("file_id", "content").join(faulty.hint("shuffle_hash"), "file_id")
+    return uploads.drop("path", "uploaded_at").join(faulty.hint("shuffle_hash"), "file_id")
 
 
 def quarantine(checked: DataFrame, uploads: DataFrame, folder: str) -> int:

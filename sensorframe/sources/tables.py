@@ -47,3 +47,8 @@ def column_names(name: str) -> list[str]:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table at `<data_dir>/<name>.parquet`, which may be a file or a folder."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table with the columns and types that its files really have, for operators that check them."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -61,7 +61,7 @@ def baseline_dataset(features: DataFrame, scales: Lookup | None = None) -> DataF
     """
     drives = usable_rows(features)
     sequences = per_series(drives, DRIVE, ["sample_id"], lambda series: _labelled_steps(series, INPUTS.values()))
-    scaled = (scales or baseline_scales(features)).attach(sequences)
+    scaled = (scales or baseline_scales(features)).attach(sequences, census=drives)
     inputs = (f"({name} - {name}_mean) / {name}_std AS {z_name}" for z_name, name in INPUTS.items())
     return scaled.selectExpr(*STEP, *inputs, "slider", "stressed")
 

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from sensorframe import settings
 from sensorframe.jobs import exports, offline
 from sensorframe.plans import files
 from sensorframe.sources.csv_tables import import_csv
@@ -69,6 +70,24 @@ def test_preprocessing_a_folder_and_then_one_subject_again(spark, tmp_path):
     assert file_names(output / "processed/subject_id=1") == untouched
 
 
+def test_large_files_give_the_same_rows_when_read_in_splits(spark, session_with, tmp_path):
+    sound, spoiled = session_file(150, 3, 1), session_file(150, 3, 1) + "9,lead off,1,1,3,1,1\n"
+    texts = [sound, "\n\r\n" + sound.removeprefix("preamble\n").replace("\n", "\r\n\r\n"), spoiled, PATCHY_FILE]
+    for subject, text in enumerate([*texts, "\n" * 2000, "no header\n" * 200]):
+        put(tmp_path / "in 100%", session_path(3, subject, root="a b+c/"), text)
+    limits = {settings.WHOLE_FILE_BYTES: 1000, settings.CHUNK_ROWS: 40, "spark.sql.files.maxPartitionBytes": 1500}
+
+    whole, split = (
+        offline.ingest(session, Study.from_document(session, STUDY), f"{tmp_path}/in 100%", f"{tmp_path}/{name}")
+        for name, session in (("whole", spark), ("split", session_with(limits)))
+    )
+    assert whole.count() == 304
+    assert_same_rows(split.toArrow(), whole.toArrow())
+    rejected = pd.read_parquet(tmp_path / "split/quarantine").sort_values("lines_before").groupby(["path", "status"])
+    assert [status for _, status in rejected.groups] == ["bad_cell", "no_header", "no_header"]
+    assert rejected.content.sum().iloc[0] == spoiled and rejected.size().iloc[0] == 4
+
+
 @pytest.mark.parametrize("job", [offline.ingest, offline.preprocess])
 def test_a_missing_input_folder_is_an_error(spark, tmp_path, job):
     with pytest.raises(FileNotFoundError, match="nowhere"):

@@ -88,7 +88,7 @@ def test_no_window_of_a_long_series_exceeds_a_chunk_and_its_margins(session_with
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(session_with, how):
     session = session_with(
-        {settings.CHUNK_ROWS: 10, settings.BROADCAST_ROWS: 2, "spark.sql.adaptive.coalescePartitions.enabled": False}
+        {settings.CHUNK_ROWS: 10, settings.BROADCAST_BYTES: 99, "spark.sql.adaptive.coalescePartitions.enabled": False}
     )
     rows = session.range(900).selectExpr("id", "CASE WHEN id < 800 THEN 0 WHEN id < 890 THEN id DIV 20 END AS key")
     facts = session.sql("VALUES (0L, 'a'), (40L, 'b'), (40L, 'c'), (7L, 'd') AS facts(key, fact)")

@@ -9,6 +9,7 @@ import pytest
 
 from sensorframe.operators import features
 from sensorframe.plans import signals
+from sensorframe.sources.tables import column_names
 from tests.awkward_tables import conductance, heartbeat
 from tests.compare import BOTH, assert_same_rows
 
@@ -131,6 +132,26 @@ def test_heart_marks_come_in_order(outcome):
     assert complete_beats >= 0.9 * beats
 
 
+@pytest.mark.queries(of=[signals.session_features], on=BOTH)
+def test_sample_quality_is_that_of_the_latest_whole_beat(outcome):
+    for _, rows in sessions_with(outcome, "ecg", ["ecg_quality"]):
+        peaks = [peak for peak in np.flatnonzero(rows.ecg_r_peaks) if 20 <= peak < len(rows) - 40]
+        if len(peaks) > 2:
+            beats = np.array([rows.ecg_clean[peak - 20 : peak + 41 : 2] for peak in peaks])
+            likeness = pd.Series([np.corrcoef(beat, beats.mean(axis=0))[0, 1] for beat in beats], peaks)
+            expected = ((likeness - likeness.min()) / np.ptp(likeness)).reindex(rows.index).ffill().bfill()
+            np.testing.assert_allclose(rows.ecg_quality, expected, atol=1e-7)
+
+
+@pytest.mark.queries(of=[signals.recordings_to_feature_samples], on=["sample"])
+def test_feature_samples_are_the_cleaned_rows_with_rising_ids(outcome):
+    samples, cleaned = outcome.frame("sample_id"), outcome.stated_frame("clean_sessions", *ROW)
+    assert outcome.table.column_names == column_names("feature_samples")
+    expected = cleaned.assign(sample_id=cleaned.index, time_s=cleaned.tick / 100)
+    pd.testing.assert_frame_equal(samples.iloc[:, :7], expected[samples.columns[:7]])
+    assert samples.ecg_rate.between(50, 130).mean() > 0.8
+
+
 @pytest.mark.queries(of=[signals.session_features], on=BOTH)
 def test_skin_responses_agree_with_their_marks(outcome):
     columns = [name for name in outcome.table.column_names if name.startswith("eda_")]
