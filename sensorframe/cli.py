@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from sensorframe.jobs import experiments, exports, offline
 from sensorframe.operators import features
-from sensorframe.plans.catalog import all_queries
+from sensorframe.plans.catalog import all_queries, run_query
 from sensorframe.session import cluster_session, local_session
 from sensorframe.sources.sinks import publish, write_table
 from sensorframe.sources.study import Study
@@ -31,9 +31,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    query = all_queries()[options.name]
-    writes = {"output_dir": options.output} if "output_dir" in inspect.signature(query).parameters else {}
-    write_table(query(spark, options.data, **writes), f"{options.output}/results/{options.name}")
+    rows = run_query(all_queries()[options.name], spark, options.data, options.output)
+    write_table(rows, f"{options.output}/results/{options.name}")
 
 
 def _preprocess(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -10,6 +10,7 @@ from sensorframe.operators.skew import lookup
 from sensorframe.sources.sinks import read_csv, report, write_csv
 from sensorframe.sources.study import Study
 
+TARGET = ("subject", "name")
 SUBJECT_FOLDER = "'SUBJ_' || subject_id"
 # The names under which the families are exported.
 FAMILY_GROUPS = {"baseline": "SCEN_00_MODE_FreeDriving", "6": "SCEN_06_AI", "X": "SCEN_X"}
@@ -57,5 +58,5 @@ def _export(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows that have a target `name`, in recording order, and set the others aside."""
     report(rows.where("name IS NULL").drop("name"), f"{path}_set_aside", "samples belong to no export target")
     placed = derive(rows.where("name IS NOT NULL"), subject=SUBJECT_FOLDER)
-    write_csv(placed, path, by=["subject", "name"], order=["session_id", "sample_id"])
-    return derive(read_csv(rows.sparkSession, path, placed.schema), target="subject || '/' || name")
+    write_csv(placed, path, TARGET, order=["session_id", "sample_id"])
+    return derive(read_csv(rows.sparkSession, path, placed.schema, TARGET), target="subject || '/' || name")

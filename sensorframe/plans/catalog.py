@@ -3,7 +3,7 @@
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sensorframe.plans import analysis, files, first_study, live, recordings, signals, training, trials
 
@@ -18,3 +18,9 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
         for name, member in vars(area).items()
         if inspect.isfunction(member) and member.__module__ == area.__name__ and not name.startswith("_")
     }
+
+
+def run_query(query: Callable[..., DataFrame], spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Run any query; if it writes files, they go to `output_dir`."""
+    writes = "output_dir" in inspect.signature(query).parameters
+    return query(spark, data_dir, output_dir) if writes else query(spark, data_dir)

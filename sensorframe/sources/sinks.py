@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from sensorframe.storage import observe
 
@@ -46,9 +46,10 @@ def write_csv(rows: DataFrame, path: str, by: Sequence[str] = (), order: Sequenc
     replacing(rows, by, order).options(sep=sep, **CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, by: Sequence[str] = (), sep: str = ",") -> DataFrame:
     """Read what `write_csv` wrote. Naming a null marker that never occurs keeps quoted empty text from being null."""
-    return spark.read.schema(schema).options(sep=sep, nullValue="\0", **CSV_OPTIONS).csv(path)
+    has_text = any(isinstance(field.dataType, StringType) and field.name not in by for field in schema)
+    return spark.read.schema(schema).options(sep=sep, nullValue="\0", multiLine=has_text, **CSV_OPTIONS).csv(path)
 
 
 def report(rows: DataFrame, path: str, finding: str) -> int:

@@ -57,6 +57,7 @@ def follow_sessions(samples: DataFrame, advance: Advance, output_schema: str, me
     """Hand each session's new records to `advance` in arrival order, and keep its memory between batches.
 
     Ids rise within a session, so its highest one is all that is needed to recognise a redelivery, however late.
+    A task holds one session's share of one batch, so bound the batches at the source, as `replay.in_order` does.
     """
 
     def on_batch(key: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

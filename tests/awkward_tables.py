@@ -93,7 +93,7 @@ def _scenarios(random) -> list[dict]:
 
 def _event_schedule(random) -> list[dict]:
     entries = [("1", "cut_in", 2.5, 4.0), ("1", "brake", 1.0, 6.0), ("1", "merge", 6.0, 7.0), ("1", "never", 9.0, 8.0)]
-    entries += [("1", "cut_in", 500.0, 600.0), ("6", 'a "b", c', 0.5, 1.0), ("6", "", 2.0, 3.0)]
+    entries += [("1", "cut_in", 500.0, 600.0), ("6", 'a "b",\nc', 0.5, 1.0), ("6", "", 2.0, 3.0)]
     entries += [("x", "other", 0.0, 9.0)]
     columns = ("family", "event", "lo_s", "hi_s")
     return [{"entry_no": n, **dict(zip(columns, entry, strict=True))} for n, entry in enumerate(entries, start=1)]

@@ -8,6 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.dataset as ds
 
 from sensorframe.plans.portable_sql import portable_sql
 from sensorframe.sources.tables import SCHEMAS
@@ -17,11 +18,20 @@ BOTH = ["awkward", "sample"]
 
 @dataclass(frozen=True)
 class Outcome:
-    """A query's result and the tables that it came from."""
+    """A query's result, the tables that it came from and the folder that it wrote to."""
 
     name: str
     table: pa.Table
     data_dir: str
+    output: Path
+
+    def written(self, name: str) -> pd.DataFrame:
+        """A table that the query wrote."""
+        return ds.dataset(self.output / name, partitioning="hive").to_table().to_pandas()
+
+    def lines(self, pattern: str) -> list[str]:
+        """The lines of the text files that the query wrote."""
+        return [line for file in self.output.glob(pattern) for line in file.read_text(encoding="utf-8").splitlines()]
 
     def frame(self, *order: str) -> pd.DataFrame:
         """The result in the given order."""

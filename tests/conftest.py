@@ -9,11 +9,11 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from sensorframe import settings
+from sensorframe.plans.catalog import run_query
 from sensorframe.session import local_session
 from tests import awkward_tables
 from tests.compare import Outcome
@@ -70,12 +70,17 @@ def folders(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory, pytes
 
 
 @pytest.fixture(scope="session", autouse=True)
-def results(request: pytest.FixtureRequest, session_with: Callable, folders: dict[str, str]) -> Iterator[dict]:
+def outcomes(
+    request: pytest.FixtureRequest, session_with: Callable, folders: dict, tmp_path_factory: pytest.TempPathFactory
+) -> Iterator[dict]:
     """Starts every query that the selected tests ask for. Small jobs mostly wait, so several run at once."""
     sessions = {"sample": session_with({}), "awkward": session_with(AWKWARD_SETTINGS)}
+    outputs = tmp_path_factory.mktemp("outputs")
 
-    def run(query: Callable, tables: str) -> pa.Table:
-        return query(sessions[tables], folders[tables]).toArrow()
+    def run(query: Callable, tables: str) -> Outcome:
+        output = outputs / tables / query.__name__
+        rows = run_query(query, sessions[tables], folders[tables], str(output))
+        return Outcome(query.__name__, rows.toArrow(), folders[tables], output)
 
     cases = (item.callspec.params["outcome"] for item in request.session.items if item.get_closest_marker("queries"))
     with ThreadPoolExecutor(max_workers=5) as pool:
@@ -84,6 +89,5 @@ def results(request: pytest.FixtureRequest, session_with: Callable, folders: dic
 
 
 @pytest.fixture
-def outcome(request: pytest.FixtureRequest, results: dict, folders: dict[str, str]) -> Outcome:
-    query, tables = request.param
-    return Outcome(query.__name__, results[request.param].result(), folders[tables])
+def outcome(request: pytest.FixtureRequest, outcomes: dict) -> Outcome:
+    return outcomes[request.param].result()

@@ -1,7 +1,5 @@
 """Model selection and retraining: what they learn, what they store, and that a rerun changes nothing."""
 
-import json
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -150,14 +148,6 @@ def test_sums_of_many_packs_are_reduced_level_by_level(session_with, folders, da
     np.testing.assert_allclose(sums.gram, (states.T @ states)[sums.unit_i, sums.unit_j], atol=1e-9)
 
 
-def test_evaluation_writes_json_and_reports_untested_models(spark, folders, tmp_path):
-    results = training.evaluate_stored_models(spark, folders["awkward"], str(tmp_path)).toPandas().set_index("model_id")
-    (document,) = (tmp_path / "test_results/subject_id=1/task=regression").glob("*.json")
-    assert json.loads(document.read_text()) == {"model_id": [3], "acc": [results.accuracy[3]], "f1": [results.f1[3]]}
-    untested = pd.read_parquet(tmp_path / "untested_models").groupby("reason").model_id.agg(set)
-    assert untested.to_dict() == {"broken": {4, 5}, "no_test_data": {6, 7, 8, 9}}
-
-
 @pytest.mark.queries(of=[first_study.held_out_participant_steps], on=["sample"])
 def test_no_participant_is_in_two_splits(outcome):
     answered = outcome.stated_frame("questionnaire_scores").dropna().prob_id

@@ -123,7 +123,7 @@ def test_export_is_an_exact_round_trip_in_recording_order(spark, folders, tmp_pa
 
     everything = read_back.select(samples.columns).union(set_aside.select(samples.columns))
     assert_same_rows(everything.toArrow(), samples.toArrow())
-    assert {None, "", 'a "b", c'} <= set(read_back.toPandas().stress_event)
+    assert {None, "", 'a "b",\nc'} <= set(read_back.toPandas().stress_event)
     assert set(set_aside.toPandas().session_id) == {9, 10}
     for file in (tmp_path / "labelled_csv").rglob("*.csv"):
         assert pd.read_csv(file).set_index(["session_id", "sample_id"]).index.is_monotonic_increasing

@@ -97,19 +97,3 @@ def test_classifier_without_train_or_eval_rows(spark):
     assert model.predict(rows).where("predicted != target").isEmpty()
     assert classifier.LinearModel(**model.to_table(spark).first().asDict()) == model
     assert classifier.fit(rows.limit(0), ["x"]) == classifier.LinearModel(0.0, {"x": 0.0}, 1.0)
-
-
-def test_reports_are_written_as_text(spark, folders, tmp_path):
-    def lines(pattern):
-        return [line for file in tmp_path.glob(pattern) for line in file.read_text().splitlines()]
-
-    table = analysis.subject_stats_report(spark, folders["awkward"], str(tmp_path)).toPandas().set_index("subject_id")
-    exported = pd.concat(pd.read_csv(file, index_col=0) for file in tmp_path.glob("subject_stats_csv/*.csv"))
-    pd.testing.assert_frame_equal(exported.sort_index(), table.sort_index(), check_dtype=False)
-    (row,) = (line for line in lines("subject_stats_latex/*.txt") if line.startswith("1 & "))
-    assert row.startswith(f"1 & {table.scenario_3_mean[1]:.3f} & ") and row.endswith(r" \\") and row.count("&") == 41
-
-    summary = trials.trial_summary_report(spark, folders["awkward"], str(tmp_path))
-    cells = dict(summary.where("subject_id = 1 AND task = 'regression'").select("metric", "cell").collect())
-    order = [f"{split}_{kind}" for kind in ("accuracy", "score") for split in ("train", "eval", "test")]
-    assert lines("trial_summary/subject_id=1/task=regression/*.txt") == [" & ".join(cells[name] for name in order)]
