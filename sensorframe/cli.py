@@ -1,59 +1,121 @@
-"""Run the sensor-session jobs and queries from the command line."""
+"""Run the sensor-session jobs from the command line."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
-
-from pyspark.sql import SparkSession
-
-from sensorframe.jobs import experiments, exports, offline
-from sensorframe.operators import features
-from sensorframe.plans.catalog import all_queries, run_query
-from sensorframe.session import cluster_session, local_session
-from sensorframe.sources.sinks import publish, write_table
-from sensorframe.sources.study import Study
-from sensorframe.sources.tables import SCHEMAS
-from sensorframe.streaming.buffers import BUFFER_ROWS, LiveBuffers
-from sensorframe.streaming.replay import catch_up
-from sensorframe.training import search
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sensorframe.plans import (
+    analysis,
+    model_search,
+    recordings,
+    saved_models,
+    sequences,
+    signals,
+    traces,
+    trials,
+    wearables,
+)
+from sensorframe.sources import csv_exchange, offline, session_files
+from sensorframe.streaming import live_signals, live_stress, live_tables
+from sensorframe.study import FEATURE_SAMPLES, LIVE_RECORDS, SENSOR_SAMPLES
+
+JOB_MODULES = [
+    *(session_files, offline, csv_exchange),
+    *(recordings, signals, analysis, sequences, saved_models, model_search, trials, wearables, traces),
+    *(live_signals, live_stress, live_tables),
+]
+# The jobs that run on a folder of study tables, by name.
+QUERIES: dict[str, Callable[..., DataFrame]] = {
+    name: member
+    for module in JOB_MODULES
+    for name, member in vars(module).items()
+    if inspect.isfunction(member) and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+}
+
+# Settings that suit sensor sessions. The jobs give the same results without them.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # An ordinary session fits in the window buffer, so windows do not go through the spill sorter.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
+    # The feature job alone generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# On a cluster, streaming state is kept on the executors' disks instead of in their heaps.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# On one machine, input splits and memory pages are sized for small data.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "12g",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
+    "spark.buffer.pageSize": "4m",
+}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the command that the arguments name, in the given session or a new one."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name}: {inspect.getdoc(query)}")
+        for name, query in QUERIES.items():
+            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    options.run(spark or (local_session(options.local) if options.local else cluster_session()), options)
+    if spark is None:
+        builder = SparkSession.builder.appName("sensorframe").config(map=SESSION_SETTINGS)
+        if options.local:
+            builder = builder.master(f"local[{options.local}]").config("spark.sql.shuffle.partitions", options.local)
+        spark = builder.config(map=LOCAL_SETTINGS if options.local else CLUSTER_SETTINGS).getOrCreate()
+    options.run(spark, options)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    rows = run_query(all_queries()[options.name], spark, options.data, options.output)
-    write_table(rows, f"{options.output}/results/{options.name}")
+    query = QUERIES[options.name]
+    writes_files = "output_dir" in inspect.signature(query).parameters
+    rows = query(spark, options.data, options.output) if writes_files else query(spark, options.data)
+    rows.write.mode("overwrite").parquet(f"{options.output}/results/{options.name}")
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    session_files.ingest(spark, session_files.parse_study(spark, options.study), options.input, options.output)
 
 
 def _preprocess(spark: SparkSession, options: argparse.Namespace) -> None:
-    study = Study.from_json(spark, options.study)
+    study = session_files.parse_study(spark, options.study)
     processed = offline.preprocess(spark, study, options.input, options.output, options.subjects)
-    if options.feature_samples or options.csv:
-        samples = features.to_feature_samples(processed.withColumnRenamed("file_id", "session_id"))
-        samples = publish(samples, f"{options.output}/feature_samples.parquet")
-        if options.csv == "family":
-            exports.export_by_family(samples, study.scenarios, options.output)
-        elif options.csv == "scenario":
-            exports.export_by_scenario(samples, options.output)
+    if not (options.feature_samples or options.csv):
+        return
+
+    path = f"{options.output}/feature_samples.parquet"
+    signals.number_samples(processed.withColumnRenamed("file_id", "session_id")).write.mode("overwrite").parquet(path)
+    samples = spark.read.parquet(path)
+    if options.csv == "family":
+        named = csv_exchange.with_family_target(samples, study.scenarios)
+        csv_exchange.export_targets(named, f"{options.output}/family_csv")
+    elif options.csv == "scenario":
+        csv_exchange.export_targets(csv_exchange.with_scenario_target(samples), f"{options.output}/scenario_csv")
 
 
 def _live(spark: SparkSession, options: argparse.Namespace) -> None:
-    baselines = spark.read.schema(SCHEMAS["sensor_samples"]).parquet(options.baselines)
-    source = spark.readStream.schema(SCHEMAS["live_records"]).option("maxBytesPerTrigger", options.batch_bytes)
-    job = LiveBuffers(options.output, baselines, options.buffer_rows)
-    writers = job.feature_writers(source.load(options.records, options.format))
+    baselines = spark.read.schema(SENSOR_SAMPLES).parquet(options.baselines)
+    source = spark.readStream.schema(LIVE_RECORDS).option("maxBytesPerTrigger", options.batch_bytes)
+    stream = source.load(options.records, options.format)
+
+    writers = live_signals.live_feature_writers(stream, baselines, options.output, options.buffer_rows)
     if options.once:
-        catch_up(writers)
+        for query in [writer.trigger(availableNow=True).start() for writer in writers]:
+            query.awaitTermination()
     else:
         for writer in writers:
             writer.start()
@@ -61,52 +123,62 @@ def _live(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
-    experiments.run_experiment(
-        spark.read.schema(SCHEMAS["feature_samples"]).parquet(options.features),
+    model_search.run_experiment(
+        spark.read.schema(FEATURE_SAMPLES).parquet(options.features),
         options.output,
         options.subjects,
-        **{name: getattr(options, name) for name in ("method", "task", "phases", "trials", "repeats", "scaling")},
+        options.method,
+        options.task,
+        options.phases,
+        options.trials,
+        options.repeats,
+        options.scaling,
     )
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sensorframe", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="describe the ready-made queries")
-
-    def command(name: str, run, summary: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=summary, description=summary)
-        subparser.set_defaults(run=run)
-        subparser.add_argument("--output", required=True, help="folder for everything that the job writes")
-        subparser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
-        return subparser
-
-    query = command("query", _query, "run a ready-made query and store its rows in <output>/results/<name>")
-    query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
+    commands.add_parser("list", help="describe the jobs that run on a folder of study tables")
+
+    job = argparse.ArgumentParser(add_help=False)
+    job.add_argument("--output", required=True, help="folder for everything that the job writes")
+    job.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    file_job = argparse.ArgumentParser(add_help=False, parents=[job])
+    file_job.add_argument("--study", required=True, help="JSON file with the scenarios and their events")
+    file_job.add_argument("--input", required=True, help="folder tree that holds the session files")
+
+    query = commands.add_parser("query", parents=[job], help="run a listed job and store its rows in results/<name>")
+    query.set_defaults(run=_query)
+    query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("--data", required=True, help="folder that holds the study tables")
 
-    preprocess = command("preprocess", _preprocess, "turn session files into labelled rows and features")
-    preprocess.add_argument("--study", required=True, help="JSON file with the scenarios and their events")
-    preprocess.add_argument("--input", required=True, help="folder tree that holds the session files")
+    ingest = commands.add_parser("ingest", parents=[file_job], help="load session files into one table of samples")
+    ingest.set_defaults(run=_ingest)
+
+    preprocess = commands.add_parser("preprocess", parents=[file_job], help="turn session files into features")
+    preprocess.set_defaults(run=_preprocess)
     preprocess.add_argument("--subjects", type=int, nargs="+", help="process only these subjects")
     preprocess.add_argument("--feature-samples", action="store_true", help="also write the table for train and query")
     preprocess.add_argument("--csv", choices=["family", "scenario"], help="also export that table, grouped this way")
 
-    live = command("live", _live, "emit cleaned skin conductance and heart rate as messages arrive")
+    live = commands.add_parser("live", parents=[job], help="emit conductance and heart rate as messages arrive")
+    live.set_defaults(run=_live)
     live.add_argument("--records", required=True, help="folder into which files of live records arrive")
     live.add_argument("--format", default="parquet", choices=["parquet", "json"], help="format of those files")
     live.add_argument("--baselines", required=True, help="table of raw samples with the baseline recordings")
-    live.add_argument("--buffer-rows", type=int, default=BUFFER_ROWS, help="rows kept per session")
+    live.add_argument("--buffer-rows", type=int, default=live_signals.BUFFER_ROWS, help="rows kept per session")
     live.add_argument("--batch-bytes", type=int, default=2**26, help="most input that one batch takes")
     live.add_argument("--once", action="store_true", help="stop when everything that has arrived is handled")
 
-    train = command("train", _train, "select, retrain and test reservoir models")
+    train = commands.add_parser("train", parents=[job], help="select, retrain and test reservoir models")
+    train.set_defaults(run=_train)
     train.add_argument("--features", required=True, help="table of processed samples")
     train.add_argument("--subjects", type=int, nargs="+", help="train only for these subjects")
-    train.add_argument("--method", default="ridge", choices=search.METHODS)
-    train.add_argument("--task", default="regression", choices=search.TASKS)
-    train.add_argument("--phases", default=experiments.PHASES, choices=experiments.PHASES, nargs="+")
-    train.add_argument("--scaling", default="baseline", choices=experiments.SCALINGS)
-    train.add_argument("--trials", type=int, default=experiments.SELECTION_TRIALS, help="configurations per subject")
-    train.add_argument("--repeats", type=int, default=experiments.RETRAINING_REPEATS, help="retrainings of the best")
+    train.add_argument("--method", default="ridge", choices=model_search.METHODS)
+    train.add_argument("--task", default="regression", choices=model_search.TASKS)
+    train.add_argument("--phases", default=model_search.PHASES, choices=model_search.PHASES, nargs="+")
+    train.add_argument("--scaling", default="baseline", choices=model_search.SCALINGS)
+    train.add_argument("--trials", type=int, default=model_search.SELECTION_TRIALS, help="configurations per subject")
+    train.add_argument("--repeats", type=int, default=model_search.RETRAINING_REPEATS, help="retrainings of the best")
     return parser

@@ -1 +1 @@
-"""Column formulas, written as Spark SQL text so that they compose and stay in the JVM."""
+"""Column expressions that give the same meaning to times, codes and missing values in every job."""

@@ -1 +1 @@
-"""DataFrame operators: each takes DataFrames, returns DataFrames and writes no output."""
+"""Distributed algorithms that several jobs share: long ordered series, skewed keys and reservoir models."""

@@ -1,300 +1,246 @@
-"""Window calculations over ordered groups of any length.
+"""Window calculations over ordered series of any length.
 
-A Spark window hands each group to one task, which fails once a single recording is a third of the table.
-`per_series` therefore runs a calculation on two layouts and unites the results:
+A Spark window hands a whole partition to one task, which fails once a single recording is a third of the table.
+`split_series` therefore cuts the long series into chunks, and jobs put the chunk into their windows:
 
-* `Series`: groups that fit in a chunk. One shuffle, one sort and plain windows.
-* `ChunkedSeries`: longer groups, numbered by a range sort and cut into chunks. Short look-arounds read a
-  margin copied from the neighbouring chunks, and unlimited ones read a one-row summary of each other chunk.
+    rows = split_series(samples, ["session_id"], ["sample_id"], before=1)
+    in_order = Window.partitionBy("session_id", "chunk").orderBy("sample_id")
+    rows.withColumn("change", F.col("gsr") - F.lag("gsr").over(in_order)).where(F.col("own"))
 
-A calculation is written once, against `Series`, and gives the same rows on both.
+A window that looks a fixed number of rows around reads a margin copied from the neighbouring chunks. What may lie
+any distance away comes from `with_neighbours`, `with_running` and `with_totals`, which pass one summary row per
+chunk along the series. As long as no series is long, all of this comes down to one shuffle and plain windows.
 """
 
-from __future__ import annotations
-
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sensorframe import settings
-from sensorframe.functions.arrow import arrow_schema
-from sensorframe.functions.frames import aggregate, derive
-from sensorframe.functions.numbers import first_known, last_known
-from sensorframe.operators import skew
-from sensorframe.storage import observe, stage
+from sensorframe.functions.columns import first_known, last_known
+from sensorframe.operators.skew import CHUNK_ROWS, DEFAULT_CHUNK_ROWS, explode_range, skew_join
+from sensorframe.storage import enable_checkpoints, scratch_folder
 
-ALL_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+MOST_UNCUT_ROWS = 2**20
 # Chunks are cut well below the size limit, so that even a series just above it spreads evenly over the tasks.
-CUTS_PER_LIMIT = 4
-
-
-@dataclass(frozen=True)
-class Carry:
-    """A value drawn from all earlier or all later rows of the series, the row itself excluded.
-
-    `call` and `frame` compute it within a window. `chunk_summary` is what one chunk passes on to the others, and
-    `merge` combines the result from the row's own chunk with the one from the other chunks.
-    """
-
-    value: str
-    call: str
-    frame: str
-    chunk_summary: str
-    merge: str
-
-    def over(self, window: str, value: str) -> str:
-        """The window formula that carries `value` along `window`."""
-        return f"{self.call.format(value)} OVER ({window} {self.frame})"
+CHUNKS_PER_LIMIT = 4
+# Tables with one narrow row per long series or per chunk are broadcast up to this many rows, and shuffled beyond.
+MOST_BROADCAST_ROWS = 500_000
 
 
-@dataclass(frozen=True)
-class Total:
-    """One aggregate function over the whole series, repeated on each of its rows."""
-
-    call: str
-
-
-# Columns that do not depend on each other and are computed in one pass over the rows.
-Step = dict[str, str | Carry | Total]
-
-
-def previous(value: str) -> Carry:
-    """The nearest earlier value that is not null."""
-    return Carry(value, "last({}, true)", ALL_EARLIER, last_known("{0}", "pos"), "coalesce({0}, {1})")
+def split_series(
+    rows: DataFrame, keys: list[str], order: list[str], before: int = 0, after: int = 0, size: Column | None = None
+) -> DataFrame:
+    """Number the rows of each series and cut the long series into chunks.
 
+    Adds `pos`, counted from 0, the series' `length`, and the `chunk`, which is 0 in a series that stays whole. A
+    chunk also gets copies of the `before` rows ahead of it and the `after` rows behind it; `own` is false on those.
 
-def following(value: str) -> Carry:
-    """The nearest later value that is not null. Unlike a frame that is open at the end, this takes linear time."""
-    return Carry(value, "lead({}) IGNORE NULLS", "", first_known("{0}", "pos"), "coalesce({0}, {1})")
+    A series is long if it exceeds half of a task's even share of the rows, within fixed bounds, or else the
+    setting `spark.sensorframe.chunkRows`. `size` is the aggregate that predicts its rows if it is going to grow.
+    Measuring costs one pass over the keys, so checkpoint `rows` first if they are costly. Keys must not be null,
+    and `order` must tell the rows of a series apart.
+    """
+    spark = rows.sparkSession
+    sizes = rows.groupBy(*keys).agg((F.count("*") if size is None else size).cast("double").alias("size"))
+    total, longest = sizes.agg(F.sum("size"), F.max("size")).first()
+    half_share = (total or 0) / int(spark.conf.get("spark.sql.shuffle.partitions")) / 2
+    limit = int(spark.conf.get(CHUNK_ROWS, None) or min(max(half_share, DEFAULT_CHUNK_ROWS), MOST_UNCUT_ROWS))
+    if (longest or 0) <= limit:
+        return _number(rows, None, keys, order)
+
+    enable_checkpoints(spark)
+    long_keys = sizes.where(F.col("size") > limit).select(*keys).checkpoint()
+    if long_keys.count() <= MOST_BROADCAST_ROWS:
+        long_keys = F.broadcast(long_keys)
+    chunks = _cut(rows.join(long_keys, keys, "left_semi"), keys, order, max(limit // CHUNKS_PER_LIMIT, 2))
+    return _number(rows.join(long_keys, keys, "left_anti"), _with_margins(chunks, before, after), keys, order)
+
+
+def expand_series(rows: DataFrame, keys: list[str], order: list[str], first: Column, last: Column) -> DataFrame:
+    """Repeat each row of split series for every `slot` from `first` to `last`, and number them by slot and `order`.
+
+    Whole series grow where they are. The long ones are spread over all tasks and cut anew.
+    """
+    layout, numbering, order = rows.schema["chunk"].metadata, ["pos", "length", "chunk", "own"], ["slot", *order]
+    whole = rows.where(F.col("chunk") == 0).withColumn("slot", F.explode(F.sequence(first, last))).drop(*numbering)
+    if not layout["chunks"]:
+        return _number(whole, None, keys, order)
+    grown = explode_range(rows.where(F.col("chunk") > 0), "slot", first, last).drop(*numbering)
+    return _number(whole, _cut(grown, keys, order, layout["chunk_length"]), keys, order)
 
 
-def sum_before(value: str) -> Carry:
-    """The sum of the earlier values; null if there are none."""
-    return Carry(value, "sum({})", ALL_EARLIER, "sum({})", "coalesce({0} + {1}, {0}, {1})")
+def with_neighbours(
+    rows: DataFrame, keys: list[str], previous: Mapping[str, Column], following: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Add the nearest non-null values on earlier rows (`previous`) and on later rows (`following`) of the series.
 
+    `rows` are split series without their margins.
+    """
+    following = following or {}
+    in_order = Window.partitionBy(*keys, "chunk").orderBy("pos")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumns({**previous, **following})
+    nearest = {name: F.last(name, ignorenulls=True).over(earlier) for name in previous}
+    # Python's `lead` has no option to skip nulls, and `first` over a frame with an open end takes quadratic time.
+    nearest |= {name: F.expr(f"lead({name}) IGNORE NULLS").over(in_order) for name in following}
+    if not rows.schema["chunk"].metadata["chunks"]:
+        return rows.withColumns(nearest)
+
+    edges = [last_known(name, "pos").alias(name) for name in previous]
+    edges += [first_known(name, "pos").alias(name) for name in following]
+    passed_on = with_neighbours(
+        _summarise_chunks(rows, keys, edges),
+        keys,
+        {name: F.col(name) for name in previous},
+        {name: F.col(name) for name in following},
+    )
+    merged = {name: F.coalesce(near, F.col("_other_chunks")[name]) for name, near in nearest.items()}
+    return _hand_to_chunks(rows, keys, passed_on, list(nearest)).withColumns(merged).drop("_other_chunks")
+
+
+def with_running(
+    rows: DataFrame, keys: list[str], name: str, aggregate: Callable[[Column], Column], value: Column
+) -> DataFrame:
+    """Add the `F.sum`, `F.min` or `F.max` of `value` over all earlier rows of the series; null if there are none.
 
-def min_before(value: str) -> Carry:
-    """The lowest earlier value."""
-    return Carry(value, "min({})", ALL_EARLIER, "min({})", "least({0}, {1})")
+    `rows` are split series without their margins.
+    """
+    earlier = Window.partitionBy(*keys, "chunk").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    near, far = aggregate(value).over(earlier), F.col("_other_chunks")[name]
+    if not rows.schema["chunk"].metadata["chunks"]:
+        return rows.withColumn(name, near)
+
+    summaries = _summarise_chunks(rows, keys, [aggregate(value).alias(name)])
+    passed_on = with_running(summaries, keys, name, aggregate, F.col(name))
+    if aggregate is F.sum:
+        merged = F.coalesce(near + far, near, far)
+    else:
+        merged = {F.min: F.least, F.max: F.greatest}[aggregate](near, far)
+    return _hand_to_chunks(rows, keys, passed_on, [name]).withColumn(name, merged).drop("_other_chunks")
+
+
+def with_totals(rows: DataFrame, keys: list[str], totals: Mapping[str, Column]) -> DataFrame:
+    """Add aggregates of the whole series to each of its rows, which are split series without their margins."""
+    in_order = Window.partitionBy(*keys, "chunk").orderBy("pos")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    if not rows.schema["chunk"].metadata["chunks"]:
+        return rows.withColumns({name: total.over(whole) for name, total in totals.items()})
+
+    is_cut, packed = F.col("chunk") > 0, F.struct(*(total.alias(name) for name, total in totals.items()))
+    of_long_series = rows.where(is_cut).groupBy(*keys).agg(packed.alias("_totals"))
+    merged = {
+        name: F.when(is_cut, F.col("_totals")[name]).otherwise(total.over(whole)) for name, total in totals.items()
+    }
+    return skew_join(rows, of_long_series, keys, "left").withColumns(merged).drop("_totals")
+
+
+def apply_to_chunks(
+    rows: DataFrame, keys: list[str], calculate: Callable[[pa.Table], Mapping[str, Any]], added: str, reach: int
+) -> DataFrame:
+    """Add the columns of the schema `added`, which `calculate` makes of each ordered chunk. NaN becomes null.
 
+    This is for sliding filters, which numpy computes in one sweep where Spark sums every frame anew. A result
+    may depend on the rows up to `reach` away. `rows` are split series without their margins.
+    """
+    spark, layout, fields = rows.sparkSession, rows.schema["chunk"].metadata, StructType.fromDDL(added)
+    arrow_fields = to_arrow_schema(fields)
 
-def max_before(value: str) -> Carry:
-    """The highest earlier value."""
-    return Carry(value, "max({})", ALL_EARLIER, "max({})", "greatest({0}, {1})")
+    def extend(chunk: pa.Table) -> pa.Table:
+        chunk = chunk.sort_by("pos")
+        columns = calculate(chunk)
+        for field in arrow_fields:
+            chunk = chunk.append_column(field, pa.array(columns[field.name], field.type, from_pandas=True))
+        return chunk
 
+    whole = rows.where(F.col("chunk") == 0).drop("chunk", "own")
+    whole = whole.groupBy(*keys).applyInArrow(extend, StructType([*whole.schema, *fields]))
+    whole = whole.withColumn("chunk", F.lit(0).cast("long")).withMetadata("chunk", layout)
+    if not layout["chunks"]:
+        return whole
 
-@dataclass(frozen=True)
-class Series:
-    """Ordered groups whose rows know their place `pos`, counted from 0, and their group's `length`.
+    # The chunks are stored, because every later summary of them would otherwise repeat the calculation.
+    path, padded = f"{scratch_folder(spark)}/chunks", _with_margins(rows.where(F.col("chunk") > 0), reach, reach)
+    chunks = padded.groupBy(*keys, "chunk").applyInArrow(extend, StructType([*padded.schema, *fields]))
+    chunks.where(F.col("own")).write.parquet(path)
+    return whole.unionByName(spark.read.schema(whole.schema).parquet(path))
 
-    `shuffled` tells whether the rows are partitioned for the window already.
-    """
 
-    rows: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    shuffled: bool
-
-    @classmethod
-    def number(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
-        """Put each group of `rows` in order."""
-        series = cls(rows, tuple(keys), tuple(order), shuffled=True)
-        return series.derive(pos=f"row_number() OVER ({series.window}) - 1L", length=Total("count(*)"))
-
-    @property
-    def window(self) -> str:
-        """The window that all formulas share, so that the rows are shuffled and sorted once."""
-        return f"PARTITION BY {', '.join(self._window_keys)} ORDER BY {', '.join(self.order)}"
-
-    def with_margin(self, before: int, after: int = 0) -> Series:
-        """Declare how far the `shifted` formulas and numpy steps that follow will look, added up along a chain."""
-        return self
-
-    def shifted(self, value: str, places: int) -> str:
-        """The value that many rows later, or earlier if negative; null beyond the ends."""
-        return f"{'lead' if places > 0 else 'lag'}({value}, {abs(places)}) OVER ({self.window})"
-
-    def derive(self, /, **columns: str | Carry | Total) -> Series:
-        """Add or replace columns in one pass."""
-        formulas = {name: self._formula(name, column) for name, column in columns.items()}
-        return self._extend(formulas)
-
-    def run(self, *calculations: Sequence[Step]) -> Series:
-        """Run independent calculations side by side. Steps that need a window wait for each other and share it."""
-        series, waiting = self, [list(steps) for steps in calculations]
-        while waiting := [steps for steps in waiting if steps]:
-            row_by_row = [steps for steps in waiting if not any(map(_needs_window, steps[0].values()))]
-            columns = {name: column for steps in row_by_row or waiting for name, column in steps.pop(0).items()}
-            series = series.derive(**columns)
-        return series
-
-    def keep(self, *columns: str) -> Series:
-        """Drop all columns but these and the ones that make up the series."""
-        kept = dict.fromkeys([*self._window_keys, *self.order, "pos", "length", *columns])
-        return replace(self, rows=self.rows.selectExpr(*kept))
-
-    def derive_with_numpy(self, ddl: str, calculate: Callable[..., Mapping[str, Any]], *inputs: str) -> Series:
-        """Add the columns of `ddl`, which `calculate` makes of the ordered `inputs`. Nulls travel as NaN."""
-        added = arrow_schema(ddl)
-
-        def extend(rows: pa.Table) -> pa.Table:
-            rows = rows.sort_by("pos")
-            columns = calculate(*(rows[name].to_numpy() for name in inputs))
-            for field in added:
-                rows = rows.append_column(field, pa.array(columns[field.name], field.type, from_pandas=True))
-            return rows
-
-        schema = StructType([*self.rows.schema, *StructType.fromDDL(ddl)])
-        extended = self._by_window().groupBy(*self._window_keys).applyInArrow(extend, schema)
-        return replace(self, rows=extended, shuffled=False)
-
-    def settle(self) -> Series:
-        """Mark the end of costly steps that later carries should not repeat. Margins end here."""
-        return self
-
-    def table(self) -> DataFrame:
-        """The rows, each exactly once."""
-        return self.rows
-
-    def select(self, *formulas: str) -> DataFrame:
-        """The chosen columns of the rows."""
-        return self.table().selectExpr(*formulas)
-
-    def explode_range(self, rows: DataFrame, name: str, first: str, last: str) -> DataFrame:
-        """Repeat rows of this series for every integer from `first` to `last`."""
-        return derive(rows, **{name: f"explode(sequence({first}, {last}))"})
-
-    @property
-    def _window_keys(self) -> tuple[str, ...]:
-        return self.keys
-
-    def _by_window(self) -> DataFrame:
-        return self.rows if self.shuffled else skew.spread(self.rows, *self._window_keys)
-
-    def _extend(self, formulas: Mapping[str, str], facts: Sequence[skew.Lookup] = ()) -> Series:
-        windowed = any(map(_needs_window, formulas.values()))
-        rows = self._by_window() if windowed else self.rows
-        for table in facts:
-            rows = table.attach(rows)
-        return replace(self, rows=derive(rows, **formulas), shuffled=self.shuffled or windowed)
-
-    def _formula(self, name: str, column: str | Carry | Total) -> str:
-        if isinstance(column, Carry):
-            return column.over(self.window, column.value)
-        if isinstance(column, Total):
-            return f"{column.call} OVER ({self.window} {ALL_ROWS})"
-        return column
-
-
-@dataclass(frozen=True)
-class ChunkedSeries(Series):
-    """Long groups cut into chunks. No window sees more than one chunk and its margins."""
-
-    chunk_rows: int
-    longest: int
-    margin: tuple[int, int] = (0, 0)
-
-    @classmethod
-    def number(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> ChunkedSeries:
-        # Range bounds are sampled anew by every job, so the sorted rows are stored before they are counted.
-        ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-        seated = stage(derive(ranged, _part="spark_partition_id()", _seat="monotonically_increasing_id()"))
-        parts = aggregate(seated, [*keys, "_part"], _rows="count(*)", _first_seat="min(_seat)")
-        offsets = (
-            Series.number(parts, keys, ["_part"])
-            .derive(_earlier=sum_before("_rows"), _total=Total("sum(_rows)"))
-            .select(*keys, "_part", "_total", "coalesce(_earlier, 0) - _first_seat AS _shift")
-        )
-        offsets, extent = observe(offsets, longest="max(_total)")
-        chunk_rows = max(settings.chunk_rows(rows.sparkSession) // CUTS_PER_LIMIT, 2)
-        numbered = derive(
-            skew.Lookup(offsets, [*keys, "_part"], balanced=True).attach(seated),
-            pos="_seat + _shift",
-            length="_total",
-            _chunk=f"(_seat + _shift) DIV {chunk_rows}",
-        ).drop("_part", "_seat", "_shift", "_total")
-        longest = extent.get["longest"] or 0
-        return cls(numbered, tuple(keys), ("pos",), shuffled=False, chunk_rows=chunk_rows, longest=longest)
-
-    def with_margin(self, before: int, after: int = 0) -> ChunkedSeries:
-        first = f"greatest(pos - {after}, 0) DIV {self.chunk_rows}"
-        last = f"least(pos + {before}, length - 1) DIV {self.chunk_rows}"
-        copies = derive(self.table(), _chunk=f"explode(sequence({first}, {last}))")
-        return replace(self, rows=copies, margin=(before, after), shuffled=False)
-
-    def shifted(self, value: str, places: int) -> str:
-        before, after = self.margin
-        if not -before <= places <= after:
-            raise ValueError(f"Looking {places} rows away needs a wider margin than {self.margin}.")
-        return Series.shifted(self, value, places)
-
-    def derive(self, /, **columns: str | Carry | Total) -> ChunkedSeries:
-        carries = {f"_far_{name}": column for name, column in columns.items() if isinstance(column, Carry)}
-        totals = {f"_far_{name}": column.call for name, column in columns.items() if isinstance(column, Total)}
-        facts = []
-        if totals:
-            facts.append(skew.Lookup(aggregate(self.table(), self.keys, **totals), self.keys))
-        if carries:
-            facts.append(skew.Lookup(self._carried_into_chunks(carries), self._window_keys, balanced=True))
-        series = self._extend({name: self._formula(name, column) for name, column in columns.items()}, facts)
-        return replace(series, rows=series.rows.drop(*carries, *totals)) if facts else series
-
-    def settle(self) -> ChunkedSeries:
-        return replace(self, rows=stage(self.table()), margin=(0, 0), shuffled=False)
-
-    def table(self) -> DataFrame:
-        return self.rows.where(self._is_own_row) if any(self.margin) else self.rows
-
-    def explode_range(self, rows: DataFrame, name: str, first: str, last: str) -> DataFrame:
-        return skew.explode_range(rows, self.keys, name, first, last)
-
-    @property
-    def _window_keys(self) -> tuple[str, ...]:
-        return (*self.keys, "_chunk")
-
-    @property
-    def _is_own_row(self) -> str:
-        return f"pos DIV {self.chunk_rows} = _chunk"
-
-    def _carried_into_chunks(self, carries: dict[str, Carry]) -> DataFrame:
-        calls = {name: carry.chunk_summary.format(carry.value) for name, carry in carries.items()}
-        summaries = aggregate(self.table(), self._window_keys, **calls)
-        # The summaries are a series themselves, and are chunked in turn if even they are too many.
-        layout = ChunkedSeries if self.longest > CUTS_PER_LIMIT * self.chunk_rows**2 else Series
-        return (
-            layout.number(summaries.withColumnRenamed("_chunk", "_place"), self.keys, ["_place"])
-            .derive(**{name: replace(carry, value=name) for name, carry in carries.items()})
-            .select(*self.keys, "_place AS _chunk", *carries)
-        )
-
-    def _formula(self, name: str, column: str | Carry | Total) -> str:
-        if isinstance(column, Carry):
-            near = column.over(self.window, f"IF({self._is_own_row}, {column.value}, NULL)")
-            return column.merge.format(near, f"_far_{name}")
-        return f"_far_{name}" if isinstance(column, Total) else column
-
-
-def per_series(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    calculate: Callable[[Series], DataFrame],
-    size: str = "count(*)",
-) -> DataFrame:
-    """Apply `calculate` to the groups of `rows`, each in the given order.
+def _cut(rows: DataFrame, keys: list[str], order: list[str], chunk_length: int) -> DataFrame:
+    """Number long series by a range sort: a row's place within its task, plus the rows of the tasks before.
 
-    Keys must not be null, and `order` must tell a group's rows apart. `size` is the aggregate that predicts
-    how many rows a group will reach. Measuring it costs one job, so stage `rows` first if they are costly.
+    The metadata of the `chunk` column tells later steps how long the chunks are and at most how many there are.
     """
-    short, long = skew.split_by_size(rows, keys, size)
-    result = calculate(Series.number(skew.spread(short, *keys), keys, order))
-    return result if long is None else result.unionByName(calculate(ChunkedSeries.number(long, keys, order)))
-
-
-def _needs_window(column: str | Carry | Total) -> bool:
-    return not isinstance(column, str) or " OVER (" in column
+    spark = rows.sparkSession
+    # Range bounds are sampled anew by every job, so the sorted rows are stored before they are counted.
+    path = f"{scratch_folder(spark)}/sorted"
+    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    seated = ranged.withColumns({"_task": F.spark_partition_id(), "_seat": F.monotonically_increasing_id()})
+    seated.write.parquet(path)
+    seated = spark.read.schema(seated.schema).parquet(path)
+
+    tasks = Window.partitionBy(*keys)
+    shares = (
+        seated.groupBy(*keys, "_task")
+        .agg(F.count("*").alias("_rows"), F.min("_seat").alias("_first_seat"))
+        .withColumn("_earlier", F.sum("_rows").over(tasks.orderBy("_task")) - F.col("_rows"))
+        .withColumn("length", F.sum("_rows").over(tasks))
+        .checkpoint()
+    )
+    chunks = shares.agg(F.sum(F.ceil(F.col("_rows") / chunk_length))).first()[0] or 0
+    pos = F.col("_earlier") + F.col("_seat") - F.col("_first_seat")
+    return seated.join(F.broadcast(shares) if chunks <= MOST_BROADCAST_ROWS else shares, [*keys, "_task"]).select(
+        *rows.columns,
+        pos.alias("pos"),
+        "length",
+        (F.floor(pos / chunk_length) + 1).alias("chunk", metadata={"chunks": chunks, "chunk_length": chunk_length}),
+        F.lit(True).alias("own"),
+    )
+
+
+def _with_margins(chunks: DataFrame, before: int, after: int) -> DataFrame:
+    """Copy each row into every chunk that begins at most `before` rows later or ends at most `after` rows earlier."""
+    layout, pos = chunks.schema["chunk"].metadata, F.col("pos")
+    first = F.floor(F.greatest(pos - after, F.lit(0)) / layout["chunk_length"]) + 1
+    last = F.floor((pos + before) / layout["chunk_length"]) + 1
+    return (
+        chunks.withColumn("_copy_for", F.explode(F.sequence(first, last)))
+        .withColumns({"own": F.col("_copy_for") == F.col("chunk"), "chunk": F.col("_copy_for")})
+        .withMetadata("chunk", layout)
+        .drop("_copy_for")
+    )
+
+
+def _number(whole: DataFrame, chunks: DataFrame | None, keys: list[str], order: list[str]) -> DataFrame:
+    """Number the series that stay whole, behind their union with the chunks, so that later windows need no shuffle."""
+    in_order = Window.partitionBy(*keys, "chunk").orderBy(*order)
+    numbering = {
+        "pos": F.row_number().over(in_order).cast("long") - 1,
+        "length": F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    }
+    rows = whole.withColumns({"chunk": F.lit(0).cast("long"), "own": F.lit(True)})
+    if chunks is None:
+        return rows.withColumns(numbering).withMetadata("chunk", {"chunks": 0})
+    return (
+        rows.unionByName(chunks, allowMissingColumns=True)
+        .withColumns({name: F.coalesce(name, number) for name, number in numbering.items()})
+        .withMetadata("chunk", chunks.schema["chunk"].metadata)
+    )
+
+
+def _summarise_chunks(rows: DataFrame, keys: list[str], aggregates: list[Column]) -> DataFrame:
+    """One row per chunk. These rows are series themselves, and are cut in turn if even they are too many."""
+    summaries = rows.where(F.col("chunk") > 0).groupBy(*keys, F.col("chunk").alias("_summarised")).agg(*aggregates)
+    return split_series(summaries.checkpoint(), keys, ["_summarised"])
+
+
+def _hand_to_chunks(rows: DataFrame, keys: list[str], summaries: DataFrame, names: list[str]) -> DataFrame:
+    """Give each row, as `_other_chunks`, what the summaries have passed on to its chunk."""
+    received = summaries.select(*keys, F.col("_summarised").alias("chunk"), F.struct(*names).alias("_other_chunks"))
+    if rows.schema["chunk"].metadata["chunks"] <= MOST_BROADCAST_ROWS:
+        received = F.broadcast(received)
+    return rows.join(received, [*keys, "chunk"], "left")

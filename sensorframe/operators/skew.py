@@ -1,89 +1,76 @@
-"""Joins and expansions that stay balanced when one key holds a large share of the rows."""
+"""Keeping the tasks balanced when one subject, session or gap stands for a large share of all rows."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from sensorframe import settings
-from sensorframe.functions.frames import aggregate, derive
-from sensorframe.storage import checkpoint, observe
+from sensorframe.storage import enable_checkpoints
+
+# Session settings: the most rows of one key that are handled together, and the largest table that is broadcast.
+CHUNK_ROWS = "spark.sensorframe.chunkRows"
+BROADCAST_BYTES = "spark.sensorframe.broadcastBytes"
+DEFAULT_CHUNK_ROWS = 2**16
+DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
+# What a row costs in a broadcast hash table besides its values.
+ROW_OVERHEAD_BYTES = 48
 # The heaviest keys are salted. Any other key then holds less than 1 / SALTED_KEYS of the rows and joins as it is.
 SALTED_KEYS = 100_000
 MOST_SALTS = 100_000
-# What a row costs in a broadcast hash table besides its values.
-ROW_OVERHEAD_BYTES = 48
-
-
-class Lookup:
-    """A table of a few facts per key, computed and measured once, ready to be joined to many rows.
-
-    It is broadcast if its size allows. Otherwise the join shuffles, and salts the heavy keys unless the caller
-    knows that the keys are `balanced`.
-    """
-
-    def __init__(self, facts: DataFrame, keys: Sequence[str], balanced: bool = False):
-        row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in facts.schema)
-        observed, measures = observe(facts, size="count(*)", bytes=f"sum({ROW_OVERHEAD_BYTES}L + {row_bytes})")
-        self.facts = checkpoint(observed)
-        self.keys = list(keys)
-        self.size: int = measures.get["size"]
-        self.fits_broadcast = (measures.get["bytes"] or 0) <= settings.broadcast_bytes(facts.sparkSession)
-        self.balanced = balanced
 
-    def attach(self, rows: DataFrame, how: str = "inner", census: DataFrame | None = None) -> DataFrame:
-        """Join the facts to `rows`; `how` is inner, left, left_semi or left_anti.
 
-        If `rows` are costly to compute, pass a cheaper table with about as many rows per key as `census`.
-        """
-        if self.fits_broadcast:
-            return rows.join(F.broadcast(self.facts), self.keys, how)
-        if self.balanced:
-            return rows.join(self.facts.hint("merge"), self.keys, how)
-        return _salted_join(rows, self.facts, self.keys, how, rows if census is None else census)
+def chunk_rows(spark: SparkSession) -> int:
+    """How many rows of one key a task takes at a time."""
+    return int(spark.conf.get(CHUNK_ROWS, str(DEFAULT_CHUNK_ROWS)))
 
 
-def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join facts that are needed only once; see `Lookup`."""
-    return Lookup(facts, keys).attach(rows, how)
+def skew_join(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    census: DataFrame | None = None,
+    weight: Column | None = None,
+) -> DataFrame:
+    """Join a few facts per key to many rows, among which one key may dominate.
 
-
-def _bytes_of(value: str, kind: DataType) -> str:
-    if isinstance(kind, StructType):
-        return " + ".join(["16", *(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)])
-    if isinstance(kind, StringType | BinaryType | ArrayType | MapType):
-        return f"16 + coalesce(octet_length(string({value})), 0)"
-    return "8"
-
-
-def _salted_join(rows: DataFrame, facts: DataFrame, keys: list[str], how: str, census: DataFrame) -> DataFrame:
-    chunk_rows = settings.chunk_rows(rows.sparkSession)
-    salts = aggregate(census, keys, _salts=f"least(ceil(count(*) / {chunk_rows}), {MOST_SALTS})")
-    heavy = F.broadcast(checkpoint(salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(SALTED_KEYS)))
-    row_hash = f"xxhash64({', '.join(f'`{name}`' for name in rows.columns)})"
-    left = derive(rows.join(heavy, keys, "left"), _salt=f"coalesce(pmod({row_hash}, _salts), 0)")
-    right = derive(facts.join(heavy, keys, "left"), _salt="explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return left.drop("_salts").join(right.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def split_by_size(rows: DataFrame, keys: Sequence[str], size: str = "count(*)") -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that fit in a chunk, and those of the larger groups if there are any."""
-    sizes = aggregate(rows, keys, _size=size)
-    large = Lookup(sizes.where(f"_size > {settings.chunk_rows(rows.sparkSession)}").drop("_size"), keys)
-    if large.size == 0:
-        return rows, None
-    return large.attach(rows, "left_anti"), large.attach(rows, "left_semi")
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use all shuffle partitions. For few bytes that cause much work, which Spark would gather in one task."""
-    return rows.repartition(settings.shuffle_partitions(rows.sparkSession), *keys)
-
-
-def explode_range(rows: DataFrame, keys: Sequence[str], name: str, first: str, last: str) -> DataFrame:
-    """Repeat each row for every integer from `first` to `last`; many tasks share a long range."""
-    stride = settings.chunk_rows(rows.sparkSession)
-    strides = spread(derive(rows, _from=f"explode(sequence({first}, {last}, {stride}))"), *keys, "_from")
-    return derive(strides, **{name: f"explode(sequence(_from, least(_from + {stride - 1}, {last})))"}).drop("_from")
+    The facts are computed once and measured on the way. They are broadcast if their size allows. Otherwise each
+    heavy key is salted in proportion to its rows, and its facts are repeated for every salt. If `rows` are costly
+    to compute, pass a cheaper table with about as many rows per key as `census`. If each of them packs many
+    samples, `weight` tells how many. `how` is inner, left, left_semi or left_anti.
+    """
+    spark, measured = rows.sparkSession, Observation()
+    enable_checkpoints(spark)
+    row_bytes = F.octet_length(F.to_json(F.struct(*facts.columns))) + ROW_OVERHEAD_BYTES
+    facts = facts.observe(measured, F.sum(row_bytes).alias("bytes")).checkpoint()
+    if (measured.get["bytes"] or 0) <= int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES))):
+        return rows.join(F.broadcast(facts), keys, how)
+
+    load = F.count("*") if weight is None else F.sum(weight)
+    heavy = F.broadcast(
+        (rows if census is None else census)
+        .groupBy(*keys)
+        .agg(F.least(F.ceil(load / chunk_rows(spark)), F.lit(MOST_SALTS)).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"))
+        .limit(SALTED_KEYS)
+        .checkpoint()
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = rows.join(heavy, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    repeated = facts.join(heavy, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt", "_salts")
+
+
+def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+    """Repeat each row for every integer `name` from `first` to `last`.
+
+    A range is first cut into strides, which are dealt out to all tasks, so that no task builds a long one alone.
+    """
+    spark = rows.sparkSession
+    stride, start = chunk_rows(spark), F.col("_stride_start")
+    return (
+        rows.withColumn("_stride_start", F.explode(F.sequence(first, last, F.lit(stride))))
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        .withColumn(name, F.explode(F.sequence(start, F.least(start + stride - 1, last))))
+        .drop("_stride_start")
+    )

@@ -1,5 +1 @@
-"""Ready-made queries over a folder of study tables.
-
-Each takes a session and that folder and returns a DataFrame. Those that also write files take an
-`output_dir`; without one they write to a new folder under `spark.checkpoint.dir`.
-"""
+"""Batch jobs on the study tables: cleaning, signal features, statistics and model training."""

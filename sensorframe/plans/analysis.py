@@ -1,94 +1,440 @@
-"""Statistics and distributions of the processed drives."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from sensorframe.functions.text import latex_row
-from sensorframe.operators import analysis, distributions, slider
-from sensorframe.sources.sinks import replacing, write_csv
-from sensorframe.sources.study import Study
-from sensorframe.sources.tables import read_table
-from sensorframe.storage import checkpoint, output_folder
-
-
-def subject_stats_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every subject's slider statistics next to their validation drive; also written as CSV and as LaTeX rows."""
-    folder = output_folder(spark, output_dir)
-    table = checkpoint(analysis.subject_statistics(read_table(spark, data_dir, "feature_samples")))
-    ordered = table.sortWithinPartitions("subject_id")
-    write_csv(ordered, f"{folder}/subject_stats_csv")
-    replacing(ordered.selectExpr(latex_row(table.dtypes, decimals=3))).text(f"{folder}/subject_stats_latex")
-    return table
+"""Descriptive statistics of the processed drives: the tables behind the study's figures.
+
+Drivers report their stress by moving a slider. These jobs show how it moves, how it is distributed, and how that
+differs between events, routes and driving modes. Quantiles and densities start from a histogram of the distinct
+values: sensors deliver few of those, so little is shuffled and a kernel is evaluated once per value, not per row.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from sensorframe.functions.columns import finite, is_finite, name_of
+from sensorframe.operators.series import split_series, with_running, with_totals
+from sensorframe.operators.skew import skew_join
+from sensorframe.plans.recordings import label_events
+from sensorframe.storage import enable_checkpoints, scratch_folder
+from sensorframe.study import (
+    DRIVE,
+    EVENT_SCHEDULE,
+    FEATURE_SAMPLES,
+    MODES,
+    ROUTES,
+    SCENARIOS,
+    SLIDER_RANGE,
+    VALIDATION_SCENARIO,
+)
+
+MEASURED = ["time_s", "slider_value", "ecg_raw", "ecg_clean", "ecg_rate", "eda_clean", "eda_tonic", "eda_phasic"]
+# The slider moves if it has changed by more than the threshold within a tenth of a second.
+DIRECTION_ROWS = 10
+DIRECTION_THRESHOLD = 0.005
+# Rows at the start of the validation drive, before the car has adapted its mode.
+VALIDATION_WARM_UP_ROWS = 500
+# At or below this level the slider counts as untouched.
+RESTING_SLIDER = 0.1
+
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+# Merging values that lie within this share of a bandwidth moves a density by under 0.01% of its peak.
+BINS_PER_BANDWIDTH = 64
+# Polynomial for the upper tail of the normal distribution, error below 7.5e-8 (Abramowitz and Stegun, 26.2.17).
+NORMAL_TAIL_SCALE = 0.2316419
+NORMAL_TAIL_TERMS = (0.319381530, -0.356563782, 1.781477937, -1.821255978, 1.330274429)
+
+
+# Samples prepared for analysis
 
 
 def analysis_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The processed samples with the columns that the analyses group and filter by."""
-    features, scenarios = read_table(spark, data_dir, "feature_samples"), read_table(spark, data_dir, "scenarios")
-    return analysis.analysis_frame(features, scenarios)
+    """Prepare the complete samples for analysis: scaled slider, its direction, mode, phase and nearness to events."""
+    features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
+    scenarios = spark.read.schema(SCENARIOS).parquet(f"{data_dir}/scenarios.parquet")
 
-
-def hysteresis_stress_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each sample counts as stressed, judged by where the slider has been heading."""
-    return slider.stress_labels(read_table(spark, data_dir, "feature_samples"))
+    rows = _with_near_events(_complete_drives(_with_direction(features)), scenarios)
+    near_event = (F.col("near_events") > 0).cast("int").alias("near_event")
+    return rows.select("sample_id", *DRIVE, "mode_name", "phase", "time_s", "slider", "direction", near_event)
 
 
 def direction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the slider rises, falls and rests in each subject's scenarios."""
-    return analysis.direction_counts(read_table(spark, data_dir, "feature_samples"))
+    """Count, per subject and scenario, the rows in which the slider rises, falls or rests, and their known values."""
+    features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
+
+    counted = {"time": "time_s", "slider": "slider_value", "ecg_rate": "ecg_rate", "eda_clean": "eda_clean"}
+    return (
+        _with_direction(features.select("sample_id", *DRIVE, *counted.values()))
+        .groupBy("subject_id", "scenario_no", "direction")
+        .agg(
+            F.count("*").alias("samples"),
+            *(F.count_if(is_finite(column)).alias(f"{name}_count") for name, column in counted.items()),
+        )
+    )
 
 
 def direction_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether subjects move the slider more up or more down, during collection and during validation."""
-    return analysis.direction_share(read_table(spark, data_dir, "feature_samples"))
+    """Show, per subject and study phase, how the rows with a moving slider divide into up and down."""
+    features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
+
+    both_movements = Window.partitionBy("subject_id", "phase")
+    return (
+        _complete_drives(_with_direction(features))
+        .where(F.col("direction") != 0)
+        .groupBy("subject_id", "phase", F.when(F.col("direction") > 0, "Up").otherwise("Down").alias("movement"))
+        .agg(F.count("*").alias("samples"))
+        .withColumn("share_pct", 100 * F.col("samples") / F.sum("samples").over(both_movements))
+    )
 
 
 def event_masked_traces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slider and heart traces, separated for plotting the stretches around events in another colour."""
-    features, scenarios = read_table(spark, data_dir, "feature_samples"), read_table(spark, data_dir, "scenarios")
-    return analysis.event_masked_traces(features, scenarios)
+    """Split slider and ECG into two columns each: one that is filled near events, and one away from them."""
+    features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
+    scenarios = spark.read.schema(SCENARIOS).parquet(f"{data_dir}/scenarios.parquet")
+
+    is_near = F.col("near_events") > 0
+    return _with_near_events(_complete_drives(features), scenarios).select(
+        "sample_id",
+        "subject_id",
+        "scenario_no",
+        "time_s",
+        "near_events",
+        F.when(is_near, F.col("slider")).alias("slider_in"),
+        F.when(~is_near, F.col("slider")).alias("slider_out"),
+        F.when(is_near, F.col("ecg_raw")).alias("ecg_in"),
+        F.when(~is_near, F.col("ecg_raw")).alias("ecg_out"),
+    )
+
+
+def _complete_drives(features: DataFrame) -> DataFrame:
+    """The rows of collection and validation drives that lack no value, with `slider`, `mode_name` and `phase`."""
+    is_drive = F.col("scenario_no").between(1, VALIDATION_SCENARIO)
+    return features.where(is_drive & F.col("mode_no").isNotNull() & is_finite(*MEASURED)).withColumns(
+        {
+            "slider": F.col("slider_value") / SLIDER_RANGE,
+            "mode_name": F.coalesce(name_of("mode_no", MODES), F.lit("Sport")),
+            "phase": F.when(F.col("scenario_no") == VALIDATION_SCENARIO, "Validation").otherwise("Collection"),
+        }
+    )
+
+
+def _with_direction(features: DataFrame) -> DataFrame:
+    """All rows of the drives with the slider's `direction`: 1 rising, -1 falling, 0 resting or unknown."""
+    drives = features.where(F.col("scenario_no").between(1, VALIDATION_SCENARIO))
+    in_order = Window.partitionBy(*DRIVE, "chunk").orderBy("sample_id")
+    slider, change = finite("slider_value") / SLIDER_RANGE, F.col("change")
+    direction = F.when(change > DIRECTION_THRESHOLD, 1).when(change < -DIRECTION_THRESHOLD, -1).otherwise(0)
+    return (
+        split_series(drives, DRIVE, ["sample_id"], before=DIRECTION_ROWS)
+        .withColumn("change", slider - F.lag(slider, DIRECTION_ROWS).over(in_order))
+        .where(F.col("own"))
+        .select(*features.columns, direction.alias("direction"))
+    )
+
+
+def _with_near_events(rows: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Add `near_events`: how many of the scenario's point events lie closer to the row than the scenario's slack."""
+    time, slack = F.col("time_s"), F.col("slack_s")
+    near = F.filter("event_times", lambda event: (time - slack < event) & (event < time + slack))
+    scripted = rows.join(scenarios, "scenario_no", "left")
+    return scripted.select(*rows.columns, F.coalesce(F.array_size(near), F.lit(0)).alias("near_events"))
+
+
+# Comparisons between events, scenarios and driving modes
 
 
 def event_physiology(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each scripted event does to heart rate, skin response and reported stress."""
-    return analysis.event_lifts(read_table(spark, data_dir, "feature_samples"), Study.from_tables(spark, data_dir))
+    """Measure how far heart rate, skin response and slider rise during each event above normal driving on its route.
+
+    Every subject is compared with themselves, and weighs the same in the averages.
+    """
+    features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
+    scenarios = spark.read.schema(SCENARIOS).parquet(f"{data_dir}/scenarios.parquet")
+    schedule = spark.read.schema(EVENT_SCHEDULE).parquet(f"{data_dir}/event_schedule.parquet")
+
+    means = (
+        label_events(_complete_drives(features).join(scenarios, "scenario_no"), schedule)
+        .groupBy("subject_id", "family", "event")
+        .agg(F.avg("ecg_rate").alias("rate"), F.avg("eda_phasic").alias("phasic"), F.avg("slider").alias("slider"))
+    )
+    is_normal, events_of_route = F.col("event") == "normal", Window.partitionBy("subject_id", "family")
+    lifts = {
+        name: F.col(name) - F.max(F.when(is_normal, F.col(name))).over(events_of_route)
+        for name in ("rate", "phasic", "slider")
+    }
+    return (
+        means.withColumns(lifts)
+        .where(~is_normal & F.col("rate").isNotNull())
+        .groupBy("family", "event")
+        .agg(
+            F.count("*").alias("subjects"),
+            F.avg("rate").alias("rate_lift"),
+            F.stddev_samp("rate").alias("rate_lift_std"),
+            F.avg("phasic").alias("phasic_lift"),
+            F.avg("slider").alias("slider_lift"),
+        )
+    )
+
+
+def subject_stats_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Report each subject's slider mean and spread by scenario and mode, next to those of the validation drive.
+
+    A group's `_higher` column tells whether its mean exceeds the validation mean. The table is also written to
+    `subject_stats_csv` and, as rows of a LaTeX table, to `subject_stats_latex`.
+    """
+    enable_checkpoints(spark)
+    output_dir = output_dir or scratch_folder(spark)
+    features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
+
+    is_collection = F.col("phase") == "Collection"
+    compared = {f"scenario_{code}": F.col("scenario_no") == code for codes in ROUTES.values() for code in codes}
+    compared |= {mode.lower(): is_collection & (F.col("mode_name") == mode) for mode in MODES}
+    compared["all"] = is_collection
+    moments = []
+    for group, is_member in {**compared, "validation": ~is_collection}.items():
+        slider = F.when(is_member, F.col("slider"))
+        moments += [F.avg(slider).alias(f"{group}_mean"), F.stddev_samp(slider).alias(f"{group}_std")]
+
+    columns, validation = [], F.col("validation_mean")
+    for group in compared:
+        mean = F.col(f"{group}_mean")
+        is_higher = F.when(validation == 0, mean > 0).otherwise(F.try_divide(mean, validation) > 1)
+        columns += [mean, f"{group}_std", F.when(is_higher, 1).otherwise(0).alias(f"{group}_higher")]
+    subjects = _complete_drives(features).groupBy("subject_id").agg(*moments)
+    table = subjects.select("subject_id", *columns, "validation_mean", "validation_std").checkpoint()
+
+    ordered = table.sortWithinPartitions("subject_id")
+    ordered.write.mode("overwrite").csv(f"{output_dir}/subject_stats_csv", header=True)
+    cells = [
+        F.when(F.col(name).isNull(), "nan").otherwise(F.format_string("%.3f" if kind == "double" else "%d", name))
+        for name, kind in table.dtypes
+    ]
+    latex_rows = ordered.select(F.concat(F.concat_ws(" & ", *cells), F.lit(r" \\")))
+    latex_rows.write.mode("overwrite").text(f"{output_dir}/subject_stats_latex")
+    return table
 
 
 def cohort_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the fixed driving modes stress the cohort more than the adaptive one."""
-    return analysis.mode_comparison(read_table(spark, data_dir, "feature_samples"))
+    """Answer the study's main question: is stress higher in each fixed mode than in the adaptive validation drive?
+
+    A subject's gap is their mean slider in a mode minus that in validation. Every subject weighs the same.
+    """
+    enable_checkpoints(spark)
+    features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
+
+    slider, is_collection = F.col("slider"), F.col("phase") == "Collection"
+    groups = {**{mode: is_collection & (F.col("mode_name") == mode) for mode in MODES}, "All": is_collection}
+    validation_mean = F.avg(F.when(~is_collection, slider))
+    gaps = (
+        _complete_drives(features)
+        .groupBy("subject_id")
+        .agg(*((F.avg(F.when(is_member, slider)) - validation_mean).alias(name) for name, is_member in groups.items()))
+        .unpivot([], list(groups), "mode_name", "value")
+        .where(F.col("value").isNotNull())
+        .checkpoint()
+    )
+    summary = gaps.groupBy("mode_name").agg(
+        F.count("*").alias("subjects"),
+        F.count_if(F.col("value") > 0).alias("higher_subjects"),
+        F.avg("value").alias("mean_gap"),
+        F.stddev_samp("value").alias("std_gap"),
+    )
+    return summary.join(_box_statistics(gaps, ["mode_name"]), "mode_name").select(
+        "mode_name", "subjects", "higher_subjects", "mean_gap", F.col("median").alias("median_gap"), "std_gap"
+    )
+
+
+# Quantiles
 
 
-def slider_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each subject's smoothed slider distribution by route and mode."""
-    return analysis.slider_density(read_table(spark, data_dir, "feature_samples"))
+def slider_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the box plot of the slider per subject and scenario: exact quartiles, whiskers and outliers."""
+    features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
+
+    sliders = _complete_drives(features).withColumnRenamed("slider", "value")
+    return _box_statistics(sliders, ["subject_id", "scenario_no"])
+
+
+def approx_signal_quantiles(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
+    """Sketch the whole cohort's quartiles of slider, heart rate and conductance per scenario, with exact extremes."""
+    features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
+
+    sketches = (
+        features.where(F.col("scenario_no").isNotNull())
+        .unpivot("scenario_no", ["slider_value", "ecg_rate", "eda_tonic", "eda_phasic"], "signal", "value")
+        .where(is_finite("value"))
+        .groupBy("scenario_no", "signal")
+        .agg(
+            F.count("*").alias("samples"),
+            F.min("value").alias("lowest"),
+            F.percentile_approx("value", list(QUARTILES.values()), round(1 / rank_error)).alias("quartiles"),
+            F.max("value").alias("highest"),
+        )
+    )
+    quartiles = [F.col("quartiles")[place].alias(name) for place, name in enumerate(QUARTILES)]
+    return sketches.select("scenario_no", "signal", "samples", "lowest", *quartiles, "highest")
+
+
+def _box_statistics(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group, the exact quartiles of `value`, Tukey's whiskers and the number of values beyond them.
+
+    Spark's own exact percentile gathers a group's distinct values in one task. Here they are ranked in chunks.
+    """
+    enable_checkpoints(rows.sparkSession)
+    value, weight = F.col("value"), F.col("weight")
+    histogram = rows.groupBy(*keys, "value").agg(F.count("*").alias("weight")).checkpoint()
+    ranked = with_running(split_series(histogram, keys, ["value"]), keys, "below", F.sum, weight).fillna(0, "below")
+    ranked = with_totals(ranked, keys, {"samples": F.sum(weight)})
+
+    neighbours, quartiles = {}, {}
+    for name, share in QUARTILES.items():
+        rank = share * (F.col("samples") - 1)
+        neighbours[f"under_{name}"] = F.max(F.when(F.col("below") <= F.floor(rank), value))
+        neighbours[f"over_{name}"] = F.max(F.when(F.col("below") <= F.ceil(rank), value))
+        quartiles[name] = F.col(f"under_{name}") + (F.col(f"over_{name}") - F.col(f"under_{name}")) * (rank % 1)
+
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    is_inside = value.between(F.col("q1") - reach, F.col("q3") + reach)
+    return (
+        with_totals(ranked, keys, neighbours)
+        .withColumns(quartiles)
+        .groupBy(*keys)
+        .agg(
+            F.sum(weight).alias("samples"),
+            F.min(value).alias("lowest"),
+            *(F.min(name).alias(name) for name in QUARTILES),
+            F.max(value).alias("highest"),
+            F.min(F.when(is_inside, value)).alias("whisker_low"),
+            F.max(F.when(is_inside, value)).alias("whisker_high"),
+            F.sum(F.when(is_inside, 0).otherwise(weight)).alias("outliers"),
+        )
+    )
+
+
+# Gaussian kernel densities
 
 
-def density_mass(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each subject's smoothed slider distribution divides over the scale."""
-    return analysis.slider_mass(read_table(spark, data_dir, "feature_samples"))
+def slider_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smooth each subject's slider values per route and mode, and in the validation drive once it has settled.
 
+    The density is given at 66 points from -0.15 to 1.15.
+    """
+    features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
 
-def density_difference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which slider levels are more common in a subject's validation drive than in their others."""
-    return analysis.phase_density_difference(read_table(spark, data_dir, "feature_samples"))
+    keys, drives = ["subject_id", "panel", "mode_name"], _complete_drives(features).withColumnRenamed("slider", "value")
+    routes = drives.withColumn("panel", name_of("scenario_no", ROUTES)).where(F.col("panel").isNotNull())
+    validation = drives.where(F.col("scenario_no") == VALIDATION_SCENARIO).select("subject_id", "sample_id", "value")
+    settled = (
+        split_series(validation, ["subject_id"], ["sample_id"])
+        .where(F.col("pos") >= VALIDATION_WARM_UP_ROWS)
+        .withColumns({"panel": F.lit("Validation"), "mode_name": F.lit("Adaptive")})
+    )
+    kernels = _kernels(routes.select(*keys, "value").unionByName(settled.select(*keys, "value")), keys)
+    return _density(kernels, keys, range(66), x=-0.15 + 0.02 * F.col("grid_no")).drop("x")
 
 
-def slider_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers for a box plot of each subject's slider by scenario."""
-    return analysis.slider_boxes(read_table(spark, data_dir, "feature_samples"))
+def slider_violins(spark: SparkSession, data_dir: str, points: int = 100) -> DataFrame:
+    """Outline a violin per subject and scenario, from two bandwidths below the slider's values to two above."""
+    features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
 
+    keys, sliders = ["subject_id", "scenario_no"], _complete_drives(features).withColumnRenamed("slider", "value")
+    kernels = _kernels(sliders, keys, bandwidth=0.5 * F.stddev_samp("value"))
+    start, span = F.col("lowest") - 2 * F.col("bandwidth"), F.col("highest") - F.col("lowest") + 4 * F.col("bandwidth")
+    outlines = _density(kernels, keys, range(points), x=start + span * F.col("grid_no") / (points - 1))
+    width = F.try_divide("density", F.max("density").over(Window.partitionBy(*keys)))
+    return outlines.select(*keys, "grid_no", "x", "density", width.alias("width"))
 
-def slider_violins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outlines for a violin plot of each subject's slider by scenario."""
-    return analysis.slider_violins(read_table(spark, data_dir, "feature_samples"))
+
+def density_mass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give, per subject and phase, the raised slider's smoothed share in each tenth of the scale; bin 0 spans all."""
+    features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
+
+    keys, bin_no = ["subject_id", "phase"], F.col("bin_no")
+    raised = _complete_drives(features).withColumnRenamed("slider", "value").where(F.col("value") > RESTING_SLIDER)
+    edges = {"lower": bin_no / 10, "upper": F.when(bin_no == 0, 1).otherwise((bin_no + 1) / 10)}
+    share = _normal_cdf(F.col("upper")) - _normal_cdf(F.col("lower"))
+    return (
+        _kernels(raised, keys)
+        .withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(9))))
+        .withColumns({name: (edge - F.col("value")) / F.col("bandwidth") for name, edge in edges.items()})
+        .groupBy(*keys, "bin_no", "samples")
+        .agg((F.sum(F.col("weight") * share) / F.col("samples")).alias("mass"))
+    )
 
 
-def approx_signal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketched quartiles of the main signals per scenario, all subjects pooled."""
-    rows = read_table(spark, data_dir, "feature_samples").where("scenario_no IS NOT NULL")
-    signals = ["slider_value", "ecg_rate", "eda_tonic", "eda_phasic"]
-    return distributions.approximate_quartiles(rows, ["scenario_no"], signals)
+def density_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show at every tenth of the scale how far a subject's validation density lies above their collection density."""
+    features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
+
+    keys = ["subject_id", "phase"]
+    raised = _complete_drives(features).withColumnRenamed("slider", "value").where(F.col("value") > RESTING_SLIDER)
+    return (
+        _density(_kernels(raised, keys), keys, range(1, 10), x=F.col("grid_no") / 10)
+        .groupBy("subject_id", "grid_no")
+        .agg(
+            F.max(F.when(F.col("phase") == "Collection", F.col("density"))).alias("collection_density"),
+            F.max(F.when(F.col("phase") == "Validation", F.col("density"))).alias("validation_density"),
+        )
+        .withColumn("difference", F.col("validation_density") - F.col("collection_density"))
+        .where(F.col("difference").isNotNull())
+    )
 
 
 def approx_cohort_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of heart rate in each driving mode, all subjects pooled."""
-    return analysis.heart_rate_density(read_table(spark, data_dir, "feature_samples"))
+    """Approximate the whole cohort's heart-rate density per driving mode, in quarter beats from 40 to 180 a minute."""
+    features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
+
+    mode = F.when(F.col("phase") == "Validation", "Adaptive").otherwise(F.col("mode_name"))
+    rates = _complete_drives(features).select(mode.alias("mode_name"), F.col("ecg_rate").alias("value"))
+    # Heart rates have many distinct values, so kernels that nearly coincide are replaced by one at their centre.
+    fine_bin = F.rint((F.col("value") - F.col("lowest")) / F.col("bandwidth") * BINS_PER_BANDWIDTH)
+    centre = F.sum(F.col("value") * F.col("weight")) / F.sum("weight")
+    merged = (
+        _kernels(rates, ["mode_name"])
+        .groupBy("mode_name", "samples", "bandwidth", fine_bin.alias("fine_bin"))
+        .agg(centre.alias("value"), F.sum("weight").alias("weight"))
+    )
+    return _density(merged, ["mode_name"], range(561), x=40 + 0.25 * F.col("grid_no")).drop("x")
+
+
+def _kernels(rows: DataFrame, keys: list[str], bandwidth: Column | None = None) -> DataFrame:
+    """One kernel with a `weight` per group and distinct `value`, for the groups that have more than one value.
+
+    Each also has its group's `samples`, `lowest`, `highest` and `bandwidth`, which is Scott's unless one is given.
+    """
+    scott = F.stddev_samp("value") * F.pow(F.count("*"), -0.2)
+    groups = rows.groupBy(*keys).agg(
+        F.count("*").alias("samples"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+        (scott if bandwidth is None else bandwidth).alias("bandwidth"),
+    )
+    varying = groups.where((F.col("lowest") < F.col("highest")) & (F.col("bandwidth") > 0))
+    return skew_join(rows.groupBy(*keys, "value").agg(F.count("*").alias("weight")), varying, keys)
+
+
+def _density(kernels: DataFrame, keys: list[str], grid: range, x: Column) -> DataFrame:
+    """Each group's `density` at every `grid_no` of the grid, which lies at `x`."""
+    # Kernels are few bytes that cause much work, which Spark would otherwise gather in one task.
+    tasks = int(kernels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    height = F.col("weight") * _normal_density((F.col("x") - F.col("value")) / F.col("bandwidth"))
+    return (
+        kernels.repartition(tasks, *keys, "value")
+        .withColumn("grid_no", F.explode(F.sequence(F.lit(grid[0]), F.lit(grid[-1]))))
+        .withColumn("x", x)
+        .groupBy(*keys, "grid_no")
+        .agg(
+            *(F.min(name).alias(name) for name in ("samples", "bandwidth", "x")),
+            (F.sum(height) / F.min(F.col("samples") * F.col("bandwidth"))).alias("density"),
+        )
+    )
+
+
+def _normal_density(z: Column) -> Column:
+    return F.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)
+
+
+def _normal_cdf(z: Column) -> Column:
+    """The standard normal distribution function; Spark has no error function."""
+    t, polynomial = 1 / (1 + NORMAL_TAIL_SCALE * F.abs(z)), F.lit(0.0)
+    for term in reversed(NORMAL_TAIL_TERMS):
+        polynomial = t * (term + polynomial)
+    return 0.5 + F.signum(z) * (0.5 - _normal_density(z) * polynomial)

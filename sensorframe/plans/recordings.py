@@ -1,82 +1,383 @@
-"""Labelling, cleaning and checking the main study's raw recordings."""
+"""Raw recordings of the main study: label them with scripted events, clean them, and audit their quality.
 
-from pyspark.sql import DataFrame, SparkSession
+A recording is the rows of one `session_id` in `sensor_samples`. Loggers repeat lines, deliver some late, skip
+others and leave values out, so nothing downstream can rely on even sampling until `clean_recordings` has run.
+"""
 
-from sensorframe.operators import audits, cleaning, features, labelling
-from sensorframe.sources.sinks import publish, report, write_table
-from sensorframe.sources.study import Study
-from sensorframe.sources.tables import read_as_stored, read_table
-from sensorframe.storage import output_folder
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from sensorframe.functions.columns import finite, first_known, in_contact, is_finite, name_of, to_tick
+from sensorframe.operators.series import expand_series, split_series, with_neighbours, with_running, with_totals
+from sensorframe.operators.skew import skew_join
+from sensorframe.storage import enable_checkpoints, scratch_folder
+from sensorframe.study import EVENT_SCHEDULE, MODES, RATE_HZ, SCENARIOS, SENSOR_SAMPLES, SESSION, SLIDER_RANGE
+
+SIGNALS = ("ecg", "gsr", "slider_value")
+CODES = ("subject_id", "scenario_no", "mode_no")
+RATE_TOLERANCE_HZ = 10
+
+
+# Labelling
 
 
 def label_stress_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The scripted event of every raw sample. Sessions that cannot be labelled are reported."""
-    samples = read_table(spark, data_dir, "sensor_samples").select("sample_id", "session_id", "scenario_no", "time_s")
-    labelled, unknown = labelling.label_samples(samples, Study.from_tables(spark, data_dir))
-    report(unknown, f"{output_folder(spark, output_dir)}/unknown_scenarios", "sessions have no known scenario")
-    return labelled.select("sample_id", "session_id", "family", "stress_event")
+    """Label every raw sample with the scripted event that it falls in.
+
+    Sessions whose scenario is missing or not listed keep their rows without a label, and are written to
+    `unknown_scenarios`.
+    """
+    enable_checkpoints(spark)
+    output_dir = output_dir or scratch_folder(spark)
+    samples = spark.read.schema(SENSOR_SAMPLES).parquet(f"{data_dir}/sensor_samples.parquet")
+    scenarios = spark.read.schema(SCENARIOS).parquet(f"{data_dir}/scenarios.parquet")
+    schedule = spark.read.schema(EVENT_SCHEDULE).parquet(f"{data_dir}/event_schedule.parquet")
+
+    sessions = session_families(samples, scenarios).checkpoint()
+    unknown = sessions.where(F.col("family").isNull()).drop("family")
+    unknown.write.mode("overwrite").parquet(f"{output_dir}/unknown_scenarios")
+
+    routed = skew_join(samples.select("sample_id", "session_id", "time_s"), sessions, SESSION)
+    return label_events(routed, schedule).select("sample_id", "session_id", "family", "stress_event")
+
+
+def session_families(samples: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Per session, the first scenario code that it logged, as `session_scenario`, and that scenario's `family`."""
+    sessions = samples.groupBy("session_id").agg(first_known("scenario_no", "sample_id").alias("scenario_no"))
+    listed = sessions.join(scenarios, "scenario_no", "left")
+    return listed.select("session_id", F.col("scenario_no").alias("session_scenario"), "family")
+
+
+def label_events(rows: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Find the schedule's entry at each row's `family` and `time_s`; where entries overlap, the first one wins.
+
+    Adds the `winning_entry` and its `event`, which is 'normal' outside all entries. `stress_event` is the same, but
+    null for baselines and rows without a family, which follow no script.
+    """
+    # Overlaps are settled on the small schedule, so the join below never multiplies rows.
+    start, time = F.col("from_s"), F.col("time_s")
+    covering = F.filter("entries", lambda entry: (entry.lo_s <= start) & (start < entry.hi_s))
+    stretches = (
+        schedule.groupBy(F.col("family").alias("route"))
+        .agg(F.sort_array(F.collect_list(F.struct("entry_no", "event", "lo_s", "hi_s"))).alias("entries"))
+        .withColumn("edges", F.sort_array(F.array_union("entries.lo_s", "entries.hi_s")))
+        .select("*", F.posexplode("edges").alias("edge_no", "from_s"))
+        .withColumns({"until_s": F.get("edges", F.col("edge_no") + 1), "winner": F.get(covering, 0)})
+        .select("route", "from_s", "until_s", F.col("winner.entry_no").alias("winning_entry"), "winner.event")
+    )
+    inside = (F.col("family") == F.col("route")) & (start <= time) & (time < F.col("until_s")) & is_finite(time)
+    return (
+        rows.join(stretches, inside, "left")
+        .drop("route", "from_s", "until_s")
+        .withColumn("event", F.coalesce("event", F.lit("normal")))
+        .withColumn("stress_event", F.when(F.col("family") != "baseline", F.col("event")))
+    )
+
+
+# Cleaning
 
 
 def clean_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Labelled, complete 100 Hz sessions, stored by subject with a count of the rows dropped and added."""
-    folder = output_folder(spark, output_dir)
-    samples = read_table(spark, data_dir, "sensor_samples")
-    cleaned = cleaning.clean(samples, Study.from_tables(spark, data_dir))
-    stored = publish(cleaned, f"{folder}/clean_sessions", by=["subject_id"])
-    write_table(audits.cleaning_balance(samples, stored), f"{folder}/cleaning_balance")
+    """Turn the raw recordings into labelled 100 Hz sessions without copies, gaps or missing values.
+
+    The rows are stored by subject in `clean_sessions`. `cleaning_balance` tells, per session, how many lines were
+    recorded and how many rows were dropped and added.
+    """
+    output_dir = output_dir or scratch_folder(spark)
+    samples = spark.read.schema(SENSOR_SAMPLES).parquet(f"{data_dir}/sensor_samples.parquet")
+    scenarios = spark.read.schema(SCENARIOS).parquet(f"{data_dir}/scenarios.parquet")
+    schedule = spark.read.schema(EVENT_SCHEDULE).parquet(f"{data_dir}/event_schedule.parquet")
+
+    cleaned = label_cleaned(clean_recordings(samples), scenarios, schedule).select(
+        "session_id", "pos", "tick", "sample_id", *CODES, "stress_event", *SIGNALS
+    )
+    path = f"{output_dir}/clean_sessions"
+    cleaned.hint("rebalance", "subject_id").write.mode("overwrite").partitionBy("subject_id").parquet(path)
+    stored = spark.read.schema(cleaned.schema).parquet(path).select(*cleaned.columns)
+
+    before = samples.groupBy("session_id").agg(F.count("*").alias("recorded_rows"))
+    after = stored.groupBy("session_id").agg(
+        F.count("sample_id").alias("kept_rows"), F.count_if(F.col("sample_id").isNull()).alias("added_rows")
+    )
+    balance = before.join(after, "session_id", "left").fillna(0)
+    balance = balance.withColumn("dropped_rows", F.col("recorded_rows") - F.col("kept_rows"))
+    balance.write.mode("overwrite").parquet(f"{output_dir}/cleaning_balance")
     return stored
 
 
+def clean_recordings(samples: DataFrame, codes: Sequence[str] = CODES) -> DataFrame:
+    """Drop lines without a time and copies of lines, insert the missing ticks, and fill in missing values.
+
+    Lines that share a tick but differ in a value all stay. Inserted rows have neither `sample_id` nor `time_s`.
+    The result is split series, numbered by tick, on which further windows need no new shuffle.
+    """
+    content = ["time_s", *SIGNALS, *codes]
+    lines = samples.select("session_id", "sample_id", to_tick("time_s"), *map(finite, ["time_s", *SIGNALS]), *codes)
+
+    # Sorting by content within a tick puts every copy right behind its original.
+    order, line = ["tick", *content, "sample_id"], F.struct(*content)
+    in_order = Window.partitionBy("session_id", "chunk").orderBy(*order)
+    lines = (
+        split_series(lines, SESSION, order, before=1, size=_rows_on_grid())
+        .withColumns({"last_tick": F.lag("tick").over(in_order), "copy": line.eqNullSafe(F.lag(line).over(in_order))})
+        .where(F.col("own"))
+    )
+    lines = with_totals(lines, SESSION, {"session_scenario": first_known("scenario_no", "sample_id")})
+    recorded = lines.where(F.col("tick").isNotNull() & ~F.col("copy")).drop("copy")
+
+    complete = _insert_missing_ticks(recorded.withColumn("gsr", in_contact("gsr")), content)
+    return fill_missing(complete, SIGNALS, codes)
+
+
+def label_cleaned(cleaned: DataFrame, scenarios: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Add `family` and `stress_event` to cleaned rows. The unrounded time decides, so inserted rows get neither."""
+    families = scenarios.select(F.col("scenario_no").alias("listed_scenario"), "family")
+    was_recorded = (F.col("session_scenario") == F.col("listed_scenario")) & F.col("time_s").isNotNull()
+    labelled = label_events(cleaned.join(families, was_recorded, "left"), schedule)
+    return labelled.select(*cleaned.columns, "family", "stress_event")
+
+
+def fill_missing(rows: DataFrame, signals: Sequence[str], codes: Sequence[str] = ()) -> DataFrame:
+    """Fill the nulls in split sessions: signals linearly by position, codes with the one before, else the next.
+
+    Beyond the first and the last known value, a signal stays at that value.
+    """
+    known = {name: F.col(name) for name in (*signals, *codes)}
+    known |= {f"{name}_pos": F.when(F.col(name).isNotNull(), F.col("pos")) for name in signals}
+    previous = {f"left_{name}": value for name, value in known.items()}
+    following = {f"right_{name}": value for name, value in known.items()}
+
+    filled = {name: F.coalesce(name, f"left_{name}", f"right_{name}") for name in codes}
+    for name in signals:
+        left, left_pos = F.col(f"left_{name}"), F.col(f"left_{name}_pos")
+        right, right_pos = F.col(f"right_{name}"), F.col(f"right_{name}_pos")
+        between = left + (right - left) / (right_pos - left_pos) * (F.col("pos") - left_pos)
+        filled[name] = F.coalesce(name, between, left, right)
+    return with_neighbours(rows, SESSION, previous, following).withColumns(filled).drop(*previous, *following)
+
+
 def dedupe_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw samples without the lines that were logged more than once."""
-    return cleaning.drop_copies(read_table(spark, data_dir, "sensor_samples"))
+    """Keep the first of the lines that a recording holds more than once; `copies` tells how many there were."""
+    samples = spark.read.schema(SENSOR_SAMPLES).parquet(f"{data_dir}/sensor_samples.parquet")
+
+    content = ["session_id", "subject_id", "time_s", *SIGNALS, "scenario_no", "mode_no"]
+    return (
+        samples.withColumns({name: finite(name) for name in ("time_s", *SIGNALS)})
+        .groupBy(*content)
+        .agg(F.min("sample_id").alias("sample_id"), F.count("*").alias("copies"))
+        .select("sample_id", *content, "copies")
+    )
+
 
+def validate_timestamps(spark: SparkSession, data_dir: str, rate_hz: int = RATE_HZ) -> DataFrame:
+    """Snap each session to the sampling grid, and insert an empty row for every tick that it skipped."""
+    samples = spark.read.schema(SENSOR_SAMPLES).parquet(f"{data_dir}/sensor_samples.parquet")
 
-def validate_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw samples on the 100 Hz grid, with an empty row wherever one is missing."""
-    return cleaning.snap_to_grid(read_table(spark, data_dir, "sensor_samples"))
+    lines = samples.select("session_id", "sample_id", to_tick("time_s", rate_hz), *map(finite, SIGNALS))
+    in_order = Window.partitionBy("session_id", "chunk").orderBy("tick", "sample_id")
+    recorded = (
+        split_series(lines.dropna(subset="tick"), SESSION, ["tick", "sample_id"], before=1, size=_rows_on_grid())
+        .withColumn("last_tick", F.lag("tick").over(in_order))
+        .where(F.col("own"))
+    )
+    return _insert_missing_ticks(recorded, SIGNALS).select(
+        "session_id",
+        "pos",
+        "tick",
+        (F.col("tick") / rate_hz).alias("grid_time_s"),
+        F.col("sample_id").isNull().alias("inserted"),
+        "sample_id",
+        *SIGNALS,
+    )
 
 
 def impute_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw samples with their missing signals and codes filled in."""
-    return cleaning.impute(read_table(spark, data_dir, "sensor_samples"))
+    """Fill missing signals and codes from their neighbours in file order, without adding or moving rows."""
+    samples = spark.read.schema(SENSOR_SAMPLES).parquet(f"{data_dir}/sensor_samples.parquet")
+
+    codes = ["scenario_no", "mode_no"]
+    lines = samples.select("sample_id", "session_id", finite("ecg"), in_contact("gsr"), finite("slider_value"), *codes)
+    return fill_missing(split_series(lines, SESSION, ["sample_id"]), SIGNALS, codes).select(*lines.columns)
 
 
 def mask_error_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw samples without the body signals that a logger fault or a loose sensor spoiled."""
-    masked = cleaning.mask_faults(read_table(spark, data_dir, "sensor_samples"))
-    return masked.selectExpr("sample_id", "session_id", "faulty", *cleaning.SIGNALS, "masked_values")
+    """Blank both body signals unless the logger vouches for the row, and conductance that was read without contact."""
+    samples = spark.read.schema(SENSOR_SAMPLES).parquet(f"{data_dir}/sensor_samples.parquet")
+
+    is_sound = F.col("error_count").eqNullSafe(0)
+    ecg, gsr = F.when(is_sound, finite("ecg")), F.when(is_sound, in_contact("gsr"))
+    ecg_lost, gsr_lost = ~ecg.eqNullSafe(finite("ecg")), ~gsr.eqNullSafe(finite("gsr"))
+    return samples.select(
+        "sample_id",
+        "session_id",
+        (~is_sound).alias("faulty"),
+        ecg.alias("ecg"),
+        gsr.alias("gsr"),
+        finite("slider_value"),
+        (ecg_lost.cast("int") + gsr_lost.cast("int")).alias("masked_values"),
+    )
 
 
 def event_response_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How skin conductance and slider behave during each scripted event, straight from the raw recordings."""
-    return features.event_responses(read_table(spark, data_dir, "sensor_samples"), Study.from_tables(spark, data_dir))
+    """From raw recordings to a first answer: conductance, its movement and the slider during each scripted event."""
+    samples = spark.read.schema(SENSOR_SAMPLES).parquet(f"{data_dir}/sensor_samples.parquet")
+    scenarios = spark.read.schema(SCENARIOS).parquet(f"{data_dir}/scenarios.parquet")
+    schedule = spark.read.schema(EVENT_SCHEDULE).parquet(f"{data_dir}/event_schedule.parquet")
+
+    cleaned = with_neighbours(clean_recordings(samples), SESSION, previous={"last_gsr": F.col("gsr")})
+    measures = {
+        "gsr": F.col("gsr"),
+        "abs_change": F.abs(F.col("gsr") - F.coalesce("last_gsr", "gsr")),
+        "slider": F.col("slider_value") / SLIDER_RANGE,
+    }
+    # Summing per session first leaves few rows for the two distinct counts.
+    per_session = (
+        label_cleaned(cleaned, scenarios, schedule)
+        .where(F.col("stress_event").isNotNull())
+        .groupBy("session_id", "subject_id", "family", "stress_event")
+        .agg(
+            F.count("*").alias("samples"),
+            *(F.sum(value).alias(f"{name}_sum") for name, value in measures.items()),
+            *(F.count(value).alias(f"{name}_count") for name, value in measures.items()),
+        )
+    )
+    return per_session.groupBy("family", "stress_event").agg(
+        F.sum("samples").alias("samples"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.count_distinct("subject_id").alias("subjects"),
+        *(F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(f"mean_{name}") for name in measures),
+    )
+
+
+def _rows_on_grid() -> Column:
+    """Aggregate: about how many rows a session has once its gaps are closed. Few lines can make a long session."""
+    return F.greatest(F.count("*"), F.max("tick") - F.min("tick") + 1)
+
+
+def _insert_missing_ticks(recorded: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Let each recorded row bring an empty row for every tick between its `last_tick` and its own."""
+    tick = F.col("tick")
+    grid = expand_series(recorded, SESSION, ["sample_id"], F.least(F.col("last_tick") + 1, tick), tick)
+    own_values = {name: F.when(F.col("slot") == tick, F.col(name)) for name in ("sample_id", *values)}
+    return grid.withColumns({**own_values, "tick": F.col("slot")}).drop("slot", "last_tick", "own")
+
+
+# Audits
 
 
 def session_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """An inventory of the recordings. Those with an unknown scenario or mode are reported."""
-    folder = output_folder(spark, output_dir)
-    samples, scenarios = read_table(spark, data_dir, "sensor_samples"), read_table(spark, data_dir, "scenarios")
-    catalog = publish(audits.session_catalog(samples, scenarios), f"{folder}/session_catalog")
-    report(catalog.where("NOT known"), f"{folder}/unknown_sessions", "sessions have an unknown scenario or mode")
-    return catalog
+    """List every recording with its subject, route, driving mode and extent.
+
+    The list is stored as `session_catalog`, and the sessions with an unknown scenario or mode as `unknown_sessions`.
+    """
+    output_dir = output_dir or scratch_folder(spark)
+    samples = spark.read.schema(SENSOR_SAMPLES).parquet(f"{data_dir}/sensor_samples.parquet")
+    scenarios = spark.read.schema(SCENARIOS).parquet(f"{data_dir}/scenarios.parquet")
+
+    sessions = samples.groupBy("session_id").agg(
+        *(first_known(code, "sample_id").alias(code) for code in CODES),
+        F.count_distinct("mode_no").alias("modes_seen"),
+        F.count("*").alias("samples"),
+        F.min(to_tick("time_s")).alias("first_tick"),
+        F.max(to_tick("time_s")).alias("last_tick"),
+    )
+    named = sessions.join(scenarios, "scenario_no", "left").withColumn("mode_name", name_of("mode_no", MODES))
+    known = (F.col("family").isNotNull() & F.col("mode_name").isNotNull()).alias("known")
+    catalog = named.select(
+        "session_id", *CODES, "family", "mode_name", known, "modes_seen", "samples", "first_tick", "last_tick"
+    )
+
+    catalog.write.mode("overwrite").parquet(f"{output_dir}/session_catalog")
+    stored = spark.read.schema(catalog.schema).parquet(f"{output_dir}/session_catalog")
+    stored.where(~F.col("known")).write.mode("overwrite").parquet(f"{output_dir}/unknown_sessions")
+    return stored
+
 
+def sampling_rates(spark: SparkSession, data_dir: str, time_column: str = "time_s") -> DataFrame:
+    """Estimate each recording's real rate from the mean step between its lines, and flag those far from 100 Hz."""
+    samples = spark.read.parquet(f"{data_dir}/sensor_samples.parquet")
+    if time_column not in samples.columns:
+        raise ValueError(f"Column '{time_column}' not found; the samples have: {', '.join(samples.columns)}.")
 
-def sampling_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rate at which each recording was really sampled, flagged if it is far from 100 Hz."""
-    return audits.sampling_rates(read_as_stored(spark, data_dir, "sensor_samples"))
+    times = samples.select("session_id", "sample_id", finite(time_column))
+    in_order = Window.partitionBy("session_id", "chunk").orderBy("sample_id")
+    is_near = F.col("rate_hz").between(RATE_HZ - RATE_TOLERANCE_HZ, RATE_HZ + RATE_TOLERANCE_HZ)
+    return (
+        split_series(times, SESSION, ["sample_id"], before=1)
+        .withColumn("step", F.col(time_column) - F.lag(time_column).over(in_order))
+        .where(F.col("own"))
+        .groupBy("session_id")
+        .agg(F.count("step").alias("steps"), F.avg("step").alias("mean_step_s"))
+        .withColumn("rate_hz", F.when(F.abs("mean_step_s") >= 1e-9, 1 / F.col("mean_step_s")))
+        .withColumn("off_rate", F.col("rate_hz").isNull() | ~is_near)
+    )
 
 
 def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the recordings lack samples, and how many."""
-    return audits.gaps(read_table(spark, data_dir, "sensor_samples"))
+    """List every stretch of ticks for which a recording has no line, numbered in time order."""
+    samples = spark.read.schema(SENSOR_SAMPLES).parquet(f"{data_dir}/sensor_samples.parquet")
+
+    ticks = samples.select("session_id", "sample_id", to_tick("time_s")).dropna(subset="tick")
+    in_order = Window.partitionBy("session_id", "chunk").orderBy("tick", "sample_id")
+    gaps = (
+        split_series(ticks, SESSION, ["tick", "sample_id"], before=1)
+        .withColumn("missing_ticks", F.col("tick") - F.lag("tick").over(in_order) - 1)
+        .where(F.col("own") & (F.col("missing_ticks") > 0))
+    )
+    return with_running(gaps, SESSION, "earlier_gaps", F.sum, F.lit(1)).select(
+        "session_id",
+        (F.coalesce("earlier_gaps", F.lit(0)) + 1).alias("gap_no"),
+        (F.col("tick") - F.col("missing_ticks")).alias("first_missing_tick"),
+        (F.col("tick") - 1).alias("last_missing_tick"),
+        "missing_ticks",
+    )
 
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many values each subject's recordings lack, column by column."""
-    return audits.missing_values(read_table(spark, data_dir, "sensor_samples"))
+    """Count the unusable values per subject and column, and the sessions that lack a column altogether."""
+    samples = spark.read.schema(SENSOR_SAMPLES).parquet(f"{data_dir}/sensor_samples.parquet")
+
+    audited = ["time_s", *SIGNALS, "error_count", "scenario_no", "mode_no"]
+    return (
+        samples.withColumns({name: finite(name) for name in ("time_s", "ecg", "slider_value")})
+        .withColumn("gsr", in_contact("gsr"))
+        .groupBy("subject_id", "session_id")
+        .agg(F.count("*").alias("lines"), *(F.count(name).alias(name) for name in audited))
+        .unpivot(["subject_id", "lines"], audited, "column_name", "present")
+        .groupBy("subject_id", "column_name")
+        .agg(
+            F.sum("lines").alias("samples"),
+            F.sum(F.col("lines") - F.col("present")).alias("missing"),
+            (F.sum(F.col("lines") - F.col("present")) / F.sum("lines")).alias("missing_share"),
+            F.count_if(F.col("present") == 0).alias("empty_sessions"),
+        )
+    )
 
 
 def schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each scripted event every recording captured."""
-    return audits.schedule_coverage(read_table(spark, data_dir, "sensor_samples"), Study.from_tables(spark, data_dir))
+    """Check how fully each recording captured every scripted event of its route.
+
+    Counts the samples inside an entry, those of them that no earlier entry claims, and the ticks that they cover.
+    """
+    enable_checkpoints(spark)
+    samples = spark.read.schema(SENSOR_SAMPLES).parquet(f"{data_dir}/sensor_samples.parquet")
+    scenarios = spark.read.schema(SCENARIOS).parquet(f"{data_dir}/scenarios.parquet")
+    schedule = spark.read.schema(EVENT_SCHEDULE).parquet(f"{data_dir}/event_schedule.parquet")
+
+    sessions = session_families(samples, scenarios).checkpoint()
+    timed = samples.select("sample_id", "session_id", "time_s").where(is_finite("time_s"))
+    recorded = (
+        label_events(skew_join(timed, sessions, SESSION), schedule)
+        .join(schedule.drop("event"), "family")
+        .where((F.col("lo_s") <= F.col("time_s")) & (F.col("time_s") < F.col("hi_s")))
+        .groupBy("session_id", "entry_no")
+        .agg(
+            F.count("*").alias("samples"),
+            F.count_if(F.col("winning_entry") == F.col("entry_no")).alias("won_samples"),
+            F.count_distinct(to_tick("time_s")).alias("ticks"),
+        )
+    )
+    scripted = sessions.join(schedule, "family").select("session_id", "entry_no", "event")
+    return scripted.join(recorded, ["session_id", "entry_no"], "left").fillna(0)

@@ -1,79 +1,568 @@
-"""Heart and skin features, from raw recordings or from samples that were processed earlier."""
+"""Physiological features at 100 Hz, from the heart signal (ECG) and from skin conductance (EDA).
 
-from pyspark.sql import DataFrame, SparkSession
+Whatever looks only a fixed number of rows around, such as a filter or the search for a peak, runs in numpy on one
+session or chunk at a time. Whatever may lie any distance away, such as the next beat or a response's recovery,
+comes from Spark windows. All filters are symmetric, so they delay nothing.
+"""
 
-from sensorframe.operators import ecg, eda, features
-from sensorframe.sources.sinks import publish, report
-from sensorframe.sources.study import Study
-from sensorframe.sources.tables import column_names, read_table
-from sensorframe.storage import output_folder, stage
+from collections.abc import Sequence
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from sensorframe.functions.columns import finite, is_finite
+from sensorframe.operators.series import apply_to_chunks, split_series, with_neighbours, with_running, with_totals
+from sensorframe.operators.skew import skew_join
+from sensorframe.plans.recordings import CODES, clean_recordings, fill_missing, label_cleaned
+from sensorframe.storage import enable_checkpoints, scratch_folder
+from sensorframe.study import EVENT_SCHEDULE, FEATURE_SAMPLES, RATE_HZ, SCENARIOS, SENSOR_SAMPLES, SESSION
+
+ROW = ["session_id", "pos", "tick"]
+# Three seconds hold too few beats, and too little of the slow level, to give features.
+MIN_SESSION_ROWS = 300
+
+# At 100 Hz, 50 Hz hum changes sign with every row. These weights cancel it and keep R peaks sharp.
+HUM_FILTER = np.array([-1, 4, 10, 4, -1]) / 16
+DRIFT_REACH = 50
+REFRACTORY_ROWS = 30
+MIN_RAW_PROMINENCE_MV = 0.4
+MIN_CLEAN_HEIGHT_MV = 0.5
+# Per wave, the rows from the R peak within which its extreme is looked for, and whether it points up or down.
+WAVE_SEARCH = {"p": (-25, -11, 1), "q": (-10, -1, -1), "r": (0, 0, 1), "s": (1, 10, -1), "t": (11, 40, 1)}
+# A wave begins and ends where it has fallen to a share of its height above the lowest point of that flank.
+FLANK_ROWS = {"p": 10, "r": 10, "t": 20}
+FOOT_SHARE = 0.15
+BEAT_REACH = 60
+LANDMARKS = [*WAVE_SEARCH, *(f"{wave}_{side}" for wave in FLANK_ROWS for side in ("onset", "offset"))]
+# Beats are compared over these rows around the R peak. The per-sample table takes every second one, which
+# follows the full score closely at half its cost.
+BEAT_ROWS = np.arange(-20, 41)
+# The columns that mark a landmark's row with a 1.
+HEART_MARKS = {
+    "ecg_r_peaks": "r",
+    "ecg_p_peaks": "p",
+    "ecg_p_onsets": "p_onset",
+    "ecg_p_offsets": "p_offset",
+    "ecg_q_peaks": "q",
+    "ecg_r_onsets": "r_onset",
+    "ecg_r_offsets": "r_offset",
+    "ecg_s_peaks": "s",
+    "ecg_t_peaks": "t",
+    "ecg_t_onsets": "t_onset",
+    "ecg_t_offsets": "t_offset",
+}
+
+# Centred means over 0.15 s and 8 s pass what is slower than about 3 Hz and 0.05 Hz.
+NOISE_REACH = 7
+TONIC_REACH = 400
+CREST_REACH = 50
+MIN_AMPLITUDE_US = 0.05
+# Second-order Butterworth low-pass at 3 Hz: weights of the last three inputs and of the last two outputs.
+LOW_PASS_INPUT = (0.00782, 0.01564, 0.00782)
+LOW_PASS_FEEDBACK = (1.73473, -0.76601)
+# After this many rows an input's weight has decayed below 1e-29, far beneath the precision of a double.
+LOW_PASS_MEMORY = 512
+
+DIFFERENCED = ["ecg_raw", "eda_raw", "ecg_clean", "eda_clean"]
+
+
+# The full feature table
 
 
 def session_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The full processed table, stored by subject. Sessions for which a signal gave no features are reported."""
-    folder = output_folder(spark, output_dir)
-    samples = read_table(spark, data_dir, "sensor_samples")
-    processed = features.session_features(samples, Study.from_tables(spark, data_dir))
-    stored = publish(processed, f"{folder}/session_features", by=["subject_id"])
-    report(features.fallback_sessions(stored), f"{folder}/without_features", "sessions lack a signal's features")
+    """Build the processed table: every cleaned row with all heart and skin features and their first differences.
+
+    The table is stored by subject in `session_features`. Sessions for which a signal gave no features are listed
+    in `without_features`.
+    """
+    output_dir = output_dir or scratch_folder(spark)
+    samples = spark.read.schema(SENSOR_SAMPLES).parquet(f"{data_dir}/sensor_samples.parquet")
+    scenarios = spark.read.schema(SCENARIOS).parquet(f"{data_dir}/scenarios.parquet")
+    schedule = spark.read.schema(EVENT_SCHEDULE).parquet(f"{data_dir}/event_schedule.parquet")
+
+    processed = extract_features(label_cleaned(clean_recordings(samples), scenarios, schedule))
+
+    path = f"{output_dir}/session_features"
+    processed.hint("rebalance", "subject_id").write.mode("overwrite").partitionBy("subject_id").parquet(path)
+    stored = spark.read.schema(processed.schema).parquet(path)
+    sessions_without_features(stored).write.mode("overwrite").parquet(f"{output_dir}/without_features")
     return stored.drop("subject_id")
 
 
 def recordings_to_feature_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The raw recordings as a stored `feature_samples` table, on which every analysis and training query runs."""
-    samples, columns = read_table(spark, data_dir, "sensor_samples"), column_names("feature_samples")
-    processed = features.session_features(samples, Study.from_tables(spark, data_dir))
-    needed = stage(processed.selectExpr(*(name for name in processed.columns if name in (*features.ROW, *columns))))
-    path = f"{output_folder(spark, output_dir)}/feature_samples.parquet"
-    return publish(features.to_feature_samples(needed).selectExpr(*columns), path)
+    """Process raw recordings into `feature_samples.parquet`, the table that the analysis and training jobs read."""
+    output_dir = output_dir or scratch_folder(spark)
+    samples = spark.read.schema(SENSOR_SAMPLES).parquet(f"{data_dir}/sensor_samples.parquet")
+    scenarios = spark.read.schema(SCENARIOS).parquet(f"{data_dir}/scenarios.parquet")
+    schedule = spark.read.schema(EVENT_SCHEDULE).parquet(f"{data_dir}/event_schedule.parquet")
 
+    columns, unnumbered = StructType.fromDDL(FEATURE_SAMPLES).names, f"{scratch_folder(spark)}/unnumbered"
+    processed = extract_features(label_cleaned(clean_recordings(samples), scenarios, schedule))
+    processed.select([name for name in processed.columns if name in ROW + columns]).write.parquet(unnumbered)
 
-def eda_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smoothed skin conductance with its slow level and fast response."""
-    return features.decompose_skin_signal(read_table(spark, data_dir, "sensor_samples"))
+    path = f"{output_dir}/feature_samples.parquet"
+    number_samples(spark.read.parquet(unnumbered)).select(*columns).write.mode("overwrite").parquet(path)
+    return spark.read.schema(FEATURE_SAMPLES).parquet(path)
+
+
+def extract_features(labelled: DataFrame) -> DataFrame:
+    """All features of cleaned and labelled sessions. Those of an unusable signal are null, and the rows stay."""
+    context = [*CODES, "slider_value", "stress_event"]
+    differences = [f"{name}_diff" for name in DIFFERENCED]
+    filtered = f"""
+        ecg_clean DOUBLE, eda_clean DOUBLE, eda_tonic DOUBLE, eda_phasic DOUBLE, is_crest BOOLEAN, heart_marks INT,
+        beat STRUCT<p: INT, t: INT, t_offset: INT, shape: ARRAY<DOUBLE>>,
+        {", ".join(f"{name} DOUBLE" for name in differences)}"""
+
+    def filter_signals(chunk: pa.Table) -> dict[str, Any]:
+        ecg, eda = chunk["ecg_raw"].to_numpy(), chunk["eda_raw"].to_numpy()
+        signals = {"ecg_raw": ecg, "eda_raw": eda, "ecg_clean": _clean_ecg(ecg), **_decompose(eda)}
+        peaks = find_r_peaks(ecg)
+        waves = _find_waves(signals["ecg_clean"], peaks)
+        beats = {name: pa.array(waves[name], pa.int32(), from_pandas=True) for name in ("p", "t", "t_offset")}
+        beats["shape"] = _beat_shapes(signals["ecg_clean"], peaks, BEAT_ROWS[::2])
+        return {
+            **signals,
+            **{f"{name}_diff": np.diff(signals[name], prepend=signals[name][0]) for name in DIFFERENCED},
+            "is_crest": _is_crest(signals["eda_phasic"]),
+            "heart_marks": _mark_waves(waves, peaks, len(ecg)),
+            "beat": _on_peak_rows(beats, peaks, len(ecg)),
+        }
+
+    raw = labelled.select(*ROW, "chunk", "sample_id", *context, _usable("ecg", "ecg_raw"), _usable("gsr", "eda_raw"))
+    rows = apply_to_chunks(raw, SESSION, filter_signals, filtered, TONIC_REACH + CREST_REACH)
+
+    # Finished columns pass through the windows in one struct, which Spark copies as a single block.
+    finished = ["tick", *context, "ecg_raw", "ecg_clean", "heart_marks", "eda_raw", "eda_tonic", *differences]
+    rows = rows.withColumn("finished", F.struct(*finished)).drop(*finished)
+    rows = _with_quality(_with_phases(rows), len(BEAT_ROWS[::2]))
+    beat_rate = F.when(F.col("beat").isNotNull(), 60 * RATE_HZ / (F.col("pos") - F.col("last_peak")))
+    rows = fill_missing(rows.withColumn("ecg_rate", beat_rate), signals=["ecg_rate"], codes=["quality"])
+    rows = _with_responses(rows).select("*", "finished.*")
+
+    has_ecg, has_eda, is_response = F.col("ecg_raw").isNotNull(), F.col("eda_raw").isNotNull(), F.col("is_response")
+    response_features = {
+        "eda_scr_onsets": F.col("is_onset").cast("int"),
+        "eda_scr_peaks": is_response.cast("int"),
+        "eda_scr_recovery": F.col("is_recovery").cast("int"),
+        "eda_scr_height": F.when(is_response, F.col("eda_clean")),
+        "eda_scr_amplitude": F.when(is_response, F.col("amplitude")),
+        "eda_scr_risetime": F.when(is_response, F.col("rise_time_s")),
+        "eda_scr_recoverytime": F.when(is_response, F.col("recovery_time_s")),
+    }
+    return rows.select(
+        *ROW,
+        *context,
+        "ecg_raw",
+        "ecg_clean",
+        "ecg_rate",
+        F.when(has_ecg, F.coalesce("quality", F.lit(0))).alias("ecg_quality"),
+        *(F.when(has_ecg, F.shiftright("heart_marks", bit) % 2).alias(name) for bit, name in enumerate(HEART_MARKS)),
+        F.col("atrial_phase").alias("ecg_phase_atrial"),
+        F.col("ventricular_phase").alias("ecg_phase_ventricular"),
+        F.col("atrial_completion").alias("ecg_phase_completion_atrial"),
+        F.col("ventricular_completion").alias("ecg_phase_completion_ventricular"),
+        "eda_raw",
+        "eda_clean",
+        "eda_tonic",
+        "eda_phasic",
+        *(F.when(has_eda, F.coalesce(value, F.lit(0))).alias(name) for name, value in response_features.items()),
+        *differences,
+    )
+
+
+def sessions_without_features(processed: DataFrame, session: str = "session_id") -> DataFrame:
+    """The sessions of a processed table that are too short or lack a signal, and which features they are without."""
+    without_ecg, without_eda = F.col("ecg_raw").isNull(), F.col("eda_raw").isNull()
+    return processed.where((F.col("pos") == 0) & (without_ecg | without_eda)).select(
+        session, "subject_id", without_ecg.alias("without_ecg"), without_eda.alias("without_eda")
+    )
+
+
+def number_samples(processed: DataFrame) -> DataFrame:
+    """Give the rows of a stored processed table a `time_s` and a `sample_id` that rises through all sessions."""
+    enable_checkpoints(processed.sparkSession)
+    sessions = processed.groupBy("session_id").count().withColumn("table", F.lit(0)).checkpoint()
+    sessions = with_running(split_series(sessions, ["table"], SESSION), ["table"], "first_id", F.sum, F.col("count"))
+    return skew_join(processed, sessions.select("session_id", "first_id").fillna(0), SESSION).select(
+        (F.col("first_id") + F.col("pos")).alias("sample_id"),
+        (F.col("tick") / RATE_HZ).alias("time_s"),
+        *processed.columns,
+    )
+
+
+def first_differences(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = ("ecg_raw", "ecg_clean", "eda_clean")
+) -> DataFrame:
+    """Give each processed signal's change from one sample to the next; it is 0 on a session's first row."""
+    features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
+
+    signals = features.select("sample_id", "session_id", *map(finite, columns))
+    in_order = Window.partitionBy("session_id", "chunk").orderBy("sample_id")
+    changes = {
+        f"{name}_diff": F.when(F.col("pos") == 0, 0.0).otherwise(F.col(name) - F.lag(name).over(in_order))
+        for name in columns
+    }
+    rows = split_series(signals, SESSION, ["sample_id"], before=1)
+    return rows.withColumns(changes).where(F.col("own")).select("sample_id", "session_id", *changes)
+
+
+def _usable(signal: str, name: str) -> Column:
+    """A cleaned signal under its feature name, null in sessions that are too short to give features."""
+    return F.when(F.col("length") >= MIN_SESSION_ROWS, F.col(signal)).alias(name)
+
+
+# Heart signal
 
 
 def ecg_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The heart signal without drift and mains hum."""
-    return features.clean_heart_signal(read_table(spark, data_dir, "sensor_samples"))
+    """Remove offset, slow drift and mains hum from the heart signal of the cleaned recordings."""
+    samples = spark.read.schema(SENSOR_SAMPLES).parquet(f"{data_dir}/sensor_samples.parquet")
+
+    def filter_signal(chunk: pa.Table) -> dict[str, np.ndarray]:
+        return {"ecg_clean": _clean_ecg(chunk["ecg_raw"].to_numpy())}
+
+    raw = clean_recordings(samples).select(*ROW, "chunk", _usable("ecg", "ecg_raw"))
+    return apply_to_chunks(raw, SESSION, filter_signal, "ecg_clean DOUBLE", DRIFT_REACH).drop("chunk")
 
 
 def heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Heartbeats and the heart rate at every sample."""
-    return features.heart_rate(read_table(spark, data_dir, "sensor_samples"))
+    """Mark the R peak of every heartbeat, and give each sample a rate that is linear between the beats."""
+    samples = spark.read.schema(SENSOR_SAMPLES).parquet(f"{data_dir}/sensor_samples.parquet")
+
+    def mark_peaks(chunk: pa.Table) -> dict[str, np.ndarray]:
+        ecg = chunk["ecg_raw"].to_numpy()
+        marks = np.where(np.isnan(ecg), np.nan, 0)
+        marks[find_r_peaks(ecg)] = 1
+        return {"ecg_r_peaks": marks}
+
+    raw = clean_recordings(samples).select(*ROW, "chunk", _usable("ecg", "ecg_raw"))
+    marked = apply_to_chunks(raw, SESSION, mark_peaks, "ecg_r_peaks INT", REFRACTORY_ROWS)
+    peak = F.when(F.col("ecg_r_peaks") == 1, F.col("pos"))
+    timed = with_neighbours(marked, SESSION, previous={"last_peak": peak})
+    rates = timed.withColumn("ecg_rate", 60 * RATE_HZ / (peak - F.col("last_peak")))
+    return fill_missing(rates, ["ecg_rate"]).select(*ROW, "ecg_r_peaks", "ecg_rate")
+
+
+def ecg_wave_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every heartbeat with the samples of its P, Q, S and T peaks, and the time since the beat before.
+
+    A peak is null if the recording begins or ends within the rows in which it is looked for.
+    """
+    features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
+
+    beats = _with_beats(features).where(F.col("beat").isNotNull())
+    beats = with_neighbours(beats, SESSION, previous={"last_peak": F.col("pos")})
+    beats = with_running(beats, SESSION, "earlier_beats", F.sum, F.lit(1))
+    peak_samples = []
+    for wave in "pqst":
+        first, last, _ = WAVE_SEARCH[wave]
+        is_whole = (F.col("pos") + first >= 0) & (F.col("pos") + last < F.col("length"))
+        peak_samples.append(F.when(is_whole, F.col(f"beat.{wave}_sample_id")).alias(f"{wave}_sample_id"))
+    return beats.select(
+        "beat.r_sample_id",
+        "session_id",
+        (F.coalesce("earlier_beats", F.lit(0)) + 1).alias("beat_no"),
+        *peak_samples,
+        ((F.col("pos") - F.col("last_peak")) / RATE_HZ).alias("rr_s"),
+    )
+
+
+def ecg_wave_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every heartbeat with the samples at which its P, R and T waves begin, peak and end, and their durations."""
+    features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
+
+    columns = ["beat.r_sample_id", "session_id"]
+    for wave in FLANK_ROWS:
+        columns += [f"beat.{name}_sample_id" for name in (f"{wave}_onset", wave, f"{wave}_offset") if name != "r"]
+        duration = (F.col(f"beat.{wave}_offset") - F.col(f"beat.{wave}_onset")) / RATE_HZ
+        columns.append(duration.alias(f"{wave}_duration_s"))
+    return _with_beats(features).where(F.col("beat").isNotNull()).select(*columns)
+
+
+def ecg_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every whole heartbeat by its likeness to the session's mean beat; motion noise scores low."""
+    features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
+
+    whole_beats = _with_beats(features).where(F.col("beat.shape").isNotNull())
+    return _with_quality(whole_beats, len(BEAT_ROWS)).select("beat.r_sample_id", "session_id", "likeness", "quality")
+
+
+def cardiac_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each sample between two R peaks the phase of the atria and of the ventricles, and how far each has run."""
+    features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
+
+    phased = _with_phases(_with_beats(features)).where(F.col("atrial_phase").isNotNull())
+    return phased.select(
+        "sample_id", "session_id", "atrial_phase", "atrial_completion", "ventricular_phase", "ventricular_completion"
+    )
+
+
+def _with_beats(features: DataFrame) -> DataFrame:
+    """The known values of `ecg_clean` as split sessions, in which the row of each R peak describes its `beat`.
+
+    A beat has every landmark as a distance in rows and as a sample id, and the `shape` of the signal around it.
+    """
+    places = ", ".join(f"{name}: INT, {name}_sample_id: BIGINT" for name in LANDMARKS)
+
+    def find_beats(chunk: pa.Table) -> dict[str, pa.Array]:
+        ecg, beats = chunk["ecg_clean"].to_numpy(), {}
+        peaks = np.flatnonzero(_is_local_maximum(ecg, REFRACTORY_ROWS) & (ecg > MIN_CLEAN_HEIGHT_MV))
+        waves, sample_ids = _find_waves(ecg, peaks), chunk["sample_id"].combine_chunks()
+        for name in LANDMARKS:
+            beats[name] = pa.array(waves[name], pa.int32(), from_pandas=True)
+            beats[f"{name}_sample_id"] = sample_ids.take(pa.array(peaks + waves[name], pa.int64(), from_pandas=True))
+        beats["shape"] = _beat_shapes(ecg, peaks, BEAT_ROWS)
+        return {"beat": _on_peak_rows(beats, peaks, len(ecg))}
+
+    signal = features.select("session_id", "sample_id", "ecg_clean").where(is_finite("ecg_clean"))
+    rows = split_series(signal, SESSION, ["sample_id"])
+    return apply_to_chunks(rows, SESSION, find_beats, f"beat STRUCT<{places}, shape: ARRAY<DOUBLE>>", BEAT_REACH)
+
+
+def _with_phases(rows: DataFrame) -> DataFrame:
+    """Add systole (1) or diastole (0) of both chambers and its completion; null unless between two R peaks.
+
+    Atrial systole lasts from the P peak to the R peak, ventricular systole from there to the end of the T wave.
+    Also adds `last_peak`, the position of the latest R peak before the row.
+    """
+    pos, beat = F.col("pos"), F.col("beat")
+    peak, t_end = F.when(beat.isNotNull(), pos), pos + F.coalesce(beat.t_offset, beat.t + 1)
+    rows = with_neighbours(
+        rows,
+        SESSION,
+        previous={"last_peak": peak, "last_t_end": t_end},
+        following={"next_peak": peak, "next_p": pos + beat.p},
+    )
+
+    start, stop = F.coalesce(peak, "last_peak"), F.col("next_peak")
+    atrial_turn, ventricular_turn = F.col("next_p"), F.least(F.coalesce(t_end, "last_t_end"), stop)
+    phases = {}
+    for chamber, turn, is_systole in (
+        ("atrial", atrial_turn, pos >= atrial_turn),
+        ("ventricular", ventricular_turn, pos < ventricular_turn),
+    ):
+        completion = F.when(pos < turn, (pos - start) / (turn - start)).otherwise((pos - turn) / (stop - turn))
+        phases[f"{chamber}_phase"] = F.when(start < stop, is_systole.cast("int"))
+        phases[f"{chamber}_completion"] = F.when(start < stop, completion)
+    return rows.withColumns(phases)
+
+
+def _with_quality(rows: DataFrame, places: int) -> DataFrame:
+    """Add each whole beat's `likeness`, its correlation with the session's mean beat over the shape's `places`.
+
+    `quality` is the likeness on a scale from the session's worst beat, 0, to its best, 1.
+    """
+    # Correlation ignores scale, so the sum of the beats stands in for their mean. Shapes are centred already,
+    # which makes the correlation the cosine between two of them.
+    shape, template = F.col("beat.shape"), F.col("template")
+    sums = {f"place_{place}": F.sum(shape[place]) for place in range(places)}
+    rows = with_totals(rows, SESSION, sums).withColumn("template", F.when(shape.isNotNull(), F.array(*sums)))
+
+    def dot(left: Column, right: Column) -> Column:
+        return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
+
+    cosine = F.try_divide(dot(shape, template), F.sqrt(dot(shape, shape) * dot(template, template)))
+    rows = rows.withColumn("likeness", cosine).drop("template", *sums)
+    rows = with_totals(rows, SESSION, {"worst": F.min("likeness"), "best": F.max("likeness")})
+    likeness, spread = F.col("likeness"), F.col("best") - F.col("worst")
+    quality = F.when(spread < 1e-9, 1.0).otherwise((likeness - F.col("worst")) / spread)
+    return rows.withColumn("quality", F.when(likeness.isNotNull(), quality))
+
+
+def _clean_ecg(raw: np.ndarray) -> np.ndarray:
+    without_hum = np.convolve(np.pad(raw, len(HUM_FILTER) // 2, mode="edge"), HUM_FILTER, "valid")
+    return without_hum - moving_mean(raw, DRIFT_REACH)
+
+
+def find_r_peaks(raw: np.ndarray) -> np.ndarray:
+    """The rows at which a raw ECG is highest within the refractory time and stands out from its surroundings."""
+    is_prominent = raw - moving_mean(raw, REFRACTORY_ROWS) > MIN_RAW_PROMINENCE_MV
+    return np.flatnonzero(_is_local_maximum(raw, REFRACTORY_ROWS) & is_prominent)
+
+
+def _find_waves(ecg: np.ndarray, peaks: np.ndarray) -> dict[str, np.ndarray]:
+    """Per landmark, its distance in rows from each R peak; NaN where the recording stops short of it."""
+    padded, centres, waves = np.pad(ecg, BEAT_REACH, constant_values=np.nan), peaks[:, None] + BEAT_REACH, {}
+    for wave, (first, last, sign) in WAVE_SEARCH.items():
+        searched = sign * padded[centres + np.arange(first, last + 1)]
+        top = first + np.nan_to_num(searched, nan=-np.inf).argmax(axis=1, keepdims=True)
+        height = padded[centres + top]
+        waves[wave] = np.where(np.isnan(height), np.nan, top).ravel()
+        if wave not in FLANK_ROWS:
+            continue
+        for side, direction in (("onset", -1), ("offset", 1)):
+            places = top + direction * np.arange(1, FLANK_ROWS[wave] + 1)
+            flank = padded[centres + places]
+            if wave == "t":
+                # The T wave never begins within the rows of the S wave.
+                flank[places < WAVE_SEARCH["s"][1]] = np.nan
+            lowest = np.fmin.reduce(flank, axis=1, keepdims=True)
+            died_down = flank <= lowest + FOOT_SHARE * (height - lowest).clip(min=0)
+            foot = places[np.arange(len(peaks)), died_down.argmax(axis=1)]
+            waves[f"{wave}_{side}"] = np.where(died_down.any(axis=1), foot, np.nan)
+    return waves
+
+
+def _mark_waves(waves: dict[str, np.ndarray], peaks: np.ndarray, rows: int) -> np.ndarray:
+    """Per row, one bit for each of `HEART_MARKS`. P and T waves that collide with another beat are left out."""
+    at = {name: peaks + distance for name, distance in waves.items()}
+    clear_p, clear_t = ~np.isnan(at["p_onset"]), ~np.isnan(at["t_offset"])
+    clear_p[1:] &= (at["p"][1:] > at["s"][:-1]) & (at["p_onset"][1:] > peaks[:-1])
+    next_wave = np.where(clear_p, at["p"], at["q"])[1:]
+    clear_t[:-1] &= (at["t"][:-1] < next_wave) & (at["t_offset"][:-1] < peaks[1:])
+
+    marks = np.zeros(rows, np.int32)
+    for bit, landmark in enumerate(HEART_MARKS.values()):
+        marked = ~np.isnan(at[landmark]) & {"p": clear_p, "t": clear_t}.get(landmark[0], True)
+        marks[at[landmark][marked].astype(int)] |= 1 << bit
+    return marks
+
+
+def _beat_shapes(ecg: np.ndarray, peaks: np.ndarray, distances: np.ndarray) -> pa.ListArray:
+    """Per R peak, the signal at the given distances less its mean there; null if the recording cuts the beat."""
+    is_whole = (peaks + distances[0] >= 0) & (peaks + distances[-1] < len(ecg))
+    shapes = ecg[peaks[is_whole, None] + distances]
+    shapes -= shapes.mean(axis=1, keepdims=True)
+    ends = np.r_[0, np.cumsum(is_whole)] * len(distances)
+    return pa.ListArray.from_arrays(ends.astype(np.int32), shapes.ravel(), mask=pa.array(~is_whole))
+
+
+def _on_peak_rows(beats: dict[str, pa.Array], peaks: np.ndarray, rows: int) -> pa.StructArray:
+    """A column that holds each beat's fields on the row of its R peak, and null on all other rows."""
+    beat_of_row = np.full(rows, -1)
+    beat_of_row[peaks] = np.arange(len(peaks))
+    described = pa.StructArray.from_arrays(list(beats.values()), list(beats))
+    return described.take(pa.array(beat_of_row, mask=beat_of_row < 0))
+
+
+# Skin conductance
+
+
+def eda_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smooth the conductance of the cleaned recordings, and split it into a slow level and a fast response."""
+    samples = spark.read.schema(SENSOR_SAMPLES).parquet(f"{data_dir}/sensor_samples.parquet")
+
+    def decompose(chunk: pa.Table) -> dict[str, np.ndarray]:
+        return _decompose(chunk["eda_raw"].to_numpy())
+
+    raw = clean_recordings(samples).select(*ROW, "chunk", _usable("gsr", "eda_raw"))
+    parts = "eda_clean DOUBLE, eda_tonic DOUBLE, eda_phasic DOUBLE"
+    return apply_to_chunks(raw, SESSION, decompose, parts, TONIC_REACH).drop("chunk")
 
 
 def recursive_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Skin conductance after a 3 Hz low-pass that is run in both directions."""
-    return features.low_pass_skin_signal(read_table(spark, data_dir, "sensor_samples"))
+    """Run a recursive 3 Hz low-pass over the conductance, first forwards and then backwards to undo its delay."""
+    samples = spark.read.schema(SENSOR_SAMPLES).parquet(f"{data_dir}/sensor_samples.parquet")
 
+    # The recursion forgets its input quickly, so it equals a convolution with its response to one impulse.
+    response = [0.0, 0.0]
+    for weight in np.pad(LOW_PASS_INPUT, (0, LOW_PASS_MEMORY - len(LOW_PASS_INPUT))):
+        response.append(weight + LOW_PASS_FEEDBACK[0] * response[-1] + LOW_PASS_FEEDBACK[1] * response[-2])
+    weights = np.array(response[2:])
 
-def first_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much the processed signals change from sample to sample."""
-    processed = read_table(spark, data_dir, "feature_samples")
-    return features.first_differences(processed, ["ecg_raw", "ecg_clean", "eda_clean"])
+    def one_pass(values: np.ndarray) -> np.ndarray:
+        return values[0] + np.convolve(values - values[0], weights)[: len(values)]
+
+    def smooth(chunk: pa.Table) -> dict[str, np.ndarray]:
+        forward = one_pass(chunk["gsr"].to_numpy())
+        return {"gsr_forward": forward, "gsr_smooth": one_pass(forward[::-1])[::-1]}
+
+    raw = clean_recordings(samples).select(*ROW, "chunk", "gsr")
+    smoothed = apply_to_chunks(raw, SESSION, smooth, "gsr_forward DOUBLE, gsr_smooth DOUBLE", LOW_PASS_MEMORY)
+    return smoothed.select(*ROW, "gsr_forward", "gsr_smooth")
 
 
 def scr_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Skin conductance responses with their size and timing."""
-    return eda.responses(read_table(spark, data_dir, "feature_samples"))
+    """List the skin conductance responses: each one's rise from the last trough, and its fall by half if that comes."""
+    features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
 
+    def mark_crests(chunk: pa.Table) -> dict[str, np.ndarray]:
+        return {"is_crest": _is_crest(chunk["eda_phasic"].to_numpy())}
 
-def ecg_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely every heartbeat resembles its session's typical one."""
-    return ecg.beat_quality(read_table(spark, data_dir, "feature_samples"))
+    known = features.where(is_finite("eda_clean", "eda_phasic"))
+    rows = split_series(known.select("session_id", "sample_id", "eda_clean", "eda_phasic"), SESSION, ["sample_id"])
+    rows = apply_to_chunks(rows, SESSION, mark_crests, "is_crest BOOLEAN", CREST_REACH)
+    responses = _with_responses(rows).where(F.col("is_response"))
+    return responses.select(
+        F.col("sample_id").alias("peak_sample_id"),
+        "session_id",
+        F.col("trough.sample_id").alias("onset_sample_id"),
+        F.col("eda_clean").alias("height"),
+        "amplitude",
+        "rise_time_s",
+        F.col("recovery.sample_id").alias("recovery_sample_id"),
+        "recovery_time_s",
+    )
 
 
-def ecg_wave_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The P, Q, R, S and T peaks of every heartbeat."""
-    return ecg.wave_peaks(read_table(spark, data_dir, "feature_samples"))
+def _with_responses(rows: DataFrame) -> DataFrame:
+    """Measure each crest from the `trough` before it to its `recovery`, and mark these rows if it is a response."""
+    pos, phasic, is_crest, last_crest = F.col("pos"), F.col("eda_phasic"), F.col("is_crest"), F.col("last_crest")
+    rows = with_neighbours(rows, SESSION, previous={"last_crest": F.when(is_crest, pos)})
 
+    # Ranking by the latest crest first makes the running maximum start afresh behind every crest.
+    depth = F.struct(F.coalesce(last_crest, F.lit(-1)).alias("crest"), (-phasic).alias("depth"), "pos", "sample_id")
+    rows = (
+        with_running(rows, SESSION, "trough", F.max, F.when(~is_crest, depth))
+        .withColumn("amplitude", F.when(is_crest, phasic + F.col("trough.depth")))
+        .withColumn("is_response", F.round("amplitude", 6) >= MIN_AMPLITUDE_US)
+    )
 
-def ecg_wave_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The beginning and end of every heartbeat's P, R and T waves."""
-    return ecg.wave_bounds(read_table(spark, data_dir, "feature_samples"))
+    # A crest that is too small to count still ends the wait for the recovery of the response before it.
+    half_way = F.when(F.col("is_response"), phasic - F.col("amplitude") / 2).when(is_crest, -np.inf)
+    onset = F.when(F.col("is_response"), F.col("trough.pos"))
+    rows = with_neighbours(rows, SESSION, previous={"half_way": half_way}, following={"next_onset": onset})
 
+    is_down = ~is_crest & (phasic <= F.col("half_way") + 1e-9)
+    rows = with_neighbours(
+        rows,
+        SESSION,
+        previous={"last_recovered": F.when(is_down, last_crest)},
+        following={"next_down": F.when(is_down, F.struct("last_crest", "pos", "sample_id"))},
+    )
+    recovery = F.when(F.col("next_down.last_crest") == pos, F.col("next_down"))
+    return rows.withColumns(
+        {
+            "is_onset": F.col("next_onset") == pos,
+            "is_recovery": is_down & ~F.col("last_recovered").eqNullSafe(last_crest),
+            "recovery": recovery,
+            "rise_time_s": (pos - F.col("trough.pos")) / RATE_HZ,
+            "recovery_time_s": (recovery["pos"] - pos) / RATE_HZ,
+        }
+    )
 
-def cardiac_phases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where in the cycle of the atria and of the ventricles each sample lies."""
-    return ecg.cardiac_phases(read_table(spark, data_dir, "feature_samples"))
+
+def _decompose(raw: np.ndarray) -> dict[str, np.ndarray]:
+    clean, tonic = moving_mean(raw, NOISE_REACH), moving_mean(raw, TONIC_REACH)
+    return {"eda_clean": clean, "eda_tonic": tonic, "eda_phasic": clean - tonic}
+
+
+def _is_crest(phasic: np.ndarray) -> np.ndarray:
+    """Where the fast response is at its highest within half a second. The two ends do not count."""
+    highest = _is_local_maximum(phasic, CREST_REACH)
+    highest[[0, -1]] = False
+    return highest
+
+
+# Sliding calculations for both signals
+
+
+def moving_mean(values: np.ndarray, reach: int) -> np.ndarray:
+    """The mean within `reach` rows either side, as far as there are rows."""
+    sums, rows = np.r_[0, np.cumsum(values - values[0])], np.arange(len(values))
+    first, stop = (rows - reach).clip(min=0), (rows + reach + 1).clip(max=len(values))
+    return values[0] + (sums[stop] - sums[first]) / (stop - first)
+
+
+def _is_local_maximum(values: np.ndarray, reach: int) -> np.ndarray:
+    """Whether each row is the highest within `reach` rows either side, the earliest one on ties."""
+    around = sliding_window_view(np.pad(values, reach, constant_values=-np.inf), 2 * reach + 1)
+    highest = (values > around[:, reach - 1]) & (values >= around[:, reach + 1])
+    highest[highest] = around[highest].argmax(axis=1) == reach
+    return highest

@@ -1 +1 @@
-"""Readers and writers for tables, landing folders and CSV exports."""
+"""Jobs that read files from the rigs and write files for people who work outside Spark."""

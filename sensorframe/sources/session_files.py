@@ -1,18 +1,30 @@
-"""Session files: a comma-separated export per drive, with or without a line of preamble before the header."""
+"""The landing zone: find the session files among the uploads, check them, and load their lines as typed samples.
 
-from collections.abc import Mapping
+An upload is a row with a `file_id`, a relative `path`, `uploaded_at` and its text `content`; of a path that was
+uploaded again, the newest upload counts. A session file is the comma-separated export of one drive: perhaps a
+line of preamble, then the column names, a line of units, and the data. Every file has its own column order, so
+Spark's CSV reader cannot take them as one table.
+"""
 
-from pyspark.sql import DataFrame
+import json
+import logging
+import operator
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from pathlib import Path
+from typing import NamedTuple
 
-from sensorframe.functions.codes import quote
-from sensorframe.functions.frames import aggregate, derive
-from sensorframe.functions.numbers import is_decimal, parse_whole
-from sensorframe.sources import delimited, landing
-from sensorframe.sources.sinks import report
-from sensorframe.storage import checkpoint
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from sensorframe.functions.columns import DECIMAL_NUMBER
+from sensorframe.operators.series import split_series, with_totals
+from sensorframe.operators.skew import chunk_rows
+from sensorframe.storage import enable_checkpoints, scratch_folder
+from sensorframe.study import EVENT_SCHEDULE, LANDING_FILES, SCENARIOS
+
+log = logging.getLogger(__name__)
 
-MEASUREMENTS = ("time_s", "ecg", "gsr", "slider_value")
-CODES = ("scenario_no", "mode_no", "logged_subject")
 # The header under which the rig exports each column.
 HEADERS = {
     "time_s": "Time",
@@ -23,63 +35,342 @@ HEADERS = {
     "mode_no": "Maneuvre_ID",
     "logged_subject": "Subject_ID",
 }
-SEPARATOR = ","
-SAMPLE_SCHEMA = """file_id BIGINT, line_no BIGINT, subject_id BIGINT, family STRING, time_s DOUBLE, ecg DOUBLE,
-    gsr DOUBLE, slider_value DOUBLE, scenario_no BIGINT, mode_no BIGINT, logged_subject BIGINT"""
+MEASUREMENTS = ["time_s", "ecg", "gsr", "slider_value"]
+CODES = ["scenario_no", "mode_no", "logged_subject"]
+SAMPLES = """
+    file_id BIGINT, line_no BIGINT, subject_id BIGINT, family STRING, time_s DOUBLE, ecg DOUBLE, gsr DOUBLE,
+    slider_value DOUBLE, scenario_no BIGINT, mode_no BIGINT, logged_subject BIGINT"""
+# What stands for the subject's digits in a scenario's path template.
+PLACEHOLDER = "XX"
+
+MANIFEST = "manifest.parquet"
+MANIFEST_SCHEMA = "file_id BIGINT, path STRING, uploaded_at TIMESTAMP_NTZ, stored_as STRING"
+# Session setting: the largest file that one task reads whole.
+WHOLE_FILE_BYTES = "spark.sensorframe.wholeFileBytes"
+DEFAULT_WHOLE_FILE_BYTES = 16 * 2**20
+
+
+class Study(NamedTuple):
+    """The configuration of a study: its scenarios, their scripted events, and the headers of its session files."""
+
+    scenarios: DataFrame
+    schedule: DataFrame
+    headers: Mapping[str, str] = HEADERS
+
+
+def parse_study(spark: SparkSession, path: str) -> Study:
+    """Build the configuration from JSON: `{"scenarios": [{...}], "events": {family: {event: [[from, until]]}}}`.
+
+    Where events overlap, the one listed first wins. An optional `"headers": {column: header}` names the columns of
+    a rig that exports them under other headers.
+    """
+    document = json.loads(Path(path).read_text(encoding="utf-8"))
+    scenarios = [
+        (
+            scenario["scenario_no"],
+            str(scenario["family"]),
+            scenario["path_template"],
+            None if scenario.get("slack_s") is None else float(scenario["slack_s"]),
+            [float(time) for time in scenario.get("event_times", [])],
+        )
+        for scenario in document["scenarios"]
+    ]
+    intervals = [
+        (family, event, float(start), float(end))
+        for family, events in document["events"].items()
+        for event, spans in events.items()
+        for start, end in spans
+    ]
+    schedule = [(entry_no, *interval) for entry_no, interval in enumerate(intervals, start=1)]
+    # Spark cannot size tables made from Python lists; these are as small as the hand-written document.
+    return Study(
+        F.broadcast(spark.createDataFrame(scenarios, SCENARIOS)),
+        F.broadcast(spark.createDataFrame(schedule, EVENT_SCHEDULE)),
+        {**HEADERS, **document.get("headers", {})},
+    )
+
+
+# Jobs
+
+
+def ingest(spark: SparkSession, study: Study, input_dir: str, output_dir: str) -> DataFrame:
+    """Load the session files below `input_dir` into the table `samples`. Unreadable ones go whole to `quarantine`."""
+    uploads = read_landing_folder(spark, input_dir)
+
+    checked = check_files(at_session_paths(latest_uploads(uploads), study.scenarios), uploads, study.headers)
+    quarantine(checked, uploads, f"{output_dir}/quarantine")
+
+    parse_samples(checked, uploads, study.headers).write.mode("overwrite").parquet(f"{output_dir}/samples")
+    return spark.read.schema(SAMPLES).parquet(f"{output_dir}/samples")
+
+
+def quarantine_session_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check whether each session file can be loaded, and copy those that cannot to `quarantine` with the reason."""
+    output_dir = output_dir or scratch_folder(spark)
+    uploads = spark.read.schema(LANDING_FILES).parquet(f"{data_dir}/landing_files.parquet")
+    scenarios = spark.read.schema(SCENARIOS).parquet(f"{data_dir}/scenarios.parquet")
+
+    checked = check_files(at_session_paths(latest_uploads(uploads), scenarios), uploads)
+    quarantine(checked, uploads, f"{output_dir}/quarantine")
+    return checked.select("file_id", "path", "status", "layout", "data_lines")
+
+
+def expected_session_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the files that every subject's visit should have left, and show which are missing or were sent again."""
+    uploads = spark.read.schema(LANDING_FILES).parquet(f"{data_dir}/landing_files.parquet")
+    scenarios = spark.read.schema(SCENARIOS).parquet(f"{data_dir}/scenarios.parquet")
+
+    return expected_files(uploads, scenarios)
+
+
+# Paths
+
+
+def latest_uploads(uploads: DataFrame, *columns: str) -> DataFrame:
+    """Per path, the number of `uploads` and the time, id and further `columns` of the newest one."""
+    newest = F.max(F.struct("uploaded_at", "file_id", *columns)).alias("newest")
+    return uploads.groupBy("path").agg(newest, F.count("*").alias("uploads")).select("path", "newest.*", "uploads")
+
+
+def at_session_paths(files: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """The files whose path fits a template, with the path's `subject_id` and the `family` of its first scenario."""
+    return (
+        _match_templates(files, scenarios)
+        .groupBy(*files.columns)
+        .agg(
+            F.min_by("subject", "scenario_no").cast("long").alias("subject_id"),
+            F.min_by("family", "scenario_no").alias("family"),
+        )
+    )
+
+
+def expected_files(uploads: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """For every visit, which is a root folder and a subject as written, each scenario's path and its uploads."""
+    files = latest_uploads(uploads)
+    programme = scenarios.agg(F.collect_list(F.struct("scenario_no", "family", "path_template"))).scalar()
+    return (
+        _match_templates(files, scenarios)
+        .select("root", "subject")
+        .distinct()
+        .withColumn("programme", programme)
+        .select("root", "subject", F.inline("programme"))
+        .withColumn("path", F.concat("root", F.replace("path_template", F.lit(PLACEHOLDER), "subject")))
+        .join(files, "path", "left")
+        .select(
+            "root",
+            "subject",
+            "scenario_no",
+            "family",
+            F.col("path").alias("expected_path"),
+            F.coalesce("uploads", F.lit(0)).alias("uploads"),
+            F.col("file_id").isNull().alias("missing"),
+            F.col("file_id").alias("latest_file_id"),
+        )
+    )
+
+
+def _match_templates(files: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """One row per file and scenario whose template its path ends in, with the `root` before that and the `subject`.
+
+    A path and its template are equal once digits and placeholder are taken out, which makes this an equi-join.
+    """
+    placeholder, tail = F.lit(PLACEHOLDER), F.substring_index("path", "/", -2)
+    bare_template = F.replace("path_template", placeholder)
+    same_letters = F.translate(tail, "0123456789", "") == F.translate(bare_template, "0123456789", "")
+    digits = F.try_divide(F.length(tail) - F.length(bare_template), F.regexp_count("path_template", placeholder))
+    return (
+        files.join(scenarios.select("scenario_no", "family", "path_template"), same_letters)
+        .withColumn("subject", F.substr(tail, F.instr("path_template", PLACEHOLDER), digits.cast("int")))
+        .where(F.col("subject").rlike(r"\A[0-9]{1,18}\z"))
+        .where(F.replace("path_template", placeholder, "subject") == tail)
+        .withColumn("root", F.left("path", F.length("path") - F.length(tail)))
+    )
+
+
+# Contents
 
 
 def check_files(files: DataFrame, uploads: DataFrame, headers: Mapping[str, str] = HEADERS) -> DataFrame:
-    """Add to each file its header line as `layout`, its `data_lines`, and a `status`: 'ok' or the first fault."""
-    unreadable = [f"NOT {is_decimal(name)}" for name in MEASUREMENTS]
-    unreadable += [f"{name} IS NOT NULL AND {parse_whole(name)} IS NULL" for name in CODES]
-    findings = aggregate(
-        _text_cells(files.select("file_id"), uploads, headers),
-        ["file_id", "layout"],
-        data_lines="IF(layout IS NULL, NULL, count(line_no))",
-        _bad_cell=f"any({' OR '.join(unreadable)})",
+    """Add to each file the number of its header line as `layout`, its `data_lines`, and its `status`.
+
+    The status is the first that applies of 'no_header', 'no_data', 'bad_cell' and 'ok'.
+    """
+    enable_checkpoints(files.sparkSession)
+    bad_cells = [~F.col(name).rlike(DECIMAL_NUMBER) for name in MEASUREMENTS]
+    bad_cells += [F.col(name).isNotNull() & parse_whole(F.col(name)).isNull() for name in CODES]
+    status = (
+        F.when(F.col("layout").isNull(), "no_header")
+        .when(F.count("line_no") == 0, "no_data")
+        .when(F.bool_or(reduce(operator.or_, bad_cells)), "bad_cell")
+        .otherwise("ok")
     )
-    status = """CASE
-        WHEN layout IS NULL THEN 'no_header' WHEN data_lines = 0 THEN 'no_data' WHEN _bad_cell THEN 'bad_cell' ELSE 'ok'
-    END"""
-    return files.join(derive(findings, status=status).drop("_bad_cell").hint("shuffle_hash"), "file_id")
+    findings = (
+        split_cells(files.select("file_id"), uploads, headers)
+        .groupBy("file_id", "layout")
+        .agg(F.when(F.col("layout").isNotNull(), F.count("line_no")).alias("data_lines"), status.alias("status"))
+    )
+    return files.join(findings.hint("shuffle_hash"), "file_id").checkpoint()
 
 
-def check_latest(uploads: DataFrame, scenarios: DataFrame, headers: Mapping[str, str] = HEADERS) -> DataFrame:
-    """`check_files` for the newest upload of every session path, computed once."""
-    files = landing.session_uploads(landing.latest_uploads(uploads), scenarios)
-    return checkpoint(check_files(files, uploads, headers))
+def quarantine(checked: DataFrame, uploads: DataFrame, folder: str) -> None:
+    """Store the files that failed the check, with their status and their whole content, and warn about them."""
+    rejected, written = checked.where(F.col("status") != "ok").select("file_id", "path", "status"), Observation()
+    contents = uploads.drop("path", "uploaded_at").join(rejected.hint("shuffle_hash"), "file_id")
+    contents.observe(written, F.min("path").alias("example")).write.mode("overwrite").parquet(folder)
+    if written.get["example"]:
+        log.warning("Session files such as %s were rejected; see %s", written.get["example"], folder)
 
 
-def read_samples(checked: DataFrame, uploads: DataFrame, headers: Mapping[str, str] = HEADERS) -> DataFrame:
+def parse_samples(checked: DataFrame, uploads: DataFrame, headers: Mapping[str, str] = HEADERS) -> DataFrame:
     """The typed data lines of the files that passed the check."""
-    accepted = checked.where("status = 'ok'").select("file_id", "subject_id", "family")
-    return _text_cells(accepted, uploads, headers).selectExpr(
+    accepted = checked.where(F.col("status") == "ok").select("file_id", "subject_id", "family")
+    return split_cells(accepted, uploads, headers).select(
         "file_id",
         "line_no",
         "subject_id",
         "family",
-        *(f"double({name}) AS {name}" for name in MEASUREMENTS),
-        *(f"{parse_whole(name)} AS {name}" for name in CODES),
+        *(F.col(name).cast("double") for name in MEASUREMENTS),
+        *(parse_whole(F.col(name)).alias(name) for name in CODES),
+    )
+
+
+def split_cells(
+    files: DataFrame, uploads: DataFrame, headers: Mapping[str, str], separator: str = ",", layout: int | None = None
+) -> DataFrame:
+    """One row per data line of the chosen files, numbered by `line_no`, with the text under each header.
+
+    `layout` is the number of the header line. Unless it is given, it is the second line or else the first, if that
+    holds all headers. Empty lines are skipped, and empty and NaN cells are null. A file without data gives one row
+    whose `line_no` is null.
+    """
+    spark = files.sparkSession
+    if "head" not in uploads.columns:
+        uploads = uploads.withColumns({"head": F.lit(None), "lines_before": F.lit(0).cast("long")})
+
+    first, second = (F.transform(F.split(F.get("head", n), separator), lambda name: F.trim(name)) for n in (0, 1))
+    wanted = F.lit(list(headers.values()))
+    found = F.when(F.size(F.array_except(wanted, second)) == 0, 2).when(F.size(F.array_except(wanted, first)) == 0, 1)
+    texts = (
+        uploads.select("file_id", "content", "head", "lines_before")
+        .join(files.hint("shuffle_hash"), "file_id")
+        .withColumn("lines", F.array_remove(F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n"), ""))
+        .withColumn("head", F.coalesce("head", F.slice("lines", 1, 2)))
+        .withColumn("layout", found if layout is None else F.lit(layout))
+        .withColumn("names", F.when(F.col("layout") == 2, second).otherwise(first))
+    )
+
+    # Parsing cells is the costly part, so a long file's lines are dealt out to several tasks first.
+    share_lines, header_line, lines_before = chunk_rows(spark), F.col("layout"), F.col("lines_before")
+    first_data = F.greatest(header_line + 2 - lines_before, F.lit(1)).cast("int")
+    has_data = header_line.isNotNull() & (F.size("lines") >= first_data)
+    shares = F.transform(
+        F.when(has_data, F.sequence(first_data, F.size("lines"), F.lit(share_lines))),
+        lambda start: F.struct(
+            (lines_before + start - header_line - 1).alias("first_line_no"),
+            F.slice("lines", start, share_lines).alias("share"),
+        ),
+    )
+    places = [(F.array_position("names", header) - 1).cast("int") for header in headers.values()]
+    kept = [*files.columns, "layout"]
+    cells = {name: F.trim(F.get("cells", F.col("places")[number])) for number, name in enumerate(headers)}
+    return (
+        texts.select(*kept, F.array(*places).alias("places"), F.inline_outer(shares))
+        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_id", "first_line_no")
+        .select(*kept, "places", "first_line_no", F.posexplode_outer("share").alias("index", "line"))
+        .withColumns({"line_no": F.col("first_line_no") + F.col("index"), "cells": F.split("line", separator)})
+        .withColumns(cells)
+        .select(*kept, "line_no", *(F.when(~F.col(name).isin("", "NaN"), F.col(name)).alias(name) for name in headers))
+    )
+
+
+def parse_whole(text: Column) -> Column:
+    """The 64-bit integer written in the text, also as `3.0` or `3e2`; null for anything else."""
+    nearest, exact = text.try_cast("double"), text.try_cast("decimal(38,19)")
+    return (
+        F.when(text.rlike(r"\A[+-]?[0-9]{1,18}(?:\.0*)?\z"), F.substring_index(text, ".", 1).cast("long"))
+        .when(~text.rlike(DECIMAL_NUMBER), None)
+        .when(text.rlike(r"\A[-+0.]+[eE]"), 0)
+        .when((nearest == F.rint(nearest)) & (exact % 1 == 0), exact.try_cast("long"))
     )
 
 
-def rejected(checked: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The files that failed the check, with their status and their whole content."""
-    faulty = checked.where("status != 'ok'").select("file_id", "path", "status")
-    return uploads.drop("path", "uploaded_at").join(faulty.hint("shuffle_hash"), "file_id")
+# Folder trees
+
 
+def read_landing_folder(spark: SparkSession, folder: str, mentioning: Sequence[int] | None = None) -> DataFrame:
+    """Read the CSV files anywhere below `folder` as uploads. With `mentioning`, only paths that hold such a number.
 
-def quarantine(checked: DataFrame, uploads: DataFrame, folder: str) -> int:
-    """Store the rejected files and return their number."""
-    return report(rejected(checked, uploads), folder, "session files were rejected")
+    A file's id is made from its path and time. If the upload service keeps a manifest in the folder, that names
+    the uploads instead: their ids, paths and times, and the relative path that each is `stored_as`.
 
+    A large file comes in several rows. Each holds some whole lines as `content`, the number of `lines_before`
+    them, and the file's first two lines as `head`.
+    """
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    file_system = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not file_system.exists(root):
+        raise FileNotFoundError(f"The input folder {folder} does not exist.")
+    has_manifest = file_system.exists(root.suffix(f"/{MANIFEST}"))
+    prefix = file_system.makeQualified(root).toString().rstrip("/") + "/"
+    staged = f"{scratch_folder(spark)}/uploads"
 
-def _text_cells(files: DataFrame, uploads: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """The files' columns and `layout` with the cells of each data line; a cell without a value is null."""
-    names = {line_no: delimited.header_names(line_no, SEPARATOR) for line_no in (2, 1)}
-    wanted = f"array({', '.join(map(quote, headers.values()))})"
-    complete = (f"WHEN array_size(array_except({wanted}, {found})) = 0 THEN {n}" for n, found in names.items())
-    located = derive(delimited.with_lines(files, uploads), layout=f"CASE {' '.join(complete)} END")
-    named = derive(located, names=f"IF(layout = 2, {names[2]}, {names[1]})")
-    cells = delimited.data_cells(named, [*files.columns, "layout"], headers, SEPARATOR)
-    return derive(cells, **{name: f"IF({name} IN ('', 'NaN'), NULL, {name})" for name in headers})
+    pattern, uri = "|".join(map(str, mentioning or ())), F.col("_metadata.file_path")
+    is_wanted = F.lit(True) if has_manifest else uri.rlike(pattern)
+    is_small = F.col("_metadata.file_size") <= int(spark.conf.get(WHOLE_FILE_BYTES, str(DEFAULT_WHOLE_FILE_BYTES)))
+    csv_files = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+    files = spark.read.load(folder, "binaryFile", **csv_files).where(is_wanted)
+    listing = files.select(
+        uri.alias("uri"),
+        F.substr("path", F.lit(len(prefix) + 1)).alias("stored_as"),
+        "modificationTime",
+        is_small.alias("is_small"),
+    ).checkpoint()
+
+    texts = files.where(is_small).select(
+        uri.alias("uri"),
+        F.col("content").cast("string"),
+        F.lit(None).cast("array<string>").alias("head"),
+        F.lit(0).cast("long").alias("lines_before"),
+    )
+    if listing.where(~F.col("is_small")).count():
+        lines = spark.read.text(folder, lineSep="\n", **csv_files).where(is_wanted & ~is_small)
+        texts = texts.unionByName(_gather_lines(lines))
+
+    if has_manifest:
+        named = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/{MANIFEST}").join(listing, "stored_as", "left")
+    else:
+        named = listing.select(
+            "uri",
+            F.xxhash64("stored_as", "modificationTime").alias("file_id"),
+            F.col("stored_as").alias("path"),
+            F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
+        )
+    uploads = (
+        named.where(F.col("path").rlike(pattern))
+        .join(texts.hint("merge"), "uri", "left")
+        .select("file_id", "path", "uploaded_at", F.make_valid_utf8("content").alias("content"), "head", "lines_before")
+        .fillna(0, "lines_before")
+    )
+    # Files may change while a job runs, so they are read only once.
+    uploads.write.parquet(staged)
+    return spark.read.schema(uploads.schema).parquet(staged)
+
+
+def _gather_lines(text: DataFrame) -> DataFrame:
+    """Number the lines that many tasks have read from the splits of large files, and gather them chunk by chunk."""
+    lines = text.where(~F.col("value").isin("", "\r")).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("seat"),
+        "value",
+    )
+    numbered = split_series(lines.checkpoint(), ["uri"], ["split_start", "seat"])
+
+    pos, line = F.col("pos"), F.regexp_replace("value", r"\r\z", "")
+    head = {"first_line": F.max(F.when(pos == 0, line)), "second_line": F.max(F.when(pos == 1, line))}
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "value")))["value"]
+    return (
+        with_totals(numbered, ["uri"], head)
+        .groupBy("uri", F.array(*head).alias("head"), (pos - pos % chunk_rows(text.sparkSession)).alias("lines_before"))
+        .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("content"))
+    )

@@ -1,14 +1,16 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""Where intermediate results go: the cluster's shared folder, in which they outlive any executor."""
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`; only a local session may leave that unset."""
+def enable_checkpoints(spark: SparkSession) -> str:
+    """Point `DataFrame.checkpoint` at the folder named by `spark.checkpoint.dir`, and return that folder.
+
+    Only a local session may leave the setting out, and gets a temporary folder instead.
+    """
     context = spark.sparkContext
     current = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or current
@@ -21,69 +23,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def output_folder(spark: SparkSession, chosen: str | None) -> str:
-    """The caller's output folder, or a new one if they did not choose any."""
-    return chosen or new_folder(spark, "output")
-
-
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute a large result once, as a Parquet table that lasts as long as the application."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
-    rows.write.parquet(folder)
-    file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute a summary once. Cheaper to make than `stage`, but readers cannot skip columns."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def observe(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, Observation]:
-    """The same rows, and aggregates of them that the first action fills in without a job of their own."""
-    observation = Observation()
-    return rows.observe(observation, *(F.expr(f"{call} AS {name}") for name, call in metrics.items())), observation
-
-
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether a file or folder exists, on any file system that Spark can read."""
-    file_system, path = _locate(spark, location)
-    return file_system.exists(path)
-
-
-def qualified(spark: SparkSession, location: str) -> str:
-    """A location in the full form in which Spark names the files below it."""
-    file_system, path = _locate(spark, location)
-    return file_system.makeQualified(path).toString().rstrip("/")
-
-
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents."""
-    file_system, path = _locate(spark, folder)
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new, empty folder within the shared one. It lasts as long as the application."""
+    folder = f"{enable_checkpoints(spark)}/scratch-{uuid.uuid4().hex}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
     file_system.mkdirs(path)
-
-
-def list_folder(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries."""
-    file_system, path = _locate(spark, folder)
-    return [entry.getPath().getName() for entry in file_system.listStatus(path)]
-
-
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder within one file system."""
-    file_system, path = _locate(spark, source)
-    if not file_system.rename(path, _locate(spark, target)[1]):
-        raise OSError(f"Could not move {source} to {target}.")
-
-
-def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    file_system.deleteOnExit(path)
+    return folder

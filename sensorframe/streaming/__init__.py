@@ -1 +1 @@
-"""Structured Streaming jobs for live drives, arriving files and tuning reports."""
+"""Structured Streaming jobs for drives, uploads and tuning runs that are still under way."""

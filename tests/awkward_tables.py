@@ -7,9 +7,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from sensorframe.functions.arrow import arrow_schema
-from sensorframe.sources.tables import SCHEMAS
+from sensorframe import study
 
 NAN, INF = float("nan"), float("inf")
 START = datetime(2025, 3, 30, 1, 59, 30)
@@ -20,15 +21,16 @@ FAMILIES = ["baseline", "X", "X", "1", "1", "1", "2", "2", "2", "3", "3", "3", "
 def write_tables(folder: Path) -> str:
     """Write every table, with its rows in no particular order."""
     random = np.random.default_rng(5)
-    for name in SCHEMAS:
-        rows = BUILDERS[name](random)
+    for name, build in BUILDERS.items():
+        rows = build(random)
         write_table(folder, name, [rows[place] for place in random.permutation(len(rows))])
     return str(folder)
 
 
 def write_table(folder: Path, name: str, rows: list[dict]) -> None:
     """Write one table; columns that a row does not name are null."""
-    pq.write_table(pa.Table.from_pylist(rows, arrow_schema(SCHEMAS[name])), folder / f"{name}.parquet")
+    schema = to_arrow_schema(StructType.fromDDL(getattr(study, name.upper())))
+    pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
 
 
 def heartbeat(rows: int, period: int = 80) -> np.ndarray:
@@ -358,14 +360,14 @@ def _questionnaires(random) -> list[dict]:
 
 
 BUILDERS = {
+    "sensor_samples": _sensor_samples,
+    "landing_files": _landing_files,
+    "live_records": _live_records,
     "scenarios": _scenarios,
     "event_schedule": _event_schedule,
-    "sensor_samples": _sensor_samples,
     "feature_samples": _feature_samples,
     "model_checkpoints": _model_checkpoints,
     "trial_reports": _trial_reports,
-    "landing_files": _landing_files,
-    "live_records": _live_records,
     "wearable_signals": _wearable_signals,
     "scenario_runs": _scenario_runs,
     "merged_traces": _merged_traces,

@@ -10,8 +10,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.dataset as ds
 
-from sensorframe.plans.portable_sql import portable_sql
-from sensorframe.sources.tables import SCHEMAS
+from sensorframe.portable_sql import portable_sql
 
 BOTH = ["awkward", "sample"]
 
@@ -50,10 +49,8 @@ class Outcome:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement on the tables in a folder."""
     with duckdb.connect(config={"threads": 2}) as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(sql).arrow())
 
 

@@ -4,6 +4,7 @@ Queries run on two sets of tables. `sample` is the study data with default setti
 tests and runs with chunks so small that its longer groups are split while the others stay whole.
 """
 
+import inspect
 import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -12,14 +13,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from sensorframe import settings
-from sensorframe.plans.catalog import run_query
-from sensorframe.session import local_session
+from sensorframe.cli import LOCAL_SETTINGS, SESSION_SETTINGS
+from sensorframe.operators.skew import CHUNK_ROWS
 from tests import awkward_tables
 from tests.compare import Outcome
 
 # A zone whose clocks jump during the awkward tables' times shows that no result depends on the session's zone.
-AWKWARD_SETTINGS = {settings.CHUNK_ROWS: 600, "spark.sql.session.timeZone": "Europe/Vienna"}
+AWKWARD_SETTINGS = {CHUNK_ROWS: 600, "spark.sql.session.timeZone": "Europe/Vienna"}
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -34,14 +34,14 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    session = local_session(
-        cores=8,
-        memory="6g",
-        settings={
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.shuffle.partitions": "3",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        },
+    session = (
+        SparkSession.builder.master("local[8]")
+        .config(map=SESSION_SETTINGS | LOCAL_SETTINGS)
+        .config("spark.driver.memory", "6g")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.shuffle.partitions", "3")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -79,7 +79,8 @@ def outcomes(
 
     def run(query: Callable, tables: str) -> Outcome:
         output = outputs / tables / query.__name__
-        rows = run_query(query, sessions[tables], folders[tables], str(output))
+        options = {"output_dir": str(output)} if "output_dir" in inspect.signature(query).parameters else {}
+        rows = query(sessions[tables], folders[tables], **options)
         return Outcome(query.__name__, rows.toArrow(), folders[tables], output)
 
     cases = (item.callspec.params["outcome"] for item in request.session.items if item.get_closest_marker("queries"))

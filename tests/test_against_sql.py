@@ -1,24 +1,17 @@
-"""Every query that has a statement of the same name in `plans/sql` returns that statement's rows."""
-
-import inspect
-from importlib.resources import files
+"""Every job that has a statement of the same name in its package's `sql` folder returns that statement's rows."""
 
 import pytest
 
-from sensorframe import plans
-from sensorframe.plans.catalog import all_queries
+from sensorframe.cli import QUERIES
+from sensorframe.portable_sql import STATEMENTS
 from tests.compare import assert_same_rows
 
-STATED = [query for name, query in all_queries().items() if (files(plans) / "sql" / f"{name}.sql").is_file()]
-
 
-@pytest.mark.queries(of=STATED)
+@pytest.mark.queries(of=[query for name, query in QUERIES.items() if name in STATEMENTS])
 def test_query_equals_its_statement(outcome):
     assert outcome.table.num_rows > 0
     assert_same_rows(outcome.table, outcome.stated(outcome.name))
 
 
-def test_every_query_takes_a_session_and_a_folder_and_says_what_it_does():
-    for query in all_queries().values():
-        assert list(inspect.signature(query).parameters)[:2] == ["spark", "data_dir"]
-        assert query.__doc__
+def test_every_query_says_what_it_does():
+    assert [name for name, query in QUERIES.items() if not query.__doc__] == []

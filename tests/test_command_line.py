@@ -56,4 +56,4 @@ def test_the_live_job_resumes_where_it_stopped(spark, folders, tmp_path):
 
 def test_listing_needs_no_session(capsys):
     main(["list"])
-    assert "gap_report: Where the recordings lack samples" in capsys.readouterr().out
+    assert "gap_report: List every stretch of ticks" in capsys.readouterr().out

@@ -3,17 +3,15 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from sensorframe import settings
-from sensorframe.jobs import experiments
-from sensorframe.operators.trials import SETTINGS
-from sensorframe.plans import first_study, training
-from sensorframe.plans.portable_sql import portable_sql
-from sensorframe.sources.tables import read_table
-from sensorframe.training import models, plasticity, readout, search
-from sensorframe.training.encoding import Encoding, pack_pieces
+from sensorframe.operators.reservoir import LINK_FIELDS, UNIT_FIELDS, Encoding, flatten_models, pack_sequences
+from sensorframe.operators.skew import CHUNK_ROWS
+from sensorframe.plans import model_search, saved_models, traces
+from sensorframe.plans.trials import SETTINGS
+from sensorframe.portable_sql import portable_sql
 from tests.compare import assert_same_rows, run_sql
-from tests.plain_reservoir import encode, link_matrix, scores
+from tests.plain_reservoir import encode, link_matrix, ridge, scores
 
 
 @pytest.fixture(scope="module")
@@ -23,27 +21,27 @@ def dataset(folders) -> pd.DataFrame:
 
 def pieces_of(session, dataset: pd.DataFrame):
     steps = dataset.groupby(["session_id", "scenario_no"]).step.transform("size")
-    return pack_pieces(session.createDataFrame(dataset.assign(steps=steps)))
+    return pack_sequences(session.createDataFrame(dataset.assign(steps=steps)))
 
 
 def trainable(dataset: pd.DataFrame) -> pd.DataFrame:
     return dataset.groupby("subject_id").filter(lambda rows: {"train", "eval"} <= set(rows.split))
 
 
-@pytest.mark.queries(of=[training.search_space_trials])
+@pytest.mark.queries(of=[model_search.search_space_trials])
 def test_trials_cover_the_search_space_evenly(outcome):
     subjects = outcome.frame("trial_no").groupby("subject_id")
     assert set(subjects.groups) == {1, 2, 3, 4, 5}
     for _, trials in subjects:
         assert trials.trial_no.tolist() == list(range(1, 701))
-        for name, (_, values) in search.SEARCH_SPACE.items():
+        for name, values in model_search.SEARCH_SPACE.items():
             shares = trials[name].value_counts(normalize=True)
             assert set(shares.index) == set(values) and (shares - 1 / len(values)).abs().max() < 0.08
         assert trials.ip_sigma.between(0.1, 0.99).all() and abs(trials.ip_sigma.mean() - 0.545) < 0.04
         assert len(trials.drop_duplicates(list(SETTINGS))) > 500
 
 
-@pytest.mark.queries(of=[training.model_selection], on=["sample"])
+@pytest.mark.queries(of=[model_search.model_selection], on=["sample"])
 def test_selected_models_beat_the_training_mean(outcome):
     subjects = dict(list(trainable(outcome.stated_frame("sequence_dataset")).groupby("subject_id")))
     results, better = outcome.frame("trial_no"), []
@@ -58,7 +56,7 @@ def test_selected_models_beat_the_training_mean(outcome):
     assert np.mean(better) >= 0.5
 
 
-@pytest.mark.queries(of=[training.stress_classifier_selection], on=["sample"])
+@pytest.mark.queries(of=[model_search.stress_classifier_selection], on=["sample"])
 def test_selected_classifiers_beat_the_commoner_class(outcome):
     result, columns = outcome.frame(), ["sample_id", "subject_id", "split", "stressed"]
     assert_same_rows(outcome.table.select(columns), trainable(outcome.stated_frame("sequence_dataset"))[columns])
@@ -68,11 +66,11 @@ def test_selected_classifiers_beat_the_commoner_class(outcome):
     assert (train.predicted == train.stressed).mean() > train.stressed.value_counts(normalize=True).max()
 
 
-@pytest.mark.queries(of=[training.retrain_best_config])
+@pytest.mark.queries(of=[model_search.retrain_best_config])
 def test_retraining_repeats_the_logged_winners_with_new_weights(outcome, dataset):
     winners = outcome.stated_frame("best_config").dropna(subset=SETTINGS)
     winners = winners.rename(columns={"trial_id": "source_trial_id"})
-    winners = winners[winners.task.isin(search.TASKS) & winners.subject_id.isin(trainable(dataset).subject_id)]
+    winners = winners[winners.task.isin(model_search.TASKS) & winners.subject_id.isin(trainable(dataset).subject_id)]
     columns = ["subject_id", "task", "repeat_no", "source_trial_id", *SETTINGS]
     assert_same_rows(outcome.table.select(columns), pd.concat(winners.assign(repeat_no=n) for n in (1, 2))[columns])
     regressions = outcome.frame().query("task == 'regression'")
@@ -82,16 +80,17 @@ def test_retraining_repeats_the_logged_winners_with_new_weights(outcome, dataset
 
 
 def test_experiment_stores_loadable_models_and_ignores_the_test_drives(spark, folders, dataset, tmp_path):
-    features = read_table(spark, folders["awkward"], "feature_samples")
+    features = spark.read.parquet(f"{folders['awkward']}/feature_samples.parquet")
     options = {"output_dir": str(tmp_path), "subject_ids": [1], "trials": 2, "repeats": 2}
-    without_test_drives = features.where("scenario_no NOT IN (1, 2)")
-    first = experiments.run_experiment(without_test_drives, phases=["model_selection"], **options)
-    retrained = experiments.run_experiment(features, phases=["model_selection", "retraining"], **options).toPandas()
+    without_test_drives = features.where(~F.col("scenario_no").isin(1, 2))
+    first = model_search.run_experiment(without_test_drives, phases=["model_selection"], **options)
+    retrained = model_search.run_experiment(features, phases=["model_selection", "retraining"], **options).toPandas()
 
     stored = spark.read.option("mergeSchema", True).parquet(f"{tmp_path}/trials")
-    selection, fitted = stored.where("phase = 'model_selection'"), ["trial_no", "l2", "train_loss", "eval_loss", "best"]
+    selection = stored.where(F.col("phase") == "model_selection")
+    fitted = ["trial_no", "l2", "train_loss", "eval_loss", "best"]
     assert_same_rows(selection.select(fitted).toArrow(), first.select(fitted).toArrow())
-    winner = selection.where("best").first()
+    winner = selection.where(F.col("best")).first()
     assert retrained.source_trial_id.tolist() == [winner.trial_no] * 2
     assert retrained.hidden_size.tolist() == [winner.hidden_size] * 2
 
@@ -111,21 +110,24 @@ def test_experiment_stores_loadable_models_and_ignores_the_test_drives(spark, fo
 
 @pytest.mark.parametrize("options", [{"phases": ["testing"]}, {"phases": []}, {"method": "sgd"}, {"task": "ranking"}])
 def test_experiment_refuses_unknown_options(spark, folders, tmp_path, options):
+    features = spark.read.parquet(f"{folders['awkward']}/feature_samples.parquet")
     with pytest.raises(ValueError, match="must be"):
-        experiments.run_experiment(read_table(spark, folders["awkward"], "feature_samples"), str(tmp_path), **options)
+        model_search.run_experiment(features, str(tmp_path), **options)
 
 
 def test_plasticity_brings_outputs_towards_the_target_distribution(spark, dataset):
     train = dataset.query("subject_id == 1 and split == 'train'")
-    trials = spark.sql("""
-        SELECT 1L AS subject_id, id AS model_id, 'regression' AS task, 20 AS hidden_size, 0.3D AS rho, 1D AS leakage,
-            0.9D AS input_scaling, 'uniform' AS initializer, 7L AS seed, int(id) AS ip_epochs, 0.2D AS ip_sigma
-        FROM range(1, 5, 3)""")
-    untuned = models.with_random_weights(trials)
-    tuned = plasticity.tune(Encoding.prepare(untuned, pieces_of(spark, train))).models
+    trials = spark.createDataFrame(
+        [(1, epochs, "regression", 20, 0.3, 1.0, 0.9, "uniform", 7, epochs, 0.2) for epochs in (1, 4)],
+        """subject_id BIGINT, model_id BIGINT, task STRING, hidden_size INT, rho DOUBLE, leakage DOUBLE,
+        input_scaling DOUBLE, initializer STRING, seed BIGINT, ip_epochs INT, ip_sigma DOUBLE""",
+    )
+    untuned = model_search.draw_weights(trials)
+    tuned = model_search.tune_plasticity(Encoding.prepare(untuned, pieces_of(spark, train))).models
 
     def misfit(flat):
-        stored = models.to_stored(flat).orderBy("model_id").toArrow().to_pylist()
+        nested = flat.withColumns({"units": F.arrays_zip(*UNIT_FIELDS), "links": F.arrays_zip(*LINK_FIELDS)})
+        stored = nested.orderBy("model_id").toArrow().to_pylist()
         outputs = [encode(model, train).states for model in stored]
         return [np.mean(abs(output.mean(axis=0)) + abs(output.std(axis=0) - 0.2)) for output in outputs]
 
@@ -135,20 +137,19 @@ def test_plasticity_brings_outputs_towards_the_target_distribution(spark, datase
 
 
 def test_sums_of_many_packs_are_reduced_level_by_level(session_with, folders, dataset):
-    session = session_with({settings.CHUNK_ROWS: 20})
+    session = session_with({CHUNK_ROWS: 20})
     rows = dataset.query("subject_id == 1 and session_id == 3")
     rows = rows.assign(session_id=rows.step // 10, step=rows.step % 10)
-    saved = read_table(session, folders["awkward"], "model_checkpoints").where("model_id = 1")
-    encoding = Encoding.prepare(models.flatten(saved), pieces_of(session, rows))
-    assert encoding.most_packs > readout.FAN_IN
+    saved = session.read.parquet(f"{folders['awkward']}/model_checkpoints.parquet").where(F.col("model_id") == 1)
+    encoding = Encoding.prepare(flatten_models(saved), pieces_of(session, rows))
+    assert encoding.most_packs > saved_models.FAN_IN
 
-    sums = readout.normal_equations(encoding).toPandas()
-    states = encode(saved.toArrow().to_pylist()[0], rows).states
-    assert (sums.samples == len(rows)).all()
-    np.testing.assert_allclose(sums.gram, (states.T @ states)[sums.unit_i, sums.unit_j], atol=1e-9)
+    fitted = saved_models.fit_readouts(encoding, penalties=[1.0]).models.first()
+    expected = ridge(*encode(saved.toArrow().to_pylist()[0], rows).splits["train"], 1.0)
+    np.testing.assert_allclose(fitted.readout, expected, atol=1e-9)
 
 
-@pytest.mark.queries(of=[first_study.held_out_participant_steps], on=["sample"])
+@pytest.mark.queries(of=[traces.held_out_participant_steps], on=["sample"])
 def test_no_participant_is_in_two_splits(outcome):
     answered = outcome.stated_frame("questionnaire_scores").dropna().prob_id
     steps = outcome.stated_frame("trace_step_dataset").drop(columns="split")
@@ -157,7 +158,7 @@ def test_no_participant_is_in_two_splits(outcome):
     assert people.prob_id.is_unique and set(people.split) == {"train", "eval", "test"}
 
 
-@pytest.mark.queries(of=[first_study.trace_event_selection], on=["sample"])
+@pytest.mark.queries(of=[model_search.trace_event_selection], on=["sample"])
 def test_the_event_detector_works_on_unseen_people(outcome):
     (winner,) = outcome.frame().query("best").itertuples()
     assert winner.test_accuracy > outcome.stated_frame("trace_step_dataset").target.value_counts(normalize=True).max()

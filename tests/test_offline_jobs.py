@@ -6,15 +6,16 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
-
-from sensorframe import settings
-from sensorframe.jobs import exports, offline
-from sensorframe.plans import files
-from sensorframe.sources.csv_tables import import_csv
-from sensorframe.sources.study import Study
-from sensorframe.sources.tables import SCHEMAS, read_table
+from pyspark.sql import functions as F
+
+from sensorframe.operators.skew import CHUNK_ROWS
+from sensorframe.plans.recordings import label_events
+from sensorframe.portable_sql import portable_sql
+from sensorframe.sources import csv_exchange, offline, session_files
+from sensorframe.sources.session_files import WHOLE_FILE_BYTES, Study, ingest, parse_study
+from sensorframe.study import QUESTIONNAIRES
 from tests.awkward_tables import HEADER, session_file, session_path
-from tests.compare import BOTH, assert_same_rows
+from tests.compare import BOTH, assert_same_rows, run_sql
 
 STUDY = {
     "scenarios": [
@@ -41,13 +42,31 @@ def file_names(folder: Path) -> set[str]:
     return {str(file.relative_to(folder)) for file in folder.rglob("*.parquet")}
 
 
-def test_preprocessing_a_folder_and_then_one_subject_again(spark, tmp_path):
-    landing, output = tmp_path / "landing zone", tmp_path / "output"
+@pytest.fixture
+def study_file(tmp_path) -> str:
     put(tmp_path, "study.json", json.dumps(STUDY))
+    return str(tmp_path / "study.json")
+
+
+@pytest.fixture
+def awkward(spark, folders) -> dict:
+    names = ("landing_files", "sensor_samples", "scenarios", "event_schedule")
+    return {name: spark.read.parquet(f"{folders['awkward']}/{name}.parquet") for name in names}
+
+
+def test_the_lines_of_accepted_files_become_typed_samples(awkward, folders):
+    uploads = awkward["landing_files"]
+    files = session_files.at_session_paths(session_files.latest_uploads(uploads), awkward["scenarios"])
+    samples = session_files.parse_samples(session_files.check_files(files, uploads), uploads)
+    assert_same_rows(samples.toArrow(), run_sql(portable_sql("ingest_uploads"), folders["awkward"]))
+
+
+def test_preprocessing_a_folder_and_then_one_subject_again(spark, study_file, tmp_path):
+    landing, output = tmp_path / "landing zone", tmp_path / "output"
     put(landing, session_path(3, "01"), session_file(400, 3, 1))
     put(landing, session_path(0, "01"), "not a session file")
     put(landing, session_path(3, 2, root=""), PATCHY_FILE)
-    study = Study.from_json(spark, str(tmp_path / "study.json"))
+    study = parse_study(spark, study_file)
 
     processed = offline.preprocess(spark, study, str(landing), str(output)).toPandas().sort_values("pos")
     sound, patchy = processed[processed.subject_id == 1], processed[processed.subject_id == 2]
@@ -70,15 +89,15 @@ def test_preprocessing_a_folder_and_then_one_subject_again(spark, tmp_path):
     assert file_names(output / "processed/subject_id=1") == untouched
 
 
-def test_large_files_give_the_same_rows_when_read_in_splits(spark, session_with, tmp_path):
+def test_large_files_give_the_same_rows_when_read_in_splits(spark, session_with, study_file, tmp_path):
     sound, spoiled = session_file(150, 3, 1), session_file(150, 3, 1) + "9,lead off,1,1,3,1,1\n"
     texts = [sound, "\n\r\n" + sound.removeprefix("preamble\n").replace("\n", "\r\n\r\n"), spoiled, PATCHY_FILE]
     for subject, text in enumerate([*texts, "\n" * 2000, "no header\n" * 200]):
         put(tmp_path / "in 100%", session_path(3, subject, root="a b+c/"), text)
-    limits = {settings.WHOLE_FILE_BYTES: 1000, settings.CHUNK_ROWS: 40, "spark.sql.files.maxPartitionBytes": 1500}
+    limits = {WHOLE_FILE_BYTES: 1000, CHUNK_ROWS: 40, "spark.sql.files.maxPartitionBytes": 1500}
 
     whole, split = (
-        offline.ingest(session, Study.from_document(session, STUDY), f"{tmp_path}/in 100%", f"{tmp_path}/{name}")
+        ingest(session, parse_study(session, study_file), f"{tmp_path}/in 100%", f"{tmp_path}/{name}")
         for name, session in (("whole", spark), ("split", session_with(limits)))
     )
     assert whole.count() == 304
@@ -88,18 +107,18 @@ def test_large_files_give_the_same_rows_when_read_in_splits(spark, session_with,
     assert rejected.content.sum().iloc[0] == spoiled and rejected.size().iloc[0] == 4
 
 
-@pytest.mark.parametrize("job", [offline.ingest, offline.preprocess])
-def test_a_missing_input_folder_is_an_error(spark, tmp_path, job):
+@pytest.mark.parametrize("job", [ingest, offline.preprocess])
+def test_a_missing_input_folder_is_an_error(spark, study_file, tmp_path, job):
     with pytest.raises(FileNotFoundError, match="nowhere"):
-        job(spark, Study.from_document(spark, STUDY), str(tmp_path / "nowhere"), str(tmp_path))
+        job(spark, parse_study(spark, study_file), str(tmp_path / "nowhere"), str(tmp_path))
 
 
-def test_refresh_survives_a_stop_and_then_leaves_everything_alone(spark, folders, tmp_path, monkeypatch):
-    uploads = read_table(spark, folders["awkward"], "landing_files").where("file_id = 1")
-    study, replace_subjects = Study.from_tables(spark, folders["awkward"]), offline.replace_subjects
+def test_refresh_survives_a_stop_and_then_leaves_everything_alone(awkward, tmp_path, monkeypatch):
+    uploads = awkward["landing_files"].where(F.col("file_id") == 1)
+    study, replace_subjects = Study(awkward["scenarios"], awkward["event_schedule"]), offline.replace_subjects
 
-    def write_and_fail(rows, emptied, path, *order):
-        stored = replace_subjects(rows, emptied, path, *order)
+    def write_and_fail(rows, files, samples, path, **options):
+        stored = replace_subjects(rows, files, samples, path, **options)
         if path.startswith(str(tmp_path)):
             raise InterruptedError
         return stored
@@ -111,14 +130,14 @@ def test_refresh_survives_a_stop_and_then_leaves_everything_alone(spark, folders
     written = file_names(tmp_path)
     assert offline.refresh_cleaned(uploads, study, str(tmp_path)).collect() == [(1, "kept")]
     assert file_names(tmp_path) == written
-    assert offline.stored_counts(spark, str(tmp_path)).collect() == [(1, 20, 1)]
+    assert pd.read_parquet(tmp_path / "cleaned").value_counts(["subject_id", "file_id"]).to_dict() == {(1, 1): 20}
 
 
-def test_export_is_an_exact_round_trip_in_recording_order(spark, folders, tmp_path):
-    samples = read_table(spark, folders["awkward"], "sensor_samples")
-    study = Study.from_tables(spark, folders["awkward"])
-    exports.export_labelled(samples.where("session_id = 2"), study, str(tmp_path))
-    read_back = exports.export_labelled(samples, study, str(tmp_path))
+def test_export_is_an_exact_round_trip_in_recording_order(spark, awkward, tmp_path):
+    samples = awkward["sensor_samples"]
+    labelled = label_events(csv_exchange.with_family_target(samples, awkward["scenarios"]), awkward["event_schedule"])
+    csv_exchange.export_targets(labelled.where(F.col("session_id") == 2), f"{tmp_path}/labelled_csv")
+    read_back = csv_exchange.export_targets(labelled, f"{tmp_path}/labelled_csv")
     set_aside = spark.read.parquet(f"{tmp_path}/labelled_csv_set_aside")
 
     everything = read_back.select(samples.columns).union(set_aside.select(samples.columns))
@@ -129,12 +148,12 @@ def test_export_is_an_exact_round_trip_in_recording_order(spark, folders, tmp_pa
         assert pd.read_csv(file).set_index(["session_id", "sample_id"]).index.is_monotonic_increasing
 
 
-@pytest.mark.queries(of=[files.merge_source_files], on=BOTH)
+@pytest.mark.queries(of=[csv_exchange.merge_source_files], on=BOTH)
 def test_source_files_are_merged_on_time(outcome):
     assert_same_rows(outcome.table.drop_columns("stress"), outcome.stated("merged_sources"))
 
 
-@pytest.mark.queries(of=[files.merge_source_files], on=["sample"])
+@pytest.mark.queries(of=[csv_exchange.merge_source_files], on=["sample"])
 def test_the_placeholder_label_covers_its_range(outcome):
     stress = outcome.frame().stress
     assert set(stress) == set(range(101)) and abs(stress.mean() - 50) < 3
@@ -145,8 +164,9 @@ def test_plain_csv_files_become_a_table_in_file_order(session_with, tmp_path):
     put(tmp_path, "a.csv", header + "".join(f"{n};3.0;x;30\n" for n in range(200, 0, -1)))
     put(tmp_path, "b.csv", header + "0007;; 5 ;31\n")
     session = session_with({"spark.sql.files.maxPartitionBytes": 700})
-    forms = import_csv(session, str(tmp_path), "questionnaires", ";", prob_id="Person", remark="right(file_path, 5)")
+    sources = {"prob_id": F.col("Person"), "remark": F.right("file_path", F.lit(5))}
+    forms = csv_exchange.import_csv(session, str(tmp_path), QUESTIONNAIRES, ";", **sources)
 
-    assert forms.dtypes == session.createDataFrame([], SCHEMAS["questionnaires"]).dtypes
+    assert forms.dtypes == session.createDataFrame([], QUESTIONNAIRES).dtypes
     rows = forms.orderBy("response_id").drop("s4m1q8", "s5m1q8", "s6m1q8").collect()
     assert rows == [*((n, 200 - n, 3, None, None, "a.csv") for n in range(200)), (200, 7, None, 5, None, "b.csv")]

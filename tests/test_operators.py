@@ -3,36 +3,36 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Column, Window
+from pyspark.sql import functions as F
 
-from sensorframe import settings, storage
-from sensorframe.functions.codes import pad_id
-from sensorframe.functions.frames import prefix_columns
-from sensorframe.functions.numbers import parse_whole, to_tick
-from sensorframe.operators import audits, cleaning, skew, traces, wearables
+from sensorframe.functions.columns import to_tick
 from sensorframe.operators.series import (
-    CUTS_PER_LIMIT,
-    ChunkedSeries,
-    Total,
-    following,
-    max_before,
-    min_before,
-    per_series,
-    previous,
-    sum_before,
+    CHUNKS_PER_LIMIT,
+    apply_to_chunks,
+    split_series,
+    with_neighbours,
+    with_running,
+    with_totals,
 )
-from sensorframe.plans import recordings
+from sensorframe.operators.skew import BROADCAST_BYTES, CHUNK_ROWS, explode_range, skew_join
+from sensorframe.plans import recordings, traces, wearables
+from sensorframe.sources.session_files import parse_whole
+from sensorframe.storage import scratch_folder
+from tests.awkward_tables import write_table
 from tests.compare import assert_same_rows
 
 
-def evaluate(spark, formula: str, kind: str, values: list) -> list:
-    return [row[0] for row in spark.createDataFrame([(v,) for v in values], f"v {kind}").selectExpr(formula).collect()]
+def evaluate(spark, formula: Column, kind: str, values: list) -> list:
+    return [row[0] for row in spark.createDataFrame([(v,) for v in values], f"v {kind}").select(formula).collect()]
 
 
-def recordings_of(spark, times: list[list[float]], values: list[list[float]]):
+def write_recordings(folder, times: list[list[float]], values: list[list[float]]) -> str:
     sessions = enumerate(zip(times, values, strict=True))
-    pairs = ((number, t, float(v)) for number, session in sessions for t, v in zip(*session, strict=True))
-    rows = [(n, *pair) for n, pair in enumerate(pairs)]
-    return spark.createDataFrame(rows, "sample_id BIGINT, session_id BIGINT, time_s DOUBLE, value DOUBLE")
+    lines = ((number, t, v) for number, session in sessions for t, v in zip(*session, strict=True))
+    rows = [{"sample_id": n, "session_id": number, "time_s": t, "ecg": v} for n, (number, t, v) in enumerate(lines)]
+    write_table(folder, "sensor_samples", rows)
+    return str(folder)
 
 
 @pytest.mark.parametrize("chunk_rows", [2, 7, 1000])
@@ -41,20 +41,6 @@ def test_series_give_the_same_rows_at_any_chunk_size(session_with, chunk_rows):
     rows = pd.DataFrame({"key": np.repeat([1, 2, 3, 4], [1, 5, 8, 60]), "id": np.arange(74) ** 3})
     rows["v"] = pd.Series(random.integers(0, 9, 74), dtype=float).where((random.random(74) < 0.3) & (rows.key != 3))
 
-    def calculate(series):
-        series = series.with_margin(3, 2)
-        columns = {
-            "back": series.shifted("v", -3),
-            "ahead": series.shifted("v", 2),
-            "earlier": previous("v"),
-            "later": following("v"),
-            "added": sum_before("v"),
-            "lowest": min_before("v"),
-            "highest": max_before("v"),
-            "mean": Total("avg(v)"),
-        }
-        return series.derive(**columns).select("key", "id", "v", "pos", "length", *columns)
-
     def plainly(group):
         before = group.v.shift()
         return group.assign(
@@ -70,62 +56,71 @@ def test_series_give_the_same_rows_at_any_chunk_size(session_with, chunk_rows):
             mean=group.v.mean(),
         )
 
-    shuffled = session_with({settings.CHUNK_ROWS: chunk_rows}).createDataFrame(rows.sample(frac=1, random_state=1))
-    result = per_series(shuffled.replace(float("nan"), None), ["key"], ["id"], calculate)
-    assert_same_rows(result.toArrow(), pd.concat(plainly(group) for _, group in rows.groupby("key")))
+    shuffled = session_with({CHUNK_ROWS: chunk_rows}).createDataFrame(rows.sample(frac=1, random_state=1))
+    v, in_order = F.col("v"), Window.partitionBy("key", "chunk").orderBy("id")
+    series = split_series(shuffled.replace(float("nan"), None), ["key"], ["id"], before=3, after=2)
+    series = series.withColumns({"back": F.lag(v, 3).over(in_order), "ahead": F.lead(v, 2).over(in_order)})
+    series = with_neighbours(series.where(F.col("own")), ["key"], previous={"earlier": v}, following={"later": v})
+    for name, aggregate in (("added", F.sum), ("lowest", F.min), ("highest", F.max)):
+        series = with_running(series, ["key"], name, aggregate, v)
+    series = with_totals(series, ["key"], {"mean": F.avg(v)})
+
+    expected = pd.concat(plainly(group) for _, group in rows.groupby("key"))
+    assert_same_rows(series.select(*expected.columns).toArrow(), expected)
 
 
 def test_no_window_of_a_long_series_exceeds_a_chunk_and_its_margins(session_with):
-    session = session_with({settings.CHUNK_ROWS: 100 * CUTS_PER_LIMIT})
-    rows = session.range(1000).selectExpr("1 AS key", "id * id * id AS id")
-    series = ChunkedSeries.number(rows, ["key"], ["id"]).with_margin(5, 3)
-    seen = series.derive_with_numpy("seen INT", lambda ids: {"seen": [len(ids)] * len(ids)}, "id")
-    assert tuple(seen.select("max(seen)", "count(*)").first()) == (108, 1000)
-    with pytest.raises(ValueError, match="wider margin"):
-        series.shifted("id", -6)
+    session = session_with({CHUNK_ROWS: 100 * CHUNKS_PER_LIMIT})
+    rows = session.range(1000).select(F.lit(1).alias("key"), F.pow("id", 3).alias("id"))
+    series = split_series(rows, ["key"], ["id"], before=5, after=3)
+    assert series.groupBy("key", "chunk").count().agg(F.max("count")).first()[0] == 108
+
+    own = series.where(F.col("own"))
+    seen = apply_to_chunks(own, ["key"], lambda chunk: {"seen": [len(chunk)] * len(chunk)}, "seen INT", reach=4)
+    assert tuple(seen.agg(F.max("seen"), F.count("*")).first()) == (108, 1000)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(session_with, how):
+def test_facts_too_large_to_broadcast_split_the_hot_key(session_with, how):
     session = session_with(
-        {settings.CHUNK_ROWS: 10, settings.BROADCAST_BYTES: 99, "spark.sql.adaptive.coalescePartitions.enabled": False}
+        {CHUNK_ROWS: 10, BROADCAST_BYTES: 99, "spark.sql.adaptive.coalescePartitions.enabled": False}
     )
-    rows = session.range(900).selectExpr("id", "CASE WHEN id < 800 THEN 0 WHEN id < 890 THEN id DIV 20 END AS key")
-    facts = session.sql("VALUES (0L, 'a'), (40L, 'b'), (40L, 'c'), (7L, 'd') AS facts(key, fact)")
-    joined = skew.lookup(rows, facts, ["key"], how).selectExpr("*", "spark_partition_id() AS task").toArrow()
+    key = F.when(F.col("id") < 800, 0).when(F.col("id") < 890, F.floor(F.col("id") / 20))
+    rows = session.range(900).withColumn("key", key)
+    facts = session.createDataFrame([(0, "a"), (40, "b"), (40, "c"), (7, "d")], "key BIGINT, fact STRING")
+    joined = skew_join(rows, facts, ["key"], how).withColumn("task", F.spark_partition_id()).toArrow()
     assert_same_rows(joined.drop_columns("task"), rows.join(facts, "key", how).toArrow())
     assert joined.to_pandas().task.value_counts().max() < 500
 
 
 def test_a_long_range_is_expanded_by_many_tasks(session_with):
-    row = session_with({settings.CHUNK_ROWS: 10}).sql("SELECT 1 AS key")
-    expanded = skew.explode_range(row, ["key"], "n", "-3", "500")
-    numbers = expanded.selectExpr("n", "spark_partition_id() AS task").toPandas()
+    expanded = explode_range(session_with({CHUNK_ROWS: 10}).range(1), "n", F.lit(-3), F.lit(500))
+    numbers = expanded.withColumn("task", F.spark_partition_id()).toPandas()
     assert sorted(numbers.n) == list(range(-3, 501)) and numbers.task.nunique() > 1
 
 
 def test_cleaning_short_sessions_shuffles_the_samples_once(spark, folders, capsys):
-    recordings.validate_timestamps(spark, folders["awkward"]).explain()
+    recordings.clean_recordings(spark.read.parquet(f"{folders['awkward']}/sensor_samples.parquet")).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and "error_count" not in plan
 
 
-def test_the_grid_can_have_another_rate(spark):
+def test_the_grid_can_have_another_rate(spark, tmp_path):
     times = [[0.0, 0.1, 0.2, 0.4, 0.5], [0.0, 0.1, 0.3, 0.4, 0.5]]
-    samples = recordings_of(spark, times, [[1, 2, 3, 4, 5], [6, 7, 8, 9, 10]])
-    grid = cleaning.snap_to_grid(samples, ["value"], rate_hz=10).orderBy("session_id", "pos").toArrow()
+    data_dir = write_recordings(tmp_path, times, [[1, 2, 3, 4, 5], [6, 7, 8, 9, 10]])
+    grid = recordings.validate_timestamps(spark, data_dir, rate_hz=10).orderBy("session_id", "pos").toArrow()
     assert grid["grid_time_s"].to_pylist() == [0.0, 0.1, 0.2, 0.3, 0.4, 0.5] * 2
-    assert grid["value"].to_pylist() == [1, 2, 3, None, 4, 5, 6, 7, None, 8, 9, 10]
+    assert grid["ecg"].to_pylist() == [1, 2, 3, None, 4, 5, 6, 7, None, 8, 9, 10]
 
 
-def test_sampling_rates_of_even_steps(spark):
+def test_sampling_rates_of_even_steps(spark, tmp_path):
     times = [[n * step for n in range(count)] for step, count in ((0.1, 6), (0.01, 7), (0.2, 4))]
-    samples = recordings_of(spark, times, times)
-    rates = audits.sampling_rates(samples).orderBy("session_id").toPandas()
+    data_dir = write_recordings(tmp_path, times, times)
+    rates = recordings.sampling_rates(spark, data_dir).orderBy("session_id").toPandas()
     np.testing.assert_allclose(rates.rate_hz, [10, 100, 5])
     assert rates.off_rate.tolist() == [True, False, True]
     with pytest.raises(ValueError, match="Column 'timestamp' not found"):
-        audits.sampling_rates(samples, "timestamp")
+        recordings.sampling_rates(spark, data_dir, "timestamp")
 
 
 def test_ticks_round_halves_to_even(spark):
@@ -136,25 +131,22 @@ def test_ticks_round_halves_to_even(spark):
 def test_whole_numbers_in_any_notation(spark):
     whole = {"3": 3, "-3.00": -3, "+3.": 3, ".3e1": 3, "1200e-2": 12, "-9223372036854775808": -(2**63), "0e99": 0}
     others = ["2.5", "9223372036854775808", "1e19", "1e-40", "1e99999999999", "3f", "0x3", "", "3.00000000000000001"]
-    assert evaluate(spark, parse_whole("v"), "STRING", [*whole, *others]) == [*whole.values(), *[None] * len(others)]
+    parsed = evaluate(spark, parse_whole(F.col("v")), "STRING", [*whole, *others])
+    assert parsed == [*whole.values(), *[None] * len(others)]
 
 
 def test_padding_ids_twice_equals_zfill(spark):
     ids = ["14", "-1", "+", "", "0014", "12345", " 7", "é😀"]
-    assert evaluate(spark, pad_id(pad_id("v")), "STRING", ids) == [text.zfill(4) for text in ids]
-
-
-def test_prefixes_are_not_doubled(spark):
-    rows = spark.sql("SELECT 1 AS pos, 2 AS raw, 3 AS ecg_rate")
-    assert prefix_columns(rows, "ecg_", keep=["pos"]).columns == ["pos", "ecg_raw", "ecg_rate"]
+    padded = wearables.pad_ids(wearables.pad_ids(spark.createDataFrame([(text,) for text in ids], "prob_id STRING")))
+    assert [row.prob_id for row in padded.collect()] == [text.zfill(4) for text in ids]
 
 
 def test_wrong_inputs_are_refused_before_any_job_runs(spark):
-    numbers, texts = spark.sql("SELECT 1 AS prob_id"), spark.sql("SELECT '1' AS prob_id")
+    numbers, texts = spark.createDataFrame([], "prob_id INT"), spark.createDataFrame([], "prob_id STRING")
     with pytest.raises(TypeError, match="string in the readings but int in the runs"):
-        wearables.assign_scenarios(texts, numbers)
+        wearables.match_runs(texts, numbers)
     with pytest.raises(TypeError, match="must be text"):
-        wearables.participants(texts, numbers)
+        wearables.pad_ids(numbers)
     with pytest.raises(ValueError, match="length policy"):
         traces.equalize_lengths(numbers, "mean")
 
@@ -162,5 +154,5 @@ def test_wrong_inputs_are_refused_before_any_job_runs(spark):
 def test_intermediate_results_go_to_the_configured_folder(session_with, tmp_path):
     session = session_with({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False})
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
-    staged = storage.stage(session.range(3))
-    assert staged.count() == 3 and all(str(tmp_path) in file for file in staged.inputFiles())
+    first, second = scratch_folder(session), scratch_folder(session)
+    assert {first, second} == {str(folder) for folder in tmp_path.iterdir()} and first != second

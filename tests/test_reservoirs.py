@@ -6,21 +6,22 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from sensorframe.functions.metrics import PENALTIES
-from sensorframe.plans import live, training
-from sensorframe.plans.portable_sql import portable_sql
+from sensorframe.plans import saved_models
+from sensorframe.portable_sql import portable_sql
+from sensorframe.streaming import live_stress
+from sensorframe.study import PENALTIES
 from tests.compare import BOTH, assert_same_rows, run_sql
 from tests.plain_reservoir import Encoded, encode, link_matrix, ridge, scores
 
 
-def saved_models(data_dir: str) -> list[dict]:
+def models_with_units(data_dir: str) -> list[dict]:
     return run_sql("SELECT * FROM model_checkpoints WHERE len(units) > 0 ORDER BY model_id", data_dir).to_pylist()
 
 
 @cache
 def all_models(data_dir: str) -> list[Encoded]:
     dataset = run_sql(portable_sql("sequence_dataset"), data_dir).to_pandas()
-    return [run for model in saved_models(data_dir) if len((run := encode(model, dataset)).rows)]
+    return [run for model in models_with_units(data_dir) if len((run := encode(model, dataset)).rows)]
 
 
 def newest_models(data_dir: str) -> list[Encoded]:
@@ -31,7 +32,7 @@ def predictions(data_dir: str) -> pd.DataFrame:
     return pd.concat(run.rows.assign(prediction=run.states @ run.readout) for run in newest_models(data_dir))
 
 
-@pytest.mark.queries(of=[training.reservoir_states])
+@pytest.mark.queries(of=[saved_models.reservoir_states])
 def test_states(outcome):
     expected = pd.concat(run.rows.assign(state=list(run.states)) for run in newest_models(outcome.data_dir))
     assert_same_rows(outcome.table.drop_columns("state"), expected[["sample_id", "model_id", "session_id", "step"]])
@@ -39,7 +40,7 @@ def test_states(outcome):
     np.testing.assert_allclose(np.concatenate(list(actual_states)), np.concatenate(list(expected_states)), atol=1e-10)
 
 
-@pytest.mark.queries(of=[training.pooled_states])
+@pytest.mark.queries(of=[saved_models.pooled_states])
 def test_pooled_states(outcome):
     expected = []
     for run in all_models(outcome.data_dir):
@@ -50,13 +51,13 @@ def test_pooled_states(outcome):
     assert_same_rows(outcome.table, pd.DataFrame(expected, columns=outcome.table.column_names))
 
 
-@pytest.mark.queries(of=[training.readout_predictions])
+@pytest.mark.queries(of=[saved_models.readout_predictions])
 def test_predictions(outcome):
     expected = predictions(outcome.data_dir).assign(predicted_class=lambda rows: (rows.prediction > 0.5).astype(int))
     assert_same_rows(outcome.table, expected[outcome.table.column_names])
 
 
-@pytest.mark.queries(of=[live.stream_predictions])
+@pytest.mark.queries(of=[live_stress.stream_predictions])
 def test_live_predictions_equal_the_batch_ones(outcome):
     rows = predictions(outcome.data_dir).assign(hop_no=lambda rows: rows.step // 100 + 1)
     hops = rows.groupby(["subject_id", "session_id", "scenario_no", "hop_no", "model_id"], as_index=False).agg(
@@ -68,7 +69,7 @@ def test_live_predictions_equal_the_batch_ones(outcome):
     assert_same_rows(outcome.table, hops[hops.steps == 100].drop(columns="steps"))
 
 
-@pytest.mark.queries(of=[training.split_scores, training.evaluate_stored_models])
+@pytest.mark.queries(of=[saved_models.split_scores, saved_models.evaluate_stored_models])
 def test_scores(outcome):
     expected = pd.DataFrame(
         {**run.model, "split": split, **scores(states @ run.readout, targets)}
@@ -80,7 +81,7 @@ def test_scores(outcome):
     assert_same_rows(outcome.table, expected[outcome.table.column_names])
 
 
-@pytest.mark.queries(of=[training.ridge_normal_equations])
+@pytest.mark.queries(of=[saved_models.ridge_normal_equations])
 def test_normal_equations(outcome):
     expected = []
     for run in newest_models(outcome.data_dir):
@@ -92,7 +93,7 @@ def test_normal_equations(outcome):
     assert_same_rows(outcome.table, pd.DataFrame(expected, columns=outcome.table.column_names))
 
 
-@pytest.mark.queries(of=[training.ridge_readout_fit], on=BOTH)
+@pytest.mark.queries(of=[saved_models.ridge_readout_fit], on=BOTH)
 def test_refitted_readouts(outcome):
     expected = []
     for run in all_models(outcome.data_dir):
@@ -108,7 +109,7 @@ def test_refitted_readouts(outcome):
         assert rows.eval_loss[rows.chosen].tolist() == [rows.eval_loss.min()]
 
 
-@pytest.mark.queries(of=[training.weighted_stress_readout])
+@pytest.mark.queries(of=[saved_models.weighted_stress_readout])
 def test_weighted_readouts(outcome):
     expected = []
     for run in all_models(outcome.data_dir):
@@ -121,10 +122,10 @@ def test_weighted_readouts(outcome):
     assert_same_rows(outcome.table, pd.DataFrame(expected)[outcome.table.column_names])
 
 
-@pytest.mark.queries(of=[training.reservoir_rescale])
+@pytest.mark.queries(of=[saved_models.reservoir_rescale])
 def test_rescaling(outcome):
     expected = []
-    for model in saved_models(outcome.data_dir):
+    for model in models_with_units(outcome.data_dir):
         if 0 < (leakage := model["leakage"]) <= 1:
             kept = (1 - leakage) * np.eye(len(model["units"]))
             step = kept + leakage * link_matrix(model)
@@ -135,10 +136,10 @@ def test_rescaling(outcome):
     assert_same_rows(outcome.table, pd.DataFrame(expected, columns=outcome.table.column_names))
 
 
-@pytest.mark.queries(of=[training.export_dense_models])
+@pytest.mark.queries(of=[saved_models.export_dense_models])
 def test_dense_models_take_the_same_steps(outcome):
     dense = outcome.frame().set_index("model_id")
-    assert sorted(dense.index) == [model["model_id"] for model in saved_models(outcome.data_dir)]
+    assert sorted(dense.index) == [model["model_id"] for model in models_with_units(outcome.data_dir)]
     for run in all_models(outcome.data_dir):
         model, inputs = dense.loc[run.model["model_id"]], run.rows[["z_tonic", "z_phasic"]].to_numpy()
         net = inputs[1] @ np.stack(model.input_kernel) + run.states[0] @ np.stack(model.recurrent_kernel) + model.bias

@@ -6,11 +6,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql.types import StructType
 
-from sensorframe.operators import features
 from sensorframe.plans import signals
-from sensorframe.sources.tables import column_names
-from tests.awkward_tables import conductance, heartbeat
+from sensorframe.study import FEATURE_SAMPLES
+from tests.awkward_tables import conductance, heartbeat, write_table
 from tests.compare import BOTH, assert_same_rows
 
 ROW = ("session_id", "pos")
@@ -146,7 +146,7 @@ def test_sample_quality_is_that_of_the_latest_whole_beat(outcome):
 @pytest.mark.queries(of=[signals.recordings_to_feature_samples], on=["sample"])
 def test_feature_samples_are_the_cleaned_rows_with_rising_ids(outcome):
     samples, cleaned = outcome.frame("sample_id"), outcome.stated_frame("clean_sessions", *ROW)
-    assert outcome.table.column_names == column_names("feature_samples")
+    assert outcome.table.column_names == StructType.fromDDL(FEATURE_SAMPLES).names
     expected = cleaned.assign(sample_id=cleaned.index, time_s=cleaned.tick / 100)
     pd.testing.assert_frame_equal(samples.iloc[:, :7], expected[samples.columns[:7]])
     assert samples.ecg_rate.between(50, 130).mean() > 0.8
@@ -223,7 +223,7 @@ def test_recorded_waves_have_their_usual_durations(outcome):
         assert outcome.frame()[f"{wave}_duration_s"].between(*usual_seconds).mean() > 0.9
 
 
-def test_filters_ignore_hum_and_offset_and_leave_constants_alone(spark):
+def test_filters_ignore_hum_and_offset_and_leave_constants_alone(spark, tmp_path):
     rows = np.arange(960)
     variants = [heartbeat(960), heartbeat(960) + 0.1 * (-1) ** rows, heartbeat(960) + 50, np.full(960, 0.7)]
     recordings = (
@@ -231,16 +231,16 @@ def test_filters_ignore_hum_and_offset_and_leave_constants_alone(spark):
         for n, ecg in enumerate(variants)
     )
     codes = {"slider_value": 0.0, "subject_id": 1, "scenario_no": 3, "mode_no": 1}
-    samples = spark.createDataFrame(pd.concat(recordings).assign(**codes))
+    write_table(tmp_path, "sensor_samples", pd.concat(recordings).assign(**codes).to_dict("records"))
 
-    filtered = features.clean_heart_signal(samples).toPandas()
+    filtered = signals.ecg_cleaning(spark, str(tmp_path)).toPandas()
     cleaned = filtered.pivot(index="pos", columns="session_id", values="ecg_clean")
     assert (cleaned[1] - cleaned[0]).iloc[100:-100].abs().max() < 0.002
     np.testing.assert_allclose(cleaned[2], cleaned[0], atol=1e-9)
     np.testing.assert_allclose(cleaned[3], 0, atol=1e-9)
     assert cleaned[0].iloc[80:160].idxmax() == 120
 
-    rates = features.heart_rate(samples).toPandas()
+    rates = signals.heart_rate(spark, str(tmp_path)).toPandas()
     beating, flat = rates[rates.session_id == 0], rates[rates.session_id == 3]
     assert sorted(beating.pos[beating.ecg_r_peaks == 1]) == list(range(40, 960, 80))
     assert (beating.ecg_rate == 75).all()

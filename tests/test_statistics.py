@@ -6,11 +6,11 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from sensorframe.functions.metrics import PENALTIES
-from sensorframe.plans import analysis, first_study, trials
-from sensorframe.training import classifier
-from sensorframe.training.trace_datasets import SUMMARY_FEATURES
+from sensorframe.plans import analysis, traces, trials
+from sensorframe.plans.traces import SUMMARY_FEATURES, LinearModel, fit_ridge
+from sensorframe.study import PENALTIES
 from tests.compare import BOTH, assert_same_rows, run_sql
 
 
@@ -65,7 +65,7 @@ def test_trial_summary_and_its_cells(outcome):
         np.testing.assert_allclose(printed, [row.mean, row.std], atol=0.51 * 10**-decimals)
 
 
-@pytest.mark.queries(of=[first_study.stratified_split], on=BOTH)
+@pytest.mark.queries(of=[traces.stratified_split], on=BOTH)
 def test_split_has_exact_sizes_and_keeps_the_strata(outcome):
     answers = outcome.stated_frame("questionnaire_scores").dropna().groupby("prob_id").answer
     strata = (answers.sum() / (5 * answers.size())).round().astype(int).rename("stratum").reset_index()
@@ -81,7 +81,7 @@ def test_split_has_exact_sizes_and_keeps_the_strata(outcome):
     assert set(pool.split) == {"train"}
 
 
-@pytest.mark.queries(of=[first_study.questionnaire_classifier], on=["sample"])
+@pytest.mark.queries(of=[traces.questionnaire_classifier], on=["sample"])
 def test_classifier_predicts_held_out_drives(outcome):
     columns, result = ["prob_id", "scenario_no", "split", "target"], outcome.frame()
     complete = outcome.stated_frame("trace_summary_dataset").dropna(subset=[*SUMMARY_FEATURES, "target"])
@@ -89,11 +89,16 @@ def test_classifier_predicts_held_out_drives(outcome):
     assert (result.predicted == (result.score > 0.5)).all()
     assert (result.predicted == result.target)[result.split != "train"].mean() >= 0.72
 
+    (saved,) = outcome.written("questionnaire_model").itertuples()
+    drives, weights = result.merge(complete), dict(saved.weights)
+    np.testing.assert_allclose(drives.score, saved.intercept + drives[list(weights)] @ list(weights.values()))
+    assert saved.l2 in PENALTIES
+
 
 def test_classifier_without_train_or_eval_rows(spark):
-    rows = spark.sql("SELECT 'train' AS split, double(id) AS x, 5D AS constant, int(id > 4) AS target FROM range(10)")
-    model = classifier.fit(rows, ["x", "constant"])
+    drives = [("train", float(n), 5.0, int(n > 4)) for n in range(10)]
+    rows = spark.createDataFrame(drives, "split STRING, x DOUBLE, constant DOUBLE, target INT")
+    model = fit_ridge(rows, ["x", "constant"])
     assert model.l2 == 1 and model.l2 in PENALTIES
-    assert model.predict(rows).where("predicted != target").isEmpty()
-    assert classifier.LinearModel(**model.to_table(spark).first().asDict()) == model
-    assert classifier.fit(rows.limit(0), ["x"]) == classifier.LinearModel(0.0, {"x": 0.0}, 1.0)
+    assert rows.where((model.score() > 0.5) != (F.col("target") == 1)).isEmpty()
+    assert fit_ridge(rows.limit(0), ["x"]) == LinearModel(0.0, {"x": 0.0}, 1.0)

@@ -3,17 +3,16 @@
 import numpy as np
 import pandas as pd
 import pytest
-
-from sensorframe.operators import cleaning, eda
-from sensorframe.plans import live
-from sensorframe.plans.portable_sql import portable_sql
-from sensorframe.sources.tables import read_table
-from sensorframe.streaming import buffer_signals, replay
-from sensorframe.streaming.boards import TrialBoard
-from sensorframe.streaming.buffers import BUFFER_ROW, LiveBuffers
-from sensorframe.streaming.records import RecordIntake
-from sensorframe.streaming.stores import BatchTable
-from sensorframe.streaming.trend import SliderTrend, label_records
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+
+from sensorframe.plans.recordings import clean_recordings
+from sensorframe.plans.signals import NOISE_REACH, moving_mean
+from sensorframe.portable_sql import portable_sql
+from sensorframe.streaming import live_signals, live_stress, live_tables
+from sensorframe.streaming.live_signals import BUFFER_ROW, buffer_heart_rate, clean_buffer
+from sensorframe.streaming.live_stress import label_sliders
+from sensorframe.streaming.replay import hold_batches
 from tests.awkward_tables import conductance, heartbeat
 from tests.compare import BOTH, assert_same_rows, run_sql
 from tests.test_signal_features import centred_mean, clear_beats
@@ -27,7 +26,7 @@ def plainly_cleaned(buffer: pd.DataFrame) -> pd.DataFrame:
     return rows.assign(gsr=rows.gsr.where(rows.gsr > 0)).interpolate(limit_direction="both")
 
 
-@pytest.mark.queries(of=[live.online_preprocess], on=BOTH)
+@pytest.mark.queries(of=[live_signals.online_preprocess], on=BOTH)
 def test_live_features_equal_a_loop_over_the_hops(outcome):
     times = outcome.stated_frame("known_samples")[["sample_id", "time_s"]]
     tails = outcome.stated_frame("baseline_tails", "pos").merge(times)
@@ -56,8 +55,8 @@ def test_a_buffer_is_cleaned_like_a_recording(spark):
     codes = {"session_id": 1, "subject_id": 1, "scenario_no": 0, "mode_no": 0}
     recording = rows.drop(columns="tick").assign(sample_id=rows.index, **codes)
 
-    batch = cleaning.per_clean_session(spark.createDataFrame(recording), lambda series: series.select("pos", *VALUES))
-    cleaned = buffer_signals.clean(rows[list(BUFFER_ROW.names)].to_records(index=False).astype(BUFFER_ROW), 0)
+    batch = clean_recordings(spark.createDataFrame(recording))
+    cleaned = clean_buffer(rows[list(BUFFER_ROW.names)].to_records(index=False).astype(BUFFER_ROW), 0)
     expected = batch.toPandas().sort_values("pos")[list(cleaned._fields)]
     np.testing.assert_allclose(np.column_stack(cleaned), expected, atol=1e-12)
 
@@ -66,8 +65,8 @@ def test_a_jump_of_the_clock_costs_no_memory_and_changes_no_feature():
     def features(jump, wanted_from):
         buffer = np.zeros(300, BUFFER_ROW)
         buffer["tick"], buffer["ecg"], buffer["gsr"] = np.r_[:200, jump : jump + 100], heartbeat(300), conductance(300)
-        cleaned = buffer_signals.clean(buffer, wanted_from)
-        return np.stack([cleaned.tick, eda.cleaned(cleaned.gsr), buffer_signals.heart_rate(cleaned)])
+        cleaned = clean_buffer(buffer, wanted_from)
+        return np.stack([cleaned.tick, moving_mean(cleaned.gsr, NOISE_REACH), buffer_heart_rate(cleaned)])
 
     np.testing.assert_allclose(features(9000, 8950)[:, -150:], features(9000, 0)[:, -150:])
     assert features(10**12, 10**12).shape[1] < 500
@@ -78,50 +77,57 @@ def test_slider_labels_do_not_depend_on_where_batches_end(cuts):
     slider = np.r_[0.9, 0.0, 0.02, np.full(600, 0.02), np.linspace(0.02, -0.2, 600)]
     records, parts, memory = pd.DataFrame({"slider": slider}), [], None
     for start, stop in zip([0, *cuts], [*cuts, len(records)], strict=True):
-        labelled, memory = label_records(records[start:stop], memory)
+        labelled, memory = label_sliders(records[start:stop], memory)
         parts.append(labelled)
-    whole = label_records(records, None)[0]
+    whole = label_sliders(records, None)[0]
     pd.testing.assert_frame_equal(pd.concat(parts), whole)
     assert whole.stressed.iloc[[498, 499, 500, 650, 1200]].tolist() == [0, 1, 1, 1, 0]
 
 
-def test_redeliveries_count_once_however_late(spark, folders, tmp_path):
-    records = read_table(spark, folders["awkward"], "live_records")
-    deliveries = records.selectExpr("*", "explode(IF(record_id < 0, array(0, 1, 2), array(1, 2))) AS batch")
-    intake, trend = RecordIntake(str(tmp_path)), SliderTrend(str(tmp_path))
-    replay.replay(deliveries, lambda stream: intake.writers(stream) + trend.writers(stream), f"{tmp_path}/replay")
+@pytest.mark.parametrize(
+    ("job", "feed"),
+    [(live_signals.stream_parse_records, "live_samples_feed"), (live_stress.stream_slider_trend, "slider_trend_feed")],
+)
+def test_redeliveries_count_once_however_late(spark, folders, tmp_path, job, feed):
+    records = spark.read.parquet(f"{folders['awkward']}/live_records.parquet")
+    batches = F.when(F.col("record_id") < 0, F.lit([0, 1, 2])).otherwise(F.lit([1, 2]))
+    hold_batches(records.withColumn("batch", F.explode(batches)), f"{tmp_path}/{feed}")
+
+    result = job(spark, folders["awkward"], str(tmp_path))
+    assert_same_rows(result.toArrow(), run_sql(portable_sql(job.__name__), folders["awkward"]))
 
-    assert_same_rows(intake.read(spark).toArrow(), run_sql(portable_sql("stream_parse_records"), folders["awkward"]))
-    expected_trend = run_sql(portable_sql("stream_slider_trend"), folders["awkward"])
-    assert_same_rows(trend.output.read(spark).toArrow(), expected_trend)
-    assert "[]" in set(intake.quarantine.read(spark).toPandas().payload)
 
+@pytest.mark.queries(of=[live_signals.stream_parse_records])
+def test_quarantined_records_keep_their_payload(outcome):
+    assert "[]" in set(outcome.written("live_quarantine").payload)
 
-def test_a_batch_that_fails_after_writing_is_not_counted_twice(spark, folders, tmp_path):
-    reports = read_table(spark, folders["awkward"], "trial_reports")
-    deliveries = reports.selectExpr("*", "explode(IF(report_id > 500, array(0, 1), array(1))) AS batch")
-    board = TrialBoard(str(tmp_path))
 
-    def write_and_fail(rows, batch_id):
-        board.output.write(rows, batch_id)
-        if batch_id == 1:
+def test_a_batch_that_fails_after_writing_is_not_counted_twice(spark, folders, tmp_path, monkeypatch):
+    reports = spark.read.parquet(f"{folders['awkward']}/trial_reports.parquet")
+    batches = F.when(F.col("report_id") > 500, F.lit([0, 1])).otherwise(F.lit([1]))
+    hold_batches(reports.withColumn("batch", F.explode(batches)), f"{tmp_path}/trial_board_feed")
+    write = DataFrameWriter.parquet
+
+    def write_and_fail(writer, path):
+        write(writer, path)
+        if path == f"{tmp_path}/trial_board/batch=1":
             raise InterruptedError("stopped on purpose")
 
-    with pytest.raises(Exception, match="stopped on purpose"):
-        replay.replay(deliveries, lambda rows: [board.writers(rows)[0].foreachBatch(write_and_fail)], f"{tmp_path}/r")
-    replay.replay(deliveries, board.writers, f"{tmp_path}/r")
-    expected = run_sql(portable_sql("stream_trial_progress"), folders["awkward"])
-    assert_same_rows(board.output.read(spark).toArrow(), expected)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(DataFrameWriter, "parquet", write_and_fail)
+        live_tables.stream_trial_progress(spark, folders["awkward"], str(tmp_path))
+    board = live_tables.stream_trial_progress(spark, folders["awkward"], str(tmp_path))
+    assert_same_rows(board.toArrow(), run_sql(portable_sql("stream_trial_progress"), folders["awkward"]))
+
 
+def test_the_latest_of_many_batches_wins_an_upsert(spark, folders, tmp_path):
+    samples = spark.read.parquet(f"{folders['awkward']}/sensor_samples.parquet")
+    hold_batches(samples.withColumn("batch", F.pmod("sample_id", 11)), f"{tmp_path}/signal_overview_feed")
 
-def test_the_latest_batch_wins_an_upsert_even_with_null(spark, tmp_path):
-    table = BatchTable(f"{tmp_path}/table", "key INT, value INT", ["key"])
-    assert table.read(spark).isEmpty()
-    table.write(spark.sql("VALUES (1, 1), (2, 2) AS rows(key, value)"), 9)
-    table.write(spark.sql("VALUES (2, NULL), (3, 3) AS rows(key, value)"), 10)
-    assert dict(table.read(spark).collect()) == {1: 1, 2: None, 3: 3}
+    overview = live_tables.stream_replay_sessions(spark, folders["awkward"], str(tmp_path))
+    assert_same_rows(overview.toArrow(), run_sql(portable_sql("stream_replay_sessions"), folders["awkward"]))
 
 
 def test_a_hop_must_fit_the_buffer(spark, tmp_path):
     with pytest.raises(ValueError, match="does not fit"):
-        LiveBuffers(str(tmp_path), spark.range(0), buffer_rows=50)
+        live_signals.live_feature_writers(spark.range(0), spark.range(0), str(tmp_path), buffer_rows=50)

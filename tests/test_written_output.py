@@ -7,7 +7,9 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from sensorframe.plans import analysis, files, first_study, live, recordings, signals, training, trials
+from sensorframe.plans import analysis, recordings, saved_models, sequences, signals, traces, trials, wearables
+from sensorframe.sources import csv_exchange, offline, session_files
+from sensorframe.streaming import live_signals, live_tables
 from tests.compare import run_sql
 from tests.plain_reservoir import encode, link_matrix, scores
 
@@ -35,7 +37,7 @@ def test_sessions_without_features_are_reported(outcome):
     assert reported.index[~reported.without_ecg].tolist() == [7]
 
 
-@pytest.mark.queries(of=[files.quarantine_session_files, live.stream_file_upsert])
+@pytest.mark.queries(of=[session_files.quarantine_session_files, live_tables.stream_file_upsert])
 def test_rejected_files_are_kept_whole(outcome):
     kept = outcome.written("quarantine" if outcome.name == "quarantine_session_files" else "upload_quarantine")
     uploads = run_sql("SELECT file_id, content FROM landing_files", outcome.data_dir).to_pandas()
@@ -43,27 +45,27 @@ def test_rejected_files_are_kept_whole(outcome):
     assert len(rejected.merge(kept, on=["file_id", "path", "status", "content"])) == len(rejected) > 10
 
 
-@pytest.mark.queries(of=[files.reprocess_changed_subjects])
+@pytest.mark.queries(of=[offline.reprocess_changed_subjects])
 def test_the_ledger_holds_every_session_upload_once(outcome):
     ledger, current = outcome.written("handled_uploads"), outcome.stated_frame("quarantine_session_files")
     assert sorted(ledger.file_id) == sorted(outcome.stated_frame("template_matches").file_id)
     assert len(current.merge(ledger, on=["file_id", "status"])) == len(current)
 
 
-@pytest.mark.queries(of=[files.merge_source_files])
+@pytest.mark.queries(of=[csv_exchange.merge_source_files])
 def test_merged_sources_are_exported_and_audited(outcome):
     exported = [pd.read_csv(file, sep=";") for file in outcome.output.glob("merged_csv/*/*.csv")]
     assert {rows.folder[0]: len(rows) for rows in exported} == outcome.frame().folder.value_counts().to_dict()
     assert outcome.written("missing_values").set_index("folder").has_null.to_dict() == {"a/é": True, "b": False}
 
 
-@pytest.mark.queries(of=[live.online_preprocess])
+@pytest.mark.queries(of=[live_signals.online_preprocess])
 def test_unusable_messages_are_set_aside(outcome):
     unusable = outcome.stated_frame("stream_parse_records").query("status != 'ok'")
     assert set(outcome.written("unusable_records").record_id) == set(unusable.record_id)
 
 
-@pytest.mark.queries(of=[first_study.first_study_merge])
+@pytest.mark.queries(of=[wearables.first_study_merge])
 def test_unusable_readings_and_runs_are_set_aside(outcome):
     readings = outcome.stated_frame("padded_readings").merge(outcome.stated_frame("parse_signal_timestamps"))
     unusable = readings[(readings.status != "ok") | readings.prob_id.isna()]
@@ -71,7 +73,7 @@ def test_unusable_readings_and_runs_are_set_aside(outcome):
     assert set(outcome.written("unusable_runs").run_id) == {7, 8, 9, 10, 14}
 
 
-@pytest.mark.queries(of=[first_study.align_scenarios_wide])
+@pytest.mark.queries(of=[traces.align_scenarios_wide])
 def test_the_long_form_holds_the_filled_cells(outcome):
     wide = outcome.written("aligned_long").pivot(index=["prob_id", "offset_s"], columns="scenario_no")
     np.testing.assert_array_equal(wide.reset_index(), outcome.frame("prob_id", "offset_s"))
@@ -93,13 +95,13 @@ def test_trial_summary_lines(outcome):
     assert outcome.lines("trial_summary/subject_id=1/task=regression/*.txt") == [" & ".join(cells[order])]
 
 
-@pytest.mark.queries(of=[training.sequence_dataset])
+@pytest.mark.queries(of=[sequences.sequence_dataset])
 def test_subjects_without_a_varying_baseline_are_reported(outcome):
     assert set(outcome.written("without_baseline").subject_id) == {2, 3}
     assert (outcome.output / "sequences/subject_id=1/split=eval").is_dir()
 
 
-@pytest.mark.queries(of=[training.evaluate_stored_models])
+@pytest.mark.queries(of=[saved_models.evaluate_stored_models])
 def test_evaluation_writes_json_and_reports_untested_models(outcome):
     results = outcome.frame().set_index("model_id")
     (document,) = outcome.lines("test_results/subject_id=1/task=regression/*.json")
@@ -108,7 +110,7 @@ def test_evaluation_writes_json_and_reports_untested_models(outcome):
     assert untested.to_dict() == {"broken": {4, 5}, "no_test_data": {6, 7, 8, 9}}
 
 
-@pytest.mark.queries(of=[training.ridge_readout_fit])
+@pytest.mark.queries(of=[saved_models.ridge_readout_fit])
 def test_refitted_models_can_be_loaded_and_run(outcome):
     chosen, dataset = outcome.frame().query("chosen").set_index("model_id"), outcome.stated_frame("sequence_dataset")
     saved = pq.read_table(outcome.output / "refitted_models").to_pylist()
@@ -119,7 +121,7 @@ def test_refitted_models_can_be_loaded_and_run(outcome):
         assert scores(states @ run.readout, targets)["mse"] == pytest.approx(chosen.train_mse[model["model_id"]])
 
 
-@pytest.mark.queries(of=[training.reservoir_rescale])
+@pytest.mark.queries(of=[saved_models.reservoir_rescale])
 def test_rescaled_models_have_the_target_radius(outcome):
     for model in pq.read_table(outcome.output / "rescaled_models").to_pylist():
         step = (1 - model["leakage"]) * np.eye(len(model["units"])) + model["leakage"] * link_matrix(model)
