@@ -16,13 +16,13 @@ from collections.abc import Callable, Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sensorframe.functions.columns import first_known, last_known
-from sensorframe.operators.skew import CHUNK_ROWS, DEFAULT_CHUNK_ROWS, explode_range, skew_join
+from sensorframe.operators.skew import CHUNK_ROWS, DEFAULT_CHUNK_ROWS, chunk_rows, explode_range, skew_join
 from sensorframe.storage import enable_checkpoints, scratch_folder
 
 MOST_UNCUT_ROWS = 2**20
@@ -47,15 +47,16 @@ def split_series(
     """
     spark = rows.sparkSession
     sizes = rows.groupBy(*keys).agg((F.count("*") if size is None else size).cast("double").alias("size"))
-    total, longest = sizes.agg(F.sum("size"), F.max("size")).first()
-    half_share = (total or 0) / int(spark.conf.get("spark.sql.shuffle.partitions")) / 2
-    limit = int(spark.conf.get(CHUNK_ROWS, None) or min(max(half_share, DEFAULT_CHUNK_ROWS), MOST_UNCUT_ROWS))
-    if (longest or 0) <= limit:
-        return _number(rows, None, keys, order)
+    total, longest = sizes.agg(F.sum("size"), F.max("size")).fillna(0).first()
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limit = int(spark.conf.get(CHUNK_ROWS, None) or min(max(total / tasks / 2, DEFAULT_CHUNK_ROWS), MOST_UNCUT_ROWS))
+    if longest <= limit:
+        # Sensor rows compress so well that Spark, going by their bytes, would give the windows too few tasks.
+        return _number(rows.repartition(tasks, *keys) if total > DEFAULT_CHUNK_ROWS else rows, None, keys, order)
 
     enable_checkpoints(spark)
     long_keys = sizes.where(F.col("size") > limit).select(*keys).checkpoint()
-    if long_keys.count() <= MOST_BROADCAST_ROWS:
+    if total / limit <= MOST_BROADCAST_ROWS or long_keys.count() <= MOST_BROADCAST_ROWS:
         long_keys = F.broadcast(long_keys)
     chunks = _cut(rows.join(long_keys, keys, "left_semi"), keys, order, max(limit // CHUNKS_PER_LIMIT, 2))
     return _number(rows.join(long_keys, keys, "left_anti"), _with_margins(chunks, before, after), keys, order)
@@ -126,8 +127,7 @@ def with_running(
 
 def with_totals(rows: DataFrame, keys: list[str], totals: Mapping[str, Column]) -> DataFrame:
     """Add aggregates of the whole series to each of its rows, which are split series without their margins."""
-    in_order = Window.partitionBy(*keys, "chunk").orderBy("pos")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = Window.partitionBy(*keys, "chunk")
     if not rows.schema["chunk"].metadata["chunks"]:
         return rows.withColumns({name: total.over(whole) for name, total in totals.items()})
 
@@ -183,15 +183,16 @@ def _cut(rows: DataFrame, keys: list[str], order: list[str], chunk_length: int)
     seated.write.parquet(path)
     seated = spark.read.schema(seated.schema).parquet(path)
 
-    tasks = Window.partitionBy(*keys)
+    tasks, measured = Window.partitionBy(*keys), Observation()
     shares = (
         seated.groupBy(*keys, "_task")
         .agg(F.count("*").alias("_rows"), F.min("_seat").alias("_first_seat"))
         .withColumn("_earlier", F.sum("_rows").over(tasks.orderBy("_task")) - F.col("_rows"))
         .withColumn("length", F.sum("_rows").over(tasks))
+        .observe(measured, F.sum(F.ceil(F.col("_rows") / chunk_length)).alias("chunks"))
         .checkpoint()
     )
-    chunks = shares.agg(F.sum(F.ceil(F.col("_rows") / chunk_length))).first()[0] or 0
+    chunks = measured.get["chunks"] or 0
     pos = F.col("_earlier") + F.col("_seat") - F.col("_first_seat")
     return seated.join(F.broadcast(shares) if chunks <= MOST_BROADCAST_ROWS else shares, [*keys, "_task"]).select(
         *rows.columns,
@@ -235,12 +236,15 @@ def _number(whole: DataFrame, chunks: DataFrame | None, keys: list[str], order:
 def _summarise_chunks(rows: DataFrame, keys: list[str], aggregates: list[Column]) -> DataFrame:
     """One row per chunk. These rows are series themselves, and are cut in turn if even they are too many."""
     summaries = rows.where(F.col("chunk") > 0).groupBy(*keys, F.col("chunk").alias("_summarised")).agg(*aggregates)
+    if rows.schema["chunk"].metadata["chunks"] <= chunk_rows(rows.sparkSession):
+        return _number(summaries, None, keys, ["_summarised"])
     return split_series(summaries.checkpoint(), keys, ["_summarised"])
 
 
 def _hand_to_chunks(rows: DataFrame, keys: list[str], summaries: DataFrame, names: list[str]) -> DataFrame:
     """Give each row, as `_other_chunks`, what the summaries have passed on to its chunk."""
-    received = summaries.select(*keys, F.col("_summarised").alias("chunk"), F.struct(*names).alias("_other_chunks"))
+    passed_on = F.struct(*names).alias("_other_chunks")
+    received = summaries.select(*keys, F.col("_summarised").alias("chunk"), passed_on).checkpoint()
     if rows.schema["chunk"].metadata["chunks"] <= MOST_BROADCAST_ROWS:
         received = F.broadcast(received)
     return rows.join(received, [*keys, "chunk"], "left")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sensorframe.operators.reservoir import advance
+from sensorframe.operators.skew import skew_join
 from sensorframe.plans.analysis import DIRECTION_ROWS, DIRECTION_THRESHOLD
 from sensorframe.plans.saved_models import newest_models
 from sensorframe.plans.sequences import INPUTS, TREND_ROWS, TREND_THRESHOLD, WARM_UP_ROWS, baseline_scales, usable_rows
@@ -85,19 +86,15 @@ def stream_predictions(spark: SparkSession, data_dir: str, output_dir: str | Non
     features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
     saved = spark.read.schema(MODEL_CHECKPOINTS).parquet(f"{data_dir}/model_checkpoints.parquet")
 
-    subjects = newest_models(saved).join(baseline_scales(features), "subject_id")
-    subjects.write.mode("overwrite").parquet(f"{table}_models")
-    subjects = spark.read.schema(subjects.schema).parquet(f"{table}_models")
-
     messages = features.select("sample_id", *DRIVE, "slider_value", *INPUTS.values())
     hold_batches(in_session_order(messages, "sample_id"), f"{table}_feed")
     stream = spark.readStream.schema(messages.schema).option("recursiveFileLookup", True).parquet(f"{table}_feed")
 
     # A model is far larger than a sample, so it is joined to bundles of a drive's samples, not to each one.
+    subjects = newest_models(saved).join(baseline_scales(features), "subject_id")
+    bundles = usable_rows(stream, COLLECTION_SCENARIOS).mapInArrow(_bundle_samples, BUNDLE)
     hops = (
-        usable_rows(stream, COLLECTION_SCENARIOS)
-        .mapInArrow(_bundle_samples, BUNDLE)
-        .join(subjects, "subject_id")
+        skew_join(bundles, subjects, ["subject_id"], census=features)
         .groupBy(*DRIVE)
         .applyInPandasWithState(_predict_drive, PREDICTED_HOPS, DRIVE_MEMORY, "append", GroupStateTimeout.NoTimeout)
     )

@@ -22,6 +22,8 @@ from sensorframe.storage import scratch_folder
 from sensorframe.streaming.replay import BATCHES, hold_batches, release_batches
 from sensorframe.study import LANDING_FILES, SCENARIOS, SENSOR_SAMPLES, TRIAL_REPORTS
 
+# However much has arrived, a micro-batch takes a bounded share of it, and so does the task of its busiest key.
+FEED_OPTIONS = {"recursiveFileLookup": True, "maxBytesPerTrigger": 2**30}
 # A logger sends its lines in bursts of this many.
 BURST_LINES = 1000
 
@@ -38,7 +40,7 @@ def stream_file_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     feed_dir = f"{output_dir}/upload_feed"
     hold_batches(uploads.withColumn("batch", F.pmod(F.xxhash64("file_id"), BATCHES)), feed_dir)
-    stream = spark.readStream.schema(LANDING_FILES).option("recursiveFileLookup", True).parquet(feed_dir)
+    stream = spark.readStream.schema(LANDING_FILES).options(**FEED_OPTIONS).parquet(feed_dir)
 
     def load(arrived: DataFrame, batch: int) -> None:
         checked = check_files(at_session_paths(arrived.drop("content"), scenarios), arrived)
@@ -71,7 +73,7 @@ def stream_replay_sessions(spark: SparkSession, data_dir: str, output_dir: str |
     messages = samples.select("sample_id", "session_id", "time_s", "ecg", "gsr", "slider_value")
     burst = F.floor(F.col("sample_id") / BURST_LINES)
     hold_batches(messages.withColumn("batch", F.pmod(F.xxhash64(burst), BATCHES)), f"{table}_feed")
-    stream = spark.readStream.schema(messages.schema).option("recursiveFileLookup", True).parquet(f"{table}_feed")
+    stream = spark.readStream.schema(messages.schema).options(**FEED_OPTIONS).parquet(f"{table}_feed")
 
     seconds = (
         stream.where(is_finite("time_s"))
@@ -102,7 +104,7 @@ def stream_trial_progress(spark: SparkSession, data_dir: str, output_dir: str |
     reports = spark.read.schema(TRIAL_REPORTS).parquet(f"{data_dir}/trial_reports.parquet")
 
     hold_batches(reports.withColumn("batch", F.pmod(F.xxhash64("report_id"), BATCHES)), f"{table}_feed")
-    stream = spark.readStream.schema(TRIAL_REPORTS).option("recursiveFileLookup", True).parquet(f"{table}_feed")
+    stream = spark.readStream.schema(TRIAL_REPORTS).options(**FEED_OPTIONS).parquet(f"{table}_feed")
 
     # Streams cannot count distinct values. Each row therefore announces both its report and its trial, and only
     # the first announcement of either is let through.
