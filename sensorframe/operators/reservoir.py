@@ -73,7 +73,8 @@ def flatten_models(saved: DataFrame) -> DataFrame:
 
 def pack_sequences(dataset: DataFrame) -> DataFrame:
     """Store a sequence dataset for repeated passes, with one row per piece and the piece's values as arrays."""
-    spark, longest = dataset.sparkSession, chunk_rows(dataset.sparkSession)
+    spark = dataset.sparkSession
+    longest = chunk_rows(dataset.sparkSession)
     piece_no = F.when(F.col("steps") > longest, F.floor(F.col("step") / min(PIECE_ROWS, longest))).otherwise(0)
     pieces = (
         dataset.groupBy(*DRIVE, "split", piece_no.alias("piece_no"))
@@ -133,7 +134,8 @@ class Encoding:
         arrow_fields = to_arrow_schema(fields)
 
         def run_tile(pack: pa.Table, band: pa.Table) -> pa.Table:
-            pack, results = pack.sort_by([(name, "ascending") for name in PIECE]), [arrow_fields.empty_table()]
+            pack = pack.sort_by([(name, "ascending") for name in PIECE])
+            results = [arrow_fields.empty_table()]
             for row in range(band.num_rows if pack.num_rows else 0):
                 model = {name: _from_arrow(band[name][row]) for name in band.column_names}
                 results.append(_to_arrow({name: model[name] for name in MODEL} | work(Run(model, pack)), arrow_fields))
@@ -168,9 +170,11 @@ class Encoding:
                 "state": run.pooled()[1],
             }
 
-        unsettled, settled = replace(self, cut_states=None), []
+        unsettled = replace(self, cut_states=None)
+        settled = []
         for pass_no in range(1, self.most_cuts + 1):
-            earlier, states = unsettled.cut_states, unsettled.run(hand_on, schema, F.col("continues")).checkpoint()
+            earlier = unsettled.cut_states
+            states = unsettled.run(hand_on, schema, F.col("continues")).checkpoint()
             unsettled = replace(unsettled, cut_states=states)
             if earlier is None or pass_no == self.most_cuts:
                 continue
@@ -180,7 +184,8 @@ class Encoding:
             if moved.isEmpty():
                 break
             settled.append(skew_join(states, moved, MODEL, "left_anti"))
-            models, states = self.models.join(moved, MODEL, "left_semi"), skew_join(states, moved, MODEL, "left_semi")
+            models = self.models.join(moved, MODEL, "left_semi")
+            states = skew_join(states, moved, MODEL, "left_semi")
             unsettled = replace(self, models=models, cut_states=states)
         return replace(self, cut_states=reduce(DataFrame.unionByName, settled, unsettled.cut_states))
 
@@ -260,15 +265,19 @@ def advance(
     Yields slabs: rows of `inputs` arranged as steps by sequences, and the states after those rows.
     """
     input_weights = np.stack([model["w_tonic"], model["w_phasic"]])
-    feedback, leakage = _feedback(model), model["leakage"]
-    firsts, longest_first = np.cumsum(lengths) - lengths, np.argsort(-lengths, kind="stable")
+    feedback = _feedback(model)
+    leakage = model["leakage"]
+    firsts = np.cumsum(lengths) - lengths
+    longest_first = np.argsort(-lengths, kind="stable")
     abreast = max(STATE_VALUES // len(model["bias"]), 1)
     for group in np.split(longest_first, range(abreast, len(lengths), abreast)):
-        step, state = 0, start[group]
+        step = 0
+        state = start[group]
         while running := np.count_nonzero(lengths[group] > step):
             stop = min(lengths[group[running - 1]], step + max(SLAB_ROWS // running, 2))
             rows = np.arange(step, stop)[:, None] + firsts[group[:running]]
-            states, state = inputs[rows] @ input_weights + model["bias"], state[:running]
+            states = inputs[rows] @ input_weights + model["bias"]
+            state = state[:running]
             for current in states:
                 current += feedback(state)
                 np.tanh(current, out=current)
@@ -292,7 +301,8 @@ def _feedback(model: Mapping[str, Any]) -> Callable[[np.ndarray], np.ndarray]:
 
     Where all links span one of a few distances, each distance is a rotation of the state and the zeros are skipped.
     """
-    units, matrix = len(model["bias"]), link_matrix(model)
+    units = len(model["bias"])
+    matrix = link_matrix(model)
     distances = np.unique((model["src"] - model["dst"]) % units)
     if units < 120 + 10 * len(distances):
         return lambda state: state @ matrix
@@ -315,7 +325,8 @@ def _from_arrow(cell: pa.Scalar) -> Any:
 
 
 def _to_arrow(columns: Mapping[str, Any], schema: pa.Schema) -> pa.Table:
-    rows, arrays = max((len(values) for values in columns.values() if not np.isscalar(values)), default=1), []
+    rows = max((len(values) for values in columns.values() if not np.isscalar(values)), default=1)
+    arrays = []
     for field in schema:
         values = columns[field.name]
         if np.isscalar(values):

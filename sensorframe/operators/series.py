@@ -67,7 +67,9 @@ def expand_series(rows: DataFrame, keys: list[str], order: list[str], first: Col
 
     Whole series grow where they are. The long ones are spread over all tasks and cut anew.
     """
-    layout, numbering, order = rows.schema["chunk"].metadata, ["pos", "length", "chunk", "own"], ["slot", *order]
+    layout = rows.schema["chunk"].metadata
+    numbering = ["pos", "length", "chunk", "own"]
+    order = ["slot", *order]
     whole = rows.where(F.col("chunk") == 0).withColumn("slot", F.explode(F.sequence(first, last))).drop(*numbering)
     if not layout["chunks"]:
         return _number(whole, None, keys, order)
@@ -112,7 +114,8 @@ def with_running(
     `rows` are split series without their margins.
     """
     earlier = Window.partitionBy(*keys, "chunk").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    near, far = aggregate(value).over(earlier), F.col("_other_chunks")[name]
+    near = aggregate(value).over(earlier)
+    far = F.col("_other_chunks")[name]
     if not rows.schema["chunk"].metadata["chunks"]:
         return rows.withColumn(name, near)
 
@@ -131,7 +134,8 @@ def with_totals(rows: DataFrame, keys: list[str], totals: Mapping[str, Column])
     if not rows.schema["chunk"].metadata["chunks"]:
         return rows.withColumns({name: total.over(whole) for name, total in totals.items()})
 
-    is_cut, packed = F.col("chunk") > 0, F.struct(*(total.alias(name) for name, total in totals.items()))
+    is_cut = F.col("chunk") > 0
+    packed = F.struct(*(total.alias(name) for name, total in totals.items()))
     of_long_series = rows.where(is_cut).groupBy(*keys).agg(packed.alias("_totals"))
     merged = {
         name: F.when(is_cut, F.col("_totals")[name]).otherwise(total.over(whole)) for name, total in totals.items()
@@ -147,7 +151,9 @@ def apply_to_chunks(
     This is for sliding filters, which numpy computes in one sweep where Spark sums every frame anew. A result
     may depend on the rows up to `reach` away. `rows` are split series without their margins.
     """
-    spark, layout, fields = rows.sparkSession, rows.schema["chunk"].metadata, StructType.fromDDL(added)
+    spark = rows.sparkSession
+    layout = rows.schema["chunk"].metadata
+    fields = StructType.fromDDL(added)
     arrow_fields = to_arrow_schema(fields)
 
     def extend(chunk: pa.Table) -> pa.Table:
@@ -164,7 +170,8 @@ def apply_to_chunks(
         return whole
 
     # The chunks are stored, because every later summary of them would otherwise repeat the calculation.
-    path, padded = f"{scratch_folder(spark)}/chunks", _with_margins(rows.where(F.col("chunk") > 0), reach, reach)
+    path = f"{scratch_folder(spark)}/chunks"
+    padded = _with_margins(rows.where(F.col("chunk") > 0), reach, reach)
     chunks = padded.groupBy(*keys, "chunk").applyInArrow(extend, StructType([*padded.schema, *fields]))
     chunks.where(F.col("own")).write.parquet(path)
     return whole.unionByName(spark.read.schema(whole.schema).parquet(path))
@@ -183,7 +190,8 @@ def _cut(rows: DataFrame, keys: list[str], order: list[str], chunk_length: int)
     seated.write.parquet(path)
     seated = spark.read.schema(seated.schema).parquet(path)
 
-    tasks, measured = Window.partitionBy(*keys), Observation()
+    tasks = Window.partitionBy(*keys)
+    measured = Observation()
     shares = (
         seated.groupBy(*keys, "_task")
         .agg(F.count("*").alias("_rows"), F.min("_seat").alias("_first_seat"))
@@ -205,7 +213,8 @@ def _cut(rows: DataFrame, keys: list[str], order: list[str], chunk_length: int)
 
 def _with_margins(chunks: DataFrame, before: int, after: int) -> DataFrame:
     """Copy each row into every chunk that begins at most `before` rows later or ends at most `after` rows earlier."""
-    layout, pos = chunks.schema["chunk"].metadata, F.col("pos")
+    layout = chunks.schema["chunk"].metadata
+    pos = F.col("pos")
     first = F.floor(F.greatest(pos - after, F.lit(0)) / layout["chunk_length"]) + 1
     last = F.floor((pos + before) / layout["chunk_length"]) + 1
     return (

@@ -38,7 +38,8 @@ def skew_join(
     to compute, pass a cheaper table with about as many rows per key as `census`. If each of them packs many
     samples, `weight` tells how many. `how` is inner, left, left_semi or left_anti.
     """
-    spark, measured = rows.sparkSession, Observation()
+    spark = rows.sparkSession
+    measured = Observation()
     enable_checkpoints(spark)
     row_bytes = F.octet_length(F.to_json(F.struct(*facts.columns))) + ROW_OVERHEAD_BYTES
     facts = facts.observe(measured, F.sum(row_bytes).alias("bytes")).checkpoint()
@@ -67,7 +68,8 @@ def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> Da
     A range is first cut into strides, which are dealt out to all tasks, so that no task builds a long one alone.
     """
     spark = rows.sparkSession
-    stride, start = chunk_rows(spark), F.col("_stride_start")
+    stride = chunk_rows(spark)
+    start = F.col("_stride_start")
     return (
         rows.withColumn("_stride_start", F.explode(F.sequence(first, last, F.lit(stride))))
         .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))

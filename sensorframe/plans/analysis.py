@@ -120,7 +120,8 @@ def _with_direction(features: DataFrame) -> DataFrame:
     """All rows of the drives with the slider's `direction`: 1 rising, -1 falling, 0 resting or unknown."""
     drives = features.where(F.col("scenario_no").between(1, VALIDATION_SCENARIO))
     in_order = Window.partitionBy(*DRIVE, "chunk").orderBy("sample_id")
-    slider, change = finite("slider_value") / SLIDER_RANGE, F.col("change")
+    slider = finite("slider_value") / SLIDER_RANGE
+    change = F.col("change")
     direction = F.when(change > DIRECTION_THRESHOLD, 1).when(change < -DIRECTION_THRESHOLD, -1).otherwise(0)
     return (
         split_series(drives, DRIVE, ["sample_id"], before=DIRECTION_ROWS)
@@ -155,7 +156,8 @@ def event_physiology(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("subject_id", "family", "event")
         .agg(F.avg("ecg_rate").alias("rate"), F.avg("eda_phasic").alias("phasic"), F.avg("slider").alias("slider"))
     )
-    is_normal, events_of_route = F.col("event") == "normal", Window.partitionBy("subject_id", "family")
+    is_normal = F.col("event") == "normal"
+    events_of_route = Window.partitionBy("subject_id", "family")
     lifts = {
         name: F.col(name) - F.max(F.when(is_normal, F.col(name))).over(events_of_route)
         for name in ("rate", "phasic", "slider")
@@ -193,7 +195,8 @@ def subject_stats_report(spark: SparkSession, data_dir: str, output_dir: str | N
         slider = F.when(is_member, F.col("slider"))
         moments += [F.avg(slider).alias(f"{group}_mean"), F.stddev_samp(slider).alias(f"{group}_std")]
 
-    columns, validation = [], F.col("validation_mean")
+    columns = []
+    validation = F.col("validation_mean")
     for group in compared:
         mean = F.col(f"{group}_mean")
         is_higher = F.when(validation == 0, mean > 0).otherwise(F.try_divide(mean, validation) > 1)
@@ -220,7 +223,8 @@ def cohort_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     enable_checkpoints(spark)
     features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
 
-    slider, is_collection = F.col("slider"), F.col("phase") == "Collection"
+    slider = F.col("slider")
+    is_collection = F.col("phase") == "Collection"
     groups = {**{mode: is_collection & (F.col("mode_name") == mode) for mode in MODES}, "All": is_collection}
     validation_mean = F.avg(F.when(~is_collection, slider))
     gaps = (
@@ -284,7 +288,8 @@ def _box_statistics(rows: DataFrame, keys: list[str]) -> DataFrame:
     ranked = with_running(split_series(histogram, keys, ["value"]), keys, "below", F.sum, weight).fillna(0, "below")
     ranked = with_totals(ranked, keys, {"samples": F.sum(weight)})
 
-    neighbours, quartiles = {}, {}
+    neighbours = {}
+    quartiles = {}
     for name, share in QUARTILES.items():
         rank = share * (F.col("samples") - 1)
         neighbours[f"under_{name}"] = F.max(F.when(F.col("below") <= F.floor(rank), value))
@@ -319,7 +324,8 @@ def slider_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
 
-    keys, drives = ["subject_id", "panel", "mode_name"], _complete_drives(features).withColumnRenamed("slider", "value")
+    keys = ["subject_id", "panel", "mode_name"]
+    drives = _complete_drives(features).withColumnRenamed("slider", "value")
     routes = drives.withColumn("panel", name_of("scenario_no", ROUTES)).where(F.col("panel").isNotNull())
     validation = drives.where(F.col("scenario_no") == VALIDATION_SCENARIO).select("subject_id", "sample_id", "value")
     settled = (
@@ -335,9 +341,11 @@ def slider_violins(spark: SparkSession, data_dir: str, points: int = 100) -> Dat
     """Outline a violin per subject and scenario, from two bandwidths below the slider's values to two above."""
     features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
 
-    keys, sliders = ["subject_id", "scenario_no"], _complete_drives(features).withColumnRenamed("slider", "value")
+    keys = ["subject_id", "scenario_no"]
+    sliders = _complete_drives(features).withColumnRenamed("slider", "value")
     kernels = _kernels(sliders, keys, bandwidth=0.5 * F.stddev_samp("value"))
-    start, span = F.col("lowest") - 2 * F.col("bandwidth"), F.col("highest") - F.col("lowest") + 4 * F.col("bandwidth")
+    start = F.col("lowest") - 2 * F.col("bandwidth")
+    span = F.col("highest") - F.col("lowest") + 4 * F.col("bandwidth")
     outlines = _density(kernels, keys, range(points), x=start + span * F.col("grid_no") / (points - 1))
     width = F.try_divide("density", F.max("density").over(Window.partitionBy(*keys)))
     return outlines.select(*keys, "grid_no", "x", "density", width.alias("width"))
@@ -347,7 +355,8 @@ def density_mass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give, per subject and phase, the raised slider's smoothed share in each tenth of the scale; bin 0 spans all."""
     features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
 
-    keys, bin_no = ["subject_id", "phase"], F.col("bin_no")
+    keys = ["subject_id", "phase"]
+    bin_no = F.col("bin_no")
     raised = _complete_drives(features).withColumnRenamed("slider", "value").where(F.col("value") > RESTING_SLIDER)
     edges = {"lower": bin_no / 10, "upper": F.when(bin_no == 0, 1).otherwise((bin_no + 1) / 10)}
     share = _normal_cdf(F.col("upper")) - _normal_cdf(F.col("lower"))
@@ -434,7 +443,8 @@ def _normal_density(z: Column) -> Column:
 
 def _normal_cdf(z: Column) -> Column:
     """The standard normal distribution function; Spark has no error function."""
-    t, polynomial = 1 / (1 + NORMAL_TAIL_SCALE * F.abs(z)), F.lit(0.0)
+    t = 1 / (1 + NORMAL_TAIL_SCALE * F.abs(z))
+    polynomial = F.lit(0.0)
     for term in reversed(NORMAL_TAIL_TERMS):
         polynomial = t * (term + polynomial)
     return 0.5 + F.signum(z) * (0.5 - _normal_density(z) * polynomial)

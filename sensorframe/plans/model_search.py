@@ -252,7 +252,8 @@ def _run_trials(trials: DataFrame, pieces: DataFrame, output_dir: str, method: s
 
     is_best = F.row_number().over(Window.partitionBy(*EXPERIMENT).orderBy("eval_loss", "trial_no")) == 1
     results = trained.select(*trials.columns, "model_id", "l2", *METRICS, is_best.alias("best")).checkpoint()
-    units, links = F.arrays_zip(*UNIT_FIELDS).alias("units"), F.arrays_zip(*LINK_FIELDS).alias("links")
+    units = F.arrays_zip(*UNIT_FIELDS).alias("units")
+    links = F.arrays_zip(*LINK_FIELDS).alias("links")
     loadable = trained.select(*EXPERIMENT, "model_id", "trial_no", "l2", "leakage", units, links)
     for name, table in (("models", loadable), ("trials", results)):
         writer = table.hint("rebalance", *EXPERIMENT).write.mode("overwrite").partitionBy(*EXPERIMENT)
@@ -287,7 +288,8 @@ def draw_weights(trials: DataFrame) -> DataFrame:
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for trial in (trial for batch in batches for trial in batch.to_dict("records")):
-            random, units = np.random.default_rng(trial["seed"] % 2**64), trial["hidden_size"]
+            random = np.random.default_rng(trial["seed"] % 2**64)
+            units = trial["hidden_size"]
             w_tonic, w_phasic, bias = trial["input_scaling"] * random.uniform(-1, 1, (3, units))
             model = {**trial, "w_tonic": w_tonic, "w_phasic": w_phasic, "bias": bias, "readout": np.zeros(units)}
             if trial["initializer"] == "ring":
@@ -318,7 +320,9 @@ def tune_plasticity(encoding: Encoding) -> Encoding:
     epoch sums the rule's terms over all training rows in parallel, and then steps towards the point at which its
     nudges cancel out. The states at the cuts of long sequences stay as they are until the tuning is done.
     """
-    untuned, finished, gain = encoding.models, [], F.col("gain")
+    untuned = encoding.models
+    finished = []
+    gain = F.col("gain")
     # Folding the gains into the weights that lead to each unit lets a tuned model be stored like any other.
     tuned_weights = {
         "w_tonic": F.zip_with("w_tonic", gain, lambda weight, factor: weight * factor),
@@ -344,14 +348,17 @@ def _plasticity_epoch(encoding: Encoding) -> DataFrame:
     terms = ["net", "net_squared", "push", "push_net"]
 
     def sum_terms(run: Run) -> dict[str, Any]:
-        model, sums = run.model, np.zeros((len(terms), run.units))
-        ends, latest = np.cumsum(run.lengths), run.start_states()
+        model = run.model
+        sums = np.zeros((len(terms), run.units))
+        ends = np.cumsum(run.lengths)
+        latest = run.start_states()
         for rows, states in run.slabs():
             pieces = np.searchsorted(ends, rows[0], side="right")
             before = np.concatenate([latest[pieces][None], states[:-1]])
             output = (before + (states - before) / model["leakage"]).reshape(-1, run.units)
             output = output.clip(-SATURATION, SATURATION)
-            net, push = np.arctanh(output), output * (2 + (1 - output * output) / model["ip_sigma"] ** 2)
+            net = np.arctanh(output)
+            push = output * (2 + (1 - output * output) / model["ip_sigma"] ** 2)
             sums += [net.sum(0), np.einsum("ru,ru->u", net, net), push.sum(0), np.einsum("ru,ru->u", push, net)]
             latest[pieces] = states[-1]
         units = {"unit": np.arange(run.units), "gain": model.get("gain", 1.0), "bias": model["bias"]}

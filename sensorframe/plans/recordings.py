@@ -117,7 +117,8 @@ def clean_recordings(samples: DataFrame, codes: Sequence[str] = CODES) -> DataFr
     lines = samples.select("session_id", "sample_id", to_tick("time_s"), *map(finite, ["time_s", *SIGNALS]), *codes)
 
     # Sorting by content within a tick puts every copy right behind its original.
-    order, line = ["tick", *content, "sample_id"], F.struct(*content)
+    order = ["tick", *content, "sample_id"]
+    line = F.struct(*content)
     in_order = Window.partitionBy("session_id", "chunk").orderBy(*order)
     lines = (
         split_series(lines, SESSION, order, before=1, size=_rows_on_grid())
@@ -207,8 +208,10 @@ def mask_error_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = spark.read.schema(SENSOR_SAMPLES).parquet(f"{data_dir}/sensor_samples.parquet")
 
     is_sound = F.col("error_count").eqNullSafe(0)
-    ecg, gsr = F.when(is_sound, finite("ecg")), F.when(is_sound, in_contact("gsr"))
-    ecg_lost, gsr_lost = ~ecg.eqNullSafe(finite("ecg")), ~gsr.eqNullSafe(finite("gsr"))
+    ecg = F.when(is_sound, finite("ecg"))
+    gsr = F.when(is_sound, in_contact("gsr"))
+    ecg_lost = ~ecg.eqNullSafe(finite("ecg"))
+    gsr_lost = ~gsr.eqNullSafe(finite("gsr"))
     return samples.select(
         "sample_id",
         "session_id",

@@ -163,8 +163,10 @@ def _score(encoding: Encoding, splits: list[str]) -> DataFrame:
     """The metrics per model, split and `candidate`, the number of its readout, from sums that the tiles return."""
 
     def sum_errors(run: Run) -> dict[str, Any]:
-        output, target = run.outputs(), run.targets[:, None]
-        alarm, stressed = output > DECISION_THRESHOLD, target > DECISION_THRESHOLD
+        output = run.outputs()
+        target = run.targets[:, None]
+        alarm = output > DECISION_THRESHOLD
+        stressed = target > DECISION_THRESHOLD
         terms = {
             "samples": np.ones(output.shape, dtype=bool),
             "hits": alarm & stressed,
@@ -173,7 +175,8 @@ def _score(encoding: Encoding, splits: list[str]) -> DataFrame:
             "squared_error": (output - target) ** 2,
             "log_loss": np.logaddexp(0, output) - output * target,
         }
-        starts, candidates = np.cumsum(run.lengths) - run.lengths, output.shape[1]
+        starts = np.cumsum(run.lengths) - run.lengths
+        candidates = output.shape[1]
         return {
             "task": run.model["task"],
             "split": np.repeat(run.per_piece("split"), candidates),
@@ -184,7 +187,9 @@ def _score(encoding: Encoding, splits: list[str]) -> DataFrame:
     schema = """
         task STRING, split STRING, candidate INT, samples BIGINT, hits BIGINT, misses BIGINT, false_alarms BIGINT,
         squared_error DOUBLE, log_loss DOUBLE"""
-    samples, hits, errors = F.sum("samples"), F.sum("hits"), F.sum("misses") + F.sum("false_alarms")
+    samples = F.sum("samples")
+    hits = F.sum("hits")
+    errors = F.sum("misses") + F.sum("false_alarms")
     return (
         encoding.run(sum_errors, schema, F.col("split").isin(splits))
         .groupBy(*MODEL, "task", "split", "candidate")
@@ -211,7 +216,9 @@ def ridge_normal_equations(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = spark.read.schema(MODEL_CHECKPOINTS).parquet(f"{data_dir}/model_checkpoints.parquet")
 
     def multiply(run: Run) -> dict[str, Any]:
-        targets, gram, moment = run.targets, np.zeros((run.units, run.units)), np.zeros(run.units)
+        targets = run.targets
+        gram = np.zeros((run.units, run.units))
+        moment = np.zeros(run.units)
         for rows, states in run.states():
             gram += states.T @ states
             moment += targets[rows] @ states
@@ -304,7 +311,8 @@ def fit_readouts(encoding: Encoding, penalties: Sequence[float], stress_weights:
     layers = 2 if any(weight != 1 for weight in stress_weights) else 1
 
     def multiply(run: Run) -> dict[str, Any]:
-        targets, is_stressed = run.targets, run.per_row("stressed") == 1
+        targets = run.targets
+        is_stressed = run.per_row("stressed") == 1
         products = np.zeros((layers, run.units + 1, run.units + 1))
         for rows, states in run.states():
             design = np.column_stack([states, targets[rows]])
@@ -321,7 +329,8 @@ def fit_readouts(encoding: Encoding, penalties: Sequence[float], stress_weights:
         return parts.head(1).assign(part=parts["group"], sums=[sums]).drop(columns="group")
 
     def solve(parts: pd.DataFrame) -> pd.DataFrame:
-        size, readouts = parts["units"].iloc[0] + 1, []
+        size = parts["units"].iloc[0] + 1
+        readouts = []
         products = np.zeros((layers, size, size))
         products[:, *np.triu_indices(size)] = parts.sort_values("part")["sums"].sum().reshape(layers, -1)
         for weight in stress_weights:
@@ -335,7 +344,8 @@ def fit_readouts(encoding: Encoding, penalties: Sequence[float], stress_weights:
     most_parts = encoding.most_packs
     while most_parts > FAN_IN:
         groups = parts.withColumn("group", F.floor(F.col("part") / FAN_IN)).groupBy(*MODEL, "group")
-        parts, most_parts = groups.applyInPandas(add_up, parts.schema), most_parts / FAN_IN
+        parts = groups.applyInPandas(add_up, parts.schema)
+        most_parts = most_parts / FAN_IN
     per_model = parts.repartition(encoding.tasks, *MODEL).groupBy(*MODEL)
     readouts = per_model.applyInPandas(solve, "subject_id BIGINT, model_id BIGINT, readout ARRAY<DOUBLE>")
     return replace(encoding, models=encoding.models.drop("readout").join(readouts.hint("merge"), MODEL).checkpoint())
@@ -356,7 +366,8 @@ def reservoir_rescale(
 
     def rescale(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for model in (model for batch in batches for model in batch.to_dict("records")):
-            leakage, links = model["leakage"], link_matrix(model)
+            leakage = model["leakage"]
+            links = link_matrix(model)
             retained = (1 - leakage) * np.eye(len(links))
             step = retained + leakage * links
             radius = np.abs(np.linalg.eigvals(step)).max()

@@ -47,7 +47,8 @@ def sequence_dataset(spark: SparkSession, data_dir: str, output_dir: str | None
     left_out = features.select("subject_id").distinct().join(scales, "subject_id", "left_anti")
     left_out.write.mode("overwrite").parquet(f"{output_dir}/without_baseline")
 
-    dataset, folders = scaled_by_baseline(features, scales).drop("steps"), ["subject_id", "split"]
+    dataset = scaled_by_baseline(features, scales).drop("steps")
+    folders = ["subject_id", "split"]
     dataset.hint("rebalance", *folders).write.mode("overwrite").partitionBy(*folders).parquet(f"{output_dir}/sequences")
     return spark.read.schema(dataset.schema).parquet(f"{output_dir}/sequences").select(*dataset.columns)
 
@@ -121,7 +122,8 @@ def standardise(
     rows: DataFrame, keys: list[str], sources: Mapping[str, str], deviation: Callable[[str], Column]
 ) -> DataFrame:
     """Add the z-score of each source column within its split series; null where the column is constant there."""
-    totals, scores = {}, {}
+    totals = {}
+    scores = {}
     for name, source in sources.items():
         for statistic, aggregate in (("min", F.min), ("max", F.max), ("mean", F.avg), ("std", deviation)):
             totals[f"{source}_{statistic}"] = aggregate(source)

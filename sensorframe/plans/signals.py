@@ -101,7 +101,8 @@ def recordings_to_feature_samples(spark: SparkSession, data_dir: str, output_dir
     scenarios = spark.read.schema(SCENARIOS).parquet(f"{data_dir}/scenarios.parquet")
     schedule = spark.read.schema(EVENT_SCHEDULE).parquet(f"{data_dir}/event_schedule.parquet")
 
-    columns, unnumbered = StructType.fromDDL(FEATURE_SAMPLES).names, f"{scratch_folder(spark)}/unnumbered"
+    columns = StructType.fromDDL(FEATURE_SAMPLES).names
+    unnumbered = f"{scratch_folder(spark)}/unnumbered"
     processed = extract_features(label_cleaned(clean_recordings(samples), scenarios, schedule))
     processed.select([name for name in processed.columns if name in ROW + columns]).write.parquet(unnumbered)
 
@@ -120,7 +121,8 @@ def extract_features(labelled: DataFrame) -> DataFrame:
         {", ".join(f"{name} DOUBLE" for name in differences)}"""
 
     def filter_signals(chunk: pa.Table) -> dict[str, Any]:
-        ecg, eda = chunk["ecg_raw"].to_numpy(), chunk["eda_raw"].to_numpy()
+        ecg = chunk["ecg_raw"].to_numpy()
+        eda = chunk["eda_raw"].to_numpy()
         signals = {"ecg_raw": ecg, "eda_raw": eda, "ecg_clean": _clean_ecg(ecg), **_decompose(eda)}
         peaks = find_r_peaks(ecg)
         waves = _find_waves(signals["ecg_clean"], peaks)
@@ -145,7 +147,9 @@ def extract_features(labelled: DataFrame) -> DataFrame:
     rows = fill_missing(rows.withColumn("ecg_rate", beat_rate), signals=["ecg_rate"], codes=["quality"])
     rows = _with_responses(rows).select("*", "finished.*")
 
-    has_ecg, has_eda, is_response = F.col("ecg_raw").isNotNull(), F.col("eda_raw").isNotNull(), F.col("is_response")
+    has_ecg = F.col("ecg_raw").isNotNull()
+    has_eda = F.col("eda_raw").isNotNull()
+    is_response = F.col("is_response")
     response_features = {
         "eda_scr_onsets": F.col("is_onset").cast("int"),
         "eda_scr_peaks": is_response.cast("int"),
@@ -178,7 +182,8 @@ def extract_features(labelled: DataFrame) -> DataFrame:
 
 def sessions_without_features(processed: DataFrame, session: str = "session_id") -> DataFrame:
     """The sessions of a processed table that are too short or lack a signal, and which features they are without."""
-    without_ecg, without_eda = F.col("ecg_raw").isNull(), F.col("eda_raw").isNull()
+    without_ecg = F.col("ecg_raw").isNull()
+    without_eda = F.col("eda_raw").isNull()
     return processed.where((F.col("pos") == 0) & (without_ecg | without_eda)).select(
         session, "subject_id", without_ecg.alias("without_ecg"), without_eda.alias("without_eda")
     )
@@ -311,9 +316,11 @@ def _with_beats(features: DataFrame) -> DataFrame:
     places = ", ".join(f"{name}: INT, {name}_sample_id: BIGINT" for name in LANDMARKS)
 
     def find_beats(chunk: pa.Table) -> dict[str, pa.Array]:
-        ecg, beats = chunk["ecg_clean"].to_numpy(), {}
+        ecg = chunk["ecg_clean"].to_numpy()
+        beats = {}
         peaks = np.flatnonzero(_is_local_maximum(ecg, REFRACTORY_ROWS) & (ecg > MIN_CLEAN_HEIGHT_MV))
-        waves, sample_ids = _find_waves(ecg, peaks), chunk["sample_id"].combine_chunks()
+        waves = _find_waves(ecg, peaks)
+        sample_ids = chunk["sample_id"].combine_chunks()
         for name in LANDMARKS:
             beats[name] = pa.array(waves[name], pa.int32(), from_pandas=True)
             beats[f"{name}_sample_id"] = sample_ids.take(pa.array(peaks + waves[name], pa.int64(), from_pandas=True))
@@ -332,7 +339,8 @@ def _with_phases(rows: DataFrame) -> DataFrame:
     Also adds `last_peak`, the position of the latest R peak before the row.
     """
     pos, beat = F.col("pos"), F.col("beat")
-    peak, t_end = F.when(beat.isNotNull(), pos), pos + F.coalesce(beat.t_offset, beat.t + 1)
+    peak = F.when(beat.isNotNull(), pos)
+    t_end = pos + F.coalesce(beat.t_offset, beat.t + 1)
     rows = with_neighbours(
         rows,
         SESSION,
@@ -340,8 +348,10 @@ def _with_phases(rows: DataFrame) -> DataFrame:
         following={"next_peak": peak, "next_p": pos + beat.p},
     )
 
-    start, stop = F.coalesce(peak, "last_peak"), F.col("next_peak")
-    atrial_turn, ventricular_turn = F.col("next_p"), F.least(F.coalesce(t_end, "last_t_end"), stop)
+    start = F.coalesce(peak, "last_peak")
+    stop = F.col("next_peak")
+    atrial_turn = F.col("next_p")
+    ventricular_turn = F.least(F.coalesce(t_end, "last_t_end"), stop)
     phases = {}
     for chamber, turn, is_systole in (
         ("atrial", atrial_turn, pos >= atrial_turn),
@@ -370,7 +380,8 @@ def _with_quality(rows: DataFrame, places: int) -> DataFrame:
     cosine = F.try_divide(dot(shape, template), F.sqrt(dot(shape, shape) * dot(template, template)))
     rows = rows.withColumn("likeness", cosine).drop("template", *sums)
     rows = with_totals(rows, SESSION, {"worst": F.min("likeness"), "best": F.max("likeness")})
-    likeness, spread = F.col("likeness"), F.col("best") - F.col("worst")
+    likeness = F.col("likeness")
+    spread = F.col("best") - F.col("worst")
     quality = F.when(spread < 1e-9, 1.0).otherwise((likeness - F.col("worst")) / spread)
     return rows.withColumn("quality", F.when(likeness.isNotNull(), quality))
 
@@ -388,7 +399,9 @@ def find_r_peaks(raw: np.ndarray) -> np.ndarray:
 
 def _find_waves(ecg: np.ndarray, peaks: np.ndarray) -> dict[str, np.ndarray]:
     """Per landmark, its distance in rows from each R peak; NaN where the recording stops short of it."""
-    padded, centres, waves = np.pad(ecg, BEAT_REACH, constant_values=np.nan), peaks[:, None] + BEAT_REACH, {}
+    padded = np.pad(ecg, BEAT_REACH, constant_values=np.nan)
+    centres = peaks[:, None] + BEAT_REACH
+    waves = {}
     for wave, (first, last, sign) in WAVE_SEARCH.items():
         searched = sign * padded[centres + np.arange(first, last + 1)]
         top = first + np.nan_to_num(searched, nan=-np.inf).argmax(axis=1, keepdims=True)
@@ -412,7 +425,8 @@ def _find_waves(ecg: np.ndarray, peaks: np.ndarray) -> dict[str, np.ndarray]:
 def _mark_waves(waves: dict[str, np.ndarray], peaks: np.ndarray, rows: int) -> np.ndarray:
     """Per row, one bit for each of `HEART_MARKS`. P and T waves that collide with another beat are left out."""
     at = {name: peaks + distance for name, distance in waves.items()}
-    clear_p, clear_t = ~np.isnan(at["p_onset"]), ~np.isnan(at["t_offset"])
+    clear_p = ~np.isnan(at["p_onset"])
+    clear_t = ~np.isnan(at["t_offset"])
     clear_p[1:] &= (at["p"][1:] > at["s"][:-1]) & (at["p_onset"][1:] > peaks[:-1])
     next_wave = np.where(clear_p, at["p"], at["q"])[1:]
     clear_t[:-1] &= (at["t"][:-1] < next_wave) & (at["t_offset"][:-1] < peaks[1:])
@@ -539,7 +553,8 @@ def _with_responses(rows: DataFrame) -> DataFrame:
 
 
 def _decompose(raw: np.ndarray) -> dict[str, np.ndarray]:
-    clean, tonic = moving_mean(raw, NOISE_REACH), moving_mean(raw, TONIC_REACH)
+    clean = moving_mean(raw, NOISE_REACH)
+    tonic = moving_mean(raw, TONIC_REACH)
     return {"eda_clean": clean, "eda_tonic": tonic, "eda_phasic": clean - tonic}
 
 
@@ -555,8 +570,10 @@ def _is_crest(phasic: np.ndarray) -> np.ndarray:
 
 def moving_mean(values: np.ndarray, reach: int) -> np.ndarray:
     """The mean within `reach` rows either side, as far as there are rows."""
-    sums, rows = np.r_[0, np.cumsum(values - values[0])], np.arange(len(values))
-    first, stop = (rows - reach).clip(min=0), (rows + reach + 1).clip(max=len(values))
+    sums = np.r_[0, np.cumsum(values - values[0])]
+    rows = np.arange(len(values))
+    first = (rows - reach).clip(min=0)
+    stop = (rows + reach + 1).clip(max=len(values))
     return values[0] + (sums[stop] - sums[first]) / (stop - first)
 
 

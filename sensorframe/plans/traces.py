@@ -127,7 +127,8 @@ def recode_trace_events(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("trace_id", "prob_id", "event", finite("gsr_data"))
         .replace(EVENT_NAMES, subset="event")
     )
-    in_order, label = Window.partitionBy("prob_id", "chunk").orderBy("trace_id"), F.col("label")
+    in_order = Window.partitionBy("prob_id", "chunk").orderBy("trace_id")
+    label = F.col("label")
     rows = (
         split_series(reviewed, ["prob_id"], ["trace_id"], before=1)
         .withColumn("pos", F.col("pos") - 1)
@@ -320,8 +321,10 @@ def questionnaire_classifier(spark: SparkSession, data_dir: str, output_dir: str
 
     saved = spark.createDataFrame([model], "intercept DOUBLE, weights MAP<STRING, DOUBLE>, l2 DOUBLE")
     saved.write.mode("overwrite").parquet(f"{output_dir}/questionnaire_model")
-    alarm, stressed = F.col("predicted") == 1, F.col("target") > 0
-    hits, errors = F.count_if(alarm & stressed), F.count_if(alarm != stressed)
+    alarm = F.col("predicted") == 1
+    stressed = F.col("target") > 0
+    hits = F.count_if(alarm & stressed)
+    errors = F.count_if(alarm != stressed)
     metrics = predictions.groupBy("split").agg(
         F.count("*").alias("drives"),
         (1 - errors / F.count("*")).alias("accuracy"),
@@ -349,7 +352,8 @@ def fit_ridge(rows: DataFrame, features: list[str]) -> LinearModel:
     # Single precision hides the order in which the tasks added up their sums, so reruns give the same model.
     mean = np.float32(means).astype(float)
     covariance = np.float32(covariances).astype(float).reshape(len(columns), len(columns))
-    variance, candidates = np.diag(covariance)[:-1], {}
+    variance = np.diag(covariance)[:-1]
+    candidates = {}
     for l2 in PENALTIES:
         # Penalising each weight by its feature's variance is ridge regression on standardised features.
         penalty = np.diag(np.where(variance > 0, variance, 1.0)) * l2 / count

@@ -99,7 +99,9 @@ def match_runs(readings: DataFrame, runs: DataFrame) -> DataFrame:
 
     # Each span is filed under the one or two time bins that it touches, of a width that suits its length. A reading
     # looks into one bin of every width in use, so neither a busy participant nor a run of years multiplies the work.
-    first, last, width = _second_number("start_time"), _second_number("end_time"), F.col("bin_width")
+    first = _second_number("start_time")
+    last = _second_number("end_time")
+    width = F.col("bin_width")
     length_class = F.greatest(F.ceil((F.log2(last - first + 1) - SMALLEST_BIN_BITS) / BITS_PER_CLASS), F.lit(0))
     spans = (
         driven.unionByName(waiting)
@@ -188,10 +190,12 @@ def pad_participant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pad_ids(rows: DataFrame) -> DataFrame:
     """Fill `prob_id` with zeros to four characters, behind any sign. Longer ids stay as they are."""
-    id_type, text = rows.schema["prob_id"].dataType, F.col("prob_id")
+    id_type = rows.schema["prob_id"].dataType
+    text = F.col("prob_id")
     if not isinstance(id_type, StringType):
         raise TypeError(f"Column 'prob_id' must be text, not {id_type.simpleString()}: a number has lost its zeros.")
-    sign, digits = text.substr(1, 1), text.substr(2, ID_WIDTH)
+    sign = text.substr(1, 1)
+    digits = text.substr(2, ID_WIDTH)
     padded = (
         F.when(F.length(text) >= ID_WIDTH, text)
         .when(sign.isin("+", "-"), F.concat(sign, F.lpad(digits, ID_WIDTH - 1, "0")))
@@ -221,7 +225,8 @@ def scenario_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     timed = pad_ids(runs).withColumn("duration_s", duration)
 
     # No pairs are formed: a run overlaps those that began before its end, less those that ended before its start.
-    person, is_end = ["prob_id"], F.col("is_end")
+    person = ["prob_id"]
+    is_end = F.col("is_end")
     edges = (
         timed.where(F.col("prob_id").isNotNull() & (F.col("duration_s") >= 0))
         .unpivot(["prob_id", "run_id"], ["start_time", "end_time"], "edge", "time")

@@ -28,6 +28,8 @@ from sensorframe.study import (
 FAMILY_GROUPS = {"baseline": "SCEN_00_MODE_FreeDriving", "6": "SCEN_06_AI", "X": "SCEN_X"}
 OTHER_FAMILIES = "ALL_SCENARIOS"
 FAMILY_X_SCENARIOS = [1, 2]
+# An exported file is read by one task, and should also open in a spreadsheet.
+ROWS_PER_FILE = 250_000
 # With these options any text survives a round trip: a null is an empty cell, and an empty text is quoted.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -87,7 +89,8 @@ def with_scenario_target(samples: DataFrame) -> DataFrame:
     sessions = samples.groupBy("session_id").agg(
         first_known("scenario_no", "sample_id").alias("scenario"), first_known("mode_no", "sample_id").alias("mode")
     )
-    scenario, subject = F.col("scenario"), F.concat(F.lit("SUBJ_"), "subject_id", F.lit("_"))
+    scenario = F.col("scenario")
+    subject = F.concat(F.lit("SUBJ_"), "subject_id", F.lit("_"))
     name = (
         F.when(F.col("mode").isNull(), None)
         .when(scenario == BASELINE_SCENARIO, F.concat(subject, F.lit(FAMILY_GROUPS["baseline"])))
@@ -112,7 +115,7 @@ def export_targets(samples: DataFrame, path: str) -> DataFrame:
         placed.hint("rebalance", *folders)
         .sortWithinPartitions(*folders, "session_id", "sample_id")
         .write.mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", **CSV_OPTIONS)
+        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_FILE, **CSV_OPTIONS)
         .partitionBy(*folders)
         .csv(path)
     )
@@ -137,7 +140,8 @@ def merge_source_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     uploads = spark.read.schema(LANDING_FILES).parquet(f"{data_dir}/landing_files.parquet")
 
     conditions, signals, errors = (_source_lines(uploads, kind) for kind in SOURCE_FILES)
-    moment, values = ["folder", "time_s"], [name for columns in SOURCE_FILES.values() for name in columns]
+    moment = ["folder", "time_s"]
+    values = [name for columns in SOURCE_FILES.values() for name in columns]
     lines = [F.coalesce(f"{kind}_line", F.lit(0)) for kind in SOURCE_FILES]
     merged = (
         conditions.join(signals, moment, "full")
@@ -171,13 +175,15 @@ def merge_source_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def _source_lines(uploads: DataFrame, kind: str) -> DataFrame:
     """The timed lines of each drive's newest log of one kind. Cells that hold no fitting number are null."""
-    ending, headers = f"/sources/{kind}.csv", {"time_s": "Time", **SOURCE_FILES[kind]}
+    ending = f"/sources/{kind}.csv"
+    headers = {"time_s": "Time", **SOURCE_FILES[kind]}
     of_kind = uploads.where(F.col("path").endswith(ending))
     files = latest_uploads(of_kind).select("file_id", F.left("path", F.length("path") - len(ending)).alias("folder"))
 
     numbers = []
     for name in headers:
-        text, is_measured = F.col(name), name == "time_s" or kind == "signals"
+        text = F.col(name)
+        is_measured = name == "time_s" or kind == "signals"
         number = F.when(text.rlike(DECIMAL_NUMBER), text.cast("double")) if is_measured else parse_whole(text)
         numbers.append(number.alias(name))
     lines = split_cells(files, of_kind, headers, separator=";", layout=2)
@@ -195,7 +201,8 @@ def import_csv(spark: SparkSession, path: str, schema: str, sep: str = ",", **so
     lines = spark.read.csv(path, sep=sep, header=True, enforceSchema=False, escape='"')
 
     identity, *fields = StructType.fromDDL(schema)
-    sources, columns = {header.lower(): F.col(f"`{header}`") for header in lines.columns} | sources, []
+    sources = {header.lower(): F.col(f"`{header}`") for header in lines.columns} | sources
+    columns = []
     for field in fields:
         source = sources.get(field.name, F.lit(None))
         if field.dataType.simpleString() in ("int", "bigint"):

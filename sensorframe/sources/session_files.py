@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import DECIMAL_NUMBER
 from sensorframe.operators.series import split_series, with_totals
-from sensorframe.operators.skew import chunk_rows
+from sensorframe.operators.skew import chunk_rows, skew_join
 from sensorframe.storage import enable_checkpoints, scratch_folder
 from sensorframe.study import EVENT_SCHEDULE, LANDING_FILES, SCENARIOS
 
@@ -97,10 +97,11 @@ def ingest(spark: SparkSession, study: Study, input_dir: str, output_dir: str) -
     """Load the session files below `input_dir` into the table `samples`. Unreadable ones go whole to `quarantine`."""
     uploads = read_landing_folder(spark, input_dir)
 
-    checked = check_files(at_session_paths(latest_uploads(uploads), study.scenarios), uploads, study.headers)
+    files = at_session_paths(latest_uploads(uploads), study.scenarios)
+    checked, samples = load_files(files, uploads, study.headers)
     quarantine(checked, uploads, f"{output_dir}/quarantine")
 
-    parse_samples(checked, uploads, study.headers).write.mode("overwrite").parquet(f"{output_dir}/samples")
+    samples.write.mode("overwrite").parquet(f"{output_dir}/samples")
     return spark.read.schema(SAMPLES).parquet(f"{output_dir}/samples")
 
 
@@ -110,7 +111,8 @@ def quarantine_session_files(spark: SparkSession, data_dir: str, output_dir: str
     uploads = spark.read.schema(LANDING_FILES).parquet(f"{data_dir}/landing_files.parquet")
     scenarios = spark.read.schema(SCENARIOS).parquet(f"{data_dir}/scenarios.parquet")
 
-    checked = check_files(at_session_paths(latest_uploads(uploads), scenarios), uploads)
+    files = at_session_paths(latest_uploads(uploads), scenarios)
+    checked = _check_files(files, _parse_lines(files, uploads, HEADERS))
     quarantine(checked, uploads, f"{output_dir}/quarantine")
     return checked.select("file_id", "path", "status", "layout", "data_lines")
 
@@ -174,7 +176,8 @@ def _match_templates(files: DataFrame, scenarios: DataFrame) -> DataFrame:
 
     A path and its template are equal once digits and placeholder are taken out, which makes this an equi-join.
     """
-    placeholder, tail = F.lit(PLACEHOLDER), F.substring_index("path", "/", -2)
+    placeholder = F.lit(PLACEHOLDER)
+    tail = F.substring_index("path", "/", -2)
     bare_template = F.replace("path_template", placeholder)
     same_letters = F.translate(tail, "0123456789", "") == F.translate(bare_template, "0123456789", "")
     digits = F.try_divide(F.length(tail) - F.length(bare_template), F.regexp_count("path_template", placeholder))
@@ -190,50 +193,66 @@ def _match_templates(files: DataFrame, scenarios: DataFrame) -> DataFrame:
 # Contents
 
 
-def check_files(files: DataFrame, uploads: DataFrame, headers: Mapping[str, str] = HEADERS) -> DataFrame:
-    """Add to each file the number of its header line as `layout`, its `data_lines`, and its `status`.
+def load_files(
+    files: DataFrame, uploads: DataFrame, headers: Mapping[str, str] = HEADERS
+) -> tuple[DataFrame, DataFrame]:
+    """Parse session files. Returns the files with their `status`, and the typed lines of those that are 'ok'.
 
-    The status is the first that applies of 'no_header', 'no_data', 'bad_cell' and 'ok'.
+    One bad cell rejects its whole file, so all lines are parsed and stored before any of them is accepted.
     """
-    enable_checkpoints(files.sparkSession)
-    bad_cells = [~F.col(name).rlike(DECIMAL_NUMBER) for name in MEASUREMENTS]
-    bad_cells += [F.col(name).isNotNull() & parse_whole(F.col(name)).isNull() for name in CODES]
-    status = (
-        F.when(F.col("layout").isNull(), "no_header")
-        .when(F.count("line_no") == 0, "no_data")
-        .when(F.bool_or(reduce(operator.or_, bad_cells)), "bad_cell")
-        .otherwise("ok")
-    )
-    findings = (
-        split_cells(files.select("file_id"), uploads, headers)
-        .groupBy("file_id", "layout")
-        .agg(F.when(F.col("layout").isNotNull(), F.count("line_no")).alias("data_lines"), status.alias("status"))
-    )
-    return files.join(findings.hint("shuffle_hash"), "file_id").checkpoint()
+    spark = files.sparkSession
+    path = f"{scratch_folder(spark)}/lines"
+    lines = _parse_lines(files, uploads, headers)
+    lines.write.parquet(path)
+    lines = spark.read.schema(lines.schema).parquet(path)
+
+    checked = _check_files(files, lines)
+    rejected = checked.where(F.col("status") != "ok").select("file_id")
+    return checked, skew_join(lines, rejected, ["file_id"], "left_anti").drop("layout", "has_bad_cell")
 
 
 def quarantine(checked: DataFrame, uploads: DataFrame, folder: str) -> None:
     """Store the files that failed the check, with their status and their whole content, and warn about them."""
-    rejected, written = checked.where(F.col("status") != "ok").select("file_id", "path", "status"), Observation()
-    contents = uploads.drop("path", "uploaded_at").join(rejected.hint("shuffle_hash"), "file_id")
+    rejected = checked.where(F.col("status") != "ok").select("file_id", "path", "status")
+    contents = skew_join(uploads.drop("path", "uploaded_at"), rejected, ["file_id"])
+    written = Observation()
     contents.observe(written, F.min("path").alias("example")).write.mode("overwrite").parquet(folder)
     if written.get["example"]:
         log.warning("Session files such as %s were rejected; see %s", written.get["example"], folder)
 
 
-def parse_samples(checked: DataFrame, uploads: DataFrame, headers: Mapping[str, str] = HEADERS) -> DataFrame:
-    """The typed data lines of the files that passed the check."""
-    accepted = checked.where(F.col("status") == "ok").select("file_id", "subject_id", "family")
-    return split_cells(accepted, uploads, headers).select(
+def _parse_lines(files: DataFrame, uploads: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """The typed data lines of session files. A cell is bad if it holds no decimal number, or a code no whole one."""
+    codes = {name: parse_whole(F.col(name)) for name in CODES}
+    bad_cells = [~F.col(name).rlike(DECIMAL_NUMBER) for name in MEASUREMENTS]
+    bad_cells += [F.col(name).isNotNull() & code.isNull() for name, code in codes.items()]
+    return split_cells(files.select("file_id", "subject_id", "family"), uploads, headers).select(
         "file_id",
         "line_no",
         "subject_id",
         "family",
-        *(F.col(name).cast("double") for name in MEASUREMENTS),
-        *(parse_whole(F.col(name)).alias(name) for name in CODES),
+        *(F.col(name).try_cast("double").alias(name) for name in MEASUREMENTS),
+        *(code.alias(name) for name, code in codes.items()),
+        "layout",
+        reduce(operator.or_, bad_cells).alias("has_bad_cell"),
     )
 
 
+def _check_files(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add to each file the number of its header line as `layout`, its `data_lines`, and its `status`."""
+    enable_checkpoints(files.sparkSession)
+    status = (
+        F.when(F.col("layout").isNull(), "no_header")
+        .when(F.count("line_no") == 0, "no_data")
+        .when(F.bool_or("has_bad_cell"), "bad_cell")
+        .otherwise("ok")
+    )
+    findings = lines.groupBy("file_id", "layout").agg(
+        F.when(F.col("layout").isNotNull(), F.count("line_no")).alias("data_lines"), status.alias("status")
+    )
+    return files.join(findings.hint("shuffle_hash"), "file_id").checkpoint()
+
+
 def split_cells(
     files: DataFrame, uploads: DataFrame, headers: Mapping[str, str], separator: str = ",", layout: int | None = None
 ) -> DataFrame:
@@ -260,7 +279,9 @@ def split_cells(
     )
 
     # Parsing cells is the costly part, so a long file's lines are dealt out to several tasks first.
-    share_lines, header_line, lines_before = chunk_rows(spark), F.col("layout"), F.col("lines_before")
+    share_lines = chunk_rows(spark)
+    header_line = F.col("layout")
+    lines_before = F.col("lines_before")
     first_data = F.greatest(header_line + 2 - lines_before, F.lit(1)).cast("int")
     has_data = header_line.isNotNull() & (F.size("lines") >= first_data)
     shares = F.transform(
@@ -285,7 +306,8 @@ def split_cells(
 
 def parse_whole(text: Column) -> Column:
     """The 64-bit integer written in the text, also as `3.0` or `3e2`; null for anything else."""
-    nearest, exact = text.try_cast("double"), text.try_cast("decimal(38,19)")
+    nearest = text.try_cast("double")
+    exact = text.try_cast("decimal(38,19)")
     return (
         F.when(text.rlike(r"\A[+-]?[0-9]{1,18}(?:\.0*)?\z"), F.substring_index(text, ".", 1).cast("long"))
         .when(~text.rlike(DECIMAL_NUMBER), None)
@@ -304,7 +326,8 @@ def read_landing_folder(spark: SparkSession, folder: str, mentioning: Sequence[i
     the uploads instead: their ids, paths and times, and the relative path that each is `stored_as`.
 
     A large file comes in several rows. Each holds some whole lines as `content`, the number of `lines_before`
-    them, and the file's first two lines as `head`.
+    them, and the file's first two lines as `head`. Spark does not list files of zero bytes, so without a manifest
+    these count as missing.
     """
     root = spark._jvm.org.apache.hadoop.fs.Path(folder)
     file_system = root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -314,7 +337,8 @@ def read_landing_folder(spark: SparkSession, folder: str, mentioning: Sequence[i
     prefix = file_system.makeQualified(root).toString().rstrip("/") + "/"
     staged = f"{scratch_folder(spark)}/uploads"
 
-    pattern, uri = "|".join(map(str, mentioning or ())), F.col("_metadata.file_path")
+    pattern = "|".join(map(str, mentioning or ()))
+    uri = F.col("_metadata.file_path")
     is_wanted = F.lit(True) if has_manifest else uri.rlike(pattern)
     is_small = F.col("_metadata.file_size") <= int(spark.conf.get(WHOLE_FILE_BYTES, str(DEFAULT_WHOLE_FILE_BYTES)))
     csv_files = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
@@ -366,7 +390,8 @@ def _gather_lines(text: DataFrame) -> DataFrame:
     )
     numbered = split_series(lines.checkpoint(), ["uri"], ["split_start", "seat"])
 
-    pos, line = F.col("pos"), F.regexp_replace("value", r"\r\z", "")
+    pos = F.col("pos")
+    line = F.regexp_replace("value", r"\r\z", "")
     head = {"first_line": F.max(F.when(pos == 0, line)), "second_line": F.max(F.when(pos == 1, line))}
     in_order = F.sort_array(F.collect_list(F.struct("pos", "value")))["value"]
     return (

@@ -63,7 +63,8 @@ def label_sliders(new: pd.DataFrame, memory: tuple | None) -> tuple[pd.DataFrame
     """Label a session's next records, given its recent slider values and its label so far."""
     recent, held = memory or ([], 0)
     slider = pd.Series(np.r_[recent, new["slider"].to_numpy()])
-    change, trend = slider.diff(DIRECTION_ROWS), slider.diff(TREND_ROWS)
+    change = slider.diff(DIRECTION_ROWS)
+    trend = slider.diff(TREND_ROWS)
     # A full memory is one value longer than the trend, so anything shorter still begins with the session's start,
     # whose first two differences are taken to equal the third.
     if len(recent) <= TREND_ROWS <= len(slider):
@@ -122,7 +123,8 @@ def _predict_drive(key: tuple, parts: Iterable[pd.DataFrame], memory: GroupState
 
     ids, places = np.unique(np.concatenate(bundles["sample_id"].tolist()), return_index=True)
     ids, places = ids[ids > last_id], places[ids > last_id]
-    warm_up, steps_before = max(WARM_UP_ROWS - seen, 0), max(seen - WARM_UP_ROWS, 0)
+    warm_up = max(WARM_UP_ROWS - seen, 0)
+    steps_before = max(seen - WARM_UP_ROWS, 0)
     inputs = np.column_stack(
         [
             (np.concatenate(bundles[name].tolist())[places[warm_up:]] - model[f"{name}_mean"]) / model[f"{name}_std"]

@@ -9,15 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import finite, in_contact, is_finite, last_known
+from sensorframe.operators.skew import skew_join
 from sensorframe.plans.trials import EXPERIMENT
-from sensorframe.sources.session_files import (
-    SAMPLES,
-    at_session_paths,
-    check_files,
-    latest_uploads,
-    parse_samples,
-    quarantine,
-)
+from sensorframe.sources.session_files import SAMPLES, at_session_paths, latest_uploads, load_files, quarantine
 from sensorframe.storage import scratch_folder
 from sensorframe.streaming.replay import BATCHES, hold_batches, release_batches
 from sensorframe.study import LANDING_FILES, SCENARIOS, SENSOR_SAMPLES, TRIAL_REPORTS
@@ -32,7 +26,7 @@ def stream_file_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Keep a sample table current as session files arrive, and show what it holds for each path in the end.
 
     Every upload is loaded once into `sample_versions`, or else copied to `upload_quarantine`, and entered in
-    `upload_ledger`. A path's samples are those of its newest upload, and none if that was rejected.
+    `upload_ledger`. Read the table through `current_samples`, which leaves out the versions that were replaced.
     """
     output_dir = output_dir or scratch_folder(spark)
     uploads = spark.read.schema(LANDING_FILES).parquet(f"{data_dir}/landing_files.parquet")
@@ -43,8 +37,8 @@ def stream_file_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     stream = spark.readStream.schema(LANDING_FILES).options(**FEED_OPTIONS).parquet(feed_dir)
 
     def load(arrived: DataFrame, batch: int) -> None:
-        checked = check_files(at_session_paths(arrived.drop("content"), scenarios), arrived)
-        parse_samples(checked, arrived).write.mode("overwrite").parquet(f"{output_dir}/sample_versions/batch={batch}")
+        checked, samples = load_files(at_session_paths(arrived.drop("content"), scenarios), arrived)
+        samples.write.mode("overwrite").parquet(f"{output_dir}/sample_versions/batch={batch}")
         quarantine(checked, arrived, f"{output_dir}/upload_quarantine/batch={batch}")
         # The ledger comes last: an upload takes effect only once its samples are stored.
         checked.write.mode("overwrite").parquet(f"{output_dir}/upload_ledger/batch={batch}")
@@ -53,15 +47,22 @@ def stream_file_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     for _ in release_batches(spark, feed_dir):
         writer.trigger(availableNow=True).start().awaitTermination()
 
-    current = latest_uploads(spark.read.parquet(f"{output_dir}/upload_ledger"), "status")
-    versions = spark.read.schema(SAMPLES).parquet(f"{output_dir}/sample_versions")
-    extents = versions.groupBy("file_id").agg(
+    newest = latest_uploads(spark.read.parquet(f"{output_dir}/upload_ledger"), "status")
+    stored = current_samples(spark, output_dir)
+    extents = stored.groupBy("file_id").agg(
         F.count("*").alias("samples"), F.min("time_s").alias("first_time_s"), F.max("time_s").alias("last_time_s")
     )
-    paths = current.join(extents, "file_id", "left").fillna(0, "samples")
+    paths = newest.join(extents, "file_id", "left").fillna(0, "samples")
     return paths.select("path", "file_id", "status", "uploads", "samples", "first_time_s", "last_time_s")
 
 
+def current_samples(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The table that `stream_file_upsert` keeps: the samples of each path's newest upload, unless that was rejected."""
+    versions = spark.read.schema(SAMPLES).parquet(f"{output_dir}/sample_versions").drop("batch")
+    newest = latest_uploads(spark.read.parquet(f"{output_dir}/upload_ledger"))
+    return skew_join(versions, newest.select("file_id"), ["file_id"], "left_semi")
+
+
 def stream_replay_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the recorded sessions as a feed, and keep a per-second overview of their signals in `signal_overview`.
 
@@ -108,7 +109,8 @@ def stream_trial_progress(spark: SparkSession, data_dir: str, output_dir: str |
 
     # Streams cannot count distinct values. Each row therefore announces both its report and its trial, and only
     # the first announcement of either is let through.
-    result, is_report = F.col("result"), F.col("kind") == "report_id"
+    result = F.col("result")
+    is_report = F.col("kind") == "report_id"
     best = F.min(F.when(result.eval_loss.isNotNull(), result))
     board = (
         stream.withColumn("result", F.struct(finite("eval_loss"), "report_id", "trial_id", "iteration"))

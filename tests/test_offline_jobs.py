@@ -57,7 +57,7 @@ def awkward(spark, folders) -> dict:
 def test_the_lines_of_accepted_files_become_typed_samples(awkward, folders):
     uploads = awkward["landing_files"]
     files = session_files.at_session_paths(session_files.latest_uploads(uploads), awkward["scenarios"])
-    samples = session_files.parse_samples(session_files.check_files(files, uploads), uploads)
+    _, samples = session_files.load_files(files, uploads)
     assert_same_rows(samples.toArrow(), run_sql(portable_sql("ingest_uploads"), folders["awkward"]))
 
 

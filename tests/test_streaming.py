@@ -102,6 +102,12 @@ def test_quarantined_records_keep_their_payload(outcome):
     assert "[]" in set(outcome.written("live_quarantine").payload)
 
 
+@pytest.mark.queries(of=[live_tables.stream_file_upsert])
+def test_the_upserted_samples_equal_those_of_one_load(spark, outcome):
+    stored = live_tables.current_samples(spark, str(outcome.output))
+    assert_same_rows(stored.toArrow(), outcome.stated("ingest_uploads"))
+
+
 def test_a_batch_that_fails_after_writing_is_not_counted_twice(spark, folders, tmp_path, monkeypatch):
     reports = spark.read.parquet(f"{folders['awkward']}/trial_reports.parquet")
     batches = F.when(F.col("report_id") > 500, F.lit([0, 1])).otherwise(F.lit([1]))
