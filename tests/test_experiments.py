@@ -41,7 +41,7 @@ def test_trials_cover_the_search_space_evenly(outcome):
         assert len(trials.drop_duplicates(list(SETTINGS))) > 500
 
 
-@pytest.mark.queries(of=[model_search.model_selection], on=["sample"])
+@pytest.mark.queries(of=[model_search.model_selection, model_search.intrinsic_plasticity_selection], on=["sample"])
 def test_selected_models_beat_the_training_mean(outcome):
     subjects = dict(list(trainable(outcome.stated_frame("sequence_dataset")).groupby("subject_id")))
     results, better = outcome.frame("trial_no"), []
@@ -79,6 +79,16 @@ def test_retraining_repeats_the_logged_winners_with_new_weights(outcome, dataset
     assert (regressions.test_loss.isna() == (regressions.subject_id == 5)).all()
 
 
+@pytest.mark.queries(of=[model_search.retrain_best_config], on=["sample"])
+def test_retrained_models_explain_most_of_their_training_targets(outcome):
+    train = outcome.stated_frame("sequence_dataset").query("split == 'train'").set_index("subject_id")
+    mean_squares = (train[["slider", "stressed"]] ** 2).groupby("subject_id").mean()
+    results = outcome.frame().join(mean_squares, on="subject_id")
+    is_regression = results.task == "regression"
+    assert (results.train_loss <= results.slider.where(is_regression, results.stressed)).all()
+    assert (results.train_loss < results.slider / 2)[is_regression].mean() >= 0.5
+
+
 def test_experiment_stores_loadable_models_and_ignores_the_test_drives(spark, folders, dataset, tmp_path):
     features = spark.read.parquet(f"{folders['awkward']}/feature_samples.parquet")
     options = {"output_dir": str(tmp_path), "subject_ids": [1], "trials": 2, "repeats": 2}

@@ -87,7 +87,8 @@ def test_classifier_predicts_held_out_drives(outcome):
     complete = outcome.stated_frame("trace_summary_dataset").dropna(subset=[*SUMMARY_FEATURES, "target"])
     assert_same_rows(outcome.table.select(columns), complete[columns])
     assert (result.predicted == (result.score > 0.5)).all()
-    assert (result.predicted == result.target)[result.split != "train"].mean() >= 0.72
+    is_right = result.predicted == result.target
+    assert is_right[result.split != "train"].mean() >= 0.72 and is_right[result.split == "test"].mean() >= 0.72
 
     (saved,) = outcome.written("questionnaire_model").itertuples()
     drives, weights = result.merge(complete), dict(saved.weights)

@@ -26,8 +26,8 @@ def plainly_cleaned(buffer: pd.DataFrame) -> pd.DataFrame:
     return rows.assign(gsr=rows.gsr.where(rows.gsr > 0)).interpolate(limit_direction="both")
 
 
-@pytest.mark.queries(of=[live_signals.online_preprocess], on=BOTH)
-def test_live_features_equal_a_loop_over_the_hops(outcome):
+def plainly_emitted(outcome) -> pd.DataFrame:
+    """What the live job should emit, hop by hop, next to the cleaned signals."""
     times = outcome.stated_frame("known_samples")[["sample_id", "time_s"]]
     tails = outcome.stated_frame("baseline_tails", "pos").merge(times)
     parsed = outcome.stated_frame("stream_parse_records")
@@ -44,7 +44,15 @@ def test_live_features_equal_a_loop_over_the_hops(outcome):
             rows = rows.assign(session_id=session, hop_no=hop, eda_clean=centred_mean(rows.gsr, 7), ecg_rate=rate)
             expected.append(rows[rows.tick.between(emitted + 1, so_far.tick.max())].drop_duplicates("tick"))
             emitted = so_far.tick.max()
-    assert_same_rows(outcome.table, pd.concat(expected)[outcome.table.column_names])
+    return pd.concat(expected)
+
+
+@pytest.mark.queries(of=[live_signals.online_preprocess], on=BOTH)
+def test_live_features_equal_a_loop_over_the_hops(outcome):
+    expected = plainly_emitted(outcome)
+    assert_same_rows(outcome.table, expected[outcome.table.column_names])
+    measured = expected.dropna(subset="gsr")
+    assert ((measured.eda_clean - measured.gsr).abs() <= 0.05).mean() >= 0.9
 
 
 def test_a_buffer_is_cleaned_like_a_recording(spark):
