@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import reduce
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -228,14 +228,14 @@ class Run:
         keys = zip(*(self.per_piece(name).tolist() for name in PIECE), strict=True)
         return np.array([known.get(key, np.zeros(self.units)) for key in keys])
 
-    def slabs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Rows and their states by step and piece; see `advance`."""
+    def slabs(self) -> Iterator[Slab]:
+        """The model's way through all pieces, some steps at a time."""
         inputs = np.column_stack([self.per_row("z_tonic"), self.per_row("z_phasic")])
         return advance(self.model, inputs, self.lengths, self.start_states())
 
     def states(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Row numbers and a matrix with the state of each, a slab at a time."""
-        return ((rows.ravel(), states.reshape(-1, self.units)) for rows, states in self.slabs())
+        return ((slab.rows.ravel(), slab.states.reshape(-1, self.units)) for slab in self.slabs())
 
     def outputs(self) -> np.ndarray:
         """Per row, the output of each readout; a model may hold several, one after another."""
@@ -249,20 +249,25 @@ class Run:
         """Per piece, the sum of its states and its last state."""
         ends = np.cumsum(self.lengths)
         sums, lasts = np.zeros((2, len(ends), self.units))
-        for rows, states in self.slabs():
-            pieces = np.searchsorted(ends, rows[0], side="right")
-            sums[pieces] += states.sum(axis=0)
-            lasts[pieces] = states[-1]
+        for slab in self.slabs():
+            pieces = np.searchsorted(ends, slab.rows[0], side="right")
+            sums[pieces] += slab.states.sum(axis=0)
+            lasts[pieces] = slab.states[-1]
         return sums, lasts
 
 
-def advance(
-    model: Mapping[str, Any], inputs: np.ndarray, lengths: np.ndarray, start: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+class Slab(NamedTuple):
+    """Some consecutive steps of several sequences. Each array is arranged by step, then sequence, then unit."""
+
+    rows: np.ndarray
+    net_inputs: np.ndarray
+    states: np.ndarray
+
+
+def advance(model: Mapping[str, Any], inputs: np.ndarray, lengths: np.ndarray, start: np.ndarray) -> Iterator[Slab]:
     """The leaky recurrence: each step moves the state by `leakage` towards tanh(input + bias + feedback).
 
     `inputs` holds several sequences one below another, which run side by side, each from its own `start` state.
-    Yields slabs: rows of `inputs` arranged as steps by sequences, and the states after those rows.
     """
     input_weights = np.stack([model["w_tonic"], model["w_phasic"]])
     feedback = _feedback(model)
@@ -276,16 +281,17 @@ def advance(
         while running := np.count_nonzero(lengths[group] > step):
             stop = min(lengths[group[running - 1]], step + max(SLAB_ROWS // running, 2))
             rows = np.arange(step, stop)[:, None] + firsts[group[:running]]
-            states = inputs[rows] @ input_weights + model["bias"]
+            net_inputs = inputs[rows] @ input_weights + model["bias"]
+            states = np.empty_like(net_inputs)
             state = state[:running]
-            for current in states:
-                current += feedback(state)
-                np.tanh(current, out=current)
+            for net, current in zip(net_inputs, states, strict=True):
+                net += feedback(state)
+                np.tanh(net, out=current)
                 current -= state
                 current *= leakage
                 current += state
                 state = current
-            yield rows, states
+            yield Slab(rows, net_inputs, states)
             step = stop
 
 
@@ -304,7 +310,7 @@ def _feedback(model: Mapping[str, Any]) -> Callable[[np.ndarray], np.ndarray]:
     units = len(model["bias"])
     matrix = link_matrix(model)
     distances = np.unique((model["src"] - model["dst"]) % units)
-    if units < 120 + 10 * len(distances):
+    if units < 100 + 5 * len(distances):
         return lambda state: state @ matrix
     targets = np.arange(units)
     weights = matrix[(targets + distances[:, None]) % units, targets]

@@ -1,6 +1,6 @@
 """Descriptive statistics of the processed drives: the tables behind the study's figures.
 
-Drivers report their stress by moving a slider. These jobs show how it moves, how it is distributed, and how that
+Subjects report their stress by moving a slider. These jobs show how it moves, how it is distributed, and how that
 differs between events, routes and driving modes. Quantiles and densities start from a histogram of the distinct
 values: sensors deliver few of those, so little is shuffled and a kernel is evaluated once per value, not per row.
 """

@@ -49,7 +49,6 @@ LINKS_PER_UNIT = 10
 # One epoch at most halves or doubles a gain. Gains stop short of the radius at which a reservoir no longer forgets.
 LARGEST_GAIN_STEP = 2.0
 LARGEST_RADIUS = 0.99
-SATURATION = 1 - 1e-9
 
 
 # Jobs
@@ -350,19 +349,19 @@ def _plasticity_epoch(encoding: Encoding) -> DataFrame:
     def sum_terms(run: Run) -> dict[str, Any]:
         model = run.model
         sums = np.zeros((len(terms), run.units))
-        ends = np.cumsum(run.lengths)
-        latest = run.start_states()
-        for rows, states in run.slabs():
-            pieces = np.searchsorted(ends, rows[0], side="right")
-            before = np.concatenate([latest[pieces][None], states[:-1]])
-            output = (before + (states - before) / model["leakage"]).reshape(-1, run.units)
-            output = output.clip(-SATURATION, SATURATION)
-            net = np.arctanh(output)
+        for slab in run.slabs():
+            net = slab.net_inputs.reshape(-1, run.units)
+            output = np.tanh(net)
             push = output * (2 + (1 - output * output) / model["ip_sigma"] ** 2)
             sums += [net.sum(0), np.einsum("ru,ru->u", net, net), push.sum(0), np.einsum("ru,ru->u", push, net)]
-            latest[pieces] = states[-1]
-        units = {"unit": np.arange(run.units), "gain": model.get("gain", 1.0), "bias": model["bias"]}
-        return {**units, "rho": model["rho"], "samples": int(ends[-1]), **dict(zip(terms, sums, strict=True))}
+        return {
+            "unit": np.arange(run.units),
+            "gain": model.get("gain", 1.0),
+            "bias": model["bias"],
+            "rho": model["rho"],
+            "samples": int(run.lengths.sum()),
+            **dict(zip(terms, sums, strict=True)),
+        }
 
     schema = """
         unit INT, gain DOUBLE, bias DOUBLE, rho DOUBLE, samples BIGINT,

@@ -1,4 +1,4 @@
-"""Stress during a drive: as the driver reports it with the slider, and as their saved model predicts it.
+"""Stress during a drive: as the subject reports it with the slider, and as their saved model predicts it.
 
 Both jobs keep a state of fixed size per drive, and give the same rows as their batch forms, wherever batches end.
 """
@@ -132,9 +132,9 @@ def _predict_drive(key: tuple, parts: Iterable[pd.DataFrame], memory: GroupState
         ]
     )
     predicted = [open_hop]
-    for _, states in advance(model, inputs, np.array([len(inputs)]), np.array([state])):
-        predicted.append(states[:, 0] @ model["readout"])
-        state = states[-1, 0]
+    for slab in advance(model, inputs, np.array([len(inputs)]), np.array([state])):
+        predicted.append(slab.states[:, 0] @ model["readout"])
+        state = slab.states[-1, 0]
 
     predictions = np.concatenate(predicted)
     closed, still_open = np.split(predictions, [len(predictions) // HOP_ROWS * HOP_ROWS])
