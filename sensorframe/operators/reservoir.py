@@ -257,7 +257,7 @@ class Run:
 
 
 class Slab(NamedTuple):
-    """Some consecutive steps of several sequences. Each array is arranged by step, then sequence, then unit."""
+    """Some consecutive steps, by step and sequence: the input's row, and every unit's net input and new state."""
 
     rows: np.ndarray
     net_inputs: np.ndarray

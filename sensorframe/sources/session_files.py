@@ -99,7 +99,7 @@ def ingest(spark: SparkSession, study: Study, input_dir: str, output_dir: str) -
 
     files = at_session_paths(latest_uploads(uploads), study.scenarios)
     checked, samples = load_files(files, uploads, study.headers)
-    quarantine(checked, uploads, f"{output_dir}/quarantine")
+    quarantine(checked, uploads, output_dir)
 
     samples.write.mode("overwrite").parquet(f"{output_dir}/samples")
     return spark.read.schema(SAMPLES).parquet(f"{output_dir}/samples")
@@ -113,7 +113,7 @@ def quarantine_session_files(spark: SparkSession, data_dir: str, output_dir: str
 
     files = at_session_paths(latest_uploads(uploads), scenarios)
     checked = _check_files(files, _parse_lines(files, uploads, HEADERS))
-    quarantine(checked, uploads, f"{output_dir}/quarantine")
+    quarantine(checked, uploads, output_dir)
     return checked.select("file_id", "path", "status", "layout", "data_lines")
 
 
@@ -211,8 +211,12 @@ def load_files(
     return checked, skew_join(lines, rejected, ["file_id"], "left_anti").drop("layout", "has_bad_cell")
 
 
-def quarantine(checked: DataFrame, uploads: DataFrame, folder: str) -> None:
-    """Store the files that failed the check, with their status and their whole content, and warn about them."""
+def quarantine(checked: DataFrame, uploads: DataFrame, output_dir: str, batch: int | None = None) -> None:
+    """Store the files that failed the check, with their status and their whole content, and warn about them.
+
+    A streaming job names its `batch`, which gets a folder of its own.
+    """
+    folder = f"{output_dir}/quarantine" if batch is None else f"{output_dir}/upload_quarantine/batch={batch}"
     rejected = checked.where(F.col("status") != "ok").select("file_id", "path", "status")
     contents = skew_join(uploads.drop("path", "uploaded_at"), rejected, ["file_id"])
     written = Observation()

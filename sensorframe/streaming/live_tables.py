@@ -39,7 +39,7 @@ def stream_file_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     def load(arrived: DataFrame, batch: int) -> None:
         checked, samples = load_files(at_session_paths(arrived.drop("content"), scenarios), arrived)
         samples.write.mode("overwrite").parquet(f"{output_dir}/sample_versions/batch={batch}")
-        quarantine(checked, arrived, f"{output_dir}/upload_quarantine/batch={batch}")
+        quarantine(checked, arrived, output_dir, batch)
         # The ledger comes last: an upload takes effect only once its samples are stored.
         checked.write.mode("overwrite").parquet(f"{output_dir}/upload_ledger/batch={batch}")
 
