@@ -4,7 +4,9 @@ A recording is the rows of one `session_id` in `sensor_samples`. Loggers repeat
 others and leave values out, so nothing downstream can rely on even sampling until `clean_recordings` has run.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -97,12 +99,17 @@ def clean_sessions(spark: SparkSession, data_dir: str, output_dir: str | None =
     cleaned.hint("rebalance", "subject_id").write.mode("overwrite").partitionBy("subject_id").parquet(path)
     stored = spark.read.schema(cleaned.schema).parquet(path).select(*cleaned.columns)
 
-    before = samples.groupBy("session_id").agg(F.count("*").alias("recorded_rows"))
-    after = stored.groupBy("session_id").agg(
-        F.count("sample_id").alias("kept_rows"), F.count_if(F.col("sample_id").isNull()).alias("added_rows")
+    before = samples.select("session_id", F.col("sample_id").alias("recorded_id"))
+    after = stored.select("session_id", "sample_id", "pos")
+    balance = (
+        before.unionByName(after, allowMissingColumns=True)
+        .groupBy("session_id")
+        .agg(
+            F.count("recorded_id").alias("recorded_rows"),
+            (F.count("recorded_id") - F.count("sample_id")).alias("dropped_rows"),
+            (F.count("pos") - F.count("sample_id")).alias("added_rows"),
+        )
     )
-    balance = before.join(after, "session_id", "left").fillna(0)
-    balance = balance.withColumn("dropped_rows", F.col("recorded_rows") - F.col("kept_rows"))
     balance.write.mode("overwrite").parquet(f"{output_dir}/cleaning_balance")
     return stored
 
@@ -118,11 +125,11 @@ def clean_recordings(samples: DataFrame, codes: Sequence[str] = CODES) -> DataFr
 
     # Sorting by content within a tick puts every copy right behind its original.
     order = ["tick", *content, "sample_id"]
-    line = F.struct(*content)
     in_order = Window.partitionBy("session_id", "chunk").orderBy(*order)
+    is_copy = reduce(operator.and_, (F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in content))
     lines = (
         split_series(lines, SESSION, order, before=1, size=_rows_on_grid())
-        .withColumns({"last_tick": F.lag("tick").over(in_order), "copy": line.eqNullSafe(F.lag(line).over(in_order))})
+        .withColumns({"last_tick": F.lag("tick").over(in_order), "copy": is_copy})
         .where(F.col("own"))
     )
     lines = with_totals(lines, SESSION, {"session_scenario": first_known("scenario_no", "sample_id")})
