@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,3 +33,16 @@ def scratch_folder(spark: SparkSession) -> str:
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """Make a new scratch folder, and remove it with all that was written there when the block ends."""
+    folder = scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
