@@ -1,7 +1,7 @@
 """What the text operators share inside their tasks: bounded slices of a batch, and its words and characters."""
 
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,6 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 2**20
 SLICE_ROWS = 256
-CACHED_PIECES = 2**20
 
 # The kinds of characters. Letters without case count as lower case.
 LOWER, UPPER, MARK, DIGIT, SPACE, PAUSE, EXCLAMATION, SYMBOL = KINDS = range(8)
@@ -17,12 +16,12 @@ PAUSES = ".,;:'\"()-‐–—‘’“”„«»…、。，；：،।"
 EXCLAMATIONS = "!?¡¿！？"
 
 
-def bounded_slices(values: pa.Array, max_rows: int = SLICE_ROWS) -> Iterator[slice]:
-    """Cut strings or binaries into runs of about a megabyte. A longer value is a run of its own, and stays whole."""
+def bounded_slices(values: pa.Array, max_rows: int = SLICE_ROWS, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut strings or binaries into runs of bounded size. A longer value is a run of its own, and stays whole."""
     offsets = np.concatenate([[0], np.cumsum(pc.binary_length(values).fill_null(0).to_numpy())])
     first = 0
     while first < len(values):
-        fitting = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1
+        fitting = int(np.searchsorted(offsets, offsets[first] + max_bytes, "right")) - 1
         end = min(max(fitting, first + 1), first + max_rows)
         yield slice(first, end)
         first = end
@@ -79,17 +78,3 @@ class Words:
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Add up one value per word for each text."""
         return np.bincount(self.owners, values, self.n_texts)
-
-
-class PieceCache(dict):
-    """Encodes each piece of text when it is first looked up, and starts afresh when it holds too many."""
-
-    def __init__(self, encode: Callable[..., bytes]):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, piece: str | bytes) -> bytes:
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        ids = self[piece] = self.encode(piece)
-        return ids

@@ -8,6 +8,7 @@ Token ids are kept as one binary value per document, in little-endian unsigned 3
 """
 
 import base64
+import functools
 import os
 import struct
 from collections.abc import Iterator
@@ -21,11 +22,12 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorframe.llm.batches import PieceCache, bounded_slices
+from sensorframe.llm.batches import bounded_slices
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The GPT-2 pattern that cuts a text into pre-tokens. No token crosses from one into the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+CACHED_PRE_TOKENS = 2**19
 
 # Bytes are spelled as U+0100 to U+01FF, which are all plain letters to sentencepiece.
 LETTER_OF_BYTE = {byte: 0x100 + byte for byte in range(256)}
@@ -102,6 +104,7 @@ def encode_documents(documents: DataFrame, model: bytes, split_pattern: str = SP
         unknown = processor.unk_id()
         pre_tokens = regex.compile(split_pattern).findall
 
+        @functools.lru_cache(CACHED_PRE_TOKENS)
         def encode_pre_token(pre_token: str) -> bytes:
             spelled = pre_token.encode().decode("latin-1").translate(LETTER_OF_BYTE)
             # A pre-token that is a token itself is taken whole, even if no order of merges leads to it.
@@ -109,11 +112,10 @@ def encode_documents(documents: DataFrame, model: bytes, split_pattern: str = SP
             ids = processor.encode(spelled) if whole == unknown else [whole]
             return struct.pack(f"<{len(ids)}I", *ids)
 
-        ids_of = PieceCache(encode_pre_token)
         for batch in batches:
             for part in bounded_slices(batch["text"]):
                 texts = batch["text"][part].fill_null("").to_pylist()
-                packed = [b"".join([ids_of[pre_token] for pre_token in pre_tokens(text)]) for text in texts]
+                packed = [b"".join(map(encode_pre_token, pre_tokens(text))) for text in texts]
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], "token_ids": pa.array(packed, pa.binary())})
 
     return (

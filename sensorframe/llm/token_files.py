@@ -13,22 +13,36 @@ Outside the files, token ids are one binary value per document, in little-endian
 
 import math
 import os
+import string
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sensorframe.llm.batches import PieceCache, bounded_slices
+from sensorframe.llm.batches import bounded_slices
 from sensorframe.storage import scratch_folder, temporary_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
+# A worker remembers the ids of so many words, and looks up so much text at a time.
+KNOWN_WORDS = 2**20
+LOOKUP_BYTES = 2**24
+# New words are encoded many to a call, with this word behind each to show where its ids end.
+DIVIDER = b" \0 "
+# A new word begins at white space, and at a stop that follows a letter.
+LETTER, STOP, SPACE = 1, 2, 3
+BYTE_KINDS = bytes(
+    LETTER * (chr(byte) in string.ascii_letters) + STOP * (chr(byte) in ".,;:!?") + SPACE * (chr(byte) in " \t\r\n")
+    for byte in range(256)
+)
+
 # The decoding table has an entry for every value of the longest code. A code and its padding must fit in 32 bits.
 MAX_CODE_BITS = 18
 WIDEST_CODE_BITS = 25
@@ -56,8 +70,9 @@ def tokenize_documents(
 ) -> DataFrame:
     """Encode whole texts with a file of the tokenizers library into `doc_id` and `token_ids`, ending in `end_id`.
 
-    No other special token is added, and a null text is empty. Set `word_by_word` if the tokenizer splits at white
-    space and drops it. Each distinct word is then encoded once, which gives the same ids several times faster.
+    No other special token is added, and a null text is empty. Set `word_by_word` if the tokenizer drops white space
+    and splits there and before punctuation. Each distinct word is then encoded once, which gives the same ids
+    several times faster.
     """
     shared = documents.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
     end = struct.pack("<I", end_id)
@@ -65,31 +80,67 @@ def tokenize_documents(
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps a broadcast value from task to task, so the encoder and its known words are stored there.
         if "encoder" not in shared.value:
-            shared.value["encoder"] = _encoder(shared.value["definition"], word_by_word)
-        encode = shared.value["encoder"]
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        encode = shared.value["encoder"].encode_by_words if word_by_word else shared.value["encoder"].encode
         for batch in batches:
-            for part in bounded_slices(batch["text"]):
-                packed = [encode(text or b"") + end for text in batch["text"][part].to_pylist()]
+            for part in bounded_slices(batch["text"], len(batch), LOOKUP_BYTES):
+                packed = pc.binary_join_element_wise(encode(batch["text"][part].fill_null(b"")), end, b"")
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], "token_ids": packed})
 
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").cast("binary").alias("text"))
     return texts.mapInArrow(tokenize, "doc_id BIGINT, token_ids BINARY")
 
 
-def _encoder(definition: str, word_by_word: bool) -> Callable[[bytes], bytes]:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(text: bytes) -> bytes:
-        ids = tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def encode_words(text: bytes) -> bytes:
-        return b"".join([ids_of[word] for word in text.split()])
-
-    ids_of = PieceCache(encode)
-    return encode_words if word_by_word else encode
+class _Encoder:
+    """A tokenizer with the words that it has met so far, and their ids."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.words = self.word_ids = pa.array([], pa.binary())
+        # Spark gives each task one core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        packed = []
+        for part in bounded_slices(texts):
+            strings = texts[part].cast(pa.string()).to_pylist()
+            for encoding in self.tokenizer.encode_batch_fast(strings, add_special_tokens=False):
+                packed.append(struct.pack(f"<{len(encoding)}I", *encoding.ids))
+        return pa.array(packed, pa.binary())
+
+    def encode_by_words(self, texts: pa.Array) -> pa.Array:
+        joined = b"".join(texts.to_pylist())
+        text_bounds = np.concatenate([[0], np.cumsum(pc.binary_length(texts))])
+        kinds = np.frombuffer(joined.translate(BYTE_KINDS) + b"\0", np.uint8)
+        begins = kinds == SPACE
+        begins[1:] |= (kinds[:-1] == LETTER) & (kinds[1:] == STOP)
+        begins[text_bounds] = True
+        bounds = np.flatnonzero(begins).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(joined)])
+
+        # Numbering the words behind the known ones leaves those their numbers, and puts the new ones at the end.
+        n_known = len(self.words)
+        numbered = pa.concat_arrays([self.words, words]).dictionary_encode()
+        word_ids = pa.concat_arrays([self.word_ids, *self._encode_new(numbered.dictionary[n_known:])])
+        self.words, self.word_ids = numbered.dictionary[:KNOWN_WORDS], word_ids[:KNOWN_WORDS]
+        ids = word_ids.take(numbered.indices[n_known:])
+        return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(bounds, text_bounds), ids), b"")
+
+    def _encode_new(self, words: pa.Array) -> Iterator[pa.Array]:
+        divider_ids = self.tokenizer.encode(DIVIDER.decode(), add_special_tokens=False).ids
+        for part in bounded_slices(words):
+            divided = (DIVIDER.join(words[part].to_pylist()) + DIVIDER).decode()
+            ids = np.array(self.tokenizer.encode_batch_fast([divided], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(ids == divider_ids[0]) if len(divider_ids) == 1 else []
+            if len(ends) == len(words[part]):
+                bounds = (4 * np.concatenate([[0], ends - np.arange(len(ends))])).astype(np.int32)
+                buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.delete(ids, ends))]
+                yield pa.Array.from_buffers(pa.binary(), len(ends), buffers)
+            else:
+                # The divider is no token of its own, or one of the words holds it too.
+                yield self.encode(words[part])
 
 
 def write_token_files(
