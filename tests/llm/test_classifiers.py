@@ -97,7 +97,8 @@ def test_features_do_not_depend_on_the_other_texts_of_a_batch():
 def test_quality_with_odd_rows_and_junk_at_the_end_of_a_long_text(spark, corpus):
     # Half of the texts are corrupted on purpose.
     training = [prose(seed, 20 + seed**2).replace(" ", " ### " if seed % 2 else " ") for seed in range(120)]
-    labels = [(doc_id, 1 - doc_id % 2, 0) for doc_id in range(120)] + [(0, 1, 0), (120, 1, 0), (123, None, 0), (999, 0, 0)]
+    labels = [(doc_id, 1 - doc_id % 2, 0) for doc_id in range(120)]
+    labels += [(0, 1, 0), (120, 1, 0), (123, None, 0), (999, 0, 0)]
     model = quality.fit_quality_model(corpus([*training, *ODD_TEXTS]), spark.createDataFrame(labels, LABELS))
 
     texts = [prose(500, 10_000), prose(500, 10_000) + prose(501, 190_000).replace(" ", " ### "), *ODD_TEXTS]
@@ -134,7 +135,9 @@ def test_close_relatives_are_told_apart_within_their_family(corpus):
     assert [guess == ("und", 0.0) for guess in guesses[361:]] == [True, True, True, False, True, False, False]
 
 
-@pytest.mark.parametrize(("texts", "expected"), [([], ("und", 0.0)), ([None, "42"], ("und", 0.0)), (["ja"], ("de", 1.0))])
+@pytest.mark.parametrize(
+    ("texts", "expected"), [([], ("und", 0.0)), ([None, "42"], ("und", 0.0)), (["ja"], ("de", 1.0))]
+)
 def test_language_models_of_no_or_one_language(corpus, texts, expected):
     model = language.fit_language_model(corpus(texts).withColumn("lang", F.lit("de")))
     assert corpus(["word"]).select(language.identify_language(F.col("text"), model)).first()[0] == expected

@@ -14,7 +14,8 @@ BENCHMARK = "item_id BIGINT, text STRING"
 
 
 def plain_words(text: str | None) -> list[str]:
-    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda capital: capital[0].lower(), text or ""))
+    lowered = re.sub("[A-Z]", lambda capital: capital[0].lower(), text or "")
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
 
 
 def plain_hits(text: str | None, items: list[tuple]) -> tuple[int, set[int], list[str]]:
@@ -35,7 +36,7 @@ def test_hits_equal_a_plain_search(spark, corpus, automaton_bytes):
     draw = random.Random(1)
     items = [(10, prose(1, 40)), (9, prose(2, 14)), (2, "a b"), (2, "B, a; a"), (None, "c c c"), (5, None), (6, "?!")]
     items += [(7, "漢字 😀"), (10, prose(1, 40)), (11, "ünïcödé")]
-    texts = [*ODD_TEXTS, prose(3, 100_000) + prose(1, 40).upper(), prose(1, 12), "é " + prose(2, 14) + " " + prose(1, 20)]
+    texts = [*ODD_TEXTS, prose(3, 100_000) + prose(1, 40).upper(), prose(1, 12), f"é {prose(2, 14)} {prose(1, 20)}"]
     texts += [" ".join(draw.choices(["a", "B", "c", "ab", "-", "é"], k=30)) for _ in range(40)]
 
     benchmark = spark.createDataFrame(items, BENCHMARK)
@@ -48,7 +49,8 @@ def test_hits_equal_a_plain_search(spark, corpus, automaton_bytes):
         assert (row.n_words, row.n_hit, row.item_ids, row.score) == (n_words, len(hit), item_ids, "junk")
         assert [span.first_word for span in row.spans] == sorted(word for word in hit if word - 1 not in hit)
         for span in row.spans:
-            assert plain_words(row.text[span.start : span.end]) == plain_words(row.text)[span.first_word : span.end_word]
+            hit_words = plain_words(row.text)[span.first_word : span.end_word]
+            assert plain_words(row.text[span.start : span.end]) == hit_words
 
 
 def test_spans_point_into_the_original_and_one_word_in_twenty_contaminates(spark, corpus):

@@ -81,7 +81,8 @@ def test_simhash_groups_equal_comparing_all_pairs(corpus, slice_rows):
 
     rows = simhash.group_near_duplicates(documents, slice_rows=slice_rows).collect()
     expected = list(zip(range(len(texts)), *plain_simhash_groups(texts)))
-    assert sorted((doc_id, signed % 2**64, lowest) for doc_id, signed, lowest in rows) == sorted([*expected, expected[9]])
+    unsigned = [(doc_id, signed % 2**64, lowest) for doc_id, signed, lowest in rows]
+    assert sorted(unsigned) == sorted([*expected, expected[9]])
 
 
 def test_the_simhash_job_on_the_sample_corpus_and_on_no_rows(spark, corpus, sample_dir):
