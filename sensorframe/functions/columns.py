@@ -30,9 +30,9 @@ def in_contact(name: str) -> Column:
     return F.when((value > 0) & (value < math.inf), value).alias(name)
 
 
-def to_tick(seconds: str, rate_hz: int = RATE_HZ) -> Column:
+def to_tick(seconds: str | Column, rate_hz: int | Column = RATE_HZ) -> Column:
     """The nearest point of the sampling grid, halves going to even; null if the time has no place on the grid."""
-    ticks = F.col(seconds) * rate_hz
+    ticks = (F.col(seconds) if isinstance(seconds, str) else seconds) * rate_hz
     return F.when(F.abs(ticks) < 4e18, F.rint(ticks).cast("long")).alias("tick")
 
 

@@ -7,6 +7,7 @@ others and leave values out, so nothing downstream can rely on even sampling unt
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -99,9 +100,15 @@ def clean_sessions(spark: SparkSession, data_dir: str, output_dir: str | None =
     cleaned.hint("rebalance", "subject_id").write.mode("overwrite").partitionBy("subject_id").parquet(path)
     stored = spark.read.schema(cleaned.schema).parquet(path).select(*cleaned.columns)
 
+    cleaning_balance(samples, stored).write.mode("overwrite").parquet(f"{output_dir}/cleaning_balance")
+    return stored
+
+
+def cleaning_balance(samples: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Per session, how many lines were recorded, and how many rows the cleaning has dropped and added."""
     before = samples.select("session_id", F.col("sample_id").alias("recorded_id"))
-    after = stored.select("session_id", "sample_id", "pos")
-    balance = (
+    after = cleaned.select("session_id", "sample_id", "pos")
+    return (
         before.unionByName(after, allowMissingColumns=True)
         .groupBy("session_id")
         .agg(
@@ -110,18 +117,53 @@ def clean_sessions(spark: SparkSession, data_dir: str, output_dir: str | None =
             (F.count("pos") - F.count("sample_id")).alias("added_rows"),
         )
     )
-    balance.write.mode("overwrite").parquet(f"{output_dir}/cleaning_balance")
-    return stored
 
 
-def clean_recordings(samples: DataFrame, codes: Sequence[str] = CODES) -> DataFrame:
+def session_rates(samples: DataFrame, rates_hz: Sequence[int]) -> DataFrame:
+    """Each session's first time, `start_s`, and as `rate_hz` the rate that is nearest to that of its median gap.
+
+    Of two middle gaps the shorter counts, and of two rates that are equally near the lower. A session without any
+    gap gets the rate that is nearest to the usual one.
+    """
+    rates = sorted(set(rates_hz), reverse=True)
+    if not rates or rates[-1] <= 0:
+        raise ValueError(f"The sampling rates must be positive, not {list(rates_hz)}.")
+    usual = F.lit(min(rates, key=lambda rate: (abs(rate - RATE_HZ), rate)))
+    if len(rates) == 1:
+        return samples.groupBy("session_id").agg(usual.alias("rate_hz"), F.min(finite("time_s")).alias("start_s"))
+
+    # The gaps need no sorting: the median is short enough for a rate if half of all gaps are.
+    order = ["time_s", "sample_id"]
+    step = F.col("time_s") - F.lag("time_s").over(Window.partitionBy("session_id", "chunk").orderBy(*order))
+    n_gaps = F.count("gap")
+    choices = [
+        F.when(2 * F.count_if(1 / F.col("gap") > (faster + slower) / 2) >= n_gaps, faster)
+        for faster, slower in pairwise(rates)
+    ]
+    return (
+        split_series(samples.select("session_id", finite("time_s"), "sample_id"), SESSION, order, before=1)
+        .withColumn("gap", F.when(step > 0, step))
+        .where(F.col("own"))
+        .groupBy("session_id")
+        .agg(
+            F.coalesce(F.when(n_gaps == 0, usual), *choices, F.lit(rates[-1])).alias("rate_hz"),
+            F.min("time_s").alias("start_s"),
+        )
+    )
+
+
+def clean_recordings(
+    samples: DataFrame, codes: Sequence[str] = CODES, rate_hz: int | Column = RATE_HZ, origin_s: float | Column = 0.0
+) -> DataFrame:
     """Drop lines without a time and copies of lines, insert the missing ticks, and fill in missing values.
 
-    Lines that share a tick but differ in a value all stay. Inserted rows have neither `sample_id` nor `time_s`.
-    The result is split series, numbered by tick, on which further windows need no new shuffle.
+    Ticks are counted at `rate_hz` from `origin_s`; as columns, both may differ between sessions. Lines that share a
+    tick but differ in a value all stay. Inserted rows have neither `sample_id` nor `time_s`. The result is split
+    series, numbered by tick, on which further windows need no new shuffle.
     """
     content = ["time_s", *SIGNALS, *codes]
-    lines = samples.select("session_id", "sample_id", to_tick("time_s"), *map(finite, ["time_s", *SIGNALS]), *codes)
+    grid = [to_tick(F.col("time_s") - origin_s, rate_hz), F.lit(rate_hz).alias("rate_hz")]
+    lines = samples.select("session_id", "sample_id", *grid, *map(finite, ["time_s", *SIGNALS]), *codes)
 
     # Sorting by content within a tick puts every copy right behind its original.
     order = ["tick", *content, "sample_id"]

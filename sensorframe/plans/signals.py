@@ -1,8 +1,9 @@
-"""Physiological features at 100 Hz, from the heart signal (ECG) and from skin conductance (EDA).
+"""Physiological features from the heart signal (ECG) and from skin conductance (EDA).
 
 Whatever looks only a fixed number of rows around, such as a filter or the search for a peak, runs in numpy on one
 session or chunk at a time. Whatever may lie any distance away, such as the next beat or a response's recovery,
-comes from Spark windows. All filters are symmetric, so they delay nothing.
+comes from Spark windows. All filters are symmetric, so they delay nothing. Numbers of rows are stated for 100 Hz,
+and scaled for sessions with another rate.
 """
 
 from collections.abc import Sequence
@@ -18,16 +19,22 @@ from pyspark.sql.types import StructType
 from sensorframe.functions.columns import finite, is_finite
 from sensorframe.operators.series import apply_to_chunks, split_series, with_neighbours, with_running, with_totals
 from sensorframe.operators.skew import skew_join
-from sensorframe.plans.recordings import CODES, clean_recordings, fill_missing, label_cleaned
+from sensorframe.plans.recordings import (
+    CODES,
+    clean_recordings,
+    cleaning_balance,
+    fill_missing,
+    label_cleaned,
+    session_rates,
+)
 from sensorframe.storage import enable_checkpoints, scratch_folder
-from sensorframe.study import EVENT_SCHEDULE, FEATURE_SAMPLES, RATE_HZ, SCENARIOS, SENSOR_SAMPLES, SESSION
+from sensorframe.study import EVENT_SCHEDULE, FEATURE_SAMPLES, RATE_HZ, RIG_RATES_HZ, SCENARIOS, SENSOR_SAMPLES, SESSION
 
 ROW = ["session_id", "pos", "tick"]
 # Three seconds hold too few beats, and too little of the slow level, to give features.
-MIN_SESSION_ROWS = 300
+MIN_SESSION_SECONDS = 3
 
-# At 100 Hz, 50 Hz hum changes sign with every row. These weights cancel it and keep R peaks sharp.
-HUM_FILTER = np.array([-1, 4, 10, 4, -1]) / 16
+HUM_HZ = 50
 DRIFT_REACH = 50
 REFRACTORY_ROWS = 30
 MIN_RAW_PROMINENCE_MV = 0.4
@@ -39,9 +46,9 @@ FLANK_ROWS = {"p": 10, "r": 10, "t": 20}
 FOOT_SHARE = 0.15
 BEAT_REACH = 60
 LANDMARKS = [*WAVE_SEARCH, *(f"{wave}_{side}" for wave in FLANK_ROWS for side in ("onset", "offset"))]
-# Beats are compared over these rows around the R peak. The per-sample table takes every second one, which
-# follows the full score closely at half its cost.
-BEAT_ROWS = np.arange(-20, 41)
+# Beats are compared over the rows from the first to the second of these distances from the R peak.
+BEAT_SPAN = (-20, 40)
+BEAT_SHAPES = "shape: ARRAY<DOUBLE>, template: ARRAY<DOUBLE>"
 # The columns that mark a landmark's row with a 1.
 HEART_MARKS = {
     "ecg_r_peaks": "r",
@@ -91,7 +98,46 @@ def session_features(spark: SparkSession, data_dir: str, output_dir: str | None
     processed.hint("rebalance", "subject_id").write.mode("overwrite").partitionBy("subject_id").parquet(path)
     stored = spark.read.schema(processed.schema).parquet(path)
     sessions_without_features(stored).write.mode("overwrite").parquet(f"{output_dir}/without_features")
-    return stored.drop("subject_id")
+    return stored.drop("subject_id", "rate_hz")
+
+
+def native_rate_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rates_hz: Sequence[int] = RIG_RATES_HZ
+) -> DataFrame:
+    """Clean each recording on the grid of its own rig, from its first time on, and extract features at that rate.
+
+    `rates_hz` are the study's possible rates; a single one applies to all sessions. The rows are stored by subject
+    in `native_rate_features`. `session_rates` has each session's rate with its dropped and added rows.
+    """
+    enable_checkpoints(spark)
+    output_dir = output_dir or scratch_folder(spark)
+    samples = spark.read.schema(SENSOR_SAMPLES).parquet(f"{data_dir}/sensor_samples.parquet")
+    scenarios = spark.read.schema(SCENARIOS).parquet(f"{data_dir}/scenarios.parquet")
+    schedule = spark.read.schema(EVENT_SCHEDULE).parquet(f"{data_dir}/event_schedule.parquet")
+
+    def filter_signals(chunk: pa.Table) -> dict[str, np.ndarray]:
+        ecg, rate_hz = chunk["ecg_raw"].to_numpy(), chunk["rate_hz"][0].as_py()
+        heart = {"ecg_clean": _clean_ecg(ecg, rate_hz), "ecg_r_peaks": _mark_r_peaks(ecg, rate_hz)}
+        return heart | decompose(chunk["eda_raw"].to_numpy(), rate_hz)
+
+    rates = session_rates(samples, rates_hz).checkpoint()
+    cleaned = clean_recordings(skew_join(samples, rates, SESSION), CODES, F.col("rate_hz"), F.col("start_s"))
+    context = ["session_id", "pos", "rate_hz", "tick", "sample_id", "stress_event", "subject_id"]
+    raw = label_cleaned(cleaned, scenarios, schedule).select(
+        *context, "chunk", _usable("ecg", "ecg_raw"), _usable("gsr", "eda_raw")
+    )
+    added = "ecg_clean DOUBLE, ecg_r_peaks INT, eda_clean DOUBLE, eda_tonic DOUBLE, eda_phasic DOUBLE"
+    filtered = apply_to_chunks(raw, SESSION, filter_signals, added, at_rate(TONIC_REACH, max(rates_hz)))
+    processed = _with_heart_rate(filtered).select(
+        *context, "ecg_raw", "ecg_clean", "ecg_r_peaks", "ecg_rate", "eda_raw", "eda_clean", "eda_tonic", "eda_phasic"
+    )
+
+    path = f"{output_dir}/native_rate_features"
+    processed.hint("rebalance", "subject_id").write.mode("overwrite").partitionBy("subject_id").parquet(path)
+    stored = spark.read.schema(processed.schema).parquet(path).drop("subject_id")
+    report = rates.join(cleaning_balance(samples, stored), "session_id")
+    report.write.mode("overwrite").parquet(f"{output_dir}/session_rates")
+    return stored
 
 
 def recordings_to_feature_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -104,46 +150,53 @@ def recordings_to_feature_samples(spark: SparkSession, data_dir: str, output_dir
     columns = StructType.fromDDL(FEATURE_SAMPLES).names
     unnumbered = f"{scratch_folder(spark)}/unnumbered"
     processed = extract_features(label_cleaned(clean_recordings(samples), scenarios, schedule))
-    processed.select([name for name in processed.columns if name in ROW + columns]).write.parquet(unnumbered)
+    kept = [name for name in processed.columns if name in (*ROW, "rate_hz", *columns)]
+    processed.select(kept).write.parquet(unnumbered)
 
     path = f"{output_dir}/feature_samples.parquet"
     number_samples(spark.read.parquet(unnumbered)).select(*columns).write.mode("overwrite").parquet(path)
     return spark.read.schema(FEATURE_SAMPLES).parquet(path)
 
 
-def extract_features(labelled: DataFrame) -> DataFrame:
-    """All features of cleaned and labelled sessions. Those of an unusable signal are null, and the rows stay."""
+def extract_features(labelled: DataFrame, highest_rate_hz: int = RATE_HZ) -> DataFrame:
+    """All features of cleaned and labelled sessions, each at its own `rate_hz`.
+
+    Those of an unusable signal are null, and the rows stay.
+    """
     context = [*CODES, "slider_value", "stress_event"]
     differences = [f"{name}_diff" for name in DIFFERENCED]
     filtered = f"""
         ecg_clean DOUBLE, eda_clean DOUBLE, eda_tonic DOUBLE, eda_phasic DOUBLE, is_crest BOOLEAN, heart_marks INT,
-        beat STRUCT<p: INT, t: INT, t_offset: INT, shape: ARRAY<DOUBLE>>,
+        beat STRUCT<p: INT, t: INT, t_offset: INT, {BEAT_SHAPES}>,
         {", ".join(f"{name} DOUBLE" for name in differences)}"""
 
     def filter_signals(chunk: pa.Table) -> dict[str, Any]:
         ecg = chunk["ecg_raw"].to_numpy()
         eda = chunk["eda_raw"].to_numpy()
-        signals = {"ecg_raw": ecg, "eda_raw": eda, "ecg_clean": _clean_ecg(ecg), **_decompose(eda)}
-        peaks = find_r_peaks(ecg)
-        waves = _find_waves(signals["ecg_clean"], peaks)
+        rate_hz = chunk["rate_hz"][0].as_py()
+        signals = {"ecg_raw": ecg, "eda_raw": eda, "ecg_clean": _clean_ecg(ecg, rate_hz), **decompose(eda, rate_hz)}
+        peaks = find_r_peaks(ecg, rate_hz)
+        waves = _find_waves(signals["ecg_clean"], peaks, rate_hz)
         beats = {name: pa.array(waves[name], pa.int32(), from_pandas=True) for name in ("p", "t", "t_offset")}
-        beats["shape"] = _beat_shapes(signals["ecg_clean"], peaks, BEAT_ROWS[::2])
+        beats |= _beat_shapes(signals["ecg_clean"], peaks, rate_hz)
         return {
             **signals,
             **{f"{name}_diff": np.diff(signals[name], prepend=signals[name][0]) for name in DIFFERENCED},
-            "is_crest": _is_crest(signals["eda_phasic"]),
+            "is_crest": _is_crest(signals["eda_phasic"], rate_hz),
             "heart_marks": _mark_waves(waves, peaks, len(ecg)),
             "beat": _on_peak_rows(beats, peaks, len(ecg)),
         }
 
-    raw = labelled.select(*ROW, "chunk", "sample_id", *context, _usable("ecg", "ecg_raw"), _usable("gsr", "eda_raw"))
-    rows = apply_to_chunks(raw, SESSION, filter_signals, filtered, TONIC_REACH + CREST_REACH)
+    usable = [_usable("ecg", "ecg_raw"), _usable("gsr", "eda_raw")]
+    raw = labelled.select(*ROW, "chunk", "sample_id", "rate_hz", *context, *usable)
+    reach = at_rate(TONIC_REACH, highest_rate_hz) + at_rate(CREST_REACH, highest_rate_hz)
+    rows = apply_to_chunks(raw, SESSION, filter_signals, filtered, reach)
 
     # Finished columns pass through the windows in one struct, which Spark copies as a single block.
     finished = ["tick", *context, "ecg_raw", "ecg_clean", "heart_marks", "eda_raw", "eda_tonic", *differences]
     rows = rows.withColumn("finished", F.struct(*finished)).drop(*finished)
-    rows = _with_quality(_with_phases(rows), len(BEAT_ROWS[::2]))
-    beat_rate = F.when(F.col("beat").isNotNull(), 60 * RATE_HZ / (F.col("pos") - F.col("last_peak")))
+    rows = _with_phases(_with_quality(rows))
+    beat_rate = F.when(F.col("beat").isNotNull(), 60 * F.col("rate_hz") / (F.col("pos") - F.col("last_peak")))
     rows = fill_missing(rows.withColumn("ecg_rate", beat_rate), signals=["ecg_rate"], codes=["quality"])
     rows = _with_responses(rows).select("*", "finished.*")
 
@@ -161,6 +214,7 @@ def extract_features(labelled: DataFrame) -> DataFrame:
     }
     return rows.select(
         *ROW,
+        "rate_hz",
         *context,
         "ecg_raw",
         "ecg_clean",
@@ -196,7 +250,7 @@ def number_samples(processed: DataFrame) -> DataFrame:
     sessions = with_running(split_series(sessions, ["table"], SESSION), ["table"], "first_id", F.sum, F.col("count"))
     return skew_join(processed, sessions.select("session_id", "first_id").fillna(0), SESSION).select(
         (F.col("first_id") + F.col("pos")).alias("sample_id"),
-        (F.col("tick") / RATE_HZ).alias("time_s"),
+        (F.col("tick") / F.col("rate_hz")).alias("time_s"),
         *processed.columns,
     )
 
@@ -219,7 +273,7 @@ def first_differences(
 
 def _usable(signal: str, name: str) -> Column:
     """A cleaned signal under its feature name, null in sessions that are too short to give features."""
-    return F.when(F.col("length") >= MIN_SESSION_ROWS, F.col(signal)).alias(name)
+    return F.when(F.col("length") >= MIN_SESSION_SECONDS * F.col("rate_hz"), F.col(signal)).alias(name)
 
 
 # Heart signal
@@ -241,17 +295,18 @@ def heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = spark.read.schema(SENSOR_SAMPLES).parquet(f"{data_dir}/sensor_samples.parquet")
 
     def mark_peaks(chunk: pa.Table) -> dict[str, np.ndarray]:
-        ecg = chunk["ecg_raw"].to_numpy()
-        marks = np.where(np.isnan(ecg), np.nan, 0)
-        marks[find_r_peaks(ecg)] = 1
-        return {"ecg_r_peaks": marks}
+        return {"ecg_r_peaks": _mark_r_peaks(chunk["ecg_raw"].to_numpy())}
 
-    raw = clean_recordings(samples).select(*ROW, "chunk", _usable("ecg", "ecg_raw"))
+    raw = clean_recordings(samples).select(*ROW, "chunk", "rate_hz", _usable("ecg", "ecg_raw"))
     marked = apply_to_chunks(raw, SESSION, mark_peaks, "ecg_r_peaks INT", REFRACTORY_ROWS)
+    return _with_heart_rate(marked).select(*ROW, "ecg_r_peaks", "ecg_rate")
+
+
+def _with_heart_rate(marked: DataFrame) -> DataFrame:
     peak = F.when(F.col("ecg_r_peaks") == 1, F.col("pos"))
     timed = with_neighbours(marked, SESSION, previous={"last_peak": peak})
-    rates = timed.withColumn("ecg_rate", 60 * RATE_HZ / (peak - F.col("last_peak")))
-    return fill_missing(rates, ["ecg_rate"]).select(*ROW, "ecg_r_peaks", "ecg_rate")
+    rates = timed.withColumn("ecg_rate", 60 * F.col("rate_hz") / (peak - F.col("last_peak")))
+    return fill_missing(rates, ["ecg_rate"])
 
 
 def ecg_wave_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,7 +350,7 @@ def ecg_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
 
     whole_beats = _with_beats(features).where(F.col("beat.shape").isNotNull())
-    return _with_quality(whole_beats, len(BEAT_ROWS)).select("beat.r_sample_id", "session_id", "likeness", "quality")
+    return _with_quality(whole_beats).select("beat.r_sample_id", "session_id", "likeness", "quality")
 
 
 def cardiac_phases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,12 +379,12 @@ def _with_beats(features: DataFrame) -> DataFrame:
         for name in LANDMARKS:
             beats[name] = pa.array(waves[name], pa.int32(), from_pandas=True)
             beats[f"{name}_sample_id"] = sample_ids.take(pa.array(peaks + waves[name], pa.int64(), from_pandas=True))
-        beats["shape"] = _beat_shapes(ecg, peaks, BEAT_ROWS)
+        beats |= _beat_shapes(ecg, peaks)
         return {"beat": _on_peak_rows(beats, peaks, len(ecg))}
 
     signal = features.select("session_id", "sample_id", "ecg_clean").where(is_finite("ecg_clean"))
     rows = split_series(signal, SESSION, ["sample_id"])
-    return apply_to_chunks(rows, SESSION, find_beats, f"beat STRUCT<{places}, shape: ARRAY<DOUBLE>>", BEAT_REACH)
+    return apply_to_chunks(rows, SESSION, find_beats, f"beat STRUCT<{places}, {BEAT_SHAPES}>", BEAT_REACH)
 
 
 def _with_phases(rows: DataFrame) -> DataFrame:
@@ -363,22 +418,30 @@ def _with_phases(rows: DataFrame) -> DataFrame:
     return rows.withColumns(phases)
 
 
-def _with_quality(rows: DataFrame, places: int) -> DataFrame:
-    """Add each whole beat's `likeness`, its correlation with the session's mean beat over the shape's `places`.
+def _with_quality(rows: DataFrame) -> DataFrame:
+    """Add each whole beat's `likeness`, which is its correlation with the session's mean beat.
 
     `quality` is the likeness on a scale from the session's worst beat, 0, to its best, 1.
     """
     # Correlation ignores scale, so the sum of the beats stands in for their mean. Shapes are centred already,
-    # which makes the correlation the cosine between two of them.
-    shape, template = F.col("beat.shape"), F.col("template")
-    sums = {f"place_{place}": F.sum(shape[place]) for place in range(places)}
-    rows = with_totals(rows, SESSION, sums).withColumn("template", F.when(shape.isNotNull(), F.array(*sums)))
+    # which makes the correlation the cosine between two of them. Only a cut session's sum has yet to be made.
+    shape, template = F.col("beat.shape"), F.col("beat.template")
+    if rows.schema["chunk"].metadata["chunks"]:
+        sums = (
+            rows.where(F.col("chunk") > 0)
+            .select("session_id", F.posexplode(shape).alias("place", "value"))
+            .groupBy("session_id", "place")
+            .agg(F.sum("value").alias("value"))
+            .groupBy("session_id")
+            .agg(F.sort_array(F.collect_list(F.struct("place", "value")))["value"].alias("template"))
+        )
+        rows, template = skew_join(rows, sums, SESSION, "left"), F.coalesce("template", template)
 
     def dot(left: Column, right: Column) -> Column:
         return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
 
     cosine = F.try_divide(dot(shape, template), F.sqrt(dot(shape, shape) * dot(template, template)))
-    rows = rows.withColumn("likeness", cosine).drop("template", *sums)
+    rows = rows.withColumns({"likeness": cosine, "beat": F.col("beat").dropFields("shape", "template")})
     rows = with_totals(rows, SESSION, {"worst": F.min("likeness"), "best": F.max("likeness")})
     likeness = F.col("likeness")
     spread = F.col("best") - F.col("worst")
@@ -386,23 +449,37 @@ def _with_quality(rows: DataFrame, places: int) -> DataFrame:
     return rows.withColumn("quality", F.when(likeness.isNotNull(), quality))
 
 
-def _clean_ecg(raw: np.ndarray) -> np.ndarray:
-    without_hum = np.convolve(np.pad(raw, len(HUM_FILTER) // 2, mode="edge"), HUM_FILTER, "valid")
-    return without_hum - moving_mean(raw, DRIFT_REACH)
+def _clean_ecg(raw: np.ndarray, rate_hz: int = RATE_HZ) -> np.ndarray:
+    # A mean over one period of the hum cancels it. Adding back the same mean of what it took keeps R peaks sharp.
+    period = max(rate_hz / HUM_HZ, 1)
+    reach = int(np.ceil((period - 1) / 2))
+    mean = ((period + 1) / 2 - np.abs(np.arange(-reach, reach + 1))).clip(max=1) / period
+    weights = 2 * np.pad(mean, reach) - np.convolve(mean, mean)
+    without_hum = np.convolve(np.pad(raw, 2 * reach, mode="edge"), weights, "valid")
+    return without_hum - moving_mean(raw, at_rate(DRIFT_REACH, rate_hz))
 
 
-def find_r_peaks(raw: np.ndarray) -> np.ndarray:
+def find_r_peaks(raw: np.ndarray, rate_hz: int = RATE_HZ) -> np.ndarray:
     """The rows at which a raw ECG is highest within the refractory time and stands out from its surroundings."""
-    is_prominent = raw - moving_mean(raw, REFRACTORY_ROWS) > MIN_RAW_PROMINENCE_MV
-    return np.flatnonzero(_is_local_maximum(raw, REFRACTORY_ROWS) & is_prominent)
+    refractory = at_rate(REFRACTORY_ROWS, rate_hz)
+    is_prominent = raw - moving_mean(raw, refractory) > MIN_RAW_PROMINENCE_MV
+    return np.flatnonzero(_is_local_maximum(raw, refractory) & is_prominent)
+
+
+def _mark_r_peaks(raw: np.ndarray, rate_hz: int = RATE_HZ) -> np.ndarray:
+    marks = np.where(np.isnan(raw), np.nan, 0)
+    marks[find_r_peaks(raw, rate_hz)] = 1
+    return marks
 
 
-def _find_waves(ecg: np.ndarray, peaks: np.ndarray) -> dict[str, np.ndarray]:
+def _find_waves(ecg: np.ndarray, peaks: np.ndarray, rate_hz: int = RATE_HZ) -> dict[str, np.ndarray]:
     """Per landmark, its distance in rows from each R peak; NaN where the recording stops short of it."""
-    padded = np.pad(ecg, BEAT_REACH, constant_values=np.nan)
-    centres = peaks[:, None] + BEAT_REACH
+    margin = at_rate(BEAT_REACH, rate_hz) + 1
+    padded = np.pad(ecg, margin, constant_values=np.nan)
+    centres = peaks[:, None] + margin
     waves = {}
     for wave, (first, last, sign) in WAVE_SEARCH.items():
+        first, last = at_rate(first, rate_hz), at_rate(last, rate_hz)
         searched = sign * padded[centres + np.arange(first, last + 1)]
         top = first + np.nan_to_num(searched, nan=-np.inf).argmax(axis=1, keepdims=True)
         height = padded[centres + top]
@@ -410,11 +487,11 @@ def _find_waves(ecg: np.ndarray, peaks: np.ndarray) -> dict[str, np.ndarray]:
         if wave not in FLANK_ROWS:
             continue
         for side, direction in (("onset", -1), ("offset", 1)):
-            places = top + direction * np.arange(1, FLANK_ROWS[wave] + 1)
+            places = top + direction * np.arange(1, at_rate(FLANK_ROWS[wave], rate_hz) + 1)
             flank = padded[centres + places]
             if wave == "t":
                 # The T wave never begins within the rows of the S wave.
-                flank[places < WAVE_SEARCH["s"][1]] = np.nan
+                flank[places < at_rate(WAVE_SEARCH["s"][1], rate_hz)] = np.nan
             lowest = np.fmin.reduce(flank, axis=1, keepdims=True)
             died_down = flank <= lowest + FOOT_SHARE * (height - lowest).clip(min=0)
             foot = places[np.arange(len(peaks)), died_down.argmax(axis=1)]
@@ -438,13 +515,15 @@ def _mark_waves(waves: dict[str, np.ndarray], peaks: np.ndarray, rows: int) -> n
     return marks
 
 
-def _beat_shapes(ecg: np.ndarray, peaks: np.ndarray, distances: np.ndarray) -> pa.ListArray:
-    """Per R peak, the signal at the given distances less its mean there; null if the recording cuts the beat."""
+def _beat_shapes(ecg: np.ndarray, peaks: np.ndarray, rate_hz: int = RATE_HZ) -> dict[str, pa.ListArray]:
+    """Per R peak, the `shape` around it less its mean, and the `template` that sums all shapes; null for a cut beat."""
+    distances = np.arange(at_rate(BEAT_SPAN[0], rate_hz), at_rate(BEAT_SPAN[1], rate_hz) + 1)
     is_whole = (peaks + distances[0] >= 0) & (peaks + distances[-1] < len(ecg))
     shapes = ecg[peaks[is_whole, None] + distances]
     shapes -= shapes.mean(axis=1, keepdims=True)
-    ends = np.r_[0, np.cumsum(is_whole)] * len(distances)
-    return pa.ListArray.from_arrays(ends.astype(np.int32), shapes.ravel(), mask=pa.array(~is_whole))
+    ends = (np.r_[0, np.cumsum(is_whole)] * len(distances)).astype(np.int32)
+    values = {"shape": shapes.ravel(), "template": np.tile(shapes.sum(axis=0), len(shapes))}
+    return {name: pa.ListArray.from_arrays(ends, values[name], mask=pa.array(~is_whole)) for name in values}
 
 
 def _on_peak_rows(beats: dict[str, pa.Array], peaks: np.ndarray, rows: int) -> pa.StructArray:
@@ -462,12 +541,18 @@ def eda_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth the conductance of the cleaned recordings, and split it into a slow level and a fast response."""
     samples = spark.read.schema(SENSOR_SAMPLES).parquet(f"{data_dir}/sensor_samples.parquet")
 
-    def decompose(chunk: pa.Table) -> dict[str, np.ndarray]:
-        return _decompose(chunk["eda_raw"].to_numpy())
+    return decompose_recordings(samples)
+
+
+def decompose_recordings(samples: DataFrame) -> DataFrame:
+    """The cleaned rows of raw recordings, with their conductance as `eda_raw` and its smooth, slow and fast parts."""
+
+    def split_signal(chunk: pa.Table) -> dict[str, np.ndarray]:
+        return decompose(chunk["eda_raw"].to_numpy())
 
     raw = clean_recordings(samples).select(*ROW, "chunk", _usable("gsr", "eda_raw"))
     parts = "eda_clean DOUBLE, eda_tonic DOUBLE, eda_phasic DOUBLE"
-    return apply_to_chunks(raw, SESSION, decompose, parts, TONIC_REACH).drop("chunk")
+    return apply_to_chunks(raw, SESSION, split_signal, parts, TONIC_REACH).drop("chunk")
 
 
 def recursive_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -502,7 +587,7 @@ def scr_events(spark: SparkSession, data_dir: str) -> DataFrame:
     known = features.where(is_finite("eda_clean", "eda_phasic"))
     rows = split_series(known.select("session_id", "sample_id", "eda_clean", "eda_phasic"), SESSION, ["sample_id"])
     rows = apply_to_chunks(rows, SESSION, mark_crests, "is_crest BOOLEAN", CREST_REACH)
-    responses = _with_responses(rows).where(F.col("is_response"))
+    responses = _with_responses(rows.withColumn("rate_hz", F.lit(RATE_HZ))).where(F.col("is_response"))
     return responses.select(
         F.col("sample_id").alias("peak_sample_id"),
         "session_id",
@@ -546,21 +631,22 @@ def _with_responses(rows: DataFrame) -> DataFrame:
             "is_onset": F.col("next_onset") == pos,
             "is_recovery": is_down & ~F.col("last_recovered").eqNullSafe(last_crest),
             "recovery": recovery,
-            "rise_time_s": (pos - F.col("trough.pos")) / RATE_HZ,
-            "recovery_time_s": (recovery["pos"] - pos) / RATE_HZ,
+            "rise_time_s": (pos - F.col("trough.pos")) / F.col("rate_hz"),
+            "recovery_time_s": (recovery["pos"] - pos) / F.col("rate_hz"),
         }
     )
 
 
-def _decompose(raw: np.ndarray) -> dict[str, np.ndarray]:
-    clean = moving_mean(raw, NOISE_REACH)
-    tonic = moving_mean(raw, TONIC_REACH)
+def decompose(raw: np.ndarray, rate_hz: int = RATE_HZ) -> dict[str, np.ndarray]:
+    """A conductance without noise, its slow level, and the fast response that remains."""
+    clean = moving_mean(raw, at_rate(NOISE_REACH, rate_hz))
+    tonic = moving_mean(raw, at_rate(TONIC_REACH, rate_hz))
     return {"eda_clean": clean, "eda_tonic": tonic, "eda_phasic": clean - tonic}
 
 
-def _is_crest(phasic: np.ndarray) -> np.ndarray:
+def _is_crest(phasic: np.ndarray, rate_hz: int = RATE_HZ) -> np.ndarray:
     """Where the fast response is at its highest within half a second. The two ends do not count."""
-    highest = _is_local_maximum(phasic, CREST_REACH)
+    highest = _is_local_maximum(phasic, at_rate(CREST_REACH, rate_hz))
     highest[[0, -1]] = False
     return highest
 
@@ -568,6 +654,11 @@ def _is_crest(phasic: np.ndarray) -> np.ndarray:
 # Sliding calculations for both signals
 
 
+def at_rate(rows: int, rate_hz: int) -> int:
+    """A distance in rows at the usual rate, as one at another rate. It is rounded away from zero."""
+    return -(-rows * rate_hz // RATE_HZ) if rows > 0 else rows * rate_hz // RATE_HZ
+
+
 def moving_mean(values: np.ndarray, reach: int) -> np.ndarray:
     """The mean within `reach` rows either side, as far as there are rows."""
     sums = np.r_[0, np.cumsum(values - values[0])]

@@ -43,7 +43,9 @@ QUESTIONNAIRES = """
     response_id BIGINT, prob_id BIGINT,
     s1m1q8 INT, s2m1q8 INT, s3m1q8 INT, s4m1q8 INT, s5m1q8 INT, s6m1q8 INT, remark STRING"""
 
+# The usual sampling rate, and those of all rigs in use.
 RATE_HZ = 100
+RIG_RATES_HZ = (50, 100, 250)
 SLIDER_RANGE = 1024
 
 # Scenario codes of the main study: a resting drive, eleven collection drives and an adaptive validation drive.

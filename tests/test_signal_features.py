@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from sensorframe.plans import signals
 from sensorframe.study import FEATURE_SAMPLES
 from tests.awkward_tables import conductance, heartbeat, write_table
-from tests.compare import BOTH, assert_same_rows
+from tests.compare import BOTH, assert_same_rows, run_sql
 
 ROW = ("session_id", "pos")
 
@@ -24,10 +24,10 @@ def centred_mean(values: pd.Series, reach: int) -> np.ndarray:
     return values.rolling(2 * reach + 1, center=True, min_periods=1).mean().to_numpy()
 
 
-def clear_beats(ecg: pd.Series) -> np.ndarray:
+def clear_beats(ecg: pd.Series, reach: int = 30) -> np.ndarray:
     values = ecg.to_numpy()
-    high = np.flatnonzero(values > centred_mean(ecg, 30) + 0.4)
-    highest = [max(row - 30, 0) + values[max(row - 30, 0) : row + 31].argmax() for row in high]
+    high = np.flatnonzero(values > centred_mean(ecg, reach) + 0.4)
+    highest = [max(row - reach, 0) + values[max(row - reach, 0) : row + reach + 1].argmax() for row in high]
     return high[high == highest]
 
 
@@ -88,6 +88,35 @@ def test_heart_rate_follows_the_clear_beats(outcome):
     assert agreed >= 0.999 * beats > 0
 
 
+@pytest.mark.queries(of=[signals.native_rate_features], on=BOTH)
+def test_each_session_is_processed_on_the_grid_of_its_own_rate(outcome):
+    recorded = run_sql("SELECT * FROM sensor_samples WHERE isfinite(time_s)", outcome.data_dir).to_pandas()
+    result, report, good = outcome.frame(*ROW), outcome.written("session_rates").set_index("session_id"), []
+    for session, lines in recorded.set_index("sample_id").groupby("session_id"):
+        rows, gaps = result[result.session_id == session], np.sort(np.diff(np.unique(lines.time_s)))
+        rate = min([50, 100, 250], key=lambda rate: abs(rate - 1 / gaps[(len(gaps) - 1) // 2])) if len(gaps) else 100
+        assert set(rows.rate_hz) == {rate} == {report.rate_hz[session]}
+        kept = rows.dropna(subset="sample_id")
+        assert kept.tick.tolist() == np.rint((lines.time_s[kept.sample_id] - lines.time_s.min()) * rate).tolist()
+        assert set(np.diff(rows.tick)) <= {0, 1} and report.added_rows[session] == len(rows) - len(kept)
+        if len(rows) < 3 * rate:
+            assert rows.filter(regex="^(ecg|eda)_").isna().all(axis=None)
+            continue
+        beats = clear_beats(rows.ecg_raw, 30 * rate // 100)
+        heart_rate = np.interp(rows.pos, beats[1:], 60 * rate / np.diff(beats)) if len(beats) > 1 else np.nan
+        np.testing.assert_allclose(rows.ecg_rate, heart_rate)
+        np.testing.assert_allclose(rows.eda_tonic, centred_mean(rows.eda_raw, 4 * rate), atol=1e-9)
+        without_drift = rows.ecg_raw - centred_mean(rows.ecg_raw, rate // 2)
+        good.append(not rms(rows.ecg_clean - without_drift) > 0.35 * rms(without_drift) + 1e-9)
+    assert result.rate_hz.nunique() > 1 and np.mean(good) >= 0.95
+
+
+@pytest.mark.parametrize("rate_hz", [50, 100, 250])
+def test_hum_is_cancelled_at_every_rate(rate_hz):
+    hum = 0.1 * np.cos(2 * np.pi * 50 * np.arange(10 * rate_hz) / rate_hz)
+    assert np.abs(signals._clean_ecg(hum, rate_hz))[rate_hz:-rate_hz].max() < 0.002
+
+
 @pytest.mark.queries(of=[signals.recursive_filter])
 def test_recursive_filter_equals_its_recurrence(outcome):
     def one_pass(values):
@@ -137,7 +166,7 @@ def test_sample_quality_is_that_of_the_latest_whole_beat(outcome):
     for _, rows in sessions_with(outcome, "ecg", ["ecg_quality"]):
         peaks = [peak for peak in np.flatnonzero(rows.ecg_r_peaks) if 20 <= peak < len(rows) - 40]
         if len(peaks) > 2:
-            beats = np.array([rows.ecg_clean[peak - 20 : peak + 41 : 2] for peak in peaks])
+            beats = np.array([rows.ecg_clean[peak - 20 : peak + 41] for peak in peaks])
             likeness = pd.Series([np.corrcoef(beat, beats.mean(axis=0))[0, 1] for beat in beats], peaks)
             expected = ((likeness - likeness.min()) / np.ptp(likeness)).reindex(rows.index).ffill().bfill()
             np.testing.assert_allclose(rows.ecg_quality, expected, atol=1e-7)
