@@ -260,13 +260,21 @@ def collate_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     traces = spark.read.schema(MERGED_TRACES).parquet(f"{data_dir}/merged_traces.parquet")
     forms = spark.read.schema(QUESTIONNAIRES).parquet(f"{data_dir}/questionnaires.parquet")
 
+    # The batch lengths are found on counts, so that the arrays never have to meet in one task.
+    batches = (
+        traces.where(F.col("scenario_no").isin(FIRST_STUDY_SCENARIOS))
+        .groupBy(*TRACE)
+        .count()
+        .groupBy("prob_id")
+        .agg((F.max("count") - WARM_UP_ROWS).alias("batch_length"))
+        .join(forms, "prob_id", "left_semi")
+    )
     entry = F.struct("step", F.array("ecg_data", "gsr_data_diff").alias("inputs"), "in_event")
     padding = (F.col("batch_length") - F.col("steps")).cast("int")
     return (
-        _settled_steps(traces, forms.select("prob_id").distinct())
-        .groupBy(*TRACE, "steps")
+        _settled_steps(traces, batches)
+        .groupBy(*TRACE, "steps", "batch_length")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .withColumn("batch_length", F.max("steps").over(Window.partitionBy("prob_id")))
         .withColumn("features", F.concat("entries.inputs", F.array_repeat(F.lit([0.0, 0.0]), padding)))
         .withColumn("targets", F.concat("entries.in_event", F.array_repeat(F.lit(0), padding)))
         .drop("entries")

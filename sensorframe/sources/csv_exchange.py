@@ -1,16 +1,19 @@
 """Exchanging CSV files with people and tools outside Spark: exports, imports, and the simulator's own logs."""
 
 import operator
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sensorframe.functions.columns import DECIMAL_NUMBER, finite, first_known
+from sensorframe.functions.columns import DECIMAL_NUMBER, finite, first_known, is_finite
 from sensorframe.operators.series import split_series
-from sensorframe.operators.skew import skew_join
+from sensorframe.operators.skew import chunk_rows, skew_join
 from sensorframe.plans.recordings import label_events, session_families
+from sensorframe.plans.traces import ANSWERS
 from sensorframe.sources.session_files import latest_uploads, parse_whole, split_cells
 from sensorframe.storage import enable_checkpoints, scratch_folder
 from sensorframe.study import (
@@ -18,6 +21,8 @@ from sensorframe.study import (
     EVENT_SCHEDULE,
     FEATURE_SAMPLES,
     LANDING_FILES,
+    MERGED_TRACES,
+    QUESTIONNAIRES,
     SCENARIOS,
     SENSOR_SAMPLES,
     SESSION,
@@ -40,6 +45,14 @@ SOURCE_FILES = {
     "errors": {"error_count": "ErrorCount"},
 }
 TOP_STRESS = 100
+# The lines that one log has for a single time are divided into at most this many slices.
+MOST_SLICES = 1000
+
+# The first study's headers where they differ from the column's name, its features, and those that are usually dropped.
+TRACE_HEADERS = {"scenario_no": "scenario_id", "offset_s": "ts_corr_time_offset", "event": "events"}
+FORM_HEADERS = {name: name.upper() for name in ANSWERS.values()}
+TRACE_FEATURES = ("ecg_data", "gsr_data", "ecg_data_diff", "gsr_data_diff")
+DROPPED_FEATURES = ("gsr_data", "ecg_data_diff")
 
 
 # Exports
@@ -136,16 +149,47 @@ def merge_source_files(spark: SparkSession, data_dir: str, output_dir: str | Non
     are written per drive to `merged_csv`. The label is a hash of the lines' places, so it looks random but is the
     same on every run.
     """
+    enable_checkpoints(spark)
     output_dir = output_dir or scratch_folder(spark)
     uploads = spark.read.schema(LANDING_FILES).parquet(f"{data_dir}/landing_files.parquet")
 
-    conditions, signals, errors = (_source_lines(uploads, kind) for kind in SOURCE_FILES)
     moment = ["folder", "time_s"]
+    logs = {kind: _source_lines(uploads, kind).checkpoint() for kind in SOURCE_FILES}
+
+    # A stuck clock repeats a time, and its lines multiply. Each log's lines of such a time are therefore cut into
+    # slices, and every combination of three slices is joined on its own. A log without lines there has no slices.
+    counts = [F.col(kind) for kind in logs]
+    n_repeating = sum((count > 1).cast("int") for count in counts)
+    slice_lines = F.pow(F.lit(chunk_rows(spark)), 1 / F.greatest(n_repeating, F.lit(1)))
+    slices = F.array(*(F.least(F.ceil(count / slice_lines), F.lit(MOST_SLICES)) for count in counts))
+    crowded = (
+        reduce(DataFrame.union, (log.select(*moment, F.lit(kind).alias("kind")) for kind, log in logs.items()))
+        .groupBy(*moment)
+        .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in logs))
+        .where(F.greatest(*counts) > slice_lines)
+        .select(*moment, slices.alias("slices"))
+        .checkpoint()
+    )
+
+    def sliced(own_kind: str) -> DataFrame:
+        rows = skew_join(logs[own_kind], crowded, moment, "left")
+        rows = rows.withColumn("slices", F.coalesce("slices", F.lit([0] * len(logs))))
+        for number, kind in enumerate(logs):
+            n_slices = F.greatest(F.col("slices")[number], F.lit(1))
+            own, every = F.pmod(F.xxhash64(f"{kind}_line"), n_slices), F.explode(F.sequence(F.lit(0), n_slices - 1))
+            rows = rows.withColumn(f"{kind}_slice", own if kind == own_kind else every)
+        return rows
+
+    cell = [*moment, "slices", *(f"{kind}_slice" for kind in logs)]
+    # A slice may happen to be empty, which does not mean that its log lacks the time.
+    is_whole = [F.col(f"{kind}_line").isNotNull() | (F.col("slices")[number] == 0) for number, kind in enumerate(logs)]
     values = [name for columns in SOURCE_FILES.values() for name in columns]
-    lines = [F.coalesce(f"{kind}_line", F.lit(0)) for kind in SOURCE_FILES]
+    lines = [F.coalesce(f"{kind}_line", F.lit(0)) for kind in logs]
     merged = (
-        conditions.join(signals, moment, "full")
-        .join(errors, moment, "full")
+        sliced("conditions")
+        .join(sliced("signals"), cell, "full")
+        .join(sliced("errors"), cell, "full")
+        .where(reduce(operator.and_, is_whole))
         .withColumn("has_null", reduce(operator.or_, (F.col(name).isNull() for name in values)))
         .withColumn("stress", F.pmod(F.xxhash64("folder", *lines), TOP_STRESS + 1).cast("int"))
         .select(*moment, *values, "has_null", "stress")
@@ -190,6 +234,59 @@ def _source_lines(uploads: DataFrame, kind: str) -> DataFrame:
     return lines.select("folder", F.col("line_no").alias(f"{kind}_line"), *numbers).where(F.col("time_s").isNotNull())
 
 
+def import_first_study(
+    spark: SparkSession,
+    traces_path: str,
+    forms_path: str,
+    output_dir: str,
+    drop_features: Sequence[str] = DROPPED_FEATURES,
+) -> DataFrame:
+    """Load the first study's comma-separated traces and semicolon-separated questionnaires.
+
+    Both are stored as typed tables, which makes `output_dir` a data folder for the first-study jobs. Returns each
+    trace row of the people who have a form, with the remaining `features` and the `answer` for its scenario on the
+    person's first form. Text may span lines, so a file is read by one task; a large export should be many files.
+    """
+    if unknown := sorted(set(drop_features) - set(TRACE_FEATURES)):
+        raise ValueError(f"Cannot drop {', '.join(unknown)}: the features are {', '.join(TRACE_FEATURES)}.")
+    tables = {
+        "merged_traces": _read_by_header(spark, traces_path, MERGED_TRACES, TRACE_HEADERS, ","),
+        "questionnaires": _read_by_header(spark, forms_path, QUESTIONNAIRES, FORM_HEADERS, ";"),
+    }
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(f"{output_dir}/{name}.parquet")
+    traces = spark.read.schema(MERGED_TRACES).parquet(f"{output_dir}/merged_traces.parquet")
+    forms = spark.read.schema(QUESTIONNAIRES).parquet(f"{output_dir}/questionnaires.parquet")
+
+    first_forms = forms.groupBy("prob_id").agg(F.min_by(F.struct(*ANSWERS.values()), "response_id").alias("form"))
+    features = F.array(*(name for name in TRACE_FEATURES if name not in drop_features)).cast("array<double>")
+    answer = F.coalesce(*(F.when(F.col("scenario_no") == code, F.col("form")[name]) for code, name in ANSWERS.items()))
+    return skew_join(traces, first_forms, ["prob_id"]).select(
+        "trace_id", "prob_id", "scenario_no", "offset_s", features.alias("features"), "event", answer.alias("answer")
+    )
+
+
+def _read_by_header(spark: SparkSession, path: str, schema: str, headers: Mapping[str, str], sep: str) -> DataFrame:
+    """The schema's columns, found by their headers. Empty cells and those without a fitting, finite value are null."""
+    try:
+        cells = spark.read.csv(path, sep=sep, multiLine=True, enforceSchema=False, **CSV_OPTIONS)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        raise FileNotFoundError(f"There is no CSV file at {path}.") from error
+
+    fields = {headers.get(field.name, field.name): field for field in StructType.fromDDL(schema)}
+    if missing := [header for header in fields if header not in cells.columns]:
+        raise ValueError(f"The header of {path} lacks {', '.join(missing)}.")
+    columns = []
+    for header, field in fields.items():
+        text, kind = F.nullif(F.col(header), F.lit("")), field.dataType.simpleString()
+        number = F.when(is_finite(text.try_cast("double")), text.try_cast("double"))
+        value = {"string": text, "double": number}.get(kind, parse_whole(F.trim(text)).try_cast(kind))
+        columns.append(value.alias(field.name))
+    return cells.select(*columns)
+
+
 def import_csv(spark: SparkSession, path: str, schema: str, sep: str = ",", **sources: Column) -> DataFrame:
     """Bring CSV files that share one header, such as questionnaires, into the shape of a study table.
 

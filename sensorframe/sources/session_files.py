@@ -13,15 +13,17 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from pathlib import Path
 from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import DECIMAL_NUMBER
 from sensorframe.operators.series import split_series, with_totals
 from sensorframe.operators.skew import chunk_rows, skew_join
-from sensorframe.storage import enable_checkpoints, scratch_folder
-from sensorframe.study import EVENT_SCHEDULE, LANDING_FILES, SCENARIOS
+from sensorframe.storage import enable_checkpoints, replace_findings, scratch_folder
+from sensorframe.study import EVENT_SCHEDULE, LANDING_FILES, RATE_HZ, SCENARIOS
 
 log = logging.getLogger(__name__)
 
@@ -51,18 +53,19 @@ DEFAULT_WHOLE_FILE_BYTES = 16 * 2**20
 
 
 class Study(NamedTuple):
-    """The configuration of a study: its scenarios, their scripted events, and the headers of its session files."""
+    """The configuration of a study: its scenarios, their scripted events, and its rigs' headers and rates."""
 
     scenarios: DataFrame
     schedule: DataFrame
     headers: Mapping[str, str] = HEADERS
+    rates_hz: Sequence[int] = (RATE_HZ,)
 
 
 def parse_study(spark: SparkSession, path: str) -> Study:
     """Build the configuration from JSON: `{"scenarios": [{...}], "events": {family: {event: [[from, until]]}}}`.
 
     Where events overlap, the one listed first wins. An optional `"headers": {column: header}` names the columns of
-    a rig that exports them under other headers.
+    a rig that exports them under other headers, and `"rates_hz": [...]` lists the rates at which rigs may record.
     """
     document = json.loads(Path(path).read_text(encoding="utf-8"))
     scenarios = [
@@ -87,6 +90,7 @@ def parse_study(spark: SparkSession, path: str) -> Study:
         F.broadcast(spark.createDataFrame(scenarios, SCENARIOS)),
         F.broadcast(spark.createDataFrame(schedule, EVENT_SCHEDULE)),
         {**HEADERS, **document.get("headers", {})},
+        document.get("rates_hz", [RATE_HZ]),
     )
 
 
@@ -214,15 +218,17 @@ def load_files(
 def quarantine(checked: DataFrame, uploads: DataFrame, output_dir: str, batch: int | None = None) -> None:
     """Store the files that failed the check, with their status and their whole content, and warn about them.
 
-    A streaming job names its `batch`, which gets a folder of its own.
+    Only the folders of the checked files' subjects are replaced. A streaming job names its `batch` instead, which
+    gets a folder of its own.
     """
-    folder = f"{output_dir}/quarantine" if batch is None else f"{output_dir}/upload_quarantine/batch={batch}"
-    rejected = checked.where(F.col("status") != "ok").select("file_id", "path", "status")
+    rejected = checked.where(F.col("status") != "ok").select("file_id", "subject_id", "path", "status")
     contents = skew_join(uploads.drop("path", "uploaded_at"), rejected, ["file_id"])
-    written = Observation()
-    contents.observe(written, F.min("path").alias("example")).write.mode("overwrite").parquet(folder)
-    if written.get["example"]:
-        log.warning("Session files such as %s were rejected; see %s", written.get["example"], folder)
+    if batch is None:
+        replace_findings(contents, checked, f"{output_dir}/quarantine")
+    else:
+        contents.write.mode("overwrite").parquet(f"{output_dir}/upload_quarantine/batch={batch}")
+    if example := rejected.first():
+        log.warning("Session files such as %s were rejected; see the quarantine in %s", example.path, output_dir)
 
 
 def _parse_lines(files: DataFrame, uploads: DataFrame, headers: Mapping[str, str]) -> DataFrame:
@@ -330,8 +336,7 @@ def read_landing_folder(spark: SparkSession, folder: str, mentioning: Sequence[i
     the uploads instead: their ids, paths and times, and the relative path that each is `stored_as`.
 
     A large file comes in several rows. Each holds some whole lines as `content`, the number of `lines_before`
-    them, and the file's first two lines as `head`. Spark does not list files of zero bytes, so without a manifest
-    these count as missing.
+    them, and the file's first two lines as `head`. A file of zero bytes has neither content nor time.
     """
     root = spark._jvm.org.apache.hadoop.fs.Path(folder)
     file_system = root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -373,6 +378,11 @@ def read_landing_folder(spark: SparkSession, folder: str, mentioning: Sequence[i
             F.col("stored_as").alias("path"),
             F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
         )
+        # Scans skip the files of zero bytes, but the index from which Spark plans them has their names.
+        depth = len(file_system.makeQualified(root).toUri().getPath().rstrip("/")) + 1
+        paths = pa.array([unquote(urlsplit(file).path)[depth:] for file in files.inputFiles()], pa.string())
+        empty = spark.createDataFrame(pa.table({"path": paths})).join(named, "path", "left_anti")
+        named = named.unionByName(empty.withColumn("file_id", F.xxhash64("path")), allowMissingColumns=True)
     uploads = (
         named.where(F.col("path").rlike(pattern))
         .join(texts.hint("merge"), "uri", "left")
@@ -386,13 +396,28 @@ def read_landing_folder(spark: SparkSession, folder: str, mentioning: Sequence[i
 
 def _gather_lines(text: DataFrame) -> DataFrame:
     """Number the lines that many tasks have read from the splits of large files, and gather them chunk by chunk."""
-    lines = text.where(~F.col("value").isin("", "\r")).select(
+    read = text.select(
         F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("seat"),
         "value",
+    ).checkpoint()
+
+    # The line reader drops a byte-order mark, which a file that is read whole keeps. Its three bytes are then
+    # missing from the lines, and it is put back, so that a file's size has no bearing on its verdict.
+    marks = (
+        read.groupBy("uri", "file_size")
+        .agg(F.sum(F.octet_length("value") + 1).alias("bytes"), F.min(F.struct("split_start", "seat")).alias("first"))
+        .where(F.col("bytes") < F.col("file_size"))
+        .select("uri", "first.*", F.lit("\ufeff").alias("mark"))
+    )
+    lines = (
+        skew_join(read, marks, ["uri", "split_start", "seat"], "left")
+        .select("uri", "split_start", "seat", F.concat_ws("", "mark", "value").alias("value"))
+        .where(~F.col("value").isin("", "\r"))
     )
-    numbered = split_series(lines.checkpoint(), ["uri"], ["split_start", "seat"])
+    numbered = split_series(lines, ["uri"], ["split_start", "seat"])
 
     pos = F.col("pos")
     line = F.regexp_replace("value", r"\r\z", "")

@@ -4,8 +4,11 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
 
 
 def enable_checkpoints(spark: SparkSession) -> str:
@@ -26,23 +29,44 @@ def enable_checkpoints(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder within the shared one. It lasts as long as the application."""
-    folder = f"{enable_checkpoints(spark)}/scratch-{uuid.uuid4().hex}"
+    """Make a new, empty folder within the shared one. It lasts as long as the application, or the enclosing block."""
+    folder = f"{_enclosing_folder.get() or enable_checkpoints(spark)}/scratch-{uuid.uuid4().hex}"
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    if not _enclosing_folder.get():
+        file_system.deleteOnExit(path)
     return folder
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession) -> Iterator[str]:
-    """Make a new scratch folder, and remove it with all that was written there when the block ends."""
+    """Make a new scratch folder, and remove it when the block ends. Scratch folders made in the block go with it."""
     folder = scratch_folder(spark)
+    outer = _enclosing_folder.set(folder)
     try:
         yield folder
     finally:
+        _enclosing_folder.reset(outer)
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
         file_system.delete(path, True)
         file_system.cancelDeleteOnExit(path)
+
+
+def replace_findings(findings: DataFrame, examined: DataFrame, path: str) -> bool:
+    """Update a report with a folder per subject, for the subjects in `examined` alone. Tells if there are findings.
+
+    Spark replaces only the folders that it has rows for. The few subjects whose earlier findings have all been
+    mended therefore get an empty table each.
+    """
+    spark = findings.sparkSession
+    enable_checkpoints(spark)
+    findings = findings.hint("rebalance", "subject_id").checkpoint()
+    findings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("subject_id").parquet(path)
+
+    reported = spark.read.schema(findings.schema).parquet(path).select("subject_id").distinct()
+    cleared = examined.select("subject_id").subtract(findings.select("subject_id").distinct())
+    for mended in reported.join(cleared, "subject_id", "left_semi").toLocalIterator():
+        findings.drop("subject_id").limit(0).write.mode("overwrite").parquet(f"{path}/subject_id={mended.subject_id}")
+    return not findings.isEmpty()

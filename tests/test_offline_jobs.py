@@ -14,7 +14,7 @@ from sensorframe.portable_sql import portable_sql
 from sensorframe.sources import csv_exchange, offline, session_files
 from sensorframe.sources.session_files import WHOLE_FILE_BYTES, Study, ingest, parse_study
 from sensorframe.study import QUESTIONNAIRES
-from tests.awkward_tables import HEADER, session_file, session_path
+from tests.awkward_tables import HEADER, START, heartbeat, session_file, session_path, write_table
 from tests.compare import BOTH, assert_same_rows, run_sql
 
 STUDY = {
@@ -89,10 +89,50 @@ def test_preprocessing_a_folder_and_then_one_subject_again(spark, study_file, tm
     assert file_names(output / "processed/subject_id=1") == untouched
 
 
+def test_a_run_for_one_subject_renews_only_their_reports_and_an_empty_file_is_quarantined(spark, study_file, tmp_path):
+    def reported(name: str, column: str) -> list[tuple]:
+        return sorted(spark.read.parquet(f"{tmp_path}/out/{name}").select("subject_id", column).collect())
+
+    landing, study = tmp_path / "in 100%", parse_study(spark, study_file)
+    for subject in (1, 2):
+        put(landing, session_path(3, subject, root="a b/"), "")
+        put(landing, session_path(3, subject, root="c/"), PATCHY_FILE)
+    offline.preprocess(spark, study, str(landing), f"{tmp_path}/out")
+    assert reported("quarantine", "status") == [(1, "no_header"), (2, "no_header")]
+    assert [subject for subject, _ in reported("missing_files", "expected_path")] == [1, 1, 2, 2]
+
+    for path in (session_path(scenario, 2, root) for scenario in (0, 3) for root in ("a b/", "c/")):
+        put(landing, path, session_file(300, 3, 2))
+    offline.preprocess(spark, study, str(landing), f"{tmp_path}/out", subject_ids=[2])
+    assert reported("quarantine", "path") == [(1, session_path(3, 1, "a b/"))]
+    assert reported("missing_files", "expected_path") == [(1, session_path(0, 1, root)) for root in ("a b/", "c/")]
+    assert reported("without_features", "without_ecg") == [(1, True)]
+
+
+@pytest.mark.parametrize("rates_hz", [[250], [50, 100, 250]])
+def test_files_are_processed_at_the_rates_of_the_study(spark, tmp_path, rates_hz):
+    put(tmp_path, "study.json", json.dumps(STUDY | {"rates_hz": rates_hz}))
+    for rate in rates_hz:
+        times = np.arange(4 * rate) / rate
+        ecg = np.interp(times, np.arange(400) / 100, heartbeat(400))
+        lines = [f"{time},{value},4,0,3,1,1" for time, value in zip(times, ecg, strict=True)]
+        put(tmp_path / "in", session_path(3, rate), "\n".join([HEADER, "units", *lines[:3], *lines[5:]]))
+
+    study = parse_study(spark, f"{tmp_path}/study.json")
+    processed = offline.preprocess(spark, study, f"{tmp_path}/in", f"{tmp_path}/out").toPandas().sort_values("pos")
+    for rate in rates_hz:
+        rows = processed[processed.subject_id == rate].set_index("pos")
+        assert rows.tick.tolist() == list(range(4 * rate)) and (rows.rate_hz == rate).all()
+        assert (rows.ecg_rate == 75).all() and rows.ecg_quality.between(0, 1).all()
+        for wave, delay in (("p", -0.16), ("r", 0), ("t", 0.24)):
+            np.testing.assert_allclose(np.flatnonzero(rows[f"ecg_{wave}_peaks"]) / rate, np.arange(0.4, 4, 0.8) + delay)
+
+
 def test_large_files_give_the_same_rows_when_read_in_splits(spark, session_with, study_file, tmp_path):
     sound, spoiled = session_file(150, 3, 1), session_file(150, 3, 1) + "9,lead off,1,1,3,1,1\n"
     texts = [sound, "\n\r\n" + sound.removeprefix("preamble\n").replace("\n", "\r\n\r\n"), spoiled, PATCHY_FILE]
-    for subject, text in enumerate([*texts, "\n" * 2000, "no header\n" * 200]):
+    marked = ["\ufeff" + sound.removeprefix("preamble\n"), "\ufeff" + sound.removeprefix("preamble").rstrip()]
+    for subject, text in enumerate([*texts, "\n" * 2000, "no header\n" * 200, *marked]):
         put(tmp_path / "in 100%", session_path(3, subject, root="a b+c/"), text)
     limits = {WHOLE_FILE_BYTES: 1000, CHUNK_ROWS: 40, "spark.sql.files.maxPartitionBytes": 1500}
 
@@ -100,10 +140,10 @@ def test_large_files_give_the_same_rows_when_read_in_splits(spark, session_with,
         ingest(session, parse_study(session, study_file), f"{tmp_path}/in 100%", f"{tmp_path}/{name}")
         for name, session in (("whole", spark), ("split", session_with(limits)))
     )
-    assert whole.count() == 304
+    assert whole.count() == 454
     assert_same_rows(split.toArrow(), whole.toArrow())
     rejected = pd.read_parquet(tmp_path / "split/quarantine").sort_values("lines_before").groupby(["path", "status"])
-    assert [status for _, status in rejected.groups] == ["bad_cell", "no_header", "no_header"]
+    assert [status for _, status in rejected.groups] == ["bad_cell", "no_header", "no_header", "no_header"]
     assert rejected.content.sum().iloc[0] == spoiled and rejected.size().iloc[0] == 4
 
 
@@ -159,6 +199,42 @@ def test_the_placeholder_label_covers_its_range(outcome):
     assert set(stress) == set(range(101)) and abs(stress.mean() - 50) < 3
 
 
+def test_the_lines_of_a_stuck_clock_are_multiplied_by_many_tasks(session_with, tmp_path):
+    logs = {"conditions": ("subID", 30), "signals": ("ECG", 40), "errors": ("ErrorCount", 25)}
+    uploads = [
+        {"file_id": len(folder) * 100 + count, "path": f"{folder}/sources/{kind}.csv", "uploaded_at": START}
+        | {"content": "\n".join(["x", f"Time;{header}", "-", *(f"1;{n}" for n in range(count)), f"{count};0"])}
+        for kind, (header, count) in logs.items()
+        for folder in (["all"] if kind == "conditions" else ["all", "some"])
+    ]
+    write_table(tmp_path, "landing_files", uploads)
+    session = session_with({CHUNK_ROWS: 27, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    merged = csv_exchange.merge_source_files(session, str(tmp_path))
+
+    assert_same_rows(merged.drop("stress").toArrow(), run_sql(portable_sql("merged_sources"), str(tmp_path)))
+    assert merged.groupBy("_metadata.file_name").count().agg(F.max("count")).first()[0] < 30 * 40 * 25 / 2
+
+
+def test_the_first_study_is_loaded_by_header(spark, tmp_path):
+    header = "events,trace_id,prob_id,scenario_id,ts_corr_time_offset,ecg_data,gsr_data,ecg_data_diff,gsr_data_diff,x"
+    lines = [header, '" é,""b""\nc ",1,14,2.0,0.5,70,4,inf,NaN,', ",2,14,7,,,,,1,", "x,3,15,1,,,,,,"]
+    put(tmp_path, "traces.csv", "\r\n".join(lines))
+    answers = ";".join(f"S{scenario}M1Q8" for scenario in range(1, 7))
+    put(tmp_path, "forms.csv", f'remark;response_id;prob_id;{answers}\n;9;14;1;1;1;1;1;1\n"a;\nb";8;14;;4;;;;')
+    traces, forms, output = (str(tmp_path / name) for name in ("traces.csv", "forms.csv", "out"))
+
+    rows = sorted(csv_exchange.import_first_study(spark, traces, forms, output).collect())
+    assert rows == [(1, 14, 2, 0.5, [70, None], ' é,"b"\nc ', 4), (2, 14, 7, None, [None, 1], None, None)]
+    stored_forms = spark.read.parquet(f"{output}/questionnaires.parquet")
+    assert stored_forms.dtypes == spark.createDataFrame([], QUESTIONNAIRES).dtypes
+    with pytest.raises(FileNotFoundError, match="nowhere"):
+        csv_exchange.import_first_study(spark, traces, f"{tmp_path}/nowhere.csv", output)
+    with pytest.raises(ValueError, match="lacks response_id"):
+        csv_exchange.import_first_study(spark, traces, traces, output)
+    with pytest.raises(ValueError, match="Cannot drop pulse"):
+        csv_exchange.import_first_study(spark, traces, forms, output, ["pulse"])
+
+
 def test_plain_csv_files_become_a_table_in_file_order(session_with, tmp_path):
     header = "Person;S1M1Q8;S2M1Q8;Age\n"
     put(tmp_path, "a.csv", header + "".join(f"{n};3.0;x;30\n" for n in range(200, 0, -1)))

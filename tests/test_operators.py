@@ -1,5 +1,7 @@
 """The general operators on a few hand-written rows, and the limits that keep hot keys in check."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -18,7 +20,7 @@ from sensorframe.operators.series import (
 from sensorframe.operators.skew import BROADCAST_BYTES, CHUNK_ROWS, explode_range, skew_join
 from sensorframe.plans import recordings, traces, wearables
 from sensorframe.sources.session_files import parse_whole
-from sensorframe.storage import scratch_folder
+from sensorframe.storage import scratch_folder, temporary_folder
 from tests.awkward_tables import write_table
 from tests.compare import assert_same_rows
 
@@ -156,3 +158,11 @@ def test_intermediate_results_go_to_the_configured_folder(session_with, tmp_path
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
     first, second = scratch_folder(session), scratch_folder(session)
     assert {first, second} == {str(folder) for folder in tmp_path.iterdir()} and first != second
+
+
+def test_scratch_folders_go_with_the_block_that_they_were_made_in(spark):
+    outside = Path(scratch_folder(spark))
+    with temporary_folder(spark):
+        inside = Path(scratch_folder(spark))
+        spark.range(3).write.parquet(f"{inside}/table")
+    assert outside.is_dir() and not inside.exists()
