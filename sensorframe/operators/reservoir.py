@@ -7,6 +7,9 @@ never leave a tile unless they are asked for: it returns predictions, sums or sc
 
 A sequence longer than a chunk is cut into pieces that run in parallel. Each piece needs the state in which the
 one before it ends, and `Encoding.prepare` finds these states first.
+
+A dataset may have any inputs, each in a column `z_<name>`. A model takes those for which its units have a weight
+`w_<name>`.
 """
 
 from __future__ import annotations
@@ -18,7 +21,6 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -30,11 +32,9 @@ from sensorframe.storage import enable_checkpoints, scratch_folder
 from sensorframe.study import DRIVE
 
 MODEL = ["subject_id", "model_id"]
-UNIT_FIELDS = ["w_tonic", "w_phasic", "bias", "readout"]
 LINK_FIELDS = ["src", "dst", "weight"]
 
 PIECE = ["session_id", "scenario_no", "piece_no"]
-ROW_VALUES = ["sample_id", "z_tonic", "z_phasic", "slider", "stressed"]
 PIECE_ROWS = 4096
 TILE = ["subject_id", "pack", "band"]
 MODELS_PER_BAND = 32
@@ -47,6 +47,8 @@ STATE_TOLERANCE = 1e-12
 SLAB_ROWS = 2048
 # Sequences run side by side as long as their states together stay this small, and so within the processor's cache.
 STATE_VALUES = 12288
+# Fetching a value by its index costs about as much as this many entries of a dense matrix product.
+GATHER_COST = 15
 
 
 def flatten_models(saved: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def flatten_models(saved: DataFrame) -> DataFrame:
     )
     unit_arrays = {
         name: F.transform(f"units.{name}", lambda weight: F.when(is_finite(weight), weight).otherwise(0.0))
-        for name in UNIT_FIELDS
+        for name in saved.schema["units"].dataType.elementType.names
     }
     return (
         saved.where(last_unit >= 0)
@@ -71,9 +73,21 @@ def flatten_models(saved: DataFrame) -> DataFrame:
     )
 
 
+def nest_models(models: DataFrame) -> DataFrame:
+    """Flat models in the form in which they are saved, with `units` and `links`. Unused inputs have null weights."""
+    weights = [name for name in models.columns if name.startswith("w_")]
+    unit_fields = [*weights, "bias", "readout"]
+    return (
+        models.withColumns({name: F.coalesce(name, F.array()) for name in weights})
+        .withColumns({"units": F.arrays_zip(*unit_fields), "links": F.arrays_zip(*LINK_FIELDS)})
+        .drop(*unit_fields, *LINK_FIELDS)
+    )
+
+
 def pack_sequences(dataset: DataFrame) -> DataFrame:
     """Store a sequence dataset for repeated passes, with one row per piece and the piece's values as arrays."""
     spark = dataset.sparkSession
+    values = [name for name in dataset.columns if name not in (*DRIVE, "split", "step", "steps")]
     longest = chunk_rows(dataset.sparkSession)
     piece_no = F.when(F.col("steps") > longest, F.floor(F.col("step") / min(PIECE_ROWS, longest))).otherwise(0)
     pieces = (
@@ -82,9 +96,9 @@ def pack_sequences(dataset: DataFrame) -> DataFrame:
             F.min("step").alias("first_step"),
             (F.max("step") + 1 < F.max("steps")).alias("continues"),
             F.count("*").alias("steps"),
-            F.sort_array(F.collect_list(F.struct(*ROW_VALUES))).alias("entries"),
+            F.sort_array(F.collect_list(F.struct("step", *values))).alias("entries"),
         )
-        .withColumns({name: F.col(f"entries.{name}") for name in ROW_VALUES})
+        .withColumns({name: F.col(f"entries.{name}") for name in values})
         .drop("entries")
     )
     path = f"{scratch_folder(spark)}/pieces"
@@ -218,19 +232,22 @@ class Run:
 
     def per_row(self, column: str) -> np.ndarray:
         """A column's value for every row, piece after piece."""
-        if column in ROW_VALUES:
+        if pa.types.is_list(self.pieces[column].type):
             return self.pieces[column].combine_chunks().flatten().to_numpy()
         return np.repeat(self.per_piece(column), self.lengths)
 
     def start_states(self) -> np.ndarray:
-        """The state before each piece: zeros at the beginning of a sequence."""
+        """The state before each piece. A sequence begins with zeros, unless its piece names a `start`."""
         known = {tuple(start[name] for name in PIECE): start["state"] for start in self.model.get("starts") or ()}
-        keys = zip(*(self.per_piece(name).tolist() for name in PIECE), strict=True)
+        keys = list(zip(*(self.per_piece(name).tolist() for name in PIECE), strict=True))
+        if "start" in self.pieces.column_names:
+            starts = zip(keys, self.pieces["start"].to_pylist(), strict=True)
+            known |= {key: start for key, start in starts if start and len(start) == self.units}
         return np.array([known.get(key, np.zeros(self.units)) for key in keys])
 
     def slabs(self) -> Iterator[Slab]:
         """The model's way through all pieces, some steps at a time."""
-        inputs = np.column_stack([self.per_row("z_tonic"), self.per_row("z_phasic")])
+        inputs = np.column_stack([self.per_row(name) for name in input_weights(self.model)])
         return advance(self.model, inputs, self.lengths, self.start_states())
 
     def states(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -269,7 +286,7 @@ def advance(model: Mapping[str, Any], inputs: np.ndarray, lengths: np.ndarray, s
 
     `inputs` holds several sequences one below another, which run side by side, each from its own `start` state.
     """
-    input_weights = np.stack([model["w_tonic"], model["w_phasic"]])
+    input_kernel = np.stack(list(input_weights(model).values()))
     feedback = _feedback(model)
     leakage = model["leakage"]
     firsts = np.cumsum(lengths) - lengths
@@ -281,7 +298,7 @@ def advance(model: Mapping[str, Any], inputs: np.ndarray, lengths: np.ndarray, s
         while running := np.count_nonzero(lengths[group] > step):
             stop = min(lengths[group[running - 1]], step + max(SLAB_ROWS // running, 2))
             rows = np.arange(step, stop)[:, None] + firsts[group[:running]]
-            net_inputs = inputs[rows] @ input_weights + model["bias"]
+            net_inputs = inputs[rows] @ input_kernel + model["bias"]
             states = np.empty_like(net_inputs)
             state = state[:running]
             for net, current in zip(net_inputs, states, strict=True):
@@ -295,6 +312,11 @@ def advance(model: Mapping[str, Any], inputs: np.ndarray, lengths: np.ndarray, s
             step = stop
 
 
+def input_weights(model: Mapping[str, Any]) -> dict[str, np.ndarray]:
+    """The dataset's columns that a flat model takes, each with its weight for every unit."""
+    return {f"z_{name[2:]}": values for name, values in model.items() if name.startswith("w_") and values is not None}
+
+
 def link_matrix(model: Mapping[str, Any]) -> np.ndarray:
     """A flat model's recurrent weights with a row per source and a column per destination; repeated links add up."""
     matrix = np.zeros((len(model["bias"]), len(model["bias"])))
@@ -303,25 +325,14 @@ def link_matrix(model: Mapping[str, Any]) -> np.ndarray:
 
 
 def _feedback(model: Mapping[str, Any]) -> Callable[[np.ndarray], np.ndarray]:
-    """What the units receive from a batch of states.
-
-    Where all links span one of a few distances, each distance is a rotation of the state and the zeros are skipped.
-    """
-    units = len(model["bias"])
+    """What the units receive from a batch of states. Where each has only a few sources, the zeros are skipped."""
     matrix = link_matrix(model)
-    distances = np.unique((model["src"] - model["dst"]) % units)
-    if units < 100 + 5 * len(distances):
+    most_sources = np.count_nonzero(matrix, axis=0).max()
+    if len(matrix) < 100 + GATHER_COST * most_sources:
         return lambda state: state @ matrix
-    targets = np.arange(units)
-    weights = matrix[(targets + distances[:, None]) % units, targets]
-    twice = np.empty((max(STATE_VALUES // units, 1), 2, units))
-    rotations = sliding_window_view(twice.reshape(len(twice), -1), units, axis=1)
-
-    def rotate_and_weigh(state: np.ndarray) -> np.ndarray:
-        twice[: len(state)] = state[:, None]
-        return np.einsum("sdu,du->su", rotations[: len(state), distances], weights)
-
-    return rotate_and_weigh
+    sources = np.argsort(matrix == 0, axis=0, kind="stable")[:most_sources]
+    weights = np.take_along_axis(matrix, sources, axis=0)
+    return lambda state: np.einsum("sdu,du->su", state.take(sources, axis=1, mode="wrap"), weights)
 
 
 def _from_arrow(cell: pa.Scalar) -> Any:
@@ -337,6 +348,8 @@ def _to_arrow(columns: Mapping[str, Any], schema: pa.Schema) -> pa.Table:
         values = columns[field.name]
         if np.isscalar(values):
             arrays.append(pa.repeat(pa.scalar(values, field.type), rows))
+        elif isinstance(values, pa.Array):
+            arrays.append(values.cast(field.type))
         elif values.ndim == 2:
             arrays.append(pa.ListArray.from_arrays(np.arange(rows + 1) * values.shape[1], values.ravel(), field.type))
         else:

@@ -5,20 +5,21 @@ of all subjects run together as rows of one table. Results go to `trials` and mo
 per subject, task and phase. Draws come from fixed seeds and a rerun replaces those folders, so nothing is doubled.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
+from itertools import batched
 from typing import Any
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from sensorframe.operators.reservoir import LINK_FIELDS, MODEL, UNIT_FIELDS, Encoding, Run, link_matrix, pack_sequences
-from sensorframe.plans.saved_models import evaluate_models, fit_and_choose, predict
-from sensorframe.plans.sequences import INPUTS, scaled_by_baseline, scaled_by_drive
+from sensorframe.operators.reservoir import MODEL, Encoding, Run, link_matrix, nest_models, pack_sequences
+from sensorframe.plans.saved_models import MODELS_PER_BATCH, evaluate_models, fit_and_choose, predict
+from sensorframe.plans.sequences import SKIN_INPUTS, input_name, scaled_by_baseline, scaled_by_drive
 from sensorframe.plans.traces import held_out_participant_steps
 from sensorframe.plans.trials import ACCURACIES, EXPERIMENT, LOSSES, SETTINGS, best_config
 from sensorframe.storage import enable_checkpoints, scratch_folder
@@ -45,10 +46,19 @@ SEARCH_SPACE = {
 IP_SIGMA_RANGE = (0.1, 0.99)
 SEED = 0
 LINKS_PER_UNIT = 10
+# The lists of signals that are compared unless others are chosen.
+INPUT_SETS = {
+    "skin": ("eda_tonic", "eda_phasic"),
+    "heart": ("ecg_rate",),
+    "live": ("eda_clean", "ecg_rate"),
+    "all": ("eda_tonic", "eda_phasic", "eda_clean", "ecg_rate"),
+}
 
-# One epoch at most halves or doubles a gain. Gains stop short of the radius at which a reservoir no longer forgets.
+# One epoch at most halves or doubles a gain.
 LARGEST_GAIN_STEP = 2.0
-LARGEST_RADIUS = 0.99
+# Session setting: gains stop where `rho` times the gain reaches this, since beyond 1 a reservoir may never forget.
+LARGEST_RADIUS = "spark.sensorframe.largestRadius"
+DEFAULT_LARGEST_RADIUS = 0.99
 
 
 # Jobs
@@ -64,10 +74,12 @@ def run_experiment(
     trials: int = SELECTION_TRIALS,
     repeats: int = RETRAINING_REPEATS,
     scaling: str = "baseline",
+    inputs: Sequence[str] = SKIN_INPUTS,
 ) -> DataFrame:
     """Run the chosen phases for the chosen subjects, or for all, and return the results of the last one.
 
-    Each phase reads what the one before left in `output_dir`, in this run or an earlier one.
+    Each phase reads what the one before left in `output_dir`, in this run or an earlier one. `inputs` are any numeric
+    columns of the features.
     """
     options = [(method, METHODS), (task, TASKS), (scaling, SCALINGS), *((phase, PHASES) for phase in phases or [None])]
     for value, choices in options:
@@ -76,7 +88,8 @@ def run_experiment(
     spark = features.sparkSession
     is_chosen = F.lit(True) if subject_ids is None else F.col("subject_id").isin(list(subject_ids))
 
-    pieces = pack_sequences(SCALINGS[scaling](features.where(is_chosen)).fillna(0, list(INPUTS)))
+    sequences = SCALINGS[scaling](features.where(is_chosen), inputs=inputs)
+    pieces = pack_sequences(sequences.fillna(0, list(map(input_name, inputs))))
     if "model_selection" in phases:
         results, _ = select_models(pieces, output_dir, method, task, trials)
     if "retraining" in phases:
@@ -84,7 +97,9 @@ def run_experiment(
         winners = winners.withColumn("subject_id", F.col("subject_id").cast("long"))
         results = retrain(winners, pieces, output_dir, method, repeats)
     if "test" in phases:
-        saved = spark.read.schema(f"{MODEL_CHECKPOINTS}, phase STRING").parquet(f"{output_dir}/models")
+        weights = ", ".join(f"w_{input_name(name)[2:]}: DOUBLE" for name in inputs)
+        schema = MODEL_CHECKPOINTS.replace("w_tonic: DOUBLE, w_phasic: DOUBLE", weights)
+        saved = spark.read.schema(f"{schema}, phase STRING").parquet(f"{output_dir}/models")
         retrained = saved.where(is_chosen & (F.col("task") == task) & (F.col("phase") == "retraining"))
         results = evaluate_models(retrained, pieces, output_dir)
     return results
@@ -98,7 +113,7 @@ def search_space_trials(spark: SparkSession, data_dir: str, trials: int = SELECT
 
 
 def model_selection(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trials: int = PILOT_TRIALS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trials: int = SELECTION_TRIALS
 ) -> DataFrame:
     """Search, per subject, for a reservoir that predicts the slider from skin conductance; `best` marks the winner."""
     output_dir = output_dir or scratch_folder(spark)
@@ -109,18 +124,22 @@ def model_selection(
 
 
 def intrinsic_plasticity_selection(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trials: int = PILOT_TRIALS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trials: int = SELECTION_TRIALS
 ) -> DataFrame:
-    """Search as `model_selection` does, but adapt every reservoir to its subject's signals before fitting it."""
+    """Search as `model_selection` does, but adapt every reservoir to its subject's signals before fitting it.
+
+    `capped_units` counts the units whose gain was held back by the setting `spark.sensorframe.largestRadius`.
+    """
     output_dir = output_dir or scratch_folder(spark)
     features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
 
     results, _ = select_models(pack_sequences(scaled_by_baseline(features)), output_dir, "ip", "regression", trials)
-    return results.select("subject_id", "trial_no", *SETTINGS, "ip_epochs", "ip_sigma", "l2", *METRICS, "best")
+    plasticity = ["ip_epochs", "ip_sigma", "capped_units"]
+    return results.select("subject_id", "trial_no", *SETTINGS, *plasticity, "l2", *METRICS, "best")
 
 
 def stress_classifier_selection(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trials: int = PILOT_TRIALS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trials: int = SELECTION_TRIALS
 ) -> DataFrame:
     """Search, per subject, for a reservoir that tells stressed from calm, and give its verdict on every sample."""
     output_dir = output_dir or scratch_folder(spark)
@@ -140,29 +159,21 @@ def stress_classifier_selection(
 
 
 def trace_event_selection(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trials: int = PILOT_TRIALS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, trials: int = SELECTION_TRIALS
 ) -> DataFrame:
     """Search for one reservoir that detects scripted events in all first-study traces, judged on unseen people."""
     output_dir = output_dir or scratch_folder(spark)
     steps = held_out_participant_steps(spark, data_dir).fillna(0, ["z_ecg", "z_gsr_diff"])
 
     # The whole cohort plays the part of one subject, whose drives are the participants' traces.
-    sequences = steps.withColumns({"subject_id": F.lit(0).cast("long"), "slider": F.col("target").cast("double")})
-    sequences = sequences.withColumnsRenamed(
-        {
-            "trace_id": "sample_id",
-            "prob_id": "session_id",
-            "z_ecg": "z_tonic",
-            "z_gsr_diff": "z_phasic",
-            "target": "stressed",
-        }
-    )
+    sequences = steps.withColumn("subject_id", F.lit(0).cast("long"))
+    sequences = sequences.withColumnsRenamed({"prob_id": "session_id", "target": "stressed"})
     results, _ = select_models(pack_sequences(sequences), output_dir, "ridge", "classification", trials)
     return results.select("trial_no", *SETTINGS, "l2", *METRICS, "best")
 
 
 def retrain_best_config(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, repeats: int = PILOT_REPEATS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, repeats: int = RETRAINING_REPEATS
 ) -> DataFrame:
     """Train the winners of the logged model selection again, to see how much their random weights matter."""
     output_dir = output_dir or scratch_folder(spark)
@@ -174,6 +185,95 @@ def retrain_best_config(
     return results.select("subject_id", "task", repeat_no, "source_trial_id", *SETTINGS, "l2", *METRICS)
 
 
+def model_input_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trials: int = SELECTION_TRIALS,
+    input_sets: Mapping[str, Sequence[str]] = INPUT_SETS,
+    links_per_unit: int = LINKS_PER_UNIT,
+) -> DataFrame:
+    """Find out which sensors a stress model needs: search on each list of inputs, and rank the lists per subject.
+
+    All lists get the same rows and the same trial settings. The trials are stored in `input_trials` and each list's
+    best model in `input_models`, by subject and `input_set`.
+    """
+    output_dir = output_dir or scratch_folder(spark)
+    features = spark.read.parquet(f"{data_dir}/feature_samples.parquet")
+    if not all(input_sets.values()) or links_per_unit < 1:
+        raise ValueError("Every list needs an input, and every unit a link.")
+
+    signals = list(dict.fromkeys(name for inputs in input_sets.values() for name in inputs))
+    pieces = pack_sequences(scaled_by_baseline(features, inputs=signals))
+    sets = [
+        F.struct(F.lit(name).alias("input_set"), F.lit(list(inputs)).alias("signals"), F.lit(number).alias("set_no"))
+        for number, (name, inputs) in enumerate(input_sets.items())
+    ]
+    column_of = F.map_from_arrays(F.lit(signals), F.lit(list(map(input_name, signals))))
+    planned = (
+        draw_trials(_trainable_subjects(pieces), trials)
+        .select("*", F.inline(F.array(*sets)))
+        .withColumn("inputs", F.transform("signals", lambda name: column_of[name]))
+        .withColumn("task", F.lit("regression"))
+        .withColumn("model_id", (len(sets) * F.col("trial_no") + F.col("set_no")).cast("long"))
+        .withColumn("seed", F.xxhash64(F.lit(SEED).cast("long"), "subject_id", "input_set", "trial_no"))
+    )
+    trained = train_models(planned, pieces, "ridge", links_per_unit).models
+
+    search = ["subject_id", "input_set"]
+    is_best = F.row_number().over(Window.partitionBy(*search).orderBy("eval_loss", "trial_no")) == 1
+    results = trained.select(*search, "signals", "model_id", "trial_no", *SETTINGS, "l2", *METRICS)
+    results = results.withColumn("best", is_best).checkpoint()
+    winners = results.where(F.col("best"))
+    loadable = nest_models(trained.join(winners, MODEL, "left_semi")).select(
+        *search, "signals", "model_id", "task", "trial_no", "l2", "leakage", "units", "links"
+    )
+    for name, table in (("input_models", loadable), ("input_trials", results)):
+        writer = table.hint("rebalance", *search).write.mode("overwrite").partitionBy(*search)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(f"{output_dir}/{name}")
+
+    return winners.join(rows_per_split(pieces), "subject_id").select(
+        *search,
+        F.size("signals").alias("inputs"),
+        *(f"{split}_rows" for split in SPLITS),
+        *("trial_no", *SETTINGS, "l2", *METRICS),
+        F.row_number().over(Window.partitionBy("subject_id").orderBy("eval_loss", "input_set")).alias("set_rank"),
+    )
+
+
+# First looks, with few enough trials to finish in minutes
+
+
+def pilot_model_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Try out `model_selection` with four trials per subject."""
+    return model_selection(spark, data_dir, output_dir, PILOT_TRIALS)
+
+
+def pilot_plasticity_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Try out `intrinsic_plasticity_selection` with four trials per subject."""
+    return intrinsic_plasticity_selection(spark, data_dir, output_dir, PILOT_TRIALS)
+
+
+def pilot_classifier_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Try out `stress_classifier_selection` with four trials per subject."""
+    return stress_classifier_selection(spark, data_dir, output_dir, PILOT_TRIALS)
+
+
+def pilot_event_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Try out `trace_event_selection` with four trials."""
+    return trace_event_selection(spark, data_dir, output_dir, PILOT_TRIALS)
+
+
+def pilot_retraining(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Try out `retrain_best_config` with two repeats per winner."""
+    return retrain_best_config(spark, data_dir, output_dir, PILOT_REPEATS)
+
+
+def pilot_input_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Try out `model_input_comparison` with four trials per subject and list."""
+    return model_input_comparison(spark, data_dir, output_dir, PILOT_TRIALS)
+
+
 # Phases
 
 
@@ -231,33 +331,49 @@ def retrain(
     return results
 
 
+def rows_per_split(pieces: DataFrame) -> DataFrame:
+    """Each subject's `train_rows`, `eval_rows` and `test_rows`."""
+    steps = {split: F.when(F.col("split") == split, F.col("steps")).otherwise(0) for split in SPLITS}
+    return pieces.groupBy("subject_id").agg(*(F.sum(steps[split]).alias(f"{split}_rows") for split in SPLITS))
+
+
 def _trainable_subjects(pieces: DataFrame) -> DataFrame:
-    has_both = F.bool_or(F.col("split") == "train") & F.bool_or(F.col("split") == "eval")
-    return pieces.groupBy("subject_id").agg(has_both.alias("has_both")).where(F.col("has_both")).select("subject_id")
+    return rows_per_split(pieces).where((F.col("train_rows") > 0) & (F.col("eval_rows") > 0)).select("subject_id")
 
 
-def _run_trials(trials: DataFrame, pieces: DataFrame, output_dir: str, method: str) -> tuple[DataFrame, Encoding]:
-    """Train and save one model per trial. Returns the trials with their `l2` and metrics, and the trained models."""
+def train_models(trials: DataFrame, pieces: DataFrame, method: str, links_per_unit: int = LINKS_PER_UNIT) -> Encoding:
+    """Draw and train a model for each trial, which has settings, a `model_id`, a `seed` and its list of `inputs`."""
     enable_checkpoints(trials.sparkSession)
+    available = [name for name in pieces.columns if name.startswith("z_")]
+    encoding = Encoding.prepare(draw_weights(trials, available, links_per_unit).checkpoint(), pieces)
+    if method == "ip":
+        encoding = tune_plasticity(encoding)
+    return replace(encoding, models=fit_and_choose(encoding, SPLITS)[1])
+
+
+def _run_trials(trials: DataFrame, pieces: DataFrame, output_dir: str, method: str) -> tuple[DataFrame, Encoding]:
+    """Train and save one model per trial. Returns the trials with their `l2` and metrics, and the trained models.
+
+    The models take all inputs that the pieces have. Any scales of these that the trials carry are saved with them.
+    """
     # Within one subject and phase, a model's id stands for its trial and task.
     model_id = len(TASKS) * F.col("trial_no") + F.array_position(F.lit(TASKS), F.col("task")) - 1
     seed = F.xxhash64(F.lit(SEED).cast("long"), *EXPERIMENT, "trial_no")
-    models = draw_weights(trials.withColumns({"model_id": model_id, "seed": seed})).checkpoint()
-
-    encoding = Encoding.prepare(models, pieces)
-    if method == "ip":
-        encoding = tune_plasticity(encoding)
-    _, trained = fit_and_choose(encoding, SPLITS)
+    inputs = F.lit([name for name in pieces.columns if name.startswith("z_")])
+    planned = trials.withColumns({"model_id": model_id, "seed": seed, "inputs": inputs, "capped_units": F.lit(0)})
+    encoding = train_models(planned, pieces, method)
 
     is_best = F.row_number().over(Window.partitionBy(*EXPERIMENT).orderBy("eval_loss", "trial_no")) == 1
-    results = trained.select(*trials.columns, "model_id", "l2", *METRICS, is_best.alias("best")).checkpoint()
-    units = F.arrays_zip(*UNIT_FIELDS).alias("units")
-    links = F.arrays_zip(*LINK_FIELDS).alias("links")
-    loadable = trained.select(*EXPERIMENT, "model_id", "trial_no", "l2", "leakage", units, links)
+    outcome = ["model_id", "capped_units", "l2", *METRICS, "test_f1", is_best.alias("best")]
+    results = encoding.models.select(*trials.columns, *outcome).checkpoint()
+    scales = [name for name in trials.columns if name.endswith(("_mean", "_std"))]
+    loadable = nest_models(encoding.models).select(
+        *EXPERIMENT, "model_id", "trial_no", "l2", "leakage", "units", "links", *scales
+    )
     for name, table in (("models", loadable), ("trials", results)):
         writer = table.hint("rebalance", *EXPERIMENT).write.mode("overwrite").partitionBy(*EXPERIMENT)
         writer.option("partitionOverwriteMode", "dynamic").parquet(f"{output_dir}/{name}")
-    return results, replace(encoding, models=trained)
+    return results, encoding
 
 
 # Random settings and weights
@@ -278,35 +394,39 @@ def draw_trials(subjects: DataFrame, trials: int) -> DataFrame:
     return subjects.withColumn("trial_no", F.explode(F.sequence(F.lit(1), F.lit(trials)))).withColumns(settings)
 
 
-def draw_weights(trials: DataFrame) -> DataFrame:
+def draw_weights(trials: DataFrame, available: Sequence[str], links_per_unit: int = LINKS_PER_UNIT) -> DataFrame:
     """Flat models for trials with settings and a `seed`; their recurrent weights have the spectral radius `rho`.
 
-    The initializer 'ring' links each unit to the next. Any other draws ten distances, and links each unit to the
-    units that far away with evenly drawn weights.
+    Of the `available` inputs, a model has weights for those in its `inputs`. The initializer 'ring' links each unit
+    to the next. Under any other, each unit draws its own `links_per_unit` distinct sources and their weights.
     """
 
-    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for trial in (trial for batch in batches for trial in batch.to_dict("records")):
-            random = np.random.default_rng(trial["seed"] % 2**64)
-            units = trial["hidden_size"]
-            w_tonic, w_phasic, bias = trial["input_scaling"] * random.uniform(-1, 1, (3, units))
-            model = {**trial, "w_tonic": w_tonic, "w_phasic": w_phasic, "bias": bias, "readout": np.zeros(units)}
-            if trial["initializer"] == "ring":
-                model |= {"src": np.roll(np.arange(units), 1), "dst": np.arange(units), "weight": np.ones(units)}
-            else:
-                distances = random.choice(units, min(LINKS_PER_UNIT, units), replace=False)
-                dst = np.tile(np.arange(units), len(distances))
-                src = (dst + np.repeat(distances, units)) % units
-                model |= {"src": src, "dst": dst, "weight": random.uniform(-1, 1, len(dst))}
-                model["weight"] /= np.abs(np.linalg.eigvals(link_matrix(model))).max()
-            model["weight"] *= trial["rho"]
-            yield pd.DataFrame([model])
-
-    weights = StructType.fromDDL("""
-        w_tonic ARRAY<DOUBLE>, w_phasic ARRAY<DOUBLE>, bias ARRAY<DOUBLE>, readout ARRAY<DOUBLE>,
-        src ARRAY<INT>, dst ARRAY<INT>, weight ARRAY<DOUBLE>""")
+    def draw(trial: dict[str, Any]) -> dict[str, Any]:
+        random = np.random.default_rng(trial["seed"] % 2**64)
+        units = trial["hidden_size"]
+        *drawn, bias = trial["input_scaling"] * random.uniform(-1, 1, (len(trial["inputs"]) + 1, units))
+        taken = dict(zip(trial["inputs"], drawn, strict=True))
+        model = trial | {f"w_{name[2:]}": taken.get(name) for name in available}
+        model |= {"bias": bias, "readout": np.zeros(units)}
+        if trial["initializer"] == "ring":
+            model |= {"src": np.roll(np.arange(units), 1), "dst": np.arange(units), "weight": np.ones(units)}
+        else:
+            n_sources = min(links_per_unit, units)
+            src = np.concatenate([random.choice(units, n_sources, replace=False) for _ in range(units)])
+            model |= {"src": src, "dst": np.arange(units).repeat(n_sources), "weight": random.uniform(-1, 1, len(src))}
+            model["weight"] /= np.abs(np.linalg.eigvals(link_matrix(model))).max()
+        model["weight"] *= trial["rho"]
+        return model
+
+    def draw_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some in batched((trial for batch in batches for trial in batch.to_dict("records")), MODELS_PER_BATCH):
+            yield pd.DataFrame(map(draw, some))
+
+    input_weights = [StructField(f"w_{name[2:]}", ArrayType(DoubleType())) for name in available]
+    others = "bias ARRAY<DOUBLE>, readout ARRAY<DOUBLE>, src ARRAY<INT>, dst ARRAY<INT>, weight ARRAY<DOUBLE>"
+    schema = StructType([*trials.schema, *input_weights, *StructType.fromDDL(others)])
     tasks = int(trials.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return trials.repartition(tasks, *MODEL).mapInPandas(draw, StructType([*trials.schema, *weights]))
+    return trials.repartition(tasks, *MODEL).mapInPandas(draw_all, schema)
 
 
 # Intrinsic plasticity
@@ -317,20 +437,21 @@ def tune_plasticity(encoding: Encoding) -> Encoding:
 
     The rule of Schrauwen et al. (2008) nudges both after every sample, which only one machine can do. Here each
     epoch sums the rule's terms over all training rows in parallel, and then steps towards the point at which its
-    nudges cancel out. The states at the cuts of long sequences stay as they are until the tuning is done.
+    nudges cancel out. The states at the cuts of long sequences are found anew after every epoch, so the result does
+    not depend on where they are cut.
     """
     untuned = encoding.models
+    largest_radius = float(untuned.sparkSession.conf.get(LARGEST_RADIUS, str(DEFAULT_LARGEST_RADIUS)))
     finished = []
     gain = F.col("gain")
     # Folding the gains into the weights that lead to each unit lets a tuned model be stored like any other.
-    tuned_weights = {
-        "w_tonic": F.zip_with("w_tonic", gain, lambda weight, factor: weight * factor),
-        "w_phasic": F.zip_with("w_phasic", gain, lambda weight, factor: weight * factor),
-        "weight": F.zip_with("weight", "dst", lambda weight, unit: weight * gain[unit]),
-    }
+    input_weights = [name for name in untuned.columns if name.startswith("w_")]
+    changes = {name: F.zip_with(name, gain, lambda weight, factor: weight * factor) for name in input_weights}
+    changes["weight"] = F.zip_with("weight", "dst", lambda weight, unit: weight * gain[unit])
+    changes["capped_units"] = F.size(F.filter(gain, lambda factor: factor * F.col("rho") > largest_radius - 1e-9))
     for epoch in range(1, (untuned.agg(F.max("ip_epochs")).first()[0] or 0) + 1):
-        tuning = _plasticity_epoch(encoding).hint("shuffle_hash")
-        tuned = untuned.drop("bias").join(tuning, MODEL).withColumns(tuned_weights).checkpoint()
+        tuning = _plasticity_epoch(encoding.settle_cuts() if finished else encoding, largest_radius)
+        tuned = untuned.drop("bias").join(tuning.hint("shuffle_hash"), MODEL).withColumns(changes).checkpoint()
         finished.append(tuned.where(F.col("ip_epochs") <= epoch).drop("gain"))
         encoding = replace(encoding, models=tuned.where(F.col("ip_epochs") > epoch))
     if not finished:
@@ -339,7 +460,7 @@ def tune_plasticity(encoding: Encoding) -> Encoding:
     return replace(encoding, models=models).settle_cuts()
 
 
-def _plasticity_epoch(encoding: Encoding) -> DataFrame:
+def _plasticity_epoch(encoding: Encoding, largest_radius: float) -> DataFrame:
     """Each model's next `gain` and `bias` per unit.
 
     `push` is the term with which the rule lowers a bias. At rest it has mean 0, and covariance 1 with the net input.
@@ -369,7 +490,7 @@ def _plasticity_epoch(encoding: Encoding) -> DataFrame:
     net, push, gain, step = F.col("net"), F.col("push"), F.col("gain"), F.col("step")
     covariance = F.greatest(F.col("push_net") - push * net, F.lit(1e-9))
     wanted_step = F.greatest(1 / F.sqrt(covariance), F.lit(1 / LARGEST_GAIN_STEP))
-    allowed_step = F.least(F.lit(LARGEST_GAIN_STEP), F.try_divide(F.lit(LARGEST_RADIUS), F.col("rho") * gain))
+    allowed_step = F.least(F.lit(LARGEST_GAIN_STEP), F.try_divide(F.lit(largest_radius), F.col("rho") * gain))
     shift = -push * (F.col("net_squared") - net * net) / covariance
     centre = net + F.greatest(F.least(shift, F.abs(net)), -F.abs(net))
     tuned_unit = F.struct("unit", (gain * step).alias("gain"), (centre + step * (F.col("bias") - net)).alias("bias"))

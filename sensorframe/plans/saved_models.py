@@ -6,10 +6,12 @@ A model is a fixed recurrent network, the reservoir, and a linear readout of its
 
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from itertools import batched
 from typing import Any
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -18,19 +20,22 @@ from sensorframe.operators.reservoir import (
     LINK_FIELDS,
     MODEL,
     PIECE,
-    UNIT_FIELDS,
     Encoding,
     Run,
     flatten_models,
     link_matrix,
+    nest_models,
     pack_sequences,
 )
+from sensorframe.operators.series import split_series
 from sensorframe.plans.sequences import scaled_by_baseline
-from sensorframe.storage import scratch_folder
-from sensorframe.study import DECISION_THRESHOLD, FEATURE_SAMPLES, MODEL_CHECKPOINTS, PENALTIES, SPLITS
+from sensorframe.storage import replace_findings, scratch_folder
+from sensorframe.study import DECISION_THRESHOLD, DRIVE, FEATURE_SAMPLES, MODEL_CHECKPOINTS, PENALTIES, SPLITS
 
 # Partial sums of one model that a task adds up; more are reduced level by level.
 FAN_IN = 32
+# Models are large, so a task hands them back a few at a time.
+MODELS_PER_BATCH = 16
 
 
 # States and predictions
@@ -113,6 +118,37 @@ def predict(encoding: Encoding) -> DataFrame:
     return predictions.select("subject_id", "sample_id", "model_id", "split", "prediction", predicted_class, "target")
 
 
+def predict_onwards(models: DataFrame, steps: DataFrame, states: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Run each subject's one model over the next steps of their drives, from each drive's `state` so far, if any.
+
+    The steps are ordered by `sample_id`. Returns them with `model_id` and `prediction`, and the drives' new states.
+    """
+    values = [field for field in steps.schema if field.name not in DRIVE]
+
+    def read_out(run: Run) -> dict[str, Any]:
+        bounds = np.r_[0, np.cumsum(run.lengths)]
+        predictions, last_states = np.empty(bounds[-1]), np.empty((len(run.lengths), run.units))
+        for slab in run.slabs():
+            predictions[slab.rows] = slab.states @ run.model["readout"]
+            last_states[np.searchsorted(bounds, slab.rows[0], side="right") - 1] = slab.states[-1]
+        carried = {name: run.pieces[name].combine_chunks() for name in (*PIECE, *(field.name for field in values))}
+        return carried | {"prediction": pa.ListArray.from_arrays(bounds, predictions), "state": last_states}
+
+    numbered = split_series(steps.checkpoint(), DRIVE, ["sample_id"])
+    dataset = numbered.select(*steps.columns, F.col("pos").alias("step"), F.col("length").alias("steps"))
+    starts = states.select(*DRIVE, F.lit(0).alias("piece_no"), F.col("state").alias("start"))
+    pieces = pack_sequences(dataset.withColumn("split", F.lit("live"))).join(starts, [*DRIVE, "piece_no"], "left")
+
+    arrays = ", ".join(f"{field.name} ARRAY<{field.dataType.simpleString()}>" for field in values)
+    schema = f"""
+        session_id BIGINT, scenario_no BIGINT, piece_no BIGINT, {arrays}, prediction ARRAY<DOUBLE>,
+        state ARRAY<DOUBLE>"""
+    results = Encoding.prepare(models, pieces).run(read_out, schema).checkpoint()
+    rows = F.inline(F.arrays_zip(*(field.name for field in values), "prediction"))
+    last_states = results.groupBy(*DRIVE).agg(F.max_by("state", "piece_no").alias("state"))
+    return results.select(*DRIVE, "model_id", rows), last_states
+
+
 # Scores
 
 
@@ -139,14 +175,14 @@ def evaluate_models(saved: DataFrame, pieces: DataFrame, output_dir: str) -> Dat
     """Accuracy and F1 of each model over all test rows of its subject.
 
     `test_results` gets one JSON document per subject and task that lists them in model order. Models that are
-    broken or have no test data are written to `untested_models`.
+    broken or have no test data are written to `untested_models`. Other subjects keep their entries in both.
     """
     scores = _score(Encoding.prepare(flatten_models(saved), pieces), ["test"])
     results = scores.select("model_id", "subject_id", "task", "samples", "accuracy", "f1").checkpoint()
 
     reason = F.when(F.array_size("units") > 0, "no_test_data").otherwise("broken").alias("reason")
     untested = saved.select(*MODEL, reason).join(results, MODEL, "left_anti")
-    untested.write.mode("overwrite").parquet(f"{output_dir}/untested_models")
+    replace_findings(untested, saved, f"{output_dir}/untested_models")
     (
         results.groupBy("subject_id", "task")
         .agg(F.sort_array(F.collect_list(F.struct("model_id", "accuracy", "f1"))).alias("tested"))
@@ -251,8 +287,7 @@ def ridge_readout_fit(spark: SparkSession, data_dir: str, output_dir: str | None
     drives = scaled_by_baseline(features).where(F.col("split").isin(splits))
     tried, refitted = fit_and_choose(Encoding.prepare(flatten_models(saved), pack_sequences(drives)), splits)
 
-    loadable = refitted.withColumns({"units": F.arrays_zip(*UNIT_FIELDS), "links": F.arrays_zip(*LINK_FIELDS)})
-    loadable.select(*saved.columns, "l2").write.mode("overwrite").parquet(f"{output_dir}/refitted_models")
+    nest_models(refitted).select(*saved.columns, "l2").write.mode("overwrite").parquet(f"{output_dir}/refitted_models")
     return tried.select(
         "model_id", "l2", F.col("train_loss").alias("train_mse"), F.col("criterion").alias("eval_loss"), "chosen"
     )
@@ -285,7 +320,7 @@ def fit_and_choose(encoding: Encoding, splits: list[str]) -> tuple[DataFrame, Da
     criterion = F.when(F.col("task") == "classification", F.col("bce")).otherwise(F.col("mse"))
     per_split = [
         F.max(F.when(F.col("split") == split, F.col(metric))).alias(f"{split}_{name}")
-        for name, metric in (("loss", "mse"), ("accuracy", "accuracy"))
+        for name, metric in (("loss", "mse"), ("accuracy", "accuracy"), ("f1", "f1"))
         for split in splits
     ]
     tried = (
@@ -364,28 +399,28 @@ def reservoir_rescale(
     output_dir = output_dir or scratch_folder(spark)
     saved = spark.read.schema(MODEL_CHECKPOINTS).parquet(f"{data_dir}/model_checkpoints.parquet")
 
-    def rescale(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for model in (model for batch in batches for model in batch.to_dict("records")):
-            leakage = model["leakage"]
-            links = link_matrix(model)
-            retained = (1 - leakage) * np.eye(len(links))
-            step = retained + leakage * links
-            radius = np.abs(np.linalg.eigvals(step)).max()
-            measures = {"radius": radius, "factor": np.nan, "rescaled_norm": np.nan}
-            if radius > 0:
-                links = (target_radius / radius * step - retained) / leakage
-                measures |= {"factor": target_radius / radius, "rescaled_norm": np.linalg.norm(links)}
-            src, dst = np.nonzero(links)
-            yield pd.DataFrame([{**model, **measures, "src": src, "dst": dst, "weight": links[src, dst]}])
+    def rescale(model: dict[str, Any]) -> dict[str, Any]:
+        leakage = model["leakage"]
+        links = link_matrix(model)
+        retained = (1 - leakage) * np.eye(len(links))
+        step = retained + leakage * links
+        radius = np.abs(np.linalg.eigvals(step)).max()
+        measures = {"radius": radius, "factor": np.nan, "rescaled_norm": np.nan}
+        if radius > 0:
+            links = (target_radius / radius * step - retained) / leakage
+            measures |= {"factor": target_radius / radius, "rescaled_norm": np.linalg.norm(links)}
+        src, dst = np.nonzero(links)
+        return {**model, **measures, "src": src, "dst": dst, "weight": links[src, dst]}
+
+    def rescale_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some in batched((model for batch in batches for model in batch.to_dict("records")), MODELS_PER_BATCH):
+            yield pd.DataFrame(map(rescale, some))
 
     models = flatten_models(saved.where((F.col("leakage") > 0) & (F.col("leakage") <= 1)))
+    spread = models.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "model_id")
     measures = StructType.fromDDL("radius DOUBLE, factor DOUBLE, rescaled_norm DOUBLE")
-    rescaled = (
-        models.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "model_id")
-        .mapInPandas(rescale, StructType([*models.schema, *measures]))
-        .withColumns({"units": F.arrays_zip(*UNIT_FIELDS), "links": F.arrays_zip(*LINK_FIELDS)})
-        .select(*saved.columns, *measures.names)
-    )
+    measured = spread.mapInPandas(rescale_all, StructType([*models.schema, *measures]))
+    rescaled = nest_models(measured).select(*saved.columns, *measures.names)
 
     rescaled.write.mode("overwrite").parquet(f"{output_dir}/rescaled_models")
     stored = spark.read.schema(rescaled.schema).parquet(f"{output_dir}/rescaled_models")
@@ -400,16 +435,26 @@ def export_dense_models(spark: SparkSession, data_dir: str, output_dir: str | No
     output_dir = output_dir or scratch_folder(spark)
     saved = spark.read.schema(MODEL_CHECKPOINTS).parquet(f"{data_dir}/model_checkpoints.parquet")
 
-    schema = StructType.fromDDL("""
-        subject_id BIGINT, model_id BIGINT, task STRING, leakage DOUBLE, input_kernel ARRAY<ARRAY<DOUBLE>>,
-        recurrent_kernel ARRAY<ARRAY<DOUBLE>>, bias ARRAY<DOUBLE>, readout ARRAY<DOUBLE>""")
-
-    def fill_matrices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for model in (model for batch in batches for model in batch.to_dict("records")):
-            model["input_kernel"] = [model["w_tonic"], model["w_phasic"]]
-            model["recurrent_kernel"] = link_matrix(model).tolist()
-            yield pd.DataFrame([model], columns=schema.names)
+    models = flatten_models(saved)
+    sparse_rows = (
+        models.select("model_id", F.inline(F.arrays_zip(*LINK_FIELDS)))
+        .groupBy("model_id", "src", "dst")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("model_id", "src")
+        .agg(F.map_from_entries(F.collect_list(F.struct("dst", "weight"))).alias("targets"))
+        .groupBy("model_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("src", "targets"))).alias("sources"))
+    )
+    units = F.sequence(F.lit(0), F.size("bias") - 1)
+    rows = F.transform(units, lambda src: F.col("sources")[src])
+    kernel = F.transform(rows, lambda row: F.transform(units, lambda dst: F.coalesce(row[dst], F.lit(0.0))))
+    dense = models.join(sparse_rows, "model_id", "left").select(
+        *(*MODEL, "task", "leakage"),
+        F.array("w_tonic", "w_phasic").alias("input_kernel"),
+        kernel.alias("recurrent_kernel"),
+        "bias",
+        "readout",
+    )
 
-    models = flatten_models(saved).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "model_id")
-    models.mapInPandas(fill_matrices, schema).write.mode("overwrite").parquet(f"{output_dir}/dense_models")
-    return spark.read.schema(schema).parquet(f"{output_dir}/dense_models")
+    dense.write.mode("overwrite").parquet(f"{output_dir}/dense_models")
+    return spark.read.schema(dense.schema).parquet(f"{output_dir}/dense_models")

@@ -5,10 +5,11 @@ baseline or else within the drive. Besides the slider itself there is a binary t
 the slider's five-second trend.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from sensorframe.functions.columns import finite, is_finite, name_of
 from sensorframe.operators.series import split_series, with_neighbours, with_totals
@@ -25,8 +26,9 @@ from sensorframe.study import (
 
 # The first half second of a recording is left out, while its filters settle.
 WARM_UP_ROWS = 50
-# The models' inputs and the features that they are made from.
-INPUTS = {"z_tonic": "eda_tonic", "z_phasic": "eda_phasic"}
+# The features that models take unless others are chosen, and the short names that they have as inputs.
+SKIN_INPUTS = ("eda_tonic", "eda_phasic")
+SHORT_NAMES = {"eda_tonic": "tonic", "eda_phasic": "phasic"}
 RESTING_SIGNALS = ["eda_tonic", "eda_phasic", "eda_clean", "ecg_clean", "ecg_rate"]
 # A rise or fall of the slider by more than the threshold within five seconds switches the stress label.
 TREND_ROWS = 500
@@ -79,43 +81,59 @@ def hysteresis_stress_label(spark: SparkSession, data_dir: str) -> DataFrame:
     features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
 
     known = features.where(F.col("scenario_no").isNotNull() & is_finite("slider_value"))
-    labelled = _with_stress_label(known.select("sample_id", *DRIVE, "slider_value"))
+    labelled = with_stress_label(known.select("sample_id", *DRIVE, "slider_value"), DRIVE, "sample_id")
     return labelled.select("sample_id", "session_id", "trend", "stressed")
 
 
-def usable_rows(features: DataFrame, scenarios: list[int]) -> DataFrame:
-    """The rows of the given scenarios that have both inputs and the slider."""
-    needed = ["slider_value", *INPUTS.values()]
+def input_name(feature: str) -> str:
+    """The column of a sequence dataset that holds a feature once it is standardised."""
+    return f"z_{SHORT_NAMES.get(feature, feature)}"
+
+
+def usable_rows(features: DataFrame, scenarios: list[int], inputs: Sequence[str] = SKIN_INPUTS) -> DataFrame:
+    """The rows of the given scenarios that have all inputs and the slider."""
+    numeric = [field.name for field in features.schema if isinstance(field.dataType, NumericType)]
+    signals = [name for name in numeric if name not in ("sample_id", *DRIVE, "slider_value")]
+    if not inputs or set(inputs) - set(signals):
+        raise ValueError(f"The inputs must be some of {', '.join(signals)}, not {list(inputs)}.")
+    needed = ["slider_value", *inputs]
     usable = features.where(F.col("scenario_no").isin(scenarios) & is_finite(*needed))
     return usable.select("sample_id", *DRIVE, *needed)
 
 
-def baseline_scales(features: DataFrame) -> DataFrame:
-    """Mean and deviation of both inputs at rest, for the subjects in whose baseline both vary."""
+def baseline_scales(features: DataFrame, inputs: Sequence[str] = SKIN_INPUTS) -> DataFrame:
+    """Mean and deviation of the inputs at rest, for the subjects in whose baseline all of them vary."""
     return (
-        split_series(usable_rows(features, [BASELINE_SCENARIO]), DRIVE, ["sample_id"])
+        split_series(usable_rows(features, [BASELINE_SCENARIO], inputs), DRIVE, ["sample_id"])
         .where(F.col("pos") >= WARM_UP_ROWS)
         .groupBy("subject_id")
         .agg(
-            *(F.avg(name).alias(f"{name}_mean") for name in INPUTS.values()),
-            *(F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias(f"{name}_std") for name in INPUTS.values()),
+            *(F.avg(name).alias(f"{name}_mean") for name in inputs),
+            *(F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias(f"{name}_std") for name in inputs),
         )
-        .where((F.col("eda_tonic_std") > 0) & (F.col("eda_phasic_std") > 0))
+        .where(F.forall(F.array(*(f"{name}_std" for name in inputs)), lambda deviation: deviation > 0))
     )
 
 
-def scaled_by_baseline(features: DataFrame, scales: DataFrame | None = None) -> DataFrame:
+def z_scores(inputs: Sequence[str]) -> list[Column]:
+    """The standardised inputs of rows that have been joined with their scales."""
+    return [((F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_std")).alias(input_name(name)) for name in inputs]
+
+
+def scaled_by_baseline(
+    features: DataFrame, scales: DataFrame | None = None, inputs: Sequence[str] = SKIN_INPUTS
+) -> DataFrame:
     """The sequences with their inputs standardised by `scales`, which are the `baseline_scales` unless given."""
-    scales = baseline_scales(features) if scales is None else scales
-    inputs = [((F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_std")).alias(z) for z, name in INPUTS.items()]
-    scaled = skew_join(_sequences(features), scales, ["subject_id"], census=features)
-    return scaled.select("sample_id", *DRIVE, "step", "steps", "split", *inputs, "slider", "stressed")
+    scales = baseline_scales(features, inputs) if scales is None else scales
+    scaled = skew_join(_sequences(features, inputs), scales, ["subject_id"], census=features)
+    return scaled.select("sample_id", *DRIVE, "step", "steps", "split", *z_scores(inputs), "slider", "stressed")
 
 
-def scaled_by_drive(features: DataFrame) -> DataFrame:
+def scaled_by_drive(features: DataFrame, inputs: Sequence[str] = SKIN_INPUTS) -> DataFrame:
     """The sequences with their inputs standardised within each of them; a constant input becomes null."""
-    scaled = standardise(_sequences(features), DRIVE, INPUTS, F.stddev_pop)
-    return scaled.select("sample_id", *DRIVE, "step", "steps", "split", *INPUTS, "slider", "stressed")
+    sources = {input_name(name): name for name in inputs}
+    scaled = standardise(_sequences(features, inputs), DRIVE, sources, F.stddev_pop)
+    return scaled.select("sample_id", *DRIVE, "step", "steps", "split", *sources, "slider", "stressed")
 
 
 def standardise(
@@ -133,19 +151,24 @@ def standardise(
     return with_totals(rows, keys, totals).withColumns(scores).drop(*totals)
 
 
-def _sequences(features: DataFrame) -> DataFrame:
+def _sequences(features: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """The collection drives after their warm-up, with both targets. `step` counts a sequence's `steps` from 0."""
     return (
-        _with_stress_label(usable_rows(features, COLLECTION_SCENARIOS))
+        with_stress_label(usable_rows(features, COLLECTION_SCENARIOS, inputs), DRIVE, "sample_id")
         .withColumns({"step": F.col("pos") - WARM_UP_ROWS, "steps": F.col("length") - WARM_UP_ROWS})
         .where(F.col("step") >= 0)
         .withColumn("split", name_of("scenario_no", MAIN_STUDY_SPLITS))
     )
 
 
-def _with_stress_label(rows: DataFrame) -> DataFrame:
-    """The drives as split series with the scaled `slider`, its `trend`, and the label `stressed`."""
-    in_order = Window.partitionBy(*DRIVE, "chunk").orderBy("sample_id")
+def with_stress_label(
+    rows: DataFrame, keys: list[str], order: str, change_rows: int = 1, known: Column | None = None
+) -> DataFrame:
+    """Split series with the scaled `slider`, its `change` over a few rows, its `trend`, and the label `stressed`.
+
+    Rows whose label is `known` already keep it, and hand it on to those behind them.
+    """
+    in_order = Window.partitionBy(*keys, "chunk").orderBy(order)
     before, first, second, third = (F.lag("slider", TREND_ROWS - place).over(in_order) for place in range(4))
 
     # A sum of consecutive differences is the last value minus the one before the first. A drive's first two
@@ -156,11 +179,13 @@ def _with_stress_label(rows: DataFrame) -> DataFrame:
         .otherwise(before)
     )
     trends = (
-        split_series(rows, DRIVE, ["sample_id"], before=TREND_ROWS)
+        split_series(rows, keys, [order], before=TREND_ROWS)
         .withColumn("slider", F.col("slider_value") / SLIDER_RANGE)
         .withColumn("trend", F.col("slider") - start)
+        .withColumn("change", F.col("slider") - F.lag("slider", change_rows).over(in_order))
         .where(F.col("own"))
     )
     switch = F.when(F.col("trend") > TREND_THRESHOLD, 1).when(F.col("trend") < -TREND_THRESHOLD, 0)
-    held = with_neighbours(trends, DRIVE, previous={"held": switch})
+    switch = switch if known is None else F.coalesce(known, switch)
+    held = with_neighbours(trends, keys, previous={"held": switch})
     return held.withColumn("stressed", F.coalesce(switch, "held", F.lit(0)))

@@ -44,11 +44,12 @@ def link_matrix(model: dict) -> np.ndarray:
 def encode(model: dict, dataset: pd.DataFrame) -> Encoded:
     rows = dataset[dataset.subject_id == model["subject_id"]]
     rows = rows.sort_values(["session_id", "scenario_no", "step"], ignore_index=True)
-    w_tonic, w_phasic, bias = (unit_values(model, field) for field in ("w_tonic", "w_phasic", "bias"))
+    inputs = [field[2:] for field in model["units"][0] if field.startswith("w_")]
+    weights, bias = np.array([unit_values(model, f"w_{name}") for name in inputs]), unit_values(model, "bias")
     links, leakage, states = link_matrix(model), model["leakage"], []
-    for step, tonic, phasic in zip(rows.step, rows.z_tonic, rows.z_phasic, strict=True):
+    for step, values in zip(rows.step, rows[[f"z_{name}" for name in inputs]].to_numpy(), strict=True):
         old = states[-1] if step else np.zeros(len(bias))
-        states.append((1 - leakage) * old + leakage * np.tanh(w_tonic * tonic + w_phasic * phasic + bias + old @ links))
+        states.append((1 - leakage) * old + leakage * np.tanh(values @ weights + bias + old @ links))
     target = rows.stressed.astype(float) if model["task"] == "classification" else rows.slider
     return Encoded(model, rows.assign(model_id=model["model_id"], target=target), np.array(states))
 

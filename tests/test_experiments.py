@@ -1,15 +1,20 @@
 """Model selection and retraining: what they learn, what they store, and that a rerun changes nothing."""
 
+import inspect
+
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from sensorframe.operators.reservoir import LINK_FIELDS, UNIT_FIELDS, Encoding, flatten_models, pack_sequences
+from sensorframe.cli import QUERIES
+from sensorframe.operators.reservoir import Encoding, flatten_models, nest_models, pack_sequences
 from sensorframe.operators.skew import CHUNK_ROWS
-from sensorframe.plans import model_search, saved_models, traces
-from sensorframe.plans.trials import SETTINGS
+from sensorframe.plans import model_search, saved_models, traces, whole_study
+from sensorframe.plans.trials import SETTINGS, stopping_rule_report
 from sensorframe.portable_sql import portable_sql
+from tests.awkward_tables import conductance, write_table
 from tests.compare import assert_same_rows, run_sql
 from tests.plain_reservoir import encode, link_matrix, ridge, scores
 
@@ -41,7 +46,7 @@ def test_trials_cover_the_search_space_evenly(outcome):
         assert len(trials.drop_duplicates(list(SETTINGS))) > 500
 
 
-@pytest.mark.queries(of=[model_search.model_selection, model_search.intrinsic_plasticity_selection], on=["sample"])
+@pytest.mark.queries(of=[model_search.pilot_model_selection, model_search.pilot_plasticity_selection], on=["sample"])
 def test_selected_models_beat_the_training_mean(outcome):
     subjects = dict(list(trainable(outcome.stated_frame("sequence_dataset")).groupby("subject_id")))
     results, better = outcome.frame("trial_no"), []
@@ -56,7 +61,7 @@ def test_selected_models_beat_the_training_mean(outcome):
     assert np.mean(better) >= 0.5
 
 
-@pytest.mark.queries(of=[model_search.stress_classifier_selection], on=["sample"])
+@pytest.mark.queries(of=[model_search.pilot_classifier_selection], on=["sample"])
 def test_selected_classifiers_beat_the_commoner_class(outcome):
     result, columns = outcome.frame(), ["sample_id", "subject_id", "split", "stressed"]
     assert_same_rows(outcome.table.select(columns), trainable(outcome.stated_frame("sequence_dataset"))[columns])
@@ -66,7 +71,7 @@ def test_selected_classifiers_beat_the_commoner_class(outcome):
     assert (train.predicted == train.stressed).mean() > train.stressed.value_counts(normalize=True).max()
 
 
-@pytest.mark.queries(of=[model_search.retrain_best_config])
+@pytest.mark.queries(of=[model_search.pilot_retraining])
 def test_retraining_repeats_the_logged_winners_with_new_weights(outcome, dataset):
     winners = outcome.stated_frame("best_config").dropna(subset=SETTINGS)
     winners = winners.rename(columns={"trial_id": "source_trial_id"})
@@ -79,7 +84,7 @@ def test_retraining_repeats_the_logged_winners_with_new_weights(outcome, dataset
     assert (regressions.test_loss.isna() == (regressions.subject_id == 5)).all()
 
 
-@pytest.mark.queries(of=[model_search.retrain_best_config], on=["sample"])
+@pytest.mark.queries(of=[model_search.pilot_retraining], on=["sample"])
 def test_retrained_models_explain_most_of_their_training_targets(outcome):
     train = outcome.stated_frame("sequence_dataset").query("split == 'train'").set_index("subject_id")
     mean_squares = (train[["slider", "stressed"]] ** 2).groupby("subject_id").mean()
@@ -125,20 +130,32 @@ def test_experiment_refuses_unknown_options(spark, folders, tmp_path, options):
         model_search.run_experiment(features, str(tmp_path), **options)
 
 
+def untuned_models(session, *trials: tuple):
+    """Models of twenty units from their leakage and number of epochs."""
+    rows = [(1, epochs, "regression", 20, 0.3, leakage, 0.9, "uniform", 7, epochs, 0.2) for leakage, epochs in trials]
+    schema = """
+        subject_id BIGINT, model_id BIGINT, task STRING, hidden_size INT, rho DOUBLE, leakage DOUBLE,
+        input_scaling DOUBLE, initializer STRING, seed BIGINT, ip_epochs INT, ip_sigma DOUBLE"""
+    inputs = ["z_tonic", "z_phasic"]
+    return model_search.draw_weights(session.createDataFrame(rows, schema).withColumn("inputs", F.lit(inputs)), inputs)
+
+
+def test_plasticity_does_not_depend_on_where_sequences_are_cut(session_with, dataset):
+    train, tuned = dataset.query("subject_id == 1 and split == 'train' and step < 600"), []
+    for session in (session_with({}), session_with({CHUNK_ROWS: 200})):
+        encoding = Encoding.prepare(untuned_models(session, (0.02, 3)), pieces_of(session, train))
+        model = model_search.tune_plasticity(encoding).models.first()
+        tuned.append(np.r_[model.bias, model.w_tonic, model.weight, model.capped_units])
+    np.testing.assert_allclose(*tuned, atol=1e-9)
+
+
 def test_plasticity_brings_outputs_towards_the_target_distribution(spark, dataset):
     train = dataset.query("subject_id == 1 and split == 'train'")
-    trials = spark.createDataFrame(
-        [(1, epochs, "regression", 20, 0.3, 1.0, 0.9, "uniform", 7, epochs, 0.2) for epochs in (1, 4)],
-        """subject_id BIGINT, model_id BIGINT, task STRING, hidden_size INT, rho DOUBLE, leakage DOUBLE,
-        input_scaling DOUBLE, initializer STRING, seed BIGINT, ip_epochs INT, ip_sigma DOUBLE""",
-    )
-    untuned = model_search.draw_weights(trials)
+    untuned = untuned_models(spark, (1.0, 1), (1.0, 4))
     tuned = model_search.tune_plasticity(Encoding.prepare(untuned, pieces_of(spark, train))).models
 
     def misfit(flat):
-        nested = flat.withColumns({"units": F.arrays_zip(*UNIT_FIELDS), "links": F.arrays_zip(*LINK_FIELDS)})
-        stored = nested.orderBy("model_id").toArrow().to_pylist()
-        outputs = [encode(model, train).states for model in stored]
+        outputs = [encode(model, train).states for model in nest_models(flat).orderBy("model_id").toArrow().to_pylist()]
         return [np.mean(abs(output.mean(axis=0)) + abs(output.std(axis=0) - 0.2)) for output in outputs]
 
     (before, _), (after_one_epoch, after_four) = misfit(untuned), misfit(tuned)
@@ -168,7 +185,126 @@ def test_no_participant_is_in_two_splits(outcome):
     assert people.prob_id.is_unique and set(people.split) == {"train", "eval", "test"}
 
 
-@pytest.mark.queries(of=[model_search.trace_event_selection], on=["sample"])
+@pytest.mark.queries(of=[model_search.pilot_event_selection], on=["sample"])
 def test_the_event_detector_works_on_unseen_people(outcome):
     (winner,) = outcome.frame().query("best").itertuples()
     assert winner.test_accuracy > outcome.stated_frame("trace_step_dataset").target.value_counts(normalize=True).max()
+
+
+def test_searches_are_full_sized_by_default():
+    parameters = [parameter for job in QUERIES.values() for parameter in inspect.signature(job).parameters.values()]
+    counts = {(option.name, option.default) for option in parameters if option.name in ("trials", "repeats")}
+    assert counts == {("trials", 700), ("repeats", 100)}
+
+
+def test_models_on_other_inputs_equal_a_plain_loop(spark, folders, dataset, tmp_path):
+    input_sets = {"three": ["eda_tonic", "eda_phasic", "ecg_rate"], "heart": ["ecg_rate"]}
+    options = {"trials": 2, "input_sets": input_sets, "links_per_unit": 3}
+    ranked = model_search.model_input_comparison(spark, folders["awkward"], str(tmp_path), **options).toPandas()
+
+    usable = "isfinite(slider_value + eda_tonic + eda_phasic)"
+    rates = run_sql(f"SELECT * FROM feature_samples WHERE {usable} ORDER BY sample_id", folders["awkward"]).to_pandas()
+    at_rest = rates.query("scenario_no == 0").groupby("session_id").tail(-50).groupby("subject_id").ecg_rate
+    z_ecg_rate = (rates.ecg_rate - rates.subject_id.map(at_rest.mean())) / rates.subject_id.map(at_rest.std(ddof=0))
+    dataset = dataset.merge(rates[["sample_id"]].assign(z_ecg_rate=z_ecg_rate))
+
+    models = pq.read_table(tmp_path / "input_models").to_pylist()
+    assert len(models) == len(ranked) == 4 and len(pd.read_parquet(tmp_path / "input_trials")) == 8
+    for model in models:
+        result = ranked.set_index(["subject_id", "input_set"]).loc[model["subject_id"], model["input_set"]]
+        assert model["signals"] == input_sets[model["input_set"]] and result.inputs == len(model["signals"])
+        assert (model["units"][0]["w_tonic"] is None) == (model["input_set"] == "heart")
+        assert set(np.count_nonzero(link_matrix(model), axis=0)) == {3 if result.initializer == "uniform" else 1}
+        run = encode(model, dataset)
+        for split, (states, targets) in run.splits.items():
+            assert result[f"{split}_rows"] == len(targets)
+            assert result[f"{split}_loss"] == pytest.approx(scores(states @ run.readout, targets)["mse"])
+    assert (ranked.groupby("subject_id").eval_loss.rank() == ranked.set_rank).all()
+    with pytest.raises(ValueError, match="inputs must be some of .* not \\['pulse'\\]"):
+        model_search.model_input_comparison(spark, folders["awkward"], input_sets={"wrist": ["pulse"]})
+
+
+@pytest.mark.queries(of=[model_search.pilot_input_comparison], on=["sample"])
+def test_every_list_of_inputs_beats_the_training_mean(outcome):
+    dataset, results = outcome.stated_frame("sequence_dataset"), outcome.frame().query("train_rows >= 3000")
+    means = dataset.query("split == 'train'").groupby("subject_id").slider.mean()
+    held_out = dataset.query("split == 'eval'")
+    to_beat = ((held_out.slider - held_out.subject_id.map(means)) ** 2).groupby(held_out.subject_id).mean()
+    better = (results.eval_loss < results.subject_id.map(to_beat)).groupby(results.input_set).mean()
+    assert set(better.index) == set(model_search.INPUT_SETS) and better.min() >= 0.5
+
+
+@pytest.mark.queries(of=[whole_study.pilot_study], on=["sample"])
+def test_classifiers_from_raw_recordings_beat_the_commoner_class(outcome):
+    subjects = outcome.frame("subject_id")
+    trained = subjects.query("trained and train_rows >= 3000 and 0 < train_stressed < 1")
+    assert (trained.train_accuracy > np.maximum(trained.train_stressed, 1 - trained.train_stressed)).mean() >= 0.5
+    assert subjects.subject_id.tolist() == sorted(outcome.stated_frame("null_audit").subject_id.unique())
+    assert (subjects.trained == (subjects.train_rows * subjects.eval_rows > 0)).all()
+
+
+def test_the_whole_study_goes_on_after_a_stop_and_leaves_other_subjects_alone(spark, tmp_path, monkeypatch):
+    def files(pattern: str) -> set:
+        return set(output.glob(f"{pattern}/**/*.parquet"))
+
+    def stop(*_):
+        raise InterruptedError
+
+    # Subject 2 has no baseline, and subject 3 no eval drive.
+    drives = [(1, 0), (1, 3), (1, 4), (1, 1), (2, 3), (3, 0), (3, 3)]
+    lines = [
+        {"sample_id": 1000 * session + n, "session_id": session, "subject_id": subject, "scenario_no": scenario}
+        | {"time_s": n / 100, "gsr": gsr, "slider_value": n}
+        for session, (subject, scenario) in enumerate(drives)
+        for n, gsr in enumerate(conductance(650))
+    ]
+    for name, rows in (("sensor_samples", lines), ("scenarios", []), ("event_schedule", [])):
+        write_table(tmp_path, name, rows)
+    output = tmp_path / "out"
+    options = {"data_dir": str(tmp_path), "output_dir": str(output), "trials": 1, "repeats": 2}
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(whole_study, "retrain", stop)
+        whole_study.train_from_recordings(spark, **options)
+    before_the_stop = files("*")
+    first, second, third = sorted(whole_study.train_from_recordings(spark, **options).collect())
+    assert before_the_stop < files("*")
+    assert (second[:6], third[:6]) == ((2, 0, 0, 0, False, None), (3, 600, 0, 0, False, None))
+    assert first[:5] == (1, 600, 600, 600, True) and first.train_stressed == 151 / 600
+
+    repeats = pd.read_parquet(output / "trials/subject_id=1/task=classification/phase=retraining")
+    assert len(repeats) == 2 and first.test_f1 == pytest.approx(repeats.test_f1.mean())
+    processed = pd.read_parquet(output / "processed/subject_id=1").query("scenario_no == 1 and pos >= 50")
+    for model in pq.read_table(output / "models/subject_id=1/task=classification/phase=retraining").to_pylist():
+        steps = processed.assign(subject_id=1, step=processed.pos - 50, stressed=processed.pos >= 499)
+        for name in ("tonic", "phasic"):
+            steps[f"z_{name}"] = (steps[f"eda_{name}"] - model[f"eda_{name}_mean"]) / model[f"eda_{name}_std"]
+        run = encode(model | {"subject_id": 1, "task": "classification"}, steps)
+        stored = repeats.set_index("model_id").test_loss[model["model_id"]]
+        assert scores(run.states @ run.readout, run.rows.target)["mse"] == pytest.approx(stored)
+
+    of_others = files("*/subject_id=[13]")
+    assert whole_study.train_from_recordings(spark, subject_ids=[2], **options | {"repeats": 3}).collect() == [second]
+    assert files("*/subject_id=[13]") == of_others
+    reasons = pd.read_parquet(output / "untrained_subjects").set_index("subject_id").reason
+    assert reasons.to_dict() == {2: "no_usable_baseline", 3: "no_eval_rows"}
+
+
+@pytest.mark.queries(of=[stopping_rule_report])
+def test_stopping_rules_equal_a_loop_over_the_reports(outcome):
+    reports = run_sql("SELECT DISTINCT * FROM trial_reports ORDER BY iteration, report_id", outcome.data_dir)
+    experiments = dict(list(reports.to_pandas().groupby(["subject_id", "task", "phase"])))
+    assert outcome.table.num_rows == 30 * len(experiments)
+    for rule in outcome.frame().itertuples():
+        sign, saved, kept = -1 if rule.mode == "max" else 1, [], []
+        for trial_id, values in experiments[rule.subject_id, rule.task, rule.phase].groupby("trial_id")[rule.metric]:
+            best, waited = np.inf, 0
+            for number, cost in enumerate(sign * values, start=1):
+                best, waited = (cost, 0) if -np.inf < cost < best else (best, waited + 1)
+                if waited == rule.patience:
+                    saved.append(len(values) - number)
+                    break
+            kept.append((best, trial_id))
+        cost, trial_id = min(kept) if min(kept)[0] < np.inf else (np.nan, np.nan)
+        actual = [rule.trials, rule.stopped_trials, rule.saved_reports, rule.kept_value, rule.kept_trial_id]
+        np.testing.assert_equal(actual, [len(kept), len(saved), sum(saved), sign * cost, trial_id])
