@@ -2,11 +2,14 @@
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Callable, Sequence
+import time
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorframe import study as schemas
 from sensorframe.plans import (
     analysis,
     model_search,
@@ -17,14 +20,15 @@ from sensorframe.plans import (
     traces,
     trials,
     wearables,
+    whole_study,
 )
 from sensorframe.sources import csv_exchange, offline, session_files
 from sensorframe.streaming import live_signals, live_stress, live_tables
-from sensorframe.study import FEATURE_SAMPLES, LIVE_RECORDS, SENSOR_SAMPLES
+from sensorframe.study import LIVE_RECORDS, MODEL_CHECKPOINTS, RATE_HZ, SENSOR_SAMPLES
 
 JOB_MODULES = [
     *(session_files, offline, csv_exchange),
-    *(recordings, signals, analysis, sequences, saved_models, model_search, trials, wearables, traces),
+    *(recordings, signals, analysis, sequences, saved_models, model_search, whole_study, trials, wearables, traces),
     *(live_signals, live_stress, live_tables),
 ]
 # The jobs that run on a folder of study tables, by name.
@@ -35,6 +39,8 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     if inspect.isfunction(member) and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
 }
 
+IMPORTABLE_TABLES = ["questionnaires", "merged_traces", "wearable_signals", "scenario_runs"]
+
 # Settings that suit sensor sessions. The jobs give the same results without them.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -47,13 +53,6 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# On a cluster, streaming state is kept on the executors' disks instead of in their heaps.
-CLUSTER_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 # On one machine, input splits and memory pages are sized for small data.
 LOCAL_SETTINGS = {
     "spark.driver.memory": "12g",
@@ -76,14 +75,14 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         builder = SparkSession.builder.appName("sensorframe").config(map=SESSION_SETTINGS)
         if options.local:
             builder = builder.master(f"local[{options.local}]").config("spark.sql.shuffle.partitions", options.local)
-        spark = builder.config(map=LOCAL_SETTINGS if options.local else CLUSTER_SETTINGS).getOrCreate()
+        spark = builder.config(map=LOCAL_SETTINGS if options.local else {}).getOrCreate()
     options.run(spark, options)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = QUERIES[options.name]
-    writes_files = "output_dir" in inspect.signature(query).parameters
-    rows = query(spark, options.data, options.output) if writes_files else query(spark, options.data)
+    folders = {"output_dir": options.output} if "output_dir" in inspect.signature(query).parameters else {}
+    rows = query(spark, options.data, **folders, **options.arguments)
     rows.write.mode("overwrite").parquet(f"{options.output}/results/{options.name}")
 
 
@@ -112,19 +111,33 @@ def _live(spark: SparkSession, options: argparse.Namespace) -> None:
     source = spark.readStream.schema(LIVE_RECORDS).option("maxBytesPerTrigger", options.batch_bytes)
     stream = source.load(options.records, options.format)
 
-    writers = live_signals.live_feature_writers(stream, baselines, options.output, options.buffer_rows)
-    if options.once:
-        for query in [writer.trigger(availableNow=True).start() for writer in writers]:
-            query.awaitTermination()
+    def rounds() -> Iterator[None]:
+        yield
+        while not options.once:
+            time.sleep(options.pause)
+            yield
+
+    if options.models:
+        saved = spark.read.schema(MODEL_CHECKPOINTS).parquet(options.models)
+        live_stress.monitor_stress(stream, baselines, saved, options.output, options.buffer_rows, rounds())
     else:
-        for writer in writers:
-            writer.start()
-        spark.streams.awaitAnyTermination()
+        rate_hz = options.rate_hz or RATE_HZ
+        live_signals.emit_live_features(stream, baselines, options.output, options.buffer_rows, rate_hz, rounds())
+
+
+def _first_study(spark: SparkSession, options: argparse.Namespace) -> None:
+    rows = csv_exchange.import_first_study(spark, options.traces, options.forms, options.output, options.drop)
+    rows.write.mode("overwrite").parquet(f"{options.output}/answered_traces")
+
+
+def _import_table(spark: SparkSession, options: argparse.Namespace) -> None:
+    rows = csv_exchange.import_csv(spark, options.input, getattr(schemas, options.table.upper()), options.separator)
+    rows.write.mode("overwrite").parquet(f"{options.output}/{options.table}.parquet")
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     model_search.run_experiment(
-        spark.read.schema(FEATURE_SAMPLES).parquet(options.features),
+        spark.read.parquet(options.features),
         options.output,
         options.subjects,
         options.method,
@@ -133,6 +146,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
         options.trials,
         options.repeats,
         options.scaling,
+        options.inputs,
     )
 
 
@@ -152,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     query.set_defaults(run=_query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("--data", required=True, help="folder that holds the study tables")
+    query.add_argument("--arguments", type=json.loads, default={}, help='further ones as JSON, like {"trials": 50}')
 
     ingest = commands.add_parser("ingest", parents=[file_job], help="load session files into one table of samples")
     ingest.set_defaults(run=_ingest)
@@ -162,14 +177,30 @@ def _parser() -> argparse.ArgumentParser:
     preprocess.add_argument("--feature-samples", action="store_true", help="also write the table for train and query")
     preprocess.add_argument("--csv", choices=["family", "scenario"], help="also export that table, grouped this way")
 
+    first_study = commands.add_parser("first-study", parents=[job], help="load the first study's traces and forms")
+    first_study.set_defaults(run=_first_study)
+    first_study.add_argument("--traces", required=True, help="comma-separated traces: a file or a folder")
+    first_study.add_argument("--forms", required=True, help="semicolon-separated questionnaires")
+    first_study.add_argument("--drop", nargs="*", default=csv_exchange.DROPPED_FEATURES, help="features to leave out")
+
+    table = commands.add_parser("import-csv", parents=[job], help="turn CSV files without row ids into a study table")
+    table.set_defaults(run=_import_table)
+    table.add_argument("table", choices=IMPORTABLE_TABLES)
+    table.add_argument("--input", required=True, help="a file, or a folder of files that share one header")
+    table.add_argument("--separator", default=",")
+
     live = commands.add_parser("live", parents=[job], help="emit conductance and heart rate as messages arrive")
     live.set_defaults(run=_live)
     live.add_argument("--records", required=True, help="folder into which files of live records arrive")
     live.add_argument("--format", default="parquet", choices=["parquet", "json"], help="format of those files")
     live.add_argument("--baselines", required=True, help="table of raw samples with the baseline recordings")
     live.add_argument("--buffer-rows", type=int, default=live_signals.BUFFER_ROWS, help="rows kept per session")
-    live.add_argument("--batch-bytes", type=int, default=2**26, help="most input that one batch takes")
+    live.add_argument("--batch-bytes", type=int, default=2**26, help="most input that is parsed at a time")
     live.add_argument("--once", action="store_true", help="stop when everything that has arrived is handled")
+    live.add_argument("--pause", type=float, default=1, help="seconds between two looks at the folder")
+    variant = live.add_mutually_exclusive_group()
+    variant.add_argument("--models", help="table of saved models; predict stress with them instead")
+    variant.add_argument("--rate-hz", type=int, help="sampling rate of the messages and baselines, if not 100")
 
     train = commands.add_parser("train", parents=[job], help="select, retrain and test reservoir models")
     train.set_defaults(run=_train)
@@ -179,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--task", default="regression", choices=model_search.TASKS)
     train.add_argument("--phases", default=model_search.PHASES, choices=model_search.PHASES, nargs="+")
     train.add_argument("--scaling", default="baseline", choices=model_search.SCALINGS)
+    train.add_argument("--inputs", nargs="+", default=sequences.SKIN_INPUTS, help="columns that the models take")
     train.add_argument("--trials", type=int, default=model_search.SELECTION_TRIALS, help="configurations per subject")
     train.add_argument("--repeats", type=int, default=model_search.RETRAINING_REPEATS, help="retrainings of the best")
     return parser

@@ -1,81 +1,95 @@
 """Stress during a drive: as the subject reports it with the slider, and as their saved model predicts it.
 
-Both jobs keep a state of fixed size per drive, and give the same rows as their batch forms, wherever batches end.
+The jobs keep a memory of fixed size per drive, and give the same rows as their batch forms, wherever batches end.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sensorframe.operators.reservoir import advance
+from sensorframe.functions.columns import first_known
+from sensorframe.operators.reservoir import flatten_models
+from sensorframe.operators.series import split_series
 from sensorframe.operators.skew import skew_join
 from sensorframe.plans.analysis import DIRECTION_ROWS, DIRECTION_THRESHOLD
-from sensorframe.plans.saved_models import newest_models
-from sensorframe.plans.sequences import INPUTS, TREND_ROWS, TREND_THRESHOLD, WARM_UP_ROWS, baseline_scales, usable_rows
-from sensorframe.storage import scratch_folder
-from sensorframe.streaming.live_signals import HOP_ROWS, follow_sessions, parse_records
+from sensorframe.plans.saved_models import newest_models, predict_onwards
+from sensorframe.plans.sequences import (
+    SKIN_INPUTS,
+    TREND_ROWS,
+    WARM_UP_ROWS,
+    baseline_scales,
+    usable_rows,
+    with_stress_label,
+    z_scores,
+)
+from sensorframe.plans.signals import decompose_recordings
+from sensorframe.storage import enable_checkpoints, scratch_folder
+from sensorframe.streaming.incremental import advance_series, store_first_deliveries
+from sensorframe.streaming.live_signals import (
+    BUFFER_ROWS,
+    HOP_ROWS,
+    baseline_ends,
+    close_hops,
+    measure_hops,
+    seed_buffers,
+    take_in_records,
+)
 from sensorframe.streaming.replay import hold_batches, in_session_order, release_batches
 from sensorframe.study import (
+    BASELINE_SCENARIO,
     COLLECTION_SCENARIOS,
     DRIVE,
     FEATURE_SAMPLES,
     LIVE_RECORDS,
     MODEL_CHECKPOINTS,
-    SLIDER_RANGE,
+    SENSOR_SAMPLES,
+    SESSION,
 )
 
-SLIDER_TREND = "record_id BIGINT, session_id BIGINT, slider DOUBLE, direction INT, stressed INT"
-BUNDLE = """
-    subject_id BIGINT, session_id BIGINT, scenario_no BIGINT,
-    sample_id ARRAY<BIGINT>, eda_tonic ARRAY<DOUBLE>, eda_phasic ARRAY<DOUBLE>"""
-DRIVE_MEMORY = "last_sample_id BIGINT, rows_seen BIGINT, state ARRAY<DOUBLE>, open_hop ARRAY<DOUBLE>"
-PREDICTED_HOPS = """
-    subject_id BIGINT, session_id BIGINT, scenario_no BIGINT, hop_no BIGINT, model_id BIGINT,
-    last_sample_id BIGINT, last_prediction DOUBLE, mean_prediction DOUBLE"""
+SLIDER_MEMORY = """
+    session_id BIGINT, last_id BIGINT, recent ARRAY<STRUCT<record_id: BIGINT, slider_value: DOUBLE, label: INT>>"""
+DRIVE_MEMORY = """
+    subject_id BIGINT, session_id BIGINT, scenario_no BIGINT, last_id BIGINT, rows_seen BIGINT, open_sum DOUBLE,
+    state ARRAY<DOUBLE>"""
 
 
 def stream_slider_trend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Follow the slider of the live drives in `slider_trend`: its direction, and the held stressed or calm label."""
-    table = f"{output_dir or scratch_folder(spark)}/slider_trend"
+    output_dir = output_dir or scratch_folder(spark)
     records = spark.read.schema(LIVE_RECORDS).parquet(f"{data_dir}/live_records.parquet")
-    hold_batches(in_session_order(records, "record_id"), f"{table}_feed")
-    stream = spark.readStream.schema(LIVE_RECORDS).option("recursiveFileLookup", True).parquet(f"{table}_feed")
 
-    sliders = (
-        parse_records(stream)
-        .where((F.col("status") == "ok") & F.col("slider_value").isNotNull())
-        .select("record_id", "session_id", (F.col("slider_value") / SLIDER_RANGE).alias("slider"))
+    feed_dir, table = f"{output_dir}/live_feed", f"{output_dir}/slider_trend"
+    hold_batches(in_session_order(records, "record_id"), feed_dir)
+    stream = spark.readStream.schema(LIVE_RECORDS).option("recursiveFileLookup", True).parquet(feed_dir)
+    no_memories = spark.createDataFrame([], SLIDER_MEMORY).limit(0)
+    for _ in release_batches(spark, feed_dir):
+        sliders = take_in_records(stream, output_dir).dropna(subset="slider_value")
+        advance_series(sliders, SESSION, "record_id", table, no_memories, label_sliders)
+    return spark.read.parquet(table).drop("batch")
+
+
+def label_sliders(new: DataFrame, memories: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Label the new records behind their sessions' `recent` ones, and return them and the new memories.
+
+    A full memory is one row longer than the trend, so the rule for a session's first rows applies only there.
+    """
+    recent = memories.select("session_id", F.inline("recent"))
+    series = recent.unionByName(new.select("session_id", "record_id", "slider_value"), allowMissingColumns=True)
+    labelled = with_stress_label(series, SESSION, "record_id", DIRECTION_ROWS, known=F.col("label")).checkpoint()
+
+    change = F.col("change")
+    direction = F.when(F.abs(change) > DIRECTION_THRESHOLD, F.signum(change)).otherwise(0).cast("int")
+    results = labelled.where(F.col("label").isNull()).select(
+        "record_id", "session_id", "slider", direction.alias("direction"), "stressed"
     )
-    labelled = follow_sessions(sliders, label_sliders, SLIDER_TREND, "recent ARRAY<DOUBLE>, stressed INT")
-
-    writer = labelled.writeStream.option("checkpointLocation", f"{table}_progress").trigger(availableNow=True)
-    for _ in release_batches(spark, f"{table}_feed"):
-        writer.start(table, "parquet").awaitTermination()
-    return spark.read.schema(SLIDER_TREND).parquet(table)
-
-
-def label_sliders(new: pd.DataFrame, memory: tuple | None) -> tuple[pd.DataFrame, tuple]:
-    """Label a session's next records, given its recent slider values and its label so far."""
-    recent, held = memory or ([], 0)
-    slider = pd.Series(np.r_[recent, new["slider"].to_numpy()])
-    change = slider.diff(DIRECTION_ROWS)
-    trend = slider.diff(TREND_ROWS)
-    # A full memory is one value longer than the trend, so anything shorter still begins with the session's start,
-    # whose first two differences are taken to equal the third.
-    if len(recent) <= TREND_ROWS <= len(slider):
-        opening = slider.diff().iloc[: TREND_ROWS + 1]
-        opening.iloc[:2] = opening.iloc[2]
-        trend.iloc[: TREND_ROWS + 1] = opening.rolling(TREND_ROWS).sum()
-    direction = np.sign(change).where(change.abs() > DIRECTION_THRESHOLD, 0).iloc[len(recent) :]
-    switches = (trend > 0).astype(float).where(trend.abs() > TREND_THRESHOLD).iloc[len(recent) :]
-    stressed = switches.ffill().fillna(held).to_numpy("int32")
-    labelled = new.assign(direction=direction.to_numpy("int32"), stressed=stressed)
-    return labelled, (slider.iloc[-TREND_ROWS - 1 :].tolist(), int(stressed[-1]))
+    row = F.struct("record_id", "slider_value", F.col("stressed").alias("label"))
+    remembered = (
+        labelled.where(F.col("length") - F.col("pos") <= TREND_ROWS + 1)
+        .groupBy("session_id")
+        .agg(F.max("record_id").alias("last_id"), F.collect_list(row).alias("recent"))
+    )
+    return results, remembered
 
 
 def stream_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -83,71 +97,146 @@ def stream_predictions(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     The models and the subjects' resting levels are known beforehand. The reports go to `live_predictions`.
     """
-    table = f"{output_dir or scratch_folder(spark)}/live_predictions"
+    enable_checkpoints(spark)
+    output_dir = output_dir or scratch_folder(spark)
     features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
     saved = spark.read.schema(MODEL_CHECKPOINTS).parquet(f"{data_dir}/model_checkpoints.parquet")
+    models, scales = newest_models(saved).checkpoint(), baseline_scales(features).checkpoint()
+
+    def predict_hops(new: DataFrame, memories: DataFrame) -> tuple[DataFrame, DataFrame]:
+        seen = F.coalesce("rows_seen", F.lit(0))
+        steps = (
+            split_series(skew_join(new, scales, ["subject_id"]), DRIVE, ["sample_id"])
+            .withColumn("hop_no", F.floor((seen + F.col("pos") - WARM_UP_ROWS) / HOP_ROWS) + 1)
+            .where(F.col("hop_no") > 0)
+            .select(*DRIVE, "sample_id", "hop_no", *z_scores(SKIN_INPUTS))
+        )
+        predicted, states = predict_onwards(models, steps, memories)
+
+        # The hop that the last batch left open brings its sum and its number of steps along.
+        earlier = F.greatest(seen - WARM_UP_ROWS, F.lit(0))
+        open_hops = memories.select(*DRIVE, "rows_seen", "open_sum", (F.floor(earlier / HOP_ROWS) + 1).alias("hop_no"))
+        hops = (
+            predicted.groupBy(*DRIVE, "hop_no", "model_id")
+            .agg(
+                F.count("*").alias("steps"),
+                F.sum("prediction").alias("total"),
+                F.max("sample_id").alias("last_sample_id"),
+                F.max_by("prediction", "sample_id").alias("last_prediction"),
+            )
+            .join(open_hops, [*DRIVE, "hop_no"], "left")
+            .withColumn("is_open", F.col("steps") + earlier % HOP_ROWS < HOP_ROWS)
+            .withColumn("total", F.col("total") + F.coalesce("open_sum", F.lit(0)))
+            .checkpoint()
+        )
+        mean = (F.col("total") / HOP_ROWS).alias("mean_prediction")
+        closed = hops.where(~F.col("is_open"))
+        remembered = (
+            new.groupBy(*DRIVE)
+            .agg(F.max("sample_id").alias("last_id"), (F.max(seen) + F.count("*")).alias("rows_seen"))
+            .join(hops.where(F.col("is_open")).select(*DRIVE, F.col("total").alias("open_sum")), DRIVE, "left")
+            .join(states, DRIVE, "left")
+        )
+        return closed.select(*DRIVE, "hop_no", "model_id", "last_sample_id", "last_prediction", mean), remembered
 
-    messages = features.select("sample_id", *DRIVE, "slider_value", *INPUTS.values())
-    hold_batches(in_session_order(messages, "sample_id"), f"{table}_feed")
-    stream = spark.readStream.schema(messages.schema).option("recursiveFileLookup", True).parquet(f"{table}_feed")
-
-    # A model is far larger than a sample, so it is joined to bundles of a drive's samples, not to each one.
-    subjects = newest_models(saved).join(baseline_scales(features), "subject_id")
-    bundles = usable_rows(stream, COLLECTION_SCENARIOS).mapInArrow(_bundle_samples, BUNDLE)
-    hops = (
-        skew_join(bundles, subjects, ["subject_id"], census=features)
-        .groupBy(*DRIVE)
-        .applyInPandasWithState(_predict_drive, PREDICTED_HOPS, DRIVE_MEMORY, "append", GroupStateTimeout.NoTimeout)
-    )
+    messages = features.select("sample_id", *DRIVE, "slider_value", *SKIN_INPUTS)
+    feed_dir, staged_dir = f"{output_dir}/feature_feed", f"{output_dir}/live_feature_samples"
+    hold_batches(in_session_order(messages, "sample_id"), feed_dir)
+    reader = spark.readStream.schema(messages.schema).option("recursiveFileLookup", True)
+    stream = usable_rows(reader.parquet(feed_dir), COLLECTION_SCENARIOS)
 
-    writer = hops.writeStream.option("checkpointLocation", f"{table}_progress").trigger(availableNow=True)
-    for _ in release_batches(spark, f"{table}_feed"):
-        writer.start(table, "parquet").awaitTermination()
-    return spark.read.schema(PREDICTED_HOPS).parquet(table)
-
-
-def _bundle_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn the samples that an Arrow batch holds of each drive into one row of arrays, without a shuffle."""
-    values = ["sample_id", *INPUTS.values()]
-    for batch in batches:
-        grouped = pa.table(batch).group_by(DRIVE, use_threads=False).aggregate([(name, "list") for name in values])
-        bundles = grouped.rename_columns({f"{name}_list": name for name in values})
-        yield from bundles.select([*DRIVE, *values]).to_batches()
-
-
-def _predict_drive(key: tuple, parts: Iterable[pd.DataFrame], memory: GroupState) -> Iterator[pd.DataFrame]:
-    """Advance a drive's reservoir by its new samples, and remember its state and its unfinished hop."""
-    bundles = pd.concat(parts)
-    model = bundles.iloc[0].to_dict()
-    last_id, seen, state, open_hop = memory.get if memory.exists else (-(2**63), 0, np.zeros(len(model["bias"])), [])
-
-    ids, places = np.unique(np.concatenate(bundles["sample_id"].tolist()), return_index=True)
-    ids, places = ids[ids > last_id], places[ids > last_id]
-    warm_up = max(WARM_UP_ROWS - seen, 0)
-    steps_before = max(seen - WARM_UP_ROWS, 0)
-    inputs = np.column_stack(
-        [
-            (np.concatenate(bundles[name].tolist())[places[warm_up:]] - model[f"{name}_mean"]) / model[f"{name}_std"]
-            for name in INPUTS.values()
-        ]
+    def stage(samples: DataFrame, batch: int) -> None:
+        samples.write.mode("overwrite").parquet(f"{staged_dir}/batch={batch}")
+
+    table, no_memories = f"{output_dir}/live_predictions", spark.createDataFrame([], DRIVE_MEMORY).limit(0)
+    for _ in release_batches(spark, feed_dir):
+        store_first_deliveries(stream, "sample_id", staged_dir, stage)
+        advance_series(reader.parquet(staged_dir), DRIVE, "sample_id", table, no_memories, predict_hops)
+    return spark.read.parquet(table).drop("batch")
+
+
+def live_stress_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Go from the recorded raw messages to a stress prediction for every sample; see `monitor_stress`."""
+    output_dir = output_dir or scratch_folder(spark)
+    records = spark.read.schema(LIVE_RECORDS).parquet(f"{data_dir}/live_records.parquet")
+    samples = spark.read.schema(SENSOR_SAMPLES).parquet(f"{data_dir}/sensor_samples.parquet")
+    saved = spark.read.schema(MODEL_CHECKPOINTS).parquet(f"{data_dir}/model_checkpoints.parquet")
+
+    feed_dir = f"{output_dir}/live_feed"
+    hold_batches(in_session_order(records, "record_id"), feed_dir)
+    stream = spark.readStream.schema(LIVE_RECORDS).option("recursiveFileLookup", True).parquet(feed_dir)
+    monitor_stress(stream, samples, saved, output_dir, rounds=release_batches(spark, feed_dir))
+    return spark.read.parquet(f"{output_dir}/live_stress").drop("batch")
+
+
+def monitor_stress(
+    stream: DataFrame,
+    baselines: DataFrame,
+    saved: DataFrame,
+    output_dir: str,
+    buffer_rows: int = BUFFER_ROWS,
+    rounds: Iterable = (None,),
+) -> None:
+    """Predict stress from a stream of raw records, into `live_stress`. It catches up once for each of `rounds`.
+
+    Each hop's skin features are standardised against the baseline that the drive continues, and run through the
+    subject's newest saved model, whose state carries on from hop to hop. A subject without a model borrows the
+    newest one of all. `monitor_warnings` lists those sessions, and the ones that are skipped for lack of a baseline.
+    """
+    spark = stream.sparkSession
+    seeds = seed_buffers(baselines, buffer_rows).withColumn("state", F.lit(None).cast("array<double>"))
+
+    resting = skew_join(baselines, baseline_ends(baselines), SESSION, "left_semi")
+    owners = resting.groupBy("session_id").agg(first_known("subject_id", "sample_id").alias("subject_id"))
+    working = saved.where(F.array_size("units") > 0)
+    newest_of_all = working.agg(F.max("model_id")).first()[0]
+    sessions = (
+        decompose_recordings(resting)
+        .where(F.col("pos") >= WARM_UP_ROWS)
+        .groupBy("session_id")
+        .agg(
+            (F.min("eda_raw") < F.max("eda_raw")).alias("varies"),
+            *(F.avg(name).alias(f"{name}_mean") for name in SKIN_INPUTS),
+            *(F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias(f"{name}_std") for name in SKIN_INPUTS),
+        )
+        .where(F.col("varies"))
+        .join(owners, "session_id")
+        .join(working.groupBy("subject_id").agg(F.max("model_id").alias("own_model")), "subject_id", "left")
+        .withColumn("model_id", F.coalesce("own_model", F.lit(newest_of_all)))
+        .withColumn("scenario_no", F.lit(BASELINE_SCENARIO).cast("long"))
+        .checkpoint()
     )
-    predicted = [open_hop]
-    for slab in advance(model, inputs, np.array([len(inputs)]), np.array([state])):
-        predicted.append(slab.states[:, 0] @ model["readout"])
-        state = slab.states[-1, 0]
-
-    predictions = np.concatenate(predicted)
-    closed, still_open = np.split(predictions, [len(predictions) // HOP_ROWS * HOP_ROWS])
-    memory.update((int(ids.max(initial=last_id)), seen + len(ids), np.asarray(state).tolist(), still_open.tolist()))
-    if len(closed):
-        hops = closed.reshape(-1, HOP_ROWS)
-        yield pd.DataFrame(
-            {
-                **dict(zip(DRIVE, key, strict=True)),
-                "hop_no": steps_before // HOP_ROWS + 1 + np.arange(len(hops)),
-                "model_id": model["model_id"],
-                "last_sample_id": ids[warm_up + HOP_ROWS - len(open_hop) - 1 :: HOP_ROWS],
-                "last_prediction": hops[:, -1],
-                "mean_prediction": hops.mean(axis=1),
-            }
+    assigned = sessions.select("subject_id", "model_id").distinct()
+    models = assigned.join(flatten_models(working.drop("subject_id")), "model_id").checkpoint()
+
+    def predict_ticks(new: DataFrame, memories: DataFrame) -> tuple[DataFrame, DataFrame]:
+        stretches, buffers = close_hops(new, memories, buffer_rows)
+        ticks = (
+            skew_join(measure_hops(stretches), sessions, SESSION, census=new)
+            .withColumnRenamed("tick", "sample_id")
+            .select(*DRIVE, "sample_id", "hop_no", "model_id", *SKIN_INPUTS, *z_scores(SKIN_INPUTS))
+            .checkpoint()
+        )
+        can_predict = F.col("z_tonic").isNotNull() & F.col("z_phasic").isNotNull() & F.col("model_id").isNotNull()
+        before = memories.select("session_id", "state").join(sessions, "session_id")
+        predicted, after = predict_onwards(models, ticks.where(can_predict).drop("model_id"), before)
+
+        results = predicted.unionByName(ticks.where(~can_predict), allowMissingColumns=True).select(
+            "session_id",
+            F.col("sample_id").alias("tick"),
+            *("hop_no", "subject_id", "model_id", *SKIN_INPUTS, "z_tonic", "z_phasic", "prediction"),
+        )
+        remembered = (
+            buffers.join(after.select("session_id", "state"), "session_id", "left")
+            .join(memories.select("session_id", F.col("state").alias("unchanged")), "session_id", "left")
+            .withColumn("state", F.coalesce("state", "unchanged"))
         )
+        return results, remembered
+
+    warning = F.when(F.col("subject_id").isNull(), "no_baseline").when(F.col("own_model").isNull(), "no_own_model")
+    for _ in rounds:
+        staged = take_in_records(stream, output_dir)
+        memories = advance_series(staged, SESSION, "record_id", f"{output_dir}/live_stress", seeds, predict_ticks)
+        followed = memories.select("session_id").join(sessions, "session_id", "left")
+        warnings = followed.select("session_id", "subject_id", warning.alias("warning")).dropna(subset="warning")
+        warnings.write.mode("overwrite").parquet(f"{output_dir}/monitor_warnings")

@@ -1,32 +1,42 @@
 """Tables that are kept current while rows come in: uploaded samples, a signal overview, and a board of experiments.
 
-They are upsert tables on plain Parquet. Each micro-batch writes the rows that it has changed to a folder of its
-own, which a repeat after a failure overwrites, and readers take every key's latest version. A batch thus costs
-only its own rows, whatever the size of the table. The order of arrival plays no role, so the replays are shuffled.
+They are upsert tables on plain Parquet. A micro-batch reduces its own rows to partial results, which merge with
+those of other batches in any order, so the streams hold no state. The order of arrival plays no role, and the
+replays are shuffled.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorframe.functions.columns import finite, in_contact, is_finite, last_known
+from sensorframe.functions.columns import finite, in_contact, is_finite
 from sensorframe.operators.skew import skew_join
 from sensorframe.plans.trials import EXPERIMENT
 from sensorframe.sources.session_files import SAMPLES, at_session_paths, latest_uploads, load_files, quarantine
-from sensorframe.storage import scratch_folder
+from sensorframe.storage import scratch_folder, temporary_folder
+from sensorframe.streaming.incremental import read_upserted, store_first_deliveries, upsert, upserted_batches
 from sensorframe.streaming.replay import BATCHES, hold_batches, release_batches
 from sensorframe.study import LANDING_FILES, SCENARIOS, SENSOR_SAMPLES, TRIAL_REPORTS
 
-# However much has arrived, a micro-batch takes a bounded share of it, and so does the task of its busiest key.
+# However much has arrived, a micro-batch takes a bounded share of it.
 FEED_OPTIONS = {"recursiveFileLookup": True, "maxBytesPerTrigger": 2**30}
 # A logger sends its lines in bursts of this many.
 BURST_LINES = 1000
 
+NEWEST_UPLOADS = "path STRING, uploaded_at TIMESTAMP_NTZ, file_id BIGINT, status STRING, uploads BIGINT"
+PARTIAL_SECONDS = """
+    session_id BIGINT, second_no BIGINT, samples BIGINT, min_ecg DOUBLE, max_ecg DOUBLE, gsr_sum DOUBLE,
+    gsr_samples BIGINT, slider STRUCT<sample_id: BIGINT, slider_value: DOUBLE>"""
+PARTIAL_BOARD = """
+    subject_id BIGINT, task STRING, phase STRING, reports BIGINT, trials BIGINT, failed_reports BIGINT,
+    best STRUCT<eval_loss: DOUBLE, report_id: BIGINT, trial_id: BIGINT, iteration: INT>,
+    last_reported_at TIMESTAMP_NTZ"""
+
 
 def stream_file_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a sample table current as session files arrive, and show what it holds for each path in the end.
 
-    Every upload is loaded once into `sample_versions`, or else copied to `upload_quarantine`, and entered in
-    `upload_ledger`. Read the table through `current_samples`, which leaves out the versions that were replaced.
+    Every upload is loaded once into `sample_versions`, or else copied to `upload_quarantine`. `newest_uploads`
+    tells which one counts for each path. Read the table through `current_samples`.
     """
     output_dir = output_dir or scratch_folder(spark)
     uploads = spark.read.schema(LANDING_FILES).parquet(f"{data_dir}/landing_files.parquet")
@@ -36,18 +46,29 @@ def stream_file_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     hold_batches(uploads.withColumn("batch", F.pmod(F.xxhash64("file_id"), BATCHES)), feed_dir)
     stream = spark.readStream.schema(LANDING_FILES).options(**FEED_OPTIONS).parquet(feed_dir)
 
+    ledger = f"{output_dir}/newest_uploads"
+
     def load(arrived: DataFrame, batch: int) -> None:
-        checked, samples = load_files(at_session_paths(arrived.drop("content"), scenarios), arrived)
-        samples.write.mode("overwrite").parquet(f"{output_dir}/sample_versions/batch={batch}")
-        quarantine(checked, arrived, output_dir, batch)
-        # The ledger comes last: an upload takes effect only once its samples are stored.
-        checked.write.mode("overwrite").parquet(f"{output_dir}/upload_ledger/batch={batch}")
+        with temporary_folder(spark):
+            checked, samples = load_files(at_session_paths(arrived.drop("content"), scenarios), arrived)
+            quarantine(checked, arrived, output_dir, batch)
+
+            # Whenever levels are merged, the versions that a newer upload has replaced are dropped.
+            entries = latest_uploads(checked, "status")
+            current = _merge_uploads(entries.unionByName(read_upserted(spark, ledger, NEWEST_UPLOADS, batch)))
+
+            def still_current(versions: DataFrame) -> DataFrame:
+                return skew_join(versions, current.select("file_id"), ["file_id"], "left_semi")
+
+            upsert(f"{output_dir}/sample_versions", batch, samples, still_current)
+            # The ledger comes last: an upload takes effect only once its samples are stored.
+            upsert(ledger, batch, entries, _merge_uploads)
 
     writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", f"{output_dir}/upload_progress")
     for _ in release_batches(spark, feed_dir):
         writer.trigger(availableNow=True).start().awaitTermination()
 
-    newest = latest_uploads(spark.read.parquet(f"{output_dir}/upload_ledger"), "status")
+    newest = _merge_uploads(read_upserted(spark, ledger, NEWEST_UPLOADS))
     stored = current_samples(spark, output_dir)
     extents = stored.groupBy("file_id").agg(
         F.count("*").alias("samples"), F.min("time_s").alias("first_time_s"), F.max("time_s").alias("last_time_s")
@@ -58,11 +79,17 @@ def stream_file_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def current_samples(spark: SparkSession, output_dir: str) -> DataFrame:
     """The table that `stream_file_upsert` keeps: the samples of each path's newest upload, unless that was rejected."""
-    versions = spark.read.schema(SAMPLES).parquet(f"{output_dir}/sample_versions").drop("batch")
-    newest = latest_uploads(spark.read.parquet(f"{output_dir}/upload_ledger"))
+    batches = upserted_batches(spark, f"{output_dir}/newest_uploads")
+    newest = _merge_uploads(read_upserted(spark, f"{output_dir}/newest_uploads", NEWEST_UPLOADS, batches))
+    versions = read_upserted(spark, f"{output_dir}/sample_versions", SAMPLES, batches)
     return skew_join(versions, newest.select("file_id"), ["file_id"], "left_semi")
 
 
+def _merge_uploads(entries: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("uploaded_at", "file_id", "status")).alias("newest")
+    return entries.groupBy("path").agg(newest, F.sum("uploads").alias("uploads")).select("path", "newest.*", "uploads")
+
+
 def stream_replay_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the recorded sessions as a feed, and keep a per-second overview of their signals in `signal_overview`.
 
@@ -76,27 +103,38 @@ def stream_replay_sessions(spark: SparkSession, data_dir: str, output_dir: str |
     hold_batches(messages.withColumn("batch", F.pmod(F.xxhash64(burst), BATCHES)), f"{table}_feed")
     stream = spark.readStream.schema(messages.schema).options(**FEED_OPTIONS).parquet(f"{table}_feed")
 
-    seconds = (
-        stream.where(is_finite("time_s"))
-        .groupBy("session_id", F.floor("time_s").alias("second_no"))
-        .agg(
-            F.count("*").alias("samples"),
-            F.min(finite("ecg")).alias("min_ecg"),
-            F.max(finite("ecg")).alias("max_ecg"),
-            F.avg(in_contact("gsr")).alias("mean_gsr"),
-            last_known(finite("slider_value"), "sample_id").alias("last_slider"),
-        )
+    partial_seconds = stream.where(is_finite("time_s")).select(
+        "session_id",
+        F.floor("time_s").alias("second_no"),
+        F.lit(1).cast("long").alias("samples"),
+        finite("ecg").alias("min_ecg"),
+        finite("ecg").alias("max_ecg"),
+        in_contact("gsr").alias("gsr_sum"),
+        in_contact("gsr").isNotNull().cast("long").alias("gsr_samples"),
+        F.when(is_finite("slider_value"), F.struct("sample_id", "slider_value")).alias("slider"),
     )
     writer = (
-        seconds.writeStream.outputMode("update")
-        .foreachBatch(lambda changed, batch: changed.write.mode("overwrite").parquet(f"{table}/batch={batch}"))
+        partial_seconds.writeStream.foreachBatch(lambda rows, batch: upsert(table, batch, rows, _merge_seconds))
         .option("checkpointLocation", f"{table}_progress")
+        .trigger(availableNow=True)
     )
     for _ in release_batches(spark, f"{table}_feed"):
-        writer.trigger(availableNow=True).start().awaitTermination()
+        writer.start().awaitTermination()
+
+    return _merge_seconds(read_upserted(spark, table, PARTIAL_SECONDS)).select(
+        *("session_id", "second_no", "samples", "min_ecg", "max_ecg"),
+        F.try_divide("gsr_sum", "gsr_samples").alias("mean_gsr"),
+        F.col("slider.slider_value").alias("last_slider"),
+    )
 
-    latest = F.max_by(F.struct(*seconds.columns), "batch").alias("latest")
-    return spark.read.parquet(table).groupBy("session_id", "second_no").agg(latest).select("latest.*")
+
+def _merge_seconds(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("session_id", "second_no").agg(
+        *(F.sum(name).alias(name) for name in ("samples", "gsr_sum", "gsr_samples")),
+        F.min("min_ecg").alias("min_ecg"),
+        F.max("max_ecg").alias("max_ecg"),
+        F.max("slider").alias("slider"),
+    )
 
 
 def stream_trial_progress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -107,33 +145,36 @@ def stream_trial_progress(spark: SparkSession, data_dir: str, output_dir: str |
     hold_batches(reports.withColumn("batch", F.pmod(F.xxhash64("report_id"), BATCHES)), f"{table}_feed")
     stream = spark.readStream.schema(TRIAL_REPORTS).options(**FEED_OPTIONS).parquet(f"{table}_feed")
 
-    # Streams cannot count distinct values. Each row therefore announces both its report and its trial, and only
-    # the first announcement of either is let through.
-    result = F.col("result")
-    is_report = F.col("kind") == "report_id"
-    best = F.min(F.when(result.eval_loss.isNotNull(), result))
-    board = (
-        stream.withColumn("result", F.struct(finite("eval_loss"), "report_id", "trial_id", "iteration"))
-        .unpivot([*EXPERIMENT, "reported_at", "result"], ["report_id", "trial_id"], "kind", "id")
-        .dropDuplicates([*EXPERIMENT, "kind", "id"])
-        .groupBy(*EXPERIMENT)
-        .agg(
-            F.count_if(is_report).alias("reports"),
-            F.count_if(~is_report).alias("trials"),
-            F.count_if(is_report & result.eval_loss.isNull()).alias("failed_reports"),
-            best.eval_loss.alias("best_eval_loss"),
-            best.trial_id.alias("best_trial_id"),
-            best.iteration.alias("best_iteration"),
+    def enter(new: DataFrame, batch: int) -> None:
+        # A trial counts in the batch that brings its first report.
+        trials = new.select(*EXPERIMENT, "trial_id").distinct()
+        known = read_upserted(spark, f"{table}_trials", trials.schema, batch)
+        started = trials.join(known, trials.columns, "left_anti")
+
+        failed = finite("eval_loss").isNull()
+        reported = new.groupBy(*EXPERIMENT).agg(
+            F.count("*").alias("reports"),
+            F.count_if(failed).alias("failed_reports"),
+            F.min(F.when(~failed, F.struct("eval_loss", "report_id", "trial_id", "iteration"))).alias("best"),
             F.max("reported_at").alias("last_reported_at"),
         )
-    )
-    writer = (
-        board.writeStream.outputMode("update")
-        .foreachBatch(lambda changed, batch: changed.write.mode("overwrite").parquet(f"{table}/batch={batch}"))
-        .option("checkpointLocation", f"{table}_progress")
-    )
+        counted = started.groupBy(*EXPERIMENT).agg(F.count("*").alias("trials"))
+        upsert(table, batch, reported.unionByName(counted, allowMissingColumns=True), _merge_experiments)
+        upsert(f"{table}_trials", batch, started, lambda rows: rows.sortWithinPartitions(*trials.columns))
+
     for _ in release_batches(spark, f"{table}_feed"):
-        writer.trigger(availableNow=True).start().awaitTermination()
+        store_first_deliveries(stream, "report_id", table, enter)
+
+    return _merge_experiments(read_upserted(spark, table, PARTIAL_BOARD)).select(
+        *(*EXPERIMENT, "reports", "trials", "failed_reports"),
+        *(F.col(f"best.{name}").alias(f"best_{name}") for name in ("eval_loss", "trial_id", "iteration")),
+        "last_reported_at",
+    )
 
-    latest = F.max_by(F.struct(*board.columns), "batch").alias("latest")
-    return spark.read.parquet(table).groupBy(*EXPERIMENT).agg(latest).select("latest.*")
+
+def _merge_experiments(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*EXPERIMENT).agg(
+        *(F.sum(name).alias(name) for name in ("reports", "trials", "failed_reports")),
+        F.min("best").alias("best"),
+        F.max("last_reported_at").alias("last_reported_at"),
+    )

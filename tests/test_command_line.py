@@ -7,6 +7,7 @@ import pandas as pd
 
 from sensorframe.cli import main
 from tests.awkward_tables import conductance, heartbeat, session_file
+from tests.compare import assert_same_rows
 from tests.test_offline_jobs import put
 
 EXAMPLE_STUDY = json.loads((Path(__file__).parent.parent / "examples" / "study.json").read_text())
@@ -30,7 +31,8 @@ def test_from_files_of_another_rig_to_statistics_and_tested_models(spark, tmp_pa
     run("query slider_box_stats --data {0}/out")
     assert pd.read_parquet(tmp_path / "out/results/slider_box_stats").samples.tolist() == [320] * 3
 
-    run("train --features {0}/out/feature_samples.parquet --scaling sequence --trials 1 --repeats 2")
+    inputs = "--inputs eda_clean ecg_rate ecg_quality"
+    run("train --features {0}/out/feature_samples.parquet --scaling sequence --trials 1 --repeats 2 " + inputs)
     (document,) = (tmp_path / "out/test_results/subject_id=5/task=regression").glob("*.json")
     assert json.loads(document.read_text())["acc"] == [1.0, 1.0]
 
@@ -54,6 +56,34 @@ def test_the_live_job_resumes_where_it_stopped(spark, folders, tmp_path):
     assert emitted.ecg_rate.iloc[[120, 199]].tolist() == [75, 6000 / 79]
 
 
+def test_a_backlog_gives_the_same_rows_in_any_order_and_at_any_batch_size(spark, folders, tmp_path):
+    records = pd.read_parquet(f"{folders['awkward']}/live_records.parquet").sort_values("record_id", ascending=False)
+    (tmp_path / "in").mkdir()
+    for first in range(0, len(records), 1000):
+        records[first : first + 1000].to_parquet(tmp_path / f"in/{first}.parquet")
+
+    for batch_bytes in (1, 2**30):
+        options = f"--baselines {folders['awkward']}/sensor_samples.parquet --once --batch-bytes {batch_bytes}"
+        main(f"live --records {tmp_path}/in {options} --output {tmp_path}/{batch_bytes}".split(), spark)
+    by_file, at_once = (spark.read.parquet(f"{tmp_path}/{size}/live_features").toArrow() for size in (1, 2**30))
+    assert at_once.num_rows > 1500 and len(list(tmp_path.glob("1/live_samples/batch=*"))) > 2
+    assert_same_rows(by_file, at_once)
+
+
+def test_from_a_questionnaire_file_to_its_scores(spark, tmp_path):
+    put(tmp_path, "forms.csv", "prob_id;S1M1Q8\n14;4\n")
+    main(f"import-csv questionnaires --input {tmp_path}/forms.csv --separator ; --output {tmp_path}".split(), spark)
+    main(f"query questionnaire_scores --data {tmp_path} --output {tmp_path}".split(), spark)
+    assert pd.read_parquet(tmp_path / "results/questionnaire_scores").score.dropna().tolist() == [0.8]
+
+
+def test_a_job_takes_further_arguments(spark, folders, tmp_path):
+    arguments = ["--arguments", json.dumps({"metrics": {"test_score": "min"}, "patiences": [25]})]
+    main([*f"query stopping_rule_report --data {folders['awkward']} --output {tmp_path}".split(), *arguments], spark)
+    rules = pd.read_parquet(tmp_path / "results/stopping_rule_report")[["metric", "mode", "patience"]]
+    assert rules.drop_duplicates().to_numpy().tolist() == [["test_score", "min", 25]]
+
+
 def test_listing_needs_no_session(capsys):
     main(["list"])
     assert "gap_report: List every stretch of ticks" in capsys.readouterr().out

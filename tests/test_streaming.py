@@ -1,20 +1,25 @@
 """Live jobs: their features, and that batch sizes, restarts and redeliveries change nothing."""
 
+import json
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from sensorframe.operators.skew import CHUNK_ROWS
 from sensorframe.plans.recordings import clean_recordings
-from sensorframe.plans.signals import NOISE_REACH, moving_mean
+from sensorframe.plans.signals import decompose
 from sensorframe.portable_sql import portable_sql
 from sensorframe.streaming import live_signals, live_stress, live_tables
-from sensorframe.streaming.live_signals import BUFFER_ROW, buffer_heart_rate, clean_buffer
-from sensorframe.streaming.live_stress import label_sliders
-from sensorframe.streaming.replay import hold_batches
-from tests.awkward_tables import conductance, heartbeat
+from sensorframe.streaming.incremental import read_upserted, upsert
+from sensorframe.streaming.live_signals import buffer_heart_rate, clean_buffer
+from sensorframe.streaming.replay import hold_batches, release_batches
+from sensorframe.study import LIVE_RECORDS
+from tests.awkward_tables import conductance, heartbeat, write_table
 from tests.compare import BOTH, assert_same_rows, run_sql
+from tests.plain_reservoir import encode
 from tests.test_signal_features import centred_mean, clear_beats
 
 VALUES = ["tick", "ecg", "gsr", "slider_value"]
@@ -42,6 +47,7 @@ def plainly_emitted(outcome) -> pd.DataFrame:
             beats = clear_beats(rows.ecg)
             rate = np.interp(rows.index, beats[1:], 6000 / np.diff(beats)) if len(beats) > 1 else np.nan
             rows = rows.assign(session_id=session, hop_no=hop, eda_clean=centred_mean(rows.gsr, 7), ecg_rate=rate)
+            rows = rows.assign(eda_tonic=centred_mean(rows.gsr, 400)).eval("eda_phasic = eda_clean - eda_tonic")
             expected.append(rows[rows.tick.between(emitted + 1, so_far.tick.max())].drop_duplicates("tick"))
             emitted = so_far.tick.max()
     return pd.concat(expected)
@@ -55,51 +61,129 @@ def test_live_features_equal_a_loop_over_the_hops(outcome):
     assert ((measured.eda_clean - measured.gsr).abs() <= 0.05).mean() >= 0.9
 
 
+@pytest.mark.queries(of=[live_stress.live_stress_monitor], on=BOTH)
+def test_the_monitor_equals_a_loop_from_messages_to_predictions(outcome):
+    cleaned = outcome.stated_frame("clean_sessions", "pos")
+    baselines = outcome.stated_frame("baseline_tails").session_id
+    models = run_sql("SELECT * FROM model_checkpoints WHERE len(units) > 0", outcome.data_dir).to_pylist()
+    expected = []
+    for session, rows in plainly_emitted(outcome).groupby("session_id"):
+        rest = cleaned[cleaned.session_id == session]
+        if session not in set(baselines) or len(rest) < 300 or rest.gsr[50:].nunique() < 2:
+            continue
+        tonic, subject = centred_mean(rest.gsr, 400), rest.subject_id.iloc[0]
+        for name, resting in (("tonic", tonic[50:]), ("phasic", (centred_mean(rest.gsr, 7) - tonic)[50:])):
+            rows[f"z_{name}"] = (rows[f"eda_{name}"] - resting.mean()) / resting.std()
+        model = max(models, key=lambda saved: (saved["subject_id"] == subject, saved["model_id"]))
+        steps = rows.assign(subject_id=subject, scenario_no=0, step=range(len(rows)), slider=0, stressed=0)
+        run = encode(model | {"subject_id": subject}, steps)
+        expected.append(run.rows.assign(prediction=run.states @ run.readout))
+    assert_same_rows(outcome.table, pd.concat(expected)[outcome.table.column_names], tolerance=1e-7)
+
+
+def test_the_monitor_skips_rows_without_contact_and_borrows_a_model(spark, folders, tmp_path):
+    gsr = np.r_[conductance(100), np.zeros(200), conductance(100)]
+    payloads = [json.dumps({"Time": (n + 1) / 100, "GSR": value}) for n, value in enumerate(gsr)]
+    records = [(n, None, 1, payload) for n, payload in enumerate(payloads)] + [(400, None, 50, payloads[0])]
+    batch = F.when(F.col("record_id") < 100, 0).when(F.col("record_id") < 300, 1).otherwise(2)
+    hold_batches(spark.createDataFrame(records, LIVE_RECORDS).withColumn("batch", batch), f"{tmp_path}/feed")
+    stream = spark.readStream.schema(LIVE_RECORDS).option("recursiveFileLookup", True).parquet(f"{tmp_path}/feed")
+    baselines = spark.read.parquet(f"{folders['awkward']}/sensor_samples.parquet")
+    saved = spark.read.parquet(f"{folders['awkward']}/model_checkpoints.parquet").where(F.col("model_id") == 7)
+    live_stress.monitor_stress(stream, baselines, saved, str(tmp_path), 100, release_batches(spark, f"{tmp_path}/feed"))
+
+    rows = pd.read_parquet(tmp_path / "live_stress").sort_values("tick")
+    assert rows.prediction.isna().groupby(rows.hop_no).mean().tolist() == [0, 1, 1, 0]
+    steps = rows.dropna().assign(scenario_no=0, step=range(200), slider=0)
+    run = encode(saved.toArrow().to_pylist()[0] | {"subject_id": 1}, steps)
+    np.testing.assert_allclose(steps.prediction, run.states @ run.readout, atol=1e-9)
+    warnings = pd.read_parquet(tmp_path / "monitor_warnings").set_index("session_id").warning
+    assert warnings.to_dict() == {1: "no_own_model", 50: "no_baseline"}
+
+
 def test_a_buffer_is_cleaned_like_a_recording(spark):
     rows = pd.DataFrame({"tick": range(500), "ecg": heartbeat(500), "gsr": conductance(500), "slider_value": 1.0})
     rows.loc[[0, 1, 77, 499], ["ecg", "gsr"]] = [np.nan, 0.0]
     rows = pd.concat([rows[:200], rows[230:], rows[70:80], rows[300:305].assign(ecg=0.5)], ignore_index=True)
-    rows = rows.assign(time_s=rows.tick / 100, seed=False)
+    rows = rows.assign(time_s=rows.tick / 100)
     codes = {"session_id": 1, "subject_id": 1, "scenario_no": 0, "mode_no": 0}
     recording = rows.drop(columns="tick").assign(sample_id=rows.index, **codes)
 
     batch = clean_recordings(spark.createDataFrame(recording))
-    cleaned = clean_buffer(rows[list(BUFFER_ROW.names)].to_records(index=False).astype(BUFFER_ROW), 0)
+    cleaned = clean_buffer({name: values.to_numpy() for name, values in rows.items()}, range(500))
     expected = batch.toPandas().sort_values("pos")[list(cleaned._fields)]
     np.testing.assert_allclose(np.column_stack(cleaned), expected, atol=1e-12)
 
 
 def test_a_jump_of_the_clock_costs_no_memory_and_changes_no_feature():
-    def features(jump, wanted_from):
-        buffer = np.zeros(300, BUFFER_ROW)
-        buffer["tick"], buffer["ecg"], buffer["gsr"] = np.r_[:200, jump : jump + 100], heartbeat(300), conductance(300)
-        cleaned = clean_buffer(buffer, wanted_from)
-        return np.stack([cleaned.tick, moving_mean(cleaned.gsr, NOISE_REACH), buffer_heart_rate(cleaned)])
+    def features(jump, wanted):
+        ticks = np.r_[:200, jump : jump + 100]
+        buffer = {"tick": ticks, "time_s": ticks / 100, "ecg": heartbeat(300), "gsr": conductance(300)}
+        cleaned = clean_buffer(buffer | {"slider_value": np.zeros(300)}, wanted)
+        return pd.DataFrame(decompose(cleaned.gsr) | {"rate": buffer_heart_rate(cleaned)}, cleaned.tick)
+
+    whole = features(9000, range(9100))
+    for wanted in (range(150, 260), range(4000, 4100), range(8950, 9100)):
+        np.testing.assert_allclose(features(9000, wanted).loc[wanted], whole.loc[wanted], atol=1e-9)
+    assert len(features(10**12, range(10**11, 10**11 + 100))) < 1500
+
+
+def test_the_hop_of_a_long_jump_is_shared_by_the_tasks_and_only_live_sessions_are_seeded(spark, folders, tmp_path):
+    payloads = {tick: json.dumps({"Time": tick / 100, "GSR": 2}) for tick in [*range(1, 100), 10**7]}
+    records = [{"record_id": tick, "session_id": 1, "payload": text} for tick, text in payloads.items()]
+    write_table(tmp_path, "live_records", records)
+    stream = spark.readStream.schema(LIVE_RECORDS).parquet(f"{tmp_path}/*.parquet")
+    baselines = spark.read.parquet(f"{folders['awkward']}/sensor_samples.parquet")
+    live_signals.emit_live_features(stream, baselines, f"{tmp_path}/out")
+
+    emitted = spark.read.parquet(f"{tmp_path}/out/live_features")
+    extent = emitted.agg(F.count("*"), F.min("tick"), F.max("tick"), F.sum("tick"), F.avg("eda_clean")).first()
+    # Across the gap, the conductance falls evenly from the baseline's last value of 4 to 2.
+    assert extent == (10**7, 101, 10**7 + 100, sum(range(101, 10**7 + 101)), pytest.approx(3, abs=0.01))
+    assert emitted.groupBy("_metadata.file_name").count().agg(F.max("count")).first()[0] < 0.4 * 10**7
+    assert read_upserted(spark, f"{tmp_path}/out/live_features_memory", "session_id BIGINT").collect() == [(1,)]
+
+
+def test_a_busy_session_is_cut_into_stretches(session_with, tmp_path):
+    payloads = (json.dumps({"Time": (n - n % 7 * 40) / 100, "GSR": n % 5}) for n in range(20_050))
+    records = [{"record_id": n, "session_id": 1, "payload": text} for n, text in enumerate(payloads)]
+    write_table(tmp_path, "live_records", records)
+    write_table(tmp_path, "sensor_samples", [{"sample_id": 1, "session_id": 1, "scenario_no": 0, "time_s": 1.0}])
+    hops = live_signals.stream_hop_buffers(session_with({CHUNK_ROWS: 4000}), str(tmp_path))
+    assert_same_rows(hops.toArrow(), run_sql(portable_sql("stream_hop_buffers"), str(tmp_path)))
+
+
+def test_slider_labels_do_not_depend_on_where_batches_end(spark):
+    slider = 1024 * np.r_[0.9, 0.0, 0.02, np.full(600, 0.02), np.linspace(0.02, -0.2, 600)]
+    records = pd.DataFrame({"session_id": 1, "record_id": range(len(slider)), "slider_value": slider})
+    cuts, parts = [1, 499, 500, 501, 502, 1003], []
+    nothing = memories = spark.createDataFrame([], live_stress.SLIDER_MEMORY)
+    for start, stop in zip([0, *cuts], [*cuts, len(records)], strict=True):
+        labelled, memories = live_stress.label_sliders(spark.createDataFrame(records[start:stop]), memories)
+        parts.append(labelled.toPandas())
+    whole = live_stress.label_sliders(spark.createDataFrame(records), nothing)[0].orderBy("record_id").toArrow()
+    assert_same_rows(whole, pd.concat(parts))
+    assert whole["stressed"].take([498, 499, 500, 650, 1200]).to_pylist() == [0, 1, 1, 1, 0]
+
 
-    np.testing.assert_allclose(features(9000, 8950)[:, -150:], features(9000, 0)[:, -150:])
-    assert features(10**12, 10**12).shape[1] < 500
+@pytest.mark.parametrize("job", [live_signals.stream_parse_records, live_signals.stream_clock_shift])
+def test_every_record_is_accounted_for_once_if_the_newest_come_first(spark, folders, tmp_path, job):
+    records = spark.read.parquet(f"{folders['awkward']}/live_records.parquet")
+    hold_batches(records.withColumn("batch", (F.col("record_id") < 0).cast("int")), f"{tmp_path}/live_feed")
+    accounted = job(spark, folders["awkward"], str(tmp_path)).toPandas().record_id.tolist()
 
+    if job is live_signals.stream_clock_shift:
+        set_aside = pd.read_parquet(tmp_path / "live_ticks_set_aside")
+        assert set(set_aside.reason) == {"too_late"} and set_aside.record_id.max() < 0
+        accounted += [*set_aside.record_id, *pd.read_parquet(tmp_path / "live_quarantine").record_id]
+    assert sorted(accounted) == sorted(records.toPandas().record_id.unique())
 
-@pytest.mark.parametrize("cuts", [[1, 2, 3], [498, 499, 500, 501, 502], [499], [500], [501], [10, 700, 1003]])
-def test_slider_labels_do_not_depend_on_where_batches_end(cuts):
-    slider = np.r_[0.9, 0.0, 0.02, np.full(600, 0.02), np.linspace(0.02, -0.2, 600)]
-    records, parts, memory = pd.DataFrame({"slider": slider}), [], None
-    for start, stop in zip([0, *cuts], [*cuts, len(records)], strict=True):
-        labelled, memory = label_sliders(records[start:stop], memory)
-        parts.append(labelled)
-    whole = label_sliders(records, None)[0]
-    pd.testing.assert_frame_equal(pd.concat(parts), whole)
-    assert whole.stressed.iloc[[498, 499, 500, 650, 1200]].tolist() == [0, 1, 1, 1, 0]
-
-
-@pytest.mark.parametrize(
-    ("job", "feed"),
-    [(live_signals.stream_parse_records, "live_samples_feed"), (live_stress.stream_slider_trend, "slider_trend_feed")],
-)
-def test_redeliveries_count_once_however_late(spark, folders, tmp_path, job, feed):
+
+@pytest.mark.parametrize("job", [live_signals.stream_parse_records, live_stress.stream_slider_trend])
+def test_redeliveries_count_once_however_late(spark, folders, tmp_path, job):
     records = spark.read.parquet(f"{folders['awkward']}/live_records.parquet")
     batches = F.when(F.col("record_id") < 0, F.lit([0, 1, 2])).otherwise(F.lit([1, 2]))
-    hold_batches(records.withColumn("batch", F.explode(batches)), f"{tmp_path}/{feed}")
+    hold_batches(records.withColumn("batch", F.explode(batches)), f"{tmp_path}/live_feed")
 
     result = job(spark, folders["awkward"], str(tmp_path))
     assert_same_rows(result.toArrow(), run_sql(portable_sql(job.__name__), folders["awkward"]))
@@ -124,7 +208,7 @@ def test_a_batch_that_fails_after_writing_is_not_counted_twice(spark, folders, t
 
     def write_and_fail(writer, path):
         write(writer, path)
-        if path == f"{tmp_path}/trial_board/batch=1":
+        if path == f"{tmp_path}/trial_board_trials/level_1":
             raise InterruptedError("stopped on purpose")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
@@ -142,6 +226,15 @@ def test_the_latest_of_many_batches_wins_an_upsert(spark, folders, tmp_path):
     assert_same_rows(overview.toArrow(), run_sql(portable_sql("stream_replay_sessions"), folders["awkward"]))
 
 
+def test_an_upsert_table_stays_compact_and_counts_a_repeated_batch_once(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("total").alias("total")).coalesce(1)
+
+    for batch in [0, 1, 1, 2, 3, 3, 4, 5, 5]:
+        upsert(str(tmp_path), batch, spark.range(1).withColumn("total", F.col("id") + 10**batch), add_up)
+    assert sorted(read_upserted(spark, str(tmp_path), "id BIGINT, total BIGINT").collect()) == [(0, 1111), (0, 110000)]
+
+
 def test_a_hop_must_fit_the_buffer(spark, tmp_path):
     with pytest.raises(ValueError, match="does not fit"):
-        live_signals.live_feature_writers(spark.range(0), spark.range(0), str(tmp_path), buffer_rows=50)
+        live_signals.emit_live_features(spark.range(0), spark.range(0), str(tmp_path), buffer_rows=50)

@@ -62,7 +62,7 @@ def test_merged_sources_are_exported_and_audited(outcome):
 @pytest.mark.queries(of=[live_signals.online_preprocess])
 def test_unusable_messages_are_set_aside(outcome):
     unusable = outcome.stated_frame("stream_parse_records").query("status != 'ok'")
-    assert set(outcome.written("unusable_records").record_id) == set(unusable.record_id)
+    assert sorted(outcome.written("live_quarantine").record_id) == sorted(unusable.record_id)
 
 
 @pytest.mark.queries(of=[wearables.first_study_merge])
