@@ -6,6 +6,7 @@ tests and runs with chunks so small that its longer groups are split while the o
 
 import inspect
 import os
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -63,10 +64,10 @@ def session_with(spark: SparkSession) -> Callable[[dict], SparkSession]:
 
 @pytest.fixture(scope="session")
 def folders(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory, pytestconfig: pytest.Config) -> dict:
-    return {
-        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("--sample")),
-        "awkward": awkward_tables.write_tables(tmp_path_factory.mktemp("awkward")),
-    }
+    """The folders of both sets of tables. Only the tests that ask for the sample need TEST_DATA_DIR."""
+    known = defaultdict(lambda: str(Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("--sample")))
+    known["awkward"] = awkward_tables.write_tables(tmp_path_factory.mktemp("awkward"))
+    return known
 
 
 @pytest.fixture(scope="session", autouse=True)
