@@ -34,14 +34,10 @@ END_OF_DOCUMENT = 1
 # A worker remembers the ids of so many words, and looks up so much text at a time.
 KNOWN_WORDS = 2**20
 LOOKUP_BYTES = 2**24
-# New words are encoded many to a call, with this word behind each to show where its ids end.
-DIVIDER = b" \0 "
 # A new word begins at white space, and at a stop that follows a letter.
-LETTER, STOP, SPACE = 1, 2, 3
-BYTE_KINDS = bytes(
-    LETTER * (chr(byte) in string.ascii_letters) + STOP * (chr(byte) in ".,;:!?") + SPACE * (chr(byte) in " \t\r\n")
-    for byte in range(256)
-)
+SMALL, CAPITAL, STOP, SPACE, OTHER = range(5)
+MEMBERS = {SMALL: string.ascii_lowercase, CAPITAL: string.ascii_uppercase, STOP: '.,;:!?)"#$%&*', SPACE: " \t\r\n"}
+BYTE_KINDS = bytes(next((kind for kind in MEMBERS if chr(byte) in MEMBERS[kind]), OTHER) for byte in range(256))
 
 # The decoding table has an entry for every value of the longest code. A code and its padding must fit in 32 bits.
 MAX_CODE_BITS = 18
@@ -70,9 +66,9 @@ def tokenize_documents(
 ) -> DataFrame:
     """Encode whole texts with a file of the tokenizers library into `doc_id` and `token_ids`, ending in `end_id`.
 
-    No other special token is added, and a null text is empty. Set `word_by_word` if the tokenizer drops white space
-    and splits there and before punctuation. Each distinct word is then encoded once, which gives the same ids
-    several times faster.
+    No other special token is added, and a null text is empty. Set `word_by_word` for a tokenizer that lowers its
+    text, splits it at white space and before punctuation, and marks the last token of each word. Each distinct word
+    is then encoded once, which gives the same ids several times faster.
     """
     shared = documents.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
     end = struct.pack("<I", end_id)
@@ -99,6 +95,9 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.words = self.word_ids = pa.array([], pa.binary())
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.ends_word = np.array([bool(suffix and token and token.endswith(suffix)) for token in tokens])
         # Spark gives each task one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
 
@@ -111,36 +110,56 @@ class _Encoder:
         return pa.array(packed, pa.binary())
 
     def encode_by_words(self, texts: pa.Array) -> pa.Array:
-        joined = b"".join(texts.to_pylist())
-        text_bounds = np.concatenate([[0], np.cumsum(pc.binary_length(texts))])
-        kinds = np.frombuffer(joined.translate(BYTE_KINDS) + b"\0", np.uint8)
-        begins = kinds == SPACE
-        begins[1:] |= (kinds[:-1] == LETTER) & (kinds[1:] == STOP)
-        begins[text_bounds] = True
-        bounds = np.flatnonzero(begins).astype(np.int32)
-        words = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(joined)])
-
-        # Numbering the words behind the known ones leaves those their numbers, and puts the new ones at the end.
-        n_known = len(self.words)
-        numbered = pa.concat_arrays([self.words, words]).dictionary_encode()
-        word_ids = pa.concat_arrays([self.word_ids, *self._encode_new(numbered.dictionary[n_known:])])
-        self.words, self.word_ids = numbered.dictionary[:KNOWN_WORDS], word_ids[:KNOWN_WORDS]
-        ids = word_ids.take(numbered.indices[n_known:])
-        return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(bounds, text_bounds), ids), b"")
-
-    def _encode_new(self, words: pa.Array) -> Iterator[pa.Array]:
-        divider_ids = self.tokenizer.encode(DIVIDER.decode(), add_special_tokens=False).ids
-        for part in bounded_slices(words):
-            divided = (DIVIDER.join(words[part].to_pylist()) + DIVIDER).decode()
-            ids = np.array(self.tokenizer.encode_batch_fast([divided], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.flatnonzero(ids == divider_ids[0]) if len(divider_ids) == 1 else []
-            if len(ends) == len(words[part]):
-                bounds = (4 * np.concatenate([[0], ends - np.arange(len(ends))])).astype(np.int32)
-                buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.delete(ids, ends))]
-                yield pa.Array.from_buffers(pa.binary(), len(ends), buffers)
-            else:
-                # The divider is no token of its own, or one of the words holds it too.
-                yield self.encode(words[part])
+        words, first_words = _cut_words(texts)
+        numbered = words.dictionary_encode()
+        places = pc.index_in(self.words, numbered.dictionary).fill_null(-1).to_numpy()
+        entries = np.full(len(numbered.dictionary), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+
+        new = numbered.dictionary.filter(entries < 0)
+        entries[entries < 0] = len(self.words) + np.arange(len(new))
+        word_ids = pa.concat_arrays([self.word_ids, self._encode_new(new)])
+        self.words, self.word_ids = pa.concat_arrays([self.words, new])[:KNOWN_WORDS], word_ids[:KNOWN_WORDS]
+        return pc.binary_join(pa.ListArray.from_arrays(first_words, word_ids.take(entries).take(numbered.indices)), b"")
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """Words of letters alone are encoded many to a call, and told apart again by their last tokens."""
+        trimmed = pc.ascii_ltrim_whitespace(words.cast(pa.string()))
+        is_plain = pc.utf8_is_alpha(trimmed)
+        plain, encoded = trimmed.filter(is_plain), [words[:0]]
+        for part in bounded_slices(plain):
+            sentence = " ".join(plain[part].to_pylist())
+            ids = np.array(self.tokenizer.encode_batch_fast([sentence], add_special_tokens=False)[0].ids, "<u4")
+            bounds = 4 * np.concatenate([[0], np.flatnonzero(self.ends_word[ids]) + 1])
+            one_end_each = len(bounds) == len(plain[part]) + 1
+            encoded.append(_binaries(ids, bounds) if one_end_each else self.encode(plain[part]))
+        others = self.encode(words.filter(pc.invert(is_plain)))
+        return pc.replace_with_mask(
+            pc.replace_with_mask(words, is_plain, pa.concat_arrays(encoded)), pc.invert(is_plain), others
+        )
+
+
+def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and where each text's words begin. Spellings that give the same ids are evened out."""
+    joined = bytearray().join(texts.to_pylist())
+    text_bounds = np.concatenate([[0], np.cumsum(pc.binary_length(texts))])
+    kinds = np.frombuffer(joined.translate(BYTE_KINDS) + bytes([OTHER]), np.uint8)
+    begins = kinds == SPACE
+
+    characters = np.frombuffer(joined, np.uint8)
+    characters[np.flatnonzero(characters == ord("\n"))] = ord(" ")
+    characters[np.flatnonzero(begins[:-2] & (kinds[1:-1] == CAPITAL) & (kinds[2:] == SMALL)) + 1] += ord("a") - ord("A")
+
+    begins[1:] |= (kinds[:-1] <= CAPITAL) & (kinds[1:] == STOP)
+    begins[text_bounds] = True
+    bounds = np.flatnonzero(begins)
+    return _binaries(characters, bounds), np.searchsorted(bounds, text_bounds)
+
+
+def _binaries(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes between consecutive bounds as binary values, without a copy."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
 def write_token_files(
@@ -297,12 +316,10 @@ class HuffmanCode:
         words = np.zeros(byte_bounds[-1] // 4 + 2, np.uint32)
         words[word_nos] = merged >> 32
         words[word_nos + 1] |= merged.astype(np.uint32)
-        stream = words.astype(">u4").tobytes()
 
         owners, block_nos, block_bounds = self._blocks(n_tokens)
         offsets = bits[token_bounds[owners] + block_nos * self.block_tokens] - 8 * byte_bounds[owners]
-        payloads = [stream[first:end] for first, end in zip(byte_bounds, byte_bounds[1:])]
-        return pa.ListArray.from_arrays(block_bounds, offsets), pa.array(payloads, pa.binary())
+        return pa.ListArray.from_arrays(block_bounds, offsets), _binaries(words.astype(">u4"), byte_bounds)
 
     def decode(
         self, table: tuple[np.ndarray, np.ndarray], bit_offsets: pa.Array, payloads: pa.Array, n_tokens: np.ndarray
@@ -323,8 +340,7 @@ class HuffmanCode:
             bits += length_at[ahead]
 
         filled = np.arange(self.block_tokens) < (n_tokens[owners] - block_nos * self.block_tokens)[:, None]
-        packed, bounds = ids.T[filled].tobytes(), 4 * np.concatenate([[0], np.cumsum(n_tokens)])
-        return pa.array([packed[first:end] for first, end in zip(bounds, bounds[1:])], pa.binary())
+        return _binaries(ids.T[filled], 4 * np.concatenate([[0], np.cumsum(n_tokens)]))
 
     def _blocks(self, n_tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each block's document and its number there, and where each document's blocks begin among all."""

@@ -21,6 +21,7 @@ from sensorframe.llm.token_files import HuffmanCode, limited_code_lengths, read_
 from tests.llm.conftest import ODD_TEXTS, prose
 
 FRAGMENTS = [*"aAé漢😀9½ \n\t\r\x0b\x1c\x85\xa0　́▁'.-", "  ", "'s", "'LL", "the", "<|endoftext|>", "<unk>"]
+FRAGMENTS += ["<|ENDOFTEXT|>", " The", "\nJ", "\u030c", "İ", "Σ", ",", "!", "*"]
 TOKENS = "doc_id BIGINT, token_ids BINARY"
 
 
