@@ -4,6 +4,7 @@ A trace is the rows of one participant and scenario in `trace_id` order. After e
 participant rated their stress from 1 to 5.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +40,9 @@ EVENT_NAMES = {
 ANSWERS = {code: f"s{code}m1q8" for code in FIRST_STUDY_SCENARIOS}
 TOP_ANSWER = 5
 
+# The features of a trace with their short names in datasets, and those that models take unless others are chosen.
+TRACE_FEATURES = {"ecg_data": "ecg", "gsr_data": "gsr", "ecg_data_diff": "ecg_diff", "gsr_data_diff": "gsr_diff"}
+TRACE_INPUTS = ("ecg_data", "gsr_data_diff")
 WARM_UP_ROWS = 10
 # The car pulls away during these steps of every scenario, which counts as an event although none is logged.
 PULL_AWAY_STEPS = (20, 49)
@@ -201,30 +205,36 @@ def stratified_split(spark: SparkSession, data_dir: str, one_in: int = 5, seed:
 # Training data
 
 
-def trace_step_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def trace_step_dataset(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inputs: Sequence[str] = TRACE_INPUTS
+) -> DataFrame:
     """Build the data for detecting events step by step, split by scenario and stored by split in `trace_steps`."""
     output_dir = output_dir or scratch_folder(spark)
     traces = spark.read.schema(MERGED_TRACES).parquet(f"{data_dir}/merged_traces.parquet")
     forms = spark.read.schema(QUESTIONNAIRES).parquet(f"{data_dir}/questionnaires.parquet")
 
     split = name_of("scenario_no", FIRST_STUDY_SPLITS).alias("split")
-    steps = _event_detection_steps(traces, forms.select("prob_id").distinct())
-    dataset = steps.select("trace_id", *TRACE, "step", split, "z_ecg", "z_gsr_diff", "target")
+    steps = _event_detection_steps(traces, forms.select("prob_id").distinct(), inputs)
+    scaled = [f"z_{TRACE_FEATURES[name]}" for name in inputs]
+    dataset = steps.select("trace_id", *TRACE, "step", split, *scaled, "target")
 
     dataset.write.mode("overwrite").partitionBy("split").parquet(f"{output_dir}/trace_steps")
     return spark.read.schema(dataset.schema).parquet(f"{output_dir}/trace_steps").select(*dataset.columns)
 
 
-def held_out_participant_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+def held_out_participant_steps(spark: SparkSession, data_dir: str, inputs: Sequence[str] = TRACE_INPUTS) -> DataFrame:
     """Split the per-step data by person instead of by scenario, to judge a model on people whom it has never seen."""
     traces = spark.read.schema(MERGED_TRACES).parquet(f"{data_dir}/merged_traces.parquet")
     people = stratified_split(spark, data_dir).select("prob_id", "split")
 
-    steps = _event_detection_steps(traces, people)
-    return steps.select("trace_id", *TRACE, "step", "steps", "split", "z_ecg", "z_gsr_diff", "target")
+    steps = _event_detection_steps(traces, people, inputs)
+    scaled = [f"z_{TRACE_FEATURES[name]}" for name in inputs]
+    return steps.select("trace_id", *TRACE, "step", "steps", "split", *scaled, "target")
 
 
-def trace_summary_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def trace_summary_dataset(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, inputs: Sequence[str] = TRACE_INPUTS
+) -> DataFrame:
     """Summarise each trace by its inputs' means and deviations, with the participant's verdict on it as target.
 
     The dataset is split by scenario and stored by split in `trace_summaries`.
@@ -234,25 +244,21 @@ def trace_summary_dataset(spark: SparkSession, data_dir: str, output_dir: str |
     answers = questionnaire_scores(spark, data_dir)
 
     split = name_of("scenario_no", FIRST_STUDY_SPLITS).alias("split")
+    steps = _settled_steps(traces, answers.select("prob_id").distinct(), inputs)
+    summaries = {f"{TRACE_FEATURES[name]}_mean": F.avg(name) for name in inputs}
+    summaries |= {f"{TRACE_FEATURES[name]}_std": F.stddev_pop(name) for name in inputs}
     dataset = (
-        _settled_steps(traces, answers.select("prob_id").distinct())
-        .groupBy(*TRACE)
-        .agg(
-            F.count("*").alias("steps"),
-            F.avg("ecg_data").alias("ecg_mean"),
-            F.avg("gsr_data_diff").alias("gsr_diff_mean"),
-            F.stddev_pop("ecg_data").alias("ecg_std"),
-            F.stddev_pop("gsr_data_diff").alias("gsr_diff_std"),
-        )
+        steps.groupBy(*TRACE)
+        .agg(F.count("*").alias("steps"), *(summary.alias(name) for name, summary in summaries.items()))
         .join(answers, TRACE)
-        .select(*TRACE, "steps", split, *SUMMARY_FEATURES, F.col("label").alias("target"))
+        .select(*TRACE, "steps", split, *summaries, F.col("label").alias("target"))
     )
 
     dataset.write.mode("overwrite").partitionBy("split").parquet(f"{output_dir}/trace_summaries")
     return spark.read.schema(dataset.schema).parquet(f"{output_dir}/trace_summaries").select(*dataset.columns)
 
 
-def collate_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def collate_sequences(spark: SparkSession, data_dir: str, inputs: Sequence[str] = TRACE_INPUTS) -> DataFrame:
     """Pack each trace into arrays, padded with zeros so that a participant's traces form one batch for a model.
 
     A row holds a whole trace. For traces too long for that, `trace_step_dataset` has a row per step.
@@ -269,23 +275,25 @@ def collate_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg((F.max("count") - WARM_UP_ROWS).alias("batch_length"))
         .join(forms, "prob_id", "left_semi")
     )
-    entry = F.struct("step", F.array("ecg_data", "gsr_data_diff").alias("inputs"), "in_event")
+    entry = F.struct("step", F.array(*inputs).alias("inputs"), "in_event")
     padding = (F.col("batch_length") - F.col("steps")).cast("int")
     return (
-        _settled_steps(traces, batches)
+        _settled_steps(traces, batches, inputs)
         .groupBy(*TRACE, "steps", "batch_length")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .withColumn("features", F.concat("entries.inputs", F.array_repeat(F.lit([0.0, 0.0]), padding)))
+        .withColumn("features", F.concat("entries.inputs", F.array_repeat(F.lit([0.0] * len(inputs)), padding)))
         .withColumn("targets", F.concat("entries.in_event", F.array_repeat(F.lit(0), padding)))
         .drop("entries")
     )
 
 
-def _settled_steps(traces: DataFrame, people: DataFrame) -> DataFrame:
+def _settled_steps(traces: DataFrame, people: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """The traces of the given people as split series without their warm-up; `step` counts a trace's `steps` from 0."""
+    if not inputs or set(inputs) - set(TRACE_FEATURES):
+        raise ValueError(f"The inputs must be some of {', '.join(TRACE_FEATURES)}, not {list(inputs)}.")
     in_event = F.when(F.col("event") == "normal", 0).otherwise(1).alias("in_event")
     driven = traces.where(F.col("scenario_no").isin(FIRST_STUDY_SCENARIOS))
-    rows = driven.select("trace_id", *TRACE, finite("ecg_data"), finite("gsr_data_diff"), in_event)
+    rows = driven.select("trace_id", *TRACE, *map(finite, inputs), in_event)
     return (
         split_series(skew_join(rows, people, ["prob_id"]), TRACE, ["trace_id"])
         .withColumns({"step": F.col("pos") - WARM_UP_ROWS, "steps": F.col("length") - WARM_UP_ROWS})
@@ -293,11 +301,12 @@ def _settled_steps(traces: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
-def _event_detection_steps(traces: DataFrame, people: DataFrame) -> DataFrame:
+def _event_detection_steps(traces: DataFrame, people: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Steps whose inputs are standardised within the trace, and whose `target` tells whether an event is under way."""
-    inputs = {"z_ecg": "ecg_data", "z_gsr_diff": "gsr_data_diff"}
+    steps = _settled_steps(traces, people, inputs)
+    sources = {f"z_{TRACE_FEATURES[name]}": name for name in inputs}
     target = F.when(F.col("step").between(*PULL_AWAY_STEPS), 1).otherwise(F.col("in_event"))
-    return standardise(_settled_steps(traces, people), TRACE, inputs, F.stddev_samp).withColumn("target", target)
+    return standardise(steps, TRACE, sources, F.stddev_samp).withColumn("target", target)
 
 
 # A classifier for whole drives

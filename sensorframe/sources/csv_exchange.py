@@ -13,7 +13,7 @@ from sensorframe.functions.columns import DECIMAL_NUMBER, finite, first_known, i
 from sensorframe.operators.series import split_series
 from sensorframe.operators.skew import chunk_rows, skew_join
 from sensorframe.plans.recordings import label_events, session_families
-from sensorframe.plans.traces import ANSWERS
+from sensorframe.plans.traces import ANSWERS, TRACE_FEATURES, TRACE_INPUTS
 from sensorframe.sources.session_files import latest_uploads, parse_whole, split_cells
 from sensorframe.storage import enable_checkpoints, scratch_folder
 from sensorframe.study import (
@@ -48,11 +48,10 @@ TOP_STRESS = 100
 # The lines that one log has for a single time are divided into at most this many slices.
 MOST_SLICES = 1000
 
-# The first study's headers where they differ from the column's name, its features, and those that are usually dropped.
+# The first study's headers where they differ from the column's name, and the features that are usually dropped.
 TRACE_HEADERS = {"scenario_no": "scenario_id", "offset_s": "ts_corr_time_offset", "event": "events"}
 FORM_HEADERS = {name: name.upper() for name in ANSWERS.values()}
-TRACE_FEATURES = ("ecg_data", "gsr_data", "ecg_data_diff", "gsr_data_diff")
-DROPPED_FEATURES = ("gsr_data", "ecg_data_diff")
+DROPPED_FEATURES = tuple(name for name in TRACE_FEATURES if name not in TRACE_INPUTS)
 
 
 # Exports

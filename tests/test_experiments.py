@@ -308,3 +308,23 @@ def test_stopping_rules_equal_a_loop_over_the_reports(outcome):
         cost, trial_id = min(kept) if min(kept)[0] < np.inf else (np.nan, np.nan)
         actual = [rule.trials, rule.stopped_trials, rule.saved_reports, rule.kept_value, rule.kept_trial_id]
         np.testing.assert_equal(actual, [len(kept), len(saved), sum(saved), sign * cost, trial_id])
+
+
+def test_first_study_datasets_take_other_features(spark, tmp_path):
+    lines = [{"trace_id": n, "prob_id": 1, "scenario_no": 1, "gsr_data": n, "ecg_data_diff": -n} for n in range(13)]
+    write_table(tmp_path, "merged_traces", lines)
+    write_table(tmp_path, "questionnaires", [{"response_id": 1, "prob_id": 1}])
+    options = {"data_dir": str(tmp_path), "inputs": ["gsr_data", "ecg_data_diff"]}
+
+    steps = traces.trace_step_dataset(spark, **options).select("z_gsr", "z_ecg_diff")
+    assert sorted(steps.collect()) == [(-1, 1), (0, 0), (1, -1)]
+    assert traces.trace_summary_dataset(spark, **options).select("gsr_mean", "ecg_diff_mean").collect() == [(11, -11)]
+    assert traces.collate_sequences(spark, **options).first().features == [[10, -10], [11, -11], [12, -12]]
+
+
+def test_testing_one_subjects_models_keeps_the_untested_ones_of_others(spark, folders, dataset, tmp_path):
+    saved = spark.read.parquet(f"{folders['awkward']}/model_checkpoints.parquet")
+    pieces = pieces_of(spark, dataset.query("split == 'test'"))
+    for subject in (2, 1):
+        saved_models.evaluate_models(saved.where(F.col("subject_id") == subject), pieces, str(tmp_path))
+    assert sorted(pd.read_parquet(tmp_path / "untested_models").model_id) == [4, 7]
