@@ -111,7 +111,7 @@ def _live(spark: SparkSession, options: argparse.Namespace) -> None:
     source = spark.readStream.schema(LIVE_RECORDS).option("maxBytesPerTrigger", options.batch_bytes)
     stream = source.load(options.records, options.format)
 
-    def rounds() -> Iterator[None]:
+    def passes() -> Iterator[None]:
         yield
         while not options.once:
             time.sleep(options.pause)
@@ -119,10 +119,10 @@ def _live(spark: SparkSession, options: argparse.Namespace) -> None:
 
     if options.models:
         saved = spark.read.schema(MODEL_CHECKPOINTS).parquet(options.models)
-        live_stress.monitor_stress(stream, baselines, saved, options.output, options.buffer_rows, rounds())
+        live_stress.monitor_stress(stream, baselines, saved, options.output, options.buffer_rows, passes())
     else:
         rate_hz = options.rate_hz or RATE_HZ
-        live_signals.emit_live_features(stream, baselines, options.output, options.buffer_rows, rate_hz, rounds())
+        live_signals.emit_live_features(stream, baselines, options.output, options.buffer_rows, rate_hz, passes())
 
 
 def _first_study(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -30,6 +30,7 @@ from sensorframe.streaming.live_signals import (
     BUFFER_ROWS,
     HOP_ROWS,
     baseline_ends,
+    clock_fault,
     close_hops,
     measure_hops,
     seed_buffers,
@@ -165,7 +166,7 @@ def live_stress_monitor(spark: SparkSession, data_dir: str, output_dir: str | No
     feed_dir = f"{output_dir}/live_feed"
     hold_batches(in_session_order(records, "record_id"), feed_dir)
     stream = spark.readStream.schema(LIVE_RECORDS).option("recursiveFileLookup", True).parquet(feed_dir)
-    monitor_stress(stream, samples, saved, output_dir, rounds=release_batches(spark, feed_dir))
+    monitor_stress(stream, samples, saved, output_dir, passes=release_batches(spark, feed_dir))
     return spark.read.parquet(f"{output_dir}/live_stress").drop("batch")
 
 
@@ -175,9 +176,9 @@ def monitor_stress(
     saved: DataFrame,
     output_dir: str,
     buffer_rows: int = BUFFER_ROWS,
-    rounds: Iterable = (None,),
+    passes: Iterable = (None,),
 ) -> None:
-    """Predict stress from a stream of raw records, into `live_stress`. It catches up once for each of `rounds`.
+    """Predict stress from a stream of raw records, into `live_stress`. It catches up once for each of `passes`.
 
     Each hop's skin features are standardised against the baseline that the drive continues, and run through the
     subject's newest saved model, whose state carries on from hop to hop. A subject without a model borrows the
@@ -233,10 +234,11 @@ def monitor_stress(
         )
         return results, remembered
 
+    table = f"{output_dir}/live_stress"
     warning = F.when(F.col("subject_id").isNull(), "no_baseline").when(F.col("own_model").isNull(), "no_own_model")
-    for _ in rounds:
+    for _ in passes:
         staged = take_in_records(stream, output_dir)
-        memories = advance_series(staged, SESSION, "record_id", f"{output_dir}/live_stress", seeds, predict_ticks)
+        memories = advance_series(staged, SESSION, "record_id", table, seeds, predict_ticks, clock_fault())
         followed = memories.select("session_id").join(sessions, "session_id", "left")
         warnings = followed.select("session_id", "subject_id", warning.alias("warning")).dropna(subset="warning")
         warnings.write.mode("overwrite").parquet(f"{output_dir}/monitor_warnings")

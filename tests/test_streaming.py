@@ -130,6 +130,7 @@ def test_a_jump_of_the_clock_costs_no_memory_and_changes_no_feature():
 
 def test_the_hop_of_a_long_jump_is_shared_by_the_tasks_and_only_live_sessions_are_seeded(spark, folders, tmp_path):
     payloads = {tick: json.dumps({"Time": tick / 100, "GSR": 2}) for tick in [*range(1, 100), 10**7]}
+    payloads[0] = json.dumps({"Time": 1e300})
     records = [{"record_id": tick, "session_id": 1, "payload": text} for tick, text in payloads.items()]
     write_table(tmp_path, "live_records", records)
     stream = spark.readStream.schema(LIVE_RECORDS).parquet(f"{tmp_path}/*.parquet")
@@ -142,6 +143,7 @@ def test_the_hop_of_a_long_jump_is_shared_by_the_tasks_and_only_live_sessions_ar
     assert extent == (10**7, 101, 10**7 + 100, sum(range(101, 10**7 + 101)), pytest.approx(3, abs=0.01))
     assert emitted.groupBy("_metadata.file_name").count().agg(F.max("count")).first()[0] < 0.4 * 10**7
     assert read_upserted(spark, f"{tmp_path}/out/live_features_memory", "session_id BIGINT").collect() == [(1,)]
+    assert pd.read_parquet(tmp_path / "out/live_features_set_aside").reason.tolist() == ["time_out_of_range"]
 
 
 def test_a_busy_session_is_cut_into_stretches(session_with, tmp_path):
