@@ -42,6 +42,7 @@ MAX_LANGUAGES = 500
 LONGEST_GRAM = 4
 HASH_BITS = 14
 N_FEATURES = 2**HASH_BITS
+PART_CHARACTERS = 2**21
 # The price of a training error, and when the solver stops.
 COST = 4.0
 TOLERANCE = 0.01
@@ -212,15 +213,19 @@ def gram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     kept = in_word | np.roll(in_word, 1) | (np.diff(characters.owners, prepend=-1) > 0)
     points, owners = np.where(in_word, characters.points, ord(" "))[kept], characters.owners[kept]
 
-    cells, hashes = [], np.zeros(len(points) + 1, np.uint32)
-    for skip in range(min(LONGEST_GRAM, len(points))):
-        hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ points[skip:]) * np.uint32(0x9E3779B1)
-        within_text = owners[skip:] == owners[: len(hashes)]
-        cells.append((owners[skip:] * N_FEATURES + (hashes >> (32 - HASH_BITS)).view(np.int32))[within_text])
-    counts = np.bincount(np.concatenate([owners[:0], *cells]), minlength=len(texts) * N_FEATURES)
-
-    features = np.ones((len(texts), N_FEATURES + 1), np.float32)
+    features = np.zeros((len(texts), N_FEATURES + 1), np.float32)
+    features[:, -1] = 1
     grams = features[:, :-1]
-    grams[:] = counts.reshape(grams.shape)
+    # A very long text is counted a part at a time. Each part reads as far ahead as its last n-grams reach.
+    for first in range(0, len(points), PART_CHARACTERS):
+        hashes = np.zeros(min(PART_CHARACTERS, len(points) - first), np.uint32)
+        cells = []
+        for skip in range(LONGEST_GRAM):
+            last_points, last_owners = (values[first + skip :][: len(hashes)] for values in (points, owners))
+            hashes = hashes[: len(last_points)]
+            hashes = (hashes ^ (hashes >> 15) ^ last_points) * np.uint32(0x9E3779B1)
+            within_text = last_owners == owners[first:][: len(hashes)]
+            cells.append((last_owners * N_FEATURES + (hashes >> (32 - HASH_BITS)).view(np.int32))[within_text])
+        grams += np.bincount(np.concatenate(cells), minlength=grams.size).reshape(grams.shape).astype(np.float32)
     grams /= np.maximum(grams.sum(axis=1, keepdims=True), 1)
     return np.sqrt(features, out=features), has_letter
