@@ -30,6 +30,7 @@ ATTEMPTS_PER_LENGTH = 4
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 HEXTET = "[0-9A-Fa-f]{1,4}"
 COUNTRY_CODE = r"(?>[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+ASSIGNMENT = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?"""
 SHAPES = (
     (
         "email",
@@ -39,12 +40,8 @@ SHAPES = (
     ),
     ("secret", "(?:AKIA|ASIA)", "[A-Z0-9]{16}", ""),
     ("secret", "(?:gh[opsur]_|sk_live_|xox[bp]-)", "[A-Za-z0-9-]{20,255}", ""),
-    (
-        "secret",
-        r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?""",
-        r"""(?=[^\s"']{0,255}\d)[^\s"']{7,4095}[A-Za-z0-9]""",
-        "",
-    ),
+    ("secret", rf"""{ASSIGNMENT}["']""", r"""[^\s"']{5,4095}[A-Za-z0-9]""", ""),
+    ("secret", ASSIGNMENT, r"""(?=[^\s"']{0,255}\d)[^\s"']{5,4095}[A-Za-z0-9]""", ""),
     ("iban", "", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?", ""),
     ("card", "", r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}", ""),
     ("ssn", "", r"\d{3}-\d{2}-\d{4}", ""),
@@ -199,7 +196,7 @@ def assign_surrogates(entities: DataFrame, key: str, given_names: Sequence[str]
     """Give each distinct `kind` and `value` a `surrogate` that no other value of its kind has.
 
     Listed given names trade places within their line. All other surrogates are drawn, and must not be a real value
-    either. Where draws collide the lowest value wins, and the others draw again in the next round.
+    either. Where draws collide the lowest value wins, and the others draw again.
     """
     enable_checkpoints(entities.sparkSession)
     entities = entities.checkpoint()
