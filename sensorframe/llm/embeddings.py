@@ -3,6 +3,9 @@
 Each half of a vector has its own codebook, and a pair of codes is a cell of a grid. A vector lives in its nearest
 cell and visits the next nearest ones, as many as the target recall needs. It is verified against their residents by
 the exact cosine, so a link may be missed but is never false.
+
+Near copies of one vector may be a large part of the table. Those within half the linking angle of their centre are
+all linked with each other, so such a crowd is counted, and verified only against the vectors outside it.
 """
 
 import logging
@@ -13,7 +16,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.llm.linking import connected_components, tiles, unite
@@ -31,7 +34,7 @@ RECALL_QUERIES = 2**10
 # The codebooks grow with the table, so that an average cell keeps about this many residents.
 CELL_ROWS = 64
 FEWEST_CODES, MOST_CODES = 8, 4096
-K_MEANS_ROUNDS = 10
+K_MEANS_STEPS = 10
 # The most vector components in one slice of a tile, and the most entries in one matrix of distances or cosines.
 SLICE_VALUES = 2**21
 BLOCK_VALUES = 2**21
@@ -72,7 +75,7 @@ def group_similar_vectors(
     if distinct.isEmpty():
         return members.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
 
-    index = fit_index(distinct, min_cosine, target_recall, sample_rows)
+    index = fit_index(distinct, min_cosine, target_recall, sample_rows, slice_values)
 
     @F.arrow_udf("ARRAY<INT>")
     def nearest_cells(vectors: pa.Array) -> pa.Array:
@@ -83,24 +86,27 @@ def group_similar_vectors(
     slice_rows = max(1, slice_values // index.dimensions)
     band_cells = max(1, slice_rows // (CELL_ROWS * index.n_probes))
     bands = F.array_distinct(F.transform("cells", lambda cell: cell - cell % index.n_codes % band_cells))
+    crowd = _crowd_of(vector, index.crowd_centres, min_cosine).alias("clique")
     visits = (
-        distinct.select("node", "copies", vector, nearest_cells(vector).alias("cells"))
+        distinct.select("node", "copies", vector, nearest_cells(vector).alias("cells"), crowd)
         .withColumn("dimensions", F.size(vector))
         .withColumn("band", F.explode(bands))
     )
-    verified = (
-        tiles(visits, ["dimensions", "band"], slice_rows)
-        .applyInArrow(
-            lambda tile: _verify_tile(tile, index.n_codes, band_cells, min_cosine),
-            "node BIGINT, parent BIGINT, n_links BIGINT",
-        )
-        .checkpoint()
+    verified = tiles(visits, ["dimensions", "band"], slice_rows, F.col("clique")).applyInArrow(
+        lambda tile: _verify_tile(tile, index.n_codes, band_cells, min_cosine),
+        "node BIGINT, parent BIGINT, n_links BIGINT",
     )
 
+    # There are no more crowds than recall queries.
+    in_crowds = distinct.select("node", "copies", crowd).where(F.col("clique") > 0)
+    crowds = in_crowds.groupBy("clique").agg(F.min("node").alias("parent"), F.sum("copies").alias("size"))
+    counted = in_crowds.join(F.broadcast(crowds), "clique").select("node", "parent", F.col("size") - F.col("copies"))
+    links = verified.union(counted).checkpoint()
+
     linked = (
         distinct.select("digest", "node", "copies")
-        .join(verified.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-        .join(connected_components(verified), "node", "left")
+        .join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
+        .join(connected_components(links), "node", "left")
         .select(
             "digest",
             (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
@@ -117,11 +123,12 @@ def group_similar_vectors(
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """Two codebooks, the number of cells that a vector visits, and the recall measured with it."""
+    """Two codebooks, the number of cells that a vector visits, the recall measured with it, and any crowds."""
 
     codebooks: tuple[np.ndarray, np.ndarray]
     n_probes: int = 1
     recall: float = math.nan
+    crowd_centres: tuple[np.ndarray, ...] = ()
 
     @property
     def n_codes(self) -> int:
@@ -161,13 +168,18 @@ class MultiIndex:
 
 
 def fit_index(
-    vectors: DataFrame, min_cosine: float, target_recall: float, sample_rows: int = SAMPLE_ROWS
+    vectors: DataFrame,
+    min_cosine: float,
+    target_recall: float,
+    sample_rows: int = SAMPLE_ROWS,
+    slice_values: int = SLICE_VALUES,
 ) -> MultiIndex:
     """Fit the codebooks on a sample of the distinct, usable `embedding` values, and choose the number of probes.
 
     Probes are added until the index finds the target share of the hardest pairs, which are made by turning sampled
     vectors to exactly `min_cosine`. Recall is then measured on real pairs by brute force, and probes are added
     again while it falls short. The index takes the sample's commonest length; others are cut or padded to it.
+    Near copies count as a crowd if the sample suggests that they would fill half a slice.
     """
     if not 0 < target_recall <= 1:
         raise ValueError("The target recall must lie above 0 and be at most 1.")
@@ -196,7 +208,33 @@ def fit_index(
     while (recall := _measure_recall(comparable, index, query_nodes, queries, min_cosine)) < target_recall:
         index = index.widened(1.5)
     log.info("Visiting %d of %d cells gives a recall of %.3f.", index.n_probes, n_codes**2, recall)
-    return replace(index, recall=recall)
+    fewest_members = max(2, slice_values / dimensions / 2 * len(points) / n_vectors)
+    return replace(index, recall=recall, crowd_centres=_find_crowds(points, min_cosine, fewest_members))
+
+
+def _find_crowds(points: np.ndarray, min_cosine: float, fewest_members: float) -> tuple[np.ndarray, ...]:
+    """The centres of the dense spots of a random sample. A large crowd is sure to have one of its first points."""
+    centres, is_free = [], np.ones(len(points), bool)
+    for seed, point in enumerate(points[:RECALL_QUERIES]):
+        near = is_free & (points @ point >= min_cosine) if is_free[seed] else []
+        if np.count_nonzero(near) >= fewest_members:
+            centres.append(points[near].sum(axis=0) / np.linalg.norm(points[near].sum(axis=0)))
+            is_free &= ~near
+    return tuple(centres)
+
+
+def _crowd_of(vector: Column, centres: tuple[np.ndarray, ...], min_cosine: float) -> Column:
+    """The number, from 1, of the first centre within half the linking angle of a vector; 0 if there is none."""
+    if not centres:
+        return F.lit(0)
+    half_angle_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
+
+    @F.arrow_udf("long")
+    def first_centre(vectors: pa.Array) -> pa.Array:
+        within = unit_vectors(vectors, len(centres[0])) @ np.transpose(centres) >= half_angle_cosine
+        return pa.array(np.where(within.any(axis=1), within.argmax(axis=1) + 1, 0))
+
+    return F.when(F.size(vector) == len(centres[0]), first_centre(vector)).otherwise(0)
 
 
 def _k_means(points: np.ndarray, n_codes: int, random: np.random.Generator) -> np.ndarray:
@@ -206,7 +244,7 @@ def _k_means(points: np.ndarray, n_codes: int, random: np.random.Generator) -> n
     for code in range(n_codes):
         centres[code] = points[random.choice(len(points), p=gaps / gaps.sum())]
         gaps = np.minimum(gaps, ((points - centres[code]) ** 2).sum(axis=1) + 1e-12)
-    for _ in range(K_MEANS_ROUNDS):
+    for _ in range(K_MEANS_STEPS):
         codes = np.concatenate([_distances(points[part], centres).argmin(1) for part in _blocks(len(points), n_codes)])
         sums, sizes = np.zeros_like(centres), np.bincount(codes, minlength=n_codes)[:, None]
         np.add.at(sums, codes, points)
@@ -243,7 +281,7 @@ def _would_meet(left_cells: np.ndarray, right_cells: np.ndarray) -> np.ndarray:
 
 def _verify_tile(tile: pa.Table, n_codes: int, band_cells: int, min_cosine: float) -> pa.Table:
     """Compare each cell's residents with its visitors; return each vector's links there, and one it is connected to."""
-    nodes, copies, slices = (tile[name].to_numpy() for name in ("node", "copies", "slice"))
+    nodes, copies, slices, crowds = (tile[name].to_numpy() for name in ("node", "copies", "slice", "clique"))
     vectors = unit_vectors(tile["embedding"].combine_chunks(), tile["dimensions"][0].as_py())
     cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     homes = cells[:, 0]
@@ -251,9 +289,10 @@ def _verify_tile(tile: pa.Table, n_codes: int, band_cells: int, min_cosine: floa
     one_slice = tile["low"][0] == tile["high"][0]
 
     roots, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-    for cell, own_slice in set(zip(homes[in_band].tolist(), slices[in_band].tolist())):
-        residents = np.flatnonzero((homes == cell) & (slices == own_slice))
-        callers = np.flatnonzero((cells == cell).any(axis=1) & (one_slice | (slices != own_slice)))
+    for cell, own_slice, crowd in np.unique(np.column_stack([homes, slices, crowds])[in_band], axis=0):
+        residents = np.flatnonzero((homes == cell) & (slices == own_slice) & (crowds == crowd))
+        to_compare = (one_slice | (slices != own_slice)) & ((crowd == 0) | (crowds != crowd))
+        callers = np.flatnonzero((cells == cell).any(axis=1) & to_compare)
         resident_vectors, resident_cells = vectors[residents], cells[residents]
         for block in _blocks(len(callers), len(residents)):
             close = vectors[callers[block]] @ resident_vectors.T >= min_cosine

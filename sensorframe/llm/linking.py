@@ -8,7 +8,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from sensorframe.operators.skew import skew_join
@@ -18,22 +18,37 @@ LINKS_PER_TASK = 2**20
 LINKS = "node BIGINT, parent BIGINT"
 
 
-def tiles(rows: DataFrame, keys: list[str], slice_rows: int) -> GroupedData:
+def tiles(rows: DataFrame, keys: list[str], slice_rows: int, clique: Column | None = None) -> GroupedData:
     """Group rows so that any two with equal keys meet, although no group has much over twice `slice_rows` rows.
 
     A crowded bucket is cut into slices by `node`, and each pair of slices `low <= high` is a group. Two rows are to
     be compared in a group if their `slice` differs, or if it has only one slice. That holds in exactly one group.
+
+    Rows with the same positive `clique` are known to be linked and need not meet. They get slices of their own,
+    which are paired only with the others, so the work grows in proportion to a clique, not with its square.
     """
+    rows = rows.withColumn("clique", F.lit(0) if clique is None else clique)
+    bucket = Window.partitionBy(*keys)
     crowded = (
-        rows.groupBy(*keys).agg(F.ceil(F.count("*") / slice_rows).alias("n_slices")).where(F.col("n_slices") > 1)
+        rows.groupBy(*keys, "clique")
+        .count()
+        .withColumns({"n_slices": F.ceil(F.col("count") / slice_rows), "count": F.sum("count").over(bucket)})
+        .withColumn("first", F.sum("n_slices").over(bucket.orderBy("clique")) - F.col("n_slices"))
+        .withColumn("total", F.sum("n_slices").over(bucket))
+        .where(F.col("count") > slice_rows)
+        .drop("count")
     )
-    n_slices = F.coalesce("n_slices", F.lit(1))
+    first, place = F.col("first"), F.col("place")
+    skipped = F.when(F.col("clique") > 0, F.col("n_slices")).otherwise(0)
+    n_partners = F.col("total") - skipped
     return (
-        skew_join(rows, crowded, keys, "left")
-        .withColumn("slice", F.pmod(F.xxhash64("node"), n_slices))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+        skew_join(rows, crowded, [*keys, "clique"], "left")
+        .fillna({"first": 0, "n_slices": 0, "total": 1})
+        .withColumn("slice", first + F.pmod(F.xxhash64("node"), F.greatest("n_slices", F.lit(1))))
+        .withColumn("place", F.explode(F.when(n_partners > 0, F.sequence(F.lit(0), n_partners - 1))))
+        .withColumn("partner", F.when(place < first, place).otherwise(place + skipped))
         .withColumns({"low": F.least("slice", "partner"), "high": F.greatest("slice", "partner")})
-        .drop("n_slices", "partner")
+        .drop("n_slices", "first", "total", "place", "partner")
         .groupBy(*keys, "low", "high")
     )
 
@@ -50,7 +65,7 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """From links between `node` and `parent`, give `component_id`, the lowest id that a `node` can reach.
 
-    Nodes that are the lowest of their component are not listed. In each round, tasks contract about
+    Nodes that are the lowest of their component are not listed. In each pass, tasks contract about
     `links_per_task` links each into stars, and then every node is moved up to its grandparent. Links are dealt by
     their higher end, so the centre of a large star does not draw them into one task.
     """

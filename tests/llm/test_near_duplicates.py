@@ -10,9 +10,10 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from sensorframe.llm import embeddings, simhash
-from sensorframe.llm.linking import LINKS, connected_components
+from sensorframe.llm.linking import LINKS, connected_components, tiles
 from tests.llm.conftest import ODD_TEXTS, prose
 
 
@@ -49,6 +50,12 @@ def test_components_of_a_chain_a_hub_and_loose_pairs(spark, links_per_task):
     assert sorted(found) == [pair for pair in enumerate(lowest_reachable(600, pairs)) if pair[0] != pair[1]]
 
 
+def test_tiles_are_bounded_and_a_clique_is_not_paired_with_itself(spark):
+    rows = spark.range(5150).select(F.col("id").alias("node"), F.lit("one").alias("bucket"))
+    sizes = tiles(rows, ["bucket"], 100, clique=(F.col("node") >= 150).cast("int")).count().toPandas()["count"]
+    assert len(sizes) == 3 + 2 * 50 and sizes.max() < 250
+
+
 @pytest.mark.parametrize("max_distance", [0, 1, 3, 4, 7, 12])
 def test_bit_sliced_comparison_equals_counting_bits(max_distance):
     random_bits = np.random.default_rng(max_distance)
@@ -128,7 +135,9 @@ def test_pairs_near_the_threshold_are_recalled_and_none_below_it_is_linked(spark
 @pytest.mark.parametrize("slice_values", [embeddings.SLICE_VALUES, 16 * 100])
 def test_a_crowd_of_near_copies_is_counted_exactly(spark, slice_values):
     draw = np.random.default_rng(2)
-    crowd = draw.normal(size=16) + 0.2 * draw.normal(size=(300, 16))
+    # Two crowds lie side by side, each with a dense core and a fringe.
+    centres = draw.normal(size=16) + 0.3 * draw.normal(size=(2, 16))
+    crowd = centres.repeat(200, axis=0) + draw.uniform(0.02, 0.25, (400, 1)) * draw.normal(size=(400, 16))
     vectors = draw.permutation(np.concatenate([crowd, crowd[:20], crowd[:5], draw.normal(size=(500, 16))]))
     table = vector_table(spark, list(vectors))
     found = embeddings.group_similar_vectors(table, target_recall=1, slice_values=slice_values)
