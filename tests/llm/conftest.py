@@ -1,7 +1,6 @@
-"""Small corpora for the training-data operators. All texts are made up for the tests."""
+"""Small corpora for the training-data operators, and the folders of the sample tables and the tokenizers."""
 
 import os
-import random
 from collections.abc import Callable, Iterable
 from pathlib import Path
 
@@ -15,14 +14,6 @@ CLASHING_NAMES = (
     *("score", "quality", "toxic", "held_out", "n_words", "spans", "fingerprint", "component_id", "node", "count"),
     *("lines", "removed_lines", "entities", "kind", "value", "names", "token_ids", "n_tokens", "rank", "row"),
 )
-ODD_TEXTS = [None, "", " \n\t ", "x", "12345 !!!", "Ünïcödé ΣΊΣΥΦΟΣ İ 漢字 😀 é", "a\x00b\x1c\r\nc d"]
-
-
-def prose(seed: int, n_words: int, syllables: str = "ka lo mi ren tu sa ve or pli dan e nu") -> str:
-    """Sentences of invented words."""
-    draw = random.Random(seed)
-    words = ["".join(draw.choices(syllables.split(), k=draw.randint(1, 4))) for _ in range(n_words)]
-    return " ".join(" ".join(words[first : first + 9]).capitalize() + "." for first in range(0, n_words, 9))
 
 
 @pytest.fixture(scope="session")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorframe.llm import language, quality, toxicity
-from tests.llm.conftest import ODD_TEXTS, prose
+from tests.llm.texts import ODD_TEXTS, prose
 
 LABELS = "doc_id BIGINT, quality INT, toxic INT"
 # Invented languages. The first three are close relatives, which differ in one syllable.

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
-from tests.llm.conftest import ODD_TEXTS, prose
+from tests.llm.texts import ODD_TEXTS, prose
 
 FOOTER = "This made-up footer stands below several documents of the corpus."
 QUESTION = prose(900, 45)

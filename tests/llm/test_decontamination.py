@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from sensorframe.llm.decontamination import contamination_report, mark_contamination
-from tests.llm.conftest import ODD_TEXTS, prose
+from tests.llm.texts import ODD_TEXTS, prose
 
 BENCHMARK = "item_id BIGINT, text STRING"
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.llm import embeddings, simhash
 from sensorframe.llm.linking import LINKS, connected_components, tiles
-from tests.llm.conftest import ODD_TEXTS, prose
+from tests.llm.texts import ODD_TEXTS, prose
 
 
 def lowest_reachable(n_nodes: int, pairs) -> list[int]:

@@ -7,7 +7,7 @@ import pytest
 
 from sensorframe.llm.repeated_lines import line_deduplicated_documents, remove_repeated_runs
 from sensorframe.operators.skew import BROADCAST_BYTES, CHUNK_ROWS
-from tests.llm.conftest import ODD_TEXTS
+from tests.llm.texts import ODD_TEXTS
 
 
 def plainly_deduplicated(texts: list[str | None], run_lines: int = 3, run_characters: int = 50) -> list[tuple]:

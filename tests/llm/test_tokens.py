@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from sensorframe.llm import byte_bpe, token_files
 from sensorframe.llm.token_files import HuffmanCode, limited_code_lengths, read_token_files, write_token_files
-from tests.llm.conftest import ODD_TEXTS, prose
+from tests.llm.texts import ODD_TEXTS, prose
 
 FRAGMENTS = [*"aAé漢😀9½ \n\t\r\x0b\x1c\x85\xa0　́▁'.-", "  ", "'s", "'LL", "the", "<|endoftext|>", "<unk>"]
 FRAGMENTS += ["<|ENDOFTEXT|>", " The", "\nJ", "\u030c", "İ", "Σ", ",", "!", "*"]
