@@ -29,6 +29,9 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_PRE_TOKENS = 2**19
 
+ENCODED = "doc_id BIGINT, n_tokens BIGINT, token_ids BINARY"
+DECODED = f"{ENCODED}, decoded BINARY"
+
 # Bytes are spelled as U+0100 to U+01FF, which are all plain letters to sentencepiece.
 LETTER_OF_BYTE = {byte: 0x100 + byte for byte in range(256)}
 BYTE_OF_LETTER = {letter: byte for byte, letter in LETTER_OF_BYTE.items()}
@@ -46,7 +49,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     """Encode and decode every document, and give the number of tokens with digests of the ids and decoded bytes."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     model = sentencepiece_model(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    return decode_documents(encode_documents(documents, model), model).select(
+    return encode_and_decode(documents, model).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -92,37 +95,13 @@ def _varint(value: int) -> bytes:
     return bytes([value]) if value < 0x80 else bytes([value & 0x7F | 0x80]) + _varint(value >> 7)
 
 
-def encode_documents(documents: DataFrame, model: bytes, split_pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_documents(documents: DataFrame, model: bytes) -> DataFrame:
     """Encode whole texts into `doc_id`, `n_tokens` and `token_ids`, one row for each input row.
 
     A null text is empty and has no tokens. There are no special tokens; their names are ordinary text.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
-        unknown = processor.unk_id()
-        pre_tokens = regex.compile(split_pattern).findall
-
-        @functools.lru_cache(CACHED_PRE_TOKENS)
-        def encode_pre_token(pre_token: str) -> bytes:
-            spelled = pre_token.encode().decode("latin-1").translate(LETTER_OF_BYTE)
-            # A pre-token that is a token itself is taken whole, even if no order of merges leads to it.
-            whole = processor.piece_to_id(spelled)
-            ids = processor.encode(spelled) if whole == unknown else [whole]
-            return struct.pack(f"<{len(ids)}I", *ids)
-
-        for batch in batches:
-            for part in bounded_slices(batch["text"]):
-                texts = batch["text"][part].fill_null("").to_pylist()
-                packed = [b"".join(map(encode_pre_token, pre_tokens(text))) for text in texts]
-                yield pa.record_batch({"doc_id": batch["doc_id"][part], "token_ids": pa.array(packed, pa.binary())})
-
-    return (
-        documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-        .mapInArrow(encode, "doc_id BIGINT, token_ids BINARY")
-        .select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
-    )
+    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    return texts.mapInArrow(lambda batches: _encode(batches, model), ENCODED)
 
 
 def decode_documents(tokens: DataFrame, model: bytes) -> DataFrame:
@@ -130,21 +109,47 @@ def decode_documents(tokens: DataFrame, model: bytes) -> DataFrame:
 
     Null ids decode to no bytes. An id that the rank file does not have is an error.
     """
+    return tokens.select("doc_id", "n_tokens", "token_ids").mapInArrow(lambda batches: _decode(batches, model), DECODED)
+
+
+def encode_and_decode(documents: DataFrame, model: bytes) -> DataFrame:
+    """Both steps in one pass, for which a task needs one Python worker instead of two."""
+    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    return texts.mapInArrow(lambda batches: _decode(_encode(batches, model), model), DECODED)
+
+
+def _encode(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+    unknown = processor.unk_id()
+    pre_tokens = regex.compile(SPLIT_PATTERN).findall
+
+    @functools.lru_cache(CACHED_PRE_TOKENS)
+    def encode_pre_token(pre_token: str) -> bytes:
+        spelled = pre_token.encode().decode("latin-1").translate(LETTER_OF_BYTE)
+        # A pre-token that is a token itself is taken whole, even if no order of merges leads to it.
+        whole = processor.piece_to_id(spelled)
+        ids = processor.encode(spelled) if whole == unknown else [whole]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    for batch in batches:
+        for part in bounded_slices(batch["text"]):
+            texts = batch["text"][part].fill_null("").to_pylist()
+            packed = [b"".join(map(encode_pre_token, pre_tokens(text))) for text in texts]
+            n_tokens = [len(ids) // 4 for ids in packed]
+            yield pa.record_batch({"doc_id": batch["doc_id"][part], "n_tokens": n_tokens, "token_ids": packed})
+
+
+def _decode(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     pieces = processor.id_to_piece(list(range(processor.unk_id())))
     spellings = [None if piece.isascii() else piece.translate(BYTE_OF_LETTER).encode("latin-1") for piece in pieces]
-    shared = tokens.sparkSession.sparkContext.broadcast(pa.array(spellings, pa.binary()))
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in bounded_slices(batch["token_ids"]):
-                packed = batch["token_ids"][part].fill_null(b"").to_pylist()
-                spelled = shared.value.take(np.frombuffer(b"".join(packed), "<u4"))
-                if spelled.null_count:
-                    raise IndexError("A token id is not in the vocabulary.")
-                offsets = np.cumsum([0, *(len(ids) // 4 for ids in packed)])
-                decoded = pc.binary_join(pa.ListArray.from_arrays(offsets, spelled), b"")
-                yield batch[part].append_column("decoded", decoded)
-
-    encoded = tokens.select("doc_id", "n_tokens", "token_ids")
-    return encoded.mapInArrow(decode, "doc_id BIGINT, n_tokens BIGINT, token_ids BINARY, decoded BINARY")
+    bytes_of_id = pa.array(spellings, pa.binary())
+
+    for batch in batches:
+        for part in bounded_slices(batch["token_ids"]):
+            packed = batch["token_ids"][part].fill_null(b"").to_pylist()
+            spelled = bytes_of_id.take(np.frombuffer(b"".join(packed), "<u4"))
+            if spelled.null_count:
+                raise IndexError("A token id is not in the vocabulary.")
+            offsets = np.cumsum([0, *(len(ids) // 4 for ids in packed)])
+            yield batch[part].append_column("decoded", pc.binary_join(pa.ListArray.from_arrays(offsets, spelled), b""))
