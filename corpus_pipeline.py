@@ -55,7 +55,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text, null as empty, and decode it again. The digests let a reader verify both directions."""
     model = byte_bpe.sentencepiece_model(Path(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
-    return byte_bpe.decode_documents(byte_bpe.encode_documents(docs, model), model).select(
+    return byte_bpe.encode_and_decode(docs, model).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
