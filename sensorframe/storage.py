@@ -62,11 +62,14 @@ def replace_findings(findings: DataFrame, examined: DataFrame, path: str) -> boo
     """
     spark = findings.sparkSession
     enable_checkpoints(spark)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    is_rerun = folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
     findings = findings.hint("rebalance", "subject_id").checkpoint()
     findings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("subject_id").parquet(path)
 
-    reported = spark.read.schema(findings.schema).parquet(path).select("subject_id").distinct()
-    cleared = examined.select("subject_id").subtract(findings.select("subject_id").distinct())
-    for mended in reported.join(cleared, "subject_id", "left_semi").toLocalIterator():
-        findings.drop("subject_id").limit(0).write.mode("overwrite").parquet(f"{path}/subject_id={mended.subject_id}")
+    if is_rerun:
+        reported = spark.read.schema(findings.schema).parquet(path).select("subject_id").distinct()
+        cleared = examined.select("subject_id").subtract(findings.select("subject_id").distinct())
+        for (subject_id,) in reported.join(cleared, "subject_id", "left_semi").toLocalIterator():
+            findings.drop("subject_id").limit(0).write.mode("overwrite").parquet(f"{path}/subject_id={subject_id}")
     return not findings.isEmpty()
