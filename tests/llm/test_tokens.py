@@ -17,6 +17,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from sensorframe.llm import byte_bpe, token_files
+from sensorframe.llm.__main__ import main
 from sensorframe.llm.token_files import HuffmanCode, limited_code_lengths, read_token_files, write_token_files
 from tests.llm.texts import ODD_TEXTS, prose
 
@@ -145,11 +146,13 @@ def test_token_files_with_no_rows_no_ids_or_one_id(spark, tmp_path, rows, expect
     assert read_token_files(spark, str(tmp_path / "files")).orderBy("doc_id").collect() == expected
 
 
-def test_the_token_file_job_on_the_sample_corpus(spark, sample_dir, tokenizer_dir):
+def test_the_token_file_command_on_the_sample_corpus(spark, sample_dir, tokenizer_dir, tmp_path):
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / token_files.TOKENIZER_FILE))
     expected, start = [], 0
     for document in pd.read_parquet(f"{sample_dir}/documents.parquet").sort_values("doc_id").itertuples():
         ids = [*tokenizer.encode(document.text, add_special_tokens=False).ids, 1]
         expected.append((document.doc_id, start, len(ids), zlib.crc32(packed(ids))))
         start += len(ids)
-    assert sorted(token_files.token_file_round_trip(spark, sample_dir).collect()) == expected
+    main(["token-files", "--data", sample_dir, "--output", str(tmp_path)])
+    assert sorted(spark.read.parquet(f"{tmp_path}/results/token-files").collect()) == expected
+    assert read_token_files(spark, f"{tmp_path}/token_files").count() == len(expected)
