@@ -30,7 +30,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the later copies of runs of lines, and the documents that consist of nothing else."""
-    shortened = repeated_lines.remove_repeated_runs(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    # The other columns travel in a struct, where their names cannot clash with the operator's.
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    shortened = repeated_lines.remove_repeated_runs(docs.select("doc_id", "text", others))
     changed = F.size("removed_lines") > 0
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
