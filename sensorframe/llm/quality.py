@@ -12,8 +12,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorframe.llm.batches import DIGIT, EXCLAMATION, LOWER, PAUSE, SPACE, SYMBOL, UPPER
-from sensorframe.llm.batches import Characters, Words, bounded_slices
+from sensorframe.llm.batches import (
+    DIGIT,
+    EXCLAMATION,
+    LOWER,
+    PAUSE,
+    SPACE,
+    SYMBOL,
+    UPPER,
+    Characters,
+    Words,
+    bounded_slices,
+)
 from sensorframe.operators.skew import skew_join
 
 ACCEPTED_SCORE = 0.5

@@ -66,9 +66,11 @@ def tokenize_documents(
 ) -> DataFrame:
     """Encode whole texts with a file of the tokenizers library into `doc_id` and `token_ids`, ending in `end_id`.
 
-    No other special token is added, and a null text is empty. Set `word_by_word` for a tokenizer that lowers its
-    text, splits it at white space and before punctuation, and marks the last token of each word. Each distinct word
-    is then encoded once, which gives the same ids several times faster.
+    No other special token is added, though one that a text spells out gets its id. A null text is empty, and every
+    input row gives one row.
+
+    Set `word_by_word` for a tokenizer that lowers its text, splits it at white space and before punctuation, and
+    marks the last token of each word. Each distinct word is then encoded once, which gives the same ids much faster.
     """
     shared = documents.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
     end = struct.pack("<I", end_id)
@@ -102,6 +104,7 @@ class _Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, straight from the tokenizer."""
         packed = []
         for part in bounded_slices(texts):
             strings = texts[part].cast(pa.string()).to_pylist()
@@ -110,8 +113,10 @@ class _Encoder:
         return pa.array(packed, pa.binary())
 
     def encode_by_words(self, texts: pa.Array) -> pa.Array:
+        """The same ids, put together from those of the texts' words."""
         words, first_words = _cut_words(texts)
         numbered = words.dictionary_encode()
+        # `entries` is each distinct word's place among the known ones. Hashing the shorter list finds it faster.
         places = pc.index_in(self.words, numbered.dictionary).fill_null(-1).to_numpy()
         entries = np.full(len(numbered.dictionary), -1)
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
@@ -133,10 +138,9 @@ class _Encoder:
             bounds = 4 * np.concatenate([[0], np.flatnonzero(self.ends_word[ids]) + 1])
             one_end_each = len(bounds) == len(plain[part]) + 1
             encoded.append(_binaries(ids, bounds) if one_end_each else self.encode(plain[part]))
-        others = self.encode(words.filter(pc.invert(is_plain)))
-        return pc.replace_with_mask(
-            pc.replace_with_mask(words, is_plain, pa.concat_arrays(encoded)), pc.invert(is_plain), others
-        )
+        is_other = pc.invert(is_plain)
+        half_done = pc.replace_with_mask(words, is_plain, pa.concat_arrays(encoded))
+        return pc.replace_with_mask(half_done, is_other, self.encode(words.filter(is_other)))
 
 
 def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
