@@ -8,7 +8,6 @@ The examples are dealt into folds. Each gets its features from a lexicon, and it
 were fitted without its fold. The model therefore trusts them only as far as they carry over to unseen texts.
 """
 
-import itertools
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -121,10 +120,16 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
 
 def fit_toxicity_model(
-    documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, seeds: Sequence[str] = SEED_INSULTS
+    documents: DataFrame,
+    labels: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    max_terms: int = MAX_TERMS,
+    seeds: Sequence[str] = SEED_INSULTS,
 ) -> ToxicityModel:
     """Fit on up to `max_examples` documents whose `labels.toxic` is 0 or 1, drawn by a hash of `doc_id`.
 
+    The lexicon keeps the `max_terms` heaviest terms, which bounds the model that is sent to the tasks.
+
     Null labels and null texts are left out. Equal texts count once, as toxic if any of them is labelled so.
     Without examples every score is 0, and with one class only every text with words gets that class.
     """
@@ -147,7 +152,7 @@ def fit_toxicity_model(
         .withColumn("fold", F.pmod("example", F.lit(N_FOLDS)))
         .checkpoint()
     )
-    lexicon = _learn_lexicon(examples, seeds)
+    lexicon = _learn_lexicon(examples, seeds, max_terms)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,7 +173,7 @@ def fit_toxicity_model(
     return ToxicityModel(lexicon, ensembles, isotonic_curve(unseen_margins, toxic))
 
 
-def _learn_lexicon(examples: DataFrame, seeds: Sequence[str]) -> Lexicon:
+def _learn_lexicon(examples: DataFrame, seeds: Sequence[str], max_terms: int) -> Lexicon:
     """Weigh each word and stem by the share of its uses that lie in toxic texts; a text uses a word at most once."""
 
     @F.arrow_udf("ARRAY<STRING>")
@@ -177,7 +182,8 @@ def _learn_lexicon(examples: DataFrame, seeds: Sequence[str]) -> Lexicon:
         for part in bounded_slices(texts):
             words = Words(texts[part])
             plain = _plain_forms(words.distinct)[0].dictionary_encode()
-            uses = np.unique((words.owners << 32) | plain.indices.to_numpy()[words.codes], return_counts=True)[0]
+            uses = np.sort((words.owners << 32) | plain.indices.to_numpy()[words.codes])
+            uses = uses[np.diff(uses, prepend=-1) > 0]
             bounds = np.searchsorted(uses >> 32, np.arange(words.n_texts + 1))
             lists.append(pa.ListArray.from_arrays(bounds, plain.dictionary.take(uses & 0xFFFFFFFF)))
         return pa.concat_arrays(lists)
@@ -186,9 +192,10 @@ def _learn_lexicon(examples: DataFrame, seeds: Sequence[str]) -> Lexicon:
     tallies |= {f"toxic_{fold}": (F.col("fold") == fold) & (F.col("toxic") == 1) for fold in range(N_FOLDS)}
     word = F.col("word")
     stems = [F.when(F.length(word) >= size, F.concat(word.substr(1, size), F.lit(" "))) for size in STEM_LENGTHS]
+    seed_words = examples.sparkSession.createDataFrame(pa.table({"word": pa.array(seeds, pa.string())}))
     counted = (
         examples.select("fold", "toxic", F.explode(distinct_words("text")).alias("word"))
-        .unionByName(examples.sparkSession.range(1).select(F.explode(F.lit([*seeds, ""])).alias("word")), True)
+        .unionByName(seed_words, allowMissingColumns=True)
         .where(F.length(word).between(1, LONGEST_TERM))
         .groupBy("word")
         .agg(*(F.count_if(condition).alias(name) for name, condition in tallies.items()))
@@ -212,7 +219,7 @@ def _learn_lexicon(examples: DataFrame, seeds: Sequence[str]) -> Lexicon:
         counted.select("term", F.array(*(weight(left_out) for left_out in range(N_FOLDS + 1))).alias("weights"))
         .where(F.array_max("weights") > 0)
         .orderBy(F.array_max("weights").desc(), "term")
-        .limit(MAX_TERMS)
+        .limit(max_terms)
         .toArrow()
     )
     weights = table["weights"].combine_chunks().flatten().to_numpy().reshape(-1, N_FOLDS + 1)
@@ -324,5 +331,5 @@ def isotonic_curve(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray,
             low, _, earlier_positives, earlier_size = pools.pop()
             positives, size = positives + earlier_positives, size + earlier_size
         pools.append((low, high, positives, size))
-    corners = list(itertools.chain.from_iterable((low, high) for low, high, _, _ in pools))
+    corners = [margin for low, high, _, _ in pools for margin in (low, high)]
     return np.array(corners), np.repeat([positives / size for _, _, positives, size in pools], 2)
