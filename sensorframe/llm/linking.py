@@ -65,8 +65,8 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """From links between `node` and `parent`, give `component_id`, the lowest id that a `node` can reach.
 
-    Nodes that are the lowest of their component are not listed. In each pass, tasks contract about
-    `links_per_task` links each into stars, and then every node is moved up to its grandparent. Links are dealt by
+    Nodes that are the lowest of their component are not listed. In each pass, tasks reduce about
+    `links_per_task` links each to stars, and then every node is moved up to its grandparent. Links are dealt by
     their higher end, so the centre of a large star does not draw them into one task.
     """
     enable_checkpoints(links.sparkSession)
