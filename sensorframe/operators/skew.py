@@ -57,7 +57,8 @@ def skew_join(
         .checkpoint()
     )
     salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(heavy, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    salted = rows.join(heavy, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*hashable), salts))
     repeated = facts.join(heavy, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt", "_salts")
 
