@@ -43,7 +43,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest `doc_id` of each SimHash group. Null and wordless texts are one such group."""
     copies = simhash.group_near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return skew_join(docs, copies, ["doc_id"], "left_anti").select(*docs.columns)
+    return skew_join(docs, copies, ["doc_id"], "left_anti").to(docs.schema)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     marked = decontamination.mark_contamination(docs.select("doc_id", "text"), benchmark)
     leaks = marked.where(F.col("contaminated")).select("doc_id")
-    return skew_join(docs, leaks, ["doc_id"], "left_anti").select(*docs.columns)
+    return skew_join(docs, leaks, ["doc_id"], "left_anti").to(docs.schema)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
