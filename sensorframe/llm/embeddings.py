@@ -71,7 +71,13 @@ def group_similar_vectors(
     )
     members = digested.select("vec_id", "digest").distinct().checkpoint()
     classes = members.groupBy("digest").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    distinct = digested.drop("vec_id").dropDuplicates(["digest"]).join(classes, "digest").checkpoint()
+    distinct = (
+        digested.select(F.col("digest").alias("own_digest"), vector)
+        .dropDuplicates(["own_digest"])
+        .join(classes, F.col("own_digest") == F.col("digest"))
+        .drop("own_digest")
+        .checkpoint()
+    )
     if distinct.isEmpty():
         return members.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
 
