@@ -11,6 +11,7 @@ import base64
 import functools
 import os
 import struct
+import unicodedata
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -21,12 +22,14 @@ import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from sensorframe.llm.batches import bounded_slices
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The GPT-2 pattern that cuts a text into pre-tokens. No token crosses from one into the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PRE_TOKEN = regex.compile(SPLIT_PATTERN)
 CACHED_PRE_TOKENS = 2**19
 
 ENCODED = "doc_id BIGINT, n_tokens BIGINT, token_ids BINARY"
@@ -118,10 +121,23 @@ def encode_and_decode(documents: DataFrame, model: bytes) -> DataFrame:
     return texts.mapInArrow(lambda batches: _decode(_encode(batches, model), model), DECODED)
 
 
+def pre_tokens(text: str) -> list[str]:
+    """Cut a text by the split pattern, with the letters and digits that tiktoken knows.
+
+    The `regex` module knows more recent ones too. The tokenizers library has tiktoken's Unicode tables, so it decides
+    on the characters that are new to Python. A symbol stands in for those that it takes for neither.
+    """
+    recent = "" if text.isascii() else "".join(char for char in set(text) if unicodedata.category(char) == "Cn")
+    if not recent:
+        return PRE_TOKEN.findall(text)
+    symbols = normalizers.Replace(Regex(r"[\p{L}\p{N}]"), "").normalize_str(recent)
+    masked = text.translate(dict.fromkeys(map(ord, symbols), "#"))
+    return [text[match.start() : match.end()] for match in PRE_TOKEN.finditer(masked)]
+
+
 def _encode(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     unknown = processor.unk_id()
-    pre_tokens = regex.compile(SPLIT_PATTERN).findall
 
     @functools.lru_cache(CACHED_PRE_TOKENS)
     def encode_pre_token(pre_token: str) -> bytes:

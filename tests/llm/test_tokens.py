@@ -22,7 +22,7 @@ from sensorframe.llm.token_files import HuffmanCode, limited_code_lengths, read_
 from tests.llm.texts import ODD_TEXTS, prose
 
 FRAGMENTS = [*"aAé漢😀9½ \n\t\r\x0b\x1c\x85\xa0　́▁'.-", "  ", "'s", "'LL", "the", "<|endoftext|>", "<unk>"]
-FRAGMENTS += ["<|ENDOFTEXT|>", " The", "\nJ", "\u030c", "İ", "Σ", ",", "!", "*"]
+FRAGMENTS += ["<|ENDOFTEXT|>", " The", "\nJ", "\u030c", "İ", "Σ", ",", "!", "*", "\u1c89", "\U000323b0"]
 TOKENS = "doc_id BIGINT, token_ids BINARY"
 
 
@@ -56,6 +56,17 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(corpus, tokenizer_di
         assert (row.n_tokens, row.token_ids, row.decoded) == (len(ids), packed(ids), text.encode())
 
 
+def test_every_character_is_cut_as_tiktoken_cuts_it():
+    characters = "".join(chr(point) for point in range(0x80, 0x40000) if not 0xD800 <= point < 0xE000)
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    for kind, example in ((r"\p{L}", "a"), (r"\p{N}", "1")):
+        # An encoding keeps only what its pattern matches, and a pre-token holds characters of only one kind.
+        encoding = tiktoken.Encoding("kind", pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+        pieces = byte_bpe.pre_tokens("\n".join(example + character for character in characters))
+        joined = "".join(piece[1:] for piece in pieces if piece[0] == example)
+        assert set(joined) == set(encoding.decode(encoding.encode_ordinary(characters)))
+
+
 def test_a_token_that_no_merge_reaches_and_a_gap_in_the_ranks(corpus, tmp_path):
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"abc": 256, b"yz": 258, b"xy": 259}
     rank_file = tmp_path / "tiny.tiktoken"
