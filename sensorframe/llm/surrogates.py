@@ -31,6 +31,14 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 HEXTET = "[0-9A-Fa-f]{1,4}"
 COUNTRY_CODE = r"(?>[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 ASSIGNMENT = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?"""
+NAME_WORD = r"\p{Lu}(?:\p{Ll}{1,2}\p{Lu}|['’]\p{Lu})?\p{Ll}{1,30}+(?!\p{L})"
+STREET_NAME = rf"{NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}}"
+HOUSE_NUMBER = r"[1-9]\d{0,4}[A-Za-z]?"
+# The words for a street: behind its name, joined to its name, between number and name, and ahead of both.
+STREET_BEHIND = "Street|Avenue|Road|Boulevard|Lane|Drive|St|Ave|Rd|Blvd"
+STREET_JOINED = "straße|strasse|gasse|allee|platz|weg|straat"
+STREET_BETWEEN = "rue|avenue|boulevard"
+STREET_AHEAD = r"Calle|Avenida|Piazza|Via|Rua|улица|ул\."
 SHAPES = (
     (
         "email",
@@ -47,8 +55,13 @@ SHAPES = (
     ("ssn", "", r"\d{3}-\d{2}-\d{4}", ""),
     ("ipv4", r"(?<!\d\.)", rf"(?:{OCTET}\.){{3}}{OCTET}", r"(?!\.\d)"),
     ("ipv6", "", rf"(?:{HEXTET}:){{2}}(?:(?:{HEXTET}:){{5}}{HEXTET}|(?:{HEXTET}:){{0,4}}(?::{HEXTET}){{1,5}})", ""),
+    ("mac", "", "[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}", ""),
     ("phone", r"(?:\+?1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", ""),
     ("phone", rf"\+{COUNTRY_CODE}", r"(?:[ ()-]{0,2}\d){7,12}", ""),
+    ("address", "", f"{HOUSE_NUMBER} {STREET_NAME}", f" (?:{STREET_BEHIND})"),
+    ("address", "", rf"\p{{Lu}}\p{{Ll}}{{5,30}}+(?<={STREET_JOINED}) {HOUSE_NUMBER}", ""),
+    ("address", "", f"{HOUSE_NUMBER},? (?:{STREET_BETWEEN}) (?:de la |des? |du )?{STREET_NAME}", ""),
+    ("address", f"(?:{STREET_AHEAD}) (?:de la |del? |d[aio] )?+", f"{STREET_NAME},? {HOUSE_NUMBER}", ""),
 )
 STRUCTURED = "|".join(f"{head}(?:{core}){tail}" for _, head, core, tail in SHAPES)
 
@@ -62,7 +75,6 @@ GIVEN_NAMES = (
     "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος",
 )
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Mme", "Mlle", "Sr", "Sra", "Г-н", "Г-жа")
-NAME_WORD = r"\p{Lu}(?:\p{Ll}{1,2}\p{Lu}|['’]\p{Lu})?\p{Ll}{1,30}+(?!\p{L})"
 # Endings that tell the gender of a name that is not listed. They stay, and the stem before them is replaced.
 NAME_ENDINGS = "ова|ева|ина|ская|ов|ев|ин|ский|ová|ova|ska|ski|dóttir|son|ος|ης|ας|ου|[aoаяηα]"
 
@@ -76,6 +88,13 @@ ALPHABETS = (
     ("[αεηιουωάέήίόύώ]", "αεηιο"),
     (r"\p{IsGreek}", "βγδζθκλμνπρστφχ"),
     (r"\p{IsHan}", "王李张刘陈杨黄赵吴周徐孙马朱胡郭"),
+    (r"\p{IsHiragana}", "あかきくさしたちなのはまみやゆり"),
+    (r"\p{IsKatakana}", "アカキクサシタチナノハマミヤユリ"),
+    (r"\p{IsHangul}", "김이박최정강조윤장임한오서신권민"),
+    (r"\p{IsArabic}", "بتجحدرزسشعفقكلمن"),
+    (r"\p{IsHebrew}", "בגדהזחטכלמנספקרש"),
+    (r"\p{IsDevanagari}", "कगचजतदनपबमयरलवसह"),
+    (r"\p{IsThai}", "กขคงจชดตทนบปพมรส"),
 )
 CONSONANTS = "bcdfghklmnprstvwz"
 NOT_ALPHANUMERIC = r"[^\p{L}\p{N}]"
@@ -256,8 +275,14 @@ def _draw(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     card = F.concat(card_body, F.pmod(-_luhn_sum(F.concat(card_body, F.lit("0"))), F.lit(10)))
     country, account = value.substr(1, 2), F.substr(drawn, F.lit(5))
     iban = F.concat(country, F.lpad(98 - _mod_97(F.concat(account, country, F.lit("00"))), 2, "0"), account)
+
+    # An address keeps its word for the street, and its house number does not begin with a zero.
+    street_word = rf"(?:{STREET_JOINED})(?=\d)|(?<=\d[a-z]?)(?:{STREET_BETWEEN})"
+    restored = F.overlay(drawn, F.regexp_substr(value, F.lit(street_word)), F.regexp_instr(value, F.lit(street_word)))
+    address = F.regexp_replace(F.coalesce(restored, drawn), r"(?<!\d)0", "1")
     surrogate = (
         F.when(kind == "card", card)
+        .when(kind == "address", address)
         .when(kind == "iban", iban)
         .when(kind.isin("phone", "ssn"), number)
         .when(kind == "ipv4", F.array_join(F.transform(F.split(value, r"\."), redraw_octet), "."))
@@ -266,11 +291,11 @@ def _draw(entities: DataFrame, key: str, attempt: int) -> DataFrame:
 
     # A name is drawn from its stem, so that the male and female forms of a family name stay related.
     name_stem = F.regexp_extract(value, f"^(.{{1,2}}.*?)(?:{NAME_ENDINGS})?$", 1)
-    extension = F.when(kind.isin("name", "email", "secret"), ("an" * growth)[:growth]).otherwise("")
+    extension = F.when(kind.isin("name", "email", "secret", "address"), ("an" * growth)[:growth]).otherwise("")
     return (
         entities.withColumn("stem", F.when(kind == "name", name_stem).otherwise(value))
         .withColumn("seed", F.concat_ws("\n", F.lit(key), kind, stem, F.lit(attempt), F.lit("")))
-        .withColumn("is_hexadecimal", kind.isin("secret", "ipv6") & value.rlike("^[0-9a-f]+$"))
+        .withColumn("is_hexadecimal", kind.isin("secret", "ipv6", "mac") & value.rlike("^[0-9a-f]+$"))
         .withColumn("drawn", F.array_join(F.transform(F.split(F.concat(stem, extension), ""), redraw), ""))
         .select("kind", "value", surrogate.alias("surrogate"))
     )
