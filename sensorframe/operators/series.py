@@ -9,7 +9,8 @@ A Spark window hands a whole partition to one task, which fails once a single re
 
 A window that looks a fixed number of rows around reads a margin copied from the neighbouring chunks. What may lie
 any distance away comes from `with_neighbours`, `with_running` and `with_totals`, which pass one summary row per
-chunk along the series. As long as no series is long, all of this comes down to one shuffle and plain windows.
+chunk along the series. `across_seams` spares a chain of such steps its summaries. As long as no series is long,
+all of this comes down to one shuffle and plain windows.
 """
 
 from collections.abc import Callable, Mapping
@@ -143,6 +144,58 @@ def with_totals(rows: DataFrame, keys: list[str], totals: Mapping[str, Column])
     return skew_join(rows, of_long_series, keys, "left").withColumns(merged).drop("_totals")
 
 
+def across_seams(
+    rows: DataFrame, keys: list[str], landmarks: list[Column], calculate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Run a chain of `with_neighbours` and `with_running` steps in one pass over the chunks, however long it is.
+
+    `landmarks` are conditions, one for each kind of landmark. What `calculate` makes of a row may depend on the rows
+    from the second last landmark of each kind to the next one; at the start of a series, up to the second one. Most
+    rows find all that in their own chunk. The few at the seams are calculated again, as much shorter series.
+    A chunk with too few landmarks lies wholly in a seam, and seams that grow long are cut in turn.
+
+    `rows` are split series without their margins. Of their numbering, only `pos` is left in the result.
+    """
+    rows, layout = rows.drop("length", "own"), rows.schema["chunk"].metadata
+    if not layout["chunks"]:
+        return calculate(rows).drop("chunk")
+
+    # Rows in `_inner` need no other chunk. Those in `_core` are not even read by a row that does.
+    pos, inner, core = F.col("pos"), F.col("_inner"), F.col("_core")
+    kinds = [f"_landmarks_{number}" for number in range(len(landmarks))]
+    places = [F.sort_array(F.collect_list(F.when(mark, pos))).alias(kind) for kind, mark in zip(kinds, landmarks)]
+
+    def overlap(firsts: list[Column], ends: list[Column]) -> Column:
+        start, end = F.col("_start"), F.col("_end")
+        return F.struct(
+            F.greatest(start, *(F.coalesce(place, end) for place in firsts)).alias("first"),
+            F.least(end, *(F.coalesce(place, start) for place in ends)).alias("end"),
+        )
+
+    seconds = [F.get(kind, 1) for kind in kinds]
+    lasts = [F.try_element_at(kind, F.lit(-1)) for kind in kinds]
+    read_to = [F.get(F.filter(kind, lambda place: place >= inner["first"]), 0) + 1 for kind in kinds]
+    read_from = [F.try_element_at(F.filter(kind, lambda place: place <= inner["end"]), F.lit(-2)) for kind in kinds]
+    bounds = (
+        rows.where(F.col("chunk") > 0)
+        .groupBy(*keys, "chunk")
+        .agg(F.min(pos).alias("_start"), (F.max(pos) + 1).alias("_end"), *places)
+        .withColumn("_inner", overlap(seconds, lasts))
+        .select(*keys, "chunk", "_inner", overlap(read_to, read_from).alias("_core"))
+        .checkpoint()
+    )
+    if layout["chunks"] <= MOST_BROADCAST_ROWS:
+        bounds = F.broadcast(bounds)
+    placed = rows.join(bounds, [*keys, "chunk"], "left").withColumns(
+        {name: (F.col(name)["first"] <= pos) & (pos < F.col(name)["end"]) for name in ("_inner", "_core")}
+    )
+
+    seams = placed.where((F.col("chunk") > 0) & ~core).drop("chunk").withColumnRenamed("pos", "_pos").checkpoint()
+    seams = split_series(seams, keys, ["_pos"]).withColumn("pos", F.col("_pos")).select(*placed.columns)
+    inside = calculate(placed.withMetadata("chunk", {"chunks": 0})).where(inner.isNull() | inner)
+    return inside.unionByName(calculate(seams).where(~inner)).drop("chunk", "_inner", "_core")
+
+
 def apply_to_chunks(
     rows: DataFrame, keys: list[str], calculate: Callable[[pa.Table], Mapping[str, Any]], added: str, reach: int
 ) -> DataFrame:

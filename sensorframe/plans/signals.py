@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorframe.functions.columns import finite, is_finite
-from sensorframe.operators.series import apply_to_chunks, split_series, with_neighbours, with_running, with_totals
+from sensorframe.operators.series import (
+    across_seams,
+    apply_to_chunks,
+    split_series,
+    with_neighbours,
+    with_running,
+    with_totals,
+)
 from sensorframe.operators.skew import skew_join
 from sensorframe.plans.recordings import (
     CODES,
@@ -69,6 +76,7 @@ NOISE_REACH = 7
 TONIC_REACH = 400
 CREST_REACH = 50
 MIN_AMPLITUDE_US = 0.05
+PHASIC_DECIMALS = 9
 # Second-order Butterworth low-pass at 3 Hz: weights of the last three inputs and of the last two outputs.
 LOW_PASS_INPUT = (0.00782, 0.01564, 0.00782)
 LOW_PASS_FEEDBACK = (1.73473, -0.76601)
@@ -175,6 +183,8 @@ def extract_features(labelled: DataFrame, highest_rate_hz: int = RATE_HZ) -> Dat
         eda = chunk["eda_raw"].to_numpy()
         rate_hz = chunk["rate_hz"][0].as_py()
         signals = {"ecg_raw": ecg, "eda_raw": eda, "ecg_clean": _clean_ecg(ecg, rate_hz), **decompose(eda, rate_hz)}
+        # The last bits of a moving mean depend on where the chunk begins, and must not break ties between crests.
+        signals["eda_phasic"] = signals["eda_phasic"].round(PHASIC_DECIMALS)
         peaks = find_r_peaks(ecg, rate_hz)
         waves = _find_waves(signals["ecg_clean"], peaks, rate_hz)
         beats = {name: pa.array(waves[name], pa.int32(), from_pandas=True) for name in ("p", "t", "t_offset")}
@@ -187,6 +197,11 @@ def extract_features(labelled: DataFrame, highest_rate_hz: int = RATE_HZ) -> Dat
             "beat": _on_peak_rows(beats, peaks, len(ecg)),
         }
 
+    def relate_landmarks(rows: DataFrame) -> DataFrame:
+        beat_rate = F.when(F.col("beat").isNotNull(), 60 * F.col("rate_hz") / (F.col("pos") - F.col("last_peak")))
+        rows = _with_phases(rows).withColumn("ecg_rate", beat_rate)
+        return _with_responses(fill_missing(rows, signals=["ecg_rate"], codes=["quality"]))
+
     usable = [_usable("ecg", "ecg_raw"), _usable("gsr", "eda_raw")]
     raw = labelled.select(*ROW, "chunk", "sample_id", "rate_hz", *context, *usable)
     reach = at_rate(TONIC_REACH, highest_rate_hz) + at_rate(CREST_REACH, highest_rate_hz)
@@ -195,10 +210,11 @@ def extract_features(labelled: DataFrame, highest_rate_hz: int = RATE_HZ) -> Dat
     # Finished columns pass through the windows in one struct, which Spark copies as a single block.
     finished = ["tick", *context, "ecg_raw", "ecg_clean", "heart_marks", "eda_raw", "eda_tonic", *differences]
     rows = rows.withColumn("finished", F.struct(*finished)).drop(*finished)
-    rows = _with_phases(_with_quality(rows))
-    beat_rate = F.when(F.col("beat").isNotNull(), 60 * F.col("rate_hz") / (F.col("pos") - F.col("last_peak")))
-    rows = fill_missing(rows.withColumn("ecg_rate", beat_rate), signals=["ecg_rate"], codes=["quality"])
-    rows = _with_responses(rows).select("*", "finished.*")
+
+    # Without a signal there is nothing to look for in other chunks, so every row counts as its landmark.
+    scored_beat = F.col("likeness").isNotNull() | F.col("finished.ecg_raw").isNull()
+    crest = F.col("is_crest") | F.col("finished.eda_raw").isNull()
+    rows = across_seams(_with_quality(rows), SESSION, [scored_beat, crest], relate_landmarks).select("*", "finished.*")
 
     has_ecg = F.col("ecg_raw").isNotNull()
     has_eda = F.col("eda_raw").isNotNull()
@@ -587,8 +603,8 @@ def scr_events(spark: SparkSession, data_dir: str) -> DataFrame:
     known = features.where(is_finite("eda_clean", "eda_phasic"))
     rows = split_series(known.select("session_id", "sample_id", "eda_clean", "eda_phasic"), SESSION, ["sample_id"])
     rows = apply_to_chunks(rows, SESSION, mark_crests, "is_crest BOOLEAN", CREST_REACH)
-    responses = _with_responses(rows.withColumn("rate_hz", F.lit(RATE_HZ))).where(F.col("is_response"))
-    return responses.select(
+    measured = across_seams(rows.withColumn("rate_hz", F.lit(RATE_HZ)), SESSION, [F.col("is_crest")], _with_responses)
+    return measured.where(F.col("is_response")).select(
         F.col("sample_id").alias("peak_sample_id"),
         "session_id",
         F.col("trough.sample_id").alias("onset_sample_id"),

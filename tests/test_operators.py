@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sensorframe.functions.columns import to_tick
 from sensorframe.operators.series import (
     CHUNKS_PER_LIMIT,
+    across_seams,
     apply_to_chunks,
     split_series,
     with_neighbours,
@@ -71,6 +72,36 @@ def test_series_give_the_same_rows_at_any_chunk_size(session_with, chunk_rows):
     assert_same_rows(series.select(*expected.columns).toArrow(), expected)
 
 
+@pytest.mark.parametrize("shares", [(0.4, 0.25), (0.3, 0.03)])
+def test_a_chain_of_steps_gives_the_same_rows_across_seams(session_with, shares):
+    # With few landmarks, the seams of the longest series have to be cut in turn.
+    random = np.random.default_rng(2)
+    rows = pd.DataFrame({"key": np.repeat([1, 2, 3], [30, 241, 600]), "id": range(871)})
+    for name, share in zip("ab", shares):
+        rows[name] = rows.id.where(random.random(871) < share)
+
+    def plainly(group):
+        for name in "ab":
+            gap = group[name] - group[name].shift().ffill()
+            group = group.assign(**{f"{name}_behind": gap.shift().ffill(), f"{name}_ahead": gap.shift(-1).bfill()})
+            group[f"{name}_behind"] = gap.fillna(group[f"{name}_behind"])
+        return group
+
+    def measure_gaps(series):
+        series = with_neighbours(series, ["key"], previous={f"last_{name}": F.col(name) for name in "ab"})
+        gaps = {name: F.col(name) - F.col(f"last_{name}") for name in "ab"}
+        behind, ahead = ({f"{name}_{side}": gap for name, gap in gaps.items()} for side in ("behind", "ahead"))
+        series = with_neighbours(series, ["key"], behind, ahead)
+        return series.withColumns({name: F.coalesce(gap, name) for name, gap in behind.items()})
+
+    table = session_with({CHUNK_ROWS: 240}).createDataFrame(rows).replace(float("nan"), None)
+    landmarks = [F.col(name).isNotNull() for name in "ab"]
+    measured = across_seams(split_series(table, ["key"], ["id"]), ["key"], landmarks, measure_gaps)
+
+    expected = pd.concat(plainly(group) for _, group in rows.groupby("key"))
+    assert_same_rows(measured.select(*expected.columns).toArrow(), expected)
+
+
 def test_no_window_of_a_long_series_exceeds_a_chunk_and_its_margins(session_with):
     session = session_with({CHUNK_ROWS: 100 * CHUNKS_PER_LIMIT})
     rows = session.range(1000).select(F.lit(1).alias("key"), F.pow("id", 3).alias("id"))

@@ -201,6 +201,11 @@ def test_skin_responses_agree_with_their_marks(outcome):
     assert outcome.frame().eda_scr_recovery.sum() > 0
 
 
+@pytest.mark.queries(of=[signals.session_features])
+def test_features_of_cut_sessions_equal_those_of_whole_ones(outcome, spark):
+    assert_same_rows(outcome.table, signals.session_features(spark, outcome.data_dir).toArrow(), 1e-7)
+
+
 @pytest.mark.queries(of=[signals.cardiac_phases], on=BOTH)
 def test_cardiac_phases_equal_a_loop_over_the_beats(outcome):
     def ramps(first, second):
