@@ -1,9 +1,11 @@
 """Benchmark decontamination: find the passages of test questions and answers that have leaked into a corpus.
 
 Texts are compared as words, with A-Z in lower case and all ASCII other than letters and digits as separators.
-Every run of 13 words of a benchmark item is a window, and a shorter item is one window. The windows go into an
-Aho-Corasick automaton, which finds all their occurrences in a single scan of each document. The corpus is not
-shuffled.
+Every run of 13 words of a benchmark item is a window, and a shorter item is one window.
+
+The items go into an Aho-Corasick automaton in consecutive blocks of 7 words, so it holds each word once instead of
+13 times. Every window contains a whole block, and a single scan of a document therefore finds the place of every
+occurrence. The words around a block tell which of its windows occur there. The corpus is not shuffled.
 """
 
 import functools
@@ -22,8 +24,10 @@ from sensorframe.operators.skew import skew_join
 WINDOW_WORDS = 13
 # A document is contaminated if at least one in so many of its words is hit.
 WORDS_PER_HIT = 20
-# The most window text in one automaton, which takes up to 80 bytes of memory for each byte.
+# The most text in one automaton, which takes up to 80 bytes of memory for each byte.
 AUTOMATON_BYTES = 2**22
+# The windows lie in a dictionary beside it, where a byte takes about this share of that memory.
+WINDOW_COST = 1 / 16
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -67,22 +71,32 @@ def mark_contamination(
     A null text has no words, on either side. An item without an id still hits words but is not listed, and a
     repeated item counts once. Repeated documents each keep their row. An empty benchmark hits nothing.
 
-    The windows are measured before they are collected. If they exceed `automaton_bytes`, they are divided among
-    several automata, each with its own scan, and the hits are merged by `doc_id`. The result is the same.
+    Blocks and windows are measured before they are collected. If they exceed `automaton_bytes`, they are divided
+    among several automata, each with its own scan, and the hits are merged by `doc_id`. The result is the same.
     """
+    block_words = (window_words + 1) // 2
+
+    def window_at(start: Column) -> Column:
+        lead = F.pmod(-start, F.lit(block_words))
+        return F.struct(
+            F.array_join(F.slice("words", start + 1, window_words), " ").alias("window"),
+            F.array_join(F.slice("words", start + lead + 1, block_words), " ").alias("block"),
+            lead.alias("lead"),
+        )
+
     words = F.regexp_extract_all(F.translate("part", CAPITALS, CAPITALS.lower()), F.lit(WORD), 0)
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
-    spelled = F.transform(starts, lambda start: F.array_join(F.slice("words", start, window_words), " "))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - window_words, F.lit(0)))
     windows = (
         benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*text_columns)).alias("part"))
         .select("item_id", words.alias("words"))
-        .select("item_id", F.explode(spelled).alias("window"))
+        .select("item_id", F.inline(F.transform(starts, window_at)))
         .where(F.col("window") != "")
         .distinct()
     )
-    window_bytes = windows.agg(F.sum(F.octet_length("window"))).first()[0] or 0
-    n_automata = max(1, math.ceil(window_bytes / automaton_bytes))
-    automaton_no = F.pmod(F.xxhash64("item_id", "window"), F.lit(n_automata))
+    blocks = windows.groupBy("item_id", "block").agg(F.sum(F.octet_length("window")).alias("window_bytes"))
+    n_bytes = blocks.agg(F.sum(F.octet_length("block") + WINDOW_COST * F.col("window_bytes"))).first()[0] or 0
+    n_automata = max(1, math.ceil(n_bytes / automaton_bytes))
+    automaton_no = F.pmod(F.xxhash64("item_id", "block"), F.lit(n_automata))
     scan, *further = (_scan(F.col("text"), windows.where(automaton_no == no)) for no in range(n_automata))
 
     marked = documents.withColumns({name: scan[name] for name in ("n_words", "item_ids", "spans")})
@@ -112,25 +126,30 @@ def mark_contamination(
 
 def _scan(text: Column, windows: DataFrame) -> Column:
     """What one automaton over these windows finds in a text."""
-    # The automaton reads UTF-8 bytes as Latin-1 characters. The outer spaces make it match whole words only.
-    items_by_pattern = defaultdict(set)
-    for item_id, window in windows.collect():
-        items_by_pattern[f" {window} ".encode().decode("latin-1")].add(item_id)
-    patterns = windows.sparkSession.sparkContext.broadcast(dict(items_by_pattern))
+    # A block knows its windows only by how many words they have before it and in all, however many items share it.
+    extents, items = defaultdict(set), defaultdict(list)
+    for item_id, window, block, lead in windows.collect():
+        extents[block].add((lead, window.count(" ") + 1))
+        items[window.encode()].append(item_id)
+    shared = windows.sparkSession.sparkContext.broadcast((dict(extents), dict(items)))
 
     @F.arrow_udf(SCAN)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        extents_by_block, items_by_window = shared.value
+        # The automaton reads UTF-8 bytes as Latin-1 characters. The outer spaces make it match whole words only.
         automaton = ahocorasick.Automaton()
-        for pattern, item_ids in patterns.value.items():
-            automaton.add_word(pattern, (pattern.count(" ") - 1, frozenset(item_ids - {None})))
+        for block, around in extents_by_block.items():
+            automaton.add_word(f" {block} ".encode().decode("latin-1"), (block.count(" ") + 1, around))
         automaton.make_automaton()
         for texts in batches:
-            yield pa.array([_scan_text(value.as_py() or b"", automaton) for value in texts], SCAN_TYPE)
+            yield pa.array([_scan_text(value.as_py() or b"", automaton, items_by_window) for value in texts], SCAN_TYPE)
 
     return scan(text.cast("binary"))
 
 
-def _scan_text(text: bytes, automaton: ahocorasick.Automaton) -> tuple[int, list[tuple], list[str]]:
+def _scan_text(
+    text: bytes, automaton: ahocorasick.Automaton, items_by_window: dict[bytes, list[str | None]]
+) -> tuple[int, list[tuple], list[str]]:
     """The number of words, the runs of hit words with their places in the original, and the items that occur."""
     blanked = text.translate(NORMAL_BYTES)
     words = blanked.split()
@@ -141,10 +160,16 @@ def _scan_text(text: bytes, automaton: ahocorasick.Automaton) -> tuple[int, list
 
     # A match ends on a space, and space number k of the normalised text follows its first k words.
     spaces = np.flatnonzero(np.frombuffer(normalised, np.uint8) == 0x20)
-    match_ends = np.searchsorted(spaces, [position for position, _ in matches])
-    match_firsts = match_ends - [n_words for _, (n_words, _) in matches]
-    depth = np.cumsum(np.bincount(match_firsts, minlength=len(spaces)) - np.bincount(match_ends, minlength=len(spaces)))
-    first_words, end_words = np.flatnonzero(np.diff(depth > 0, prepend=False)).reshape(-1, 2).T
+    block_ends = np.searchsorted(spaces, [position for position, _ in matches]).tolist()
+    is_hit, occurring = np.zeros(len(spaces), bool), set()
+    for block_end, (_, (block_words, extents)) in zip(block_ends, matches):
+        for lead, n_words in extents:
+            first = block_end - block_words - lead
+            window = b" ".join(words[first : first + n_words])
+            if 0 <= first <= len(words) - n_words and window in items_by_window:
+                is_hit[first : first + n_words] = True
+                occurring.add(window)
+    first_words, end_words = np.flatnonzero(np.diff(is_hit, prepend=False)).reshape(-1, 2).T
 
     # Blanking keeps every byte in its place. Code points are bytes less the UTF-8 continuation bytes before them.
     original = np.frombuffer(blanked, np.uint8)
@@ -153,7 +178,7 @@ def _scan_text(text: bytes, automaton: ahocorasick.Automaton) -> tuple[int, list
     offsets -= np.searchsorted(np.flatnonzero(original & 0xC0 == 0x80), offsets)
 
     spans = list(zip(first_words.tolist(), end_words.tolist(), *offsets.tolist()))
-    return len(words), spans, sorted(set().union(*{item_ids for _, (_, item_ids) in matches}))
+    return len(words), spans, sorted({item_id for window in occurring for item_id in items_by_window[window]} - {None})
 
 
 def _merged(spans: Column) -> Column:

@@ -31,7 +31,7 @@ def plain_hits(text: str | None, items: list[tuple]) -> tuple[int, set[int], lis
     return len(words), hit, sorted(str(item_id) for item_id in found - {None})
 
 
-@pytest.mark.parametrize("automaton_bytes", [2**22, 2000])
+@pytest.mark.parametrize("automaton_bytes", [2**22, 250])
 def test_hits_equal_a_plain_search(spark, corpus, automaton_bytes):
     draw = random.Random(1)
     items = [(10, prose(1, 40)), (9, prose(2, 14)), (2, "a b"), (2, "B, a; a"), (None, "c c c"), (5, None), (6, "?!")]
@@ -53,6 +53,17 @@ def test_hits_equal_a_plain_search(spark, corpus, automaton_bytes):
             assert plain_words(row.text[span.start : span.end]) == hit_words
 
 
+def test_every_excerpt_of_an_item_is_hit_from_thirteen_words_on(spark, corpus):
+    words = [f"w{number}" for number in range(30)]
+    items = [(1, " ".join(words)), (2, " ".join(words[7:14] + ["other"] * 9)), (3, " ".join(words[20:29]))]
+    excerpts = [" ".join(words[first:end]) for first in range(30) for end in range(first + 1, 31)]
+    texts = [*excerpts, *(f"before {excerpt} other other other other other other" for excerpt in excerpts)]
+    for row in mark_contamination(corpus(texts), spark.createDataFrame(items, BENCHMARK)).collect():
+        _, hit, item_ids = plain_hits(row.text, items)
+        assert {word for span in row.spans for word in range(span.first_word, span.end_word)} == hit
+        assert row.item_ids == item_ids
+
+
 def test_spans_point_into_the_original_and_one_word_in_twenty_contaminates(spark, corpus):
     benchmark = spark.createDataFrame([(1, "Which river?", "The Douro")], "item_id INT, question STRING, answer STRING")
     texts = ["😀 Ça: THE -- douro!", "river the", "the douro" + " x" * 38, "the douro" + " x" * 39]
