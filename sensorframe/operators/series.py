@@ -181,8 +181,9 @@ def across_seams(
         .groupBy(*keys, "chunk")
         .agg(F.min(pos).alias("_start"), (F.max(pos) + 1).alias("_end"), *places)
         .withColumn("_inner", overlap(seconds, lasts))
-        .select(*keys, "chunk", "_inner", overlap(read_to, read_from).alias("_core"))
+        .select(*keys, "chunk", "_inner", overlap(read_to, read_from))
         .checkpoint()
+        .toDF(*keys, "chunk", "_inner", "_core")
     )
     if layout["chunks"] <= MOST_BROADCAST_ROWS:
         bounds = F.broadcast(bounds)
@@ -305,8 +306,8 @@ def _summarise_chunks(rows: DataFrame, keys: list[str], aggregates: list[Column]
 
 def _hand_to_chunks(rows: DataFrame, keys: list[str], summaries: DataFrame, names: list[str]) -> DataFrame:
     """Give each row, as `_other_chunks`, what the summaries have passed on to its chunk."""
-    passed_on = F.struct(*names).alias("_other_chunks")
-    received = summaries.select(*keys, F.col("_summarised").alias("chunk"), passed_on).checkpoint()
+    passed_on = summaries.select(*keys, "_summarised", F.struct(*names)).checkpoint()
+    received = passed_on.toDF(*keys, "chunk", "_other_chunks")
     if rows.schema["chunk"].metadata["chunks"] <= MOST_BROADCAST_ROWS:
         received = F.broadcast(received)
     return rows.join(received, [*keys, "chunk"], "left")

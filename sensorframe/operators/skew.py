@@ -42,7 +42,8 @@ def skew_join(
     measured = Observation()
     enable_checkpoints(spark)
     row_bytes = F.octet_length(F.to_json(F.struct(*facts.columns))) + ROW_OVERHEAD_BYTES
-    facts = facts.observe(measured, F.sum(row_bytes).alias("bytes")).checkpoint()
+    # Facts often derive from `rows`. `toDF` makes their columns new ones, so the join can tell its sides apart.
+    facts = facts.observe(measured, F.sum(row_bytes).alias("bytes")).checkpoint().toDF(*facts.columns)
     if (measured.get["bytes"] or 0) <= int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES))):
         return rows.join(F.broadcast(facts), keys, how)
 

@@ -38,8 +38,8 @@ def write_recordings(folder, times: list[list[float]], values: list[list[float]]
     return str(folder)
 
 
-@pytest.mark.parametrize("chunk_rows", [2, 7, 1000])
-def test_series_give_the_same_rows_at_any_chunk_size(session_with, chunk_rows):
+@pytest.mark.parametrize(("chunk_rows", "adaptive"), [(2, True), (7, True), (1000, True), (40, False)])
+def test_series_give_the_same_rows_at_any_chunk_size(session_with, chunk_rows, adaptive):
     random = np.random.default_rng(1)
     rows = pd.DataFrame({"key": np.repeat([1, 2, 3, 4], [1, 5, 8, 60]), "id": np.arange(74) ** 3})
     rows["v"] = pd.Series(random.integers(0, 9, 74), dtype=float).where((random.random(74) < 0.3) & (rows.key != 3))
@@ -59,7 +59,8 @@ def test_series_give_the_same_rows_at_any_chunk_size(session_with, chunk_rows):
             mean=group.v.mean(),
         )
 
-    shuffled = session_with({CHUNK_ROWS: chunk_rows}).createDataFrame(rows.sample(frac=1, random_state=1))
+    session = session_with({CHUNK_ROWS: chunk_rows, "spark.sql.adaptive.enabled": adaptive})
+    shuffled = session.createDataFrame(rows.sample(frac=1, random_state=1))
     v, in_order = F.col("v"), Window.partitionBy("key", "chunk").orderBy("id")
     series = split_series(shuffled.replace(float("nan"), None), ["key"], ["id"], before=3, after=2)
     series = series.withColumns({"back": F.lag(v, 3).over(in_order), "ahead": F.lead(v, 2).over(in_order)})
