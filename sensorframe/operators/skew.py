@@ -23,6 +23,19 @@ def chunk_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(CHUNK_ROWS, str(DEFAULT_CHUNK_ROWS)))
 
 
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a helper column that none of the tables has, in any case."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
+def quoted(name: str) -> str:
+    """A column's name in a form that Spark does not take apart at dots."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def skew_join(
     rows: DataFrame,
     facts: DataFrame,
@@ -36,32 +49,36 @@ def skew_join(
     The facts are computed once and measured on the way. They are broadcast if their size allows. Otherwise each
     heavy key is salted in proportion to its rows, and its facts are repeated for every salt. If `rows` are costly
     to compute, pass a cheaper table with about as many rows per key as `census`. If each of them packs many
-    samples, `weight` tells how many. `how` is inner, left, left_semi or left_anti.
+    samples, `weight` tells how many. `how` is inner, left, left_semi or left_anti. Both ways give the rows and
+    columns of a plain join.
     """
     spark = rows.sparkSession
     measured = Observation()
     enable_checkpoints(spark)
-    row_bytes = F.octet_length(F.to_json(F.struct(*facts.columns))) + ROW_OVERHEAD_BYTES
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES
     # Facts often derive from `rows`. `toDF` makes their columns new ones, so the join can tell its sides apart.
     facts = facts.observe(measured, F.sum(row_bytes).alias("bytes")).checkpoint().toDF(*facts.columns)
     if (measured.get["bytes"] or 0) <= int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES))):
         return rows.join(F.broadcast(facts), keys, how)
 
     load = F.count("*") if weight is None else F.sum(weight)
+    salt, n_salts = unused_name("_salt", rows, facts), unused_name("_salts", rows, facts)
     heavy = F.broadcast(
         (rows if census is None else census)
         .groupBy(*keys)
-        .agg(F.least(F.ceil(load / chunk_rows(spark)), F.lit(MOST_SALTS)).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
+        .agg(F.least(F.ceil(load / chunk_rows(spark)), F.lit(MOST_SALTS)).alias(n_salts))
+        .where(F.col(n_salts) > 1)
+        .orderBy(F.desc(n_salts))
         .limit(SALTED_KEYS)
         .checkpoint()
+        .toDF(*keys, n_salts)
     )
-    salts = F.coalesce("_salts", F.lit(1))
-    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    salted = rows.join(heavy, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*hashable), salts))
-    repeated = facts.join(heavy, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt", "_salts")
+    salts = F.coalesce(n_salts, F.lit(1))
+    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    drawn = F.when(salts > 1, F.pmod(F.xxhash64(*hashable), salts)).otherwise(0)
+    salted = rows.join(heavy, keys, "left").withColumn(salt, drawn)
+    repeated = facts.join(heavy, keys, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated.hint("merge"), [*keys, salt], how).drop(salt, n_salts)
 
 
 def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:

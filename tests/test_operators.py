@@ -121,7 +121,8 @@ def test_facts_too_large_to_broadcast_split_the_hot_key(session_with, how):
     )
     key = F.when(F.col("id") < 800, 0).when(F.col("id") < 890, F.floor(F.col("id") / 20))
     rows = session.range(900).withColumns({"key": key, "a.b": F.lit(1), "tags": F.create_map("id", "id")})
-    facts = session.createDataFrame([(0, "a"), (40, "b"), (40, "c"), (7, "d")], "key BIGINT, fact STRING")
+    rows = rows.withColumns({"_salt": F.lit("kept"), "_SALTS": F.lit("kept too")})
+    facts = session.createDataFrame([(0, "a"), (40, "b"), (40, "c"), (7, "d")], "key BIGINT, _salt_ STRING")
     joined = skew_join(rows, facts, ["key"], how).withColumn("task", F.spark_partition_id()).toArrow()
     assert_same_rows(joined.drop_columns("task"), rows.join(facts, "key", how).toArrow())
     assert joined.to_pandas().task.value_counts().max() < 500
