@@ -1,14 +1,18 @@
 """Run one of the corpus jobs on a folder of tables, and store its rows as Parquet."""
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from sensorframe.llm.byte_bpe import byte_bpe_round_trip
+from sensorframe.llm.clustering import embedding_clusters
 from sensorframe.llm.decontamination import contamination_report
 from sensorframe.llm.embeddings import embedding_components
 from sensorframe.llm.language import language_predictions
+from sensorframe.llm.manifest import corpus_audit, corpus_manifest
+from sensorframe.llm.mixing import mixed_corpus
 from sensorframe.llm.quality import quality_scores
 from sensorframe.llm.repeated_lines import line_deduplicated_documents
 from sensorframe.llm.simhash import simhash_components
@@ -27,6 +31,10 @@ JOBS = {
     "decontamination": contamination_report,
     "byte-bpe": byte_bpe_round_trip,
     "token-files": token_file_round_trip,
+    "manifest": corpus_manifest,
+    "audit": corpus_audit,
+    "clusters": embedding_clusters,
+    "mix": mixed_corpus,
 }
 
 
@@ -35,12 +43,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m sensorframe.llm", description=__doc__)
     parser.add_argument("job", choices=JOBS)
     parser.add_argument("--data", required=True, help="folder that holds the tables")
-    parser.add_argument("--output", required=True, help="folder in which results/<job> is made, and any token files")
+    parser.add_argument("--output", required=True, help="folder for results/<job>, token files and the manifest")
     options = parser.parse_args(arguments)
 
     spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
-    folders = [options.data, options.output] if options.job == "token-files" else [options.data]
-    JOBS[options.job](spark, *folders).write.parquet(f"{options.output}/results/{options.job}")
+    job = JOBS[options.job]
+    folders = {"output_dir": options.output} if "output_dir" in inspect.signature(job).parameters else {}
+    job(spark, options.data, **folders).write.parquet(f"{options.output}/results/{options.job}")
 
 
 if __name__ == "__main__":
