@@ -181,6 +181,13 @@ def clean_recordings(
     return fill_missing(complete, SIGNALS, codes)
 
 
+def clean_at_rates(samples: DataFrame, rates_hz: Sequence[int], codes: Sequence[str] = CODES) -> DataFrame:
+    """Clean each recording at the study's sampling rate, or at the one of several that fits its times best."""
+    if len(rates_hz) == 1:
+        return clean_recordings(samples, codes, rates_hz[0])
+    return clean_recordings(skew_join(samples, session_rates(samples, rates_hz), SESSION), codes, F.col("rate_hz"))
+
+
 def label_cleaned(cleaned: DataFrame, scenarios: DataFrame, schedule: DataFrame) -> DataFrame:
     """Add `family` and `stress_event` to cleaned rows. The unrounded time decides, so inserted rows get neither."""
     families = scenarios.select(F.col("scenario_no").alias("listed_scenario"), "family")

@@ -3,10 +3,10 @@
 Whatever looks only a fixed number of rows around, such as a filter or the search for a peak, runs in numpy on one
 session or chunk at a time. Whatever may lie any distance away, such as the next beat or a response's recovery,
 comes from Spark windows. All filters are symmetric, so they delay nothing. Numbers of rows are stated for 100 Hz,
-and scaled for sessions with another rate.
+and scaled for sessions with another rate. Analysis and training count rows too, so they get all sessions at 100 Hz.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 import numpy as np
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorframe.functions.columns import finite, is_finite
+from sensorframe.operators.filters import RecursiveFilter, with_filtered
+from sensorframe.operators.resampling import convert_rate
 from sensorframe.operators.series import (
     across_seams,
     apply_to_chunks,
@@ -28,6 +30,7 @@ from sensorframe.operators.series import (
 from sensorframe.operators.skew import skew_join
 from sensorframe.plans.recordings import (
     CODES,
+    clean_at_rates,
     clean_recordings,
     cleaning_balance,
     fill_missing,
@@ -44,7 +47,10 @@ MIN_SESSION_SECONDS = 3
 HUM_HZ = 50
 DRIFT_REACH = 50
 REFRACTORY_ROWS = 30
-MIN_RAW_PROMINENCE_MV = 0.4
+# An R peak exceeds the running mean by this many mean deviations, which are measured over five seconds.
+PEAK_DEVIATIONS = 3.75
+DEVIATION_REACH = 250
+PEAK_REACH = DEVIATION_REACH + 2 * REFRACTORY_ROWS
 MIN_CLEAN_HEIGHT_MV = 0.5
 # Per wave, the rows from the R peak within which its extreme is looked for, and whether it points up or down.
 WAVE_SEARCH = {"p": (-25, -11, 1), "q": (-10, -1, -1), "r": (0, 0, 1), "s": (1, 10, -1), "t": (11, 40, 1)}
@@ -71,17 +77,14 @@ HEART_MARKS = {
     "ecg_t_offsets": "t_offset",
 }
 
-# Centred means over 0.15 s and 8 s pass what is slower than about 3 Hz and 0.05 Hz.
+# Smoothing over 0.15 s and over 8 s passes what is slower than about 3 Hz and 0.07 Hz.
 NOISE_REACH = 7
 TONIC_REACH = 400
 CREST_REACH = 50
 MIN_AMPLITUDE_US = 0.05
 PHASIC_DECIMALS = 9
-# Second-order Butterworth low-pass at 3 Hz: weights of the last three inputs and of the last two outputs.
-LOW_PASS_INPUT = (0.00782, 0.01564, 0.00782)
-LOW_PASS_FEEDBACK = (1.73473, -0.76601)
-# After this many rows an input's weight has decayed below 1e-29, far beneath the precision of a double.
-LOW_PASS_MEMORY = 512
+# The study's second-order Butterworth low-pass at 3 Hz, with its weights rounded to five decimals.
+STUDY_LOW_PASS = RecursiveFilter(((0.00782, 0.01564, 0.00782, 1.73473, -0.76601),))
 
 DIFFERENCED = ["ecg_raw", "eda_raw", "ecg_clean", "eda_clean"]
 
@@ -123,22 +126,10 @@ def native_rate_features(
     scenarios = spark.read.schema(SCENARIOS).parquet(f"{data_dir}/scenarios.parquet")
     schedule = spark.read.schema(EVENT_SCHEDULE).parquet(f"{data_dir}/event_schedule.parquet")
 
-    def filter_signals(chunk: pa.Table) -> dict[str, np.ndarray]:
-        ecg, rate_hz = chunk["ecg_raw"].to_numpy(), chunk["rate_hz"][0].as_py()
-        heart = {"ecg_clean": _clean_ecg(ecg, rate_hz), "ecg_r_peaks": _mark_r_peaks(ecg, rate_hz)}
-        return heart | decompose(chunk["eda_raw"].to_numpy(), rate_hz)
-
     rates = session_rates(samples, rates_hz).checkpoint()
     cleaned = clean_recordings(skew_join(samples, rates, SESSION), CODES, F.col("rate_hz"), F.col("start_s"))
     context = ["session_id", "pos", "rate_hz", "tick", "sample_id", "stress_event", "subject_id"]
-    raw = label_cleaned(cleaned, scenarios, schedule).select(
-        *context, "chunk", _usable("ecg", "ecg_raw"), _usable("gsr", "eda_raw")
-    )
-    added = "ecg_clean DOUBLE, ecg_r_peaks INT, eda_clean DOUBLE, eda_tonic DOUBLE, eda_phasic DOUBLE"
-    filtered = apply_to_chunks(raw, SESSION, filter_signals, added, at_rate(TONIC_REACH, max(rates_hz)))
-    processed = _with_heart_rate(filtered).select(
-        *context, "ecg_raw", "ecg_clean", "ecg_r_peaks", "ecg_rate", "eda_raw", "eda_clean", "eda_tonic", "eda_phasic"
-    )
+    processed = _basic_features(label_cleaned(cleaned, scenarios, schedule), context, max(rates_hz))
 
     path = f"{output_dir}/native_rate_features"
     processed.hint("rebalance", "subject_id").write.mode("overwrite").partitionBy("subject_id").parquet(path)
@@ -148,24 +139,49 @@ def native_rate_features(
     return stored
 
 
-def recordings_to_feature_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Process raw recordings into `feature_samples.parquet`, the table that the analysis and training jobs read."""
+def recordings_to_feature_samples(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rates_hz: Sequence[int] = (RATE_HZ,)
+) -> DataFrame:
+    """Process raw recordings into `feature_samples.parquet`, the table that the analysis and training jobs read.
+
+    Each recording is cleaned and measured at the one of `rates_hz` that fits it, and then brought to 100 Hz.
+    """
     output_dir = output_dir or scratch_folder(spark)
     samples = spark.read.schema(SENSOR_SAMPLES).parquet(f"{data_dir}/sensor_samples.parquet")
-    scenarios = spark.read.schema(SCENARIOS).parquet(f"{data_dir}/scenarios.parquet")
-    schedule = spark.read.schema(EVENT_SCHEDULE).parquet(f"{data_dir}/event_schedule.parquet")
 
-    columns = StructType.fromDDL(FEATURE_SAMPLES).names
     unnumbered = f"{scratch_folder(spark)}/unnumbered"
-    processed = extract_features(label_cleaned(clean_recordings(samples), scenarios, schedule))
-    kept = [name for name in processed.columns if name in (*ROW, "rate_hz", *columns)]
-    processed.select(kept).write.parquet(unnumbered)
+    context = [*ROW, "rate_hz", *CODES, "slider_value"]
+    cleaned = clean_at_rates(samples, rates_hz)
+    processed = _basic_features(cleaned, context, max(rates_hz)).drop("ecg_r_peaks", "eda_raw")
+    processed.write.parquet(unnumbered)
+    numbered = number_samples(at_common_rate(spark.read.schema(processed.schema).parquet(unnumbered), rates_hz))
 
     path = f"{output_dir}/feature_samples.parquet"
-    number_samples(spark.read.parquet(unnumbered)).select(*columns).write.mode("overwrite").parquet(path)
+    numbered.select(*StructType.fromDDL(FEATURE_SAMPLES).names).write.mode("overwrite").parquet(path)
     return spark.read.schema(FEATURE_SAMPLES).parquet(path)
 
 
+def mixed_rig_feature_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Process the recordings of all rigs, each at its own rate, into one table of feature samples at 100 Hz."""
+    return recordings_to_feature_samples(spark, data_dir, output_dir, RIG_RATES_HZ)
+
+
+def _basic_features(cleaned: DataFrame, context: list[str], highest_rate_hz: int) -> DataFrame:
+    """The `context` columns with both raw and cleaned signals, the beats and their rate, and the skin's components."""
+
+    def filter_signals(chunk: pa.Table) -> dict[str, np.ndarray]:
+        ecg, rate_hz = chunk["ecg_raw"].to_numpy(), chunk["rate_hz"][0].as_py()
+        heart = {"ecg_clean": _clean_ecg(ecg, rate_hz), "ecg_r_peaks": _mark_r_peaks(ecg, rate_hz)}
+        return heart | decompose(chunk["eda_raw"].to_numpy(), rate_hz)
+
+    raw = cleaned.select(*context, "chunk", _usable("ecg", "ecg_raw"), _usable("gsr", "eda_raw"))
+    added = "ecg_clean DOUBLE, ecg_r_peaks INT, eda_clean DOUBLE, eda_tonic DOUBLE, eda_phasic DOUBLE"
+    filtered = apply_to_chunks(raw, SESSION, filter_signals, added, at_rate(TONIC_REACH, highest_rate_hz))
+    return _with_heart_rate(filtered).select(
+        *context, "ecg_raw", "ecg_clean", "ecg_r_peaks", "ecg_rate", "eda_raw", "eda_clean", "eda_tonic", "eda_phasic"
+    )
+
+
 def extract_features(labelled: DataFrame, highest_rate_hz: int = RATE_HZ) -> DataFrame:
     """All features of cleaned and labelled sessions, each at its own `rate_hz`.
 
@@ -259,6 +275,25 @@ def sessions_without_features(processed: DataFrame, session: str = "session_id")
     )
 
 
+def at_common_rate(processed: DataFrame, rates_hz: Sequence[int]) -> DataFrame:
+    """A stored processed table, whose sessions have any of the given rates, with all of them at 100 Hz."""
+    if set(rates_hz) == {RATE_HZ}:
+        return processed
+
+    def present(names: Iterable[str]) -> list[str]:
+        return [name for name in names if name in processed.columns]
+
+    return convert_rate(
+        processed,
+        SESSION,
+        RATE_HZ,
+        waves=present([*DIFFERENCED, "eda_tonic", "eda_phasic"]),
+        levels=present(["slider_value", "ecg_rate", "ecg_quality"]),
+        events=[name for name in processed.columns if name in HEART_MARKS or name.startswith("eda_scr_")],
+        differences={name: name.removesuffix("_diff") for name in present(f"{name}_diff" for name in DIFFERENCED)},
+    )
+
+
 def number_samples(processed: DataFrame) -> DataFrame:
     """Give the rows of a stored processed table a `time_s` and a `sample_id` that rises through all sessions."""
     enable_checkpoints(processed.sparkSession)
@@ -314,7 +349,7 @@ def heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         return {"ecg_r_peaks": _mark_r_peaks(chunk["ecg_raw"].to_numpy())}
 
     raw = clean_recordings(samples).select(*ROW, "chunk", "rate_hz", _usable("ecg", "ecg_raw"))
-    marked = apply_to_chunks(raw, SESSION, mark_peaks, "ecg_r_peaks INT", REFRACTORY_ROWS)
+    marked = apply_to_chunks(raw, SESSION, mark_peaks, "ecg_r_peaks INT", PEAK_REACH)
     return _with_heart_rate(marked).select(*ROW, "ecg_r_peaks", "ecg_rate")
 
 
@@ -476,9 +511,15 @@ def _clean_ecg(raw: np.ndarray, rate_hz: int = RATE_HZ) -> np.ndarray:
 
 
 def find_r_peaks(raw: np.ndarray, rate_hz: int = RATE_HZ) -> np.ndarray:
-    """The rows at which a raw ECG is highest within the refractory time and stands out from its surroundings."""
+    """The rows at which a raw ECG is highest within the refractory time and stands out from its surroundings.
+
+    The threshold follows the signal's own deviation, so neither the amplifier's gain nor a fading contact matters.
+    """
     refractory = at_rate(REFRACTORY_ROWS, rate_hz)
-    is_prominent = raw - moving_mean(raw, refractory) > MIN_RAW_PROMINENCE_MV
+    excess = raw - moving_mean(raw, refractory)
+    deviation = moving_mean(np.abs(excess), at_rate(DEVIATION_REACH, rate_hz))
+    # Rounding errors on a flat line stand out from their surroundings too, but not from the level of that line.
+    is_prominent = excess > np.maximum(PEAK_DEVIATIONS * deviation, 1e-9 * np.abs(raw))
     return np.flatnonzero(_is_local_maximum(raw, refractory) & is_prominent)
 
 
@@ -571,25 +612,25 @@ def decompose_recordings(samples: DataFrame) -> DataFrame:
     return apply_to_chunks(raw, SESSION, split_signal, parts, TONIC_REACH).drop("chunk")
 
 
-def recursive_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a recursive 3 Hz low-pass over the conductance, first forwards and then backwards to undo its delay."""
-    samples = spark.read.schema(SENSOR_SAMPLES).parquet(f"{data_dir}/sensor_samples.parquet")
-
-    # The recursion forgets its input quickly, so it equals a convolution with its response to one impulse.
-    response = [0.0, 0.0]
-    for weight in np.pad(LOW_PASS_INPUT, (0, LOW_PASS_MEMORY - len(LOW_PASS_INPUT))):
-        response.append(weight + LOW_PASS_FEEDBACK[0] * response[-1] + LOW_PASS_FEEDBACK[1] * response[-2])
-    weights = np.array(response[2:])
-
-    def one_pass(values: np.ndarray) -> np.ndarray:
-        return values[0] + np.convolve(values - values[0], weights)[: len(values)]
+def recursive_filter(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff_hz: float | None = None,
+    order: int = 2,
+    high_pass: bool = False,
+    rate_hz: int = RATE_HZ,
+) -> DataFrame:
+    """Run a recursive filter over the conductance, first forwards and then backwards to undo its delay.
 
-    def smooth(chunk: pa.Table) -> dict[str, np.ndarray]:
-        forward = one_pass(chunk["gsr"].to_numpy())
-        return {"gsr_forward": forward, "gsr_smooth": one_pass(forward[::-1])[::-1]}
+    It is the study's 3 Hz low-pass, unless a `cutoff_hz` is given; a low-pass at 0.05 Hz leaves the tonic level.
+    """
+    if cutoff_hz is None and (order, high_pass, rate_hz) != (2, False, RATE_HZ):
+        raise ValueError("Any filter other than the study's own needs a cutoff.")
+    samples = spark.read.schema(SENSOR_SAMPLES).parquet(f"{data_dir}/sensor_samples.parquet")
 
-    raw = clean_recordings(samples).select(*ROW, "chunk", "gsr")
-    smoothed = apply_to_chunks(raw, SESSION, smooth, "gsr_forward DOUBLE, gsr_smooth DOUBLE", LOW_PASS_MEMORY)
+    design = STUDY_LOW_PASS if cutoff_hz is None else RecursiveFilter.butterworth(cutoff_hz, order, rate_hz, high_pass)
+    raw = clean_recordings(samples, rate_hz=rate_hz).select(*ROW, "chunk", "length", "gsr")
+    smoothed = with_filtered(raw, SESSION, "gsr", design, "gsr_forward", "gsr_smooth")
     return smoothed.select(*ROW, "gsr_forward", "gsr_smooth")
 
 
@@ -656,7 +697,7 @@ def _with_responses(rows: DataFrame) -> DataFrame:
 def decompose(raw: np.ndarray, rate_hz: int = RATE_HZ) -> dict[str, np.ndarray]:
     """A conductance without noise, its slow level, and the fast response that remains."""
     clean = moving_mean(raw, at_rate(NOISE_REACH, rate_hz))
-    tonic = moving_mean(raw, at_rate(TONIC_REACH, rate_hz))
+    tonic = local_line(raw, at_rate(TONIC_REACH, rate_hz))
     return {"eda_clean": clean, "eda_tonic": tonic, "eda_phasic": clean - tonic}
 
 
@@ -684,6 +725,28 @@ def moving_mean(values: np.ndarray, reach: int) -> np.ndarray:
     return values[0] + (sums[stop] - sums[first]) / (stop - first)
 
 
+def local_line(values: np.ndarray, reach: int) -> np.ndarray:
+    """At each row, the height of a straight line fitted to the rows within `reach`, of which near ones weigh most.
+
+    Away from the ends this is a weighted mean. Towards them a mean would lag behind a trend, and on a short series
+    come out flat, whereas the line follows it.
+    """
+    if len(values) < 2:
+        return values.copy()
+    distance = np.arange(-reach, reach + 1) / (reach + 1)
+    weights = 1 - distance**2
+    rows = np.arange(len(values))
+    first, stop = (reach - rows).clip(min=0), (reach + len(values) - rows).clip(max=len(weights))
+    running = np.pad(np.cumsum([weights, weights * distance, weights * distance**2], axis=1), ((0, 0), (1, 0)))
+    mass, lean, spread = running[:, stop] - running[:, first]
+
+    padded = np.pad(values - values[0], reach)
+    total, moment = np.correlate(padded, weights), np.zeros(len(values))
+    moment[:reach] = np.correlate(padded[: 3 * reach], weights * distance)
+    moment[-reach:] = np.correlate(padded[-3 * reach :], weights * distance)
+    return values[0] + (spread * total - lean * moment) / (mass * spread - lean**2)
+
+
 def _is_local_maximum(values: np.ndarray, reach: int) -> np.ndarray:
     """Whether each row is the highest within `reach` rows either side, the earliest one on ties."""
     around = sliding_window_view(np.pad(values, reach, constant_values=-np.inf), 2 * reach + 1)

@@ -6,8 +6,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql.types import StructType
 
+from sensorframe.operators.skew import CHUNK_ROWS
 from sensorframe.plans import signals
 from sensorframe.study import FEATURE_SAMPLES
 from tests.awkward_tables import conductance, heartbeat, write_table
@@ -24,6 +26,27 @@ def centred_mean(values: pd.Series, reach: int) -> np.ndarray:
     return values.rolling(2 * reach + 1, center=True, min_periods=1).mean().to_numpy()
 
 
+def fitted_level(values: pd.Series, reach: int = 400) -> np.ndarray:
+    """Per row, the intercept of a weighted least-squares line through the rows around it."""
+    around = sliding_window_view(np.pad(np.asarray(values), reach, constant_values=np.nan), 2 * reach + 1)
+    distance = np.arange(-reach, reach + 1) / (reach + 1)
+    design = np.column_stack([np.ones_like(distance), distance])
+    weighted = design * (1 - distance[:, None] ** 2)
+    if np.isnan(values).all():
+        return np.asarray(values)
+    normal = (~np.isnan(around) @ np.einsum("ti,tj->tij", weighted, design).reshape(-1, 4)).reshape(-1, 2, 2)
+    return (np.linalg.pinv(normal) @ (np.nan_to_num(around) @ weighted)[:, :, None])[:, 0, 0]
+
+
+def outstanding_beats(ecg: pd.Series, rate_hz: int = 100) -> np.ndarray:
+    """The rows that are highest within 0.3 s, and 3.75 mean deviations above the running mean."""
+    values, reach = ecg.to_numpy(), 30 * rate_hz // 100
+    excess = ecg - centred_mean(ecg, reach)
+    high = np.flatnonzero(excess > np.maximum(3.75 * centred_mean(excess.abs(), 250 * rate_hz // 100), 1e-9))
+    highest = [max(row - reach, 0) + values[max(row - reach, 0) : row + reach + 1].argmax() for row in high]
+    return high[high == highest]
+
+
 def clear_beats(ecg: pd.Series, reach: int = 30) -> np.ndarray:
     values = ecg.to_numpy()
     high = np.flatnonzero(values > centred_mean(ecg, reach) + 0.4)
@@ -43,11 +66,11 @@ def sessions_with(outcome, signal: str, columns: list[str]):
 
 
 @pytest.mark.queries(of=[signals.eda_decomposition, signals.session_features], on=BOTH)
-def test_decomposition_equals_moving_means(outcome):
+def test_decomposition_equals_a_moving_mean_and_fitted_lines(outcome):
     for gsr, rows in sessions_with(outcome, "gsr", ["eda_raw", "eda_clean", "eda_tonic", "eda_phasic"]):
         np.testing.assert_allclose(rows.eda_raw, gsr, atol=1e-9)
         np.testing.assert_allclose(rows.eda_clean, centred_mean(gsr, 7), rtol=0, atol=1e-9)
-        np.testing.assert_allclose(rows.eda_tonic, centred_mean(gsr, 400), rtol=0, atol=1e-9)
+        np.testing.assert_allclose(rows.eda_tonic, fitted_level(gsr), rtol=0, atol=1e-9)
         np.testing.assert_allclose(rows.eda_phasic, rows.eda_clean - rows.eda_tonic, atol=1e-9)
 
 
@@ -74,20 +97,58 @@ def test_cleaned_ecg_stays_close_to_the_signal_without_drift(outcome):
 
 
 @pytest.mark.queries(of=[signals.heart_rate, signals.session_features], on=BOTH)
-def test_heart_rate_follows_the_clear_beats(outcome):
-    beats = agreed = 0
+def test_heart_rate_follows_the_outstanding_beats(outcome):
     for ecg, rows in sessions_with(outcome, "ecg", ["ecg_r_peaks", "ecg_rate"]):
         assert rows.ecg_r_peaks.isin([0, 1]).all()
-        peaks, clear = np.flatnonzero(rows.ecg_r_peaks), clear_beats(ecg)
-        beats, agreed = beats + len(np.union1d(peaks, clear)), agreed + len(np.intersect1d(peaks, clear))
+        peaks = np.flatnonzero(rows.ecg_r_peaks)
+        assert peaks.tolist() == outstanding_beats(ecg).tolist()
         assert (np.diff(peaks) >= 30).all()
         if len(peaks) < 2:
             assert rows.ecg_rate.isna().all()
         else:
             np.testing.assert_allclose(rows.ecg_rate, np.interp(rows.pos, peaks[1:], 6000 / np.diff(peaks)))
+
+
+@pytest.mark.queries(of=[signals.heart_rate, signals.session_features], on=["sample"])
+def test_at_the_usual_gain_the_beats_are_those_that_a_fixed_voltage_finds(outcome):
+    beats = agreed = 0
+    for ecg, rows in sessions_with(outcome, "ecg", []):
+        peaks, clear = np.flatnonzero(rows.ecg_r_peaks), clear_beats(ecg)
+        beats, agreed = beats + len(np.union1d(peaks, clear)), agreed + len(np.intersect1d(peaks, clear))
+        for gain, offset in ((0.25, 0), (4, 0), (1024, 2048)):
+            assert signals.find_r_peaks(gain * ecg.to_numpy() + offset).tolist() == peaks.tolist()
     assert agreed >= 0.999 * beats > 0
 
 
+@pytest.mark.parametrize("chunk_rows", [500, 100_000])
+def test_beats_are_followed_while_the_contact_fades(session_with, tmp_path, chunk_rows):
+    noise = np.random.default_rng(0).normal(0, 0.001, 6000)
+    ecg = heartbeat(6000) * np.geomspace(4, 0.05, 6000) + noise
+    lines = [{"session_id": 1, "sample_id": n, "time_s": n / 100, "ecg": value} for n, value in enumerate(ecg)]
+    write_table(tmp_path, "sensor_samples", lines)
+    rows = signals.heart_rate(session_with({CHUNK_ROWS: chunk_rows}), str(tmp_path)).toPandas()
+    assert sorted(rows.pos[rows.ecg_r_peaks == 1]) == list(range(40, 6000, 80))
+
+
+def test_noise_and_flat_lines_have_next_to_no_beats():
+    assert len(signals.find_r_peaks(np.random.default_rng(0).normal(0, 5, 60_000))) < 100
+    assert len(signals.find_r_peaks(np.full(1000, 0.7) + 1e-16 * (np.arange(1000) % 97 == 0))) == 0
+
+
+@pytest.mark.parametrize("rows", [1, 2, 300, 401, 802, 3000])
+def test_the_level_follows_a_trend_to_the_very_ends(rows):
+    ramp = 4 + np.arange(rows) / 1000
+    np.testing.assert_allclose(signals.decompose(ramp)["eda_tonic"], ramp, atol=1e-9)
+    assert (signals.decompose(np.full(rows, 4.1))["eda_tonic"] == 4.1).all()
+
+
+@pytest.mark.parametrize("rows", [300, 350, 420])
+def test_a_short_baseline_gives_moderate_standard_scores(rows):
+    resting = signals.decompose(conductance(rows))["eda_tonic"][50:]
+    driving = signals.decompose(conductance(3000))["eda_tonic"]
+    assert np.abs((driving - resting.mean()) / resting.std()).max() < 10
+
+
 @pytest.mark.queries(of=[signals.native_rate_features], on=BOTH)
 def test_each_session_is_processed_on_the_grid_of_its_own_rate(outcome):
     recorded = run_sql("SELECT * FROM sensor_samples WHERE isfinite(time_s)", outcome.data_dir).to_pandas()
@@ -102,10 +163,10 @@ def test_each_session_is_processed_on_the_grid_of_its_own_rate(outcome):
         if len(rows) < 3 * rate:
             assert rows.filter(regex="^(ecg|eda)_").isna().all(axis=None)
             continue
-        beats = clear_beats(rows.ecg_raw, 30 * rate // 100)
+        beats = outstanding_beats(rows.ecg_raw, rate)
         heart_rate = np.interp(rows.pos, beats[1:], 60 * rate / np.diff(beats)) if len(beats) > 1 else np.nan
         np.testing.assert_allclose(rows.ecg_rate, heart_rate)
-        np.testing.assert_allclose(rows.eda_tonic, centred_mean(rows.eda_raw, 4 * rate), atol=1e-9)
+        np.testing.assert_allclose(rows.eda_tonic, fitted_level(rows.eda_raw, 4 * rate), atol=1e-9)
         without_drift = rows.ecg_raw - centred_mean(rows.ecg_raw, rate // 2)
         good.append(not rms(rows.ecg_clean - without_drift) > 0.35 * rms(without_drift) + 1e-9)
     assert result.rate_hz.nunique() > 1 and np.mean(good) >= 0.95
