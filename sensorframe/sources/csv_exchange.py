@@ -4,16 +4,16 @@ import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sensorframe.functions.columns import DECIMAL_NUMBER, finite, first_known, is_finite
 from sensorframe.operators.series import split_series
-from sensorframe.operators.skew import chunk_rows, skew_join
+from sensorframe.operators.skew import chunk_rows, quoted, skew_join
 from sensorframe.plans.recordings import label_events, session_families
 from sensorframe.plans.traces import ANSWERS, TRACE_FEATURES, TRACE_INPUTS
+from sensorframe.sources.quoted_csv import read_quoted_csv
 from sensorframe.sources.session_files import latest_uploads, parse_whole, split_cells
 from sensorframe.storage import enable_checkpoints, scratch_folder
 from sensorframe.study import (
@@ -244,7 +244,7 @@ def import_first_study(
 
     Both are stored as typed tables, which makes `output_dir` a data folder for the first-study jobs. Returns each
     trace row of the people who have a form, with the remaining `features` and the `answer` for its scenario on the
-    person's first form. Text may span lines, so a file is read by one task; a large export should be many files.
+    person's first form.
     """
     if unknown := sorted(set(drop_features) - set(TRACE_FEATURES)):
         raise ValueError(f"Cannot drop {', '.join(unknown)}: the features are {', '.join(TRACE_FEATURES)}.")
@@ -267,19 +267,11 @@ def import_first_study(
 
 def _read_by_header(spark: SparkSession, path: str, schema: str, headers: Mapping[str, str], sep: str) -> DataFrame:
     """The schema's columns, found by their headers. Empty cells and those without a fitting, finite value are null."""
-    try:
-        cells = spark.read.csv(path, sep=sep, multiLine=True, enforceSchema=False, **CSV_OPTIONS)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        raise FileNotFoundError(f"There is no CSV file at {path}.") from error
-
     fields = {headers.get(field.name, field.name): field for field in StructType.fromDDL(schema)}
-    if missing := [header for header in fields if header not in cells.columns]:
-        raise ValueError(f"The header of {path} lacks {', '.join(missing)}.")
+    cells = read_quoted_csv(spark, path, sep, list(fields))
     columns = []
     for header, field in fields.items():
-        text, kind = F.nullif(F.col(header), F.lit("")), field.dataType.simpleString()
+        text, kind = F.col(quoted(header)), field.dataType.simpleString()
         number = F.when(is_finite(text.try_cast("double")), text.try_cast("double"))
         value = {"string": text, "double": number}.get(kind, parse_whole(F.trim(text)).try_cast(kind))
         columns.append(value.alias(field.name))
@@ -291,24 +283,18 @@ def import_csv(spark: SparkSession, path: str, schema: str, sep: str = ",", **so
 
     A column comes from its entry in `sources`, which may use the headers and `file_path`, or else from the header
     of the same name in any case. Columns without either, and cells that do not fit their type, are null. The
-    schema's first column numbers the lines in file order.
+    schema's first column numbers the records in file order.
     """
-    enable_checkpoints(spark)
-    lines = spark.read.csv(path, sep=sep, header=True, enforceSchema=False, escape='"')
+    lines = read_quoted_csv(spark, path, sep).withColumn("file_path", F.col("_place.file_path"))
 
     identity, *fields = StructType.fromDDL(schema)
-    sources = {header.lower(): F.col(f"`{header}`") for header in lines.columns} | sources
+    sources = {header.lower(): F.col(quoted(header)) for header in lines.columns} | sources
     columns = []
     for field in fields:
         source = sources.get(field.name, F.lit(None))
         if field.dataType.simpleString() in ("int", "bigint"):
             source = parse_whole(F.trim(source.cast("string")))
         columns.append(source.try_cast(field.dataType).alias(field.name))
-    order = {
-        "file_path": F.col("_metadata.file_path"),
-        "split_start": F.col("_metadata.file_block_start"),
-        "seat": F.monotonically_increasing_id(),
-    }
-    typed = lines.withColumns(order).select(F.lit(0).alias("table"), *order, *columns).checkpoint()
-    numbered = split_series(typed, ["table"], list(order))
+    typed = lines.select(F.lit(0).alias("table"), "_place", *columns).checkpoint()
+    numbered = split_series(typed, ["table"], ["_place"])
     return numbered.select(F.col("pos").alias(identity.name), *(field.name for field in fields))
