@@ -1,8 +1,10 @@
 """Finding new reservoir models: random search per subject, retraining of the winner, and its final test.
 
-A trial draws settings and random weights, optionally adapts them to the data, and fits a ridge readout. All trials
-of all subjects run together as rows of one table. Results go to `trials` and models to `models`, each in a folder
-per subject, task and phase. Draws come from fixed seeds and a rerun replaces those folders, so nothing is doubled.
+A trial draws settings and random weights, optionally adapts them to the data, and fits a ridge readout. The trials
+of all subjects run together as rows of one table, in waves that are entered in `ledger`, so a rerun after a stop
+runs only the rest. Results go to `trials` and models to `models`, each in a folder per subject, task and phase, and
+each search's winner to the `catalogue`. Draws come from fixed seeds and a rerun replaces those folders, so nothing
+is doubled.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -18,9 +20,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from sensorframe.operators.reservoir import MODEL, Encoding, Run, link_matrix, nest_models, pack_sequences
+from sensorframe.operators.skew import skew_join
+from sensorframe.plans.catalogue import publish
 from sensorframe.plans.saved_models import MODELS_PER_BATCH, evaluate_models, fit_and_choose, predict
-from sensorframe.plans.sequences import SKIN_INPUTS, input_name, scaled_by_baseline, scaled_by_drive
+from sensorframe.plans.sequences import (
+    SKIN_INPUTS,
+    baseline_scales,
+    feature_name,
+    input_name,
+    scaled_by_baseline,
+    scaled_by_drive,
+    weight_name,
+)
 from sensorframe.plans.traces import held_out_participant_steps
+from sensorframe.plans.trial_ledger import run_in_waves
 from sensorframe.plans.trials import ACCURACIES, EXPERIMENT, LOSSES, SETTINGS, best_config
 from sensorframe.storage import enable_checkpoints, scratch_folder
 from sensorframe.study import FEATURE_SAMPLES, MODEL_CHECKPOINTS, SPLITS
@@ -28,7 +41,7 @@ from sensorframe.study import FEATURE_SAMPLES, MODEL_CHECKPOINTS, SPLITS
 TASKS = ["regression", "classification"]
 METHODS = ["ridge", "ip"]
 PHASES = ("model_selection", "retraining", "test")
-SCALINGS = {"baseline": scaled_by_baseline, "sequence": scaled_by_drive}
+SCALINGS = ["baseline", "sequence"]
 METRICS = LOSSES + ACCURACIES
 # Trials and repeats per subject in a full experiment, and in a first look at the search space.
 SELECTION_TRIALS, RETRAINING_REPEATS = 700, 100
@@ -46,6 +59,8 @@ SEARCH_SPACE = {
 IP_SIGMA_RANGE = (0.1, 0.99)
 SEED = 0
 LINKS_PER_UNIT = 10
+# Training data enters a trial's fingerprint in steps of one over this, so that the rounding of sums does not.
+DIGEST_STEPS = 4096
 # The lists of signals that are compared unless others are chosen.
 INPUT_SETS = {
     "skin": ("eda_tonic", "eda_phasic"),
@@ -88,16 +103,15 @@ def run_experiment(
     spark = features.sparkSession
     is_chosen = F.lit(True) if subject_ids is None else F.col("subject_id").isin(list(subject_ids))
 
-    sequences = SCALINGS[scaling](features.where(is_chosen), inputs=inputs)
-    pieces = pack_sequences(sequences.fillna(0, list(map(input_name, inputs))))
+    pieces, scales = training_data(features.where(is_chosen), inputs, scaling)
     if "model_selection" in phases:
-        results, _ = select_models(pieces, output_dir, method, task, trials)
+        results, _ = select_models(pieces, scales, output_dir, method, task, trials)
     if "retraining" in phases:
         winners = spark.read.parquet(f"{output_dir}/best_configs").where(is_chosen & (F.col("task") == task))
         winners = winners.withColumn("subject_id", F.col("subject_id").cast("long"))
-        results = retrain(winners, pieces, output_dir, method, repeats)
+        results = retrain(winners, pieces, scales, output_dir, method, repeats)
     if "test" in phases:
-        weights = ", ".join(f"w_{input_name(name)[2:]}: DOUBLE" for name in inputs)
+        weights = ", ".join(f"{weight_name(name)}: DOUBLE" for name in inputs)
         schema = MODEL_CHECKPOINTS.replace("w_tonic: DOUBLE, w_phasic: DOUBLE", weights)
         saved = spark.read.schema(f"{schema}, phase STRING").parquet(f"{output_dir}/models")
         retrained = saved.where(is_chosen & (F.col("task") == task) & (F.col("phase") == "retraining"))
@@ -119,7 +133,7 @@ def model_selection(
     output_dir = output_dir or scratch_folder(spark)
     features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
 
-    results, _ = select_models(pack_sequences(scaled_by_baseline(features)), output_dir, "ridge", "regression", trials)
+    results, _ = select_models(*training_data(features), output_dir, "ridge", "regression", trials)
     return results.select("subject_id", "trial_no", *SETTINGS, "l2", *METRICS, "best")
 
 
@@ -133,7 +147,7 @@ def intrinsic_plasticity_selection(
     output_dir = output_dir or scratch_folder(spark)
     features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
 
-    results, _ = select_models(pack_sequences(scaled_by_baseline(features)), output_dir, "ip", "regression", trials)
+    results, _ = select_models(*training_data(features), output_dir, "ip", "regression", trials)
     plasticity = ["ip_epochs", "ip_sigma", "capped_units"]
     return results.select("subject_id", "trial_no", *SETTINGS, *plasticity, "l2", *METRICS, "best")
 
@@ -145,14 +159,16 @@ def stress_classifier_selection(
     output_dir = output_dir or scratch_folder(spark)
     features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
 
-    pieces = pack_sequences(scaled_by_baseline(features))
-    _, winners = select_models(pieces, output_dir, "ridge", "classification", trials)
-    return predict(winners).select(
+    pieces, scales = training_data(features)
+    _, winners = select_models(pieces, scales, output_dir, "ridge", "classification", trials)
+    predictions = predict(Encoding.prepare(winners, pieces))
+    numbers = winners.select("subject_id", "trial_no")
+    return skew_join(predictions, numbers, ["subject_id"], census=pieces, weight=F.col("steps")).select(
         "sample_id",
         "subject_id",
         "split",
         F.col("target").cast("int").alias("stressed"),
-        F.floor(F.col("model_id") / len(TASKS)).cast("int").alias("trial_no"),
+        "trial_no",
         F.col("prediction").alias("score"),
         F.col("predicted_class").alias("predicted"),
     )
@@ -168,7 +184,7 @@ def trace_event_selection(
     # The whole cohort plays the part of one subject, whose drives are the participants' traces.
     sequences = steps.withColumn("subject_id", F.lit(0).cast("long"))
     sequences = sequences.withColumnsRenamed({"prob_id": "session_id", "target": "stressed"})
-    results, _ = select_models(pack_sequences(sequences), output_dir, "ridge", "classification", trials)
+    results, _ = select_models(pack_sequences(sequences), None, output_dir, "ridge", "classification", trials)
     return results.select("trial_no", *SETTINGS, "l2", *METRICS, "best")
 
 
@@ -180,7 +196,7 @@ def retrain_best_config(
     features = spark.read.schema(FEATURE_SAMPLES).parquet(f"{data_dir}/feature_samples.parquet")
     winners = best_config(spark, data_dir).drop("eval_loss", "trials")
 
-    results = retrain(winners, pack_sequences(scaled_by_baseline(features)), output_dir, "ridge", repeats)
+    results = retrain(winners, *training_data(features), output_dir, "ridge", repeats)
     repeat_no = F.col("trial_no").alias("repeat_no")
     return results.select("subject_id", "task", repeat_no, "source_trial_id", *SETTINGS, "l2", *METRICS)
 
@@ -204,30 +220,21 @@ def model_input_comparison(
         raise ValueError("Every list needs an input, and every unit a link.")
 
     signals = list(dict.fromkeys(name for inputs in input_sets.values() for name in inputs))
-    pieces = pack_sequences(scaled_by_baseline(features, inputs=signals))
-    sets = [
-        F.struct(F.lit(name).alias("input_set"), F.lit(list(inputs)).alias("signals"), F.lit(number).alias("set_no"))
-        for number, (name, inputs) in enumerate(input_sets.items())
-    ]
-    column_of = F.map_from_arrays(F.lit(signals), F.lit(list(map(input_name, signals))))
+    pieces, scales = training_data(features, signals)
+    sets = [F.struct(F.lit(name), F.lit(list(inputs))) for name, inputs in input_sets.items()]
     planned = (
         draw_trials(_trainable_subjects(pieces), trials)
-        .select("*", F.inline(F.array(*sets)))
-        .withColumn("inputs", F.transform("signals", lambda name: column_of[name]))
+        .select("*", F.inline(F.array(*sets)).alias("input_set", "signals"))
         .withColumn("task", F.lit("regression"))
-        .withColumn("model_id", (len(sets) * F.col("trial_no") + F.col("set_no")).cast("long"))
-        .withColumn("seed", F.xxhash64(F.lit(SEED).cast("long"), "subject_id", "input_set", "trial_no"))
     )
-    trained = train_models(planned, pieces, "ridge", links_per_unit).models
-
     search = ["subject_id", "input_set"]
+    trained = _train_in_waves(planned, search, pieces, output_dir, "ridge", links_per_unit)
+
     is_best = F.row_number().over(Window.partitionBy(*search).orderBy("eval_loss", "trial_no")) == 1
     results = trained.select(*search, "signals", "model_id", "trial_no", *SETTINGS, "l2", *METRICS)
     results = results.withColumn("best", is_best).checkpoint()
     winners = results.where(F.col("best"))
-    loadable = nest_models(trained.join(winners, MODEL, "left_semi")).select(
-        *search, "signals", "model_id", "task", "trial_no", "l2", "leakage", "units", "links"
-    )
+    loadable = _saved_form(trained.join(winners, MODEL, "left_semi"), scales, "input_set")
     for name, table in (("input_models", loadable), ("input_trials", results)):
         writer = table.hint("rebalance", *search).write.mode("overwrite").partitionBy(*search)
         writer.option("partitionOverwriteMode", "dynamic").parquet(f"{output_dir}/{name}")
@@ -277,16 +284,28 @@ def pilot_input_comparison(spark: SparkSession, data_dir: str, output_dir: str |
 # Phases
 
 
+def training_data(
+    features: DataFrame, inputs: Sequence[str] = SKIN_INPUTS, scaling: str = "baseline"
+) -> tuple[DataFrame, DataFrame | None]:
+    """The packed sequences, and the scales of their inputs per subject; None if each drive is scaled by itself."""
+    if scaling == "sequence":
+        return pack_sequences(scaled_by_drive(features, inputs).fillna(0, list(map(input_name, inputs)))), None
+    enable_checkpoints(features.sparkSession)
+    scales = baseline_scales(features, inputs).checkpoint()
+    return pack_sequences(scaled_by_baseline(features, scales, inputs)), scales
+
+
 def select_models(
-    pieces: DataFrame, output_dir: str, method: str, task: str, trials: int = SELECTION_TRIALS
-) -> tuple[DataFrame, Encoding]:
+    pieces: DataFrame, scales: DataFrame | None, output_dir: str, method: str, task: str, trials: int = SELECTION_TRIALS
+) -> tuple[DataFrame, DataFrame]:
     """Run a random search per subject, and write the configuration with the lowest eval loss to `best_configs`.
 
-    Returns all trials, with `best` marking each subject's winner, and the winning models.
+    That trial's model is published in the `catalogue`. Returns all trials, with `best` marking each subject's winner,
+    and the flat winning models.
     """
     drawn = draw_trials(_trainable_subjects(pieces), trials)
     planned = drawn.withColumns({"task": F.lit(task), "phase": F.lit("model_selection")})
-    results, trained = _run_trials(planned, pieces, output_dir, method)
+    results, trained = _run_trials(planned, pieces, scales, output_dir, method)
 
     winners = results.where(F.col("best")).withColumn("trial_id", F.col("trial_no").cast("long"))
     (
@@ -296,11 +315,18 @@ def select_models(
         .partitionBy("subject_id", "task")
         .parquet(f"{output_dir}/best_configs")
     )
-    return results, replace(trained, models=trained.models.join(winners, MODEL, "left_semi"))
+    best_models = trained.join(winners, MODEL, "left_semi")
+    publish(_saved_form(best_models, scales), f"{output_dir}/catalogue")
+    return results, best_models
 
 
 def retrain(
-    configurations: DataFrame, pieces: DataFrame, output_dir: str, method: str, repeats: int = RETRAINING_REPEATS
+    configurations: DataFrame,
+    pieces: DataFrame,
+    scales: DataFrame | None,
+    output_dir: str,
+    method: str,
+    repeats: int = RETRAINING_REPEATS,
 ) -> DataFrame:
     """Train each complete configuration again and again with new random weights.
 
@@ -314,7 +340,7 @@ def retrain(
         .withColumn("phase", F.lit("retraining"))
         .withColumn("trial_no", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
     )
-    results, _ = _run_trials(planned, pieces, output_dir, method)
+    results, _ = _run_trials(planned, pieces, scales, output_dir, method)
 
     (
         results.groupBy("subject_id", "task")
@@ -338,7 +364,16 @@ def rows_per_split(pieces: DataFrame) -> DataFrame:
 
 
 def _trainable_subjects(pieces: DataFrame) -> DataFrame:
-    return rows_per_split(pieces).where((F.col("train_rows") > 0) & (F.col("eval_rows") > 0)).select("subject_id")
+    """The subjects who have train and eval rows, each with a `data_digest` of all their sequences."""
+    values = [
+        F.transform(name, lambda value: F.rint(value * DIGEST_STEPS).try_cast("long"))
+        for name in pieces.columns
+        if name.startswith("z_") or name in ("slider", "stressed")
+    ]
+    digest = F.bit_xor(F.xxhash64("session_id", "scenario_no", "split", "first_step", *values)).alias("data_digest")
+    has_rows = [F.bool_or(F.col("split") == split).alias(split) for split in ("train", "eval")]
+    subjects = pieces.groupBy("subject_id").agg(digest, *has_rows)
+    return subjects.where(F.col("train") & F.col("eval")).select("subject_id", "data_digest")
 
 
 def train_models(trials: DataFrame, pieces: DataFrame, method: str, links_per_unit: int = LINKS_PER_UNIT) -> Encoding:
@@ -351,29 +386,65 @@ def train_models(trials: DataFrame, pieces: DataFrame, method: str, links_per_un
     return replace(encoding, models=fit_and_choose(encoding, SPLITS)[1])
 
 
-def _run_trials(trials: DataFrame, pieces: DataFrame, output_dir: str, method: str) -> tuple[DataFrame, Encoding]:
-    """Train and save one model per trial. Returns the trials with their `l2` and metrics, and the trained models.
+def _train_in_waves(
+    trials: DataFrame,
+    search: list[str],
+    pieces: DataFrame,
+    output_dir: str,
+    method: str,
+    links_per_unit: int = LINKS_PER_UNIT,
+) -> DataFrame:
+    """The trials, which list their `signals`, as trained flat models. The columns `search` tell the searches apart.
 
-    The models take all inputs that the pieces have. Any scales of these that the trials carry are saved with them.
+    The ids of a search's models are consecutive, from a hash of the search and its data. They thus differ between
+    subjects, tasks and phases, and change when the data does, without any counter that runs would have to share.
     """
-    # Within one subject and phase, a model's id stands for its trial and task.
-    model_id = len(TASKS) * F.col("trial_no") + F.array_position(F.lit(TASKS), F.col("task")) - 1
-    seed = F.xxhash64(F.lit(SEED).cast("long"), *EXPERIMENT, "trial_no")
-    inputs = F.lit([name for name in pieces.columns if name.startswith("z_")])
-    planned = trials.withColumns({"model_id": model_id, "seed": seed, "inputs": inputs, "capped_units": F.lit(0)})
-    encoding = train_models(planned, pieces, method)
+    spark = trials.sparkSession
+    enable_checkpoints(spark)
+    available = [name for name in pieces.columns if name.startswith("z_")]
+    column_of = F.map_from_arrays(F.lit(list(map(feature_name, available))), F.lit(available))
+    recipe = [F.lit(method), F.lit(links_per_unit), F.lit(_largest_radius(spark) if method == "ip" else None)]
+    first_id = F.shiftrightunsigned(F.xxhash64(*search, "signals", "data_digest", *recipe), 2)
+    settings = [name for name in trials.columns if name in (*SEARCH_SPACE, "ip_sigma")]
+    planned = (
+        trials.withColumn("model_id", first_id + F.col("trial_no"))
+        .withColumn("seed", F.xxhash64(F.lit(SEED).cast("long"), *search, "trial_no"))
+        .withColumn("fingerprint", F.xxhash64("model_id", "seed", *settings))
+        .withColumn("inputs", F.transform("signals", lambda name: column_of[name]))
+        .checkpoint()
+    )
+
+    def train(wave: DataFrame) -> DataFrame:
+        return train_models(wave.withColumn("capped_units", F.lit(0)), pieces, method, links_per_unit).models
+
+    weights = [*(f"w_{name[2:]}" for name in available), "bias", "readout", "weight"]
+    outcome = [f"{name} ARRAY<DOUBLE>" for name in weights] + ["src ARRAY<INT>", "dst ARRAY<INT>", "capped_units INT"]
+    outcome += [f"{name} DOUBLE" for name in ("l2", *METRICS, "test_f1")]
+    return run_in_waves(planned, f"{output_dir}/ledger", train, ", ".join(outcome)).checkpoint()
+
+
+def _saved_form(models: DataFrame, scales: DataFrame | None, *labels: str) -> DataFrame:
+    """Trained flat models as they are saved: with their owner, their list of inputs and the scales of these."""
+    described = ["subject_id", "task", *labels, "model_id", "trial_no", "l2", "eval_loss", "signals"]
+    saved = nest_models(models).select(*described, "leakage", "units", "links")
+    return saved if scales is None else saved.join(scales, "subject_id")
+
+
+def _run_trials(
+    trials: DataFrame, pieces: DataFrame, scales: DataFrame | None, output_dir: str, method: str
+) -> tuple[DataFrame, DataFrame]:
+    """Train and save one model per trial, on all inputs of the pieces. Returns the results and the flat models."""
+    signals = F.lit([feature_name(name) for name in pieces.columns if name.startswith("z_")])
+    trained = _train_in_waves(trials.withColumn("signals", signals), EXPERIMENT, pieces, output_dir, method)
 
     is_best = F.row_number().over(Window.partitionBy(*EXPERIMENT).orderBy("eval_loss", "trial_no")) == 1
     outcome = ["model_id", "capped_units", "l2", *METRICS, "test_f1", is_best.alias("best")]
-    results = encoding.models.select(*trials.columns, *outcome).checkpoint()
-    scales = [name for name in trials.columns if name.endswith(("_mean", "_std"))]
-    loadable = nest_models(encoding.models).select(
-        *EXPERIMENT, "model_id", "trial_no", "l2", "leakage", "units", "links", *scales
-    )
+    results = trained.select(*trials.columns, *outcome).checkpoint()
+    loadable = _saved_form(trained, scales, "phase")
     for name, table in (("models", loadable), ("trials", results)):
         writer = table.hint("rebalance", *EXPERIMENT).write.mode("overwrite").partitionBy(*EXPERIMENT)
         writer.option("partitionOverwriteMode", "dynamic").parquet(f"{output_dir}/{name}")
-    return results, encoding
+    return results, trained
 
 
 # Random settings and weights
@@ -441,7 +512,7 @@ def tune_plasticity(encoding: Encoding) -> Encoding:
     not depend on where they are cut.
     """
     untuned = encoding.models
-    largest_radius = float(untuned.sparkSession.conf.get(LARGEST_RADIUS, str(DEFAULT_LARGEST_RADIUS)))
+    largest_radius = _largest_radius(untuned.sparkSession)
     finished = []
     gain = F.col("gain")
     # Folding the gains into the weights that lead to each unit lets a tuned model be stored like any other.
@@ -460,6 +531,10 @@ def tune_plasticity(encoding: Encoding) -> Encoding:
     return replace(encoding, models=models).settle_cuts()
 
 
+def _largest_radius(spark: SparkSession) -> float:
+    return float(spark.conf.get(LARGEST_RADIUS, str(DEFAULT_LARGEST_RADIUS)))
+
+
 def _plasticity_epoch(encoding: Encoding, largest_radius: float) -> DataFrame:
     """Each model's next `gain` and `bias` per unit.
 

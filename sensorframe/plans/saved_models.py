@@ -358,32 +358,41 @@ def fit_readouts(encoding: Encoding, penalties: Sequence[float], stress_weights:
         sums = products[:, *np.triu_indices(run.units + 1)].reshape(1, -1)
         return {"part": run.model["pack"], "units": run.units, "sums": sums}
 
-    def add_up(parts: pd.DataFrame) -> pd.DataFrame:
-        # A fixed order makes the rounding, and so the readout, the same on every run.
-        sums = parts.sort_values("part")["sums"].sum()
-        return parts.head(1).assign(part=parts["group"], sums=[sums]).drop(columns="group")
-
     def solve(parts: pd.DataFrame) -> pd.DataFrame:
         size = parts["units"].iloc[0] + 1
-        readouts = []
         products = np.zeros((layers, size, size))
         products[:, *np.triu_indices(size)] = parts.sort_values("part")["sums"].sum().reshape(layers, -1)
-        for weight in stress_weights:
-            total = np.nan_to_num(products[0] + (weight - 1) * products[-1], posinf=0, neginf=0)
-            strengths, directions = np.linalg.eigh(total[:-1, :-1], UPLO="U")
-            pull = total[:-1, -1] @ directions
-            readouts += [directions @ (pull / (strengths.clip(0) + l2)) for l2 in penalties]
-        return parts[MODEL].head(1).assign(readout=[np.concatenate(readouts)])
+        readouts = [ridge_readouts(products[0] + (weight - 1) * products[-1], penalties) for weight in stress_weights]
+        return parts[MODEL].head(1).assign(readout=[np.ravel(readouts)])
 
     parts = encoding.run(multiply, "part BIGINT, units INT, sums ARRAY<DOUBLE>", F.col("split") == "train")
-    most_parts = encoding.most_packs
+    parts = reduce_parts(parts, encoding.most_packs)
+    per_model = parts.repartition(encoding.tasks, *MODEL).groupBy(*MODEL)
+    readouts = per_model.applyInPandas(solve, "subject_id BIGINT, model_id BIGINT, readout ARRAY<DOUBLE>")
+    return replace(encoding, models=encoding.models.drop("readout").join(readouts.hint("merge"), MODEL).checkpoint())
+
+
+def reduce_parts(parts: DataFrame, most_parts: int) -> DataFrame:
+    """Add up each model's `sums` by `part`, level after level, until one task can take all that are left."""
+
+    def add_up(parts: pd.DataFrame) -> pd.DataFrame:
+        # A fixed order makes the rounding, and so the readout, the same on every run.
+        sums = parts.sort_values("part")["sums"].sum()
+        return parts.head(1).assign(part=parts["group"], sums=[sums]).drop(columns="group")
+
     while most_parts > FAN_IN:
         groups = parts.withColumn("group", F.floor(F.col("part") / FAN_IN)).groupBy(*MODEL, "group")
         parts = groups.applyInPandas(add_up, parts.schema)
         most_parts = most_parts / FAN_IN
-    per_model = parts.repartition(encoding.tasks, *MODEL).groupBy(*MODEL)
-    readouts = per_model.applyInPandas(solve, "subject_id BIGINT, model_id BIGINT, readout ARRAY<DOUBLE>")
-    return replace(encoding, models=encoding.models.drop("readout").join(readouts.hint("merge"), MODEL).checkpoint())
+    return parts
+
+
+def ridge_readouts(products: np.ndarray, penalties: Sequence[float]) -> np.ndarray:
+    """A readout for each penalty, from the upper triangle of [states, target] times itself."""
+    products = np.nan_to_num(products, posinf=0, neginf=0)
+    strengths, directions = np.linalg.eigh(products[:-1, :-1], UPLO="U")
+    pull = products[:-1, -1] @ directions
+    return np.array([directions @ (pull / (strengths.clip(0) + l2)) for l2 in penalties])
 
 
 # Converting models
@@ -437,18 +446,18 @@ def export_dense_models(spark: SparkSession, data_dir: str, output_dir: str | No
 
     models = flatten_models(saved)
     sparse_rows = (
-        models.select("model_id", F.inline(F.arrays_zip(*LINK_FIELDS)))
-        .groupBy("model_id", "src", "dst")
+        models.select(*MODEL, F.inline(F.arrays_zip(*LINK_FIELDS)))
+        .groupBy(*MODEL, "src", "dst")
         .agg(F.sum("weight").alias("weight"))
-        .groupBy("model_id", "src")
+        .groupBy(*MODEL, "src")
         .agg(F.map_from_entries(F.collect_list(F.struct("dst", "weight"))).alias("targets"))
-        .groupBy("model_id")
+        .groupBy(*MODEL)
         .agg(F.map_from_entries(F.collect_list(F.struct("src", "targets"))).alias("sources"))
     )
     units = F.sequence(F.lit(0), F.size("bias") - 1)
     rows = F.transform(units, lambda src: F.col("sources")[src])
     kernel = F.transform(rows, lambda row: F.transform(units, lambda dst: F.coalesce(row[dst], F.lit(0.0))))
-    dense = models.join(sparse_rows, "model_id", "left").select(
+    dense = models.join(sparse_rows, MODEL, "left").select(
         *(*MODEL, "task", "leakage"),
         F.array("w_tonic", "w_phasic").alias("input_kernel"),
         kernel.alias("recurrent_kernel"),

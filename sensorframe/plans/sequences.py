@@ -90,6 +90,21 @@ def input_name(feature: str) -> str:
     return f"z_{SHORT_NAMES.get(feature, feature)}"
 
 
+def feature_name(column: str) -> str:
+    """The feature behind the name of a standardised input or of a weight."""
+    return {short: name for name, short in SHORT_NAMES.items()}.get(column[2:], column[2:])
+
+
+def weight_name(feature: str) -> str:
+    """The field in which a model's units hold their weight for a feature."""
+    return f"w_{SHORT_NAMES.get(feature, feature)}"
+
+
+def scale_names(inputs: Sequence[str]) -> list[str]:
+    """The columns that hold the means and deviations by which the inputs are standardised."""
+    return [f"{name}_{statistic}" for name in inputs for statistic in ("mean", "std")]
+
+
 def usable_rows(features: DataFrame, scenarios: list[int], inputs: Sequence[str] = SKIN_INPUTS) -> DataFrame:
     """The rows of the given scenarios that have all inputs and the slider."""
     numeric = [field.name for field in features.schema if isinstance(field.dataType, NumericType)]

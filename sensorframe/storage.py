@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
 
@@ -54,6 +55,19 @@ def temporary_folder(spark: SparkSession) -> Iterator[str]:
         file_system.cancelDeleteOnExit(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder, on any file system that Spark can read."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """A Parquet table, which is empty if it has not been written yet."""
+    if exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def replace_findings(findings: DataFrame, examined: DataFrame, path: str) -> bool:
     """Update a report with a folder per subject, for the subjects in `examined` alone. Tells if there are findings.
 
@@ -62,8 +76,7 @@ def replace_findings(findings: DataFrame, examined: DataFrame, path: str) -> boo
     """
     spark = findings.sparkSession
     enable_checkpoints(spark)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    is_rerun = folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+    is_rerun = exists(spark, path)
     findings = findings.hint("rebalance", "subject_id").checkpoint()
     findings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("subject_id").parquet(path)
 
