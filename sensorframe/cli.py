@@ -4,14 +4,14 @@ import argparse
 import inspect
 import json
 import logging
-import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorframe import study as schemas
 from sensorframe.plans import (
     analysis,
+    catalogue,
     model_search,
     recordings,
     saved_models,
@@ -19,17 +19,19 @@ from sensorframe.plans import (
     signals,
     traces,
     trials,
+    validation,
     wearables,
     whole_study,
 )
 from sensorframe.sources import csv_exchange, offline, session_files
-from sensorframe.streaming import live_signals, live_stress, live_tables
-from sensorframe.study import LIVE_RECORDS, MODEL_CHECKPOINTS, RATE_HZ, SENSOR_SAMPLES
+from sensorframe.streaming import buffers, live_signals, live_stress, live_tables, serving, standing
+from sensorframe.study import LIVE_RECORDS, RATE_HZ, SENSOR_SAMPLES
 
 JOB_MODULES = [
     *(session_files, offline, csv_exchange),
-    *(recordings, signals, analysis, sequences, saved_models, model_search, whole_study, trials, wearables, traces),
-    *(live_signals, live_stress, live_tables),
+    *(recordings, signals, analysis, wearables, traces),
+    *(sequences, saved_models, catalogue, model_search, whole_study, validation, trials),
+    *(live_signals, live_stress, serving, live_tables),
 ]
 # The jobs that run on a folder of study tables, by name.
 QUERIES: dict[str, Callable[..., DataFrame]] = {
@@ -96,8 +98,8 @@ def _preprocess(spark: SparkSession, options: argparse.Namespace) -> None:
     if not (options.feature_samples or options.csv):
         return
 
-    path = f"{options.output}/feature_samples.parquet"
-    signals.number_samples(processed.withColumnRenamed("file_id", "session_id")).write.mode("overwrite").parquet(path)
+    path, sessions = f"{options.output}/feature_samples.parquet", processed.withColumnRenamed("file_id", "session_id")
+    signals.number_samples(signals.at_common_rate(sessions, study.rates_hz)).write.mode("overwrite").parquet(path)
     samples = spark.read.parquet(path)
     if options.csv == "family":
         named = csv_exchange.with_family_target(samples, study.scenarios)
@@ -108,21 +110,25 @@ def _preprocess(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _live(spark: SparkSession, options: argparse.Namespace) -> None:
     baselines = spark.read.schema(SENSOR_SAMPLES).parquet(options.baselines)
-    source = spark.readStream.schema(LIVE_RECORDS).option("maxBytesPerTrigger", options.batch_bytes)
-    stream = source.load(options.records, options.format)
-
-    def passes() -> Iterator[None]:
-        yield
-        while not options.once:
-            time.sleep(options.pause)
-            yield
-
+    settings = (baselines, options.output, options.buffer_rows, options.rate_hz)
     if options.models:
-        saved = spark.read.schema(MODEL_CHECKPOINTS).parquet(options.models)
-        live_stress.monitor_stress(stream, baselines, saved, options.output, options.buffer_rows, passes())
+        job = options.deployment(*settings, saved=catalogue.load_models(spark, options.models, options.task))
     else:
-        rate_hz = options.rate_hz or RATE_HZ
-        live_signals.emit_live_features(stream, baselines, options.output, options.buffer_rows, rate_hz, passes())
+        job = live_signals.LiveJob(*settings)
+
+    source = spark.readStream.schema(LIVE_RECORDS).option("maxBytesPerTrigger", options.batch_bytes)
+    if not job.is_following():
+        job.catch_up(source.load(options.backlog or options.records, options.format))
+        if options.once and not options.backlog:
+            return
+    query = job.follow(source.load(options.records, options.format), options.idle_seconds)
+    try:
+        if options.once:
+            query.processAllAvailable()
+        else:
+            query.awaitTermination()
+    finally:
+        query.stop()
 
 
 def _first_study(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -189,18 +195,25 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("--input", required=True, help="a file, or a folder of files that share one header")
     table.add_argument("--separator", default=",")
 
-    live = commands.add_parser("live", parents=[job], help="emit conductance and heart rate as messages arrive")
-    live.set_defaults(run=_live)
-    live.add_argument("--records", required=True, help="folder into which files of live records arrive")
-    live.add_argument("--format", default="parquet", choices=["parquet", "json"], help="format of those files")
-    live.add_argument("--baselines", required=True, help="table of raw samples with the baseline recordings")
-    live.add_argument("--buffer-rows", type=int, default=live_signals.BUFFER_ROWS, help="rows kept per session")
-    live.add_argument("--batch-bytes", type=int, default=2**26, help="most input that is parsed at a time")
-    live.add_argument("--once", action="store_true", help="stop when everything that has arrived is handled")
-    live.add_argument("--pause", type=float, default=1, help="seconds between two looks at the folder")
-    variant = live.add_mutually_exclusive_group()
-    variant.add_argument("--models", help="table of saved models; predict stress with them instead")
-    variant.add_argument("--rate-hz", type=int, help="sampling rate of the messages and baselines, if not 100")
+    feed = argparse.ArgumentParser(add_help=False, parents=[job])
+    feed.add_argument("--records", required=True, help="folder into which files of live records arrive")
+    feed.add_argument("--backlog", help="folder of earlier records, if they are kept apart; they are then read once")
+    feed.add_argument("--format", default="parquet", choices=["parquet", "json"], help="format of those files")
+    feed.add_argument("--baselines", required=True, help="table of raw samples with the baseline recordings")
+    feed.add_argument("--buffer-rows", type=int, default=buffers.BUFFER_ROWS, help="rows kept per session")
+    feed.add_argument("--rate-hz", type=int, default=RATE_HZ, help="sampling rate of the messages and baselines")
+    feed.add_argument("--batch-bytes", type=int, default=2**26, help="most input that is parsed at a time")
+    feed.add_argument("--idle-seconds", type=float, default=standing.IDLE_SECONDS, help="silence that ends a drive")
+    feed.add_argument("--once", action="store_true", help="stop when everything that has arrived is handled")
+    feed.add_argument("--task", choices=model_search.TASKS, help="use only the models for this task")
+
+    live = commands.add_parser("live", parents=[feed], help="emit conductance and heart rate as messages arrive")
+    live.set_defaults(run=_live, deployment=serving.StressMonitor)
+    live.add_argument("--models", help="saved models or their catalogue; predict every sample with them instead")
+
+    serve = commands.add_parser("serve", parents=[feed], help="give each driver's stress level once a second")
+    serve.set_defaults(run=_live, deployment=serving.StressService)
+    serve.add_argument("--models", required=True, help="the catalogue that train has written")
 
     train = commands.add_parser("train", parents=[job], help="select, retrain and test reservoir models")
     train.set_defaults(run=_train)

@@ -3,13 +3,9 @@
 The jobs keep a memory of fixed size per drive, and give the same rows as their batch forms, wherever batches end.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorframe.functions.columns import first_known
-from sensorframe.operators.reservoir import flatten_models
 from sensorframe.operators.series import split_series
 from sensorframe.operators.skew import skew_join
 from sensorframe.plans.analysis import DIRECTION_ROWS, DIRECTION_THRESHOLD
@@ -23,30 +19,12 @@ from sensorframe.plans.sequences import (
     with_stress_label,
     z_scores,
 )
-from sensorframe.plans.signals import decompose_recordings
 from sensorframe.storage import enable_checkpoints, scratch_folder
+from sensorframe.streaming.buffers import HOP_ROWS
 from sensorframe.streaming.incremental import advance_series, store_first_deliveries
-from sensorframe.streaming.live_signals import (
-    BUFFER_ROWS,
-    HOP_ROWS,
-    baseline_ends,
-    clock_fault,
-    close_hops,
-    measure_hops,
-    seed_buffers,
-    take_in_records,
-)
+from sensorframe.streaming.live_signals import take_in_records
 from sensorframe.streaming.replay import hold_batches, in_session_order, release_batches
-from sensorframe.study import (
-    BASELINE_SCENARIO,
-    COLLECTION_SCENARIOS,
-    DRIVE,
-    FEATURE_SAMPLES,
-    LIVE_RECORDS,
-    MODEL_CHECKPOINTS,
-    SENSOR_SAMPLES,
-    SESSION,
-)
+from sensorframe.study import COLLECTION_SCENARIOS, DRIVE, FEATURE_SAMPLES, LIVE_RECORDS, MODEL_CHECKPOINTS, SESSION
 
 SLIDER_MEMORY = """
     session_id BIGINT, last_id BIGINT, recent ARRAY<STRUCT<record_id: BIGINT, slider_value: DOUBLE, label: INT>>"""
@@ -154,91 +132,3 @@ def stream_predictions(spark: SparkSession, data_dir: str, output_dir: str | Non
         store_first_deliveries(stream, "sample_id", staged_dir, stage)
         advance_series(reader.parquet(staged_dir), DRIVE, "sample_id", table, no_memories, predict_hops)
     return spark.read.parquet(table).drop("batch")
-
-
-def live_stress_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Go from the recorded raw messages to a stress prediction for every sample; see `monitor_stress`."""
-    output_dir = output_dir or scratch_folder(spark)
-    records = spark.read.schema(LIVE_RECORDS).parquet(f"{data_dir}/live_records.parquet")
-    samples = spark.read.schema(SENSOR_SAMPLES).parquet(f"{data_dir}/sensor_samples.parquet")
-    saved = spark.read.schema(MODEL_CHECKPOINTS).parquet(f"{data_dir}/model_checkpoints.parquet")
-
-    feed_dir = f"{output_dir}/live_feed"
-    hold_batches(in_session_order(records, "record_id"), feed_dir)
-    stream = spark.readStream.schema(LIVE_RECORDS).option("recursiveFileLookup", True).parquet(feed_dir)
-    monitor_stress(stream, samples, saved, output_dir, passes=release_batches(spark, feed_dir))
-    return spark.read.parquet(f"{output_dir}/live_stress").drop("batch")
-
-
-def monitor_stress(
-    stream: DataFrame,
-    baselines: DataFrame,
-    saved: DataFrame,
-    output_dir: str,
-    buffer_rows: int = BUFFER_ROWS,
-    passes: Iterable = (None,),
-) -> None:
-    """Predict stress from a stream of raw records, into `live_stress`. It catches up once for each of `passes`.
-
-    Each hop's skin features are standardised against the baseline that the drive continues, and run through the
-    subject's newest saved model, whose state carries on from hop to hop. A subject without a model borrows the
-    newest one of all. `monitor_warnings` lists those sessions, and the ones that are skipped for lack of a baseline.
-    """
-    spark = stream.sparkSession
-    seeds = seed_buffers(baselines, buffer_rows).withColumn("state", F.lit(None).cast("array<double>"))
-
-    resting = skew_join(baselines, baseline_ends(baselines), SESSION, "left_semi")
-    owners = resting.groupBy("session_id").agg(first_known("subject_id", "sample_id").alias("subject_id"))
-    working = saved.where(F.array_size("units") > 0)
-    newest_of_all = working.agg(F.max("model_id")).first()[0]
-    sessions = (
-        decompose_recordings(resting)
-        .where(F.col("pos") >= WARM_UP_ROWS)
-        .groupBy("session_id")
-        .agg(
-            (F.min("eda_raw") < F.max("eda_raw")).alias("varies"),
-            *(F.avg(name).alias(f"{name}_mean") for name in SKIN_INPUTS),
-            *(F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias(f"{name}_std") for name in SKIN_INPUTS),
-        )
-        .where(F.col("varies"))
-        .join(owners, "session_id")
-        .join(working.groupBy("subject_id").agg(F.max("model_id").alias("own_model")), "subject_id", "left")
-        .withColumn("model_id", F.coalesce("own_model", F.lit(newest_of_all)))
-        .withColumn("scenario_no", F.lit(BASELINE_SCENARIO).cast("long"))
-        .checkpoint()
-    )
-    assigned = sessions.select("subject_id", "model_id").distinct()
-    models = assigned.join(flatten_models(working.drop("subject_id")), "model_id").checkpoint()
-
-    def predict_ticks(new: DataFrame, memories: DataFrame) -> tuple[DataFrame, DataFrame]:
-        stretches, buffers = close_hops(new, memories, buffer_rows)
-        ticks = (
-            skew_join(measure_hops(stretches), sessions, SESSION, census=new)
-            .withColumnRenamed("tick", "sample_id")
-            .select(*DRIVE, "sample_id", "hop_no", "model_id", *SKIN_INPUTS, *z_scores(SKIN_INPUTS))
-            .checkpoint()
-        )
-        can_predict = F.col("z_tonic").isNotNull() & F.col("z_phasic").isNotNull() & F.col("model_id").isNotNull()
-        before = memories.select("session_id", "state").join(sessions, "session_id")
-        predicted, after = predict_onwards(models, ticks.where(can_predict).drop("model_id"), before)
-
-        results = predicted.unionByName(ticks.where(~can_predict), allowMissingColumns=True).select(
-            "session_id",
-            F.col("sample_id").alias("tick"),
-            *("hop_no", "subject_id", "model_id", *SKIN_INPUTS, "z_tonic", "z_phasic", "prediction"),
-        )
-        remembered = (
-            buffers.join(after.select("session_id", "state"), "session_id", "left")
-            .join(memories.select("session_id", F.col("state").alias("unchanged")), "session_id", "left")
-            .withColumn("state", F.coalesce("state", "unchanged"))
-        )
-        return results, remembered
-
-    table = f"{output_dir}/live_stress"
-    warning = F.when(F.col("subject_id").isNull(), "no_baseline").when(F.col("own_model").isNull(), "no_own_model")
-    for _ in passes:
-        staged = take_in_records(stream, output_dir)
-        memories = advance_series(staged, SESSION, "record_id", table, seeds, predict_ticks, clock_fault())
-        followed = memories.select("session_id").join(sessions, "session_id", "left")
-        warnings = followed.select("session_id", "subject_id", warning.alias("warning")).dropna(subset="warning")
-        warnings.write.mode("overwrite").parquet(f"{output_dir}/monitor_warnings")

@@ -12,15 +12,15 @@ from sensorframe.operators.skew import CHUNK_ROWS
 from sensorframe.plans.recordings import clean_recordings
 from sensorframe.plans.signals import decompose
 from sensorframe.portable_sql import portable_sql
-from sensorframe.streaming import live_signals, live_stress, live_tables
+from sensorframe.streaming import live_signals, live_stress, live_tables, serving
+from sensorframe.streaming.buffers import buffer_heart_rate, clean_buffer
 from sensorframe.streaming.incremental import read_upserted, upsert
-from sensorframe.streaming.live_signals import buffer_heart_rate, clean_buffer
 from sensorframe.streaming.replay import hold_batches, release_batches
 from sensorframe.study import LIVE_RECORDS
 from tests.awkward_tables import conductance, heartbeat, write_table
 from tests.compare import BOTH, assert_same_rows, run_sql
 from tests.plain_reservoir import encode
-from tests.test_signal_features import centred_mean, clear_beats
+from tests.test_signal_features import centred_mean, fitted_level, outstanding_beats
 
 VALUES = ["tick", "ecg", "gsr", "slider_value"]
 
@@ -44,10 +44,10 @@ def plainly_emitted(outcome) -> pd.DataFrame:
         for hop in range(1, len(arrived) // 100 + 1):
             so_far = arrived.iloc[: 100 * hop]
             rows = plainly_cleaned(pd.concat([seed, so_far])[["time_s", *VALUES]].iloc[-3000:])
-            beats = clear_beats(rows.ecg)
+            beats = outstanding_beats(rows.ecg)
             rate = np.interp(rows.index, beats[1:], 6000 / np.diff(beats)) if len(beats) > 1 else np.nan
             rows = rows.assign(session_id=session, hop_no=hop, eda_clean=centred_mean(rows.gsr, 7), ecg_rate=rate)
-            rows = rows.assign(eda_tonic=centred_mean(rows.gsr, 400)).eval("eda_phasic = eda_clean - eda_tonic")
+            rows = rows.assign(eda_tonic=fitted_level(rows.gsr)).eval("eda_phasic = eda_clean - eda_tonic")
             expected.append(rows[rows.tick.between(emitted + 1, so_far.tick.max())].drop_duplicates("tick"))
             emitted = so_far.tick.max()
     return pd.concat(expected)
@@ -61,7 +61,7 @@ def test_live_features_equal_a_loop_over_the_hops(outcome):
     assert ((measured.eda_clean - measured.gsr).abs() <= 0.05).mean() >= 0.9
 
 
-@pytest.mark.queries(of=[live_stress.live_stress_monitor], on=BOTH)
+@pytest.mark.queries(of=[serving.live_stress_monitor], on=BOTH)
 def test_the_monitor_equals_a_loop_from_messages_to_predictions(outcome):
     cleaned = outcome.stated_frame("clean_sessions", "pos")
     baselines = outcome.stated_frame("baseline_tails").session_id
@@ -71,7 +71,7 @@ def test_the_monitor_equals_a_loop_from_messages_to_predictions(outcome):
         rest = cleaned[cleaned.session_id == session]
         if session not in set(baselines) or len(rest) < 300 or rest.gsr[50:].nunique() < 2:
             continue
-        tonic, subject = centred_mean(rest.gsr, 400), rest.subject_id.iloc[0]
+        tonic, subject = fitted_level(rest.gsr), rest.subject_id.iloc[0]
         for name, resting in (("tonic", tonic[50:]), ("phasic", (centred_mean(rest.gsr, 7) - tonic)[50:])):
             rows[f"z_{name}"] = (rows[f"eda_{name}"] - resting.mean()) / resting.std()
         model = max(models, key=lambda saved: (saved["subject_id"] == subject, saved["model_id"]))
@@ -90,7 +90,8 @@ def test_the_monitor_skips_rows_without_contact_and_borrows_a_model(spark, folde
     stream = spark.readStream.schema(LIVE_RECORDS).option("recursiveFileLookup", True).parquet(f"{tmp_path}/feed")
     baselines = spark.read.parquet(f"{folders['awkward']}/sensor_samples.parquet")
     saved = spark.read.parquet(f"{folders['awkward']}/model_checkpoints.parquet").where(F.col("model_id") == 7)
-    live_stress.monitor_stress(stream, baselines, saved, str(tmp_path), 100, release_batches(spark, f"{tmp_path}/feed"))
+    monitor = serving.StressMonitor(baselines, str(tmp_path), 100, saved=saved)
+    monitor.catch_up(stream, release_batches(spark, f"{tmp_path}/feed"))
 
     rows = pd.read_parquet(tmp_path / "live_stress").sort_values("tick")
     assert rows.prediction.isna().groupby(rows.hop_no).mean().tolist() == [0, 1, 1, 0]
@@ -135,7 +136,7 @@ def test_the_hop_of_a_long_jump_is_shared_by_the_tasks_and_only_live_sessions_ar
     write_table(tmp_path, "live_records", records)
     stream = spark.readStream.schema(LIVE_RECORDS).parquet(f"{tmp_path}/*.parquet")
     baselines = spark.read.parquet(f"{folders['awkward']}/sensor_samples.parquet")
-    live_signals.emit_live_features(stream, baselines, f"{tmp_path}/out")
+    live_signals.LiveJob(baselines, f"{tmp_path}/out").catch_up(stream)
 
     emitted = spark.read.parquet(f"{tmp_path}/out/live_features")
     extent = emitted.agg(F.count("*"), F.min("tick"), F.max("tick"), F.sum("tick"), F.avg("eda_clean")).first()
@@ -239,4 +240,4 @@ def test_an_upsert_table_stays_compact_and_counts_a_repeated_batch_once(spark, t
 
 def test_a_hop_must_fit_the_buffer(spark, tmp_path):
     with pytest.raises(ValueError, match="does not fit"):
-        live_signals.emit_live_features(spark.range(0), spark.range(0), str(tmp_path), buffer_rows=50)
+        live_signals.LiveJob(spark.range(0), str(tmp_path), buffer_rows=50)
