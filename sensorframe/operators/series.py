@@ -34,23 +34,29 @@ MOST_BROADCAST_ROWS = 500_000
 
 
 def split_series(
-    rows: DataFrame, keys: list[str], order: list[str], before: int = 0, after: int = 0, size: Column | None = None
+    rows: DataFrame,
+    keys: list[str],
+    order: list[str],
+    before: int = 0,
+    after: int = 0,
+    size: Column | None = None,
+    uncut_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """Number the rows of each series and cut the long series into chunks.
 
     Adds `pos`, counted from 0, the series' `length`, and the `chunk`, which is 0 in a series that stays whole. A
     chunk also gets copies of the `before` rows ahead of it and the `after` rows behind it; `own` is false on those.
 
-    A series is long if it exceeds half of a task's even share of the rows, within fixed bounds, or else the
-    setting `spark.sensorframe.chunkRows`. `size` is the aggregate that predicts its rows if it is going to grow.
-    Measuring costs one pass over the keys, so checkpoint `rows` first if they are costly. Keys must not be null,
-    and `order` must tell the rows of a series apart.
+    A series is long if it exceeds half of a task's even share of the rows, kept between `uncut_rows` and a fixed
+    bound, or else the setting `spark.sensorframe.chunkRows`. `size` is the aggregate that predicts its rows if it is
+    going to grow. Measuring costs one pass over the keys, so checkpoint `rows` first if they are costly. Keys must
+    not be null, and `order` must tell the rows of a series apart.
     """
     spark = rows.sparkSession
     sizes = rows.groupBy(*keys).agg((F.count("*") if size is None else size).cast("double").alias("size"))
     total, longest = sizes.agg(F.sum("size"), F.max("size")).fillna(0).first()
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    limit = int(spark.conf.get(CHUNK_ROWS, None) or min(max(total / tasks / 2, DEFAULT_CHUNK_ROWS), MOST_UNCUT_ROWS))
+    limit = int(spark.conf.get(CHUNK_ROWS, None) or min(max(total / tasks / 2, uncut_rows), MOST_UNCUT_ROWS))
     if longest <= limit:
         # Sensor rows compress so well that Spark, going by their bytes, would give the windows too few tasks.
         return _number(rows.repartition(tasks, *keys) if total > DEFAULT_CHUNK_ROWS else rows, None, keys, order)
