@@ -3,41 +3,40 @@
 Texts are compared as words, with A-Z in lower case and all ASCII other than letters and digits as separators.
 Every run of 13 words of a benchmark item is a window, and a shorter item is one window.
 
-The items go into an Aho-Corasick automaton in consecutive blocks of 7 words, so it holds each word once instead of
+Each word of the benchmark gets a code of two to four characters, in which items and documents are then spelled.
+The items go into one Aho-Corasick automaton in consecutive blocks of 7 words, so it holds each word once instead of
 13 times. Every window contains a whole block, and a single scan of a document therefore finds the place of every
-occurrence. The words around a block tell which of its windows occur there. The corpus is not shuffled.
+occurrence. The words around a block tell which of its windows occur there. The corpus is read once and not shuffled.
 """
 
-import functools
-import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import count, product, repeat
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from sensorframe.operators.skew import skew_join
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 WINDOW_WORDS = 13
 # A document is contaminated if at least one in so many of its words is hit.
 WORDS_PER_HIT = 20
-# The most text in one automaton, which takes up to 80 bytes of memory for each byte.
-AUTOMATON_BYTES = 2**22
-# The windows lie in a dictionary beside it, where a byte takes about this share of that memory.
-WINDOW_COST = 1 / 16
-
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# The same rule for UTF-8 bytes: capitals become small letters and separators become spaces.
+# The benchmark goes to every Python worker, where it takes about 50 bytes of memory for each of its own.
+MAX_BENCHMARK_BYTES = 2**24
+
+# A code begins with a character that stands nowhere else in one, so the automaton matches whole words only.
+LEADING_DIGITS, FURTHER_DIGITS = (bytes(range(first, first + 63)).decode() for first in (1, 64))
+UNKNOWN = "\x7f"
+# For UTF-8 bytes: capitals become small letters and separators become spaces.
 NORMAL_BYTES = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 
-SPANS = "ARRAY<STRUCT<first_word: BIGINT, end_word: BIGINT, start: BIGINT, end: BIGINT>>"
-SPAN_TYPE = pa.struct([(name, pa.int64()) for name in ("first_word", "end_word", "start", "end")])
-SCAN = f"n_words BIGINT, spans {SPANS}, item_ids ARRAY<STRING>"
-SCAN_TYPE = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(SPAN_TYPE)), ("item_ids", pa.list_(pa.string()))])
+FINDINGS = """
+    n_words BIGINT, n_hit BIGINT, contaminated BOOLEAN, item_ids ARRAY<STRING>,
+    spans ARRAY<STRUCT<first_word: BIGINT, end_word: BIGINT, start: BIGINT, end: BIGINT>>"""
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +59,7 @@ def mark_contamination(
     benchmark: DataFrame,
     text_columns: Sequence[str] = ("text",),
     window_words: int = WINDOW_WORDS,
-    automaton_bytes: int = AUTOMATON_BYTES,
+    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
     """Add `n_words`, `n_hit`, `item_ids`, `spans` and `contaminated` to every document, replacing such columns.
 
@@ -71,104 +70,118 @@ def mark_contamination(
     A null text has no words, on either side. An item without an id still hits words but is not listed, and a
     repeated item counts once. Repeated documents each keep their row. An empty benchmark hits nothing.
 
-    Blocks and windows are measured before they are collected. If they exceed `automaton_bytes`, they are divided
-    among several automata, each with its own scan, and the hits are merged by `doc_id`. The result is the same.
+    The benchmark is measured before it is sent to the tasks, and refused if it exceeds `max_benchmark_bytes`.
     """
-    block_words = (window_words + 1) // 2
-
-    def window_at(start: Column) -> Column:
-        lead = F.pmod(-start, F.lit(block_words))
-        return F.struct(
-            F.array_join(F.slice("words", start + 1, window_words), " ").alias("window"),
-            F.array_join(F.slice("words", start + lead + 1, block_words), " ").alias("block"),
-            lead.alias("lead"),
-        )
-
-    words = F.regexp_extract_all(F.translate("part", CAPITALS, CAPITALS.lower()), F.lit(WORD), 0)
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - window_words, F.lit(0)))
-    windows = (
-        benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*text_columns)).alias("part"))
-        .select("item_id", words.alias("words"))
-        .select("item_id", F.inline(F.transform(starts, window_at)))
-        .where(F.col("window") != "")
-        .distinct()
-    )
-    blocks = windows.groupBy("item_id", "block").agg(F.sum(F.octet_length("window")).alias("window_bytes"))
-    n_bytes = blocks.agg(F.sum(F.octet_length("block") + WINDOW_COST * F.col("window_bytes"))).first()[0] or 0
-    n_automata = max(1, math.ceil(n_bytes / automaton_bytes))
-    automaton_no = F.pmod(F.xxhash64("item_id", "block"), F.lit(n_automata))
-    scan, *further = (_scan(F.col("text"), windows.where(automaton_no == no)) for no in range(n_automata))
-
-    marked = documents.withColumns({name: scan[name] for name in ("n_words", "item_ids", "spans")})
-    if further:
-        found = (
-            functools.reduce(DataFrame.union, (documents.select("doc_id", F.inline(F.array(s))) for s in further))
-            .where(F.size("spans") > 0)
-            .groupBy("doc_id")
-            .agg(
-                F.flatten(F.collect_set("spans")).alias("further_spans"),
-                F.flatten(F.collect_set("item_ids")).alias("further_ids"),
-            )
-        )
-        all_spans = F.flatten(F.array_compact(F.array("spans", "further_spans")))
-        all_ids = F.flatten(F.array_compact(F.array("item_ids", "further_ids")))
-        marked = (
-            skew_join(marked.drop("further_spans", "further_ids"), found, ["doc_id"], "left")
-            .withColumns({"spans": _merged(all_spans), "item_ids": F.array_sort(F.array_distinct(all_ids))})
-            .drop("further_spans", "further_ids")
-        )
-
-    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end_word - span.first_word)
-    return marked.withColumn("n_hit", n_hit).withColumn(
-        "contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") * WORDS_PER_HIT >= F.col("n_words"))
-    )
+    findings = benchmark_findings(F.col("text"), benchmark, text_columns, window_words, max_benchmark_bytes)
+    return documents.withColumns({name: findings[name] for name in StructType.fromDDL(FINDINGS).names})
 
 
-def _scan(text: Column, windows: DataFrame) -> Column:
-    """What one automaton over these windows finds in a text."""
-    # A block knows its windows only by how many words they have before it and in all, however many items share it.
-    extents, items = defaultdict(set), defaultdict(list)
-    for item_id, window, block, lead in windows.collect():
-        extents[block].add((lead, window.count(" ") + 1))
-        items[window.encode()].append(item_id)
-    shared = windows.sparkSession.sparkContext.broadcast((dict(extents), dict(items)))
-
-    @F.arrow_udf(SCAN)
+def benchmark_findings(
+    text: Column,
+    benchmark: DataFrame,
+    text_columns: Sequence[str] = ("text",),
+    window_words: int = WINDOW_WORDS,
+    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
+) -> Column:
+    """The columns of `mark_contamination` as one struct, for use in a filter."""
+    parts = F.array(*(F.col(name).cast("binary") for name in text_columns))
+    items = benchmark.select(F.col("item_id").cast("string"), F.explode(parts).alias("part")).dropna(subset="part")
+    items = items.distinct()
+    n_bytes = items.agg(F.sum(F.octet_length("part") + F.octet_length(F.concat_ws("", "item_id")))).first()[0] or 0
+    if n_bytes > max_benchmark_bytes:
+        raise ValueError(f"The benchmark has {n_bytes} bytes. Raise max_benchmark_bytes if the executors have room.")
+    shared = benchmark.sparkSession.sparkContext.broadcast(_Benchmark(list(map(tuple, items.collect())), window_words))
+    findings_type = to_arrow_type(StructType.fromDDL(FINDINGS))
+
+    @F.arrow_udf(FINDINGS)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        extents_by_block, items_by_window = shared.value
-        # The automaton reads UTF-8 bytes as Latin-1 characters. The outer spaces make it match whole words only.
-        automaton = ahocorasick.Automaton()
-        for block, around in extents_by_block.items():
-            automaton.add_word(f" {block} ".encode().decode("latin-1"), (block.count(" ") + 1, around))
-        automaton.make_automaton()
+        scanner = shared.value.scanner
         for texts in batches:
-            yield pa.array([_scan_text(value.as_py() or b"", automaton, items_by_window) for value in texts], SCAN_TYPE)
+            yield pa.array([scanner.scan(value.as_py() or b"") for value in texts], findings_type)
 
     return scan(text.cast("binary"))
 
 
-def _scan_text(
-    text: bytes, automaton: ahocorasick.Automaton, items_by_window: dict[bytes, list[str | None]]
-) -> tuple[int, list[tuple], list[str]]:
-    """The number of words, the runs of hit words with their places in the original, and the items that occur."""
-    blanked = text.translate(NORMAL_BYTES)
-    words = blanked.split()
-    normalised = b" " + b" ".join(words) + b" "
-    matches = list(automaton.iter(normalised.decode("latin-1"))) if len(automaton) else []
-    if not matches:
-        return len(words), [], []
-
-    # A match ends on a space, and space number k of the normalised text follows its first k words.
-    spaces = np.flatnonzero(np.frombuffer(normalised, np.uint8) == 0x20)
-    block_ends = np.searchsorted(spaces, [position for position, _ in matches]).tolist()
-    is_hit, occurring = np.zeros(len(spaces), bool), set()
-    for block_end, (_, (block_words, extents)) in zip(block_ends, matches):
-        for lead, n_words in extents:
-            first = block_end - block_words - lead
-            window = b" ".join(words[first : first + n_words])
-            if 0 <= first <= len(words) - n_words and window in items_by_window:
-                is_hit[first : first + n_words] = True
-                occurring.add(window)
+class _Scanner:
+    """The automaton over the blocks of a benchmark, and its windows in sorted order with the item of each."""
+
+    def __init__(self, items: list[tuple[str | None, bytes]], window_words: int):
+        self.window_words, self.block_words = window_words, (window_words + 1) // 2
+        self.item_ids = [item_id for item_id, _ in items]
+        texts = [bytes(text).translate(NORMAL_BYTES) for _, text in items]
+        vocabulary = dict.fromkeys(word for text in texts for word in text.split())
+        self.width = next(width for width in count(2) if len(LEADING_DIGITS) ** width >= len(vocabulary))
+        digits = product(*[FURTHER_DIGITS] * (self.width - 1), LEADING_DIGITS)
+        self.codes = {word: "".join(reversed(code)) for word, code in zip(vocabulary, digits)}
+
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        windows = [self._windows("", np.arange(0), np.arange(0))]
+        for spelled in map(self._spell, texts):
+            n_words = len(spelled) // self.width
+            length = max(min(n_words, window_words), 1)
+            block = self.width * (self.block_words if length == window_words else length)
+            for first in range(0, len(spelled) - block + 1, block):
+                self.automaton.add_word(spelled[first : first + block])
+            firsts = np.arange(n_words - length + 1)
+            windows.append(self._windows(spelled, firsts, np.full(len(firsts), length)))
+        self.automaton.make_automaton()
+
+        owners = np.repeat(np.arange(len(items), dtype=np.int32), [len(part) for part in windows[1:]])
+        windows = np.concatenate(windows)
+        order = np.argsort(windows)
+        self.windows, self.owners = windows[order], owners[order]
+
+    def scan(self, text: bytes) -> tuple[int, int, bool, list[str], list[tuple]]:
+        """The findings in one text."""
+        blanked = text.translate(NORMAL_BYTES)
+        spelled = self._spell(blanked)
+        n_words = len(spelled) // self.width
+        matches = list(self.automaton.iter(spelled)) if len(self.automaton) else []
+        if not matches:
+            return n_words, 0, False, [], []
+
+        # A match is a whole short item, or a block that windows may contain at any of their first places.
+        lasts, lengths = np.array(matches).T // self.width
+        firsts = lasts + 1 - lengths
+        around = np.unique((firsts[lengths == self.block_words, None] - np.arange(self.block_words)).clip(min=0))
+        around = around[around <= n_words - self.window_words]
+        firsts, lengths = np.r_[firsts, around], np.r_[lengths, np.full(len(around), self.window_words)]
+        candidates = self._windows(spelled, firsts, lengths)
+        equals = np.column_stack([np.searchsorted(self.windows, candidates, side) for side in ("left", "right")])
+        occurs = equals[:, 0] < equals[:, 1]
+        items = {item for first, end in np.unique(equals[occurs], axis=0) for item in self.owners[first:end].tolist()}
+
+        opened, closed = (np.bincount(at[occurs], minlength=n_words + 1) for at in (firsts, firsts + lengths))
+        is_hit = np.cumsum(opened - closed) > 0
+        n_hit = int(is_hit.sum())
+        item_ids = sorted({self.item_ids[item] for item in items} - {None})
+        return n_words, n_hit, n_hit * WORDS_PER_HIT >= n_words, item_ids, _spans(blanked, is_hit)
+
+    def _spell(self, blanked: bytes) -> str:
+        return "".join(map(self.codes.get, blanked.split(), repeat(UNKNOWN * self.width)))
+
+    def _windows(self, spelled: str, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Runs of words as byte strings of one size, which numpy can sort and search."""
+        places = np.arange(self.window_words)
+        runs = np.frombuffer(spelled.encode(), f"S{self.width}").take(firsts[:, None] + places, mode="clip")
+        runs[places >= lengths[:, None]] = b""
+        return runs.view(f"S{self.width * self.window_words}").ravel()
+
+
+@dataclass
+class _Benchmark:
+    """The items as they travel. Each worker builds its scanner from them once."""
+
+    items: list[tuple[str | None, bytes]]
+    window_words: int
+
+    @cached_property
+    def scanner(self) -> _Scanner:
+        return _Scanner(self.items, self.window_words)
+
+
+def _spans(blanked: bytes, is_hit: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """The runs of hit words, with their places in the original text."""
     first_words, end_words = np.flatnonzero(np.diff(is_hit, prepend=False)).reshape(-1, 2).T
 
     # Blanking keeps every byte in its place. Code points are bytes less the UTF-8 continuation bytes before them.
@@ -176,19 +189,4 @@ def _scan_text(
     word_starts, word_ends = np.flatnonzero(np.diff(original != 0x20, prepend=False, append=False)).reshape(-1, 2).T
     offsets = np.stack([word_starts[first_words], word_ends[end_words - 1]])
     offsets -= np.searchsorted(np.flatnonzero(original & 0xC0 == 0x80), offsets)
-
-    spans = list(zip(first_words.tolist(), end_words.tolist(), *offsets.tolist()))
-    return len(words), spans, sorted({item_id for window in occurring for item_id in items_by_window[window]} - {None})
-
-
-def _merged(spans: Column) -> Column:
-    """Join the spans that overlap or touch."""
-
-    def absorb(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = last.withField("end_word", F.greatest(last.end_word, span.end_word))
-        longer = longer.withField("end", F.greatest(last.end, span.end))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span.first_word <= last.end_word, extended).otherwise(F.array_append(merged, span))
-
-    return F.aggregate(F.array_sort(spans), F.array().cast(SPANS), absorb)
+    return list(zip(first_words.tolist(), end_words.tolist(), *offsets.tolist()))

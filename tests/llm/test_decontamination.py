@@ -6,6 +6,7 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from sensorframe.llm.decontamination import contamination_report, mark_contamination
 from tests.llm.texts import ODD_TEXTS, prose
@@ -31,19 +32,24 @@ def plain_hits(text: str | None, items: list[tuple]) -> tuple[int, set[int], lis
     return len(words), hit, sorted(str(item_id) for item_id in found - {None})
 
 
-@pytest.mark.parametrize("automaton_bytes", [2**22, 250])
-def test_hits_equal_a_plain_search(spark, corpus, automaton_bytes):
+@pytest.mark.parametrize("further_items", [0, 20_000])
+def test_hits_equal_a_plain_search_and_take_one_scan_at_any_size(spark, corpus, capsys, further_items):
     draw = random.Random(1)
     items = [(10, prose(1, 40)), (9, prose(2, 14)), (2, "a b"), (2, "B, a; a"), (None, "c c c"), (5, None), (6, "?!")]
     items += [(7, "漢字 😀"), (10, prose(1, 40)), (11, "ünïcödé")]
     texts = [*ODD_TEXTS, prose(3, 100_000) + prose(1, 40).upper(), prose(1, 12), f"é {prose(2, 14)} {prose(1, 20)}"]
     texts += [" ".join(draw.choices(["a", "B", "c", "ab", "-", "é"], k=30)) for _ in range(40)]
 
-    benchmark = spark.createDataFrame(items, BENCHMARK)
-    documents = corpus([*texts, texts[-1]], [*range(len(texts)), len(texts) - 1])
-    rows = mark_contamination(documents, benchmark, automaton_bytes=automaton_bytes).collect()
+    # Each of the further items has about 430 bytes, and occurs nowhere.
+    filler = F.transform(F.sequence(F.lit(1), F.lit(64)), lambda place: F.pmod(F.hash("id", place), 30_000))
+    further = spark.range(100, 100 + further_items).select("id", F.array_join(filler.cast("array<string>"), " x"))
+    documents = corpus([*texts, texts[-1], *texts[-3:]], [*range(len(texts)), len(texts) - 1, None, None, None])
+    marked = mark_contamination(documents, spark.createDataFrame(items, BENCHMARK).union(further))
+    marked.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
-    assert len(rows) == len(texts) + 1
+    rows = marked.collect()
+    assert len(rows) == len(texts) + 4
     for row in rows:
         n_words, hit, item_ids = plain_hits(row.text, items)
         assert (row.n_words, row.n_hit, row.item_ids, row.score) == (n_words, len(hit), item_ids, "junk")
@@ -72,6 +78,11 @@ def test_spans_point_into_the_original_and_one_word_in_twenty_contaminates(spark
     assert [row.contaminated for row in rows] == [True, False, True, False]
 
 
+def test_a_benchmark_beyond_the_stated_size_is_refused(spark, corpus):
+    with pytest.raises(ValueError, match="has 6 bytes"):
+        mark_contamination(corpus(["a"]), spark.createDataFrame([(1, "a b c")], BENCHMARK), max_benchmark_bytes=5)
+
+
 def test_empty_tables(spark, corpus):
     assert not mark_contamination(corpus(["a b"]), spark.createDataFrame([], BENCHMARK)).first().contaminated
     assert mark_contamination(corpus([]), spark.createDataFrame([(1, "a")], BENCHMARK)).collect() == []
