@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from sensorframe.cli import SESSION_SETTINGS
 from sensorframe.llm.byte_bpe import byte_bpe_round_trip
 from sensorframe.llm.clustering import embedding_clusters
 from sensorframe.llm.decontamination import contamination_report
@@ -46,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="folder for results/<job>, token files and the manifest")
     options = parser.parse_args(arguments)
 
-    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.builder.config(map=SESSION_SETTINGS).getOrCreate()
     job = JOBS[options.job]
     folders = {"output_dir": options.output} if "output_dir" in inspect.signature(job).parameters else {}
     job(spark, options.data, **folders).write.parquet(f"{options.output}/results/{options.job}")

@@ -45,8 +45,6 @@ DISGUISED = "|".join([r"^[01345]\pL{3}|\pL[013457@$!*]+\pL", *(letter * 3 for le
 
 # Stems are the first letters of a word and end in a space, which no word can hold.
 STEM_LENGTHS = (4, 5, 6, 7)
-LONGEST_TERM = 40
-MAX_TERMS = 50_000
 # A term's weight is a lower confidence bound of its toxic share. Densities are taken from each of these weights up.
 CONFIDENCE_Z = 2.0
 TIERS = (0.3, 0.45, 0.6, 0.75)
@@ -120,15 +118,11 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
 
 def fit_toxicity_model(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
-    seeds: Sequence[str] = SEED_INSULTS,
+    documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, seeds: Sequence[str] = SEED_INSULTS
 ) -> ToxicityModel:
     """Fit on up to `max_examples` documents whose `labels.toxic` is 0 or 1, drawn by a hash of `doc_id`.
 
-    The lexicon keeps the `max_terms` heaviest terms, which bounds the model that is sent to the tasks.
+    The lexicon holds every term that leans towards the toxic examples, so their number bounds its size as well.
 
     Null labels and null texts are left out. Equal texts count once, as toxic if any of them is labelled so.
     Without examples every score is 0, and with one class only every text with words gets that class.
@@ -152,7 +146,7 @@ def fit_toxicity_model(
         .withColumn("fold", F.pmod("example", F.lit(N_FOLDS)))
         .checkpoint()
     )
-    lexicon = _learn_lexicon(examples, seeds, max_terms)
+    lexicon = _learn_lexicon(examples, seeds)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,7 +167,7 @@ def fit_toxicity_model(
     return ToxicityModel(lexicon, ensembles, isotonic_curve(unseen_margins, toxic))
 
 
-def _learn_lexicon(examples: DataFrame, seeds: Sequence[str], max_terms: int) -> Lexicon:
+def _learn_lexicon(examples: DataFrame, seeds: Sequence[str]) -> Lexicon:
     """Weigh each word and stem by the share of its uses that lie in toxic texts; a text uses a word at most once."""
 
     @F.arrow_udf("ARRAY<STRING>")
@@ -196,7 +190,7 @@ def _learn_lexicon(examples: DataFrame, seeds: Sequence[str], max_terms: int) ->
     counted = (
         examples.select("fold", "toxic", F.explode(distinct_words("text")).alias("word"))
         .unionByName(seed_words, allowMissingColumns=True)
-        .where(F.length(word).between(1, LONGEST_TERM))
+        .where(word != "")
         .groupBy("word")
         .agg(*(F.count_if(condition).alias(name) for name, condition in tallies.items()))
         .withColumn("term", F.explode(F.array_compact(F.array(word, *stems))))
@@ -218,9 +212,8 @@ def _learn_lexicon(examples: DataFrame, seeds: Sequence[str], max_terms: int) ->
     table = (
         counted.select("term", F.array(*(weight(left_out) for left_out in range(N_FOLDS + 1))).alias("weights"))
         .where(F.array_max("weights") > 0)
-        .orderBy(F.array_max("weights").desc(), "term")
-        .limit(max_terms)
         .toArrow()
+        .sort_by("term")
     )
     weights = table["weights"].combine_chunks().flatten().to_numpy().reshape(-1, N_FOLDS + 1)
     # The row of zeros at the end is for all the words that the lexicon lacks.
