@@ -16,20 +16,24 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorframe.cli import SESSION_SETTINGS
 from sensorframe.llm import byte_bpe, decontamination, quality, repeated_lines, simhash
 from sensorframe.operators.skew import skew_join
 from sensorframe.storage import scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the quality classifier accepts. Null and wordless texts go; without labels, all others stay."""
+    """Keep what the quality classifier accepts. Null and wordless texts go.
+
+    Without labels all others stay, and if the only labels are of class 0, none do.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~quality.is_held_out(F.col("doc_id")))
     model = quality.fit_quality_model(docs, labels)
     return docs.where(quality.quality_score(F.col("text"), model) >= quality.ACCEPTED_SCORE)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the later copies of runs of lines, and the documents that consist of nothing else."""
+    """Delete the later copies of runs of lines, and the documents that consist of nothing else. Nulls stay."""
     # The other columns travel in a struct, where their names cannot clash with the operator's.
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     shortened = repeated_lines.remove_repeated_runs(docs.select("doc_id", "text", others))
@@ -49,9 +53,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in which at least one word in 20 is from the benchmark. Null and empty texts stay."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    marked = decontamination.mark_contamination(docs.select("doc_id", "text"), benchmark)
-    leaks = marked.where(F.col("contaminated")).select("doc_id")
-    return skew_join(docs, leaks, ["doc_id"], "left_anti").to(docs.schema)
+    return docs.where(~decontamination.benchmark_findings(F.col("text"), benchmark)["contaminated"])
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -90,5 +92,5 @@ if __name__ == "__main__":
     parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the tables of the stages")
     options = parser.parse_args()
-    session = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false").getOrCreate()
+    session = SparkSession.builder.appName("corpus pipeline").config(map=SESSION_SETTINGS).getOrCreate()
     run(session, options.data, options.output)
