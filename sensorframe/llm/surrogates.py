@@ -4,19 +4,21 @@ A surrogate keeps its original's format, script and gender, so the text still re
 secret key, so it cannot be traced back without that key. Over the whole corpus, all mentions of an entity get the
 same surrogate however they are written, and no two entities share one.
 
-Everything here is built from Spark's own functions; no Python runs on the executors.
+Everything here is built from Spark's own functions; no Python runs on the executors. The key reaches the tasks as
+data, so that no plan or log shows it. It lies with the originals and their surrogates in a folder that is removed as
+soon as the replacements are known.
 """
 
 import functools
-import hmac
+import hashlib
 import logging
-from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorframe.operators.skew import skew_join
-from sensorframe.storage import enable_checkpoints
+from sensorframe.llm.names import CAPITALISED, GIVEN_NAMES, WORD_START, GivenNames, names_in, uninflected
+from sensorframe.operators.skew import skew_join, unused_name
+from sensorframe.storage import enable_checkpoints, scratch_folder, temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +27,8 @@ TRIAL_KEY = "for trial runs only"
 MAX_ATTEMPTS = 48
 # After every so many collisions, a surrogate may be one character longer.
 ATTEMPTS_PER_LENGTH = 4
+# An unlisted given name tries so often to get a listed one that is free, before one is made up for it.
+LISTED_ATTEMPTS = 2
 
 # Each kind of entity as a head that stays, the part that is replaced, and a tail that stays. The first match wins.
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
@@ -39,6 +43,9 @@ STREET_BEHIND = "Street|Avenue|Road|Boulevard|Lane|Drive|St|Ave|Rd|Blvd"
 STREET_JOINED = "straße|strasse|gasse|allee|platz|weg|straat"
 STREET_BETWEEN = "rue|avenue|boulevard"
 STREET_AHEAD = r"Calle|Avenida|Piazza|Via|Rua|улица|ул\."
+# The most common Chinese family names, and the forms of address that follow a name.
+HAN_FAMILIES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭"
+HAN_TITLES = "先生|女士|小姐|教授|博士|医生"
 SHAPES = (
     (
         "email",
@@ -47,34 +54,31 @@ SHAPES = (
         r"\p{L}{2,24}",
     ),
     ("secret", "(?:AKIA|ASIA)", "[A-Z0-9]{16}", ""),
-    ("secret", "(?:gh[opsur]_|sk_live_|xox[bp]-)", "[A-Za-z0-9-]{20,255}", ""),
-    ("secret", rf"""{ASSIGNMENT}["']""", r"""[^\s"']{5,4095}[A-Za-z0-9]""", ""),
-    ("secret", ASSIGNMENT, r"""(?=[^\s"']{0,255}\d)[^\s"']{5,4095}[A-Za-z0-9]""", ""),
+    ("secret", "(?:gh[opsur]_|sk_live_|xox[bp]-)", "[A-Za-z0-9-]{20,}", ""),
+    ("secret", rf"""{ASSIGNMENT}["']""", r"""[^\s"']{5,}[A-Za-z0-9]""", ""),
+    ("secret", ASSIGNMENT, r"""(?=[^\s"'\d]*+\d)[^\s"']{5,}[A-Za-z0-9]""", ""),
+    ("secret", "-----BEGIN [A-Z ]*PRIVATE KEY-----", r"[A-Za-z0-9+/=\s]++", "-----END"),
     ("iban", "", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?", ""),
     ("card", "", r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}", ""),
     ("ssn", "", r"\d{3}-\d{2}-\d{4}", ""),
     ("ipv4", r"(?<!\d\.)", rf"(?:{OCTET}\.){{3}}{OCTET}", r"(?!\.\d)"),
     ("ipv6", "", rf"(?:{HEXTET}:){{2}}(?:(?:{HEXTET}:){{5}}{HEXTET}|(?:{HEXTET}:){{0,4}}(?::{HEXTET}){{1,5}})", ""),
+    ("ipv6", "", rf"(?=[A-Fa-f]*\d)[23Ff][0-9A-Fa-f]{{3}}:(?::{HEXTET}){{1,6}}", ""),
     ("mac", "", "[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}", ""),
     ("phone", r"(?:\+?1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", ""),
     ("phone", rf"\+{COUNTRY_CODE}", r"(?:[ ()-]{0,2}\d){7,12}", ""),
+    ("phone", r"(?<!\d[ -])0", r"[1-9]\d{1,3}[ -]\d{3,4}[ -]\d{4}", r"(?![ -]\d)"),
+    ("name", "", rf"[{HAN_FAMILIES}]\p{{IsHan}}{{0,2}}?", f"(?:{HAN_TITLES})"),
     ("address", "", f"{HOUSE_NUMBER} {STREET_NAME}", f" (?:{STREET_BEHIND})"),
     ("address", "", rf"\p{{Lu}}\p{{Ll}}{{5,30}}+(?<={STREET_JOINED}) {HOUSE_NUMBER}", ""),
     ("address", "", f"{HOUSE_NUMBER},? (?:{STREET_BETWEEN}) (?:de la |des? |du )?{STREET_NAME}", ""),
     ("address", f"(?:{STREET_AHEAD}) (?:de la |del? |d[aio] )?+", f"{STREET_NAME},? {HOUSE_NUMBER}", ""),
 )
-STRUCTURED = "|".join(f"{head}(?:{core}){tail}" for _, head, core, tail in SHAPES)
-
-# Common given names, a line for each script and gender. A name is replaced by another one of its line.
-GIVEN_NAMES = (
-    "Alice Anna Barbara Carmen Claire Elena Emily Emma Hannah Isabel Jane Julia Laura Linda Maria Mary Sarah Sophie",
-    "Andrew Carlos Daniel David Hans James Javier John Joseph Juan Lukas Michael Paul Peter Pierre Robert Thomas",
-    "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
-    "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей",
-    "Αικατερίνη Βασιλική Ελένη Μαρία Σοφία",
-    "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος",
-)
-TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Mme", "Mlle", "Sr", "Sra", "Г-н", "Г-жа")
+ANY_SHAPE = "|".join(f"{head}(?:{core}){tail}" for _, head, core, tail in SHAPES)
+STRUCTURED = f"(?<![A-Za-z0-9])(?:{ANY_SHAPE})(?![A-Za-z0-9])"
+# In a text with people, every capitalised word may mention one of them.
+STRUCTURED_OR_NAME = f"{STRUCTURED}|{WORD_START}{CAPITALISED}"
+
 # Endings that tell the gender of a name that is not listed. They stay, and the stem before them is replaced.
 NAME_ENDINGS = "ова|ева|ина|ская|ов|ев|ин|ский|ová|ova|ska|ski|dóttir|son|ος|ης|ας|ου|[aoаяηα]"
 
@@ -87,7 +91,7 @@ ALPHABETS = (
     (r"\p{IsCyrillic}", "бвгдзклмнпрстфхчш"),
     ("[αεηιουωάέήίόύώ]", "αεηιο"),
     (r"\p{IsGreek}", "βγδζθκλμνπρστφχ"),
-    (r"\p{IsHan}", "王李张刘陈杨黄赵吴周徐孙马朱胡郭"),
+    (r"\p{IsHan}", HAN_FAMILIES),
     (r"\p{IsHiragana}", "あかきくさしたちなのはまみやゆり"),
     (r"\p{IsKatakana}", "アカキクサシタチナノハマミヤユリ"),
     (r"\p{IsHangul}", "김이박최정강조윤장임한오서신권민"),
@@ -97,6 +101,8 @@ ALPHABETS = (
     (r"\p{IsThai}", "กขคงจชดตทนบปพมรส"),
 )
 CONSONANTS = "bcdfghklmnprstvwz"
+# Made-up names alternate between a consonant and a vowel of their script.
+SYLLABLES = {"Latin": "ba", "Cyrillic": "ба", "Greek": "βα"}
 NOT_ALPHANUMERIC = r"[^\p{L}\p{N}]"
 
 
@@ -112,145 +118,181 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonymise(documents, key or TRIAL_KEY).withColumn("n_entities", F.size("entities").cast("long"))
 
 
-def pseudonymise(documents: DataFrame, key: str, given_names: Sequence[str] = GIVEN_NAMES) -> DataFrame:
+def pseudonymise(documents: DataFrame, key: str, given_names: GivenNames = GIVEN_NAMES) -> DataFrame:
     """Replace the personal data in `text`, and add `entities`: each one's `kind`, `start`, `end` and `surrogate`.
 
-    The places are code points of the original text. Every row and all other columns are kept, but for the names
-    `entities` and `text_digest`. A text without personal data, null or empty ones too, is unchanged and has no
-    entities. Equal texts get equal results, whatever their ids.
+    The places are code points of the original text. Every row and all other columns are kept. A text without
+    personal data, null or empty ones too, is unchanged and has no entities. Equal texts get equal results, whatever
+    their ids.
     """
-    enable_checkpoints(documents.sparkSession)
-    mentions = find_mentions(documents, given_names).checkpoint()
-    entities = mentions.where(F.col("value").isNotNull()).select("kind", "value").distinct()
-    surrogates = assign_surrogates(entities, key, given_names)
-
-    written = F.when(F.col("kind") == "ipv4", F.col("surrogate")).otherwise(_in_format_of("core", "surrogate"))
-    replacement = F.concat("head", F.when(F.col("value").isNull(), F.col("core")).otherwise(written), "tail")
-    edit = F.struct("start", "end", "kind", replacement.alias("surrogate"), F.col("value").isNotNull().alias("real"))
-    edits = (
-        skew_join(mentions, surrogates, ["kind", "value"], "left")
-        .groupBy("text_digest")
-        .agg(
-            F.struct(
-                F.array_sort(F.collect_list(edit)).alias("edits"),
-                F.flatten(F.collect_list("names")).alias("names"),
-            ).alias("entities")
+    spark = documents.sparkSession
+    enable_checkpoints(spark)
+    with temporary_folder(spark):
+        mentions = _stored(find_mentions(documents, given_names))
+        real = mentions.where(F.col("value").isNotNull())
+        entities = real.groupBy("kind", "value").agg(F.mode("gender", deterministic=True).alias("gender"))
+        replaced = real.join(assign_surrogates(entities, key, given_names), ["kind", "value"])
+        edit = F.struct("start", "end", "kind", F.concat("head", _written(), "tail").alias("surrogate"))
+        spared = mentions.where(F.col("value").isNull()).select("text_digest", F.struct("start").alias("edit"))
+        edits = (
+            replaced.select("text_digest", "has_people", edit.alias("edit"))
+            .unionByName(spared, allowMissingColumns=True)
+            .groupBy("text_digest")
+            .agg(F.bool_or("has_people").alias("has_people"), F.array_sort(F.collect_list("edit")).alias("edits"))
+            .where(F.col("has_people").isNotNull())
+            .select("text_digest", F.struct("has_people", "edits"))
+            .checkpoint()
         )
-    )
 
     # Splitting at the same pattern gives the text between the mentions in one pass, however many there are.
-    gaps = F.split("text", _mention_pattern(F.col("entities.names")))
-    pieces = F.zip_with(gaps, "entities.edits.surrogate", lambda gap, surrogate: F.concat_ws("", gap, surrogate))
-    replaced = F.transform(F.filter("entities.edits", lambda edit: edit.real), lambda edit: edit.dropFields("real"))
-    digested = documents.drop("entities").withColumn("text_digest", F.md5("text"))
+    originals, gaps = _cut(F.col("entities.has_people"))
+    written = F.zip_with("entities.edits.surrogate", originals, lambda new, old: F.coalesce(new, old))
+    pieces = F.zip_with(gaps, written, lambda gap, mention: F.concat_ws("", gap, mention))
+    entities = F.filter("entities.edits", lambda edit: edit.surrogate.isNotNull())
+    digest = unused_name("text_digest", documents)
+    digested = documents.drop("entities").withColumn(digest, F.md5("text"))
     return (
-        skew_join(digested, edits, ["text_digest"], "left")
+        skew_join(digested, edits.toDF(digest, "entities"), [digest], "left")
         .withColumn("text", F.when(F.col("entities").isNull(), F.col("text")).otherwise(F.array_join(pieces, "")))
-        .withColumn("entities", F.coalesce(replaced, F.array()))
-        .drop("text_digest")
+        .withColumn("entities", F.coalesce(entities, F.array()))
+        .drop(digest)
     )
 
 
-def find_mentions(documents: DataFrame, given_names: Sequence[str] = GIVEN_NAMES) -> DataFrame:
-    """A row for each mention in each distinct text, with its `kind`, its place and the `value` that identifies it.
+def find_mentions(documents: DataFrame, given_names: GivenNames = GIVEN_NAMES) -> DataFrame:
+    """A row for each candidate in each distinct text, with its `kind`, its place and the `value` that identifies it.
 
-    A person is up to three capitalised words after a title, or a listed given name with one or two more. Each of
-    these words is then a mention wherever it stands in that text, so a later "Berg" follows "Anna Berg". A number
-    that looks like a card's but fails the checksum has a null value, and is left alone.
+    Each word of a person's name is a mention wherever it stands capitalised in that text, so a later "BERG" follows
+    "Anna Berg". Other capitalised words have a null value and are left alone, as is a number that looks like a card's
+    but fails the checksum.
     """
-    titles, listed = "|".join(TITLES), "|".join(name for line in given_names for name in line.split())
-    opening = rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:(?:{titles})\.? ){{1,3}}+|(?=(?:{listed})[ -]{NAME_WORD}))"
-    person = rf"{opening}({NAME_WORD}(?:[ -](?!(?:{titles})\b){NAME_WORD}){{0,2}})"
-    people = F.regexp_extract_all("text", F.lit(person), 1)
-    names = F.array_distinct(F.flatten(F.transform(people, lambda full_name: F.split(full_name, "[ -]"))))
-    pattern = _mention_pattern(F.col("names"))
-
-    in_text = Window.partitionBy("text_digest").orderBy("mention_no").rowsBetween(Window.unboundedPreceding, 0)
-    mention = F.col("mention")
-    found = (
-        documents.select("text", names.alias("names"))
-        .where(F.regexp_instr("text", pattern) > 0)
+    has_people = F.size("names") > 0
+    originals, gaps = _cut(has_people)
+    texts = _stored(
+        documents.select("text", F.explode(F.array(names_in(F.col("text"), given_names))).alias("names"))
+        .where(has_people | F.col("text").rlike(STRUCTURED))
         .select(
             F.md5("text").alias("text_digest"),
             "names",
-            F.regexp_extract_all("text", pattern, 0).alias("mentions"),
-            F.transform(F.split("text", pattern), lambda gap: F.length(gap)).alias("gaps"),
+            originals.alias("mention"),
+            F.transform(gaps, lambda gap: F.length(gap)).alias("gap"),
         )
         .dropDuplicates(["text_digest"])
-        .select("text_digest", "names", "gaps", F.posexplode("mentions").alias("mention_no", "mention"))
-        .select(
-            "text_digest",
-            "mention_no",
-            mention,
-            F.get("gaps", "mention_no").alias("gap"),
-            F.when(F.col("mention_no") == 0, F.col("names")).alias("names"),
-        )
-        .withColumn("end", F.sum(F.col("gap") + F.length(mention)).over(in_text))
-        .withColumn("start", F.col("end") - F.length(mention))
     )
 
     def parts(kind: str, head: str, core: str, tail: str) -> Column:
         whole = rf"\A({head})({core})({tail})\z"
-        head, core, tail = (F.regexp_extract(mention, whole, group) for group in (1, 2, 3))
+        head, core, tail = (F.regexp_extract("mention", whole, group) for group in (1, 2, 3))
         fields = F.struct(F.lit(kind).alias("kind"), head.alias("head"), core.alias("core"), tail.alias("tail"))
-        return F.when(mention.rlike(whole), fields)
+        return F.when(F.col("mention").rlike(whole), fields)
+
+    in_text = Window.partitionBy("text_digest").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    shape = F.coalesce(*(parts(*shape) for shape in SHAPES), parts("word", "", "(?s:.+)", ""))
+    found = (
+        texts.select("text_digest", has_people.alias("has_people"), F.posexplode(F.arrays_zip("mention", "gap")))
+        .select("text_digest", "has_people", "pos", "col.*")
+        .dropna(subset="mention")
+        .withColumn("end", F.sum(F.col("gap") + F.length("mention")).over(in_text))
+        .withColumn("start", F.col("end") - F.length("mention"))
+        .select("text_digest", "has_people", "start", "end", F.inline(F.array(shape)))
+    )
 
-    shape = F.coalesce(*(parts(*shape) for shape in SHAPES), parts("name", "", ".+", ""))
-    letters = F.regexp_replace(F.lower("core"), NOT_ALPHANUMERIC, "")
+    # A word stands for the name that it equals, or else for another form of it.
+    people = (
+        texts.select("text_digest", F.inline("names"))
+        .groupBy("text_digest", uninflected(F.col("name")).alias("stem"))
+        .agg(F.collect_set("name").alias("forms"), F.min("gender").alias("gender"))
+    )
+    kind, lowered = F.col("kind"), F.lower("core")
+    name = F.when(F.array_contains("forms", lowered), lowered).otherwise(F.array_min("forms"))
+    letters = F.regexp_replace(F.when(kind == "word", name).otherwise(lowered), NOT_ALPHANUMERIC, "")
     value = (
-        F.when(F.col("kind") == "ipv4", F.col("core"))
-        .when(F.col("kind") == "card", F.when(_luhn_sum(letters) % 10 == 0, letters))
+        F.when(kind.isin("ipv4", "secret"), F.col("core"))
+        .when(kind == "ipv6", F.regexp_replace(F.array_join(_all_groups(lowered), ":"), r"\b0+\B", ""))
+        .when(kind == "card", F.when(_luhn_sum(letters) % 10 == 0, letters))
         .otherwise(letters)
     )
-    return found.select("text_digest", "names", "start", "end", F.inline(F.array(shape))).withColumn("value", value)
-
-
-def _mention_pattern(names: Column) -> Column:
-    """The pattern of all structured entities and these words of people's names."""
-    opening = rf"(?<![A-Za-z0-9])(?:(?:{STRUCTURED})(?![A-Za-z0-9])|(?<!\p{{L}})(?:(?!)"
-    return F.concat(F.concat_ws("|", F.lit(opening), names), F.lit(r")(?!\p{L}))"))
+    return (
+        found.withColumn("stem", uninflected(lowered))
+        .join(people, ["text_digest", "stem"], "left")
+        .withColumns({"value": value, "kind": F.when(kind == "word", "name").otherwise(kind)})
+        .drop("stem", "forms")
+    )
 
 
-def assign_surrogates(entities: DataFrame, key: str, given_names: Sequence[str] = GIVEN_NAMES) -> DataFrame:
-    """Give each distinct `kind` and `value` a `surrogate` that no other value of its kind has.
+def assign_surrogates(
+    entities: DataFrame, key: str, given_names: GivenNames = GIVEN_NAMES, max_attempts: int = MAX_ATTEMPTS
+) -> DataFrame:
+    """Give each distinct `kind` and `value`, which may have a `gender`, a `surrogate` that no other of its kind has.
 
-    Listed given names trade places within their line. All other surrogates are drawn, and must not be a real value
-    either. Where draws collide the lowest value wins, and the others draw again.
+    Listed given names trade places with those of their script and gender. All other surrogates are drawn, and must
+    not be a real value either. Where draws collide the lowest value wins, and the others draw again. Numbers of a
+    fixed width have no room to grow: if `max_attempts` leave one without a surrogate, the job fails rather than let
+    two entities share one.
     """
-    enable_checkpoints(entities.sparkSession)
-    entities = entities.checkpoint()
-    successors = dict(pair for line in given_names for pair in _keyed_cycle(line.lower().split(), key))
-    successor = F.create_map(*(F.lit(name) for pair in successors.items() for name in pair))
-
-    def is_listed(name: str) -> Column:
-        return (F.col("kind") == "name") & F.col(name).isin(*successors)
-
-    settled = [entities.where(is_listed("value")).withColumn("surrogate", successor[F.col("value")])]
-    pending = entities.where(~is_listed("value"))
+    spark = entities.sparkSession
+    secret = _as_data(spark, key)
+    entities = _stored(entities)
+
+    lines = F.lit([line.lower().split() for line in given_names.values()])
+    in_line = Window.partitionBy("line").orderBy("lot")
+    listed = (
+        spark.range(1)
+        .select(F.posexplode(lines).alias("line", "names"))
+        .select("line", F.lit("name").alias("kind"), F.explode("names").alias("value"))
+        .groupBy("kind", "value")
+        .agg(F.min("line").alias("line"))
+        .withColumn("lot", F.sha2(F.concat(secret, "value"), 256))
+        .select("kind", "value", F.coalesce(F.lead("value").over(in_line), F.first("value").over(in_line)))
+        .toDF("kind", "value", "surrogate")
+    )
+    settled = [_stored(entities.join(listed, ["kind", "value"]).select(*listed.columns))]
+    pending = entities.join(settled[0], ["kind", "value"], "left_anti")
     taken = entities.select("kind", F.col("value").alias("surrogate"))
-    for attempt in range(MAX_ATTEMPTS):
-        contest = Window.partitionBy("kind", "surrogate").orderBy("value")
-        drawn = (
-            _draw(pending, key, attempt)
-            .join(taken.withColumn("taken", F.lit(True)), ["kind", "surrogate"], "left")
-            .withColumn("won", F.col("taken").isNull() & ~is_listed("surrogate") & (F.row_number().over(contest) == 1))
-            .checkpoint()
+    # What is taken enters each contest without a value, and thus comes first.
+    contest = Window.partitionBy("kind", "surrogate").orderBy("value")
+    for attempt in range(max_attempts):
+        taken = taken.unionByName(settled[-1].drop("value"))
+        drawn = _stored(
+            _draw(pending, secret, attempt, given_names)
+            .unionByName(taken, allowMissingColumns=True)
+            .withColumn("won", F.row_number().over(contest) == 1)
+            .dropna(subset="value")
         )
-        settled.append(drawn.where(F.col("won")).select("kind", "value", "surrogate"))
-        pending = drawn.where(~F.col("won")).select("kind", "value")
+        settled.append(drawn.where(F.col("won")).select(*listed.columns))
+        pending = drawn.where(~F.col("won")).select("kind", "value", "gender")
         if pending.isEmpty():
             return functools.reduce(DataFrame.unionByName, settled)
-        taken = taken.unionByName(settled[-1].drop("value"))
     raise RuntimeError(f"There are too few free surrogates of the kind '{pending.first().kind}'.")
 
 
-def _keyed_cycle(names: list[str], key: str) -> Iterable[tuple[str, str]]:
-    """Pair each name with the next one in an order that the key decides."""
-    ordered = sorted(names, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
-    return zip(ordered, ordered[1:] + ordered[:1])
+def _stored(rows: DataFrame) -> DataFrame:
+    """The rows in a scratch folder, which unlike a checkpoint goes when the enclosing block ends."""
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _as_data(spark: SparkSession, key: str) -> Column:
+    """A digest of the key that the tasks read from a scratch file, whereas a literal would stand in every plan."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{scratch_folder(spark)}/key")
+    file = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)
+    try:
+        file.write(hashlib.sha256(key.encode()).hexdigest().encode())
+    finally:
+        file.close()
+    return spark.read.text(path.toString()).toDF("key").scalar()
+
+
+def _cut(has_people: Column) -> tuple[Column, Column]:
+    """The candidates in `text`, and the gaps before, between and behind them."""
+    patterns = (STRUCTURED_OR_NAME, STRUCTURED)
+    found = [F.regexp_extract_all("text", F.lit(pattern), 0) for pattern in patterns]
+    gaps = [F.split("text", pattern) for pattern in patterns]
+    return F.when(has_people, found[0]).otherwise(found[1]), F.when(has_people, gaps[0]).otherwise(gaps[1])
 
 
-def _draw(entities: DataFrame, key: str, attempt: int) -> DataFrame:
+def _draw(entities: DataFrame, secret: Column, attempt: int, given_names: GivenNames) -> DataFrame:
     """Propose a `surrogate` for each entity, from the key and the number of the attempt."""
     kind, value, stem, seed, drawn = (F.col(name) for name in ("kind", "value", "stem", "seed", "drawn"))
     growth = attempt // ATTEMPTS_PER_LENGTH
@@ -259,10 +301,13 @@ def _draw(entities: DataFrame, key: str, attempt: int) -> DataFrame:
         return F.pmod(F.xxhash64(F.sha2(F.concat(seed, place), 256)), n_options).cast("int")
 
     def redraw(character: Column, place: Column) -> Column:
-        hexadecimal = F.when(F.col("is_hexadecimal") & character.between("a", "f"), "abcdef")
-        by_class = (F.when(character.rlike(pattern), letters) for pattern, letters in ALPHABETS)
+        small = F.lower(character)
+        hexadecimal = F.when(F.col("is_hexadecimal") & small.between("a", "f"), "abcdef")
+        by_class = (F.when(small.rlike(pattern), letters) for pattern, letters in ALPHABETS)
         alphabet = F.coalesce(hexadecimal, *by_class, F.lit(CONSONANTS))
-        return F.substr(alphabet, choice(place, F.length(alphabet)) + 1, F.lit(1))
+        new = F.substr(alphabet, choice(place, F.length(alphabet)) + 1, F.lit(1))
+        cased = F.when(small == character, new).otherwise(F.upper(new))
+        return F.when(character.rlike(NOT_ALPHANUMERIC), character).otherwise(cased)
 
     def redraw_octet(octet: Column, place: Column) -> Column:
         width = F.least(F.length(octet) + growth, F.lit(3))
@@ -280,24 +325,79 @@ def _draw(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     street_word = rf"(?:{STREET_JOINED})(?=\d)|(?<=\d[a-z]?)(?:{STREET_BETWEEN})"
     restored = F.overlay(drawn, F.regexp_substr(value, F.lit(street_word)), F.regexp_instr(value, F.lit(street_word)))
     address = F.regexp_replace(F.coalesce(restored, drawn), r"(?<!\d)0", "1")
+
+    # A given name of known gender becomes a listed one, or else a made-up one with a listed one's ending.
+    peers = F.lit(None)
+    for (script, gender), line in given_names.items():
+        fits = value.rlike(rf"^\p{{Is{script}}}") & (F.col("gender") == gender)
+        peers = F.when(fits, " ".join(line.lower().split())).otherwise(peers)
+    peer = F.get(F.split(peers, " "), choice(F.lit(-1), F.size(F.split(peers, " "))))
+    syllables = F.left(drawn, F.greatest(F.floor(F.length(drawn) / 2) * 2 - 2, F.lit(2)).cast("int"))
+    given = peer if attempt < LISTED_ATTEMPTS else F.concat(syllables, F.right(peer, F.lit(3)))
     surrogate = (
         F.when(kind == "card", card)
         .when(kind == "address", address)
         .when(kind == "iban", iban)
         .when(kind.isin("phone", "ssn"), number)
         .when(kind == "ipv4", F.array_join(F.transform(F.split(value, r"\."), redraw_octet), "."))
+        .when(kind == "ipv6", F.array_join(F.zip_with(F.split(value, ":"), F.split(drawn, ":"), _like_group), ":"))
+        .when((kind == "name") & peers.isNotNull(), given)
         .otherwise(F.concat(drawn, F.substr(value, F.length(stem) + 1)))
     )
 
     # A name is drawn from its stem, so that the male and female forms of a family name stay related.
     name_stem = F.regexp_extract(value, f"^(.{{1,2}}.*?)(?:{NAME_ENDINGS})?$", 1)
-    extension = F.when(kind.isin("name", "email", "secret", "address"), ("an" * growth)[:growth]).otherwise("")
+    syllable = F.coalesce(*(F.when(value.rlike(rf"^\p{{Is{script}}}"), pair) for script, pair in SYLLABLES.items()))
+    template = (
+        F.when(kind == "name", F.rpad(F.lit(""), F.length(stem) + growth, F.coalesce(syllable, stem)))
+        .when(kind.isin("email", "secret", "address"), F.concat(stem, F.lit(("an" * growth)[:growth])))
+        .otherwise(stem)
+    )
+    # Behind a generator, these are worked out once for an entity and not once for each of its characters.
+    shared = F.struct(
+        F.sha2(F.concat_ws("\n", "secret", kind, stem, F.lit(attempt)), 256).alias("seed"),
+        (kind.isin("secret", "ipv6", "mac") & value.rlike("^[0-9A-Fa-f:-]+$")).alias("is_hexadecimal"),
+    )
+    return (
+        entities.withColumns({"stem": F.when(kind == "name", name_stem).otherwise(value), "secret": secret})
+        .select("*", F.inline(F.array(shared)))
+        .withColumn("drawn", F.array_join(F.transform(F.split(template, ""), redraw), ""))
+        .select("kind", "value", "gender", surrogate.alias("surrogate"))
+    )
+
+
+def _like_group(original: Column, drawn: Column) -> Column:
+    """A group of an IPv6 address that is zero where the original is, and otherwise has as many digits."""
+    return F.when(original == "0", original).otherwise(F.regexp_replace(drawn, "^0", "1"))
+
+
+def _all_groups(address: Column) -> Column:
+    """The eight groups of an IPv6 address, with zeros for those that `::` leaves out."""
+    zeros = F.concat(F.repeat(F.lit(":0"), 8 - F.regexp_count(address, F.lit("[^:]+"))), F.lit(":"))
+    return F.split(F.replace(address, F.lit("::"), zeros), ":")
+
+
+def _written() -> Column:
+    """The `surrogate` of a mention, written the way its `core` is."""
+    kind, core, surrogate = F.col("kind"), F.col("core"), F.col("surrogate")
+
+    ending = F.substr(F.lower(core), F.length(uninflected(F.lower(core))) + 1)
+    is_inflected = F.regexp_replace(F.lower(core), NOT_ALPHANUMERIC, "") != F.col("value")
+    name = F.when(is_inflected, F.concat(uninflected(surrogate), ending)).otherwise(surrogate)
+
+    groups = F.split(core, ":")
+
+    def write_group(group: Column, place: Column) -> Column:
+        gap = F.array_position(groups, "")
+        number = F.when((gap > 0) & (place >= gap), place + 8 - F.size(groups)).otherwise(place)
+        return F.lpad(F.get(F.split(surrogate, ":"), number), F.length(group), "0")
+
+    address = F.array_join(F.transform(groups, write_group), ":")
     return (
-        entities.withColumn("stem", F.when(kind == "name", name_stem).otherwise(value))
-        .withColumn("seed", F.concat_ws("\n", F.lit(key), kind, stem, F.lit(attempt), F.lit("")))
-        .withColumn("is_hexadecimal", kind.isin("secret", "ipv6", "mac") & value.rlike("^[0-9a-f]+$"))
-        .withColumn("drawn", F.array_join(F.transform(F.split(F.concat(stem, extension), ""), redraw), ""))
-        .select("kind", "value", surrogate.alias("surrogate"))
+        F.when(kind.isin("ipv4", "secret"), surrogate)
+        .when(kind == "name", F.when(core == F.upper(core), F.upper(name)).otherwise(F.initcap(name)))
+        .when(kind == "ipv6", F.when(core == F.lower(core), address).otherwise(F.upper(address)))
+        .otherwise(_in_format_of("core", "surrogate"))
     )
 
 
