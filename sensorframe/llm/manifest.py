@@ -161,7 +161,7 @@ def _write_trees(
 ) -> tuple[DataFrame, int]:
     """Number the leaves of each `tree` into `index` and build their `log`. Returns the roots and the tiers used."""
     enable_checkpoints(manifest.spark)
-    numbered = split_series(leaves.checkpoint(), ["tree"], order).select(
+    numbered = split_series(leaves.checkpoint(), ["tree"], order, uncut_rows=BATCH_NODES).select(
         *leaves.columns, F.col("pos").alias("node_no"), F.col("length").alias("n_leaves")
     )
     numbered.write.parquet(f"{manifest.path}/{index}")
@@ -295,8 +295,8 @@ def _segments_below_root(manifest: Manifest) -> DataFrame:
             segments = manifest.table(f"{log}/tier={tier}", SEGMENTS).join(parents.hint("merge"), SEGMENT)
         return segments
 
-    root = manifest.spark.range(1).select(
-        F.lit("").alias("tree"),
+    root = manifest.table(f"root_log/tier={manifest.root_tiers - 1}", SEGMENTS).select(
+        "tree",
         F.lit(manifest.root_tiers - 1).alias("top_tier"),
         F.lit("").alias("subroot"),
         F.array().cast(PROOF).alias("proof"),
