@@ -109,13 +109,14 @@ def _preprocess(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _live(spark: SparkSession, options: argparse.Namespace) -> None:
-    baselines = spark.read.schema(SENSOR_SAMPLES).parquet(options.baselines)
-    settings = (baselines, options.output, options.buffer_rows, options.rate_hz)
-    if options.models:
-        job = options.deployment(*settings, saved=catalogue.load_models(spark, options.models, options.task))
-    else:
-        job = live_signals.LiveJob(*settings)
-
+    def current_job() -> live_signals.LiveJob:
+        baselines = spark.read.schema(SENSOR_SAMPLES).parquet(options.baselines)
+        settings = (baselines, options.output, options.buffer_rows, options.rate_hz)
+        if options.models:
+            return options.deployment(*settings, saved=catalogue.load_models(spark, options.models, options.task))
+        return live_signals.LiveJob(*settings)
+
+    job = current_job()
     source = spark.readStream.schema(LIVE_RECORDS).option("maxBytesPerTrigger", options.batch_bytes)
     if not job.is_following():
         job.catch_up(source.load(options.backlog or options.records, options.format))
@@ -125,8 +126,8 @@ def _live(spark: SparkSession, options: argparse.Namespace) -> None:
     try:
         if options.once:
             query.processAllAvailable()
-        else:
-            query.awaitTermination()
+        while not (options.once or query.awaitTermination(options.refresh_seconds)):
+            current_job().admit()
     finally:
         query.stop()
 
@@ -204,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--rate-hz", type=int, default=RATE_HZ, help="sampling rate of the messages and baselines")
     feed.add_argument("--batch-bytes", type=int, default=2**26, help="most input that is parsed at a time")
     feed.add_argument("--idle-seconds", type=float, default=standing.IDLE_SECONDS, help="silence that ends a drive")
+    feed.add_argument("--refresh-seconds", type=int, default=300, help="how often to look for new baselines and models")
     feed.add_argument("--once", action="store_true", help="stop when everything that has arrived is handled")
     feed.add_argument("--task", choices=model_search.TASKS, help="use only the models for this task")
 

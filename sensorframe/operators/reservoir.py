@@ -122,6 +122,8 @@ class Encoding:
         """Decide each subject's number of `packs` and `bands`, and find the states at the cuts of long sequences."""
         spark = pieces.sparkSession
         enable_checkpoints(spark)
+        # Models may derive from the pieces. `toDF` makes their columns new ones, so a tile can tell its sides apart.
+        models = models.toDF(*models.columns)
         sequences = pieces.groupBy("subject_id").agg(F.sum("steps").alias("steps"), F.max("piece_no").alias("cuts"))
         bands = F.greatest(F.ceil(F.count("*") / MODELS_PER_BAND), F.least(F.count("*"), F.lit(LEAST_BANDS)))
         reservoirs = models.groupBy("subject_id").agg(bands.alias("bands"), F.sum(F.size("bias")).alias("units"))

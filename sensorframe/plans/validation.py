@@ -59,7 +59,7 @@ def hold_out_subjects(reservoir: DataFrame, pieces: DataFrame, penalties: Sequen
 
     enable_checkpoints(pieces.sparkSession)
     shared = reservoir.drop("subject_id").withColumns({"task": F.lit("regression"), "cohort": F.lit(0)})
-    subjects = pieces.select("subject_id", F.lit(0)).distinct().checkpoint().toDF("subject_id", "cohort")
+    subjects = pieces.select("subject_id", F.lit(0).alias("cohort")).distinct().checkpoint()
     encoding = Encoding.prepare(skew_join(subjects, shared, ["cohort"]).drop("cohort"), pieces)
     parts = encoding.run(multiply, "part BIGINT, units INT, sums ARRAY<DOUBLE>")
     parts = reduce_parts(parts, encoding.most_packs).checkpoint()

@@ -44,10 +44,11 @@ COUNTERS = ("shift", "last_id", "live_records", "highest_tick", "emitted_tick",
 MEMORY = ", ".join([*(f"{name} BIGINT" for name in COUNTERS), "is_over BOOLEAN, buffer BINARY, state BINARY"])
 
 # The query gives two kinds of rows: the ticks that hops emit, and a journal entry with a `fate` for every record.
+# The entries of the batch that opens a session also tell what it was assigned.
 TICKS = dict.fromkeys(["session_id", "tick", "hop_no", "subject_id", "model_id"], "BIGINT")
 TICKS |= dict.fromkeys([*LIVE_SIGNALS, *map(input_name, LIVE_SIGNALS), "prediction"], "DOUBLE")
 JOURNAL = {"record_id": "BIGINT", "session_id": "BIGINT", "fate": "STRING", "opens_session": "BOOLEAN"}
-JOURNAL |= {**dict.fromkeys(VALUES, "DOUBLE"), "payload": "STRING"}
+JOURNAL |= {**dict.fromkeys(VALUES, "DOUBLE"), "payload": "STRING", "subject_id": "BIGINT", "has_own_model": "BOOLEAN"}
 TICK_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in TICKS.items())
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -206,6 +207,8 @@ class SessionProcessor(StatefulProcessor):
         self.memory.update(memory.to_row())
         if len(records):
             logged = {name: records[name].to_numpy() for name in ("record_id", "session_id", *VALUES, "payload")}
+            if opens_session.any():
+                logged |= {name: value for name, value in self._assigned().items() if name in JOURNAL}
             yield _answer(logged | {"fate": fates, "opens_session": opens_session})
 
     def handleExpiredTimer(
@@ -230,6 +233,10 @@ class SessionProcessor(StatefulProcessor):
             buffer[name] = columns[name]
         return Memory(**{name: value for name, value in counters.items() if value is not None}, buffer=buffer)
 
+    def _assigned(self) -> dict[str, Any]:
+        stored = self.assignment.get()
+        return json.loads(stored[0]) if stored else {}
+
     def _hear(self, memory: Memory, clock: TimerValues) -> None:
         """Note the time. A session has one timer, which is put off when it fires and not with every record."""
         if memory.heard_at_ms is None:
@@ -261,7 +268,7 @@ class SessionProcessor(StatefulProcessor):
     def _predict(self, memory: Memory, parts: Iterator[dict[str, np.ndarray]]) -> Iterator[dict[str, Any]]:
         """Add the session's subject, its standardised signals and its model's predictions, as far as it has them."""
         for ticks in parts:
-            assignment = json.loads((self.assignment.get() or ("{}",))[0])
+            assignment = self._assigned()
             for name in LIVE_SIGNALS:
                 mean, std = np.array([assignment.get(f"{name}_mean"), assignment.get(f"{name}_std")], float)
                 ticks[input_name(name)] = (ticks[name] - mean) / std
