@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.operators.skew import CHUNK_ROWS
 from sensorframe.plans.recordings import clean_recordings
-from sensorframe.plans.signals import decompose
+from sensorframe.plans.signals import PEAK_REACH, TONIC_REACH, decompose
 from sensorframe.portable_sql import portable_sql
 from sensorframe.streaming import live_signals, live_stress, live_tables, serving
 from sensorframe.streaming.buffers import buffer_heart_rate, clean_buffer
@@ -126,7 +126,7 @@ def test_a_jump_of_the_clock_costs_no_memory_and_changes_no_feature():
     whole = features(9000, range(9100))
     for wanted in (range(150, 260), range(4000, 4100), range(8950, 9100)):
         np.testing.assert_allclose(features(9000, wanted).loc[wanted], whole.loc[wanted], atol=1e-9)
-    assert len(features(10**12, range(10**11, 10**11 + 100))) < 1500
+    assert len(features(10**12, range(10**11, 10**11 + 100))) == 299 + 2 * PEAK_REACH + 100 + 2 * TONIC_REACH
 
 
 def test_the_hop_of_a_long_jump_is_shared_by_the_tasks_and_only_live_sessions_are_seeded(spark, folders, tmp_path):
