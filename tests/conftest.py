@@ -8,7 +8,7 @@ import inspect
 import os
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pytest
@@ -93,3 +93,9 @@ def outcomes(
 @pytest.fixture
 def outcome(request: pytest.FixtureRequest, outcomes: dict) -> Outcome:
     return outcomes[request.param].result()
+
+
+@pytest.fixture
+def alone(outcomes: dict) -> None:
+    """Waits for those queries, for a test that patches or watches something that they use too."""
+    wait(outcomes.values())

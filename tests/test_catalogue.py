@@ -120,6 +120,7 @@ def test_checkpoints_can_be_served_once_they_are_in_a_catalogue(spark, outcome):
         catalogue.load_models(spark, f"{outcome.output}/nowhere")
 
 
+@pytest.mark.usefixtures("alone")
 def test_a_stopped_search_runs_only_the_rest_and_equals_an_unbroken_one(session_with, folders, tmp_path, monkeypatch):
     session, waves = session_with({WAVE_TRIALS: 2}), []
     features = session.read.parquet(f"{folders['awkward']}/feature_samples.parquet")

@@ -243,6 +243,7 @@ def test_classifiers_from_raw_recordings_beat_the_commoner_class(outcome):
     assert (subjects.trained == (subjects.train_rows * subjects.eval_rows > 0)).all()
 
 
+@pytest.mark.usefixtures("alone")
 def test_the_whole_study_goes_on_after_a_stop_and_leaves_other_subjects_alone(spark, tmp_path, monkeypatch):
     def files(pattern: str) -> set:
         return set(output.glob(f"{pattern}/**/*.parquet"))
