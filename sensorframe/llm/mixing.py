@@ -31,6 +31,8 @@ BLOCK_WORDS = 2048
 SHARD_BLOCKS = 16_384
 # Blocks shrink until the lightest source is entitled to this many, so that one more or less hardly changes its share.
 LEAST_BLOCKS = 256
+# A source with more documents or blocks than this is shared among tasks, if it would otherwise hold up the rest.
+UNCUT_ROWS = 4096
 
 
 def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +197,7 @@ def _draw_blocks(sources: DataFrame, block_words: int, seed: int) -> DataFrame:
         _divide(F.col("block") * block_words, F.col("source_size")).alias("epoch"),
         F.xxhash64(F.lit(seed).cast("long"), "source_key", "block").alias("lot"),
     )
-    drawn = split_series(blocks.checkpoint(), ["source_key"], ["epoch", "lot", "block"])
+    drawn = split_series(blocks.checkpoint(), ["source_key"], ["epoch", "lot", "block"], uncut_rows=UNCUT_ROWS)
     return drawn.select("source_key", "block", F.col("pos").alias("turn"))
 
 
@@ -203,7 +205,7 @@ def _cut_documents(
     sized: DataFrame, sources: DataFrame, chosen: DataFrame, block_words: int, max_epochs: int
 ) -> DataFrame:
     """Cut the documents at the edges of their source's blocks. One that lies in no block keeps a single row."""
-    in_order = split_series(sized, ["source_key"], ["doc_id", "text_hash", "size"])
+    in_order = split_series(sized, ["source_key"], ["doc_id", "text_hash", "size"], uncut_rows=UNCUT_ROWS)
     placed = with_running(in_order, ["source_key"], "offset", F.sum, F.col("size")).fillna(0, "offset")
     placed = placed.select(*sized.columns, "offset", F.col("pos").alias("doc_no"))
     facts = sources.select("source_key", "source", "source_size", "target", "n_blocks")
