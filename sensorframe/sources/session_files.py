@@ -13,15 +13,14 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from pathlib import Path
 from typing import NamedTuple
-from urllib.parse import unquote, urlsplit
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorframe.functions.columns import DECIMAL_NUMBER
 from sensorframe.operators.series import split_series, with_totals
 from sensorframe.operators.skew import chunk_rows, skew_join
+from sensorframe.sources.listing import list_files
 from sensorframe.storage import enable_checkpoints, replace_findings, scratch_folder
 from sensorframe.study import EVENT_SCHEDULE, LANDING_FILES, RATE_HZ, SCENARIOS
 
@@ -346,6 +345,8 @@ def read_landing_folder(spark: SparkSession, folder: str, mentioning: Sequence[i
     prefix = file_system.makeQualified(root).toString().rstrip("/") + "/"
     staged = f"{scratch_folder(spark)}/uploads"
 
+    # The names are listed before the scan, so that a file which arrives in between is not taken for an empty one.
+    present = None if has_manifest else list_files(spark, folder)
     pattern = "|".join(map(str, mentioning or ()))
     uri = F.col("_metadata.file_path")
     is_wanted = F.lit(True) if has_manifest else uri.rlike(pattern)
@@ -378,10 +379,8 @@ def read_landing_folder(spark: SparkSession, folder: str, mentioning: Sequence[i
             F.col("stored_as").alias("path"),
             F.col("modificationTime").cast("timestamp_ntz").alias("uploaded_at"),
         )
-        # Scans skip the files of zero bytes, but the index from which Spark plans them has their names.
-        depth = len(file_system.makeQualified(root).toUri().getPath().rstrip("/")) + 1
-        paths = pa.array([unquote(urlsplit(file).path)[depth:] for file in files.inputFiles()], pa.string())
-        empty = spark.createDataFrame(pa.table({"path": paths})).join(named, "path", "left_anti")
+        # Scans skip the files of zero bytes.
+        empty = present.where(F.col("path").endswith(".csv")).join(named, "path", "left_anti")
         named = named.unionByName(empty.withColumn("file_id", F.xxhash64("path")), allowMissingColumns=True)
     uploads = (
         named.where(F.col("path").rlike(pattern))
