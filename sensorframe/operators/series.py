@@ -72,16 +72,16 @@ def split_series(
 def expand_series(rows: DataFrame, keys: list[str], order: list[str], first: Column, last: Column) -> DataFrame:
     """Repeat each row of split series for every `slot` from `first` to `last`, and number them by slot and `order`.
 
-    Whole series grow where they are. The long ones are spread over all tasks and cut anew.
+    `last` must never fall along a series. Rows may share it, but then only the first of them may have further slots,
+    and these must lie beyond the `last` of all earlier rows. That is so when rows fill the gaps before them.
     """
-    layout = rows.schema["chunk"].metadata
-    numbering = ["pos", "length", "chunk", "own"]
-    order = ["slot", *order]
-    whole = rows.where(F.col("chunk") == 0).withColumn("slot", F.explode(F.sequence(first, last))).drop(*numbering)
-    if not layout["chunks"]:
-        return _number(whole, None, keys, order)
-    grown = explode_range(rows.where(F.col("chunk") > 0), "slot", first, last).drop(*numbering)
-    return _number(whole, _cut(grown, keys, order, layout["chunk_length"]), keys, order)
+    numbering = ["pos", "length", "own"]
+    whole = rows.where(F.col("chunk") == 0).withColumn("slot", F.explode(F.sequence(first, last)))
+    chunks = None
+    if rows.schema["chunk"].metadata["chunks"]:
+        spans = rows.where(F.col("chunk") > 0).withColumns({"_first": first, "_last": last})
+        chunks = _grow(spans.drop(*numbering), keys, order)
+    return _number(whole.drop("chunk", *numbering), chunks, keys, ["slot", *order])
 
 
 def with_neighbours(
@@ -271,6 +271,72 @@ def _cut(rows: DataFrame, keys: list[str], order: list[str], chunk_length: int)
     )
 
 
+def _grow(spans: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Expand long series and cut them anew, without sorting them a second time.
+
+    A row's position is its place within its chunk, plus the gaps there so far, plus the grown sizes of earlier chunks.
+    """
+    spark, layout = spans.sparkSession, spans.schema["chunk"].metadata
+    chunk_length = layout["chunk_length"]
+    first, last, size = F.col("_first"), F.col("_last"), F.col("_size")
+
+    # `_start` is the place of the first row that has the same last slot. Later summaries read the stored rows.
+    path = f"{scratch_folder(spark)}/seated"
+    in_chunk = Window.partitionBy(*keys, "chunk")
+    seated = (
+        spans.withColumn("_place", F.row_number().over(in_chunk.orderBy(last, *order)) - 1)
+        .withColumn("_start", F.rank().over(in_chunk.orderBy(last)) - 1)
+        .withColumn("_gaps", F.sum(last - first).over(in_chunk.orderBy(last)))
+        .withColumns({name: F.col(name) + F.col("_gaps") for name in ("_place", "_start")})
+        .drop("_gaps")
+    )
+    seated.write.parquet(path)
+    seated = spark.read.schema(seated.schema).parquet(path).withMetadata("chunk", layout)
+
+    extent = [(F.max("_place") + 1).alias("_size"), F.min(last).alias("_lowest"), F.max(last).alias("_highest")]
+    summaries = with_running(_summarise_chunks(seated, keys, extent), keys, "_offset", F.sum, size)
+    summaries = with_neighbours(summaries, keys, {"_below": F.col("_highest")}, {"_above": F.col("_lowest")})
+    is_swollen = size > CHUNKS_PER_LIMIT * chunk_length
+    measured = Observation()
+    summaries = with_totals(summaries, keys, {"_length": F.sum(size)}).observe(
+        measured,
+        F.sum(F.ceil(size / chunk_length)).alias("chunks"),
+        F.count_if(F.col("_below") == F.col("_lowest")).alias("tied"),
+        F.count_if(is_swollen).alias("swollen"),
+    )
+    placed = (
+        _hand_to_chunks(seated, keys, summaries, ["_size", "_offset", "_below", "_above", "_length"])
+        .select("*", "_other_chunks.*")
+        .withColumns({name: F.col(name) + F.coalesce("_offset", F.lit(0)) for name in ("_place", "_start")})
+        .drop("chunk", "_other_chunks")
+    )
+
+    # Rows that share a slot across a seam are put in order as a series of their own.
+    if measured.get["tied"]:
+        is_tied, slots = last.eqNullSafe(F.col("_below")) | last.eqNullSafe(F.col("_above")), [*keys, "_last"]
+        ties = split_series(placed.where(is_tied).checkpoint(), slots, order)
+        ties = with_totals(ties, slots, {"_opening": F.min("_start")})
+        ties = ties.withColumn("_place", F.col("_opening") + F.col("pos"))
+        placed = placed.where(~is_tied).unionByName(ties.select(*placed.columns))
+
+    # Gaps are filled where they are, unless they swell their chunk. Then they are dealt out to all tasks.
+    is_dealt = is_swollen & (first < last)
+    grown = placed.where(~is_dealt).withColumn("slot", F.explode(F.sequence(first, last)))
+    if measured.get["swollen"]:
+        grown = grown.unionByName(explode_range(placed.where(is_dealt), "slot", first, last))
+
+    layout = {"chunks": measured.get["chunks"] or 0, "chunk_length": chunk_length}
+    pos = F.when(F.col("slot") == last, F.col("_place")).otherwise(F.col("_start") - (last - F.col("slot")))
+    return grown.select(
+        *spans.drop("chunk", "_first", "_last").columns,
+        "slot",
+        pos.alias("pos"),
+        F.col("_length").alias("length"),
+        (F.floor(pos / chunk_length) + 1).alias("chunk", metadata=layout),
+        F.lit(True).alias("own"),
+    )
+
+
 def _with_margins(chunks: DataFrame, before: int, after: int) -> DataFrame:
     """Copy each row into every chunk that begins at most `before` rows later or ends at most `after` rows earlier."""
     layout = chunks.schema["chunk"].metadata

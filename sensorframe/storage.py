@@ -3,12 +3,17 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Writing an empty table is nearly all waiting, so this many are written at a time.
+EMPTY_WRITES = 32
+
 _enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
 
 
@@ -71,8 +76,8 @@ def read_if_present(spark: SparkSession, path: str, schema: str | StructType) ->
 def replace_findings(findings: DataFrame, examined: DataFrame, path: str) -> bool:
     """Update a report with a folder per subject, for the subjects in `examined` alone. Tells if there are findings.
 
-    Spark replaces only the folders that it has rows for. The few subjects whose earlier findings have all been
-    mended therefore get an empty table each.
+    Spark replaces only the folders that it has rows for. The subjects whose earlier findings have all been mended
+    therefore get an empty table each, so that any Parquet reader sees the open findings and nothing else.
     """
     spark = findings.sparkSession
     enable_checkpoints(spark)
@@ -83,6 +88,10 @@ def replace_findings(findings: DataFrame, examined: DataFrame, path: str) -> boo
     if is_rerun:
         reported = spark.read.schema(findings.schema).parquet(path).select("subject_id").distinct()
         cleared = examined.select("subject_id").subtract(findings.select("subject_id").distinct())
-        for (subject_id,) in reported.join(cleared, "subject_id", "left_semi").toLocalIterator():
-            findings.drop("subject_id").limit(0).write.mode("overwrite").parquet(f"{path}/subject_id={subject_id}")
+        mended = reported.join(cleared, "subject_id", "left_semi").checkpoint()
+        nothing = findings.drop("subject_id").limit(0)
+        with ThreadPoolExecutor(EMPTY_WRITES) as pool:
+            for subjects in batched(mended.toLocalIterator(), EMPTY_WRITES):
+                folders = [f"{path}/subject_id={subject_id}" for (subject_id,) in subjects]
+                list(pool.map(lambda folder: nothing.write.mode("overwrite").parquet(folder), folders))
     return not findings.isEmpty()

@@ -13,6 +13,7 @@ from sensorframe.operators.series import (
     CHUNKS_PER_LIMIT,
     across_seams,
     apply_to_chunks,
+    expand_series,
     split_series,
     with_neighbours,
     with_running,
@@ -21,7 +22,7 @@ from sensorframe.operators.series import (
 from sensorframe.operators.skew import BROADCAST_BYTES, CHUNK_ROWS, explode_range, skew_join
 from sensorframe.plans import recordings, traces, wearables
 from sensorframe.sources.session_files import parse_whole
-from sensorframe.storage import scratch_folder, temporary_folder
+from sensorframe.storage import replace_findings, scratch_folder, temporary_folder
 from tests.awkward_tables import write_table
 from tests.compare import assert_same_rows
 
@@ -199,3 +200,47 @@ def test_scratch_folders_go_with_the_block_that_they_were_made_in(spark):
         inside = Path(scratch_folder(spark))
         spark.range(3).write.parquet(f"{inside}/table")
     assert outside.is_dir() and not inside.exists()
+
+
+@pytest.mark.parametrize(
+    "ticks",
+    [
+        [tick for tick in range(300) if tick % 7 > 1],
+        [*range(40), *range(5000, 5040), 9000],
+        [3 * (number // 3) for number in range(150)],
+        [*range(15), *[700] * 130, *range(702, 720)],
+    ],
+    ids=["small gaps", "gaps that swell a chunk", "ties across seams", "one tick with most rows"],
+)
+def test_expanded_series_are_numbered_as_by_one_sort(session_with, ticks):
+    spark = session_with({CHUNK_ROWS: 40})
+    # Within a tick, the order in which rows are cut differs from the one in which they are numbered.
+    ids = np.random.default_rng(0).permutation(len(ticks)).tolist()
+    series = {1: list(zip(ticks, ids)), 2: [(4, 9), (4, 8), (7, 7)]}
+    rows = [(key, tick, row_id, line) for key, pairs in series.items() for line, (tick, row_id) in enumerate(pairs)]
+    table = spark.createDataFrame(pd.DataFrame(rows, columns=["key", "tick", "id", "line"]))
+    previous = F.lag("tick").over(Window.partitionBy("key", "chunk").orderBy("pos"))
+    split = split_series(table, ["key"], ["tick", "line"], before=1).withColumn("previous", previous).where("own")
+    grown = expand_series(split, ["key"], ["id"], F.least(F.col("previous") + 1, "tick"), F.col("tick")).collect()
+
+    expected = []
+    for key, pairs in series.items():
+        gaps = set(range(pairs[0][0], pairs[-1][0])) - {tick for tick, _ in pairs}
+        complete = sorted([*pairs, *((tick, None) for tick in gaps)])
+        expected += [(key, pos, len(complete), *pair) for pos, pair in enumerate(complete)]
+    found = [(row.key, row.pos, row.length, row.slot, row.id if row.slot == row.tick else None) for row in grown]
+    assert sorted(found) == expected
+    chunks = [(key, pos, pos // (40 // CHUNKS_PER_LIMIT) + 1 if key == 1 else 0) for key, pos, *_ in expected]
+    assert sorted((row.key, row.pos, row.chunk) for row in grown) == chunks
+
+
+def test_mended_subjects_leave_a_report_and_unexamined_ones_stay(spark, tmp_path):
+    def subjects(first: int, end: int):
+        return spark.range(first, end).select(F.col("id").alias("subject_id"), F.lit("flat signal").alias("reason"))
+
+    report = str(tmp_path / "report")
+    assert replace_findings(subjects(0, 40), subjects(0, 40), report)
+    assert replace_findings(subjects(5, 6), subjects(2, 45), report)
+    assert sorted(pd.read_parquet(report).subject_id) == [0, 1, 5]
+    assert not replace_findings(subjects(0, 0), subjects(0, 45), report)
+    assert pd.read_parquet(report).empty
