@@ -44,6 +44,8 @@ MAX_CODE_BITS = 18
 WIDEST_CODE_BITS = 25
 BLOCK_TOKENS = 256
 SHARD_TOKENS = 2**26
+# The bounds of the shards are read off about so many evenly spread tokens per shard.
+MARKS_PER_SHARD = 1024
 SLICE_DOCUMENTS = 4096
 
 PACKED = "doc_id BIGINT, n_tokens BIGINT, bit_offsets ARRAY<BIGINT>, payload BINARY, shard INT"
@@ -176,7 +178,8 @@ def write_token_files(
     """Write `doc_id` and `token_ids` as token files into a new folder.
 
     The code is the best one for the counts of all ids that has no code longer than `max_code_bits`. Documents are
-    compressed before they are shuffled into shards, which hold `shard_tokens` ids on average at most.
+    compressed before they are shuffled into shards. These hold about equally many ids, however the lengths of the
+    documents vary along `doc_id`, and at most `shard_tokens` on average.
 
     Null ids are stored as no ids. Repeated rows are all stored, side by side, and a null `doc_id` comes first.
     An empty table gives files without documents.
@@ -199,8 +202,7 @@ def write_token_files(
         code = HuffmanCode(limited_code_lengths(counts, max_code_bits), block_tokens)
 
         n_shards = max(spark.sparkContext.defaultParallelism * 2, math.ceil(counts.sum() / shard_tokens))
-        quantiles = [shard / n_shards for shard in range(1, n_shards)]
-        bounds = staged.agg(F.percentile_approx("doc_id", quantiles, max(10_000, 10 * n_shards))).first()[0] or []
+        bounds = _shard_bounds(staged, int(counts.sum()), n_shards)
 
         def shard_of(doc_ids: pa.Array) -> pa.Array:
             shard_nos = np.searchsorted(np.array(bounds, np.int64), doc_ids.fill_null(-(2**63)).to_numpy())
@@ -233,6 +235,18 @@ def write_token_files(
     spark.createDataFrame(header).write.parquet(f"{folder}/code")
 
 
+def _shard_bounds(documents: DataFrame, n_tokens: int, n_shards: int) -> list[int]:
+    """The last `doc_id` of each shard but the final one: quantiles in which a document weighs as much as its tokens.
+
+    Every so many tokens, from a drawn offset on, a document gets a mark, and the quantiles are those of the marks.
+    """
+    spacing = max(1, n_tokens // (MARKS_PER_SHARD * n_shards))
+    n_marks = F.floor((F.col("n_tokens") + F.pmod(F.xxhash64("doc_id"), F.lit(spacing))) / spacing).cast("int")
+    marks = documents.select(F.explode(F.array_repeat("doc_id", n_marks)).alias("doc_id"))
+    quantiles = [shard / n_shards for shard in range(1, n_shards)]
+    return marks.agg(F.percentile_approx("doc_id", quantiles, max(10_000, 10 * n_shards))).first()[0] or []
+
+
 def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(0, np.int64)
     for batch in batches:

@@ -157,6 +157,13 @@ def test_token_files_with_no_rows_no_ids_or_one_id(spark, tmp_path, rows, expect
     assert read_token_files(spark, str(tmp_path / "files")).orderBy("doc_id").collect() == expected
 
 
+def test_a_range_of_long_documents_is_shared_among_shards(spark, tmp_path):
+    rows = [(doc_id, packed([7, 8] * (500 if doc_id < 200 else 2))) for doc_id in range(4000)]
+    write_token_files(spark.createDataFrame(rows, TOKENS), str(tmp_path / "files"))
+    shards = pq.read_table(tmp_path / "files/documents").to_pandas().groupby("shard", observed=True).n_tokens.sum()
+    assert shards.sum() == 215_200 and shards.max() < 1.25 * shards.mean()
+
+
 def test_the_token_file_command_on_the_sample_corpus(spark, sample_dir, tokenizer_dir, tmp_path):
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / token_files.TOKENIZER_FILE))
     expected, start = [], 0
