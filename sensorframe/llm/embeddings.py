@@ -1,11 +1,13 @@
 """Embedding near-duplicates through an inverted multi-index (Babenko and Lempitsky, 2012).
 
 Each half of a vector has its own codebook, and a pair of codes is a cell of a grid. A vector lives in its nearest
-cell and visits the next nearest ones, as many as the target recall needs. It is verified against their residents by
-the exact cosine, so a link may be missed but is never false.
+cell and visits those that are nearly as near, by a margin that the target recall sets. One at the heart of its cell
+thus makes few visits, and one on a border many. It is verified against the residents by the exact cosine, so a link
+may be missed but is never false.
 
-Near copies of one vector may be a large part of the table. Those within half the linking angle of their centre are
-all linked with each other, so such a crowd is counted, and verified only against the vectors outside it.
+Near copies of one vector may be a large part of the table. The codebooks do not split such a crowd, so it asks for
+no wider search. Those within half the linking angle of their centre are all linked with each other, so they are
+counted, and verified only against the other vectors.
 """
 
 import logging
@@ -35,6 +37,8 @@ RECALL_QUERIES = 2**10
 CELL_ROWS = 64
 FEWEST_CODES, MOST_CODES = 8, 4096
 K_MEANS_STEPS = 10
+# A vector on a border may visit this many times the cells that would do if all vectors visited equally many.
+BORDER_PROBES = 2
 # The most vector components in one slice of a tile, and the most entries in one matrix of distances or cosines.
 SLICE_VALUES = 2**21
 BLOCK_VALUES = 2**21
@@ -86,11 +90,12 @@ def group_similar_vectors(
     @F.arrow_udf("ARRAY<INT>")
     def nearest_cells(vectors: pa.Array) -> pa.Array:
         cells = index.nearest_cells(unit_vectors(vectors, index.dimensions))
-        return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * index.n_probes, cells.ravel())
+        visited = _is_visit(cells)
+        return pa.ListArray.from_arrays(np.concatenate([[0], visited.sum(axis=1).cumsum()]), cells[visited])
 
     # Cells that follow each other in a row of the grid form a band. A vector is sent once to each band that it visits.
     slice_rows = max(1, slice_values // index.dimensions)
-    band_cells = max(1, slice_rows // (CELL_ROWS * index.n_probes))
+    band_cells = max(1, int(slice_rows / (CELL_ROWS * index.mean_probes)))
     bands = F.array_distinct(F.transform("cells", lambda cell: cell - cell % index.n_codes % band_cells))
     crowd = _crowd_of(vector, index.crowd_centres, min_cosine).alias("clique")
     visits = (
@@ -129,10 +134,16 @@ def group_similar_vectors(
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """Two codebooks, the number of cells that a vector visits, the recall measured with it, and any crowds."""
+    """Two codebooks, how far a vector's visits reach, what was measured with that, and any crowds.
+
+    A vector visits at most `n_probes` cells, and none whose squared distance exceeds that of its own by over `margin`.
+    `recall` is NaN if the queries had no true pair to measure it on.
+    """
 
     codebooks: tuple[np.ndarray, np.ndarray]
     n_probes: int = 1
+    margin: float = math.inf
+    mean_probes: float = math.nan
     recall: float = math.nan
     crowd_centres: tuple[np.ndarray, ...] = ()
 
@@ -145,10 +156,11 @@ class MultiIndex:
         return sum(codebook.shape[1] for codebook in self.codebooks)
 
     def nearest_cells(self, vectors: np.ndarray) -> np.ndarray:
-        """The `n_probes` nearest cells of each vector, nearest first, by multi-sequence traversal.
+        """The cells that each vector visits, nearest first, by multi-sequence traversal.
 
         With both halves' codes ranked by distance, each row of the grid is ascending. The frontier holds every
-        row's first unvisited cell, and each step takes the nearest of them, for all vectors at once.
+        row's first unvisited cell, and each step takes the nearest of them, for all vectors at once. A vector that
+        has reached its margin repeats its own cell up to `n_probes`.
         """
         cells = np.empty((len(vectors), self.n_probes), np.int32)
         for block in _blocks(len(vectors), self.n_codes):
@@ -160,17 +172,24 @@ class MultiIndex:
 
             each = np.arange(len(rows))
             frontier, reached = rows + columns[:, :1], np.zeros(rows.shape, np.int64)
+            farthest = frontier[:, 0] + self.margin
             for step in range(self.n_probes):
                 row = frontier.argmin(axis=1)
                 column = reached[each, row]
-                cells[block, step] = row_codes[each, row] * self.n_codes + column_codes[each, column]
+                goes_on = frontier[each, row] <= farthest
+                if not goes_on.any():
+                    cells[block, step:] = cells[block, :1]
+                    break
+                cell = row_codes[each, row] * self.n_codes + column_codes[each, column]
+                cells[block, step] = np.where(goes_on, cell, cells[block, 0])
                 reached[each, row] += 1
                 frontier[each, row] = rows[each, row] + columns[each, column + 1]
         return cells
 
     def widened(self, factor: float) -> "MultiIndex":
         """The same index with more probes, up to the whole grid."""
-        return replace(self, n_probes=min(math.ceil(self.n_probes * factor), self.n_codes**2))
+        n_probes = min(math.ceil(self.n_probes * factor), self.n_codes**2)
+        return replace(self, n_probes=n_probes, margin=self.margin * factor**0.25)
 
 
 def fit_index(
@@ -183,9 +202,10 @@ def fit_index(
     """Fit the codebooks on a sample of the distinct, usable `embedding` values, and choose the number of probes.
 
     Probes are added until the index finds the target share of the hardest pairs, which are made by turning sampled
-    vectors to exactly `min_cosine`. Recall is then measured on real pairs by brute force, and probes are added
-    again while it falls short. The index takes the sample's commonest length; others are cut or padded to it.
-    Near copies count as a crowd if the sample suggests that they would fill half a slice.
+    vectors to exactly `min_cosine`. The margin is the least that finds this share too. Recall is then measured on
+    real pairs by brute force, and the search is widened while it falls short. The index takes the sample's commonest
+    length; others are cut or padded to it. Near copies count as a crowd if the sample suggests that they would fill
+    half a slice.
     """
     if not 0 < target_recall <= 1:
         raise ValueError("The target recall must lie above 0 and be at most 1.")
@@ -199,23 +219,49 @@ def fit_index(
 
     random = np.random.default_rng(0)
     n_codes = min(max(round(math.sqrt(n_vectors / CELL_ROWS)), FEWEST_CODES), MOST_CODES, len(points))
-    index = MultiIndex(tuple(_k_means(half, n_codes, random) for half in np.array_split(points, 2, axis=1)))
+    gathered = _gather_crowds(points, min_cosine, fewest_members=max(2, len(points) / n_codes))
+    index = MultiIndex(tuple(_k_means(half, n_codes, random) for half in np.array_split(gathered, 2, axis=1)))
 
-    origins = np.resize(points, (RECALL_QUERIES, dimensions))
+    # A crowd is easy to recall. It counts once, so that it cannot make up for misses among the other vectors.
+    spots = gathered[np.sort(np.unique(gathered, axis=0, return_index=True)[1])]
+    origins = np.resize(spots, (RECALL_QUERIES, dimensions))
     sideways = random.standard_normal(origins.shape)
     sideways -= (sideways * origins).sum(axis=1, keepdims=True) * origins
     sideways /= np.maximum(np.linalg.norm(sideways, axis=1, keepdims=True), 1e-9)
     turned = min_cosine * origins + math.sqrt(1 - min_cosine**2) * sideways
     while _would_meet(index.nearest_cells(origins), index.nearest_cells(turned)).mean() < target_recall:
         index = index.widened(1.2)
+    index = _with_least_margin(index.widened(BORDER_PROBES), origins, turned, target_recall)
 
     comparable = vectors.where(F.size("embedding") == dimensions).select("node", "embedding")
     query_nodes, queries = sample["node"].to_numpy()[:RECALL_QUERIES], points[:RECALL_QUERIES]
     while (recall := _measure_recall(comparable, index, query_nodes, queries, min_cosine)) < target_recall:
         index = index.widened(1.5)
-    log.info("Visiting %d of %d cells gives a recall of %.3f.", index.n_probes, n_codes**2, recall)
-    fewest_members = max(2, slice_values / dimensions / 2 * len(points) / n_vectors)
-    return replace(index, recall=recall, crowd_centres=_find_crowds(points, min_cosine, fewest_members))
+    mean_probes = float(_is_visit(index.nearest_cells(origins)).sum(axis=1).mean())
+    measured = "unmeasured, for lack of true pairs" if math.isnan(recall) else f"{recall:.3f}"
+    log.info("A vector visits %.1f of %d cells on average. The recall is %s.", mean_probes, n_codes**2, measured)
+    crowd_centres = _find_crowds(points, min_cosine, max(2, slice_values / dimensions / 2 * len(points) / n_vectors))
+    return replace(index, mean_probes=mean_probes, recall=recall, crowd_centres=crowd_centres)
+
+
+def _with_least_margin(index: MultiIndex, left: np.ndarray, right: np.ndarray, target_recall: float) -> MultiIndex:
+    """Bisect for the margin at which the target share of the pairs meet. No squared distance of a cell exceeds 8."""
+    too_small, enough = 0.0, 8.0
+    while enough - too_small > 1e-3:
+        trial = replace(index, margin=(too_small + enough) / 2)
+        if _would_meet(trial.nearest_cells(left), trial.nearest_cells(right)).mean() < target_recall:
+            too_small = trial.margin
+        else:
+            enough = trial.margin
+    return replace(index, margin=enough)
+
+
+def _gather_crowds(points: np.ndarray, min_cosine: float, fewest_members: float) -> np.ndarray:
+    """The sample with the members of every dense spot moved to its centre, on which k-means spends one code."""
+    gathered = points.copy()
+    for centre in reversed(_find_crowds(points, min_cosine, fewest_members)):
+        gathered[points @ centre >= min_cosine] = centre
+    return gathered
 
 
 def _find_crowds(points: np.ndarray, min_cosine: float, fewest_members: float) -> tuple[np.ndarray, ...]:
@@ -261,7 +307,7 @@ def _k_means(points: np.ndarray, n_codes: int, random: np.random.Generator) -> n
 def _measure_recall(
     vectors: DataFrame, index: MultiIndex, query_nodes: np.ndarray, queries: np.ndarray, min_cosine: float
 ) -> float:
-    """Compare the queries with all vectors, and give the share of the true pairs that the index would find."""
+    """Compare the queries with all vectors, and give the share of true pairs that the index would find, or NaN."""
     query_cells = index.nearest_cells(queries)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,7 +323,12 @@ def _measure_recall(
         yield pa.record_batch({"n_true": [n_true], "n_found": [n_found]})
 
     n_true, n_found = vectors.mapInArrow(count_pairs, "n_true BIGINT, n_found BIGINT").groupBy().sum().first()
-    return n_found / n_true if n_true else 1.0
+    return n_found / n_true if n_true else math.nan
+
+
+def _is_visit(cells: np.ndarray) -> np.ndarray:
+    """Tells each vector's cells from the repeats of its own that fill its row."""
+    return (cells != cells[:, :1]) | (np.arange(cells.shape[1]) == 0)
 
 
 def _would_meet(left_cells: np.ndarray, right_cells: np.ndarray) -> np.ndarray:
@@ -289,7 +340,9 @@ def _verify_tile(tile: pa.Table, n_codes: int, band_cells: int, min_cosine: floa
     """Compare each cell's residents with its visitors; return each vector's links there, and one it is connected to."""
     nodes, copies, slices, crowds = (tile[name].to_numpy() for name in ("node", "copies", "slice", "clique"))
     vectors = unit_vectors(tile["embedding"].combine_chunks(), tile["dimensions"][0].as_py())
-    cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+    visits = tile["cells"].combine_chunks()
+    visits = pc.list_slice(visits, 0, pc.max(pc.list_value_length(visits)).as_py(), return_fixed_size_list=True)
+    cells = visits.flatten().fill_null(-1).to_numpy().reshape(len(tile), -1)
     homes = cells[:, 0]
     in_band = homes - homes % n_codes % band_cells == tile["band"][0].as_py()
     one_slice = tile["low"][0] == tile["high"][0]

@@ -147,6 +147,40 @@ def test_a_crowd_of_near_copies_is_counted_exactly(spark, slice_values):
     assert sorted(found.collect()) == list(expected)
 
 
+def test_a_vector_stops_at_the_cells_beyond_its_margin():
+    draw = np.random.default_rng(0)
+    codebooks, vectors = (draw.normal(size=(6, 3)), draw.normal(size=(6, 2))), draw.normal(size=(50, 5))
+    centres = np.array([np.r_[first, second] for first, second in itertools.product(*codebooks)])
+    distances = ((vectors[:, None] - centres) ** 2).sum(axis=2)
+    visited = embeddings.MultiIndex(codebooks, n_probes=36, margin=1.5).nearest_cells(vectors)
+    assert [set(cells) for cells in visited] == [set(np.flatnonzero(row <= row.min() + 1.5)) for row in distances]
+
+
+def test_a_loose_crowd_neither_widens_the_search_nor_hides_the_pairs_outside_it(spark):
+    def index_of(vectors: np.ndarray) -> embeddings.MultiIndex:
+        return embeddings.fit_index(vector_table(spark, list(vectors)).withColumnRenamed("vec_id", "node"), 0.95, 0.97)
+
+    draw = np.random.default_rng(3)
+    centre, scattered = draw.normal(size=64), draw.normal(size=(3000, 64))
+    crowd = 8 * centre / np.linalg.norm(centre) + 0.215 * draw.normal(size=(3000, 64))
+    plain, crowded = index_of(scattered), index_of(np.concatenate([scattered, crowd]))
+    assert math.isnan(plain.recall) and crowded.recall >= 0.97
+    assert crowded.mean_probes <= 1.5 * plain.mean_probes
+
+    vectors = np.concatenate([crowd, scattered, scattered[:1000] + 0.3 * draw.normal(size=(1000, 64))])
+    found = embeddings.group_similar_vectors(vector_table(spark, list(vectors))).toPandas().sort_values("vec_id")
+    n_links, expected = found.n_links.to_numpy(), true_links(vectors).sum(axis=1)
+    assert (n_links <= expected).all()
+    for part in (slice(0, 3000), slice(3000, None), slice(0, None, 50)):
+        assert n_links[part].sum() >= 0.95 * expected[part].sum() > 0
+
+
+def test_a_cosine_of_exactly_the_threshold_links(spark):
+    vectors = [[1.0, 0.0, 0.0, 0.0], [1.0, 1.0, 1.0, 1.0], [1.0, -1.0, -1.0, -1.000001]]
+    found = embeddings.group_similar_vectors(vector_table(spark, vectors), min_cosine=0.5, target_recall=1)
+    assert sorted(found.collect()) == [(0, 1, 0), (1, 1, 0), (2, 0, 2)]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0, 0.0], [1.0, None, 0.0], [1.0, math.nan, 0.0], [math.inf, 1.0, 0.0]] * 2
     alike = [[1.0, 2.0, 0.0], [1.0, 2.0, 0.0], [1e300, 2e300, 0.0], [1e-300, 2e-300, 0.0]]
