@@ -50,7 +50,7 @@ def skew_join(
     heavy key is salted in proportion to its rows, and its facts are repeated for every salt. If `rows` are costly
     to compute, pass a cheaper table with about as many rows per key as `census`. If each of them packs many
     samples, `weight` tells how many. `how` is inner, left, left_semi or left_anti. Both ways give the rows and
-    columns of a plain join.
+    columns of a plain join. Without a heavy key it is one, so rows that are bucketed by the keys stay where they are.
     """
     spark = rows.sparkSession
     measured = Observation()
@@ -73,6 +73,9 @@ def skew_join(
         .checkpoint()
         .toDF(*keys, n_salts)
     )
+    if heavy.isEmpty():
+        return rows.join(facts.hint("merge"), keys, how)
+
     salts = F.coalesce(n_salts, F.lit(1))
     hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
     drawn = F.when(salts > 1, F.pmod(F.xxhash64(*hashable), salts)).otherwise(0)

@@ -66,6 +66,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full. A table's location needs that, as a relative one would be taken to lie in the warehouse."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
+
+
 def read_if_present(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """A Parquet table, which is empty if it has not been written yet."""
     if exists(spark, path):
