@@ -5,12 +5,17 @@
 The data folder holds the tables `documents`, `labels` and `benchmark`. Each stage is written as Parquet, and the
 next one reads that, so every stage can be inspected and a lost executor costs only part of one stage.
 
+Texts are shuffled once, into buckets of `doc_id`. However many decisions the two deduplications make, only these
+move afterwards.
+
 All stages but the last return the columns that they are given. They treat repeated rows alike, and pass an empty
 table on.
 """
 
 import argparse
 import os
+import uuid
+from contextlib import ExitStack
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +24,7 @@ from pyspark.sql import functions as F
 from sensorframe.cli import SESSION_SETTINGS
 from sensorframe.llm import byte_bpe, decontamination, quality, repeated_lines, simhash
 from sensorframe.operators.skew import skew_join
-from sensorframe.storage import scratch_folder
+from sensorframe.storage import qualified, scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,15 +80,30 @@ STAGES = [
     ("decontamination", drop_contaminated),
     ("byte_bpe", encode_tokens),
 ]
+# The stages whose successor joins decisions to their documents.
+BUCKETED_STAGES = ["quality", "line_dedup"]
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to `documents`, each into a new numbered folder below `output_dir`, and return the tokens."""
     output_dir = output_dir or scratch_folder(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for number, (name, stage) in enumerate(STAGES, start=1):
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{number}_{name}")
-        docs = spark.read.parquet(f"{output_dir}/{number}_{name}")
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with ExitStack() as cleanup:
+        for number, (name, stage) in enumerate(STAGES, start=1):
+            result, path = stage(spark, docs, sf_dir), f"{output_dir}/{number}_{name}"
+            if name not in BUCKETED_STAGES:
+                result.write.parquet(path)
+                docs = spark.read.parquet(path)
+                continue
+
+            # Spark knows of buckets only through its catalogue. The table is external, so its files outlast the entry.
+            table = f"corpus_{name}_{uuid.uuid4().hex}"
+            if name == BUCKETED_STAGES[0]:
+                result = result.repartition(n_buckets, "doc_id")
+            result.write.bucketBy(n_buckets, "doc_id").saveAsTable(table, "parquet", path=qualified(spark, path))
+            cleanup.callback(spark.sql, f"DROP TABLE {table}")
+            docs = spark.table(table)
     return docs
 
 

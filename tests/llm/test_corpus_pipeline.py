@@ -1,11 +1,15 @@
 """The pipeline on a corpus with one planted case for each stage."""
 
 import hashlib
+import re
+from pathlib import Path
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from sensorframe.operators.skew import BROADCAST_BYTES
 from tests.llm.texts import ODD_TEXTS, prose
 
 FOOTER = "This made-up footer stands below several documents of the corpus."
@@ -51,6 +55,31 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, data_dir, tmp_path
     assert tokens.decoded_sha256.to_dict() == digests
 
 
+def test_without_broadcasts_no_stage_shuffles_text(session_with, data_dir, tmp_path, monkeypatch, capsys):
+    def explained(stage):
+        def run_stage(*arguments):
+            result = stage(*arguments)
+            result.explain("formatted")
+            return result
+
+        return run_stage
+
+    spark = session_with({BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, explained(stage)) for name, stage in corpus_pipeline.STAGES])
+    kept = {row.doc_id for row in corpus_pipeline.run(spark, data_dir, str(tmp_path)).collect()}
+
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not [columns for columns in shuffled if "text#" in columns]
+    assert kept == {*range(102), 105} - {*range(0, 100, 4)}
+    assert not spark.catalog.listTables(pattern="corpus_*")
+
+
+def test_an_empty_corpus_passes_through_all_stages(spark, data_dir, tmp_path):
+    for file in Path(data_dir).iterdir():
+        pq.write_table(pq.read_table(file).slice(0, 0), tmp_path / file.name)
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_no_rows(spark, corpus, data_dir, name, stage):
     docs = corpus([*ODD_TEXTS, prose(1, 200_000), prose(2, 99), prose(2, 99)], [*range(500, 508), 600, 600])
