@@ -86,7 +86,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Fit the discriminant on all documents whose `labels.quality` is 0 or 1.
 
-    Null labels and texts without words are left out, and a repeated label counts once. If either class has no
+    Null labels and texts without words are left out, and a repeated label counts once. A repeated document counts
+    once for each of its rows, and one with both labels is an example of both classes. If either class has no
     example, the model gives all texts the smoothed share of label 1, which is 0.5 without any labels.
     """
     known = labels.select("doc_id", F.col("quality").cast("int")).where(F.col("quality").isin(0, 1)).distinct()

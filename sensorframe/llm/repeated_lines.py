@@ -30,8 +30,8 @@ def remove_repeated_runs(
 ) -> DataFrame:
     """Delete the repeated runs from `text`, and list their line numbers, from 0, in `removed_lines`.
 
-    Every row and all other columns are kept. A document that has nothing left is empty, and a null text stays null.
-    See `find_repeated_lines` for what is deleted.
+    Every row and all other columns are kept; an earlier `removed_lines` is replaced. A document that has nothing left
+    is empty, and a null text stays null. See `find_repeated_lines` for what is deleted.
     """
     removals = (
         find_repeated_lines(documents, run_lines, run_characters)
