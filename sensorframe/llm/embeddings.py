@@ -32,6 +32,7 @@ TARGET_RECALL = 0.97
 # The codebooks are fitted on at most so many vectors, and so many of those are the queries that measure recall.
 SAMPLE_ROWS = 2**15
 RECALL_QUERIES = 2**10
+HELD_OUT_ONE_IN = 16
 
 # The codebooks grow with the table, so that an average cell keeps about this many residents.
 CELL_ROWS = 64
@@ -220,7 +221,9 @@ def fit_index(
     random = np.random.default_rng(0)
     n_codes = min(max(round(math.sqrt(n_vectors / CELL_ROWS)), FEWEST_CODES), MOST_CODES, len(points))
     gathered = _gather_crowds(points, min_cosine, fewest_members=max(2, len(points) / n_codes))
-    index = MultiIndex(tuple(_k_means(half, n_codes, random) for half in np.array_split(gathered, 2, axis=1)))
+    # The first points judge the index. They are kept out of the fit, which would leave them unusually near a code.
+    halves = np.array_split(gathered[len(points) // HELD_OUT_ONE_IN :], 2, axis=1)
+    index = MultiIndex(tuple(_k_means(half, n_codes, random) for half in halves))
 
     # A crowd is easy to recall. It counts once, so that it cannot make up for misses among the other vectors.
     spots = gathered[np.sort(np.unique(gathered, axis=0, return_index=True)[1])]
