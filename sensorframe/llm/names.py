@@ -38,6 +38,14 @@ TITLES = {
     None: "Dr|Prof|Professor",
 }
 INTRODUCTIONS = "[Mm]y name is|[Ii]ch heiße|m['’]appelle|[Mm]e llamo|зовут"
+# Weaker signs of a person, which count only next to a full name: those before it, and those behind it.
+CUES_AHEAD = (
+    "Dear|[Nn]ame:|From:|To:|Cc:|Author:|Signed:?|[Cc]ontact:?|[Pp]atient:?|[Rr]egards,|Sincerely,|"
+    "[Ww]ritten by|[Ss]igned by|[Pp]osted by|[Aa]ccording to|Liebe|Lieber|Cher|Chère|Estimad[ao]"
+)
+CUES_BEHIND = r" (?:said|says|wrote|told|asked|replied|was born|sagte|schrieb|dijo|a dit|сказала?)(?!\p{L})|, aged \d"
+# Words that turn such a run into an organisation or an office.
+NOT_PEOPLE = "The|Bank|Company|Corp|Council|Customer|Department|Group|Inc|Ltd|Manager|Office|Support|Team|University"
 PARTICLES = "von|van de[nr]|van|de la|del?|d[aiu]|dos|bin|ibn|al"
 # Words that come before a comma and a given name without being its family name.
 GREETINGS = "Bye Cheers Hello Hey Hi No Oh Okay Please Regards Sincerely Sorry Thanks Welcome Well Yes"
@@ -51,7 +59,12 @@ NAME = rf"(?!{TITLE}){CAPITALISED}"
 INITIALS = r"(?:\p{Lu}\. ?)*+"
 PARTICLE = rf"(?:(?:{PARTICLES})[ -])?"
 FURTHER_NAME = rf"(?:[ -]{INITIALS}{PARTICLE}{NAME})"
-ANNOUNCED = rf"{WORD_START}(?:(?:{TITLE}\.? )++|(?<=(?:{INTRODUCTIONS}) )){INITIALS}{PARTICLE}{NAME}{FURTHER_NAME}*+"
+CUED = (
+    rf"(?={NAME}{FURTHER_NAME})(?!(?:{NAME} ){{0,3}}(?:{NOT_PEOPLE})\b)"
+    rf"(?:(?<=\b(?:{CUES_AHEAD})\s{{1,2}})|(?={NAME}{FURTHER_NAME}(?:{CUES_BEHIND})))"
+)
+ANNOUNCEMENT = rf"(?:(?:{TITLE}\.? )++|(?<=(?:{INTRODUCTIONS}) )|{CUED})"
+ANNOUNCED = rf"{WORD_START}{ANNOUNCEMENT}{INITIALS}{PARTICLE}{NAME}{FURTHER_NAME}*+"
 UNANNOUNCED = rf"{WORD_START}{NAME}(?:{FURTHER_NAME}++|, {NAME}(?![ -]\p{{L}}{{2}}|{FURTHER_NAME}))"
 
 
@@ -60,7 +73,8 @@ def names_in(text: Column, given_names: GivenNames = GIVEN_NAMES) -> Column:
 
     A person is a run of capitalised words, of any length, behind a title or an introduction or from a listed given
     name on. So are the last two words of a run that ends in a family name, and a word with a comma and a listed given
-    name behind it. Initials and particles may stand in between, and do not count as names.
+    name behind it. Two or more unlisted words also count behind a cue such as "Dear", and the last two before one
+    such as "said". Initials and particles may stand in between, and do not count as names.
     """
     listed = " ".join(given_names.values()).lower().split()
 
