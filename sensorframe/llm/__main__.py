@@ -12,7 +12,7 @@ from sensorframe.llm.clustering import embedding_clusters
 from sensorframe.llm.decontamination import contamination_report
 from sensorframe.llm.embeddings import embedding_components
 from sensorframe.llm.language import language_predictions
-from sensorframe.llm.manifest import corpus_audit, corpus_manifest
+from sensorframe.llm.manifest import corpus_audit, corpus_changes, corpus_manifest
 from sensorframe.llm.mixing import mixed_corpus
 from sensorframe.llm.quality import quality_scores
 from sensorframe.llm.repeated_lines import line_deduplicated_documents
@@ -34,6 +34,7 @@ JOBS = {
     "token-files": token_file_round_trip,
     "manifest": corpus_manifest,
     "audit": corpus_audit,
+    "changes": corpus_changes,
     "clusters": embedding_clusters,
     "mix": mixed_corpus,
 }

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from sensorframe.operators.series import split_series
 from sensorframe.operators.skew import quoted, skew_join
-from sensorframe.storage import enable_checkpoints
+from sensorframe.storage import enable_checkpoints, scratch_folder
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 ARITY = 3
@@ -58,6 +58,14 @@ def corpus_audit(spark: SparkSession, data_dir: str, output_dir: str) -> DataFra
     return audit(documents, Manifest.open(spark, f"{output_dir}/manifest"))
 
 
+def corpus_changes(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """List the `documents` that were added, removed or altered since the `manifest` was written."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    sealed = Manifest.open(spark, f"{output_dir}/manifest")
+    path = f"{scratch_folder(spark)}/manifest"
+    return changes(sealed, write_manifest(documents, path, sealed.fields, sealed.arity, sealed.block_levels))
+
+
 @dataclass(frozen=True)
 class Manifest:
     """A stored manifest: its header, and the way to its tables. The `root` of an empty corpus is None."""
@@ -87,9 +95,8 @@ class Manifest:
 
     def sources(self) -> DataFrame:
         """Each `source` with its `subroot`, and the `root`. Two corpora differ in the sources whose subroots do."""
-        source = F.when(F.col("source_tree") != "", F.substr("source_tree", F.lit(2)))
         return self.table("subroots", SUBROOTS).select(
-            source.alias("source"), _hex("digest").alias("subroot"), F.lit(self.root).cast("string").alias("root")
+            _source_of("source_tree"), _hex("digest").alias("subroot"), F.lit(self.root).cast("string").alias("root")
         )
 
 
@@ -354,6 +361,41 @@ def _extract_proofs(manifest: Manifest, segments: DataFrame, tier: int) -> DataF
     )
 
 
+# Comparing
+
+
+def changes(old: Manifest, new: Manifest) -> DataFrame:
+    """Each `source` and `doc_id` in which two manifests differ, with its `change`: 'added', 'removed' or 'altered'.
+
+    Unlike an audit, this also finds the documents that have gone. No text is read, and only the leaves of sources
+    whose subroots differ are shuffled. A document that has moved is removed from one source and added to another, and
+    one that is repeated more or less often than before is altered. Null is a source and an id like any other.
+    """
+    if (list(old.fields), old.arity) != (list(new.fields), new.arity):
+        raise ValueError("Manifests can be compared only if they have the same fields and the same arity.")
+    subroots = old.table("subroots", SUBROOTS).union(new.table("subroots", SUBROOTS))
+    unmatched = subroots.groupBy("source_tree", "digest").count().where(F.col("count") == 1)
+    differing = unmatched.select(F.col("source_tree").alias("tree")).distinct()
+
+    before, after = F.col("before"), F.col("after")
+    leaves = old.table("leaves", LEAVES).withColumn("is_new", F.lit(False))
+    leaves = leaves.union(new.table("leaves", LEAVES).withColumn("is_new", F.lit(True)))
+    change = F.when(F.sum(before) == 0, "added").when(F.sum(after) == 0, "removed")
+    return (
+        skew_join(leaves, differing, ["tree"], "left_semi")
+        .groupBy("tree", "doc_id", "digest")
+        .agg(F.count_if(~F.col("is_new")).alias("before"), F.count_if("is_new").alias("after"))
+        .groupBy("tree", "doc_id")
+        .agg(change.when(F.bool_or(before != after), "altered").alias("change"))
+        .dropna(subset="change")
+        .select(_source_of("tree"), "doc_id", "change")
+    )
+
+
+def _source_of(tree: str) -> Column:
+    return F.when(F.col(tree) != "", F.substr(tree, F.lit(2))).alias("source")
+
+
 def _bounded_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the lists in a column hold about `BATCH_NODES` entries in each."""
     for batch in batches:
