@@ -3,16 +3,15 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
-from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Writing an empty table is nearly all waiting, so this many are written at a time.
-EMPTY_WRITES = 32
+# Readers of a table pass over files whose name begins with an underscore.
+MENDED_NOTE = "_mended"
 
 _enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
 
@@ -83,21 +82,26 @@ def replace_findings(findings: DataFrame, examined: DataFrame, path: str) -> boo
     """Update a report with a folder per subject, for the subjects in `examined` alone. Tells if there are findings.
 
     Spark replaces only the folders that it has rows for. The subjects whose earlier findings have all been mended
-    therefore get an empty table each, so that any Parquet reader sees the open findings and nothing else.
+    therefore get a hidden note with the time instead, in one write however many they are. Any Parquet reader then
+    sees the open findings and nothing else.
     """
+
+    def by_subject(rows: DataFrame) -> DataFrameWriter:
+        return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("subject_id")
+
     spark = findings.sparkSession
     enable_checkpoints(spark)
     is_rerun = exists(spark, path)
     findings = findings.hint("rebalance", "subject_id").checkpoint()
-    findings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("subject_id").parquet(path)
+    by_subject(findings).parquet(path)
+    has_findings = not findings.isEmpty()
 
     if is_rerun:
         reported = spark.read.schema(findings.schema).parquet(path).select("subject_id").distinct()
         cleared = examined.select("subject_id").subtract(findings.select("subject_id").distinct())
-        mended = reported.join(cleared, "subject_id", "left_semi").checkpoint()
-        nothing = findings.drop("subject_id").limit(0)
-        with ThreadPoolExecutor(EMPTY_WRITES) as pool:
-            for subjects in batched(mended.toLocalIterator(), EMPTY_WRITES):
-                folders = [f"{path}/subject_id={subject_id}" for (subject_id,) in subjects]
-                list(pool.map(lambda folder: nothing.write.mode("overwrite").parquet(folder), folders))
-    return not findings.isEmpty()
+        notes = reported.intersect(cleared).checkpoint().withColumn("mended_at", F.current_timestamp())
+        by_subject(notes).option("mapreduce.output.basename", MENDED_NOTE).json(path)
+        # These may have been the last findings. One empty table then still tells a reader the report's columns.
+        if not has_findings and (lowest := notes.agg(F.min("subject_id")).first()[0]) is not None:
+            findings.drop("subject_id").limit(0).write.mode("append").parquet(f"{path}/subject_id={lowest}")
+    return has_findings

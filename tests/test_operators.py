@@ -1,13 +1,17 @@
 """The general operators on a few hand-written rows, and the limits that keep hot keys in check."""
 
+import itertools
+import threading
+import time
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrameWriter, Window
 from pyspark.sql import functions as F
 
+from sensorframe.concurrency import side_by_side
 from sensorframe.functions.columns import to_tick
 from sensorframe.operators.series import (
     CHUNKS_PER_LIMIT,
@@ -22,7 +26,7 @@ from sensorframe.operators.series import (
 from sensorframe.operators.skew import BROADCAST_BYTES, CHUNK_ROWS, explode_range, skew_join
 from sensorframe.plans import recordings, traces, wearables
 from sensorframe.sources.session_files import parse_whole
-from sensorframe.storage import replace_findings, scratch_folder, temporary_folder
+from sensorframe.storage import MENDED_NOTE, replace_findings, scratch_folder, temporary_folder
 from tests.awkward_tables import write_table
 from tests.compare import assert_same_rows
 
@@ -244,3 +248,40 @@ def test_mended_subjects_leave_a_report_and_unexamined_ones_stay(spark, tmp_path
     assert sorted(pd.read_parquet(report).subject_id) == [0, 1, 5]
     assert not replace_findings(subjects(0, 0), subjects(0, 45), report)
     assert pd.read_parquet(report).empty
+
+
+@pytest.mark.usefixtures("alone")
+def test_any_number_of_mended_subjects_is_cleared_in_one_write_and_may_relapse(spark, tmp_path, monkeypatch):
+    everyone = spark.range(60).select(F.nullif("id", F.lit(0)).alias("subject_id"), F.lit("no files").alias("reason"))
+    report, writers, new_writer = tmp_path / "report", [], DataFrameWriter.__init__
+    replace_findings(everyone, everyone, str(report))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", lambda *arguments: writers.append(new_writer(*arguments)))
+        assert not replace_findings(everyone.limit(0), everyone, str(report))
+    # Besides the notes, there are the new findings and the empty table that keeps the columns.
+    assert len(writers) == 3 and len(list(report.rglob("*.parquet"))) == 1
+    assert spark.read.parquet(str(report)).select("subject_id", "reason").isEmpty()
+
+    replace_findings(everyone.where(F.col("subject_id") == 7), everyone, str(report))
+    assert spark.read.parquet(str(report)).collect() == [("no files", 7)]
+    assert len(list(report.glob(f"*/{MENDED_NOTE}*"))) == 59
+
+
+def test_steps_side_by_side_overlap_share_the_callers_context_and_all_end_before_a_failure_is_raised(spark):
+    meeting, ended = threading.Barrier(3, timeout=60), []
+
+    def look_around() -> tuple[str, str]:
+        meeting.wait()
+        return spark.sparkContext.getLocalProperty("purpose"), scratch_folder(spark).rpartition("/")[0]
+
+    spark.sparkContext.setLocalProperty("purpose", "overlap")
+    with temporary_folder(spark) as folder:
+        assert side_by_side(spark, *[look_around] * 3) == [("overlap", folder)] * 3
+    spark.sparkContext.setLocalProperty("purpose", None)
+
+    for steps in itertools.permutations([lambda: 1 / 0, lambda: ended.append(time.sleep(0.2))]):
+        ended.clear()
+        with pytest.raises(ZeroDivisionError):
+            side_by_side(spark, *steps)
+        assert ended
