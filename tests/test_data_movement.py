@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sensorframe.operators.reservoir import Encoding
+from sensorframe.operators.reservoir import Encoding, link_matrix
 from sensorframe.operators.skew import CHUNK_ROWS
-from sensorframe.plans import model_search
+from sensorframe.plans import model_search, saved_models
 from sensorframe.portable_sql import portable_sql
 from tests.compare import run_sql
 from tests.test_experiments import pieces_of, untuned_models
@@ -37,3 +37,26 @@ def test_all_epochs_of_a_small_subject_take_one_pass(session_with, drives, passe
     assert len(passes) == 1
     np.testing.assert_allclose(within_one_tile, tune(session_with({CHUNK_ROWS: 200})), atol=1e-10)
     assert len(passes) == 3
+
+
+def test_a_small_subject_is_fitted_and_scored_in_one_pass(session_with, drives, passes, monkeypatch):
+    def losses(session):
+        encoding = Encoding.prepare(untuned_models(session, (0.5, 1)), pieces_of(session, drives))
+        tried, _ = saved_models.fit_and_choose(encoding, ["train", "eval"])
+        return np.array(tried.orderBy("l2").select("l2", "train_loss", "eval_loss").collect())
+
+    from_kept_states = losses(session_with({}))
+    assert len(passes) == 1 and len(from_kept_states) == 8
+    np.testing.assert_allclose(from_kept_states, losses(session_with({CHUNK_ROWS: 200})), rtol=1e-6)
+    monkeypatch.setattr(saved_models, "MOST_KEPT_STATES", 0)
+    np.testing.assert_allclose(from_kept_states, losses(session_with({})), rtol=1e-6)
+
+
+@pytest.mark.parametrize("units", [101, 200, 400])
+def test_the_spectral_radius_is_found_without_all_eigenvalues(units, monkeypatch):
+    random = np.random.default_rng(units)
+    links = {"src": random.integers(0, units, 10 * units), "dst": np.arange(units).repeat(10)}
+    model = {**links, "weight": random.uniform(-1, 1, 10 * units), "bias": np.zeros(units)}
+    expected = np.abs(np.linalg.eigvals(link_matrix(model))).max()
+    monkeypatch.delattr(np.linalg, "eigvals")
+    assert model_search.spectral_radius(model) == pytest.approx(expected, rel=1e-12)
