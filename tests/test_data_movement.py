@@ -2,12 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sensorframe.operators.reservoir import Encoding, link_matrix
 from sensorframe.operators.skew import CHUNK_ROWS
-from sensorframe.plans import model_search, saved_models
+from sensorframe.plans import model_search, recordings, saved_models, signals
 from sensorframe.portable_sql import portable_sql
+from tests.awkward_tables import heartbeat, write_table
 from tests.compare import run_sql
 from tests.test_experiments import pieces_of, untuned_models
 
@@ -60,3 +63,48 @@ def test_the_spectral_radius_is_found_without_all_eigenvalues(units, monkeypatch
     expected = np.abs(np.linalg.eigvals(link_matrix(model))).max()
     monkeypatch.delattr(np.linalg, "eigvals")
     assert model_search.spectral_radius(model) == pytest.approx(expected, rel=1e-12)
+
+
+@pytest.fixture(scope="module")
+def small_study(tmp_path_factory) -> str:
+    """Made-up recordings of one subject: a baseline and two drives at 100 Hz, and a drive at 50 Hz."""
+    folder, ecg = tmp_path_factory.mktemp("small_study"), heartbeat(400)
+    lines = [
+        {"sample_id": 400 * scenario + row, "session_id": scenario, "subject_id": 1, "scenario_no": scenario}
+        | {"time_s": row / rate_hz, "ecg": ecg[row], "gsr": 2 + np.sin(row / 30), "slider_value": float(row)}
+        for scenario, rate_hz in ((0, 100), (3, 100), (4, 100), (5, 50))
+        for row in range(400)
+    ]
+    for name, rows in (("sensor_samples", lines), ("scenarios", []), ("event_schedule", [])):
+        write_table(folder, name, rows)
+    return str(folder)
+
+
+@pytest.fixture
+def written(alone, monkeypatch) -> dict:
+    """Gets every table that is written as Parquet, under the last part of its path."""
+    tables, parquet = {}, DataFrameWriter.parquet
+
+    def write(writer, path):
+        tables[path.rpartition("/")[2]] = writer._df
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    return tables
+
+
+def assert_samples_move_once(rows, capsys):
+    rows.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "- Exchange" in line and "family" not in line]
+    assert len(shuffles) == 1 and "task" in shuffles[0]
+
+
+def test_session_features_move_the_samples_once(spark, small_study, written, capsys):
+    assert signals.session_features(spark, small_study).count() == 1999
+    assert_samples_move_once(written["session_features"], capsys)
+
+
+def test_features_of_scattered_sessions_are_refused(spark, small_study):
+    cleaned = recordings.clean_recordings(spark.read.parquet(f"{small_study}/sensor_samples.parquet"))
+    with pytest.raises(PythonException, match="no longer together"):
+        signals.extract_features(cleaned.withColumn("stress_event", F.lit("normal")).repartition(2)).collect()
