@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorframe.operators.reservoir import Encoding, link_matrix
 from sensorframe.operators.skew import CHUNK_ROWS
-from sensorframe.plans import model_search, recordings, saved_models, signals
+from sensorframe.plans import model_search, recordings, saved_models, signals, whole_study
 from sensorframe.portable_sql import portable_sql
 from tests.awkward_tables import heartbeat, write_table
 from tests.compare import run_sql
@@ -108,3 +108,13 @@ def test_features_of_scattered_sessions_are_refused(spark, small_study):
     cleaned = recordings.clean_recordings(spark.read.parquet(f"{small_study}/sensor_samples.parquet"))
     with pytest.raises(PythonException, match="no longer together"):
         signals.extract_features(cleaned.withColumn("stress_event", F.lit("normal")).repartition(2)).collect()
+
+
+def test_the_whole_study_moves_the_raw_samples_once(spark, small_study, written, capsys, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(whole_study, "training_data", stop)
+    with pytest.raises(InterruptedError):
+        whole_study.pilot_study(spark, small_study)
+    assert_samples_move_once(written["processed"], capsys)
