@@ -118,3 +118,11 @@ def test_the_whole_study_moves_the_raw_samples_once(spark, small_study, written,
     with pytest.raises(InterruptedError):
         whole_study.pilot_study(spark, small_study)
     assert_samples_move_once(written["processed"], capsys)
+
+
+def test_retraining_summaries_are_written_by_all_tasks(spark, drives, written, tmp_path):
+    settings = {"hidden_size": 10, "rho": 0.5, "leakage": 0.5, "input_scaling": 0.5, "initializer": "ring"}
+    winner = spark.range(1, 2).select(F.col("id").alias("subject_id"), F.col("id").alias("trial_id"))
+    winner = winner.withColumns({name: F.lit(value) for name, value in {"task": "regression", **settings}.items()})
+    assert model_search.retrain(winner, pieces_of(spark, drives), None, str(tmp_path), "ridge", 2).count() == 2
+    assert written["retraining_summary"].rdd.getNumPartitions() == 3
