@@ -126,3 +126,9 @@ def test_retraining_summaries_are_written_by_all_tasks(spark, drives, written, t
     winner = winner.withColumns({name: F.lit(value) for name, value in {"task": "regression", **settings}.items()})
     assert model_search.retrain(winner, pieces_of(spark, drives), None, str(tmp_path), "ridge", 2).count() == 2
     assert written["retraining_summary"].rdd.getNumPartitions() == 3
+
+
+def test_features_at_native_rates_move_the_samples_once(spark, small_study, written, capsys):
+    rates = signals.native_rate_features(spark, small_study).groupBy("rate_hz").count()
+    assert dict(rates.collect()) == {100: 1200, 50: 400}
+    assert_samples_move_once(written["native_rate_features"], capsys)
