@@ -132,3 +132,9 @@ def test_features_at_native_rates_move_the_samples_once(spark, small_study, writ
     rates = signals.native_rate_features(spark, small_study).groupBy("rate_hz").count()
     assert dict(rates.collect()) == {100: 1200, 50: 400}
     assert_samples_move_once(written["native_rate_features"], capsys)
+
+
+def test_feature_samples_are_written_once(spark, small_study, written):
+    numbered = signals.recordings_to_feature_samples(spark, small_study)
+    assert sorted(numbered.toArrow()["sample_id"].to_pylist()) == list(range(1999))
+    assert list(written) == ["feature_samples.parquet"]
