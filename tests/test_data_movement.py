@@ -138,3 +138,9 @@ def test_feature_samples_are_written_once(spark, small_study, written):
     numbered = signals.recordings_to_feature_samples(spark, small_study)
     assert sorted(numbered.toArrow()["sample_id"].to_pylist()) == list(range(1999))
     assert list(written) == ["feature_samples.parquet"]
+
+
+def test_only_sessions_that_change_their_rate_are_stored_on_the_way(spark, small_study, written):
+    assert signals.mixed_rig_feature_samples(spark, small_study).count() == 1999
+    assert list(written) == ["rows", "feature_samples.parquet"]
+    assert written["rows"].select("session_id").distinct().collect() == [(5,)]
