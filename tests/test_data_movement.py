@@ -144,3 +144,8 @@ def test_only_sessions_that_change_their_rate_are_stored_on_the_way(spark, small
     assert signals.mixed_rig_feature_samples(spark, small_study).count() == 1999
     assert list(written) == ["rows", "feature_samples.parquet"]
     assert written["rows"].select("session_id").distinct().collect() == [(5,)]
+
+
+def test_best_configurations_are_written_by_all_tasks(spark, drives, written, tmp_path):
+    model_search.select_models(pieces_of(spark, drives), None, str(tmp_path), "ridge", "classification", 1)
+    assert written["best_configs"].rdd.getNumPartitions() == 3
