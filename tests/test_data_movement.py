@@ -10,6 +10,7 @@ from sensorframe.operators.reservoir import Encoding, link_matrix
 from sensorframe.operators.skew import CHUNK_ROWS
 from sensorframe.plans import model_search, recordings, saved_models, signals, whole_study
 from sensorframe.portable_sql import portable_sql
+from sensorframe.sources.offline import replace_subjects
 from tests.awkward_tables import heartbeat, write_table
 from tests.compare import run_sql
 from tests.test_experiments import pieces_of, untuned_models
@@ -149,3 +150,10 @@ def test_only_sessions_that_change_their_rate_are_stored_on_the_way(spark, small
 def test_best_configurations_are_written_by_all_tasks(spark, drives, written, tmp_path):
     model_search.select_models(pieces_of(spark, drives), None, str(tmp_path), "ridge", "classification", 1)
     assert written["best_configs"].rdd.getNumPartitions() == 3
+
+
+def test_a_subjects_rows_are_replaced_without_moving_them(spark, written, capsys, tmp_path):
+    rows = spark.range(6).select(*(F.col("id").alias(name) for name in ("session_id", "subject_id", "pos")))
+    assert replace_subjects(rows, rows, rows, f"{tmp_path}/processed").count() == 6
+    written["processed"].explain()
+    assert "REBALANCE" not in capsys.readouterr().out
