@@ -157,3 +157,7 @@ def test_a_subjects_rows_are_replaced_without_moving_them(spark, written, capsys
     assert replace_subjects(rows, rows, rows, f"{tmp_path}/processed").count() == 6
     written["processed"].explain()
     assert "REBALANCE" not in capsys.readouterr().out
+
+
+def test_imputing_moves_the_samples_once(spark, small_study, capsys):
+    assert_samples_move_once(recordings.impute_signals(spark, small_study), capsys)
