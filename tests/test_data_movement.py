@@ -161,3 +161,7 @@ def test_a_subjects_rows_are_replaced_without_moving_them(spark, written, capsys
 
 def test_imputing_moves_the_samples_once(spark, small_study, capsys):
     assert_samples_move_once(recordings.impute_signals(spark, small_study), capsys)
+
+
+def test_the_heart_rate_moves_the_samples_once(spark, small_study, capsys):
+    assert_samples_move_once(signals.heart_rate(spark, small_study), capsys)
