@@ -165,3 +165,8 @@ def test_imputing_moves_the_samples_once(spark, small_study, capsys):
 
 def test_the_heart_rate_moves_the_samples_once(spark, small_study, capsys):
     assert_samples_move_once(signals.heart_rate(spark, small_study), capsys)
+
+
+@pytest.mark.parametrize("query", [signals.eda_decomposition, signals.ecg_cleaning])
+def test_sliding_filters_move_the_samples_once(spark, small_study, capsys, query):
+    assert_samples_move_once(query(spark, small_study), capsys)
