@@ -170,3 +170,8 @@ def test_the_heart_rate_moves_the_samples_once(spark, small_study, capsys):
 @pytest.mark.parametrize("query", [signals.eda_decomposition, signals.ecg_cleaning])
 def test_sliding_filters_move_the_samples_once(spark, small_study, capsys, query):
     assert_samples_move_once(query(spark, small_study), capsys)
+
+
+def test_cleaned_sessions_are_written_where_they_lie(spark, small_study, written, capsys):
+    assert recordings.clean_sessions(spark, small_study).count() == 1999
+    assert_samples_move_once(written["clean_sessions"], capsys)
