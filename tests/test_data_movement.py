@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sensorframe.operators.reservoir import Encoding, link_matrix
+from sensorframe.operators.series import WINDOW_TASK_ROWS, split_series
 from sensorframe.operators.skew import CHUNK_ROWS
 from sensorframe.plans import model_search, recordings, saved_models, signals, whole_study
 from sensorframe.portable_sql import portable_sql
@@ -175,3 +176,9 @@ def test_sliding_filters_move_the_samples_once(spark, small_study, capsys, query
 def test_cleaned_sessions_are_written_where_they_lie(spark, small_study, written, capsys):
     assert recordings.clean_sessions(spark, small_study).count() == 1999
     assert_samples_move_once(written["clean_sessions"], capsys)
+
+
+def test_windows_get_more_tasks_as_the_rows_grow(spark, capsys):
+    rows = spark.range(5 * WINDOW_TASK_ROWS).withColumn("key", F.col("id") % 1000)
+    split_series(rows, ["key"], ["id"]).explain()
+    assert ", 5), REPARTITION_BY_NUM" in capsys.readouterr().out
