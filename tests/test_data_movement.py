@@ -182,3 +182,8 @@ def test_windows_get_more_tasks_as_the_rows_grow(spark, capsys):
     rows = spark.range(5 * WINDOW_TASK_ROWS).withColumn("key", F.col("id") % 1000)
     split_series(rows, ["key"], ["id"]).explain()
     assert ", 5), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_trials_and_models_are_written_by_all_tasks(spark, drives, written, tmp_path):
+    model_search.select_models(pieces_of(spark, drives), None, str(tmp_path), "ridge", "regression", 1)
+    assert [written[name].rdd.getNumPartitions() for name in ("trials", "models", "catalogue")] == [3, 3, 3]
