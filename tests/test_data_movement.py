@@ -1,5 +1,7 @@
 """How often jobs move and store their rows, and that moving them less gives the same results."""
 
+from itertools import pairwise
+
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
@@ -97,8 +99,9 @@ def written(alone, monkeypatch) -> dict:
 
 def assert_samples_move_once(rows, capsys):
     rows.explain()
-    shuffles = [line for line in capsys.readouterr().out.splitlines() if "- Exchange" in line and "family" not in line]
-    assert len(shuffles) == 1 and "task" in shuffles[0]
+    steps = pairwise(capsys.readouterr().out.splitlines())
+    shuffled = [source for step, source in steps if "- Exchange" in step and "family" not in step]
+    assert len(shuffled) == 1 and "_parcels" in shuffled[0]
 
 
 def test_session_features_move_the_samples_once(spark, small_study, written, capsys):
