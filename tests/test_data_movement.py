@@ -14,6 +14,8 @@ from sensorframe.operators.skew import CHUNK_ROWS
 from sensorframe.plans import model_search, recordings, saved_models, signals, whole_study
 from sensorframe.portable_sql import portable_sql
 from sensorframe.sources.offline import replace_subjects
+from sensorframe.storage import exists
+from sensorframe.streaming import serving
 from tests.awkward_tables import heartbeat, write_table
 from tests.compare import run_sql
 from tests.test_experiments import pieces_of, untuned_models
@@ -190,3 +192,20 @@ def test_windows_get_more_tasks_as_the_rows_grow(spark, capsys):
 def test_trials_and_models_are_written_by_all_tasks(spark, drives, written, tmp_path):
     model_search.select_models(pieces_of(spark, drives), None, str(tmp_path), "ridge", "regression", 1)
     assert [written[name].rdd.getNumPartitions() for name in ("trials", "models", "catalogue")] == [3, 3, 3]
+
+
+def test_a_deployment_stores_only_its_inputs_and_frees_them_before_serving(
+    spark, folders, alone, monkeypatch, tmp_path
+):
+    files, stored = [], set()
+
+    def train(features, *_, **__):
+        files.extend(features.inputFiles())
+        stored.update(spark.read.parquet(*files).columns)
+
+    # With nothing trained, the job stops where serving would begin.
+    monkeypatch.setattr(serving, "run_experiment", train)
+    with pytest.raises(FileNotFoundError, match="no saved models"):
+        serving.train_and_serve(spark, folders["awkward"], str(tmp_path), inputs=["ecg_rate"])
+    assert stored == {"sample_id", "subject_id", "session_id", "scenario_no", "slider_value", "ecg_rate"}
+    assert not any(exists(spark, file) for file in files)
